@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def literal(value: str | int | float | datetime) -> str:
     """`value` as an SQL literal: text is escaped, a float stays a double and a time keeps its instant."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_LTZ'{value.astimezone(UTC).isoformat()}'"
     return f"double('{value!r}')" if isinstance(value, float) else str(value)

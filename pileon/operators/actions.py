@@ -10,6 +10,8 @@ from pileon.functions.messages import greeting
 from pileon.functions.sql import assign, exprs
 from pileon.functions.text import post_url
 from pileon.operators.log import as_read
+from pileon.operators.picking import best_row
+from pileon.operators.timeline import newest_posts
 
 
 def _steps(actions: list[str], text: str) -> str:
@@ -64,6 +66,12 @@ def own_activity(own_posts: DataFrame, own_favorites: DataFrame) -> DataFrame:
     return timeline.unionByName(own_favorites.selectExpr("'favorites' AS origin", "*"), allowMissingColumns=True)
 
 
+def newest_favorites(own_favorites: DataFrame, n: int) -> DataFrame:
+    """The `n` newest posts that each bot marked as favorite. Counts only grow, so a repeat's highest ones are kept."""
+    freshest = f"struct(favorite_count, retweet_count, {', '.join(own_favorites.columns)})"
+    return newest_posts(best_row(own_favorites, ["favorited_by", "status_id"], freshest), n, "favorited_by")
+
+
 def retweets_to_delete(activity: DataFrame) -> DataFrame:
     """Each retweet in the bot's activity once, so that nothing is deleted twice."""
     return activity.where("is_retweet").groupBy("status_id").agg(*exprs("min(created_at) AS created_at", "count(*) AS n_rows"))

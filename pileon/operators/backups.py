@@ -24,6 +24,11 @@ def _backups(files: DataFrame) -> DataFrame:
     )
 
 
+def live_files(files: DataFrame, name: str) -> DataFrame:
+    """The files called `name` in any folder, which leaves out their backups and stray copies."""
+    return files.where(f"substring_index(file_path, '/', -1) = {literal(name)}")
+
+
 def rank_backups(files: DataFrame) -> DataFrame:
     """One row per backup, with its `age_rank` among those of its log. The name counts, as restores change times."""
     backups = _backups(files.select("file_path"))

@@ -40,6 +40,11 @@ def stop_on_any(breaches: DataFrame, what: str) -> None:
         raise DataCheckError(f"{what}, for example {example.asDict()}")
 
 
+def check_at_most_one_row(rows: DataFrame, what: str) -> None:
+    if len(rows.take(2)) > 1:
+        raise DataCheckError(f"{what} should have at most one row")
+
+
 def rule_violations(log: DataFrame, *, stop: bool = False) -> DataFrame:
     """One row per log row and integrity rule that it breaks, from a single scan."""
     require_columns(log.columns, LOG_COLUMNS, "the log")

@@ -12,6 +12,11 @@ from pileon.operators.ordering import number_rows, running_total
 from pileon.operators.picking import top_rows
 
 
+def distinct_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that occur in a column, in order, with null last."""
+    return rows.select(column).distinct().orderBy(F.asc_nulls_last(column))
+
+
 def rank_by_ratio(log: DataFrame) -> DataFrame:
     """Add each row's `ratio_rank` within its account, worst first, and the account's `n_rows`."""
     order = [F.desc("ratio"), "log_seq"]

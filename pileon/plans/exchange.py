@@ -9,11 +9,14 @@ from pileon.errors import SettingsError
 from pileon.functions.times import file_stamp
 from pileon.operators.backups import rank_backups, retained_files
 from pileon.plans.reports import report
-from pileon.session import materialize
+from pileon.plans.stored_log import LOG, create_log, read_log
+from pileon.session import in_parallel, materialize
 from pileon.sources import log_csv
 from pileon.sources.store import Store
+from pileon.sources.tables import conform
 
 IMPORT_PROBLEMS = "import_problems"
+DAMAGED_RECORDS = "damaged_records"
 EXPORT = "score_log_csv"
 LOG_FILES = "log_files"
 
@@ -26,6 +29,25 @@ def import_logs(files: DataFrame, store: Store) -> DataFrame:
     return log_csv.typed_records(split)
 
 
+def migrate_logs(files: DataFrame, store: Store) -> DataFrame:
+    """Start the store's log from CSV logs, in the order of their paths and records, and return it.
+
+    A record whose ids are no longer whole numbers cannot be tied to a post. It is reported and left out.
+    """
+    with store.step():
+        create_log(store)
+        records = import_logs(files, store)
+        has_ids = "try_cast(user_id AS bigint) IS NOT NULL AND try_cast(status_id AS bigint) IS NOT NULL"
+        in_order = records.where(has_ids).orderBy("file_path", "record_no")
+        rows = conform(in_order.selectExpr("1 + monotonically_increasing_id() AS log_seq", "*"), LOG)
+        in_parallel(
+            store.spark,
+            lambda: store.append(LOG, rows),
+            lambda: report(store, DAMAGED_RECORDS, records.where(f"NOT ({has_ids})"), "record(s) with damaged ids"),
+        )
+    return read_log(store)
+
+
 def export_log(log: DataFrame, store: Store, settings: Settings, mode: str = "overwrite") -> list[str]:
     """Write the log as CSV, in place of the previous export or in addition to it. Returns the export's folders.
 

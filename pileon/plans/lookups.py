@@ -1,4 +1,4 @@
-"""Jobs that rebuild the tone and profile tables."""
+"""The account list, tones and profiles as the store keeps them, and the jobs that rebuild the last two."""
 
 from __future__ import annotations
 
@@ -14,30 +14,28 @@ from pileon.sources.tables import Tables
 
 
 def current_lookup(tables: Tables, store: Store, name: str) -> DataFrame:
-    """`tones` or `profiles` as last rebuilt, or the landed table if it never was."""
+    """`accounts`, `tones` or `profiles` as last imported or rebuilt, or the landed table if it never was."""
     return store.read(name) if store.has(name) else tables[name]
 
 
-def _replace_lookup(tables: Tables, store: Store, settings: Settings, name: str, rows: DataFrame) -> DataFrame:
+def replace_lookup(tables: Tables, store: Store, settings: Settings, name: str, rows: DataFrame) -> DataFrame:
     """Back up the old table if there is one, write the new one, and say so if it is shorter."""
-    job, stamp = f"rebuild-{name}", file_stamp(settings.run_time)
-    if not store.finished(job, stamp):
-        with store.step(job, stamp):
-            if not store.has(name) and tables.get(name) is not None:
-                take_over(store, tables, name)
-            old = store.read(name) if store.has(name) else None
-            if settings.backup:
-                store.back_up(name, stamp, settings.keep_repair_backups)
-            new = store.replace(name, rows)
-            if old is not None:
-                check_row_counts(RowCountCheck(f"{name} did not shrink", old, "<=", new, "message"))
-    return store.read(name)
+    with store.step():
+        if not store.has(name) and tables.get(name) is not None:
+            take_over(store, tables, name)
+        old = store.read(name) if store.has(name) else None
+        if settings.backup:
+            store.back_up(name, f"{store.version}-{file_stamp(settings.run_time)}", settings.keep_repair_backups)
+        new = store.replace(name, rows)
+        if old is not None:
+            check_row_counts(RowCountCheck(f"{name} did not shrink", old, "<=", new, "message"))
+    return new
 
 
 def rebuild_tone_table(tables: Tables, store: Store, settings: Settings) -> DataFrame:
-    return _replace_lookup(tables, store, settings, "tones", tones_in_use(tables["accounts"]))
+    return replace_lookup(tables, store, settings, "tones", tones_in_use(current_lookup(tables, store, "accounts")))
 
 
 def rebuild_profile_table(tables: Tables, store: Store, settings: Settings) -> DataFrame:
-    profiles = current_profiles(tables["accounts"], tables["user_lookups"])
-    return _replace_lookup(tables, store, settings, "profiles", profiles)
+    profiles = current_profiles(current_lookup(tables, store, "accounts"), tables["user_lookups"])
+    return replace_lookup(tables, store, settings, "profiles", profiles)

@@ -17,7 +17,7 @@ from pileon.operators.outcomes import record_choices
 from pileon.plans.lookups import current_lookup
 from pileon.plans.reports import report
 from pileon.plans.selection import select_accounts
-from pileon.plans.stored_log import LAST_POST, back_up_log, check_view, read_log, rewrite_log
+from pileon.plans.stored_log import FIRST_SCRAPE, LAST_POST, LAST_SCRAPE, back_up_log, check_view, read_log, rewrite_log
 from pileon.session import in_parallel
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
@@ -43,7 +43,7 @@ def post_about_accounts(
     With `settings.send` off this is a dry run: the messages are reported, and the log, its views and the actions stay
     as they are. An account whose message is held back keeps its open rows. Repeating a finished run changes nothing.
     """
-    accounts, job = select_accounts(tables, "post", names)
+    accounts, job = select_accounts(tables, store, "post", names)
     log, profiles = read_log(store), current_lookup(tables, store, "profiles")
     stamp = file_stamp(settings.run_time)
     if settings.send and store.finished(job, stamp):
@@ -66,15 +66,24 @@ def post_about_accounts(
             back_up_log(store, settings, job, settings.keep_daily_backups)
         _, messages = in_parallel(store.spark, check_log, draft)
         if settings.send:
-            sent = messages.where(f"status_id_post <> '{NOT_SENT}'")
-            in_parallel(
-                store.spark,
-                lambda: rewrite_log(store, record_choices(log, sent, settings), view=LAST_POST),
-                lambda: queue_actions(store, action_steps(messages, settings), settings),
-            )
+            _record(store, log, messages, settings)
     return messages
 
 
+def _record(store: Store, log: DataFrame, messages: DataFrame, settings: Settings) -> None:
+    """Write the outcomes and queue the actions. The marks stay the same rows, so they just get the same outcomes."""
+    sent = messages.where(f"status_id_post <> '{NOT_SENT}'")
+    marks = {name: store.read(name) for name in (LAST_SCRAPE, FIRST_SCRAPE) if store.has(name)}
+    _, _, folders = in_parallel(
+        store.spark,
+        lambda: rewrite_log(store, record_choices(log, sent, settings), view=LAST_POST),
+        lambda: queue_actions(store, action_steps(messages, settings), settings),
+        lambda: {name: store.stage(name, record_choices(view, sent, settings)) for name, view in marks.items()},
+    )
+    for name, folder in folders.items():
+        store.attach(name, [folder], marks[name].schema)
+
+
 def queue_actions(store: Store, steps: DataFrame, settings: Settings) -> None:
     with store.step():
         store.append(ACTIONS, steps.selectExpr("*", f"{literal(settings.run_time)} AS planned_at"))

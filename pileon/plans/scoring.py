@@ -58,7 +58,7 @@ def score_accounts(
     Repeating a finished run changes nothing and returns the same rows.
     """
     direction = Direction(direction)
-    accounts, job = select_accounts(tables, "scrape" if direction is Direction.SINCE else "backfill", names)
+    accounts, job = select_accounts(tables, store, "scrape" if direction is Direction.SINCE else "backfill", names)
     log, timeline, pages = read_log(store), tables["timeline_posts"], tables["post_pages"]
     stamp = file_stamp(settings.run_time)
     if not store.finished(job, stamp):

@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame
 
 from pileon.errors import SettingsError
 from pileon.functions.sql import literal
+from pileon.plans.lookups import current_lookup
+from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 
 
-def select_accounts(tables: Tables, job: str, names: Collection[str] | None) -> tuple[DataFrame, str]:
+def select_accounts(tables: Tables, store: Store, job: str, names: Collection[str] | None) -> tuple[DataFrame, str]:
     """The account list to work from, and the name under which the job notes its progress.
 
     Given `names` are switched on whatever the list says. Each such selection has its own progress, so that running for
     a few accounts does not count as the day's full run.
     """
     if names is None:
-        return tables["accounts"], job
+        return current_lookup(tables, store, "accounts"), job
     if isinstance(names, str) or not names or not all(isinstance(name, str) for name in names):
         raise SettingsError(f"names must be a non-empty list of screen names, not {names!r}")
     listed = ", ".join(map(literal, sorted(set(names))))

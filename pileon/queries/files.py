@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pileon.config import Settings
 from pileon.operators.accounts import mark_work_lists
-from pileon.operators.backups import changes_since_backup
+from pileon.operators.backups import changes_since_backup, live_files
 from pileon.plans import exchange
 from pileon.plans.stored_log import LOG
 from pileon.queries.trial import DEFAULTS, trial_store
@@ -22,6 +22,12 @@ def import_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.import_logs(through_folder(tables["log_files"]), store)
 
 
+def migrate_csv_logs(spark: SparkSession, data_dir: str, file_name: str = "score-log.csv") -> DataFrame:
+    """One stored log, ready for the daily jobs, made from the live CSV logs of older installations."""
+    tables, store = trial_store(spark, data_dir)
+    return exchange.migrate_logs(live_files(tables["log_files"], file_name), store)
+
+
 def export_log_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The log as it reads back from its own CSV export."""
     tables, store = trial_store(spark, data_dir)

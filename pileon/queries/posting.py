@@ -101,6 +101,12 @@ def own_activity_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.own_activity(tables["own_posts"], tables["own_favorites"])
 
 
+def latest_favorites(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The first load of a bot's favorites: its newest ones, as many as a new account's first load of posts."""
+    favorites = actions.newest_favorites(Tables(spark, data_dir)["own_favorites"], settings.first_load_posts)
+    return favorites.selectExpr("favorited_by", "place", "* EXCEPT (favorited_by, place)")
+
+
 def own_retweet_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retweets in the bot's own activity, each planned once for deletion."""
     return plan_retweet_cleanup(*trial_store(spark, data_dir)).drop("action")

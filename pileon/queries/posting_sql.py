@@ -150,3 +150,13 @@ SELECT 'timeline' AS origin, * FROM own_posts UNION ALL BY NAME SELECT 'favorite
 OWN_RETWEET_CLEANUP = f"""
 SELECT status_id, min(created_at) AS created_at, count(*) AS n_rows
 FROM ({OWN_ACTIVITY_UNION}) WHERE is_retweet GROUP BY 1"""
+
+LATEST_FAVORITES = """
+WITH favorites AS (
+    FROM own_favorites QUALIFY row_number() OVER (
+        PARTITION BY favorited_by, status_id
+        ORDER BY favorite_count DESC, retweet_count DESC, user_id DESC, screen_name DESC, created_at DESC, text DESC,
+                 is_retweet DESC) = 1)
+SELECT favorited_by, row_number() OVER (PARTITION BY favorited_by ORDER BY status_id DESC)::INTEGER AS place,
+       * EXCLUDE (favorited_by)
+FROM favorites QUALIFY place <= 100"""

@@ -65,13 +65,12 @@ def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame,
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep `rows` in the executors for the length of a block. Lost parts are simply computed again."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block, so that a long-running stream leaves no litter."""
+    shared = _shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,13 @@ class FileSystem:
         self._hadoop.mkdirs(self._path(folder))
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A folder from `make_temporary_folder` that is removed as soon as the block ends."""
+        made = self.make_temporary_folder(parent)
+        try:
+            yield made
+        finally:
+            self._hadoop.delete(self._path(made), True)
+            self._hadoop.cancelDeleteOnExit(self._path(made))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from pileon.errors import MissingTableError
 from pileon.operators.columns import require_columns
@@ -37,6 +37,10 @@ def read_list(spark: SparkSession, path: str, table: str, *, line_end: str | Non
     require_columns(values, required_columns(table), path)
     as_text = StructType([StructField(heading, StringType()) for heading in headings])
     rows = spark.read.options(**options, enforceSchema=False).csv(path, as_text)
-    return rows.selectExpr(
-        *(f"try_cast({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in TABLES[table])
-    )
+    return rows.selectExpr(*(_typed(values.get(field.name, "NULL"), field) for field in TABLES[table]))
+
+
+def _typed(cell: str, field: StructField) -> str:
+    """Counts are read as decimals first, since some tools write 100000 as `1e+05`."""
+    value = f"try_cast({cell} AS double)" if isinstance(field.dataType, IntegerType) else cell
+    return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"

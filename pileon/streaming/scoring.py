@@ -11,7 +11,7 @@ from pileon.functions.sql import exprs
 from pileon.operators.joins import not_in_history
 from pileon.operators.pages import read_counters
 from pileon.operators.picking import best_row
-from pileon.session import cached
+from pileon.session import temporary_table
 from pileon.sources.store import Store
 from pileon.streaming.runner import run_stream
 
@@ -45,8 +45,8 @@ def follow_scores(
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(batch):
-            unlogged = not_in_history(batch, log, "status_id", spread_by="log_seq")
+        with temporary_table(store.spark, batch) as changed:
+            unlogged = not_in_history(changed, log, "status_id", spread_by="log_seq")
             store.upsert(SCORED_POSTS, unlogged, ["status_id"], remove_if="reply_count IS NULL")
         store.replace(NEWEST_SCORED, best_row(store.read(SCORED_POSTS), ["screen_name"], "struct(created_at, status_id)"))
 
