@@ -10,7 +10,7 @@ from pileon.functions.sql import exprs
 from pileon.functions.text import mood_of
 from pileon.functions.times import TIME_UNITS, hours_between, start_of, time_part, utc_date
 from pileon.operators.accounts import first_listings, with_followers
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.log import as_read, last_scorings
 from pileon.operators.ordering import running_total
 from pileon.operators.picking import HIGHEST_RATIO, best_row, top_rows
@@ -35,7 +35,7 @@ def run_volumes(log: DataFrame) -> DataFrame:
 def daily_leaders(log: DataFrame, profiles: DataFrame, share: float, n: int) -> DataFrame:
     """Each UTC day's `n` worst accounts with their worst post, among posts that reach the follower `share`."""
     posts = (
-        with_followers(as_read(last_scorings(log)), profiles, skewed_like=log)
+        with_followers(as_read(last_scorings(log)), profiles, sample=key_sample(log))
         .where(f"created_at IS NOT NULL AND {reaches_share(APPROVALS, share)}")
         .selectExpr(
             f"{utc_date('created_at')} AS post_date", "screen_name", "status_id", "reply_count", "ratio", "log_seq"
@@ -56,7 +56,7 @@ def ratios_by_mood(log: DataFrame, accounts: DataFrame) -> DataFrame:
     labels = first_listings(accounts, "category1", "audience_tone").selectExpr(
         "screen_name", "line_no", "category1", f"{mood_of('audience_tone')} AS audience_mood"
     )
-    posts = join_lookup(as_read(last_scorings(log)), labels, "screen_name", spread_by="log_seq", skewed_like=log)
+    posts = join_lookup(as_read(last_scorings(log)), labels, "screen_name", spread_by="log_seq", sample=key_sample(log))
     posts = posts.selectExpr(*group, "line_no", "log_seq", "ratio", "reply_count", f"{APPROVALS} AS approvals")
     return (
         running_total(posts, group, ["ratio", "log_seq"], running="place", total="size")

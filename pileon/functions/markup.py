@@ -25,8 +25,8 @@ _TAG_NAME = r"[A-Za-z][^\t\n\f\r />]*+"
 _ATTRIBUTE_NAME = r"[^\t\n\f\r />][^\t\n\f\r />=]*+"
 _VALUE = r"""(?>"[^"]*+"?|'[^']*+'?|[^\t\n\f\r >]*+)"""
 _ATTRIBUTE = rf"{_ATTRIBUTE_NAME}(?:{_SPACE}={_SPACE}{_VALUE})?+"
-_TAG_REST = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}>"
-_COMMENT = r"<!--(?>-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![A-Za-z]))[^>]*+>?"
+_TAG_REST = rf"(?>>|(?:{_GAP}{_ATTRIBUTE})*+{_GAP}>)"
+_COMMENT_REST = r"!--(?>-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|(?:[!?]|/(?![A-Za-z]))[^>]*+>?"
 
 # Elements whose content is text, never markup.
 _RAW_TEXT = "script|style|title|textarea|xmp|iframe|noembed|noframes"
@@ -34,17 +34,17 @@ _RAW_TEXT = "script|style|title|textarea|xmp|iframe|noembed|noframes"
 _ID_IS = rf"(?i:id){_SPACE}={_SPACE}"
 _WANTED = r"""(?:"\1"|'\1'|\1(?![^\t\n\f\r >]))"""
 _ENCODED = r"""(?:"[^"&]*+|'[^'&]*+|[^"'\t\n\f\r >&]*+)&"""
-_OTHER_TAG_REST = rf"(?:{_GAP}(?!{_ID_IS}(?:{_WANTED}|{_ENCODED})){_ATTRIBUTE})*+{_GAP}>"
-_PASSED_OVER = "|".join(
+_OTHER_TAG_REST = rf"(?:>|(?:{_GAP}(?!{_ID_IS}(?:{_WANTED}|{_ENCODED})){_ATTRIBUTE})*+{_GAP}>)"
+_OTHER_MARKUP = "|".join(
     [
-        r"[^<]++",
-        rf"</{_TAG_NAME}{_TAG_REST}",
-        rf"<(?<raw>(?i:{_RAW_TEXT})){_NAME_ENDS}{_OTHER_TAG_REST}(?:[^<]++|<(?!/(?i:\k<raw>){_NAME_ENDS}))*+",
-        rf"<{_TAG_NAME}{_OTHER_TAG_REST}",
-        _COMMENT,
-        r"<(?![A-Za-z/])",
+        rf"/{_TAG_NAME}{_TAG_REST}",
+        rf"(?<raw>(?i:{_RAW_TEXT})){_NAME_ENDS}{_OTHER_TAG_REST}(?:[^<]++|<(?!/(?i:\k<raw>){_NAME_ENDS}))*+",
+        rf"{_TAG_NAME}{_OTHER_TAG_REST}",
+        _COMMENT_REST,
+        r"(?![A-Za-z/])",
     ]
 )
+_PASSED_OVER = rf"[^<]*+(?:<(?:{_OTHER_MARKUP})[^<]*+)*+"
 _NO_DIGIT_ENTITY = r"&(?:[A-Za-z]++|#(?!0*+(?:4[89]|5[0-7]);)[0-9]++|#[xX](?!0*+3[0-9];)[0-9A-Fa-f]++);"
 _PLAIN_TEXT = rf"[^<&]++|{_NO_DIGIT_ENTITY}"
 _INLINE = "span|b|i|em|strong|small"
@@ -55,7 +55,7 @@ _PLAIN = (
     rf"(?:{_PLAIN_TEXT}|{_PLAIN_CHILD})*+</(?i:\k<tag>)>"
 )
 
-PLAIN_ELEMENT = rf"\A([^ ]++) (?:{_PASSED_OVER})*+({_PLAIN}|<|)"
+PLAIN_ELEMENT = rf"\A([^ ]++) {_PASSED_OVER}({_PLAIN}|<|)"
 """Matches `<wanted id> <page>`. Group `PLAIN_ELEMENT_GROUP` is the element, `IRREGULAR`, or empty if it is absent."""
 PLAIN_ELEMENT_GROUP = 3
 IRREGULAR = "<"
@@ -63,7 +63,8 @@ NOT_A_DIGIT = rf"</?{_TAG_NAME}{_TAG_REST}|&[^;]*+;|[^0-9<&]++"
 """Everything in a plain element but the digits of its text."""
 
 _TOKEN = re.compile(
-    rf"{_COMMENT}|<(?P<end>/?)(?P<name>{_TAG_NAME})(?:(?P<rest>{_TAG_REST})|.*)|(?P<text><?[^<]*+)", re.DOTALL
+    rf"<(?:{_COMMENT_REST})|<(?P<end>/?)(?P<name>{_TAG_NAME})(?:(?P<rest>{_TAG_REST})|.*)|(?P<text><?[^<]*+)",
+    re.DOTALL,
 )
 _NAMED_VALUE = re.compile(rf"({_ATTRIBUTE_NAME})(?:{_SPACE}={_SPACE}({_VALUE}))?+")
 

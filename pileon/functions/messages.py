@@ -18,6 +18,13 @@ PRAISE = (
     "(at {time}). Keep it up! "
 )
 
+PAST_AS_TEXT = (
+    f"{fixed_decimals('ratio', 2)} AS as_record",
+    f"{fixed_decimals('ratio', 3)} AS as_previous",
+    f"{spoken_time('timestamp_post')} AS time",
+)
+"""How later messages quote a past one. This is printed once per account, not once per message."""
+
 
 def _fill(sentence: str, **values: str) -> str:
     """The sentence with an SQL expression put in for each of its blanks."""
@@ -32,15 +39,15 @@ def greeting(decimals: int) -> str:
 
 
 def _low_bar(true_lows: bool) -> str:
-    """The ratio to beat for a LOW. By habit the bot says LOW of anything under the account's record high."""
-    return "low.ratio" if true_lows else "high.ratio"
+    """The message to undercut for a LOW. By habit the bot says LOW of anything under the account's record high."""
+    return "low" if true_lows else "high"
 
 
 def verdict(praise_below: float, true_lows: bool) -> str:
     """How `ratio` compares with the past messages `high`, `low` and `previous` about the same account."""
     return f"""CASE WHEN high IS NULL THEN 'FIRST'
                     WHEN ratio < {literal(float(praise_below))} THEN 'PRAISE'
-                    WHEN ratio < {_low_bar(true_lows)} THEN 'LOW'
+                    WHEN ratio < {_low_bar(true_lows)}.ratio THEN 'LOW'
                     WHEN ratio > high.ratio THEN 'HIGH'
                     WHEN ratio < previous.ratio THEN 'LOWER'
                     ELSE 'HIGHER' END"""
@@ -48,15 +55,15 @@ def verdict(praise_below: float, true_lows: bool) -> str:
 
 def message(settings: Settings) -> str:
     """The text for a post, from its `verdict` and the past messages on which that verdict rests."""
-    last_time = spoken_time("previous.posted_at")
     record = _fill(
         RECORD,
         side="verdict",
-        ratio=fixed_decimals(f"if(verdict = 'LOW', {_low_bar(settings.true_lows)}, high.ratio)", 2),
-        time=spoken_time("if(verdict = 'LOW', low.posted_at, high.posted_at)"),
+        ratio=f"if(verdict = 'LOW', {_low_bar(settings.true_lows)}.as_record, high.as_record)",
+        time="if(verdict = 'LOW', low.time, high.time)",
     )
-    trend = _fill(TREND, side="verdict", ratio=fixed_decimals("previous.ratio", 3), time=last_time)
+    trend = _fill(TREND, side="verdict", ratio="previous.as_previous", time="previous.time")
+    praise = _fill(PRAISE, time="previous.time")
     comparison = f"""CASE WHEN verdict = 'FIRST' THEN {literal(FIRST_TIME)}
                           WHEN verdict IN ('LOW', 'HIGH') THEN {record}
                           ELSE {trend} END"""
-    return f"if(verdict = 'PRAISE', {_fill(PRAISE, time=last_time)}, concat({greeting(3)}, ' ', {comparison}))"
+    return f"if(verdict = 'PRAISE', {praise}, concat({greeting(3)}, ' ', {comparison}))"

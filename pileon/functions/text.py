@@ -14,18 +14,20 @@ TONES_BY_MOOD = {
 
 def fold_case(text: str) -> str:
     """Lower ASCII letters only, so that a look-alike such as the Kelvin sign never passes for a name's `k`."""
-    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    letter_by_letter = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"if(octet_length({text}) = char_length({text}), lower({text}), {letter_by_letter})"
 
 
 def name_words(text: str) -> str:
     """The distinct words of `text` that could be screen names, case folded; empty for a missing text."""
-    return f"array_except(split(coalesce({fold_case(text)}, ''), '[^a-z0-9_]+'), array(''))"
+    other_character = literal(r"[^\w ]")
+    return f"array_except(split(lower(regexp_replace(coalesce({text}, ''), {other_character}, ' ')), ' '), array(''))"
 
 
 def prose_words(text: str) -> str:
     """The distinct words of `text` in any script, without the @names that it is addressed to."""
-    breaks = literal(r"@\w*|[^\p{L}\p{M}\p{N}@]+")
-    return f"array_except(split(lower(coalesce({text}, '')), {breaks}), array(''))"
+    name_or_word = literal(r"(\p{L}++)|@\w++")
+    return f"array_except(regexp_extract_all(lower(coalesce({text}, '')), {name_or_word}, 1), array(''))"
 
 
 def post_url(site_url: str) -> str:

@@ -18,7 +18,7 @@ from pileon.functions.sql import exprs, literal
 from pileon.functions.text import is_one_of, prose_words
 from pileon.models import Predictions, stable_sum
 from pileon.operators.accounts import first_listings
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.picking import latest_version
 from pileon.session import in_parallel, materialize
 
@@ -56,7 +56,7 @@ def _clues(labelled: DataFrame, search: DataFrame, log: DataFrame) -> DataFrame:
     )
     known = labelled.selectExpr("screen_name", "if(split_name = 'train', tone, NULL) AS tone")
     answered = search.selectExpr("reply_to_screen_name AS screen_name")
-    return join_lookup(clues, known, "screen_name", spread_by="clue", skewed_like=answered)
+    return join_lookup(clues, known, "screen_name", spread_by="clue", sample=key_sample(answered))
 
 
 def _votes(training: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pileon.functions.sql import assign, exprs, literal
 from pileon.functions.text import prose_words
 from pileon.models import Predictions, stable_sum
 from pileon.operators.accounts import with_followers
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.log import last_scorings
 from pileon.session import materialize
 
@@ -54,7 +54,7 @@ _FEATURES = [
 def _examples(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each post once, with its split, its features `x0`, `x1`, ..., its words and the target `y`."""
     known = "reply_count >= 0"
-    return with_followers(last_scorings(log), profiles, skewed_like=log).selectExpr(
+    return with_followers(last_scorings(log), profiles, sample=key_sample(log)).selectExpr(
         "status_id",
         "screen_name",
         f"if({known}, if(status_id % 5 = 0, 'test', 'train'), 'missing') AS split_name",

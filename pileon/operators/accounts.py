@@ -32,10 +32,8 @@ def mark_work_lists(accounts: DataFrame, log: DataFrame) -> DataFrame:
         accounts.groupBy("screen_name")
         .agg(*exprs("min(line_no) AS first_line", "min(if(toscrape = 1, line_no, NULL)) AS first_scraped_line"))
         .join(logged_names(log).selectExpr("*", "true AS logged"), "screen_name", "left")
-        .selectExpr("struct(screen_name) AS name", "* EXCEPT (screen_name)")
     )
-    lines = accounts.selectExpr("*", "struct(screen_name) AS name")
-    return join_lookup(lines, names, "name", spread_by="line_no").selectExpr(
+    return join_lookup(accounts, names, "screen_name", spread_by="line_no", nulls_match=True).selectExpr(
         *accounts.columns,
         "screen_name IS NOT NULL AND line_no <=> first_scraped_line AS in_scrape_list",
         "coalesce(line_no = first_line AND topost = 1 AND logged, false) AS in_post_list",
@@ -45,10 +43,8 @@ def mark_work_lists(accounts: DataFrame, log: DataFrame) -> DataFrame:
 def with_moods(accounts: DataFrame, tones: DataFrame) -> DataFrame:
     """Look up `user_mood` and `audience_mood`. Null matches null, and a tone listed twice doubles the account."""
     for side in ("user", "audience"):
-        key = f"named_struct('tone', {side}_tone) AS tone_key"
-        moods = prefixed(tones, f"{side}_").selectExpr(key, f"{side}_mood")
-        keyed = accounts.selectExpr("*", key)
-        accounts = join_lookup(keyed, moods, "tone_key", "left", spread_by="line_no").drop("tone_key")
+        moods = prefixed(tones, f"{side}_")
+        accounts = join_lookup(accounts, moods, f"{side}_tone", "left", spread_by="line_no", nulls_match=True)
     return accounts
 
 
@@ -68,7 +64,7 @@ def current_profiles(accounts: DataFrame, lookups: DataFrame) -> DataFrame:
     return holders.join(wanted, "name", "left_semi").selectExpr(*shown, "'' AS list_name")
 
 
-def with_followers(log: DataFrame, profiles: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+def with_followers(log: DataFrame, profiles: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Add the account's `followers_count` to each log row, null without a profile."""
     followers = profiles.selectExpr("screen_name", "followers_count")
-    return join_lookup(log, followers, "screen_name", "left", spread_by="log_seq", skewed_like=skewed_like)
+    return join_lookup(log, followers, "screen_name", "left", spread_by="log_seq", sample=sample)

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame
 from pileon.functions.messages import OPENING_WORD
 from pileon.functions.sql import assign
 from pileon.functions.text import fingerprint
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.log import value_as_read
 from pileon.operators.picking import best_row
 from pileon.schemas import BASE_COLUMNS
 
 IS_ANNOUNCEMENT = f"startswith(text, '{OPENING_WORD}')"
 
-_SCORING = "struct({}) AS scoring".format(
-    ", ".join(f"{fingerprint(name) if name == 'text' else value_as_read(name)} AS {name}" for name in BASE_COLUMNS)
-)
+_POST = ["status_id", "user_id", "screen_name"]
+_COMPARED = {
+    f"{name}_as_read": fingerprint(name) if name == "text" else value_as_read(name)
+    for name in BASE_COLUMNS
+    if name not in _POST
+}
+_SCORING = [*_POST, *_COMPARED]
 
 
 def announcements(own_posts: DataFrame) -> DataFrame:
@@ -25,28 +29,24 @@ def announcements(own_posts: DataFrame) -> DataFrame:
 
 
 def match_announcements(log: DataFrame, own_posts: DataFrame) -> DataFrame:
-    """One row per announced `scoring` (a log row's base columns) with the latest message that quotes its post.
+    """One row per announced scoring (a log row's base columns) with the latest message that quotes its post.
 
     Among log rows with the same text, only the one logged first can be matched.
     """
     quoting = own_posts.where(IS_ANNOUNCEMENT).selectExpr(
-        "struct(quoted_user_id AS user_id, quoted_screen_name AS screen_name, quoted_status_id AS status_id) AS post",
+        *(f"quoted_{name} AS {name}" for name in _POST),
         "status_id AS message_id",
         "text AS message",
         "created_at AS sent_at",
     )
-    scorings = log.selectExpr("log_seq", _SCORING).selectExpr("*", "scoring.text")
-    firsts = best_row(scorings, ["text"], "~log_seq").selectExpr(
-        "log_seq", "scoring", "struct(scoring.user_id, scoring.screen_name, scoring.status_id) AS post"
-    )
-    logged = log.selectExpr("struct(user_id, screen_name, status_id) AS post")
-    latest = best_row(quoting, ["post"], "message_id")
-    return join_lookup(firsts, latest, "post", spread_by="log_seq", skewed_like=logged).drop("post", "log_seq")
+    firsts = best_row(assign(log, **_COMPARED).selectExpr("log_seq", *_SCORING), ["text_as_read"], "~log_seq")
+    latest = best_row(quoting, _POST, "message_id")
+    return join_lookup(firsts, latest, _POST, spread_by="log_seq", sample=key_sample(log)).drop("log_seq")
 
 
 def record_announcements(log: DataFrame, matches: DataFrame) -> DataFrame:
     """Mark every log row of a matched scoring as posted, with the id, text and time of its message."""
-    joined = join_lookup(log.selectExpr("*", _SCORING), matches, "scoring", "left", spread_by="log_seq")
+    joined = join_lookup(assign(log, **_COMPARED), matches, _SCORING, "left", spread_by="log_seq", nulls_match=True)
     repaired = assign(
         joined,
         considered="if(message_id IS NULL, considered, 1)",

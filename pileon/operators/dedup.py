@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pileon.functions.sql import exprs
+from pileon.functions.sql import assign, exprs
 from pileon.functions.text import fingerprint
 from pileon.functions.times import start_of
 from pileon.operators.columns import matching
@@ -40,10 +40,13 @@ def keep_first_per_period(log: DataFrame, unit: str = "hour", ignore: str | None
     period = start_of("timestamp_scrape", unit)
     ignored = {"log_seq", "timestamp_scrape", *(matching(LOG_COLUMNS, ignore) if ignore else ())}
     compared = [name for name in LOG_COLUMNS if name not in ignored]
-    parts = [fingerprint(name) if name.startswith("text") else name for name in compared]
-    rows = as_read(log).selectExpr("*", f"struct({', '.join([period, *parts])}) AS likeness")
+    stand_ins = {f"{name}_digest": fingerprint(name) for name in matching(compared, "^text")} | {"period": period}
+    # A join sorts fastest when its first key tells most rows apart.
+    likeness = sorted((name for name in compared if not name.startswith("text")), key=lambda name: name != "status_id")
+    likeness += stand_ins
+    rows = assign(as_read(log), **stand_ins)
     contested = (
-        rows.groupBy("likeness")
+        rows.groupBy(*likeness)
         .agg(
             *exprs(
                 "min_by(timestamp_scrape, log_seq) AS kept_time",
@@ -53,7 +56,7 @@ def keep_first_per_period(log: DataFrame, unit: str = "hour", ignore: str | None
         .where("times_differ")
     )
     return (
-        join_lookup(rows, contested, "likeness", "left", spread_by="log_seq")
+        join_lookup(rows, contested, likeness, "left", spread_by="log_seq", nulls_match=True)
         .where("kept_time IS NULL OR timestamp_scrape = kept_time")
         .selectExpr(*log.columns)
     )

@@ -8,31 +8,31 @@ from pyspark.sql import functions as F
 from pileon.config import Settings
 from pileon.functions import messages
 from pileon.functions.sql import assign, exprs
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.log import as_read
 from pileon.operators.picking import top_rows
 
 _ROLES = ("high", "low", "previous")
 
 
-def posted_history(log: DataFrame, previous_by: str = "created_at") -> DataFrame:
+def posted_history(log: DataFrame, previous_by: str, *further: str) -> DataFrame:
     """One row per account that was posted about, with the messages that later ones refer to.
 
     These are the one with the highest ratio, the one with the lowest, and the latest by the time `previous_by`. A post
-    is never compared with itself, so each role also has a runner-up about another post.
+    is never compared with itself, so each role also has a runner-up about another post. Each has the post's
+    `status_id` and `ratio`, and the `further` expressions of those and `timestamp_post`.
     """
     time = f"unix_micros({previous_by})"
     merits = {"high": ("ratio", "0L"), "low": ("-ratio", "0L"), "previous": ("0D", time)}
-    past = "struct(status_id, ratio, timestamp_post AS posted_at) AS past"
     claims = ", ".join(
-        f"max(struct({size} AS size, {age} AS age, ~log_seq AS earliness, '{role}' AS role, {past}))"
+        f"max(struct({size} AS size, {age} AS age, ~log_seq AS earliness, '{role}' AS role, ratio, timestamp_post))"
         for role, (size, age) in merits.items()
     )
     per_post = (
         as_read(log.where("posted = 1"))
         .groupBy("screen_name", "status_id")
         .agg(F.expr(f"array({claims}) AS claims"))
-        .selectExpr("screen_name", "inline(claims)")
+        .selectExpr("screen_name", "status_id", "inline(claims)")
     )
     leaders = top_rows(per_post, ["screen_name", "role"], [F.desc("size"), F.desc("age"), F.desc("earliness")], 2)
     holders = (
@@ -40,7 +40,8 @@ def posted_history(log: DataFrame, previous_by: str = "created_at") -> DataFrame
         for role in _ROLES
         for place in (1, 2)
     )
-    return leaders.groupBy("screen_name").agg(*exprs(*holders))
+    described = leaders.selectExpr("*", f"struct(status_id, ratio, {', '.join(further)}) AS past")
+    return described.groupBy("screen_name").agg(*exprs(*holders))
 
 
 def _judge(posts: DataFrame, praise_below: float, true_lows: bool) -> DataFrame:
@@ -51,7 +52,7 @@ def _judge(posts: DataFrame, praise_below: float, true_lows: bool) -> DataFrame:
 
 def with_messages(posts: DataFrame, log: DataFrame, settings: Settings, *, one_per_account: bool = False) -> DataFrame:
     """Add the bot's message, as `text_post`, to log rows as read. One row per account cannot be a hot key."""
-    history = posted_history(log)
+    history = posted_history(log, "created_at", *messages.PAST_AS_TEXT)
     if one_per_account:
         joined = posts.join(history, "screen_name", "left")
     else:
@@ -64,12 +65,12 @@ def with_messages(posts: DataFrame, log: DataFrame, settings: Settings, *, one_p
 def verdicts(posts: DataFrame, log: DataFrame, praise_below: float) -> DataFrame:
     """Judge log rows, as read, against true all-time records and against the message that was sent last."""
     posted = log.where("posted = 1")
-    post_key = "struct(screen_name, status_id) AS post"
+    post = ["status_id", "screen_name"]
     per_account = posted.groupBy("screen_name").agg(F.expr("count(*) AS n_posted"))
-    per_post = posted.groupBy(F.expr(post_key)).agg(F.expr("count(*) AS n_own"))
-    history = posted_history(log, "timestamp_post").join(per_account, "screen_name")
-    joined = join_lookup(posts.selectExpr("*", post_key), per_post, "post", "left", spread_by="log_seq")
-    joined = join_lookup(joined, history, "screen_name", "left", spread_by="log_seq", skewed_like=posts)
+    per_post = posted.groupBy(*post).agg(F.expr("count(*) AS n_own"))
+    history = posted_history(log, "timestamp_post", "timestamp_post").join(per_account, "screen_name")
+    joined = join_lookup(posts, per_post, post, "left", spread_by="log_seq")
+    joined = join_lookup(joined, history, "screen_name", "left", spread_by="log_seq", sample=key_sample(posts))
     return _judge(joined, praise_below, true_lows=True).selectExpr(
         "log_seq",
         "screen_name",
@@ -78,6 +79,6 @@ def verdicts(posts: DataFrame, log: DataFrame, praise_below: float) -> DataFrame
         "high.ratio AS past_high",
         "low.ratio AS past_low",
         "previous.ratio AS previous_ratio",
-        "previous.posted_at AS previous_at",
+        "previous.timestamp_post AS previous_at",
         "verdict",
     )

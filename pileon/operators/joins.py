@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LANES_PER_PARTITION = 4
+_MAX_HOT_KEYS = 1000
+_SAMPLE_BYTES_PER_PARTITION = 2**19
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -21,50 +26,81 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return input_bytes(lookup) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with more rows than one lane takes, each with the number of `_lanes` that it needs.
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of `rows` to tell which keys are hot. It steers where rows go, never which rows come out."""
+    wanted = _SAMPLE_BYTES_PER_PARTITION * _shuffle_partitions(rows) / max(input_bytes(rows), 1)
+    return rows if wanted >= 1 else rows.sample(max(wanted, 0.001), seed=0)
+
 
-    A lane is a fixed share of all rows, so there are fewer hot keys than four times the shuffle partitions.
+def hot_keys(sample: DataFrame, key_hash: str) -> dict[int, int]:
+    """The hashes of the keys that would overfill a task, each with the number of lanes that it needs.
+
+    Only the largest `_MAX_HOT_KEYS` are looked at. Any other key holds under a thousandth of the rows, and is left to
+    Spark's adaptive skew join.
     """
-    lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(key).agg(F.expr("count(*) AS _size"))
-    lane_size = sizes.selectExpr(f"greatest(sum(_size) / {lanes}, 1)").scalar()
-    return sizes.select(key, F.ceil(F.col("_size") / lane_size).alias("_lanes")).where("_lanes > 1")
+    partitions = _shuffle_partitions(sample)
+    with_total = sample.selectExpr(f"explode(array({key_hash}, NULL)) AS hash").groupBy("hash").count()
+    sizes = dict(with_total.orderBy(F.desc("count"), "hash").take(1 + min(2 * partitions, _MAX_HOT_KEYS)))
+    per_task = sizes.pop(None, 0) / partitions
+    return {key: math.ceil(_LANES_PER_PARTITION * n / per_task) for key, n in sizes.items() if n > per_task / 2}
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     *,
     spread_by: str,
-    skewed_like: DataFrame | None = None,
+    nulls_match: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `lookup` that has one row or a few per key.
 
     The lookup is broadcast if its size allows. Otherwise the rows of each hot key are dealt into lanes by a hash of
-    `spread_by`, and only that key's lookup rows are copied to its lanes. The hash makes a recomputed partition come
-    out the same after an executor is lost.
+    `spread_by`, and only that key's lookup rows are copied to its lanes. The lanes are fixed before the join starts, so
+    a partition that is recomputed after the loss of an executor comes out the same.
 
-    `how` is inner, left, left_semi or left_anti. To join on several columns, or to let nulls match, pass a struct as
-    the key. `skewed_like` is a cheaper table with about the same key frequencies, to find the hot keys in.
+    `how` is inner, left, left_semi or left_anti. Where `rows` is costly to compute, pass a `key_sample` of a cheaper
+    table with about the same key frequencies, to look for hot keys in.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
+    keys = [key] if isinstance(key, str) else list(key)
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same type on both sides, or equal keys would hash apart")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    hot = F.broadcast(hot_keys(rows if skewed_like is None else skewed_like, key))
-    lanes = "coalesce(_lanes, 1)"
-    dealt = rows.join(hot, key, "left").selectExpr("*", f"pmod(xxhash64({spread_by}), {lanes}) AS _lane")
-    copied = lookup.join(hot, key, "left").selectExpr("*", f"explode(sequence(0L, {lanes} - 1)) AS _lane")
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
-
-
-def not_in_history(batch: DataFrame, history: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """The rows of a `batch`, unique by `key`, whose key is absent from a much larger `history`.
-
-    The history is first narrowed to the keys of the batch, so a small batch scans it without shuffling it.
+        return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = hot_keys(key_sample(rows) if sample is None else sample, key_hash)
+    if not hot:
+        return _join(rows, lookup, keys, how, nulls_match)
+    hashes = ", ".join(f"{value}L" for value in hot)
+    lane_counts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
+    lanes = f"if({key_hash} IN ({hashes}), {lane_counts}[{key_hash}], 1)"
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {lanes})) AS _lane")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    return _join(dealt, copied, [*keys, "_lane"], how, nulls_match).drop("_lane")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
+    if not nulls_match:
+        return left.join(right, keys, how)
+    renamed = {name: f"_right_{name}" for name in keys}
+    equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
+def not_in_history(batch: DataFrame, history: DataFrame, keys: list[str], *, nulls_match: bool = False) -> DataFrame:
+    """The rows of a `batch`, unique by `keys`, whose keys are absent from a much larger `history`.
+
+    A small batch first narrows the history to its own keys, so that the history is scanned but not shuffled.
     """
-    seen = join_lookup(history, batch.selectExpr(key), key, "left_semi", spread_by=spread_by)
-    return batch.join(seen.selectExpr(key).distinct(), key, "left_anti")
+    seen = history.selectExpr(*keys)
+    if fits_broadcast(batch):
+        seen = _join(seen, F.broadcast(batch.selectExpr(*keys)), keys, "left_semi", nulls_match)
+    return _join(batch, seen.distinct(), keys, "left_anti", nulls_match)

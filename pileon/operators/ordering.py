@@ -79,6 +79,7 @@ def with_neighbours(rows: DataFrame, landmarks: DataFrame, group: str, position:
     """
     marks = landmarks.selectExpr(group, position, f"{position} AS _mark")
     blocks = _in_blocks(rows.unionByName(marks, allowMissingColumns=True), [group, position])
+    in_block = f"PARTITION BY {group}, _block ORDER BY {position}"
     earlier_blocks = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # Only groups that reach beyond a block carry anything over, so this table has at most two rows per block.
     carried = (
@@ -95,8 +96,8 @@ def with_neighbours(rows: DataFrame, landmarks: DataFrame, group: str, position:
     return (
         blocks.selectExpr(
             "*",
-            f"max(_mark) OVER (PARTITION BY {group}, _block ORDER BY {position}) AS _below",
-            f"min(_mark) OVER (PARTITION BY {group}, _block ORDER BY {position} DESC) AS _above",
+            f"max(_mark) OVER ({in_block} ROWS UNBOUNDED PRECEDING) AS _below",
+            f"min(_mark) OVER ({in_block} DESC ROWS UNBOUNDED PRECEDING) AS _above",
         )
         .where("_mark IS NULL")
         .join(F.broadcast(carried), [group, "_block"], "left")

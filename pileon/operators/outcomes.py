@@ -8,13 +8,13 @@ from pileon.config import NOT_SENT, Settings
 from pileon.functions.engagement import IS_OPEN
 from pileon.functions.sql import assign, exprs, literal
 from pileon.operators.gates import is_candidate
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample, not_in_history
 from pileon.operators.log import as_read
 from pileon.schemas import OUTCOME_COLUMNS
 
 SENDING_FAILED = f"(status_id_post <=> '{NOT_SENT}')"
 
-_TARGET = "struct(screen_name, status_id, timestamp_scrape) AS target"
+_TARGET = ["status_id", "screen_name", "timestamp_scrape"]
 _SEQ_COLUMNS = {name: f"{name}_seq" for name in OUTCOME_COLUMNS}
 
 
@@ -47,7 +47,7 @@ def without_failed_accounts(updates: DataFrame) -> DataFrame:
     """The distinct updates, less all those of an account for which any sending failed."""
     distinct = updates.distinct()
     return join_lookup(
-        distinct, failed_accounts(updates), "screen_name", "left_anti", spread_by="update_seq", skewed_like=updates
+        distinct, failed_accounts(updates), "screen_name", "left_anti", spread_by="update_seq", sample=key_sample(updates)
     )
 
 
@@ -57,12 +57,8 @@ def _with_latest_values(log: DataFrame, updates: DataFrame, how: str) -> DataFra
         f"max(if({name} IS NULL, NULL, struct(update_seq AS seq, {name} AS value))) AS new_{name}"
         for name in OUTCOME_COLUMNS
     )
-    folded = (
-        updates.selectExpr("*", _TARGET)
-        .groupBy("target")
-        .agg(*exprs(*latest, "count(*) AS n_updates", "max(update_seq) AS newest_seq"))
-    )
-    return join_lookup(log.selectExpr("*", _TARGET), folded, "target", how, spread_by="log_seq")
+    folded = updates.groupBy(*_TARGET).agg(*exprs(*latest, "count(*) AS n_updates", "max(update_seq) AS newest_seq"))
+    return join_lookup(log, folded, _TARGET, how, spread_by="log_seq", nulls_match=True)
 
 
 def apply_updates(log: DataFrame, updates: DataFrame, *, matched_only: bool = False) -> DataFrame:
@@ -98,6 +94,5 @@ def rows_changed_by(log: DataFrame, updates: DataFrame) -> DataFrame:
 
 def unmatched_updates(updates: DataFrame, log: DataFrame) -> DataFrame:
     """Those of the distinct `updates` that apply to no row of `log`."""
-    targets = log.selectExpr(_TARGET).distinct()
-    unmatched = join_lookup(updates.selectExpr("*", _TARGET), targets, "target", "left_anti", spread_by="update_seq")
-    return unmatched.selectExpr(*updates.columns)
+    homeless = not_in_history(updates.selectExpr(*_TARGET).distinct(), log, _TARGET, nulls_match=True)
+    return join_lookup(updates, homeless, _TARGET, "left_semi", spread_by="update_seq", nulls_match=True)

@@ -13,7 +13,7 @@ from pileon.functions.sql import assign, exprs
 from pileon.functions.text import fold_case, name_words
 from pileon.functions.times import MICROS_PER_HOUR, micros_between
 from pileon.operators.accounts import tracked_names
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.pages import latest_counters
 from pileon.operators.picking import latest_version
 from pileon.operators.timeline import newest_posts
@@ -57,25 +57,22 @@ def mentions(accounts: DataFrame, timeline: DataFrame, search: DataFrame) -> Dat
     wanted = since.join(tracked_names(accounts), "screen_name", "left_semi").selectExpr(
         "screen_name AS account", f"{fold_case('screen_name')} AS name", "since_id"
     )
+    named = _names_in(latest_version(search))
+    return (
+        join_lookup(named, wanted, "name", spread_by="status_id", sample=_names_in(key_sample(search)))
+        .where("status_id > since_id")
+        .selectExpr("account", "status_id", "created_at", "by_reply", "by_text")
+    )
 
-    def names_in(posts: DataFrame) -> DataFrame:
-        in_text = "transform(words, word -> struct(word AS name, true AS by_text))"
-        answered_only = "array(struct(answered AS name, false AS by_text))"
-        return (
-            posts.where("NOT is_retweet")
-            .selectExpr("*", f"{fold_case('reply_to_screen_name')} AS answered", f"{name_words('text')} AS words")
-            .selectExpr(
-                "status_id",
-                "created_at",
-                "answered",
-                f"inline(concat({in_text}, if(NOT array_contains(words, answered), {answered_only}, array())))",
-            )
-        )
 
+def _names_in(posts: DataFrame) -> DataFrame:
+    """One row per post and folded `name` that it may be about: each word of its text, then the name it answers."""
     return (
-        join_lookup(names_in(latest_version(search)), wanted, "name", spread_by="status_id", skewed_like=names_in(search))
-        .where("status_id > since_id")
-        .selectExpr("account", "status_id", "created_at", "name <=> answered AS by_reply", "by_text")
+        posts.where("NOT is_retweet")
+        .selectExpr("*", f"{fold_case('reply_to_screen_name')} AS answered", f"{name_words('text')} AS words")
+        .selectExpr("*", "size(words) AS n_words")
+        .selectExpr("*", "posexplode(array_union(words, array(answered))) AS (position, name)")
+        .selectExpr("status_id", "created_at", "name", "name <=> answered AS by_reply", "position < n_words AS by_text")
     )
 
 
@@ -83,7 +80,7 @@ def maturity_curve(posts: DataFrame, search: DataFrame, lags: Sequence[int]) ->
     """For each lag in hours: how many replies to `posts` had come by then, and how many posts had all of theirs."""
     parents = posts.selectExpr("status_id AS reply_to_status_id", "created_at AS posted_at")
     replies = join_lookup(
-        current_replies(search), parents, "reply_to_status_id", spread_by="status_id", skewed_like=search
+        current_replies(search), parents, "reply_to_status_id", spread_by="status_id", sample=key_sample(search)
     )
     delay = micros_between("posted_at", "created_at")
     per_post = replies.groupBy("reply_to_status_id").agg(

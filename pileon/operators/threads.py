@@ -6,66 +6,62 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pileon.functions.sql import exprs
-from pileon.operators.joins import join_lookup
+from pileon.functions.sql import assign, exprs
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.replies import current_replies
 from pileon.session import materialize, materialize_counting
 
 
-def _trace_to_roots(search: DataFrame, roots: DataFrame) -> DataFrame:
-    """Give each reply the nearest root above it, as `ancestor`, and its `depth` below that root.
+def _jump(rows: DataFrame, links: DataFrame, *carried: str) -> DataFrame:
+    """Move each row's `ancestor` on to that post's own ancestor in `links`, adding up the `depth`."""
+    onward = links.selectExpr("status_id AS ancestor", "ancestor AS landing", "depth AS distance", *carried)
+    joined = join_lookup(rows.drop(*carried), onward, "ancestor", spread_by="status_id")
+    return assign(joined, ancestor="landing", depth="depth + distance").drop("landing", "distance")
+
+
+def _trace_to_roots(search: DataFrame, roots: DataFrame) -> tuple[DataFrame, bool]:
+    """Give each reply the nearest root above it, as `ancestor`, and its `depth`. Also tell if any is itself a root.
 
     In every pass a reply that has not arrived jumps to its ancestor's ancestor, so the distance covered doubles and a
     thread of depth d takes log2(d) passes. A reply whose ancestor is unknown drops out. If a pass brings no reply
     home, none lies deeper, and the rest hang in cycles.
     """
-    links = current_replies(search).selectExpr("status_id", "user_id", "reply_to_status_id AS ancestor", "1 AS depth")
+    links = (
+        current_replies(search)
+        .selectExpr("status_id", "user_id", "reply_to_status_id AS ancestor", "1 AS depth")
+        .join(roots.selectExpr("status_id", "true AS is_root"), "status_id", "left")
+    )
     homes = roots.selectExpr("status_id AS ancestor", "true AS arrived")
     parents = search.selectExpr("reply_to_status_id AS ancestor")
-    moved = join_lookup(links, homes, "ancestor", "left", spread_by="status_id", skewed_like=parents)
-    arrived = []
+    moved = join_lookup(links, homes, "ancestor", "left", spread_by="status_id", sample=key_sample(parents))
+    arrived, n_nested = [], 0
     while True:
-        moved, counts = materialize_counting(moved, home="arrived", underway="arrived IS NULL")
+        moved, n = materialize_counting(moved, home="arrived", underway="arrived IS NULL", nested="arrived AND is_root")
         arrived.append(moved.where("arrived"))
-        if not counts["home"] or not counts["underway"]:
-            return reduce(DataFrame.unionByName, arrived).drop("arrived")
+        n_nested += n["nested"]
+        if not n["home"] or not n["underway"]:
+            return reduce(DataFrame.unionByName, arrived), n_nested > 0
         underway = moved.where("arrived IS NULL")
-        jumps = reduce(DataFrame.unionByName, [underway, *arrived]).selectExpr(
-            "status_id AS ancestor", "ancestor AS landing", "depth AS distance", "arrived"
-        )
-        moved = join_lookup(underway.drop("arrived"), jumps, "ancestor", spread_by="status_id").selectExpr(
-            "status_id", "user_id", "landing AS ancestor", "depth + distance AS depth", "arrived"
-        )
+        moved = _jump(underway, reduce(DataFrame.unionByName, arrived, underway), "arrived")
 
 
-def _share_with_outer_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _share_with_outer_roots(members: DataFrame) -> DataFrame:
     """Where search shows a root as a reply inside another thread, its members belong to that thread too."""
-    nested = members.join(roots, "status_id", "left_semi").where("status_id <> ancestor")
-    nested, counts = materialize_counting(nested.selectExpr("status_id AS root", "ancestor", "depth"), n="true")
-    if not counts["n"]:
-        return members
-    steps = nested.selectExpr("root AS ancestor", "ancestor AS landing", "depth AS distance")
-    reached = frontier = nested
-    while counts["n"]:
-        further = (
-            join_lookup(frontier, steps, "ancestor", spread_by="root")
-            .selectExpr("root", "landing AS ancestor", "depth + distance AS depth")
-            .where("root <> ancestor")
-            .join(reached, ["root", "ancestor"], "left_anti")
-        )
-        frontier, counts = materialize_counting(further, n="true")
+    reached = frontier = nested = members.where("is_root").selectExpr("status_id", "ancestor", "depth")
+    while True:
+        further = _jump(frontier, nested).join(reached, ["status_id", "ancestor"], "left_anti")
+        frontier, n = materialize_counting(further, added="true")
+        if not n["added"]:
+            return members.unionByName(_jump(members, reached.where("status_id <> ancestor")))
         reached = reached.unionByName(frontier)
-    outer = reached.selectExpr("root AS ancestor", "ancestor AS landing", "depth AS distance")
-    shared = join_lookup(members, outer, "ancestor", spread_by="status_id")
-    return members.unionByName(
-        shared.selectExpr("status_id", "user_id", "landing AS ancestor", "depth + distance AS depth")
-    )
 
 
 def thread_sizes(roots: DataFrame, search: DataFrame) -> DataFrame:
     """The size, number of authors and depth of the thread under each root post; all 0 without replies."""
     roots = materialize(roots.selectExpr("status_id", "screen_name"))
-    members = _share_with_outer_roots(_trace_to_roots(search, roots), roots)
+    members, some_are_roots = _trace_to_roots(search, roots)
+    if some_are_roots:
+        members = _share_with_outer_roots(members)
     measures = {
         "n_direct": "count_if(depth = 1)",
         "n_total": "count(*)",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pileon.functions.engagement import IS_ORIGINAL, is_mature
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.ordering import with_neighbours
 from pileon.operators.picking import latest_version, top_rows
 
@@ -47,7 +47,9 @@ def posts_beyond_marks(timeline: DataFrame, marks: DataFrame, direction: Directi
     That is everything above the mark, or for a backfill everything up to and including it. An account with a null
     mark starts from its `first_load` newest posts.
     """
-    posts = join_lookup(latest_version(timeline), marks, "screen_name", spread_by="status_id", skewed_like=timeline)
+    # Spark would infer this filter for one branch only, and the two could then not share their scan and shuffle.
+    latest = latest_version(timeline.where("status_id IS NOT NULL"))
+    posts = join_lookup(latest, marks, "screen_name", spread_by="status_id", sample=key_sample(timeline))
     beyond = posts.where("status_id > mark" if direction is Direction.SINCE else "status_id <= mark")
     unmarked = newest_posts(posts.where("mark IS NULL"), first_load).drop("place")
     return beyond.unionByName(unmarked).drop("mark")
@@ -66,7 +68,7 @@ def coverage(timeline: DataFrame, log: DataFrame, run_time: datetime, hours: flo
     marks = log.groupBy("screen_name").agg(F.expr("max(status_id) AS mark"))
     posts = settled_posts(timeline, run_time, hours)
     batch = (
-        join_lookup(posts, marks, "screen_name", "left", spread_by="status_id", skewed_like=timeline)
+        join_lookup(posts, marks, "screen_name", "left", spread_by="status_id", sample=key_sample(timeline))
         .where("mark IS NULL OR status_id > mark")
         .groupBy("screen_name")
         .agg(F.expr("count(*) AS n"))

@@ -77,7 +77,9 @@ def split_files(files: DataFrame, headings: Sequence[str]) -> DataFrame:
 def named_cells(split: DataFrame, headings: Sequence[str]) -> DataFrame:
     """One row per record of `split_files`, with `record_no` and a text column for each of the same `headings`."""
     others = [name for name in split.columns if name not in ("missing", "places", "records", "n_misshapen")]
-    return split.selectExpr(*others, "places", "posexplode(records) AS (record_index, record)").selectExpr(
+    # An inner explode would make the optimizer cut each file up again, only to see whether it has any records.
+    records = split.selectExpr(*others, "places", "posexplode_outer(records) AS (record_index, record)")
+    return records.where("record_index IS NOT NULL").selectExpr(
         *others,
         "record_index + 1L AS record_no",
         *(f"record[places[{index}]] AS `{heading}`" for index, heading in enumerate(headings)),

@@ -23,8 +23,8 @@ _COLUMNS = ["screen_name", "status_id", "user_id", "created_at", "favorite_count
 
 
 def _clustered(posts: DataFrame) -> DataFrame:
-    """Few files per bucket, sorted by account. Rebalancing splits the bucket of a hot account over many tasks."""
-    return posts.hint("rebalance", "bucket").sortWithinPartitions("bucket", "screen_name", "status_id")
+    """Few files per bucket, sorted by account. Cutting by range spreads a hot account over many tasks."""
+    return posts.orderBy("bucket", "screen_name", "status_id")
 
 
 def replace_caches(store: Store, posts: DataFrame, cached_at: datetime, buckets: int) -> None:

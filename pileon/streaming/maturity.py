@@ -64,7 +64,7 @@ def follow_maturing_posts(
         clock = batch.selectExpr("unix_micros(max(last_seen.fetched_at))").first()[0]
         if clock is not None:
             posts = _with_due_times(store.read(WAITING).drop("due_at").unionByName(batch), settings)
-            unreleased = not_in_history(posts, store.read(RELEASED), "status_id", spread_by="status_id")
+            unreleased = not_in_history(posts, store.read(RELEASED), ["status_id"])
             _hold_or_release(store, unreleased, f"unix_micros(due_at) < {clock}L AND {stop}")
 
     sightings = timeline.where(IS_ORIGINAL).selectExpr(*_SIGHTING)

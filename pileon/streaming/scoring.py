@@ -46,7 +46,7 @@ def follow_scores(
 
     def apply_batch(batch: DataFrame) -> None:
         with temporary_table(store.spark, batch) as changed:
-            unlogged = not_in_history(changed, log, "status_id", spread_by="log_seq")
+            unlogged = not_in_history(changed, log, ["status_id"])
             store.upsert(SCORED_POSTS, unlogged, ["status_id"], remove_if="reply_count IS NULL")
         store.replace(NEWEST_SCORED, best_row(store.read(SCORED_POSTS), ["screen_name"], "struct(created_at, status_id)"))
 

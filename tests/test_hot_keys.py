@@ -46,7 +46,7 @@ def test_a_lookup_join_equals_a_plain_join_without_its_hot_task(spark, skewed, h
 
 
 def test_only_the_hot_key_is_given_lanes(skewed):
-    assert_rows(hot_keys(skewed, "key"), [(0, 22)])
+    assert hot_keys(skewed, "key") == {0: 22}
 
 
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
