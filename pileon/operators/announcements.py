@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pileon.functions.messages import OPENING_WORD
 from pileon.functions.sql import assign
 from pileon.functions.text import fingerprint
-from pileon.operators.joins import join_lookup, key_sample
+from pileon.operators.joins import join_lookup
 from pileon.operators.log import value_as_read
 from pileon.operators.picking import best_row
 from pileon.schemas import BASE_COLUMNS
@@ -39,14 +40,17 @@ def match_announcements(log: DataFrame, own_posts: DataFrame) -> DataFrame:
         "text AS message",
         "created_at AS sent_at",
     )
-    firsts = best_row(assign(log, **_COMPARED).selectExpr("log_seq", *_SCORING), ["text_as_read"], "~log_seq")
     latest = best_row(quoting, _POST, "message_id")
-    return join_lookup(firsts, latest, _POST, spread_by="log_seq", sample=key_sample(log)).drop("log_seq")
+    scorings = assign(log, **_COMPARED).selectExpr("log_seq", *_SCORING)
+    quoted = join_lookup(scorings, latest, _POST, spread_by="log_seq", few_match=True)
+    firsts = scorings.groupBy("text_as_read").agg(F.expr("min(log_seq) AS log_seq"))
+    return quoted.join(firsts, "log_seq", "left_semi").drop("log_seq")
 
 
 def record_announcements(log: DataFrame, matches: DataFrame) -> DataFrame:
     """Mark every log row of a matched scoring as posted, with the id, text and time of its message."""
-    joined = join_lookup(assign(log, **_COMPARED), matches, _SCORING, "left", spread_by="log_seq", nulls_match=True)
+    scorings = assign(log, **_COMPARED)
+    joined = join_lookup(scorings, matches, _SCORING, "left", spread_by="log_seq", nulls_match=True, few_match=True)
     repaired = assign(
         joined,
         considered="if(message_id IS NULL, considered, 1)",

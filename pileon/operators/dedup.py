@@ -26,7 +26,7 @@ def keep_most_replies(log: DataFrame) -> DataFrame:
         .where("fewest < most")
     )
     return (
-        join_lookup(rows, contested, "status_id", "left", spread_by="log_seq")
+        join_lookup(rows, contested, "status_id", "left", spread_by="log_seq", few_match=True)
         .where("most IS NULL OR reply_count = most")
         .selectExpr(*log.columns)
     )
@@ -56,7 +56,7 @@ def keep_first_per_period(log: DataFrame, unit: str = "hour", ignore: str | None
         .where("times_differ")
     )
     return (
-        join_lookup(rows, contested, likeness, "left", spread_by="log_seq", nulls_match=True)
+        join_lookup(rows, contested, likeness, "left", spread_by="log_seq", nulls_match=True, few_match=True)
         .where("kept_time IS NULL OR timestamp_scrape = kept_time")
         .selectExpr(*log.columns)
     )

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that stay balanced when one key holds a large part of the rows, and that shuffle as little as they can."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pileon.session import materialize
+
 _LANES_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1000
 _SAMPLE_BYTES_PER_PARTITION = 2**19
+_SIEVE_WORDS = 2**21
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -20,16 +23,29 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaf.stats().sizeInBytes())) for leaf in inputs.values())
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether even the inputs of `lookup`, taken whole, are within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(lookup) <= limit
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether even the inputs of `lookup`, taken whole, are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return input_bytes(lookup) <= _broadcast_limit(lookup)
+
+
+def small_or_written(lookup: DataFrame) -> DataFrame:
+    """Write a lookup that is derived from large inputs, so that it is computed once and its own size is known."""
+    is_table = lookup._jdf.queryExecution().analyzed().children().isEmpty()
+    return lookup if is_table or fits_broadcast(lookup) else materialize(lookup)
+
+
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough of `rows` to tell which keys are hot. It steers where rows go, never which rows come out."""
     wanted = _SAMPLE_BYTES_PER_PARTITION * _shuffle_partitions(rows) / max(input_bytes(rows), 1)
@@ -49,6 +65,24 @@ def hot_keys(sample: DataFrame, key_hash: str) -> dict[int, int]:
     return {key: math.ceil(_LANES_PER_PARTITION * n / per_task) for key, n in sizes.items() if n > per_task / 2}
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    if any(left.schema[name].dataType != right.schema[name].dataType for name in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same type on both sides, or equal keys would hash apart")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, rejects: bool = False) -> DataFrame:
+    """Narrow `rows`, without shuffling them, to those whose keys may be in `wanted`; or give the other rows.
+
+    The wanted keys are hashed into a bitmap of at most `_SIEVE_WORDS` 64-bit words, which bounds the broadcast. No
+    wanted row is ever lost. Some others pass too: about 1 in 130 for a million keys, and ever more beyond that.
+    """
+    _require_same_types(rows, wanted, keys)
+    word, bit = f"pmod({_hash_of(keys)}, {_SIEVE_WORDS})", f"int(shiftrightunsigned({_hash_of(keys)}, 58))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND bit_get(_bits, {bit}) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "left_anti" if rejects else "left_semi")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -57,31 +91,48 @@ def join_lookup(
     *,
     spread_by: str,
     nulls_match: bool = False,
+    few_match: bool = False,
     sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `lookup` that has one row or a few per key.
 
-    The lookup is broadcast if its size allows. Otherwise the rows of each hot key are dealt into lanes by a hash of
-    `spread_by`, and only that key's lookup rows are copied to its lanes. The lanes are fixed before the join starts, so
-    a partition that is recomputed after the loss of an executor comes out the same.
-
-    `how` is inner, left, left_semi or left_anti. Where `rows` is costly to compute, pass a `key_sample` of a cheaper
-    table with about the same key frequencies, to look for hot keys in.
+    The lookup is broadcast if its size allows; one derived from large inputs is written first, to learn its size.
+    Otherwise the rows of each hot key are dealt into lanes by a hash of `spread_by`, and only that key's lookup rows
+    are copied to its lanes. The lanes are fixed before the join starts, so a partition that is recomputed after the
+    loss of an executor comes out the same.
+
+    Args:
+        how: inner, left, left_semi or left_anti.
+        nulls_match: whether a null key equals a null key.
+        few_match: whether most rows are expected to find no partner. They then bypass the shuffle.
+        sample: where to look for hot keys if `rows` is costly to compute: a `key_sample` of a cheaper table with about
+            the same key frequencies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     keys = [key] if isinstance(key, str) else list(key)
-    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in keys):
-        raise TypeError(f"{', '.join(keys)} must have the same type on both sides, or equal keys would hash apart")
+    _require_same_types(rows, lookup, keys)
+    if few_match or _broadcast_limit(lookup) > 0:
+        lookup = small_or_written(lookup)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = hot_keys(key_sample(rows) if sample is None else sample, key_hash)
+
+    hot = hot_keys(key_sample(rows) if sample is None else sample, _hash_of(keys))
+    shuffled = sieve(rows, lookup, keys) if few_match else rows
+    joined = _join_in_lanes(shuffled, lookup, keys, how, nulls_match, hot, spread_by)
+    if few_match and how in ("left", "left_anti"):
+        return joined.unionByName(sieve(rows, lookup, keys, rejects=True), allowMissingColumns=True)
+    return joined
+
+
+def _join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool, hot: dict[int, int], spread_by: str
+) -> DataFrame:
     if not hot:
         return _join(rows, lookup, keys, how, nulls_match)
     hashes = ", ".join(f"{value}L" for value in hot)
     lane_counts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
-    lanes = f"if({key_hash} IN ({hashes}), {lane_counts}[{key_hash}], 1)"
+    lanes = f"if({_hash_of(keys)} IN ({hashes}), {lane_counts}[{_hash_of(keys)}], 1)"
     dealt = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {lanes})) AS _lane")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return _join(dealt, copied, [*keys, "_lane"], how, nulls_match).drop("_lane")
@@ -98,9 +149,16 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_ma
 def not_in_history(batch: DataFrame, history: DataFrame, keys: list[str], *, nulls_match: bool = False) -> DataFrame:
     """The rows of a `batch`, unique by `keys`, whose keys are absent from a much larger `history`.
 
-    A small batch first narrows the history to its own keys, so that the history is scanned but not shuffled.
+    The history is scanned, but only the part that passes a sieve of the batch's keys is shuffled.
     """
-    seen = history.selectExpr(*keys)
-    if fits_broadcast(batch):
-        seen = _join(seen, F.broadcast(batch.selectExpr(*keys)), keys, "left_semi", nulls_match)
-    return _join(batch, seen.distinct(), keys, "left_anti", nulls_match)
+    seen = sieve(history.selectExpr(*keys), batch, keys).distinct()
+    return _join(batch, seen, keys, "left_anti", nulls_match)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The `rows`, unique by `keys`, less the few whose keys are in `unwanted`. The others are not shuffled."""
+    unwanted = unwanted.selectExpr(*keys)
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), keys, "left_anti")
+    cleared = sieve(rows, unwanted, keys).join(unwanted, keys, "left_anti")
+    return cleared.unionByName(sieve(rows, unwanted, keys, rejects=True))

@@ -58,7 +58,7 @@ def _with_latest_values(log: DataFrame, updates: DataFrame, how: str) -> DataFra
         for name in OUTCOME_COLUMNS
     )
     folded = updates.groupBy(*_TARGET).agg(*exprs(*latest, "count(*) AS n_updates", "max(update_seq) AS newest_seq"))
-    return join_lookup(log, folded, _TARGET, how, spread_by="log_seq", nulls_match=True)
+    return join_lookup(log, folded, _TARGET, how, spread_by="log_seq", nulls_match=True, few_match=True)
 
 
 def apply_updates(log: DataFrame, updates: DataFrame, *, matched_only: bool = False) -> DataFrame:

@@ -57,9 +57,9 @@ def mentions(accounts: DataFrame, timeline: DataFrame, search: DataFrame) -> Dat
     wanted = since.join(tracked_names(accounts), "screen_name", "left_semi").selectExpr(
         "screen_name AS account", f"{fold_case('screen_name')} AS name", "since_id"
     )
-    named = _names_in(latest_version(search))
+    named, sample = _names_in(latest_version(search)), _names_in(key_sample(search))
     return (
-        join_lookup(named, wanted, "name", spread_by="status_id", sample=_names_in(key_sample(search)))
+        join_lookup(named, wanted, "name", spread_by="status_id", few_match=True, sample=sample)
         .where("status_id > since_id")
         .selectExpr("account", "status_id", "created_at", "by_reply", "by_text")
     )

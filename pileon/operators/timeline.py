@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pileon.functions.engagement import IS_ORIGINAL, is_mature
-from pileon.operators.joins import join_lookup, key_sample
+from pileon.operators.joins import fits_broadcast, join_lookup, key_sample
 from pileon.operators.ordering import with_neighbours
 from pileon.operators.picking import latest_version, top_rows
 
@@ -41,6 +41,23 @@ def earliest_posts(posts: DataFrame, n: int) -> DataFrame:
     return top_rows(posts, ["screen_name"], ["created_at", "status_id"], n, "post_no")
 
 
+def _is_beyond(direction: Direction) -> str:
+    return "status_id > mark" if direction is Direction.SINCE else "status_id <= mark"
+
+
+def ids_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction) -> DataFrame:
+    """The ids of all posts that a run from `marks` might take, found from two columns of the timeline.
+
+    A run needs a small part of the stored pulls and pages. Sieving both by these ids keeps the others from being
+    shuffled or read.
+    """
+    pulls = timeline.selectExpr("screen_name", "status_id")
+    if not fits_broadcast(marks):
+        pulls = pulls.distinct()
+    marked = join_lookup(pulls, marks, "screen_name", spread_by="status_id", sample=key_sample(timeline))
+    return marked.where(f"mark IS NULL OR {_is_beyond(direction)}").select("status_id")
+
+
 def posts_beyond_marks(timeline: DataFrame, marks: DataFrame, direction: Direction, first_load: int) -> DataFrame:
     """What a run loads for the accounts in `marks`, which has `screen_name` and `mark`.
 
@@ -50,9 +67,8 @@ def posts_beyond_marks(timeline: DataFrame, marks: DataFrame, direction: Directi
     # Spark would infer this filter for one branch only, and the two could then not share their scan and shuffle.
     latest = latest_version(timeline.where("status_id IS NOT NULL"))
     posts = join_lookup(latest, marks, "screen_name", spread_by="status_id", sample=key_sample(timeline))
-    beyond = posts.where("status_id > mark" if direction is Direction.SINCE else "status_id <= mark")
     unmarked = newest_posts(posts.where("mark IS NULL"), first_load).drop("place")
-    return beyond.unionByName(unmarked).drop("mark")
+    return posts.where(_is_beyond(direction)).unionByName(unmarked).drop("mark")
 
 
 def logged_ids(log: DataFrame) -> DataFrame:

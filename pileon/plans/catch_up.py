@@ -17,9 +17,10 @@ from pileon.config import Settings
 from pileon.functions.engagement import IS_ORIGINAL
 from pileon.functions.sql import exprs, literal
 from pileon.functions.times import file_stamp, hours_after, scrape_stamp
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, sieve
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import read_counters
+from pileon.operators.timeline import Direction, ids_in_reach
 from pileon.plans.stored_log import LOG, forget_views, last_log_seq, read_log
 from pileon.schemas import POST_COLUMNS
 from pileon.session import in_parallel, materialize
@@ -69,11 +70,11 @@ def _scoreable_posts(timeline: DataFrame, pages: DataFrame, runs: Sequence[datet
     )
 
 
-def _marks_by_run(log: DataFrame, scoreable: DataFrame, n_runs: int) -> DataFrame:
+def _marks_by_run(highest: DataFrame, scoreable: DataFrame, n_runs: int) -> DataFrame:
     """Per logged account, the array `marks`: its mark before each run, and last its mark after them all."""
     marks = ", ".join(f"max(if(run_no < {run_no}, status_id, NULL))" for run_no in range(n_runs + 1))
     return (
-        log.selectExpr("screen_name", "status_id", "-1 AS run_no")
+        highest.selectExpr("screen_name", "mark AS status_id", "-1 AS run_no")
         .unionByName(scoreable.selectExpr("screen_name", "status_id", "run_no"))
         .groupBy("screen_name")
         .agg(F.expr(f"array({marks}) AS marks"))
@@ -90,14 +91,15 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     runs = sorted({run for run in run_times if not store.finished("catch-up", file_stamp(run))})
     if not runs:
         return store.read(CAUGHT_UP)
+    highest = materialize(log.groupBy("screen_name").agg(*exprs("max(status_id) AS mark", "max(log_seq) AS log_seq")))
+    in_reach = ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE)
+    timeline, pages = (sieve(tables[name], in_reach, ["status_id"]) for name in ("timeline_posts", "post_pages"))
     scoreable, after_seq = in_parallel(
         store.spark,
-        lambda: materialize(
-            _scoreable_posts(tables["timeline_posts"], tables["post_pages"], runs, settings.maturity_hours)
-        ),
-        lambda: last_log_seq(log),
+        lambda: materialize(_scoreable_posts(timeline, pages, runs, settings.maturity_hours)),
+        lambda: last_log_seq(highest),
     )
-    marks = materialize(_marks_by_run(log, scoreable, len(runs)))
+    marks = materialize(_marks_by_run(highest, scoreable, len(runs)))
 
     def of_run(times: Sequence[datetime]) -> str:
         return f"array({', '.join(map(literal, times))})[run_no]"

@@ -14,6 +14,7 @@ from pileon.functions.times import file_stamp, scrape_stamp
 from pileon.operators.accounts import tracked_names
 from pileon.operators.checks import RowCountCheck, check_row_counts
 from pileon.operators.columns import require_columns
+from pileon.operators.joins import sieve, small_or_written
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import latest_counters
 from pileon.operators.picking import latest_version
@@ -25,9 +26,10 @@ from pileon.plans.stored_log import (
     LOG,
     VIEWS,
     back_up_log,
+    check_view,
     last_log_seq,
     read_log,
-    stored_view,
+    view_or_build,
 )
 from pileon.schemas import POST_COLUMNS
 from pileon.session import in_parallel, materialize
@@ -64,34 +66,49 @@ def score_accounts(
     if not store.finished(job, stamp):
         with store.step(job, stamp):
             back_up_log(store, settings, job, settings.keep_daily_backups)
-            view = stored_view(store, _MARKS[direction]).selectExpr("screen_name", "status_id AS mark")
-            marks = tracked_names(accounts).join(view, "screen_name", "left")
-            posts = posts_beyond_marks(timeline, marks, direction, settings.first_load_posts).where(IS_ORIGINAL)
-            if settings.skip_logged_posts:
-                posts = not_logged(posts, log)
-            _score_and_append(store, settings, job, posts, pages)
+            view = view_or_build(store, _MARKS[direction])
+            marks = tracked_names(accounts).join(view.selectExpr("screen_name", "status_id AS mark"), "screen_name", "left")
+            attempts, after_seq, _ = in_parallel(
+                store.spark,
+                lambda: _attempt(*_load(timeline, pages, small_or_written(marks), log, settings, direction), settings),
+                lambda: last_log_seq(log),
+                lambda: check_view(view, log, _MARKS[direction]),
+            )
+            _append(store, settings, job, attempts, after_seq)
     return store.read(f"{NEWLY_SCORED}-{job}")
 
 
 def score_timeline(timeline: DataFrame, pages: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Score every mature post of a supplied timeline as it is, with no account list and no marks."""
     require_columns(timeline.columns, [*POST_COLUMNS, "fetched_at"], "the timeline")
-    job, stamp = "timeline", file_stamp(settings.run_time)
+    log, job, stamp = read_log(store), "timeline", file_stamp(settings.run_time)
     if not store.finished(job, stamp):
         with store.step(job, stamp):
-            _score_and_append(store, settings, job, latest_version(timeline), pages)
+            attempts = _attempt(latest_version(timeline), pages, settings)
+            _append(store, settings, job, attempts, last_log_seq(log))
             if not store.has(LAST_SCRAPE):
                 store.replace(LAST_SCRAPE, VIEWS[LAST_SCRAPE](read_log(store)))
     return store.read(f"{NEWLY_SCORED}-{job}")
 
 
-def _score_and_append(store: Store, settings: Settings, job: str, posts: DataFrame, pages: DataFrame) -> None:
-    log = read_log(store)
+def _load(
+    timeline: DataFrame, pages: DataFrame, marks: DataFrame, log: DataFrame, settings: Settings, direction: Direction
+) -> tuple[DataFrame, DataFrame]:
+    """The original posts beyond the marks, and the pages that may be theirs."""
+    in_reach = ids_in_reach(timeline, marks, direction)
+    timeline, pages = (sieve(table, in_reach, ["status_id"]) for table in (timeline, pages))
+    posts = posts_beyond_marks(timeline, marks, direction, settings.first_load_posts).where(IS_ORIGINAL)
+    return not_logged(posts, log) if settings.skip_logged_posts else posts, pages
+
+
+def _attempt(posts: DataFrame, pages: DataFrame, settings: Settings) -> DataFrame:
+    """The mature posts with their `reply_count`, null where the page gave none."""
     mature = posts.where(is_mature(settings.run_time, settings.maturity_hours)).selectExpr(*POST_COLUMNS)
-    counters = latest_counters(pages).selectExpr("status_id", "reply_count")
-    attempts, after_seq = in_parallel(
-        store.spark, lambda: materialize(mature.join(counters, "status_id", "left")), lambda: last_log_seq(log)
-    )
+    return materialize(mature.join(latest_counters(pages).selectExpr("status_id", "reply_count"), "status_id", "left"))
+
+
+def _append(store: Store, settings: Settings, job: str, attempts: DataFrame, after_seq: int) -> None:
+    log = read_log(store)
     counted = attempts.where("reply_count IS NOT NULL")
     rows = new_log_rows(counted, literal(scrape_stamp(settings.run_time, settings.stamp_resolution_minutes)), after_seq)
     folder, _ = in_parallel(store.spark, lambda: store.stage(LOG, rows), lambda: _report_unscored(store, attempts))

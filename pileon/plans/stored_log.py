@@ -111,13 +111,16 @@ def check_view(view: DataFrame, log: DataFrame, name: str) -> None:
         raise DataCheckError(f"{name} has {n_rows} rows for {n_accounts} accounts, and the log has {n_logged}")
 
 
-def stored_view(store: Store, name: str) -> DataFrame:
-    """One of `VIEWS`, checked. It is built from the log and stored first if it is missing."""
-    log = read_log(store)
+def view_or_build(store: Store, name: str) -> DataFrame:
+    """One of `VIEWS`. It is built from the log and stored first if it is missing."""
     if not store.has(name):
         logger.info("Building the missing view %s from the log.", name)
         with store.step():
-            store.replace(name, VIEWS[name](log))
-    view = store.read(name)
-    check_view(view, log, name)
+            store.replace(name, VIEWS[name](read_log(store)))
+    return store.read(name)
+
+
+def checked_view(store: Store, name: str) -> DataFrame:
+    view = view_or_build(store, name)
+    check_view(view, read_log(store), name)
     return view

@@ -8,7 +8,7 @@ from pileon.config import Settings
 from pileon.operators.accounts import with_moods
 from pileon.operators.dedup import keep_first_per_period
 from pileon.plans import lookups, repair
-from pileon.plans.stored_log import FIRST_SCRAPE, LAST_POST, LAST_SCRAPE, LOG, stored_view
+from pileon.plans.stored_log import FIRST_SCRAPE, LAST_POST, LAST_SCRAPE, LOG, checked_view
 from pileon.queries.trial import DEFAULTS, trial_store
 from pileon.schemas import BASE_COLUMNS, OUTCOME_COLUMNS
 from pileon.sources.tables import Tables
@@ -20,19 +20,19 @@ _SCORING = [*_ROW, "favorite_count", "retweet_count", "reply_count", "ratio", "t
 def last_scrape_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's newest scored post, from which its next daily load starts."""
     _, store = trial_store(spark, data_dir, LOG)
-    return stored_view(store, LAST_SCRAPE)
+    return checked_view(store, LAST_SCRAPE)
 
 
 def first_scrape_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's oldest scored post, from which a backfill starts."""
     _, store = trial_store(spark, data_dir, LOG)
-    return stored_view(store, FIRST_SCRAPE)
+    return checked_view(store, FIRST_SCRAPE)
 
 
 def last_post_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's newest post that the bot wrote a message about."""
     _, store = trial_store(spark, data_dir, LOG)
-    return stored_view(store, LAST_POST)
+    return checked_view(store, LAST_POST)
 
 
 def refresh_top_ratio_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from pileon.errors import MissingTableError, StoreConflictError
 from pileon.functions.sql import exprs
+from pileon.operators.joins import without_keys
 from pileon.operators.picking import best_row
 from pileon.sources.filesystem import FileSystem
 
@@ -119,8 +120,8 @@ class Store:
             totals = exprs(*(f"{function}({column}) AS {column}" for column, function in table["combine"].items()))
             return rows.unionByName(changes.drop("_removed", "_turn")).groupBy(*key).agg(*totals)
         latest = best_row(changes, key, "_turn") if len(table["upserts"]) > 1 else changes
-        untouched = rows.join(changes.selectExpr(*key), key, "left_anti")
-        return latest.where("NOT _removed").drop("_removed", "_turn").unionByName(untouched)
+        current = latest.where("NOT _removed").drop("_removed", "_turn")
+        return current.unionByName(without_keys(rows, changes, key)) if table["folders"] else current
 
     def new_folder(self, name: str) -> str:
         """A place to write rows of a table. They stay invisible until they are attached."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pileon.errors import MissingTableError
 from pileon.functions.sql import assign, literal
+from pileon.operators.joins import input_bytes
 from pileon.session import scratch_folder
 from pileon.sources.filesystem import FileSystem
 
 _LONGEST_NAME = 200
+_BYTES_PER_TASK = 2**25
 
 
 def _relative_path(uri: str, folder: str) -> str:
@@ -23,6 +26,13 @@ def _relative_path(uri: str, folder: str) -> str:
     return f"substr({path}, length(regexp_replace({literal(folder)}, {scheme_and_host}, '')) + 2)"
 
 
+def _listing(read: DataFrame) -> DataFrame:
+    """`read.inputFiles()` as a table of `uri`, fetched from the JVM in one call instead of two for each file."""
+    spark = read.sparkSession
+    uris = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(read._jdf.inputFiles())
+    return spark.createDataFrame(pa.table({"uri": pa.array(json.loads(uris), pa.string())}))
+
+
 def read_files(spark: SparkSession, folder: str, *, strict: bool = True) -> DataFrame | None:
     """Every `.csv` file under `folder` as `file_path`, relative to it, and `csv_text`.
 
@@ -34,12 +44,14 @@ def read_files(spark: SparkSession, folder: str, *, strict: bool = True) -> Data
             raise MissingTableError(f"there is no folder {folder}")
         return None
     read = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    # Spark lists empty files but gives no row for them, so they are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(read.inputFiles(), pa.string())}))
     file_path = f"{_relative_path('uri', files.full_name(folder))} AS file_path"
-    filled = read.selectExpr("_metadata.file_path AS uri", "content").selectExpr(file_path, "string(content) AS csv_text")
-    empty = listed.selectExpr(file_path, "'' AS csv_text").join(filled.select("file_path"), "file_path", "left_anti")
-    return filled.unionByName(empty)
+    filled = read.selectExpr("_metadata.file_path AS uri", "string(content) AS csv_text").selectExpr(file_path, "csv_text")
+    # Spark gives no row for an empty file, so those are taken from the listing that it has made anyway.
+    listed = _listing(read).selectExpr(file_path, "'' AS csv_text")
+    empty = listed.join(filled.select("file_path"), "file_path", "left_anti")
+    # Spark would start a task for every few dozen files, however small they are.
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(read) // _BYTES_PER_TASK)
+    return filled.unionByName(empty).coalesce(tasks)
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -12,6 +12,7 @@ from pileon.schemas import TABLES
 from pileon.sources.store import Store
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -21,7 +22,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, root: str) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A stream keeps the settings that it starts with."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -29,6 +30,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     }
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if root.startswith("file:"):
+        # On a local disk the default manager starts several processes for every file that it renames.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
@@ -62,7 +66,7 @@ def run_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with _state_defaults(rows.sparkSession):
+    with _state_defaults(rows.sparkSession, store.root):
         query = writer.start()
     if not every:
         query.awaitTermination()

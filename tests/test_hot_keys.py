@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pileon.operators import joins
 from pileon.operators.joins import fits_broadcast, hot_keys, join_lookup
 from pileon.operators.ordering import number_rows, running_total, with_neighbours
 from pileon.operators.picking import latest_version, top_rows
@@ -45,6 +46,23 @@ def test_a_lookup_join_equals_a_plain_join_without_its_hot_task(spark, skewed, h
     assert largest_task(joined) < largest_task(plain) / 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_an_overfull_sieve_lets_more_through_but_changes_no_result(spark, skewed, how, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 2)
+    lookup = spark.range(0, 1000, 10).selectExpr("id AS key", "-id AS extra")
+    assert skewed.join(lookup, "key").count() < joins.sieve(skewed, lookup, ["key"]).count() < N
+    joined = join_lookup(skewed, lookup, "key", how, spread_by="id", few_match=True)
+    assert_rows(joined, rows_of(skewed.join(lookup, "key", how).toArrow()))
+
+
+def test_a_small_lookup_of_a_large_table_is_broadcast_once_its_size_is_known(spark):
+    log = Tables(spark, data_dir("sf0.01"))["score_log"]
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "50KB"}):
+        joined = join_lookup(log, log.groupBy("screen_name").count(), "screen_name", spread_by="log_seq")
+        assert "BroadcastHashJoin" in plan_of(joined)
+        assert "hashpartitioning" not in plan_of(joined)
+
+
 def test_only_the_hot_key_is_given_lanes(skewed):
     assert hot_keys(skewed, "key") == {0: 22}
 
