@@ -18,7 +18,7 @@ from pileon.operators.joins import sieve, small_or_written
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import latest_counters
 from pileon.operators.picking import latest_version
-from pileon.operators.timeline import Direction, not_logged, posts_beyond_marks
+from pileon.operators.timeline import Direction, ids_in_reach, not_logged, posts_beyond_marks
 from pileon.plans.selection import select_accounts
 from pileon.plans.stored_log import (
     FIRST_SCRAPE,
