@@ -58,8 +58,8 @@ def local_curve(accounts: DataFrame, points: int = 80, span: float = 0.75, min_p
     def bend(x: str) -> str:
         return f"({x} * {x} - skew * {x} - spread)"
 
-    moments = weighted.selectExpr("*", f"sum(w * gap) {here} / sum(w) {here} AS centre").selectExpr("*", "gap - centre AS x")
-    moments = moments.selectExpr(
+    centred = weighted.selectExpr("*", f"sum(w * gap) {here} / sum(w) {here} AS centre")
+    moments = centred.selectExpr("*", "gap - centre AS x").selectExpr(
         "*",
         f"sum(w * x * x) {here} / sum(w) {here} AS spread",
         f"try_divide(sum(w * x * x * x) {here}, sum(w * x * x) {here}) AS skew",
@@ -68,5 +68,7 @@ def local_curve(accounts: DataFrame, points: int = 80, span: float = 0.75, min_p
                  - sum(w * y * x) / sum(w * x * x) * max(centre)
                  + sum(w * y * {bend('x')}) / sum(w * pow({bend('x')}, 2)) * max({bend('(-centre)')})"""
     return moments.groupBy("point_no").agg(
-        *exprs(f"max(target) / {10 * (points - 1)} AS hour_between", f"if(count(w) >= 3, {fitted}, NULL) AS fitted_ratio")
+        *exprs(
+            f"max(target) / {10 * (points - 1)} AS hour_between", f"if(count(w) >= 3, {fitted}, NULL) AS fitted_ratio"
+        )
     )

@@ -7,14 +7,22 @@ installations each have their own column order, so they are cut up with patterns
 from pileon.functions.sql import literal
 
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = literal(rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)")
+_RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_SHORT_RECORD_BYTES = 100
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?"
 
 
+def pieces(text: str, n_records: int) -> str:
+    """A file cut between records into texts of `n_records` each. One that is too short for that stays whole."""
+    piece = literal(f"(?:{_RECORD}){{1,{n_records}}}+")
+    is_short = f"octet_length({text}) <= {n_records * _SHORT_RECORD_BYTES}"
+    return f"if({is_short}, array({text}), regexp_extract_all({text}, {piece}, 0))"
+
+
 def records(text: str) -> str:
     """The records of a file. LF or CRLF ends one, except inside quotes."""
-    return f"regexp_extract_all({text}, {_RECORD}, 1)"
+    return f"regexp_extract_all({text}, {literal(_RECORD)}, 1)"
 
 
 def cells(record: str) -> str:
@@ -26,7 +34,7 @@ def cells(record: str) -> str:
 
 def header(text: str) -> str:
     """The cells of the first record."""
-    return cells(f"regexp_extract({text}, {_RECORD}, 1)")
+    return cells(f"regexp_extract({text}, {literal(_RECORD)}, 1)")
 
 
 def _if_shaped(cell: str, shape: str, value: str) -> str:

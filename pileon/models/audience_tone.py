@@ -86,8 +86,9 @@ def classify_tones(accounts: DataFrame, search: DataFrame, log: DataFrame) -> Pr
         lambda: materialize(_clues(labelled, search, log)),
         lambda: Counter(dict(labelled.where("split_name = 'train'").groupBy("tone").count().collect())),
     )
+    votes = _votes(clues.where("tone IS NOT NULL"))
     support = (
-        join_lookup(clues.where("tone IS NULL"), _votes(clues.where("tone IS NOT NULL")), "clue", spread_by="screen_name")
+        join_lookup(clues.where("tone IS NULL"), votes, "clue", spread_by="screen_name")
         .groupBy("screen_name")
         .agg(*exprs(*(f"{stable_sum(f'weight * for_{tone}')} AS for_{tone}" for tone in TONES)))
     )

@@ -117,7 +117,8 @@ def estimate_replies(log: DataFrame, profiles: DataFrame) -> Predictions:
     fitted = _with_account_effects(assign(posts, fit=f"{line} + {words}")).where(f"NOT {_IS_TRAINING}")
     within_int = "least(greatest(fit, 0), ln(2147483648)) AS fit"
     fitted = materialize(fitted.selectExpr("status_id", "screen_name", "split_name", "y", within_int))
-    scores = fitted.selectExpr("count(y)", "sqrt(avg(pow(y - fit, 2)))", f"sqrt(avg(pow(y - {literal(mean)}, 2)))").first()
+    errors = (f"sqrt(avg(pow(y - {guess}, 2)))" for guess in ("fit", literal(mean)))
+    scores = fitted.selectExpr("count(y)", *errors).first()
     logger.info("Reply counts: on %s test posts the error is %s, against %s for the baseline.", *scores)
     rows = fitted.selectExpr("status_id", "screen_name", "split_name", "expm1(fit) AS predicted_replies")
     return Predictions(rows, *scores)

@@ -74,4 +74,5 @@ def newest_favorites(own_favorites: DataFrame, n: int) -> DataFrame:
 
 def retweets_to_delete(activity: DataFrame) -> DataFrame:
     """Each retweet in the bot's activity once, so that nothing is deleted twice."""
-    return activity.where("is_retweet").groupBy("status_id").agg(*exprs("min(created_at) AS created_at", "count(*) AS n_rows"))
+    retweets = activity.where("is_retweet").groupBy("status_id")
+    return retweets.agg(*exprs("min(created_at) AS created_at", "count(*) AS n_rows"))

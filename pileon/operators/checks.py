@@ -146,7 +146,9 @@ def stale_ratios(log: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Log rows whose stored ratio is not what their own counts give."""
     return (
         as_read(log)
-        .selectExpr("log_seq", "screen_name", "status_id", "ratio AS stored_ratio", f"nanvl({RATIO}, 0D) AS expected_ratio")
+        .selectExpr(
+            "log_seq", "screen_name", "status_id", "ratio AS stored_ratio", f"nanvl({RATIO}, 0D) AS expected_ratio"
+        )
         .where(f"stored_ratio <> expected_ratio AND abs(stored_ratio - expected_ratio) > {literal(tolerance)}")
     )
 

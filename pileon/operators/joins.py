@@ -119,23 +119,25 @@ def join_lookup(
 
     hot = hot_keys(key_sample(rows) if sample is None else sample, _hash_of(keys))
     shuffled = sieve(rows, lookup, keys) if few_match else rows
-    joined = _join_in_lanes(shuffled, lookup, keys, how, nulls_match, hot, spread_by)
+    if hot:
+        dealt, copied = _with_lanes(shuffled, lookup, _hash_of(keys), hot, spread_by)
+        joined = _join(dealt, copied, [*keys, "_lane"], how, nulls_match).drop("_lane")
+    else:
+        joined = _join(shuffled, lookup, keys, how, nulls_match)
     if few_match and how in ("left", "left_anti"):
         return joined.unionByName(sieve(rows, lookup, keys, rejects=True), allowMissingColumns=True)
     return joined
 
 
-def _join_in_lanes(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool, hot: dict[int, int], spread_by: str
-) -> DataFrame:
-    if not hot:
-        return _join(rows, lookup, keys, how, nulls_match)
+def _with_lanes(
+    rows: DataFrame, lookup: DataFrame, key_hash: str, hot: dict[int, int], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row in one `_lane` of its key, and each lookup row in all of them."""
     hashes = ", ".join(f"{value}L" for value in hot)
     lane_counts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
-    lanes = f"if({_hash_of(keys)} IN ({hashes}), {lane_counts}[{_hash_of(keys)}], 1)"
+    lanes = f"if({key_hash} IN ({hashes}), {lane_counts}[{key_hash}], 1)"
     dealt = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {lanes})) AS _lane")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-    return _join(dealt, copied, [*keys, "_lane"], how, nulls_match).drop("_lane")
+    return dealt, lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:

@@ -45,10 +45,8 @@ def failed_accounts(updates: DataFrame) -> DataFrame:
 
 def without_failed_accounts(updates: DataFrame) -> DataFrame:
     """The distinct updates, less all those of an account for which any sending failed."""
-    distinct = updates.distinct()
-    return join_lookup(
-        distinct, failed_accounts(updates), "screen_name", "left_anti", spread_by="update_seq", sample=key_sample(updates)
-    )
+    failed, sample = failed_accounts(updates), key_sample(updates)
+    return join_lookup(updates.distinct(), failed, "screen_name", "left_anti", spread_by="update_seq", sample=sample)
 
 
 def _with_latest_values(log: DataFrame, updates: DataFrame, how: str) -> DataFrame:

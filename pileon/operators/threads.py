@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from pileon.functions.sql import assign, exprs
-from pileon.operators.joins import join_lookup, key_sample
+from pileon.operators.joins import fits_broadcast, join_lookup, key_sample
 from pileon.operators.replies import current_replies
 from pileon.session import materialize, materialize_counting
 
@@ -19,6 +19,13 @@ def _jump(rows: DataFrame, links: DataFrame, *carried: str) -> DataFrame:
     return assign(joined, ancestor="landing", depth="depth + distance").drop("landing", "distance")
 
 
+def _still_needed(home: DataFrame, underway: DataFrame) -> DataFrame:
+    """The arrived replies that others can still land on. Most replies are never answered, so these are few."""
+    if fits_broadcast(home):
+        return home
+    return materialize(home.join(underway.selectExpr("ancestor AS status_id").distinct(), "status_id", "left_semi"))
+
+
 def _trace_to_roots(search: DataFrame, roots: DataFrame) -> tuple[DataFrame, bool]:
     """Give each reply the nearest root above it, as `ancestor`, and its `depth`. Also tell if any is itself a root.
 
@@ -34,7 +41,7 @@ def _trace_to_roots(search: DataFrame, roots: DataFrame) -> tuple[DataFrame, boo
     homes = roots.selectExpr("status_id AS ancestor", "true AS arrived")
     parents = search.selectExpr("reply_to_status_id AS ancestor")
     moved = join_lookup(links, homes, "ancestor", "left", spread_by="status_id", sample=key_sample(parents))
-    arrived, n_nested = [], 0
+    arrived, landings, n_nested = [], [], 0
     while True:
         moved, n = materialize_counting(moved, home="arrived", underway="arrived IS NULL", nested="arrived AND is_root")
         arrived.append(moved.where("arrived"))
@@ -42,7 +49,8 @@ def _trace_to_roots(search: DataFrame, roots: DataFrame) -> tuple[DataFrame, boo
         if not n["home"] or not n["underway"]:
             return reduce(DataFrame.unionByName, arrived), n_nested > 0
         underway = moved.where("arrived IS NULL")
-        moved = _jump(underway, reduce(DataFrame.unionByName, arrived, underway), "arrived")
+        landings.append(_still_needed(arrived[-1], underway))
+        moved = _jump(underway, reduce(DataFrame.unionByName, landings, underway), "arrived")
 
 
 def _share_with_outer_roots(members: DataFrame) -> DataFrame:

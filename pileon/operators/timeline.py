@@ -92,7 +92,7 @@ def coverage(timeline: DataFrame, log: DataFrame, run_time: datetime, hours: flo
     return batch.join(marks, "screen_name", "full").selectExpr(
         "screen_name",
         "coalesce(n, 0) AS n_posts",
-        "CASE WHEN mark IS NULL THEN 'new_account' WHEN n IS NULL THEN 'no_new_posts' ELSE 'continuing' END AS coverage",
+        "if(mark IS NULL, 'new_account', if(n IS NULL, 'no_new_posts', 'continuing')) AS coverage",
         "concat('Scoring ', n, ' tweet(s) for ', screen_name, '.') AS message",
     )
 

@@ -64,7 +64,7 @@ def _scoreable_posts(timeline: DataFrame, pages: DataFrame, runs: Sequence[datet
             f"last(post, true) {so_far} AS post",
             f"last(page, true) {so_far} AS page",
         )
-        .selectExpr("status_id", "seen_until", "post.*", "page.reply_count", f"greatest(seen_from, {mature_from}) AS run_no")
+        .selectExpr("*", "post.*", "page.reply_count", f"greatest(seen_from, {mature_from}) AS run_no")
         .where("original AND reply_count IS NOT NULL AND run_no < seen_until")
         .selectExpr(*POST_COLUMNS, "reply_count", "run_no")
     )

@@ -60,7 +60,9 @@ def export_log(log: DataFrame, store: Store, settings: Settings, mode: str = "ov
             store.back_up(EXPORT, f"{store.version}-{file_stamp(settings.run_time)}", settings.keep_daily_backups)
         folder = store.new_folder(EXPORT)
         log_csv.write_log_csv(log, folder)
-        store.attach(EXPORT, [folder], log_csv.EXCHANGE_SCHEMA, append=mode == "append")
+        store.attach(
+            EXPORT, [folder], log_csv.EXCHANGE_SCHEMA, append=mode == "append", read_options=log_csv.EXPORT_READ_OPTIONS
+        )
     return store.folders(EXPORT)
 
 

@@ -50,7 +50,8 @@ def post_about_accounts(
         return store.read(MESSAGES)
 
     def check_log() -> None:
-        report(store, VIOLATIONS, rule_violations(log), "breach(es) of the log's rules", stop=settings.stop_on_violations)
+        breaches = rule_violations(log)
+        report(store, VIOLATIONS, breaches, "breach(es) of the log's rules", stop=settings.stop_on_violations)
         if store.has(LAST_POST):
             check_view(store.read(LAST_POST), log, LAST_POST)
 

@@ -45,6 +45,7 @@ NEWLY_SCORED = "newly_scored"
 UNSCORED_REPORT = "unscored_report"
 """Per account of the latest scoring run, how many posts had no reply count."""
 
+_MARK = ["screen_name", "status_id AS mark"]
 _MARKS = {Direction.SINCE: LAST_SCRAPE, Direction.UNTIL: FIRST_SCRAPE}
 
 
@@ -67,7 +68,7 @@ def score_accounts(
         with store.step(job, stamp):
             back_up_log(store, settings, job, settings.keep_daily_backups)
             view = view_or_build(store, _MARKS[direction])
-            marks = tracked_names(accounts).join(view.selectExpr("screen_name", "status_id AS mark"), "screen_name", "left")
+            marks = tracked_names(accounts).join(view.selectExpr(*_MARK), "screen_name", "left")
             attempts, after_seq, _ = in_parallel(
                 store.spark,
                 lambda: _attempt(*_load(timeline, pages, small_or_written(marks), log, settings, direction), settings),
@@ -135,7 +136,9 @@ def _report_unscored(store: Store, attempts: DataFrame) -> None:
         attempts.groupBy("screen_name")
         .agg(
             *exprs(
-                "count(*) AS n_posts", "count_if(reply_count IS NULL) AS n_unscored", "count(reply_count) = 0 AS all_failed"
+                "count(*) AS n_posts",
+                "count_if(reply_count IS NULL) AS n_unscored",
+                "count(reply_count) = 0 AS all_failed",
             )
         )
         .where("n_unscored > 0")

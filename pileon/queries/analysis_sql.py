@@ -20,7 +20,8 @@ totals AS (
 rated AS (FROM totals LEFT JOIN profiles USING (screen_name) WHERE replies <> 0 OR approvals <> 0),
 rounded AS (
     SELECT screen_name, {_half_even("span", "n * 3600000000", 1)} AS hour_between,
-           {_half_even("replies", "approvals", 5)} AS ratio, ({_half_even("favorites", "n", 0)})::BIGINT AS favorite_count,
+           {_half_even("replies", "approvals", 5)} AS ratio,
+           ({_half_even("favorites", "n", 0)})::BIGINT AS favorite_count,
            ({_half_even("retweets", "n", 0)})::BIGINT AS retweet_count,
            ({_half_even("replies", "n", 0)})::BIGINT AS reply_count, followers_count, statuses_count
     FROM rated)"""
@@ -58,14 +59,16 @@ METRIC_LOG_HISTOGRAMS = f"""
 WITH logs AS (
     SELECT metric, log10(metric_value) AS x, min(x) OVER () AS low, max(x) OVER () - low AS size
     FROM ({ACCOUNT_METRICS_LONG}) WHERE metric_value > 0),
-binned AS (SELECT *, if(size = 0, 1, least(floor(round(10 * (x - low) / size, 10)) + 1, 10))::INTEGER AS bin_no FROM logs)
-SELECT metric, bin_no, pow(10, low + size * (bin_no - 1) / 10) AS bin_low, pow(10, low + size * bin_no / 10) AS bin_high,
-       count(*) AS n_accounts
+binned AS (
+    SELECT *, if(size = 0, 1, least(floor(round(10 * (x - low) / size, 10)) + 1, 10))::INTEGER AS bin_no FROM logs)
+SELECT metric, bin_no, pow(10, low + size * (bin_no - 1) / 10) AS bin_low,
+       pow(10, low + size * bin_no / 10) AS bin_high, count(*) AS n_accounts
 FROM binned GROUP BY ALL"""
 
 LARGE_BUSY_ACCOUNTS = f"""
 WITH {_ACCOUNTS}
-SELECT hour_between AS x, ratio AS y FROM rounded WHERE isfinite(y) AND y < 1 AND x < 24 AND followers_count > 1000000"""
+SELECT hour_between AS x, ratio AS y
+FROM rounded WHERE isfinite(y) AND y < 1 AND x < 24 AND followers_count > 1000000"""
 
 CADENCE_RATIO_LINE = f"""
 SELECT count(*) AS n_accounts, if(count(DISTINCT x) > 1, regr_slope(y, x), NULL) AS slope,
@@ -76,7 +79,8 @@ FROM ({LARGE_BUSY_ACCOUNTS})"""
 FOLLOWER_SCALED_ENGAGEMENT = f"""
 WITH {LOG}
 SELECT log_seq, screen_name, followers_count, favorite_count::BIGINT + retweet_count AS ratio_den,
-       reply_count AS ratio_num, {PER_FOLLOWER} AS ratio_den_frac, reply_count::DOUBLE / followers_count AS ratio_num_frac,
+       reply_count AS ratio_num, {PER_FOLLOWER} AS ratio_den_frac,
+       reply_count::DOUBLE / followers_count AS ratio_num_frac,
        {ENGAGED}::INTEGER AS ratio_den_exc,
        if(isnan(ratio_num_frac), NULL, ratio_num_frac >= 0.0001)::INTEGER AS ratio_num_exc
 FROM log LEFT JOIN profiles USING (screen_name)"""
@@ -92,7 +96,8 @@ FROM (SELECT *, unnest([1, 5, 10]) AS threshold_bp FROM fractions WHERE NOT isna
 ACCOUNT_THRESHOLD_SHARES = f"""
 WITH {LOG}, {LISTED},
 sides AS (
-    SELECT screen_name, count(*) FILTER (NOT {ENGAGED}) AS n_below, count(*) FILTER ({ENGAGED}) AS n_reached, count(*) AS n
+    SELECT screen_name, count(*) FILTER (NOT {ENGAGED}) AS n_below, count(*) FILTER ({ENGAGED}) AS n_reached,
+           count(*) AS n
     FROM log JOIN profiles USING (screen_name) WHERE {ENGAGED} IS NOT NULL GROUP BY 1)
 SELECT screen_name, n_below, n_reached, n_below / n AS share_below, n_reached / n AS share_reached,
        n_below / sum(n) OVER () AS overall_below, n_reached / sum(n) OVER () AS overall_reached,

@@ -79,7 +79,8 @@ WITH placed AS (
     FROM score_log)
 SELECT extent, 'head' AS side, log_seq, row_no, screen_name, status_id, ratio FROM placed WHERE row_no <= n
 UNION ALL
-SELECT extent, 'tail', log_seq, row_no, screen_name, status_id, ratio FROM placed WHERE size >= n AND row_no > size - n"""
+SELECT extent, 'tail', log_seq, row_no, screen_name, status_id, ratio
+FROM placed WHERE size >= n AND row_no > size - n"""
 
 HEAD_TAIL_BY_VALUE = """
 SELECT log_seq, screen_name, status_id, reply_count, if(reply_count <= 5, 'head', 'tail') AS side

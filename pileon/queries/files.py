@@ -31,7 +31,8 @@ def migrate_csv_logs(spark: SparkSession, data_dir: str, file_name: str = "score
 def export_log_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The log as it reads back from its own CSV export."""
     tables, store = trial_store(spark, data_dir)
-    return log_csv.read_exported(spark, exchange.export_log(tables[LOG], store, settings))
+    exchange.export_log(tables[LOG], store, settings)
+    return log_csv.exported_values(store.read(exchange.EXPORT))
 
 
 def load_account_list(spark: SparkSession, data_dir: str) -> DataFrame:

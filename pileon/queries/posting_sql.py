@@ -8,7 +8,8 @@ def _spoken(time: str) -> str:
     return f"coalesce(strftime({utc(time)}, '%I:%M %p, %m/%d/%Y'), 'NA')"
 
 
-_WITH_PAST = "log r LEFT JOIN (FROM log WHERE posted = 1) h ON h.screen_name = r.screen_name AND h.status_id <> r.status_id"
+_WITH_PAST = """
+log r LEFT JOIN (FROM log WHERE posted = 1) h ON h.screen_name = r.screen_name AND h.status_id <> r.status_id"""
 
 _MESSAGES = f"""
 compared AS (
@@ -24,7 +25,8 @@ messages AS (
         THEN 'You''ve been doing a good job with keeping your ratio low since the last time I tweeted about you (at '
              || {_spoken("latest_at")} || '). Keep it up! '
         ELSE 'Congratulations @' || screen_name || ' on your ratio of ' || {printed("ratio", 3)} || '! ' || CASE
-            WHEN high IS NULL THEN 'This is the first time I''ve scored you. Be aware of your ratio with future tweets! '
+            WHEN high IS NULL
+                 THEN 'This is the first time I''ve scored you. Be aware of your ratio with future tweets! '
             WHEN ratio > high THEN 'This ratio breaks your previous all-time HIGH ('
                  || {printed("high", 2)} || ' at ' || {_spoken("high_at")} || ')! '
             WHEN ratio < high THEN 'This ratio breaks your previous all-time LOW ('
@@ -50,7 +52,8 @@ CHOOSE_AND_RECORD = f"""
 WITH {LOG}, {LISTED}, {_MESSAGES}, {_CANDIDATES}
 SELECT log_seq, l.screen_name, l.status_id, l.ratio, if(chosen IS NULL, considered, 1) AS considered,
        if(chosen, 1, posted) AS posted, if(chosen, '', status_id_post) AS status_id_post,
-       if(chosen, m.text_post, l.text_post) AS text_post, if(chosen IS NULL, timestamp_post, {RUN_TIME}) AS timestamp_post
+       if(chosen, m.text_post, l.text_post) AS text_post,
+       if(chosen IS NULL, timestamp_post, {RUN_TIME}) AS timestamp_post
 FROM log l LEFT JOIN candidates USING (log_seq) LEFT JOIN messages m USING (log_seq)"""
 
 POST_DRY_RUN = f"""
@@ -105,7 +108,8 @@ runs AS (
     FROM days
     UNION ALL
     SELECT r.screen_name, r.run_date, min(d.run_date), min(d.n_engaged), min(d.n_rows - r.n_closed)
-    FROM runs r JOIN days d ON d.screen_name = r.screen_name AND d.n_rows - r.n_closed >= 23 AND d.n_engaged > r.n_closed
+    FROM runs r JOIN days d ON d.screen_name = r.screen_name
+    WHERE d.n_rows - r.n_closed >= 23 AND d.n_engaged > r.n_closed
     GROUP BY 1, 2)
 SELECT screen_name, run_date, log_seq, status_id, ratio, n_open,
        count(*) OVER (PARTITION BY screen_name, run_date) AS n_candidates

@@ -25,7 +25,8 @@ marks AS (
     QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY created_at {mark_order} NULLS LAST, log_seq) = 1),
 loaded AS (
     SELECT * FROM posts JOIN tracked USING (screen_name) LEFT JOIN marks USING (screen_name)
-    QUALIFY coalesce(status_id {side} mark, row_number() OVER (PARTITION BY screen_name ORDER BY status_id DESC) <= 100))
+    QUALIFY coalesce(
+        status_id {side} mark, row_number() OVER (PARTITION BY screen_name ORDER BY status_id DESC) <= 100))
 SELECT {_SCORED}, {further_columns}
 FROM loaded JOIN counters USING (status_id)
 WHERE {ORIGINAL} AND {MATURE} AND reply_count IS NOT NULL"""

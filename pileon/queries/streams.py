@@ -26,7 +26,7 @@ def stream_score_posts(spark: SparkSession, data_dir: str, settings: Settings =
         lambda: tables[LOG],
     )
     scoring.follow_scores(timeline, pages, log, store, settings)
-    return store.read(scoring.SCORED_POSTS)
+    return scoring.mature_scores(store, settings)
 
 
 def stream_account_marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ STREAM_MATURITY_RELEASE = f"""
 WITH kept AS (FROM timeline_posts WHERE {ORIGINAL}),
 firsts AS (
     SELECT status_id, screen_name, created_at,
-           ceil((epoch_us(greatest(fetched_at, created_at + INTERVAL 12 HOUR)) - epoch_us({RUN_TIME})) / 8.64e10) AS days,
+           ceil((epoch_us(greatest(fetched_at, created_at + INTERVAL 12 HOUR)) - epoch_us({RUN_TIME})) / 8.64e10)
+               AS days,
            {RUN_TIME} + to_hours(24 * days::BIGINT) AS due_at
     FROM kept QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY fetched_at) = 1)
 SELECT status_id, f.screen_name, f.created_at, due_at, due_at <= {RUN_TIME} AS released, favorite_count, retweet_count

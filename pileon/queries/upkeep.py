@@ -14,7 +14,8 @@ from pileon.schemas import BASE_COLUMNS, OUTCOME_COLUMNS
 from pileon.sources.tables import Tables
 
 _ROW = ["log_seq", "screen_name", "status_id"]
-_SCORING = [*_ROW, "favorite_count", "retweet_count", "reply_count", "ratio", "timestamp_scrape", "considered", "posted"]
+_COUNTS = ["favorite_count", "retweet_count", "reply_count"]
+_SCORING = [*_ROW, *_COUNTS, "ratio", "timestamp_scrape", "considered", "posted"]
 
 
 def last_scrape_view(spark: SparkSession, data_dir: str) -> DataFrame:

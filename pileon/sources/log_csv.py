@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from pileon.functions import csv_text
 from pileon.functions.sql import literal
 from pileon.functions.times import iso_time
+from pileon.operators.joins import join_lookup
 from pileon.schemas import LOG_COLUMNS, SCORE_LOG
 
+RECORDS_PER_PIECE = 2000
+
 _IDS = ("user_id", "status_id")
 
 HEADINGS = {name: "user" if name == "screen_name" else name for name in LOG_COLUMNS}
@@ -21,6 +25,7 @@ EXCHANGE_SCHEMA = StructType([StructField(heading, StringType()) for heading in
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 WRITE_OPTIONS = _DIALECT | {"emptyValue": "", "lineSep": "\n"}
 READ_OPTIONS = _DIALECT | {"multiLine": True}
+EXPORT_READ_OPTIONS = READ_OPTIONS | {"format": "csv", "lineSep": "\n", "mode": "FAILFAST"}
 
 
 def _names(headings: Sequence[str]) -> str:
@@ -52,37 +57,41 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame, headings: Sequence[str]) -> DataFrame:
-    """Cut each file's `csv_text` into `records`, keeping those that have the header's number of cells.
+    """Cut each file's `csv_text` into `records` of cells, keeping those that have the header's number of cells.
 
-    Still one row per file. `places` says where each of `headings` stands, `missing` lists the absent ones, and
-    `n_misshapen` counts the records left out. A file that lacks a heading is not cut up.
+    There is one row per `piece_no` of a file. Only finding the ends of records is sequential; the pieces of a long file
+    are then spread over tasks. `places` says where each of `headings` stands, `missing` lists the absent ones, and
+    `n_misshapen` counts the records left out. A file that lacks a heading has no records.
     """
     others = [name for name in files.columns if name != "csv_text"]
-    body = f"slice({csv_text.records('csv_text')}, 2, octet_length(csv_text))"
-    whole = "filter(body, record -> size(record) = size(header))"
+    pieces = csv_text.pieces("if(size(missing) = 0, csv_text, '')", RECORDS_PER_PIECE)
+    lines = f"slice({csv_text.records('piece')}, if(piece_no = 0, 2, 1), octet_length(piece))"
+    places = f"transform({_names(headings)}, heading -> int(array_position(header, heading)) - 1) AS places"
     return (
         files.selectExpr("*", f"{csv_text.header('csv_text')} AS header")
-        .selectExpr("*", f"{missing_headings('header', headings)} AS missing")
-        .selectExpr("*", f"if(size(missing) = 0, transform({body}, line -> {csv_text.cells('line')}), array()) AS body")
+        .selectExpr("*", f"{missing_headings('header', headings)} AS missing", places, "size(header) AS width")
+        .selectExpr(*others, "missing", "places", "width", f"posexplode({pieces}) AS (piece_no, piece)")
+        .repartition("file_path", "piece_no")
+        .selectExpr("*", f"transform({lines}, line -> {csv_text.cells('line')}) AS body")
+        .selectExpr("*", "filter(body, record -> size(record) = width) AS records")
         .selectExpr(
             *others,
+            "piece_no",
             "missing",
-            f"transform({_names(headings)}, heading -> int(array_position(header, heading)) - 1) AS places",
-            f"{whole} AS records",
-            f"size(body) - size({whole}) AS n_misshapen",
+            "places",
+            "records",
+            "size(records) AS n_records",
+            "size(body) - size(records) AS n_misshapen",
         )
     )
 
 
 def named_cells(split: DataFrame, headings: Sequence[str]) -> DataFrame:
-    """One row per record of `split_files`, with `record_no` and a text column for each of the same `headings`."""
-    others = [name for name in split.columns if name not in ("missing", "places", "records", "n_misshapen")]
-    # An inner explode would make the optimizer cut each file up again, only to see whether it has any records.
-    records = split.selectExpr(*others, "places", "posexplode_outer(records) AS (record_index, record)")
+    """One row per record of `split_files`, with a text column for each of the same `headings`."""
+    # An inner explode would make the optimizer cut each piece up again, only to see whether it has any records.
+    records = split.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_index, record)")
     return records.where("record_index IS NOT NULL").selectExpr(
-        *others,
-        "record_index + 1L AS record_no",
-        *(f"record[places[{index}]] AS `{heading}`" for index, heading in enumerate(headings)),
+        "*", *(f"record[places[{index}]] AS `{heading}`" for index, heading in enumerate(headings))
     )
 
 
@@ -99,13 +108,19 @@ def _from_cell(field: StructField) -> str:
 def typed_records(split: DataFrame) -> DataFrame:
     """The records of files split by `REQUIRED_HEADINGS`, recast. Ids stay text, as spreadsheets mangle some."""
     recast = (f"{_from_cell(field)} AS {field.name}" for field in SCORE_LOG if field.name != "log_seq")
-    return named_cells(split, REQUIRED_HEADINGS).selectExpr("file_path", "record_no", *recast)
+    earlier = "sum(n_records) OVER (PARTITION BY file_path ORDER BY piece_no) - n_records AS n_earlier"
+    later_pieces = split.selectExpr("file_path", "piece_no", earlier).where("piece_no > 0")
+    placed = join_lookup(split, later_pieces, ["file_path", "piece_no"], "left", spread_by="piece_no")
+    record_no = "coalesce(n_earlier, 0) + record_index + 1 AS record_no"
+    return named_cells(placed, REQUIRED_HEADINGS).selectExpr("file_path", record_no, *recast)
 
 
 def import_problems(split: DataFrame) -> DataFrame:
     """The files that were skipped for missing columns, or that hold records with a wrong number of cells."""
-    return split.where("size(missing) > 0 OR n_misshapen > 0").selectExpr(
-        "file_path", "array_join(missing, ',') AS missing_columns", "n_misshapen"
+    return (
+        split.where("size(missing) > 0 OR n_misshapen > 0")
+        .groupBy("file_path", F.expr("array_join(missing, ',') AS missing_columns"))
+        .agg(F.expr("sum(n_misshapen) AS n_misshapen"))
     )
 
 
@@ -125,13 +140,12 @@ def write_log_csv(log: DataFrame, folder: str) -> None:
     cells.write.options(**WRITE_OPTIONS).csv(folder)
 
 
-def read_exported(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Read back what `write_log_csv` wrote: numbers as numbers, all else as written, empty cells as null."""
+def exported_values(cells: DataFrame) -> DataFrame:
+    """An export under the log's column names: numbers as numbers, all else as written, empty cells as null."""
 
     def value(field: StructField) -> str:
         cell = f"nullif(`{HEADINGS[field.name]}`, '')"
         as_written = field.name in _IDS or isinstance(field.dataType, TimestampType)
         return cell if as_written else f"cast({cell} AS {field.dataType.simpleString()})"
 
-    cells = spark.read.options(**READ_OPTIONS, lineSep="\n", mode="FAILFAST").csv(list(folders), EXCHANGE_SCHEMA)
     return cells.selectExpr(*(f"{value(field)} AS {field.name}" for field in SCORE_LOG))

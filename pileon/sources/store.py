@@ -40,13 +40,13 @@ class Store:
         self.files = FileSystem(spark, str(root))
         self.root = self.files.full_name(str(root))
         self._in_step = False
-        self._load_latest()
+        self.refresh()
 
     def _catalog_path(self, version: int) -> str:
         return f"{self.root}/catalog/{version:012d}.json"
 
-    def _load_latest(self) -> None:
-        """Catalogs are numbered from 1 without gaps, so the last one is found without listing them all."""
+    def refresh(self) -> None:
+        """Load the latest catalog. They are numbered from 1 without gaps, so it is found without listing them all."""
 
         def is_unwritten(version: int) -> bool:
             return not self.files.exists(self._catalog_path(version))
@@ -74,7 +74,7 @@ class Store:
                 self.files.publish_text(self._catalog_path(self.version + 1), json.dumps(catalog))
                 self.version += 1
         except BaseException:
-            self._load_latest()
+            self.refresh()
             raise
         finally:
             self._in_step = not outermost
@@ -107,9 +107,9 @@ class Store:
         """The table as it is now. The result stays valid whatever is written later."""
         table = self._table(name)
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        if table.get("partitioned"):
+        if table["partitioned"]:
             return reduce(DataFrame.unionByName, map(reader.parquet, table["folders"]))
-        rows = reader.parquet(*table["folders"])
+        rows = reader.load(table["folders"], **table["read_options"])
         return self._with_upserts(rows, table) if table.get("upserts") else rows
 
     def _with_upserts(self, rows: DataFrame, table: dict) -> DataFrame:
@@ -133,13 +133,24 @@ class Store:
         return folder
 
     def attach(
-        self, name: str, folders: Sequence[str], schema: StructType, *, append: bool = False, partitioned: bool = False
+        self,
+        name: str,
+        folders: Sequence[str],
+        schema: StructType,
+        *,
+        append: bool = False,
+        partitioned: bool = False,
+        read_options: dict | None = None,
     ) -> None:
-        """Make existing folders the table, or add them to it. They may lie outside the store; they are only read."""
+        """Make existing folders the table, or add them to it. They may lie outside the store; they are only read.
+
+        They hold Parquet, unless `read_options` names another `format`.
+        """
         if append and self.has(name):
             self._set(name, self._table(name) | {"folders": [*self._table(name)["folders"], *folders]})
         else:
-            self._set(name, {"schema": schema.jsonValue(), "folders": list(folders), "partitioned": partitioned})
+            layout = {"partitioned": partitioned, "read_options": {"format": "parquet"} | (read_options or {})}
+            self._set(name, {"schema": schema.jsonValue(), "folders": list(folders)} | layout)
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
         if not self.has(name):
@@ -174,7 +185,8 @@ class Store:
         aggregated with the stored ones. Only the changes are written, and `read` applies them; the table is rewritten
         once `MAX_PENDING_UPSERTS` have piled up.
         """
-        table = self._tables.get(name, {"folders": []})
+        self.create_if_missing(name, rows.schema)
+        table = self._table(name)
         pending = table.get("upserts", [])
         folder = self.stage(name, rows.selectExpr("*", f"{remove_if} AS _removed", f"{len(pending)}L AS _turn"))
         changed = {"schema": rows.schema.jsonValue(), "key": list(key), "combine": combine}

@@ -17,9 +17,13 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if rows.dtypes == declared:
         return rows
     require_columns(rows.columns, required_columns(table), table)
-    return rows.selectExpr(
-        *(f"cast({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in declared)
-    )
+    found = dict(rows.dtypes)
+    return rows.selectExpr(*(f"cast({_value(name, found.get(name))} AS {kind}) AS {name}" for name, kind in declared))
+
+
+def _value(column: str, found_type: str | None) -> str:
+    """An absent column is null, and a time stored without a zone is UTC."""
+    return {None: "NULL", "timestamp_ntz": f"concat(string({column}), 'Z')"}.get(found_type, column)
 
 
 class Tables:

@@ -45,13 +45,13 @@ def read_files(spark: SparkSession, folder: str, *, strict: bool = True) -> Data
         return None
     read = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     file_path = f"{_relative_path('uri', files.full_name(folder))} AS file_path"
-    filled = read.selectExpr("_metadata.file_path AS uri", "string(content) AS csv_text").selectExpr(file_path, "csv_text")
-    # Spark gives no row for an empty file, so those are taken from the listing that it has made anyway.
-    listed = _listing(read).selectExpr(file_path, "'' AS csv_text")
-    empty = listed.join(filled.select("file_path"), "file_path", "left_anti")
     # Spark would start a task for every few dozen files, however small they are.
     tasks = max(spark.sparkContext.defaultParallelism, input_bytes(read) // _BYTES_PER_TASK)
-    return filled.unionByName(empty).coalesce(tasks)
+    contents = read.selectExpr("_metadata.file_path AS uri", "content").coalesce(tasks)
+    filled = contents.selectExpr(file_path, "string(content) AS csv_text")
+    # Spark gives no row for an empty file, so those are taken from the listing that it has made anyway.
+    listed = _listing(read).selectExpr(file_path, "'' AS csv_text")
+    return filled.unionByName(listed.join(filled.select("file_path"), "file_path", "left_anti"))
 
 
 def write_files(files: DataFrame, folder: str) -> None:

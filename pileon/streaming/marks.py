@@ -25,5 +25,9 @@ def follow_account_marks(log_rows: DataFrame, store: Store, every: str | None =
             f"max_by(status_id, if({HAS_MESSAGE}, {NEWEST}, NULL)) AS last_post_status_id",
         )
     )
+
+    def apply_batch(changed: DataFrame) -> None:
+        store.upsert(ACCOUNT_MARKS, changed, ["screen_name"])
+
     store.create_if_missing(ACCOUNT_MARKS, marks.schema)
-    return run_stream(marks, store, ACCOUNT_MARKS, lambda batch: store.upsert(ACCOUNT_MARKS, batch, ["screen_name"]), every)
+    return run_stream(marks, store, ACCOUNT_MARKS, apply_batch, every)

@@ -82,7 +82,8 @@ def release_due(store: Store, settings: Settings) -> None:
 
 def release_schedule(store: Store) -> DataFrame:
     """Every post seen so far, with its run and whether it was released to it yet."""
-    released, waiting = (store.read(name).selectExpr("*", f"{name == RELEASED} AS released") for name in (RELEASED, WAITING))
+    released = store.read(RELEASED).selectExpr("*", "true AS released")
+    waiting = store.read(WAITING).selectExpr("*", "false AS released")
     return released.unionByName(waiting).selectExpr(
         "status_id",
         "first_seen.screen_name",

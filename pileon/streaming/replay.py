@@ -39,7 +39,8 @@ def replay_in_order(tables: Tables, name: str, time: str, batches: int = BATCHES
     folder, arrival = f"{scratch_folder(spark)}/{name}", f"unix_micros({time})"
     shares = ", ".join(str(part / batches) for part in range(1, batches + 1))
     cuts = sorted(set(rows.selectExpr(f"approx_percentile({arrival}, array({shares}), 100)").first()[0] or [0]))[:-1]
-    starts, ends = (["true", *(f"{arrival} > {cut}L" for cut in cuts)], [*(f"{arrival} <= {cut}L" for cut in cuts), "true"])
+    starts = ["true", *(f"{arrival} > {cut}L" for cut in cuts)]
+    ends = [*(f"{arrival} <= {cut}L" for cut in cuts), "true"]
     for start, end in zip(starts, ends):
         rows.where(f"{start} AND {end}").write.parquet(folder, mode="append")
         yield read_stream(spark, folder, name, files_per_batch=2**31 - 1)

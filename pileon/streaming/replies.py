@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pileon.functions.engagement import IS_REPLY
-from pileon.functions.sql import exprs
+from pileon.functions.sql import assign, exprs
 from pileon.functions.times import start_of
 from pileon.operators.accounts import tracked_names
 from pileon.sources.store import Store
@@ -34,17 +34,15 @@ def _count_distinct_replies(
     also when the batch is repeated, so a reply is new if it has been seen at only one such time. Only the increments
     are written.
     """
-    stamped = replies.selectExpr("*", "current_timestamp() AS batch_time")
-    sightings = stamped.groupBy(*key, "status_id").agg(
-        *exprs(
-            "min(batch_time) = max(batch_time) AS is_new",
-            *(f"{function}(created_at) AS {column}" for column, function in times.items()),
-        )
+    extremes = [f"{function}({column}) AS {column}" for column, function in times.items()]
+    sightings = (
+        assign(replies, batch_time="current_timestamp()", **dict.fromkeys(times, "created_at"))
+        .groupBy(*key, "status_id")
+        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new", *extremes))
     )
-    totals = ["count_if(is_new) AS n_replies", *(f"{function}({column}) AS {column}" for column, function in times.items())]
 
     def increments(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*key).agg(*exprs(*totals))
+        return batch.groupBy(*key).agg(*exprs("count_if(is_new) AS n_replies", *extremes))
 
     def add(batch: DataFrame) -> None:
         store.upsert(name, keep(increments(batch)), key, combine={"n_replies": "sum"} | times)
@@ -68,7 +66,8 @@ def follow_hourly_replies(
     replies = search.where("NOT is_retweet AND reply_to_screen_name IS NOT NULL").selectExpr(
         "reply_to_screen_name AS account", f"{start_of('created_at', 'hour')} AS hour_start", "status_id"
     )
-    tracked = tracked_names(accounts).toDF("account")
-    return _count_distinct_replies(
-        replies, store, HOURLY_REPLIES, ["account", "hour_start"], {}, lambda hours: hours.join(tracked, "account"), every
-    )
+
+    def of_tracked(hours: DataFrame) -> DataFrame:
+        return hours.join(tracked_names(accounts).toDF("account"), "account")
+
+    return _count_distinct_replies(replies, store, HOURLY_REPLIES, ["account", "hour_start"], {}, of_tracked, every)

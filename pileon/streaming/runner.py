@@ -53,6 +53,7 @@ def run_stream(
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
+        store.refresh()
         if store.finished(name, batch_no):
             # The store has this batch, but the stream's own state still needs it to be computed.
             batch.write.format("noop").mode("append").save()

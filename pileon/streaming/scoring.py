@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,18 +22,22 @@ SCORED_POSTS = "scored_posts"
 NEWEST_SCORED = "newest_scored_posts"
 
 
+def mature_scores(store: Store, settings: Settings) -> DataFrame:
+    """The stored scores of the posts that are old enough at the run time."""
+    return store.read(SCORED_POSTS).where(is_mature(settings.run_time, settings.maturity_hours))
+
+
 def follow_scores(
     timeline: DataFrame, pages: DataFrame, log: DataFrame, store: Store, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a score for every original post that is mature at the run time and is not in `log`.
+    """Keep a score for every original post that is not in `log`; `mature_scores` gives those that count.
 
     The state holds each post's latest pull and latest page reading, so either may come first. A later fetch revises
-    the score, or withdraws it if the post can no longer be scored. Each account's newest scored post is kept as a view.
+    the score, or withdraws it if the post can no longer be scored. Young posts are stored too, since they mature
+    without anything new arriving. Each account's newest mature post is kept as a view.
     """
-    wanted = f"{IS_ORIGINAL} AND {is_mature(settings.run_time, settings.maturity_hours)} AS wanted"
-    pulls = timeline.selectExpr(
-        "status_id", f"struct(fetched_at, {wanted}, screen_name, created_at, favorite_count, retweet_count) AS post"
-    )
+    shown = "screen_name, created_at, favorite_count, retweet_count"
+    pulls = timeline.selectExpr("status_id", f"struct(fetched_at, {IS_ORIGINAL} AS original, {shown}) AS post")
     readings = read_counters(pages.selectExpr("status_id", "fetched_at", "html")).selectExpr(
         "status_id", "struct(fetched_at, reply_count) AS page"
     )
@@ -38,9 +45,8 @@ def follow_scores(
         pulls.unionByName(readings, allowMissingColumns=True)
         .groupBy("status_id")
         .agg(*exprs("max(post) AS post", "max(page) AS page"))
-        .selectExpr(
-            "status_id", "post.* EXCEPT (fetched_at, wanted)", "if(post.wanted, page.reply_count, NULL) AS reply_count"
-        )
+        .selectExpr("status_id", "post.*", "if(post.original, page.reply_count, NULL) AS reply_count")
+        .drop("fetched_at", "original")
         .selectExpr("*", f"{RATIO} AS ratio")
     )
 
@@ -48,7 +54,8 @@ def follow_scores(
         with temporary_table(store.spark, batch) as changed:
             unlogged = not_in_history(changed, log, ["status_id"])
             store.upsert(SCORED_POSTS, unlogged, ["status_id"], remove_if="reply_count IS NULL")
-        store.replace(NEWEST_SCORED, best_row(store.read(SCORED_POSTS), ["screen_name"], "struct(created_at, status_id)"))
+        mature = mature_scores(store, replace(settings, run_time=datetime.now(UTC)) if every else settings)
+        store.replace(NEWEST_SCORED, best_row(mature, ["screen_name"], "struct(created_at, status_id)"))
 
     store.create_if_missing(SCORED_POSTS, scores.schema)
     return run_stream(scores, store, SCORED_POSTS, apply_batch, every)

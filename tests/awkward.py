@@ -22,8 +22,11 @@ _TIMES = [ago(hours) for hours in (-30, 0, 11, 12, 23, 24, 36, 48, 72, 96, 97, 1
     ago(hours, microseconds=micros) for hours in (0, 12, 24, 96) for micros in (-1, 1)
 ]
 _POST_IDS = [*range(1, 130), *range(10**17 - 20, 10**17 + 20), 2**63 - 1]
-_CELLS = ["", "1", "1", "0", "x7", "xx8", "NA", " 12 ", "-3.9", "1e3", "1e10", "1,204", ".5", "Inf", "-Inf", "NaN", "1d"]
-_TIME_CELLS = ["2024-01-05T15:01:00Z", "2024-02-29 23:59:59", "2023-02-30T00:00:00Z", "2024-01-05", "2024-01-05 24:00:00"]
+_CELLS = ["", " 12 ", *"1 1 0 x7 xx8 NA -3.9 1e3 1e10 1,204 .5 Inf -Inf NaN 1d".split()]
+_TIME_CELLS = [
+    *("2024-01-05T15:01:00Z", "2024-02-29 23:59:59"),
+    *("2023-02-30T00:00:00Z", "2024-01-05", "2024-01-05 24:00:00"),
+]
 
 
 def _csv_log(rng: random.Random) -> str:
@@ -72,7 +75,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     targets = [{name: row[name] for name in ("screen_name", "status_id", "timestamp_scrape")} for row in log[:60]]
     updates = [row | rng.choice(targets) for row in draw(200, considered=[None, 0, 1], posted=[None, 0, 1], **outcome)]
-    updates += [row | {"status_id": 0} for row in updates[:5]] + [row | {"status_id_post": "-42"} for row in updates[:2]]
+    updates += [row | {"status_id": 0} for row in updates[:5]]
+    updates += [row | {"status_id_post": "-42"} for row in updates[:2]]
 
     own = draw(150, status_id=range(1000), **post | {"text": ["Congratulations!"] * 4 + ["congratulations", None]})
     for row, quoted in zip(own[:130], rng.choices(log[-250:], k=130)):
@@ -101,7 +105,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     described = {"followers_count": followers, "statuses_count": _COUNTS, "display_name": _TEXTS, "description": _TEXTS}
     labels = {"category1": [None, "", "politics", "Politics", "sports"], "user_tone": _TONES, "audience_tone": _TONES}
     switches = {"toscrape": [None, 0, 1, 1], "topost": [None, 0, 1, 1, 1, 1]}
-    listed = draw(50, screen_name=[None, "", "unseen", *_NAMES], employer=_TEXTS, category2=_TEXTS, **labels, **switches)
+    names = [None, "", "unseen", *_NAMES]
+    listed = draw(50, screen_name=names, employer=_TEXTS, category2=_TEXTS, **labels, **switches)
     lookups = draw(60, user_id=range(20), looked_up_at=_TIMES[:4], screen_name=_NAMES, **described)
     stems = ["a/log", "a/Log", "../_b c/.l+%20g*", "a/log-2024-01-01_00-00-03", "é/" + "long" * 80]
     endings = [".csv", "-copy.csv", ".txt", *(f"-2024-01-01_00-00-{second:02d}.csv" for second in range(12))]

@@ -43,7 +43,7 @@ def test_a_row_count_check_has_exactly_one_severity(spark):
     with pytest.raises(SettingsError):
         RowCountCheck("both", rows, "=", rows, ("warn", "stop"))
     with pytest.raises(SettingsError):
-        checks.check_row_counts(RowCountCheck("twice", rows, "=", rows, "warn"), RowCountCheck("twice", rows, "=", rows))
+        checks.check_row_counts(*(RowCountCheck("twice", rows, "=", rows, severity) for severity in ("warn", "stop")))
 
 
 def test_swapped_rows_and_extra_rows_are_noticed(spark):
@@ -65,4 +65,5 @@ def test_a_short_log_is_all_head_and_a_middling_one_overlaps(spark):
 def test_distinct_values_and_column_order(spark):
     log = frame(spark, "score_log", [logged(n, text=text) for n, text in enumerate(["b", None, "a", "b"])])
     assert [row.text for row in distinct_values(log, "text").collect()] == ["a", "b", None]
-    assert known_first(log.select("text", "ratio", "log_seq"), ["log_seq", "absent"]).columns == ["log_seq", "text", "ratio"]
+    reordered = known_first(log.select("text", "ratio", "log_seq"), ["log_seq", "absent"])
+    assert reordered.columns == ["log_seq", "text", "ratio"]

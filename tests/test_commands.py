@@ -83,7 +83,8 @@ def test_from_csv_files_to_a_planned_message_and_back(spark, tmp_path, options,
     record = "x1,ann,2024-01-01T00:00:00Z,x7,9,1,old,1,0.1,2024-01-02T00:00:00Z,0,0,,,"
     (tmp_path / "old").mkdir()
     (tmp_path / "old" / "score-log.csv").write_text(f"{','.join(REQUIRED_HEADINGS)}\n{record}\n")
-    (tmp_path / "list.csv").write_text("user,category1,category2,user_tone,audience_tone,toscrape,topost\nann,,,,,1,1\n")
+    headings = "user,category1,category2,user_tone,audience_tone,toscrape,topost"
+    (tmp_path / "list.csv").write_text(f"{headings}\nann,,,,,1,1\n")
     admin.main(["migrate-logs", str(tmp_path / "old"), *options])
     admin.main(["import-list", "accounts", str(tmp_path / "list.csv"), *options])
     run_scheduled(["scrape", *options])

@@ -16,7 +16,7 @@ from pileon.plans.stored_log import take_over
 from pileon.queries import files
 from pileon.queries.trial import DEFAULTS
 from pileon.sources.list_csv import read_list
-from pileon.sources.log_csv import REQUIRED_HEADINGS, read_exported
+from pileon.sources.log_csv import REQUIRED_HEADINGS, exported_values
 from pileon.sources.tables import Tables
 from pileon.sources.text_files import read_files, through_folder, write_files
 from tests.comparing import assert_rows, data_dir, rows_of
@@ -24,8 +24,12 @@ from tests.rows import INF, NAN, frame, land, log_file, logged, read_landed
 
 
 @pytest.fixture(params=["shared", "awkward"])
-def folder(request, awkward_dir):
-    return data_dir("sf0.01") if request.param == "shared" else awkward_dir
+def folder(request, awkward_dir, monkeypatch):
+    """The awkward files are also cut into tiny pieces, as long files would be."""
+    if request.param == "shared":
+        return data_dir("sf0.01")
+    monkeypatch.setattr("pileon.sources.log_csv.RECORDS_PER_PIECE", 2)
+    return awkward_dir
 
 
 def _parsed(folder: str, needed: list[str]) -> dict[str, list[list[str]] | None]:
@@ -109,7 +113,8 @@ def test_import_reports_skipped_files_and_misshapen_records(spark, tmp_path, sto
     (root / "notes.txt").write_text("not a log")
     records = exchange.import_logs(read_files(spark, str(root)), store)
     assert_rows(records.select("file_path", "record_no"), [("desk 1/log.csv", 1)])
-    problems = [("desk 1/log.csv", "", 2), ("narrow.csv", "user_id,user", 0), ("empty.csv", ",".join(REQUIRED_HEADINGS), 0)]
+    everything = ",".join(REQUIRED_HEADINGS)
+    problems = [("desk 1/log.csv", "", 2), ("narrow.csv", "user_id,user", 0), ("empty.csv", everything, 0)]
     assert_rows(store.read(exchange.IMPORT_PROBLEMS), problems)
 
 
@@ -143,7 +148,7 @@ def test_export_is_standard_csv_and_reads_back(spark, store):
     assert [record[7] for record in records] == texts
     assert [record[9] for record in records[:4]] == ["Inf", "-Inf", "NaN", ""]
     wanted = [(f"x{n}", text, text, ratio) for n, (text, ratio) in enumerate(zip(texts, ratios))]
-    assert_rows(read_exported(spark, folders).select("status_id", "text", "text_post", "ratio"), wanted)
+    assert_rows(exported_values(store.read(exchange.EXPORT)).select("status_id", "text", "text_post", "ratio"), wanted)
 
 
 def test_export_appends_or_overwrites_after_a_backup(spark, store):
@@ -172,7 +177,8 @@ def test_hand_kept_lists_are_read_by_heading(spark, tmp_path):
     header = "topost,user,category1,category2,user_tone,audience_tone,toscrape\r\n"
     accounts = read("accounts", header + '1,ann,"a, ""b""",,fun,,1\r\nyes,bo ,,,,,0\r\n')
     assert_rows(
-        accounts, [(1, "ann", None, 'a, "b"', None, "fun", None, 1, 1), (2, "bo ", None, None, None, None, None, 0, None)]
+        accounts,
+        [(1, "ann", None, 'a, "b"', None, "fun", None, 1, 1), (2, "bo ", None, None, None, None, None, 0, None)],
     )
     assert_rows(read("tones", "mood,tone,note\n,wry,x\n"), [("wry", None)])
     profiles = read("profiles", 'user,followers_count,statuses_count,name,description,list\nann,1e+05,2,A,"x\ny",\n')

@@ -110,7 +110,8 @@ def _loess(points: list[tuple[float, float]]) -> list[tuple]:
 @pytest.mark.parametrize("at_one_pace", [0, 30, 300])
 def test_the_local_curve_equals_weighted_least_squares(spark, at_one_pace):
     rng = random.Random(at_one_pace)
-    points = [(rng.randrange(240) / 10, rng.random()) for _ in range(15)] + [(7.9, rng.random()) for _ in range(at_one_pace)]
+    points = [(rng.randrange(240) / 10, rng.random()) for _ in range(15)]
+    points += [(7.9, rng.random()) for _ in range(at_one_pace)]
     assert_rows(local_curve(_paces(spark, points)), _loess(points))
 
 
@@ -148,7 +149,8 @@ def test_reply_estimates_beat_the_baseline_on_held_out_posts(spark):
     rows = {row.status_id: row for row in result.rows.collect()}
     splits = dict.fromkeys(counts.keys() - known.keys(), "missing") | dict.fromkeys(test, "test")
     assert {status_id: row.split_name for status_id, row in rows.items()} == splits
-    error = math.sqrt(np.mean([(math.log1p(rows[status_id].predicted_replies) - y) ** 2 for status_id, y in test.items()]))
+    misses = [math.log1p(rows[status_id].predicted_replies) - y for status_id, y in test.items()]
+    error = math.sqrt(np.mean(np.square(misses)))
     baseline = math.sqrt(np.mean([(mean - y) ** 2 for y in test.values()]))
     assert (result.n_test, result.test_score, result.baseline_score) == pytest.approx((len(test), error, baseline))
     assert error <= 0.35 * baseline

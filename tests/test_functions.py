@@ -48,7 +48,8 @@ def test_printed_decimals_equal_pythons(spark, decimals):
 def test_rounded_quotients_are_exact(spark, decimals):
     pairs = [(a, b) for a in (*range(-30, 30), 2**62 + 1) for b in (-200_000, 200_000, 400_000, 2**61)]
     pairs += [(a, b) for a in range(-30, 30) for b in (-2, 2, 3, 20, 40_000)]
-    got = evaluate(spark, numbers.rounded_quotient("a", "b", decimals), a=[a for a, _ in pairs], b=[b for _, b in pairs])
+    tops, bottoms = map(list, zip(*pairs))
+    got = evaluate(spark, numbers.rounded_quotient("a", "b", decimals), a=tops, b=bottoms)
     assert got == pytest.approx([float(round(Fraction(a, b), decimals)) for a, b in pairs], rel=1e-15)
 
 

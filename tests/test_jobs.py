@@ -59,7 +59,8 @@ def to_score(set_up):
 @pytest.fixture
 def to_post(set_up):
     """`ann` and `bo` are eligible, and `bo` was handled an hour ago. Rows 3 and 103 are their worst."""
-    log = [logged(n, "ann" if n < 100 else "bo", ratio=2.0 if n % 100 == 3 else 0.5) for n in (*range(23), *range(100, 123))]
+    places = (*range(23), *range(100, 123))
+    log = [logged(n, "ann" if n < 100 else "bo", ratio=2.0 if n % 100 == 3 else 0.5) for n in places]
     return set_up(
         accounts=[account(1, "ann"), account(2, "bo")],
         profiles=[profile("ann"), profile("bo")],
@@ -110,7 +111,9 @@ def test_jobs_stop_on_a_missing_log_or_column(spark, tmp_path, store):
         scoring.score_accounts(Tables(spark, tmp_path / "nowhere"), store, DEFAULTS)
 
 
-@pytest.mark.parametrize(("view", "job"), [(LAST_SCRAPE, scoring.score_accounts), (LAST_POST, posting.post_about_accounts)])
+@pytest.mark.parametrize(
+    ("view", "job"), [(LAST_SCRAPE, scoring.score_accounts), (LAST_POST, posting.post_about_accounts)]
+)
 def test_a_view_with_two_rows_for_an_account_stops_the_job(spark, to_score, store, view, job):
     with store.step():
         store.replace(view, frame(spark, "score_log", [logged(10), logged(11)]))
@@ -153,7 +156,11 @@ def test_an_account_whose_message_is_too_long_keeps_its_open_rows(to_post, store
     settings = replace(DEFAULTS, switches=Switches(quote=True), max_message_length=162)
     posting.post_about_accounts(to_post, store, settings)
     planned = store.read(posting.ACTIONS).selectExpr("screen_name", "action", "error", "right(message, 14)")
-    wanted = [("ann", "none", "too_long", None), ("bo", "favorite", None, None), ("bo", "quote", None, "/bo/status/103")]
+    wanted = [
+        ("ann", "none", "too_long", None),
+        ("bo", "favorite", None, None),
+        ("bo", "quote", None, "/bo/status/103"),
+    ]
     assert_rows(planned, wanted)
     assert ids(read_log(store).where("considered = 0")) == list(range(23))
 
@@ -178,7 +185,8 @@ def test_resync_reports_unused_announcements_and_can_be_repeated(set_up, store):
         quote = {"quoted_status_id": quoted, "quoted_user_id": 1, "quoted_screen_name": "ann"}
         return pulled(status_id, "bot", text=f"Congratulations {status_id}", **quote)
 
-    own = set_up(score_log=[logged(1), logged(2)], own_posts=[message(70, 1), message(71, 1), message(72, 9)])["own_posts"]
+    sent = [message(70, 1), message(71, 1), message(72, 9)]
+    own = set_up(score_log=[logged(1), logged(2)], own_posts=sent)["own_posts"]
     with pytest.raises(DataCheckError):
         repair.resync_with_own_posts(own, store, replace(DEFAULTS, stop_on_unused_announcements=True))
     assert read_log(store).where("posted = 1").isEmpty()

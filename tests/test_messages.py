@@ -71,5 +71,6 @@ def test_switches_are_independent_but_a_quote_replaces_the_reply(switches, actio
 
 def test_the_length_limit_counts_code_points(spark):
     log = frame(spark, "score_log", [announced(1, text_post="😀" * 280), announced(2, text_post="x" * 281)])
-    steps = action_steps(prepare_sending(log, DEFAULTS), DEFAULTS).select("log_seq", "action", "status_id_post", "error")
+    prepared = prepare_sending(log, DEFAULTS)
+    steps = action_steps(prepared, DEFAULTS).select("log_seq", "action", "status_id_post", "error")
     assert_rows(steps, [(1, "favorite", "", None), (1, "reply", "", None), (2, "none", "-42", "too_long")])

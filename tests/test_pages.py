@@ -61,7 +61,8 @@ def _with_id(html: str | None, status_id: int) -> str | None:
 
 def _read(spark, pages: list[str | None]) -> list[int | str]:
     rows = frame(spark, "post_pages", [page(n, html=_with_id(html, n)) for n, html in enumerate(pages)])
-    return [row.reply_count if row.outcome == "ok" else row.outcome for row in sorted(counters_per_fetch(rows).collect())]
+    readings = sorted(counters_per_fetch(rows).collect())
+    return [row.reply_count if row.outcome == "ok" else row.outcome for row in readings]
 
 
 def _reading_of(text: str | None) -> int | str:
@@ -115,7 +116,8 @@ def test_stored_pages_read_the_same_with_the_standard_parser(spark):
     for row in read_landed(data_dir("sf0.01"), "post_pages"):
         parsed = row["html"] is not None and _CounterText(row["html"], f"{COUNTER_ID_PREFIX}{row['status_id']}")
         reading = _reading_of(parsed.text) if parsed else "no_page"
-        wanted.add((row["status_id"], row["fetched_at"], *((reading, "ok") if isinstance(reading, int) else (-42, reading))))
+        count, outcome = (reading, "ok") if isinstance(reading, int) else (-42, reading)
+        wanted.add((row["status_id"], row["fetched_at"], count, outcome))
     assert_rows(page_reply_counts(spark, data_dir("sf0.01")), list(wanted))
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs, fed batch by batch and stopped in between."""
 
 import uuid
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,6 +36,13 @@ def test_a_replay_has_several_batches(spark, store):
     assert len([batch for batch in query.recentProgress if batch.numInputRows]) == 3
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, store, tmp_path):
+    frame(spark, LOG, [logged(n) for n in range(30)]).repartition(6).write.parquet(str(tmp_path / f"{LOG}.parquet"))
+    query = marks.follow_account_marks(replay(Tables(spark, tmp_path), LOG, "log_seq"), store)
+    assert [str(tmp_path) in batch.sources[0].description for batch in query.recentProgress] == [True] * 3
+    assert_rows(store.read(marks.ACCOUNT_MARKS), [("ann", 30, 30, 0, 29, None)])
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before the write", "after the write"])
 def test_reply_counts_survive_a_stop(spark, store, deliver, published):
     replies.follow_reply_counts(deliver("search_posts", found(1, 9), found(1, 9), found(2, 9)), store)
@@ -52,7 +60,8 @@ def test_a_running_stream_lets_late_replies_correct_their_hour(spark, store, del
 
     accounts = frame(spark, "accounts", [account(1, "ann"), account(2, "ann")])
     replies.follow_hourly_replies(deliver("search_posts", reply(1, 500), reply(2, 0)), accounts, store)
-    query = replies.follow_hourly_replies(deliver("search_posts", reply(1, 500), reply(3, 500)), accounts, store, "1 second")
+    late = deliver("search_posts", reply(1, 500), reply(3, 500))
+    query = replies.follow_hourly_replies(late, accounts, store, every="1 second")
     query.processAllAvailable()
     query.stop()
     assert_rows(store.read(replies.HOURLY_REPLIES), [("ann", ago(500, minutes=1), 2), ("ann", ago(minutes=1), 1)])
@@ -79,6 +88,14 @@ def test_scores_are_revised_and_withdrawn_by_later_fetches(spark, store, deliver
     arrive([], [page(2, fetched_at=RUN, html=None), page(1, 99, fetched_at=ago(9))], [(1, 0.5)], newest=1)
 
 
+def test_a_young_score_counts_once_its_post_has_matured(spark, store, deliver):
+    posts, pages = deliver("timeline_posts", pulled(1, created_at=ago(11))), deliver("post_pages", page(1))
+    scoring.follow_scores(posts, pages, frame(spark, LOG, []), store, DEFAULTS)
+    assert scoring.mature_scores(store, DEFAULTS).isEmpty()
+    assert store.read(scoring.NEWEST_SCORED).isEmpty()
+    assert scoring.mature_scores(store, replace(DEFAULTS, run_time=ago(-1))).count() == 1
+
+
 def test_posts_wait_across_a_stop_and_are_released_once(spark, store, deliver):
     def seen(status_id: int, created: int, fetched: int, favorites: int) -> dict:
         return pulled(status_id, created_at=ago(created), fetched_at=ago(fetched), favorite_count=favorites)
