@@ -9,6 +9,8 @@ from pileon.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.rows import land
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,8 +41,7 @@ def session_options(spark, options: dict[str, str]):
 @pytest.fixture
 def as_if_large(spark):
     """Plan small tables as large ones: nothing may be broadcast by size, and no partitions are merged."""
-    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_options(spark, options):
+    with session_options(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,14 +1,20 @@
-"""Every query that SQL can state gives the SQL's rows: on the shared tables, and on awkward ones."""
+"""Every query that SQL can state gives the SQL's rows: on the shared tables, on awkward ones and on empty ones."""
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pileon.queries import scoring, scoring_sql
 from tests.comparing import assert_matches_sql, data_dir
+from tests.conftest import AS_IF_LARGE
+from tests.rows import land
 
-pytestmark = pytest.mark.filterwarnings("ignore:row count check")
+pytestmark = [
+    pytest.mark.filterwarnings("ignore:row count check"),
+    pytest.mark.parametrize("tables", ["shared", "awkward", "empty"]),
+]
 
 
 def _queries_with_sql():
@@ -19,18 +25,34 @@ def _queries_with_sql():
                 yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
 
-@pytest.fixture(params=["shared", "awkward"])
-def folder(request):
-    """The awkward tables are also planned as large ones, so both ways of joining a lookup are compared."""
-    if request.param == "shared":
-        return data_dir("sf0.01")
-    request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("awkward_dir")
+@pytest.fixture(scope="module")
+def folders(awkward_dir, tmp_path_factory):
+    return {"shared": data_dir("sf0.01"), "awkward": awkward_dir, "empty": land(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run several at a time since each leaves most cores idle.
+
+    The awkward tables are planned as large ones, so both ways of joining a lookup are compared.
+    """
+    as_if_large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(key, value)
+
+    def run(query, tables):
+        return query(as_if_large if tables == "awkward" else spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query_matches_sql(results, folders, tables, query, sql):
+    assert_matches_sql(results[query, tables].result(), sql, folders[tables])
 
 
 @pytest.mark.parametrize(
@@ -40,10 +62,11 @@ def test_query_matches_sql(spark, folder, query, sql):
         pytest.param(scoring.initial_load_and_score, scoring_sql.ALL_MATURE_POSTS_SCORED, id="initial"),
     ],
 )
-def test_scored_rows_match_sql_and_are_numbered_in_time_order(spark, folder, query, sql):
-    rows = query(spark, folder).toArrow()
-    assert_matches_sql(rows.drop_columns("log_seq"), sql, folder)
+def test_scored_rows_match_sql_and_are_numbered_in_time_order(results, folders, tables, query, sql):
+    rows = results[query, tables].result()
+    assert_matches_sql(rows.drop_columns("log_seq"), sql, folders[tables])
     by_number = rows.sort_by([("screen_name", "ascending"), ("log_seq", "ascending")])
     by_time = rows.sort_by([("screen_name", "ascending"), ("created_at", "ascending"), ("status_id", "descending")])
     assert by_number["status_id"] == by_time["status_id"]
-    assert len(rows["log_seq"].unique()) == rows.num_rows > 0
+    assert len(rows["log_seq"].unique()) == rows.num_rows
+    assert (rows.num_rows == 0) == (tables == "empty")
