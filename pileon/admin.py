@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pileon.cli import add_settings_options, start
+from pyspark.sql import DataFrame
+
+from pileon.cli import add_settings_options, plain_errors, start
 from pileon.config import Settings
 from pileon.functions.times import TIME_UNITS
 from pileon.operators.backups import live_files
@@ -22,6 +24,12 @@ from pileon.sources.list_csv import read_list
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 from pileon.sources.text_files import read_files
+from pileon.streaming.marks import follow_account_marks
+from pileon.streaming.maturity import follow_maturing_posts, release_due
+from pileon.streaming.outcomes import follow_outcomes
+from pileon.streaming.replies import follow_hourly_replies, follow_reply_counts
+from pileon.streaming.runner import read_stream
+from pileon.streaming.scoring import follow_scores
 
 
 @dataclass
@@ -37,7 +45,7 @@ class Commands:
         stored_log.create_log(self.store)
 
     def take_over_log(self) -> None:
-        """Start the log from the landed score_log table, without copying it."""
+        """Start the log from the landed score_log table. It is not copied, so leave it as it is."""
         stored_log.take_over(self.store, self.tables)
 
     def migrate_logs(self, folder: str, file_name: str) -> None:
@@ -61,21 +69,47 @@ class Commands:
         run_times = [self.settings.run_time - timedelta(days=ago) for ago in range(days)]
         catch_up(self.tables, self.store, self.settings, run_times)
 
+    def follow(self, job: str, every: str | None) -> None:
+        """Run a streaming job on the files that have arrived in its tables' folders, once or at an interval."""
+        store, settings = self.store, self.settings
+
+        def arriving(table: str) -> DataFrame:
+            return read_stream(store.spark, self.tables.path(table), table)
+
+        match job:
+            case "scores":
+                log = stored_log.read_log(store)
+                query = follow_scores(arriving("timeline_posts"), arriving("post_pages"), log, store, settings, every)
+            case "maturity":
+                query = follow_maturing_posts(arriving("timeline_posts"), store, settings, every)
+            case "reply-counts":
+                query = follow_reply_counts(arriving("search_posts"), store, every)
+            case "hourly-replies":
+                accounts = lookups.current_lookup(self.tables, store, "accounts")
+                query = follow_hourly_replies(arriving("search_posts"), accounts, store, every)
+            case "marks":
+                query = follow_account_marks(arriving("score_log"), store, every)
+            case _:
+                query = follow_outcomes(arriving("outcome_updates"), store, every)
+        query.awaitTermination()
+        if job == "maturity":
+            release_due(store, settings)
+
     def resync(self) -> None:
         """Repair the log's outcomes from the bot's own timeline."""
         repair.resync_with_own_posts(self.tables["own_posts"], self.store, self.settings)
 
     def merge_outcomes(self) -> None:
         """Merge the landed outcome updates into the log."""
-        repair.merge_updates(self.tables["outcome_updates"], self.store)
+        repair.merge_updates(self.tables["outcome_updates"], self.store, self.settings)
 
     def keep_most_replies(self) -> None:
         """Keep only those scorings of each post that saw the most replies."""
-        repair.drop_lower_scorings(self.store)
+        repair.drop_lower_scorings(self.store, self.settings)
 
     def drop_repeats(self, unit: str, ignore: str | None) -> None:
         """Remove rows that repeat one scored in the same unit of time."""
-        repair.drop_repeated_scorings(self.store, unit, ignore)
+        repair.drop_repeated_scorings(self.store, self.settings, unit, ignore)
 
     def resort(self) -> None:
         """Take a snapshot, then renumber the log by account and time."""
@@ -128,6 +162,10 @@ _ARGUMENTS = {
     "import_list": {"table": {"choices": ["accounts", "tones", "profiles"]}, "path": {}},
     "backfill": {"--accounts": {"nargs": "+", "metavar": "NAME"}},
     "catch_up": {"days": {"type": int}},
+    "follow": {
+        "job": {"choices": ["scores", "maturity", "reply-counts", "hourly-replies", "marks", "outcomes"]},
+        "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes' (default: stop when all has been read)"},
+    },
     "drop_repeats": {"--unit": {"choices": TIME_UNITS, "default": "hour"}, "--ignore": {"metavar": "PATTERN"}},
     "export": {"--mode": {"choices": ["overwrite", "append"], "default": "overwrite"}},
     "show": {"table": {}},
@@ -135,6 +173,7 @@ _ARGUMENTS = {
 }
 
 
+@plain_errors()
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m pileon.admin", description="Set up, repair and analyse a store.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

@@ -10,19 +10,26 @@ from pileon.functions.sql import exprs
 from pileon.functions.times import utc_date
 
 _SKETCH_BITS = 14
+_LANES = 128
 
 
 def distinct_repliers(search: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows and the estimated number of different people replying to each listed account, by month and in `all`.
 
-    Theta sketches are exact and tiny for the many small accounts, and within about 1% for a crowd of any size. Unlike
-    an estimate kept while streaming, they do not depend on the order or repetition of rows. Monthly sketches merge into
-    the overall one, so the results are read once.
+    Theta sketches are exact and tiny for the many small accounts, and within about 1% for a crowd of any size. Their
+    estimate does not depend on the order or repetition of rows. They are merged in two steps, first by lane of input
+    tasks and then by period, so the results are read once and no task receives all sketches of a hot account.
     """
     listed = accounts.selectExpr("screen_name AS account").distinct()
     return (
         search.where("NOT is_retweet AND reply_to_screen_name IS NOT NULL")
-        .groupBy(*exprs("reply_to_screen_name AS account", f"trunc({utc_date('created_at')}, 'month') AS month"))
+        .selectExpr(
+            "reply_to_screen_name AS account",
+            f"trunc({utc_date('created_at')}, 'month') AS month",
+            f"spark_partition_id() % {_LANES} AS lane",
+            "user_id",
+        )
+        .groupBy("account", "month", "lane")
         .agg(*exprs("count(*) AS n_rows", f"theta_sketch_agg(user_id, {_SKETCH_BITS}) AS people"))
         .selectExpr("*", "explode(array(left(string(month), 7), 'all')) AS period_label")
         .groupBy("account", "period_label")

@@ -12,7 +12,7 @@ from pileon.functions.times import TIME_UNITS, hours_between, start_of, time_par
 from pileon.operators.accounts import first_listings, with_followers
 from pileon.operators.joins import join_lookup, key_sample
 from pileon.operators.log import as_read, last_scorings
-from pileon.operators.ordering import running_total
+from pileon.operators.ordering import rank_in_groups
 from pileon.operators.picking import HIGHEST_RATIO, best_row, top_rows
 
 
@@ -59,7 +59,7 @@ def ratios_by_mood(log: DataFrame, accounts: DataFrame) -> DataFrame:
     posts = join_lookup(as_read(last_scorings(log)), labels, "screen_name", spread_by="log_seq", sample=key_sample(log))
     posts = posts.selectExpr(*group, "line_no", "log_seq", "ratio", "reply_count", f"{APPROVALS} AS approvals")
     return (
-        running_total(posts, group, ["ratio", "log_seq"], running="place", total="size")
+        rank_in_groups(posts, group, ["ratio", "log_seq"], rank="place", size="size")
         .groupBy(*group)
         .agg(
             *exprs(

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pileon.config import Settings, load_settings
+from pileon.errors import PileonError
 from pileon.plans.daily import run_action
 from pileon.session import build_session
 
@@ -28,6 +30,16 @@ def start(options: argparse.Namespace) -> Settings:
     return load_settings(options.config, **({"run_time": options.run_time} if options.run_time else {}))
 
 
+@contextmanager
+def plain_errors() -> Iterator[None]:
+    """End with a one-line message and status 1 when a job refuses to go on. Only a bug deserves a traceback."""
+    try:
+        yield
+    except PileonError as error:
+        raise SystemExit(f"pileon: {error}") from error
+
+
+@plain_errors()
 def run_scheduled(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m pileon", description="Score new posts, or post about the worst.")
     parser.add_argument("action", nargs="?", default="post", help="scrape or post (default: %(default)s)")

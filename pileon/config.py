@@ -106,9 +106,9 @@ class Settings:
 
 def load_settings(path: str, **overrides: object) -> Settings:
     """Read settings from a TOML file. A misspelt key is an error, not a silent default."""
-    with open(path, "rb") as file:
-        values = tomllib.load(file) | overrides
     try:
+        with open(path, "rb") as file:
+            values = tomllib.load(file) | overrides
         return Settings(**values | {"switches": Switches(**values.get("switches", {}))})
-    except TypeError as error:
+    except (OSError, tomllib.TOMLDecodeError, TypeError) as error:
         raise SettingsError(f"{path}: {error}") from error

@@ -78,11 +78,13 @@ _CONTAINERS = _BLOCKS | {"button", "tbody", "td", "tfoot", "th", "thead", "tr"}
 _ENDS_SIBLING = {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}} | {
     name: {name} for name in ("a", "button", "li", "option", "tr")
 }
+# Browsers do not nest elements deeper than this either. It keeps a page of unclosed tags from taking quadratic time.
+_DEEPEST_NESTING = 512
 
 
 def _close(open_tags: list[str], names: set[str], barriers: set[str]) -> None:
     """Close the innermost open element in `names`, with all inside it, unless a barrier stands in between."""
-    for depth in reversed(range(len(open_tags))):
+    for depth in reversed(range(len(open_tags))[-_DEEPEST_NESTING:]):
         if open_tags[depth] in names:
             del open_tags[depth:]
             return
@@ -90,6 +92,13 @@ def _close(open_tags: list[str], names: set[str], barriers: set[str]) -> None:
             return
 
 
+def _close_implied_by(open_tags: list[str], starting: str) -> None:
+    if starting in _BLOCKS:
+        _close(open_tags, {"p"}, {"button", "table"})
+    if starting in _ENDS_SIBLING:
+        _close(open_tags, _ENDS_SIBLING[starting], {"dl", "ol", "table", "ul"})
+
+
 def _id_of(attributes: str) -> str | None:
     value = next((value for name, value in _NAMED_VALUE.findall(attributes) if name.lower() == "id"), None)
     return value and unescape(value[1:-1] if value[0] in "\"'" else value)
@@ -107,8 +116,7 @@ def element_text(page: str, wanted_id: str) -> str | None:
             continue
         name = token["name"].lower()
         if not token["end"]:
-            _close(open_tags, {"p"} if name in _BLOCKS else set(), {"button", "table"})
-            _close(open_tags, _ENDS_SIBLING.get(name, set()), {"dl", "ol", "table", "ul"})
+            _close_implied_by(open_tags, name)
         elif name not in ("body", "html"):
             _close(open_tags, {name}, {"table"} if name in _CONTAINERS else _CONTAINERS)
         if depth is not None and len(open_tags) <= depth:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pileon.functions.messages import OPENING_WORD
 from pileon.functions.sql import assign
 from pileon.functions.text import fingerprint
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, sieve
 from pileon.operators.log import value_as_read
 from pileon.operators.picking import best_row
 from pileon.schemas import BASE_COLUMNS
@@ -16,11 +16,7 @@ from pileon.schemas import BASE_COLUMNS
 IS_ANNOUNCEMENT = f"startswith(text, '{OPENING_WORD}')"
 
 _POST = ["status_id", "user_id", "screen_name"]
-_COMPARED = {
-    f"{name}_as_read": fingerprint(name) if name == "text" else value_as_read(name)
-    for name in BASE_COLUMNS
-    if name not in _POST
-}
+_COMPARED = {f"{name}_as_read": value_as_read(name) for name in BASE_COLUMNS if name not in _POST}
 _SCORING = [*_POST, *_COMPARED]
 
 
@@ -43,7 +39,8 @@ def match_announcements(log: DataFrame, own_posts: DataFrame) -> DataFrame:
     latest = best_row(quoting, _POST, "message_id")
     scorings = assign(log, **_COMPARED).selectExpr("log_seq", *_SCORING)
     quoted = join_lookup(scorings, latest, _POST, spread_by="log_seq", few_match=True)
-    firsts = scorings.groupBy("text_as_read").agg(F.expr("min(log_seq) AS log_seq"))
+    rivals = sieve(scorings, quoted, ["text_as_read"])
+    firsts = rivals.groupBy(F.expr(fingerprint("text_as_read"))).agg(F.expr("min(log_seq) AS log_seq"))
     return quoted.join(firsts, "log_seq", "left_semi").drop("log_seq")
 
 

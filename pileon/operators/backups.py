@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pileon.errors import SettingsError
 from pileon.functions import csv_text
 from pileon.functions.sql import exprs, literal
-from pileon.operators.ordering import running_total
+from pileon.operators.ordering import rank_in_groups
 from pileon.operators.picking import best_row
 from pileon.sources.log_csv import missing_headings, named_cells, split_files
 
@@ -32,7 +32,7 @@ def live_files(files: DataFrame, name: str) -> DataFrame:
 def rank_backups(files: DataFrame) -> DataFrame:
     """One row per backup, with its `age_rank` among those of its log. The name counts, as restores change times."""
     backups = _backups(files.select("file_path"))
-    ranked = running_total(backups, ["live_path"], [F.desc("stamp")], running="age", total="n_backups")
+    ranked = rank_in_groups(backups, ["live_path"], [F.desc("stamp")], rank="age", size="n_backups")
     return ranked.selectExpr(*backups.columns, "int(age) AS age_rank")
 
 

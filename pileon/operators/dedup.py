@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pileon.functions.sql import assign, exprs
-from pileon.functions.text import fingerprint
 from pileon.functions.times import start_of
 from pileon.operators.columns import matching
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, sieve
 from pileon.operators.log import as_read
 from pileon.schemas import LOG_COLUMNS
 
@@ -37,22 +36,18 @@ def keep_first_per_period(log: DataFrame, unit: str = "hour", ignore: str | None
 
     Columns whose name matches the regular expression `ignore` are left out of the comparison.
     """
-    period = start_of("timestamp_scrape", unit)
     ignored = {"log_seq", "timestamp_scrape", *(matching(LOG_COLUMNS, ignore) if ignore else ())}
-    compared = [name for name in LOG_COLUMNS if name not in ignored]
-    stand_ins = {f"{name}_digest": fingerprint(name) for name in matching(compared, "^text")} | {"period": period}
     # A join sorts fastest when its first key tells most rows apart.
-    likeness = sorted((name for name in compared if not name.startswith("text")), key=lambda name: name != "status_id")
-    likeness += stand_ins
-    rows = assign(as_read(log), **stand_ins)
+    likeness = [name for name in dict.fromkeys(["status_id", *LOG_COLUMNS, "period"]) if name not in ignored]
+    rows = assign(as_read(log), period=start_of("timestamp_scrape", unit))
+    times_differ = "min(timestamp_scrape) < max(timestamp_scrape) AS times_differ"
+    # A hash of the short columns finds the few rows that may have a repeat, so that only their texts are shuffled.
+    outlined = assign(rows, outline=f"xxhash64({', '.join(name for name in likeness if 'text' not in name)})")
+    suspects = outlined.groupBy("outline").agg(*exprs(times_differ)).where("times_differ")
     contested = (
-        rows.groupBy(*likeness)
-        .agg(
-            *exprs(
-                "min_by(timestamp_scrape, log_seq) AS kept_time",
-                "min(timestamp_scrape) < max(timestamp_scrape) AS times_differ",
-            )
-        )
+        sieve(outlined, suspects, ["outline"])
+        .groupBy(*likeness)
+        .agg(*exprs("min_by(timestamp_scrape, log_seq) AS kept_time", times_differ))
         .where("times_differ")
     )
     return (

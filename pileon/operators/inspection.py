@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pileon.operators.log import as_read
-from pileon.operators.ordering import number_rows, running_total
+from pileon.operators.ordering import number_rows, rank_in_groups
 from pileon.operators.picking import top_rows
 
 
@@ -20,7 +20,7 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
 def rank_by_ratio(log: DataFrame) -> DataFrame:
     """Add each row's `ratio_rank` within its account, worst first, and the account's `n_rows`."""
     order = [F.desc("ratio"), "log_seq"]
-    return running_total(as_read(log), ["screen_name"], order, running="ratio_rank", total="n_rows")
+    return rank_in_groups(as_read(log), ["screen_name"], order, rank="ratio_rank", size="n_rows")
 
 
 def number_by_account(log: DataFrame, name: str) -> DataFrame:

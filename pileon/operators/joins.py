@@ -14,6 +14,7 @@ _LANES_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1000
 _SAMPLE_BYTES_PER_PARTITION = 2**19
 _SIEVE_WORDS = 2**21
+_SIEVE_USEFUL_KEYS = 64 * _SIEVE_WORDS
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -118,13 +119,14 @@ def join_lookup(
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
 
     hot = hot_keys(key_sample(rows) if sample is None else sample, _hash_of(keys))
-    shuffled = sieve(rows, lookup, keys) if few_match else rows
+    sieved = few_match and lookup.count() < _SIEVE_USEFUL_KEYS
+    shuffled = sieve(rows, lookup, keys) if sieved else rows
     if hot:
         dealt, copied = _with_lanes(shuffled, lookup, _hash_of(keys), hot, spread_by)
         joined = _join(dealt, copied, [*keys, "_lane"], how, nulls_match).drop("_lane")
     else:
         joined = _join(shuffled, lookup, keys, how, nulls_match)
-    if few_match and how in ("left", "left_anti"):
+    if sieved and how in ("left", "left_anti"):
         return joined.unionByName(sieve(rows, lookup, keys, rejects=True), allowMissingColumns=True)
     return joined
 

@@ -1,75 +1,58 @@
-"""Row numbers, running totals and neighbours in a group of any size.
+"""Row numbers, ranks and neighbours in a group of any size.
 
 A plain window sorts a whole group in one task. Here rows are cut into blocks by range, so that a large group spans
-many tasks, and each block is told what came before it from a summary that has one row per block.
+many tasks, and each block is told what came before it from a summary that has one row per block and group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pileon.functions.sql import exprs
+from pileon.operators.joins import join_lookup
 from pileon.session import materialize
 
 Order = Sequence[Column | str]
 
 
 def _in_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """Tag each row with its `_block`. Range bounds come from a sample, so the tags are written down before use."""
-    return materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _block"))
+    """Tag each row with its `_block` and an `_id` that counts up within the block.
+
+    Spark takes range bounds from a sample, so the tags are written down before anything relies on them.
+    """
+    tags = ["spark_partition_id() AS _block", "monotonically_increasing_id() AS _id"]
+    return materialize(rows.orderBy(*order).selectExpr("*", *tags))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps. `order` must leave no ties."""
-    placed = materialize(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _id")
-    )
+    blocks = _in_blocks(rows, order)
     shifts, rows_before = {}, 0
-    for block, first_id, size in sorted(placed.groupBy("_block").agg(*exprs("min(_id)", "count(*)")).collect()):
+    for block, first_id, size in sorted(blocks.groupBy("_block").agg(*exprs("min(_id)", "count(*)")).collect()):
         shifts[block] = rows_before + 1 - first_id
         rows_before += size
     by_block = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
-    return placed.selectExpr("* EXCEPT (_block, _id)", f"_id + array({by_block})[_block] AS {name}")
+    return blocks.selectExpr(*rows.columns, f"_id + array({by_block})[_block] AS {name}")
 
 
-def running_total(
-    rows: DataFrame, group: Sequence[str], order: Order, *, weight: str = "1L", running: str, total: str
-) -> DataFrame:
-    """Add the sum of `weight` over the group's rows up to each row, and over the whole group.
-
-    With the default weight these are the row's rank and the group's size. `order` must leave no ties.
-    """
-    blocks = _in_blocks(rows, [*group, *order]).selectExpr("*", f"struct({', '.join([*group, '_block'])}) AS _part")
-    whole_group = f"PARTITION BY {', '.join(f'_part.{name}' for name in group)}" if group else ""
-    # At most two groups reach beyond any one block, so this table has at most two rows per block.
-    split_groups = (
-        blocks.groupBy("_part")
-        .agg(F.expr(f"sum({weight}) AS size"))
+def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Order, *, rank: str, size: str) -> DataFrame:
+    """Add each row's `rank` from 1 within its group, and the group's `size`. `order` must leave no ties."""
+    blocks = _in_blocks(rows, [*group, *order])
+    part, whole_group = [*group, "_block"], f"PARTITION BY {', '.join(group)}"
+    shifts = (
+        blocks.groupBy(*part)
+        .agg(*exprs("min(_id) AS first_id", "count(*) AS n"))
         .selectExpr(
-            "_part",
-            f"sum(size) OVER ({whole_group} ORDER BY _part._block) - size AS _before",
-            f"sum(size) OVER ({whole_group}) - size AS _elsewhere",
-            f"count(*) OVER ({whole_group}) AS n_blocks",
-        )
-        .where("n_blocks > 1")
-        .drop("n_blocks")
-    )
-    part = Window.partitionBy("_part").orderBy(*order)
-    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = F.expr(f"sum({weight})")
-    return (
-        blocks.withColumns({"_so_far": summed.over(so_far), "_here": summed.over(whole_part)})
-        .join(F.broadcast(split_groups), "_part", "left")
-        .selectExpr(
-            *rows.columns,
-            f"_so_far + coalesce(_before, 0) AS {running}",
-            f"_here + coalesce(_elsewhere, 0) AS {total}",
+            *part,
+            f"sum(n) OVER ({whole_group} ORDER BY _block) - n + 1 - first_id AS _shift",
+            f"sum(n) OVER ({whole_group}) AS {size}",
         )
     )
+    shifted = join_lookup(blocks, shifts, part, spread_by="_id", nulls_match=True)
+    return shifted.selectExpr(*rows.columns, f"_id + _shift AS {rank}", size)
 
 
 def with_neighbours(rows: DataFrame, landmarks: DataFrame, group: str, position: str) -> DataFrame:
@@ -79,27 +62,20 @@ def with_neighbours(rows: DataFrame, landmarks: DataFrame, group: str, position:
     """
     marks = landmarks.selectExpr(group, position, f"{position} AS _mark")
     blocks = _in_blocks(rows.unionByName(marks, allowMissingColumns=True), [group, position])
-    in_block = f"PARTITION BY {group}, _block ORDER BY {position}"
-    earlier_blocks = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_block = f"IGNORE NULLS OVER (PARTITION BY {group}, _block ORDER BY {position})"
+    across_blocks = f"IGNORE NULLS OVER (PARTITION BY {group} ORDER BY _block)"
     # Only groups that reach beyond a block carry anything over, so this table has at most two rows per block.
     carried = (
         blocks.groupBy(group, "_block")
         .agg(*exprs("min(_mark) AS lowest", "max(_mark) AS highest"))
         .selectExpr(
-            group,
-            "_block",
-            f"max(highest) OVER (PARTITION BY {group} ORDER BY _block {earlier_blocks}) AS _far_below",
-            f"min(lowest) OVER (PARTITION BY {group} ORDER BY _block DESC {earlier_blocks}) AS _far_above",
+            group, "_block", f"lag(highest) {across_blocks} AS _earlier", f"lead(lowest) {across_blocks} AS _later"
         )
-        .where("coalesce(_far_below, _far_above) IS NOT NULL")
+        .where("coalesce(_earlier, _later) IS NOT NULL")
     )
     return (
-        blocks.selectExpr(
-            "*",
-            f"max(_mark) OVER ({in_block} ROWS UNBOUNDED PRECEDING) AS _below",
-            f"min(_mark) OVER ({in_block} DESC ROWS UNBOUNDED PRECEDING) AS _above",
-        )
+        blocks.selectExpr("*", f"lag(_mark) {in_block} AS _below", f"lead(_mark) {in_block} AS _above")
         .where("_mark IS NULL")
         .join(F.broadcast(carried), [group, "_block"], "left")
-        .selectExpr(*rows.columns, "coalesce(_below, _far_below) AS below", "coalesce(_above, _far_above) AS above")
+        .selectExpr(*rows.columns, "coalesce(_below, _earlier) AS below", "coalesce(_above, _later) AS above")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pileon.functions.sql import exprs
-from pileon.operators.ordering import Order, running_total
+from pileon.operators.ordering import Order, rank_in_groups
 
 # Rankings of log rows for `best_row` and `max_by`. The greatest value wins and null ranks lowest; `~` turns an
 # integer's order around, so that among equals the row that was logged first wins.
@@ -45,5 +45,5 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Order, n: int, place:
     if n < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         return ranked.where(f"{place} <= {n}")
-    ranked = running_total(rows, group, order, running=place, total="_size")
+    ranked = rank_in_groups(rows, group, order, rank=place, size="_size")
     return ranked.where(f"{place} <= {n}").selectExpr(*rows.columns, f"int({place}) AS {place}")

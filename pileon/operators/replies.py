@@ -54,8 +54,9 @@ def mentions(accounts: DataFrame, timeline: DataFrame, search: DataFrame) -> Dat
     Posts are cut into words and joined to the names on equality, so no post is compared with every account.
     """
     since = timeline.groupBy("screen_name").agg(F.expr("min(status_id) AS since_id"))
-    wanted = since.join(tracked_names(accounts), "screen_name", "left_semi").selectExpr(
-        "screen_name AS account", f"{fold_case('screen_name')} AS name", "since_id"
+    # Were the name nullable, the join would have it folded for every timeline row just to test it for null.
+    wanted = since.join(tracked_names(accounts), "screen_name").selectExpr(
+        "screen_name AS account", f"coalesce({fold_case('screen_name')}, '') AS name", "since_id"
     )
     named, sample = _names_in(latest_version(search)), _names_in(key_sample(search))
     return (

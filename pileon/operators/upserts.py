@@ -1,0 +1,43 @@
+"""A table as its old rows plus later changes by key, so that a small change need not rewrite a large table.
+
+Changes carry `_turn`, the order in which they were made, and `_removed`. Where `combine` maps columns to aggregate
+functions, changes add to what is there instead of replacing it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from pileon.functions.sql import assign, exprs
+from pileon.operators.joins import without_keys
+from pileon.operators.picking import best_row
+
+_MARKERS = StructType([StructField("_removed", BooleanType()), StructField("_turn", LongType())])
+
+
+def with_markers(schema: StructType) -> StructType:
+    return StructType([*schema, *_MARKERS])
+
+
+def mark(rows: DataFrame, turn: int, remove_if: str = "false") -> DataFrame:
+    return assign(rows, _removed=remove_if, _turn=f"{turn}L")
+
+
+def _combined(rows: DataFrame, key: list[str], combine: dict[str, str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*exprs(*(f"{function}({name}) AS {name}" for name, function in combine.items())))
+
+
+def net_changes(changes: DataFrame, key: list[str], combine: dict[str, str] | None) -> DataFrame:
+    """One change per key, in turn 0, with the effect of all its changes together."""
+    if combine:
+        return mark(_combined(changes, key, combine), 0)
+    return mark(best_row(changes, key, "_turn"), 0, "_removed")
+
+
+def apply(rows: DataFrame, changes: DataFrame, key: list[str], combine: dict[str, str] | None) -> DataFrame:
+    """`rows` after `changes`."""
+    if combine:
+        return _combined(rows.unionByName(changes.drop(*_MARKERS.names)), key, combine)
+    current = net_changes(changes, key, None).where("NOT _removed").drop(*_MARKERS.names)
+    return current.unionByName(without_keys(rows, changes, key))

@@ -23,7 +23,7 @@ from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 
 MESSAGES = "messages"
-"""The messages of the latest posting run, one per account."""
+"""The messages of the latest posting run, one per account. A run for given names has a table of its own."""
 
 DRAFTS = "draft_messages"
 """The messages that the latest dry run would have sent."""
@@ -45,9 +45,9 @@ def post_about_accounts(
     """
     accounts, job = select_accounts(tables, store, "post", names)
     log, profiles = read_log(store), current_lookup(tables, store, "profiles")
-    stamp = file_stamp(settings.run_time)
+    stamp, messages_table = file_stamp(settings.run_time), MESSAGES + job.removeprefix("post")
     if settings.send and store.finished(job, stamp):
-        return store.read(MESSAGES)
+        return store.read(messages_table)
 
     def check_log() -> None:
         breaches = rule_violations(log)
@@ -59,7 +59,7 @@ def post_about_accounts(
         chosen = choose_posts(log, accounts, profiles, settings)
         drafted = prepare_sending(with_messages(chosen, log, settings, one_per_account=True), settings)
         if settings.send:
-            return report(store, MESSAGES, drafted, "message(s) drafted")
+            return report(store, messages_table, drafted, "message(s) drafted")
         return report(store, DRAFTS, drafted, "message(s) would have been sent")
 
     with store.step(job if settings.send else None, stamp):

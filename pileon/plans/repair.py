@@ -23,12 +23,17 @@ UNMATCHED_UPDATES = "unmatched_updates"
 TOP_RATIO = "top_ratio"
 
 
+def _back_up(store: Store, settings: Settings, job: str) -> None:
+    """Repairs may be repeated with other arguments at the same run time, so the backup is also named by the step."""
+    back_up_log(store, settings, f"{job}-{store.version}", settings.keep_repair_backups)
+
+
 def resync_with_own_posts(own_posts: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Mark the posts that the bot's timeline shows it has announced, and return the repaired log."""
     log, stamp = read_log(store), file_stamp(settings.run_time)
     if not store.finished("resync", stamp):
         with store.step("resync", stamp):
-            back_up_log(store, settings, "resync", settings.keep_repair_backups)
+            _back_up(store, settings, "resync")
             matches = materialize(announcements.match_announcements(log, own_posts))
             unused = announcements.unused_announcements(own_posts, matches)
             stop = settings.stop_on_unused_announcements
@@ -40,7 +45,7 @@ def resync_with_own_posts(own_posts: DataFrame, store: Store, settings: Settings
     return read_log(store)
 
 
-def merge_updates(updates: DataFrame, store: Store, *, matched_only: bool = False) -> DataFrame:
+def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, matched_only: bool = False) -> DataFrame:
     """Merge posting outcomes into the log, and return it with each row's `n_updates`.
 
     If sending failed once for an account, all of its updates are left out. With `matched_only` the log keeps only the
@@ -49,6 +54,7 @@ def merge_updates(updates: DataFrame, store: Store, *, matched_only: bool = Fals
     log = read_log(store)
     usable = outcomes.without_failed_accounts(updates)
     with store.step():
+        _back_up(store, settings, "merge")
         merged, _, _ = in_parallel(
             store.spark,
             lambda: rewrite_log(
@@ -63,15 +69,23 @@ def merge_updates(updates: DataFrame, store: Store, *, matched_only: bool = Fals
     return merged
 
 
-def drop_lower_scorings(store: Store) -> DataFrame:
+def _keep_only(rows: DataFrame, store: Store, settings: Settings) -> DataFrame:
+    with store.step():
+        _back_up(store, settings, "dedup")
+        return rewrite_log(store, rows, same_rows=False)
+
+
+def drop_lower_scorings(store: Store, settings: Settings) -> DataFrame:
     """Keep each post's rows with the most replies, and store the log by account and falling ratio."""
-    cleaned = dedup.keep_most_replies(read_log(store)).orderBy("screen_name", F.desc("ratio"), "log_seq")
-    return rewrite_log(store, cleaned, same_rows=False)
+    cleaned = dedup.keep_most_replies(read_log(store))
+    return _keep_only(cleaned.orderBy("screen_name", F.desc("ratio"), "log_seq"), store, settings)
 
 
-def drop_repeated_scorings(store: Store, unit: str = "hour", ignore: str | None = None) -> DataFrame:
+def drop_repeated_scorings(
+    store: Store, settings: Settings, unit: str = "hour", ignore: str | None = None
+) -> DataFrame:
     """Remove the rows that only repeat another one scored within the same `unit` of time."""
-    return rewrite_log(store, dedup.keep_first_per_period(read_log(store), unit, ignore), same_rows=False)
+    return _keep_only(dedup.keep_first_per_period(read_log(store), unit, ignore), store, settings)
 
 
 def sort_by_account(store: Store, settings: Settings) -> DataFrame:

@@ -43,7 +43,7 @@ def create_log(store: Store) -> None:
 
 
 def take_over(store: Store, tables: Tables, name: str = LOG) -> None:
-    """Start a stored table from the landed table of the same name, whose files are then read but never changed."""
+    """Start a stored table from the landed one of that name. Its files are read in place, so they must stay."""
     if store.has(name):
         raise StoreConflictError(f"the store at {store.root} has a table {name} already")
     rows = tables[name]

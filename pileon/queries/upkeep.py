@@ -48,17 +48,19 @@ def resync_log_with_own_posts(spark: SparkSession, data_dir: str, settings: Sett
     return repair.resync_with_own_posts(tables["own_posts"], store, settings).selectExpr(*_ROW, *OUTCOME_COLUMNS)
 
 
-def merge_outcomes(spark: SparkSession, data_dir: str, matched_only: bool = False) -> DataFrame:
+def merge_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, matched_only: bool = False
+) -> DataFrame:
     """The log's outcomes after the pending updates, leaving out every account for which sending failed."""
     tables, store = trial_store(spark, data_dir, LOG)
-    merged = repair.merge_updates(tables["outcome_updates"], store, matched_only=matched_only)
+    merged = repair.merge_updates(tables["outcome_updates"], store, settings, matched_only=matched_only)
     return merged.selectExpr(*_ROW, *OUTCOME_COLUMNS, "n_updates")
 
 
-def dedup_log_max_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_log_max_replies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The log with only those scorings of each post that saw the most replies."""
     _, store = trial_store(spark, data_dir, LOG)
-    return repair.drop_lower_scorings(store).selectExpr(*_SCORING)
+    return repair.drop_lower_scorings(store, settings).selectExpr(*_SCORING)
 
 
 def dedup_log_by_hour(spark: SparkSession, data_dir: str, unit: str = "hour", ignore: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -21,15 +22,17 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from pileon.errors import MissingTableError, StoreConflictError
-from pileon.functions.sql import exprs
-from pileon.operators.joins import without_keys
-from pileon.operators.picking import best_row
+from pileon.operators import upserts
+from pileon.operators.joins import input_bytes
 from pileon.sources.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_SHARE = 0.1
 
 
 class Store:
@@ -81,7 +84,10 @@ class Store:
 
     def finished(self, job: str, position: str | int) -> bool:
         """Whether `job` has published this position (a run's stamp, a batch number) or a later one."""
-        return job in self._progress and position <= self._progress[job]
+        is_done = job in self._progress and position <= self._progress[job]
+        if is_done:
+            logger.info("Skipping %s for %s: it has finished up to %s.", job, position, self._progress[job])
+        return is_done
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -110,18 +116,13 @@ class Store:
         if table["partitioned"]:
             return reduce(DataFrame.unionByName, map(reader.parquet, table["folders"]))
         rows = reader.load(table["folders"], **table["read_options"])
-        return self._with_upserts(rows, table) if table.get("upserts") else rows
-
-    def _with_upserts(self, rows: DataFrame, table: dict) -> DataFrame:
-        key = table["key"]
-        schema = StructType.fromJson(table["schema"]).add("_removed", BooleanType()).add("_turn", LongType())
-        changes = self.spark.read.schema(schema).parquet(*table["upserts"])
-        if table["combine"]:
-            totals = exprs(*(f"{function}({column}) AS {column}" for column, function in table["combine"].items()))
-            return rows.unionByName(changes.drop("_removed", "_turn")).groupBy(*key).agg(*totals)
-        latest = best_row(changes, key, "_turn") if len(table["upserts"]) > 1 else changes
-        current = latest.where("NOT _removed").drop("_removed", "_turn")
-        return current.unionByName(without_keys(rows, changes, key)) if table["folders"] else current
+        if not table.get("upserts"):
+            return rows
+        return upserts.apply(rows, self._pending(table), table["key"], table["combine"])
+
+    def _pending(self, table: dict) -> DataFrame:
+        schema = upserts.with_markers(StructType.fromJson(table["schema"]))
+        return self.spark.read.schema(schema).parquet(*table["upserts"])
 
     def new_folder(self, name: str) -> str:
         """A place to write rows of a table. They stay invisible until they are attached."""
@@ -182,19 +183,27 @@ class Store:
         """Insert or replace rows by a unique, non-null key, and return them as stored.
 
         Rows that meet `remove_if` take their key out instead. With `combine`, such as `{"n": "sum"}`, new values are
-        aggregated with the stored ones. Only the changes are written, and `read` applies them; the table is rewritten
-        once `MAX_PENDING_UPSERTS` have piled up.
+        aggregated with the stored ones. Only the changes are written, and `read` applies them.
         """
         self.create_if_missing(name, rows.schema)
-        table = self._table(name)
-        pending = table.get("upserts", [])
-        folder = self.stage(name, rows.selectExpr("*", f"{remove_if} AS _removed", f"{len(pending)}L AS _turn"))
+        pending = self._table(name).get("upserts", [])
+        folder = self.stage(name, upserts.mark(rows, len(pending), remove_if))
         changed = {"schema": rows.schema.jsonValue(), "key": list(key), "combine": combine}
-        self._set(name, table | changed | {"upserts": [*pending, folder]})
+        self._set(name, self._table(name) | changed | {"upserts": [*pending, folder]})
         if len(pending) + 1 >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name))
+            self._fold_upserts(name)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _fold_upserts(self, name: str) -> None:
+        """Merge the pending changes into one folder, or into the table once they are a fair part of it."""
+        table, rows = self._table(name), self.read(name)
+        pending = self._pending(table)
+        if input_bytes(pending) > MAX_PENDING_SHARE * input_bytes(rows):
+            self.replace(name, rows)
+        else:
+            merged = upserts.net_changes(pending, table["key"], table["combine"])
+            self._set(name, table | {"upserts": [self.stage(name, merged)]})
+
     def forget(self, name: str) -> None:
         """Take a table out of the catalog, if it is there."""
         self._set(name, None)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pileon.errors import MissingTableError
 from pileon.operators.columns import require_columns
@@ -40,10 +44,16 @@ class Tables:
     def full_path(self, name: str) -> str:
         return FileSystem(self.spark, self._folder).full_name(self.path(name))
 
+    def _is_local_and_as_declared(self, name: str) -> bool:
+        """Spark runs a job to learn a table's columns, which takes as long as a small query. One file needs none."""
+        path = self.path(name)
+        return os.path.isfile(path) and pq.read_schema(path).equals(to_arrow_schema(TABLES[name]))
+
     def _as_landed(self, name: str) -> DataFrame:
         if name not in self._opened:
+            reader = self.spark.read.schema(TABLES[name]) if self._is_local_and_as_declared(name) else self.spark.read
             try:
-                self._opened[name] = self.spark.read.parquet(self.path(name))
+                self._opened[name] = reader.parquet(self.path(name))
             except AnalysisException as error:
                 if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                     raise MissingTableError(f"there is no table at {self.path(name)}") from error

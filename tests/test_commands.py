@@ -78,6 +78,13 @@ def test_an_unknown_action_does_nothing(tmp_path, options, caplog):
     assert not (tmp_path / "store").exists()
 
 
+def test_a_refusal_ends_the_command_with_a_plain_message(options):
+    with pytest.raises(SystemExit, match="pileon: .* has no log"):
+        run_scheduled(["scrape", *options])
+    with pytest.raises(SystemExit, match="nowhere.toml"):
+        admin.main(["backups", "--config", "nowhere.toml"])
+
+
 def test_from_csv_files_to_a_planned_message_and_back(spark, tmp_path, options, capsys):
     # Both files are made up for the test.
     record = "x1,ann,2024-01-01T00:00:00Z,x7,9,1,old,1,0.1,2024-01-02T00:00:00Z,0,0,,,"

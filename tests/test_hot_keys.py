@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pileon.operators import joins
 from pileon.operators.joins import fits_broadcast, hot_keys, join_lookup
-from pileon.operators.ordering import number_rows, running_total, with_neighbours
+from pileon.operators.ordering import number_rows, rank_in_groups, with_neighbours
 from pileon.operators.picking import latest_version, top_rows
 from pileon.operators.threads import thread_sizes
 from pileon.sources.tables import Tables
@@ -81,15 +81,15 @@ def test_rows_are_numbered_without_gaps_across_tasks(skewed):
     assert len(numbered.inputFiles()) == 16
 
 
-def test_running_totals_carry_across_tasks(skewed):
-    so_far, running = Counter(), {}
-    for n, key, value in sorted(ROWS, key=lambda row: (row[2], row[0])):
-        so_far[key] += value
-        running[n] = so_far[key]
+def test_ranks_carry_across_tasks(skewed):
+    sizes, ranks = Counter(), {}
+    for n, key, _ in sorted(ROWS, key=lambda row: (row[2], row[0])):
+        sizes[key] += 1
+        ranks[n] = sizes[key]
     with_null_key = skewed.selectExpr("id", "nullif(key, 0) AS key", "value")
-    totals = running_total(with_null_key, ["key"], ["value", "id"], weight="value", running="running", total="total")
-    assert_rows(totals.drop("key", "value"), [(n, running[n], so_far[key]) for n, key, _ in ROWS])
-    assert largest_task(totals) < N / 4
+    ranked = rank_in_groups(with_null_key, ["key"], ["value", "id"], rank="rank", size="size")
+    assert_rows(ranked.drop("key", "value"), [(n, ranks[n], sizes[key]) for n, key, _ in ROWS])
+    assert largest_task(ranked) < N / 4
 
 
 def test_neighbours_are_found_across_blocks_without_landmarks(skewed):

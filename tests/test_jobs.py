@@ -207,11 +207,11 @@ def test_merging_reports_what_it_left_out(set_up, store):
             update(4, 8, "bo", status_id_post="-42"),
         ],
     )["outcome_updates"]
-    assert_rows(repair.merge_updates(updates, store).select("log_seq", "posted"), [(1, 1), (2, 0), (3, 0)])
+    assert_rows(repair.merge_updates(updates, store, DEFAULTS).select("log_seq", "posted"), [(1, 1), (2, 0), (3, 0)])
     assert ids(store.read(repair.REVERTED_ACCOUNTS), "screen_name") == ["bo"]
     assert (ids(store.read(repair.UNMATCHED_UPDATES)), ids(store.read(LAST_POST))) == ([9], [1])
     assert "n_updates" not in read_log(store).columns
-    assert_rows(repair.merge_updates(updates, store, matched_only=True).select("log_seq", "posted"), [(1, 1)])
+    assert_rows(repair.merge_updates(updates, store, DEFAULTS, matched_only=True).select("log_seq", "posted"), [(1, 1)])
 
 
 def test_resorting_takes_a_snapshot_and_never_replaces_one(set_up, store):
@@ -229,9 +229,10 @@ def test_resorting_takes_a_snapshot_and_never_replaces_one(set_up, store):
 def test_repeats_are_dropped_by_the_unit_and_columns_given(set_up, store):
     same = {"status_id": 1, "created_at": RUN, "text": "same"}
     set_up(score_log=[logged(n, **same, timestamp_scrape=ago(n), reply_count=n // 3) for n in (1, 2, 3)])
-    assert ids(repair.drop_repeated_scorings(store), "log_seq") == [1, 2, 3]
-    assert ids(repair.drop_repeated_scorings(store, "day"), "log_seq") == [1, 3]
-    assert ids(repair.drop_repeated_scorings(store, "day", ignore="count$"), "log_seq") == [1]
+    assert ids(repair.drop_repeated_scorings(store, DEFAULTS), "log_seq") == [1, 2, 3]
+    assert ids(repair.drop_repeated_scorings(store, DEFAULTS, "day"), "log_seq") == [1, 3]
+    assert ids(repair.drop_repeated_scorings(store, DEFAULTS, "day", ignore="count$"), "log_seq") == [1]
+    assert [store.read(backup).count() for backup in store.backups(LOG)] == [3, 3, 2]
 
 
 def test_a_shorter_lookup_is_reported_and_the_old_one_kept(spark, tmp_path, store, caplog):

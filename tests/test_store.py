@@ -72,9 +72,16 @@ def test_backups_expire_from_the_catalog_but_stay_on_disk(spark, store):
     assert_rows(store.read("a"), [(1, 1)])
 
 
-def test_upserts_replace_and_remove_before_and_after_a_rewrite(spark, store, monkeypatch):
+@pytest.fixture(params=[0, 1], ids=["folded into the table", "merged with each other"])
+def few_pending_upserts(request, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
-    wanted = {}
+    monkeypatch.setattr(store_module, "MAX_PENDING_SHARE", request.param)
+
+
+def test_upserts_replace_and_remove(spark, store, few_pending_upserts):
+    wanted = {3: 9, 4: 9, 5: 9}
+    with store.step():
+        store.replace("a", pairs(spark, *wanted.items()))
     for changes in ([(1, 1), (2, 1), (3, 1)], [(1, 2), (2, 0)], [(2, 3), (4, 0)], [(3, 0), (1, 4)], [(1, 5)]):
         with store.step():
             store.upsert("a", pairs(spark, *changes), ["k"], remove_if="v = 0")
@@ -83,12 +90,11 @@ def test_upserts_replace_and_remove_before_and_after_a_rewrite(spark, store, mon
         assert len(store.folders("a")) <= 3
 
 
-def test_upserts_can_add_up(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
-    for changes in ([(1, 1), (2, 1)], [(1, 2)], [(1, 4), (3, 1)]):
+def test_upserts_can_add_up(spark, store, few_pending_upserts):
+    for changes in ([(1, 1), (2, 1)], [(1, 2)], [(1, 4), (3, 1)], [(1, 8)]):
         with store.step():
             store.upsert("a", pairs(spark, *changes).selectExpr("k", "bigint(v) AS v"), ["k"], combine={"v": "sum"})
-    assert_rows(store.read("a"), [(1, 7), (2, 1), (3, 1)])
+    assert_rows(store.read("a"), [(1, 15), (2, 1), (3, 1)])
 
 
 def test_one_accounts_cache_is_replaced_alone_and_backed_up(spark, store, monkeypatch):
