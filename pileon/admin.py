@@ -85,8 +85,7 @@ class Commands:
             case "reply-counts":
                 query = follow_reply_counts(arriving("search_posts"), store, every)
             case "hourly-replies":
-                accounts = lookups.current_lookup(self.tables, store, "accounts")
-                query = follow_hourly_replies(arriving("search_posts"), accounts, store, every)
+                query = follow_hourly_replies(arriving("search_posts"), store, every)
             case "marks":
                 query = follow_account_marks(arriving("score_log"), store, every)
             case _:
@@ -175,6 +174,7 @@ _ARGUMENTS = {
 
 @plain_errors()
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments` name, by default those of the process."""
     parser = argparse.ArgumentParser(prog="python -m pileon.admin", description="Set up, repair and analyse a store.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, method in vars(Commands).items():

@@ -54,6 +54,7 @@ def rounded_metrics(rated: DataFrame) -> DataFrame:
 
 
 def worst_first(rated: DataFrame) -> DataFrame:
+    """`rounded_metrics` with a `ratio_rank` from the highest ratio down, then by name."""
     return number_rows(rounded_metrics(rated), [F.desc("ratio"), "screen_name"], "ratio_rank")
 
 

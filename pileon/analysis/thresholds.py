@@ -58,6 +58,7 @@ def side_counts(share: float) -> list[str]:
 
 
 def account_sides(log: DataFrame, profiles: DataFrame, share: float) -> DataFrame:
+    """Per account, how many of its rows are below the follower `share` and how many reach it."""
     return with_followers(as_read(log), profiles).groupBy("screen_name").agg(*exprs(*side_counts(share)))
 
 

@@ -41,6 +41,7 @@ def plain_errors() -> Iterator[None]:
 
 @plain_errors()
 def run_scheduled(arguments: Sequence[str] | None = None) -> None:
+    """Run the action that `arguments` name, by default those of the process."""
     parser = argparse.ArgumentParser(prog="python -m pileon", description="Score new posts, or post about the worst.")
     parser.add_argument("action", nargs="?", default="post", help="scrape or post (default: %(default)s)")
     parser.add_argument("--accounts", nargs="+", metavar="NAME", help="run for these instead of the account list")

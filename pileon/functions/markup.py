@@ -31,6 +31,7 @@ _COMMENT_REST = r"!--(?>-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|(?:[!?]|/(?![A-Za-
 # Elements whose content is text, never markup.
 _RAW_TEXT = "script|style|title|textarea|xmp|iframe|noembed|noframes"
 
+# Everything before the first tag that has the wanted id (group 1), or an id with an entity that might decode to it.
 _ID_IS = rf"(?i:id){_SPACE}={_SPACE}"
 _WANTED = r"""(?:"\1"|'\1'|\1(?![^\t\n\f\r >]))"""
 _ENCODED = r"""(?:"[^"&]*+|'[^'&]*+|[^"'\t\n\f\r >&]*+)&"""
@@ -45,6 +46,8 @@ _OTHER_MARKUP = "|".join(
     ]
 )
 _PASSED_OVER = rf"[^<]*+(?:<(?:{_OTHER_MARKUP})[^<]*+)*+"
+
+# An element that is properly closed and holds only text and one level of inline children.
 _NO_DIGIT_ENTITY = r"&(?:[A-Za-z]++|#(?!0*+(?:4[89]|5[0-7]);)[0-9]++|#[xX](?!0*+3[0-9];)[0-9A-Fa-f]++);"
 _PLAIN_TEXT = rf"[^<&]++|{_NO_DIGIT_ENTITY}"
 _INLINE = "span|b|i|em|strong|small"
@@ -99,9 +102,14 @@ def _close_implied_by(open_tags: list[str], starting: str) -> None:
         _close(open_tags, _ENDS_SIBLING[starting], {"dl", "ol", "table", "ul"})
 
 
+def _decode(text: str) -> str:
+    """Replace entities. Eight digits are past the last character already, and Python refuses to read thousands."""
+    return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _id_of(attributes: str) -> str | None:
     value = next((value for name, value in _NAMED_VALUE.findall(attributes) if name.lower() == "id"), None)
-    return value and unescape(value[1:-1] if value[0] in "\"'" else value)
+    return value and _decode(value[1:-1] if value[0] in "\"'" else value)
 
 
 def element_text(page: str, wanted_id: str) -> str | None:
@@ -111,7 +119,7 @@ def element_text(page: str, wanted_id: str) -> str | None:
         token = _TOKEN.match(page, position)
         position = token.end()
         if token["text"] and depth is not None:
-            text.append(unescape(token["text"]))
+            text.append(_decode(token["text"]))
         if not token["rest"]:
             continue
         name = token["name"].lower()
@@ -133,7 +141,7 @@ def element_text(page: str, wanted_id: str) -> str | None:
             content = re.compile(rf"(?:[^<]++|<(?!/{name}{_NAME_ENDS}))*+", re.IGNORECASE).match(page, position)
             position = content.end()
             if depth is not None:
-                text.append(unescape(content[0]) if name in ("title", "textarea") else content[0])
+                text.append(_decode(content[0]) if name in ("title", "textarea") else content[0])
     return None if depth is None else "".join(text)
 
 

@@ -35,6 +35,7 @@ def _fill(sentence: str, **values: str) -> str:
 
 
 def greeting(decimals: int) -> str:
+    """The opening sentence for the row's `screen_name` and `ratio`."""
     return _fill(GREETING, name="screen_name", ratio=fixed_decimals("ratio", decimals))
 
 

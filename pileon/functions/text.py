@@ -30,6 +30,7 @@ def prose_words(text: str) -> str:
 
 
 def post_url(site_url: str) -> str:
+    """The link to the row's post."""
     return f"concat({literal(site_url.rstrip('/'))}, '/', screen_name, '/status/', status_id)"
 
 
@@ -39,11 +40,13 @@ def is_one_of(value: str, choices: tuple[str, ...]) -> str:
 
 
 def mood_of(tone: str) -> str:
+    """The mood of a tone that is spelt exactly as in `TONES_BY_MOOD`, else null."""
     branches = (f"WHEN {is_one_of(tone, tones)} THEN '{mood}'" for mood, tones in TONES_BY_MOOD.items())
     return f"CASE {' '.join(branches)} END"
 
 
 def politics_or_not(category: str) -> str:
+    """A category reduced to `politics` or `non-politics`. Null stays null."""
     return f"CASE WHEN {category} = 'politics' THEN 'politics' WHEN {category} IS NOT NULL THEN 'non-politics' END"
 
 

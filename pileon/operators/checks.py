@@ -35,12 +35,14 @@ LOG_RULE_BREACHES = {
 
 
 def stop_on_any(breaches: DataFrame, what: str) -> None:
+    """Raise `DataCheckError`, with one row as an example, unless `breaches` is empty."""
     example = breaches.first()
     if example is not None:
         raise DataCheckError(f"{what}, for example {example.asDict()}")
 
 
 def check_at_most_one_row(rows: DataFrame, what: str) -> None:
+    """Stop if a result that should be a single record, or none, has several."""
     if len(rows.take(2)) > 1:
         raise DataCheckError(f"{what} should have at most one row")
 
@@ -131,6 +133,7 @@ def enforce(comparisons: DataFrame) -> None:
 
 
 def check_row_counts(*checks: RowCountCheck) -> None:
+    """Compare the counts and act on every failed check by its severity."""
     enforce(compare_row_counts(checks))
 
 

@@ -11,6 +11,7 @@ from pileon.errors import MissingColumnsError
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
+    """Stop, naming all that are missing, unless every required column is present."""
     found = set(present)
     missing = [name for name in required if name not in found]
     if missing:

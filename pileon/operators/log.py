@@ -24,6 +24,7 @@ _AS_READ = {
 
 
 def value_as_read(column: str) -> str:
+    """The expression that `as_read` uses for one column."""
     return _AS_READ.get(column, column)
 
 

@@ -35,10 +35,10 @@ def read_counters(pages: DataFrame) -> DataFrame:
     element = f"regexp_extract(concat({_COUNTER_ID}, ' ', html), {pattern}, {markup.PLAIN_ELEMENT_GROUP})"
     plain = f"if(element = '' OR {irregular}, NULL, regexp_replace(element, {literal(markup.NOT_A_DIGIT)}, ''))"
     read_slowly = F.arrow_udf(markup.element_digits, StringType())
-    # The one-element explode keeps the optimizer from repeating the search for each use of its result.
+    # The one-element explodes stop the optimizer from searching a page twice, and from buffering all pages for Python.
     return (
         pages.selectExpr("*", f"explode(array({element})) AS element")
-        .selectExpr(*others, "element", f"explode(array(if({irregular}, html, NULL))) AS html")
+        .selectExpr(*others, "element", f"explode(array(if({irregular}, make_valid_utf8(html), NULL))) AS html")
         .withColumn("digits", read_slowly(*exprs("html", f"if({irregular}, {_COUNTER_ID}, NULL)")))
         .selectExpr(*others, "element", f"coalesce({plain}, digits) AS digits")
         .selectExpr("*", "try_cast(digits AS int) AS reply_count")

@@ -31,6 +31,7 @@ def with_reply_counts(posts: DataFrame, replies: DataFrame, name: str = "reply_c
 
 
 def score_by_search(posts: DataFrame, search: DataFrame) -> DataFrame:
+    """Add `reply_count` and `ratio`, counting the direct replies that search has found."""
     return assign(with_reply_counts(posts, current_replies(search)), ratio=RATIO)
 
 

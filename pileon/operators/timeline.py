@@ -76,6 +76,7 @@ def logged_ids(log: DataFrame) -> DataFrame:
 
 
 def not_logged(posts: DataFrame, log: DataFrame) -> DataFrame:
+    """The posts whose id is nowhere in the log, under any name."""
     return posts.join(logged_ids(log), "status_id", "left_anti")
 
 

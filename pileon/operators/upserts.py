@@ -17,10 +17,12 @@ _MARKERS = StructType([StructField("_removed", BooleanType()), StructField("_tur
 
 
 def with_markers(schema: StructType) -> StructType:
+    """The schema of changes to a table with this schema."""
     return StructType([*schema, *_MARKERS])
 
 
 def mark(rows: DataFrame, turn: int, remove_if: str = "false") -> DataFrame:
+    """Turn rows into changes."""
     return assign(rows, _removed=remove_if, _turn=f"{turn}L")
 
 

@@ -33,9 +33,11 @@ def replace_lookup(tables: Tables, store: Store, settings: Settings, name: str,
 
 
 def rebuild_tone_table(tables: Tables, store: Store, settings: Settings) -> DataFrame:
+    """Replace `tones` by the tones that the account list uses, with their moods."""
     return replace_lookup(tables, store, settings, "tones", tones_in_use(current_lookup(tables, store, "accounts")))
 
 
 def rebuild_profile_table(tables: Tables, store: Store, settings: Settings) -> DataFrame:
+    """Replace `profiles` by what the latest user lookups say about the tracked accounts."""
     profiles = current_profiles(current_lookup(tables, store, "accounts"), tables["user_lookups"])
     return replace_lookup(tables, store, settings, "profiles", profiles)

@@ -86,6 +86,7 @@ def _record(store: Store, log: DataFrame, messages: DataFrame, settings: Setting
 
 
 def queue_actions(store: Store, steps: DataFrame, settings: Settings) -> None:
+    """Add rows from `action_steps` to the sender's table."""
     with store.step():
         store.append(ACTIONS, steps.selectExpr("*", f"{literal(settings.run_time)} AS planned_at"))
 

@@ -34,7 +34,7 @@ from pileon.plans.stored_log import (
 from pileon.schemas import POST_COLUMNS
 from pileon.session import in_parallel, materialize
 from pileon.sources.store import Store
-from pileon.sources.tables import Tables
+from pileon.sources.tables import Tables, conform
 from pileon.sources.timeline_cache import replace_caches
 
 logger = logging.getLogger(__name__)
@@ -81,11 +81,12 @@ def score_accounts(
 
 def score_timeline(timeline: DataFrame, pages: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Score every mature post of a supplied timeline as it is, with no account list and no marks."""
-    require_columns(timeline.columns, [*POST_COLUMNS, "fetched_at"], "the timeline")
+    needed = [*POST_COLUMNS, "fetched_at"]
+    require_columns(timeline.columns, needed, "the timeline")
     log, job, stamp = read_log(store), "timeline", file_stamp(settings.run_time)
     if not store.finished(job, stamp):
         with store.step(job, stamp):
-            attempts = _attempt(latest_version(timeline), pages, settings)
+            attempts = _attempt(latest_version(timeline.selectExpr(*needed)), pages, settings)
             _append(store, settings, job, attempts, last_log_seq(log))
             if not store.has(LAST_SCRAPE):
                 store.replace(LAST_SCRAPE, VIEWS[LAST_SCRAPE](read_log(store)))
@@ -111,7 +112,8 @@ def _attempt(posts: DataFrame, pages: DataFrame, settings: Settings) -> DataFram
 def _append(store: Store, settings: Settings, job: str, attempts: DataFrame, after_seq: int) -> None:
     log = read_log(store)
     counted = attempts.where("reply_count IS NOT NULL")
-    rows = new_log_rows(counted, literal(scrape_stamp(settings.run_time, settings.stamp_resolution_minutes)), after_seq)
+    stamp = literal(scrape_stamp(settings.run_time, settings.stamp_resolution_minutes))
+    rows = conform(new_log_rows(counted, stamp, after_seq), LOG)
     folder, _ = in_parallel(store.spark, lambda: store.stage(LOG, rows), lambda: _report_unscored(store, attempts))
     store.attach(LOG, [folder], rows.schema, append=True)
     store.attach(f"{NEWLY_SCORED}-{job}", [folder], rows.schema)

@@ -55,6 +55,7 @@ def take_over(store: Store, tables: Tables, name: str = LOG) -> None:
 
 
 def read_log(store: Store) -> DataFrame:
+    """The stored log. A missing log or column stops the job."""
     if not store.has(LOG):
         raise MissingTableError(f"the store at {store.root} has no log; for a first run, create one explicitly")
     log = store.read(LOG)
@@ -67,6 +68,7 @@ def last_log_seq(log: DataFrame) -> int:
 
 
 def back_up_log(store: Store, settings: Settings, job: str, keep: int) -> None:
+    """Back the log up under the name of the job and its run time, unless backups are switched off."""
     if settings.backup:
         store.back_up(LOG, f"{job}-{file_stamp(settings.run_time)}", keep)
 
@@ -79,6 +81,7 @@ def restore_log(store: Store, backup: str) -> None:
 
 
 def forget_views(store: Store) -> None:
+    """Drop the views after a change to the log. Each is built again when it is next needed."""
     for name in VIEWS:
         store.forget(name)
 
@@ -94,11 +97,9 @@ def rewrite_log(store: Store, rows: DataFrame, *, same_rows: bool = True, view:
         folder = store.stage(LOG, rows)
         store.attach(LOG, [folder], before.schema)
         after = store.spark.read.schema(rows.schema).parquet(folder)
-        in_parallel(
-            store.spark,
-            lambda: same_rows and check_same_order(before, after),
-            lambda: view and store.replace(view, VIEWS[view](after)),
-        )
+        checking = [lambda: check_same_order(before, after)] if same_rows else []
+        viewing = [lambda: store.replace(view, VIEWS[view](after))] if view else []
+        in_parallel(store.spark, *checking, *viewing)
     return after
 
 
@@ -121,6 +122,7 @@ def view_or_build(store: Store, name: str) -> DataFrame:
 
 
 def checked_view(store: Store, name: str) -> DataFrame:
+    """`view_or_build`, after `check_view` has passed it."""
     view = view_or_build(store, name)
     check_view(view, read_log(store), name)
     return view

@@ -55,8 +55,8 @@ def stream_reply_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked account's replies per hour, to see pile-ons build up."""
     tables, store = trial_store(spark, data_dir)
-    replies.follow_hourly_replies(replay(tables, "search_posts", _FETCH, without=["text"]), tables["accounts"], store)
-    return store.read(replies.HOURLY_REPLIES)
+    replies.follow_hourly_replies(replay(tables, "search_posts", _FETCH, without=["text"]), store)
+    return replies.tracked_hours(store, tables["accounts"])
 
 
 def stream_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

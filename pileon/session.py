@@ -78,6 +78,6 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(len(tasks) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

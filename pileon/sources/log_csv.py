@@ -33,6 +33,7 @@ def _names(headings: Sequence[str]) -> str:
 
 
 def missing_headings(header: str, required: Sequence[str] = tuple(REQUIRED_HEADINGS)) -> str:
+    """An expression for the required headings that the array `header` lacks, in their required order."""
     return f"array_except({_names(required)}, {header})"
 
 

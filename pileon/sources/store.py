@@ -77,7 +77,8 @@ class Store:
                 self.files.publish_text(self._catalog_path(self.version + 1), json.dumps(catalog))
                 self.version += 1
         except BaseException:
-            self.refresh()
+            if outermost:
+                self.refresh()
             raise
         finally:
             self._in_step = not outermost
@@ -106,6 +107,7 @@ class Store:
             self._tables[name] = table
 
     def folders(self, name: str) -> list[str]:
+        """Every folder that holds rows of the table."""
         table = self._table(name)
         return table["folders"] + table.get("upserts", [])
 
@@ -125,10 +127,11 @@ class Store:
         return self.spark.read.schema(schema).parquet(*table["upserts"])
 
     def new_folder(self, name: str) -> str:
-        """A place to write rows of a table. They stay invisible until they are attached."""
+        """A place with a unique name to write rows of a table. They stay invisible until they are attached."""
         return f"{self.root}/tables/{name}/{self.version + 1:012d}-{uuid.uuid4().hex[:8]}"
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write rows to a `new_folder` and return it."""
         folder = self.new_folder(name)
         rows.write.parquet(folder, partitionBy=partition_by)
         return folder
@@ -160,16 +163,17 @@ class Store:
 
     def partition(self, folder: str, column: str, value: object) -> list[str]:
         """The part of a staged folder that holds one value of its partition column; nothing if no row had it."""
-        return [path for path in [f"{folder}/{column}={value}"] if self.files.exists(path)]
+        path = f"{folder}/{column}={value}"
+        return [path] if self.files.exists(path) else []
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `rows` in place of the table, and return them as stored."""
         self.attach(name, [self.stage(name, rows, partition_by)], rows.schema, partitioned=bool(partition_by))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        folder = self.stage(name, rows, partition_by)
-        self.attach(name, [folder], rows.schema, append=True, partitioned=bool(partition_by))
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows that have the table's columns, creating the table if need be."""
+        self.attach(name, [self.stage(name, rows)], rows.schema, append=True)
 
     def upsert(
         self,
@@ -230,12 +234,13 @@ class Store:
         return list(self._backups.get(name, []))
 
     def restore(self, name: str, backup: str) -> None:
+        """Make one of its `backups` the table again."""
         if backup not in self.backups(name):
             raise MissingTableError(f"{name} has no backup {backup}")
         self._set(name, self._table(backup))
 
     def expired_folders(self) -> list[str]:
         """Folders that no table or backup uses any more. They can be cleared away while no job is running."""
-        depth = self.root.count("/") + 4
-        used = {"/".join(folder.split("/")[:depth]) for name in self._tables for folder in self.folders(name)}
-        return sorted(set(self.files.glob(f"{self.root}/tables/*/*")) - used)
+        used = {part for name in self._tables for folder in self.folders(name) for part in folder.split("/")}
+        written = self.files.glob(f"{self.root}/tables/*/*")
+        return sorted(folder for folder in written if folder.rpartition("/")[2] not in used)

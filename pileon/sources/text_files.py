@@ -26,31 +26,39 @@ def _relative_path(uri: str, folder: str) -> str:
     return f"substr({path}, length(regexp_replace({literal(folder)}, {scheme_and_host}, '')) + 2)"
 
 
-def _listing(read: DataFrame) -> DataFrame:
-    """`read.inputFiles()` as a table of `uri`, fetched from the JVM in one call instead of two for each file."""
-    spark = read.sparkSession
-    uris = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(read._jdf.inputFiles())
+def _listing(scan: DataFrame) -> DataFrame:
+    """`scan.inputFiles()` as a table of `uri`, fetched from the JVM in one call instead of two for each file."""
+    spark = scan.sparkSession
+    uris = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(scan._jdf.inputFiles())
     return spark.createDataFrame(pa.table({"uri": pa.array(json.loads(uris), pa.string())}))
 
 
+def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The scan of all `.csv` files under `folder`, and the expression that turns a `uri` into their `file_path`."""
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return scan, f"{_relative_path('uri', FileSystem(spark, folder).full_name(folder))} AS file_path"
+
+
+def _contents(scan: DataFrame, file_path: str) -> DataFrame:
+    """One row per file that is not empty. Left alone, Spark would start a task for every few dozen tiny files."""
+    tasks = max(scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan) // _BYTES_PER_TASK)
+    files = scan.selectExpr("_metadata.file_path AS uri", "content").coalesce(tasks)
+    return files.selectExpr(file_path, "string(content) AS csv_text")
+
+
 def read_files(spark: SparkSession, folder: str, *, strict: bool = True) -> DataFrame | None:
     """Every `.csv` file under `folder` as `file_path`, relative to it, and `csv_text`.
 
     A missing folder fails a strict read and gives None otherwise.
     """
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
+    if not FileSystem(spark, folder).exists(folder):
         if strict:
             raise MissingTableError(f"there is no folder {folder}")
         return None
-    read = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    file_path = f"{_relative_path('uri', files.full_name(folder))} AS file_path"
-    # Spark would start a task for every few dozen files, however small they are.
-    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(read) // _BYTES_PER_TASK)
-    contents = read.selectExpr("_metadata.file_path AS uri", "content").coalesce(tasks)
-    filled = contents.selectExpr(file_path, "string(content) AS csv_text")
+    scan, file_path = _scan(spark, folder)
+    filled = _contents(scan, file_path)
     # Spark gives no row for an empty file, so those are taken from the listing that it has made anyway.
-    listed = _listing(read).selectExpr(file_path, "'' AS csv_text")
+    listed = _listing(scan).selectExpr(file_path, "'' AS csv_text")
     return filled.unionByName(listed.join(filled.select("file_path"), "file_path", "left_anti"))
 
 
@@ -87,4 +95,6 @@ def through_folder(files: DataFrame) -> DataFrame:
     escaped = "replace(url_encode(file_path), '*', '%2A')"
     safe = f"concat('=', regexp_replace({escaped}, '.{{{_LONGEST_NAME}}}', '$0/='), '.csv')"
     write_files(assign(files, file_path=safe), folder)
-    return assign(read_files(spark, folder), file_path="url_decode(regexp_replace(file_path, '/?=|[.]csv$', ''))")
+    original = "url_decode(regexp_replace(file_path, '/?=|[.]csv$', ''))"
+    filled = assign(_contents(*_scan(spark, folder)), file_path=original)
+    return filled.unionByName(files.where("csv_text = ''").select(*filled.columns))

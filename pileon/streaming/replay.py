@@ -14,6 +14,10 @@ from pileon.streaming.runner import read_stream
 BATCHES = 3
 
 
+def _n_files(table: DataFrame) -> int:
+    return len(table._jdf.inputFiles())
+
+
 def replay(tables: Tables, name: str, split_by: str, batches: int = BATCHES, without: Sequence[str] = ()) -> DataFrame:
     """The table as a stream of about `batches` batches, in no particular order.
 
@@ -21,12 +25,12 @@ def replay(tables: Tables, name: str, split_by: str, batches: int = BATCHES, wit
     `without` the columns that the job has no use for.
     """
     spark, rows = tables.spark, tables[name]
-    folder, n_files = tables.path(name), len(rows.inputFiles())
+    folder, n_files = tables.path(name), _n_files(rows)
     if n_files < batches or not tables.is_as_declared(name):
         folder = f"{scratch_folder(spark)}/{name}"
         dealt = rows.drop(*without).selectExpr("*", f"pmod(xxhash64({split_by}), {batches}) AS hand")
         dealt.write.parquet(folder, partitionBy="hand")
-        n_files = len(spark.read.schema(dealt.schema).parquet(folder).inputFiles())
+        n_files = _n_files(spark.read.schema(dealt.schema).parquet(folder))
     return read_stream(spark, folder, name, max(math.ceil(n_files / batches), 1))
 
 

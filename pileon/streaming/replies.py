@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,13 +19,7 @@ HOURLY_REPLIES = "hourly_replies"
 
 
 def _count_distinct_replies(
-    replies: DataFrame,
-    store: Store,
-    name: str,
-    key: Sequence[str],
-    times: dict[str, str],
-    keep: Callable[[DataFrame], DataFrame],
-    every: str | None,
+    replies: DataFrame, store: Store, name: str, key: Sequence[str], times: dict[str, str], every: str | None
 ) -> StreamingQuery:
     """Keep `n_replies` per key in the table `name`, and the `times`, each the min or max of `created_at`.
 
@@ -45,7 +39,7 @@ def _count_distinct_replies(
         return batch.groupBy(*key).agg(*exprs("count_if(is_new) AS n_replies", *extremes))
 
     def add(batch: DataFrame) -> None:
-        store.upsert(name, keep(increments(batch)), key, combine={"n_replies": "sum"} | times)
+        store.upsert(name, increments(batch), key, combine={"n_replies": "sum"} | times)
 
     store.create_if_missing(name, increments(sightings).schema)
     return run_stream(sightings, store, name, add, every)
@@ -54,20 +48,17 @@ def _count_distinct_replies(
 def follow_reply_counts(search: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each post's number of replies, and the times of its first and last one."""
     times = {"first_reply_at": "min", "last_reply_at": "max"}
-    return _count_distinct_replies(
-        search.where(IS_REPLY), store, REPLY_COUNTS, ["reply_to_status_id"], times, lambda counts: counts, every
-    )
+    return _count_distinct_replies(search.where(IS_REPLY), store, REPLY_COUNTS, ["reply_to_status_id"], times, every)
 
 
-def follow_hourly_replies(
-    search: DataFrame, accounts: DataFrame, store: Store, every: str | None = None
-) -> StreamingQuery:
-    """Keep each tracked account's replies per UTC hour. A late reply corrects the hour in which it was written."""
+def follow_hourly_replies(search: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep each answered account's replies per UTC hour. A late reply corrects the hour in which it was written."""
     replies = search.where("NOT is_retweet AND reply_to_screen_name IS NOT NULL").selectExpr(
         "reply_to_screen_name AS account", f"{start_of('created_at', 'hour')} AS hour_start", "status_id"
     )
+    return _count_distinct_replies(replies, store, HOURLY_REPLIES, ["account", "hour_start"], {}, every)
 
-    def of_tracked(hours: DataFrame) -> DataFrame:
-        return hours.join(tracked_names(accounts).toDF("account"), "account")
 
-    return _count_distinct_replies(replies, store, HOURLY_REPLIES, ["account", "hour_start"], {}, of_tracked, every)
+def tracked_hours(store: Store, accounts: DataFrame) -> DataFrame:
+    """The hourly counts of the tracked accounts. One that joins the list later has its earlier hours too."""
+    return store.read(HOURLY_REPLIES).join(tracked_names(accounts).toDF("account"), "account")

@@ -16,7 +16,7 @@ from pileon.plans.stored_log import take_over
 from pileon.queries import files
 from pileon.queries.trial import DEFAULTS
 from pileon.sources.list_csv import read_list
-from pileon.sources.log_csv import REQUIRED_HEADINGS, exported_values
+from pileon.sources.log_csv import REQUIRED_HEADINGS, exported_values, split_files
 from pileon.sources.tables import Tables
 from pileon.sources.text_files import read_files, through_folder, write_files
 from tests.comparing import assert_rows, data_dir, rows_of
@@ -72,6 +72,14 @@ def test_import_equals_pythons_reader(spark, folder):
     assert_rows(files.import_log_files(spark, folder), _imported(folder))
 
 
+def test_one_long_file_is_read_by_many_tasks_and_still_numbered_in_order(spark, store, as_if_large):
+    lines = [f'x1,ann,,x{n},1,1,"two\r\nlines, ""quoted""",1,0.5,,0,0,,,{"," * (n % 7 == 0)}' for n in range(30_000)]
+    file = frame(spark, "log_files", [log_file("long.csv", "\n".join([",".join(REQUIRED_HEADINGS), *lines]))])
+    assert split_files(file, REQUIRED_HEADINGS).selectExpr("spark_partition_id()").distinct().count() == 4
+    wanted = list(enumerate((str(n) for n in range(30_000) if n % 7), 1))
+    assert_rows(exchange.import_logs(file, store).select("record_no", "status_id"), wanted)
+
+
 def test_migrated_log_holds_the_live_records_in_order(spark):
     folder = data_dir("sf0.01")
     wanted = [

@@ -93,6 +93,13 @@ def test_backfill_for_given_names_can_skip_logged_posts(to_score, store):
         scoring.score_accounts(to_score, store, DEFAULTS, names="ann")
 
 
+def test_a_supplied_timeline_may_have_other_columns_and_wider_types(to_score, store):
+    timeline = to_score["timeline_posts"].where("screen_name = 'cy'")
+    timeline = timeline.selectExpr("* EXCEPT (favorite_count)", "7L AS favorite_count", "1 AS `not for us`")
+    scoring.score_timeline(timeline, to_score["post_pages"], store, DEFAULTS)
+    assert_rows(store.read(LAST_SCRAPE).select("screen_name", "favorite_count"), [("ann", 8), ("cy", 7)])
+
+
 def test_jobs_stop_on_a_missing_log_or_column(spark, tmp_path, store):
     folder = land(tmp_path)
     for job in (scoring.score_accounts, posting.post_about_accounts):

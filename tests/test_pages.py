@@ -21,6 +21,8 @@ READINGS = [
     ('<span id="ID"><b class="w9" title="&#53;>">7</b></span>9', 7),
     ('<span id="ID">7&#160;&#xA0;&frac12;&sup2;</span>', 7),
     ('<span id="ID">&#49;&#x32;&#0051;&#52</span>', 1234),
+    (f'<span id="ID">&#{"9" * 5000};&#{"0" * 5000}55;', 7),
+    ("<div>" * 30_000 + '<b id="ID">7', 7),
     ('<span id="ID">&amp;#49;</span>', 49),
     ('<span id="ID">1<!-- 2 </span> -->3<br>4<img alt="5"></span>6', 134),
     ('<span id="ID">1 < 2 <3</span>', 123),

@@ -2,12 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pileon.errors import MissingTableError, StoreConflictError
+from pileon.schemas import TIMELINE_POSTS
 from pileon.sources import store as store_module
 from pileon.sources import timeline_cache
 from pileon.sources.store import Store
+from pileon.sources.tables import Tables
 from tests.comparing import assert_rows
 from tests.conftest import stop_at_publish
 from tests.rows import RUN, frame, pulled
@@ -17,6 +21,14 @@ def pairs(spark, *rows: tuple[int, int]):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS pairs(k, v)").coalesce(1)
 
 
+def test_landed_tables_get_their_declared_types_and_optional_columns(spark, tmp_path):
+    row = pulled(1, fetched_at=RUN.replace(tzinfo=None), reply_to_status_id=2, note="not declared")
+    pq.write_table(pa.Table.from_pylist([row]), tmp_path / "timeline_posts.parquet")
+    timeline = Tables(spark, tmp_path)["timeline_posts"]
+    assert timeline.schema == TIMELINE_POSTS
+    assert_rows(timeline.select("fetched_at", "quoted_status_id"), [(RUN, None)])
+
+
 def test_a_stopped_step_changes_nothing(spark, store):
     with store.step():
         store.replace("a", pairs(spark, (1, 1)))
@@ -72,6 +84,14 @@ def test_backups_expire_from_the_catalog_but_stay_on_disk(spark, store):
     assert_rows(store.read("a"), [(1, 1)])
 
 
+def test_a_folder_of_which_one_partition_is_in_use_has_not_expired(spark, store):
+    rows = pairs(spark, (1, 1), (2, 2))
+    with store.step():
+        store.attach("b", store.partition(store.stage("a", rows, "k"), "k", 2), rows.drop("k").schema)
+    assert_rows(store.read("b"), [(2,)])
+    assert Store(spark, store.root.replace("file:/", "file:///") + "/").expired_folders() == []
+
+
 @pytest.fixture(params=[0, 1], ids=["folded into the table", "merged with each other"])
 def few_pending_upserts(request, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)

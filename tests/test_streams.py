@@ -59,12 +59,20 @@ def test_a_running_stream_lets_late_replies_correct_their_hour(spark, store, del
         return found(status_id, 9, reply_to_screen_name="ann", created_at=ago(hours))
 
     accounts = frame(spark, "accounts", [account(1, "ann"), account(2, "ann")])
-    replies.follow_hourly_replies(deliver("search_posts", reply(1, 500), reply(2, 0)), accounts, store)
+    replies.follow_hourly_replies(deliver("search_posts", reply(1, 500), reply(2, 0)), store)
     late = deliver("search_posts", reply(1, 500), reply(3, 500))
-    query = replies.follow_hourly_replies(late, accounts, store, every="1 second")
+    query = replies.follow_hourly_replies(late, store, every="1 second")
     query.processAllAvailable()
     query.stop()
-    assert_rows(store.read(replies.HOURLY_REPLIES), [("ann", ago(500, minutes=1), 2), ("ann", ago(minutes=1), 1)])
+    assert_rows(replies.tracked_hours(store, accounts), [("ann", ago(500, minutes=1), 2), ("ann", ago(minutes=1), 1)])
+
+
+def test_hourly_counts_keep_their_state_while_nobody_is_tracked(spark, store, deliver):
+    for status_id in (1, 2):
+        arriving = deliver("search_posts", found(status_id, 9, reply_to_screen_name="ann"))
+        replies.follow_hourly_replies(arriving, store)
+    assert replies.tracked_hours(store, frame(spark, "accounts", [])).isEmpty()
+    assert replies.tracked_hours(store, frame(spark, "accounts", [account(1, "ann")])).first().n_replies == 2
 
 
 def test_marks_count_a_repeated_batch_once(spark, store, deliver):
