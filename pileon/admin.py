@@ -52,6 +52,11 @@ class Commands:
         """Start the log from the CSV logs under a folder."""
         exchange.migrate_logs(live_files(read_files(self.store.spark, folder), file_name), self.store)
 
+    def copy_pruned(self, folder: str, target: str, keep: int | None) -> None:
+        """Copy the CSV logs under a folder to a new one, leaving out their older backups."""
+        keep = self.settings.keep_daily_backups if keep is None else keep
+        exchange.copy_pruned(read_files(self.store.spark, folder), target, keep)
+
     def import_list(self, table: str, path: str) -> None:
         """Use a hand-kept CSV list from now on, in place of the landed table."""
         lookups.replace_lookup(self.tables, self.store, self.settings, table, read_list(self.store.spark, path, table))
@@ -158,6 +163,7 @@ class Commands:
 
 _ARGUMENTS = {
     "migrate_logs": {"folder": {}, "--file-name": {"default": "score-log.csv"}},
+    "copy_pruned": {"folder": {}, "target": {}, "--keep": {"type": int, "help": "backups to keep of each log"}},
     "import_list": {"table": {"choices": ["accounts", "tones", "profiles"]}, "path": {}},
     "backfill": {"--accounts": {"nargs": "+", "metavar": "NAME"}},
     "catch_up": {"days": {"type": int}},

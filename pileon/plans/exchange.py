@@ -14,6 +14,7 @@ from pileon.session import in_parallel, materialize
 from pileon.sources import log_csv
 from pileon.sources.store import Store
 from pileon.sources.tables import conform
+from pileon.sources.text_files import write_files
 
 IMPORT_PROBLEMS = "import_problems"
 DAMAGED_RECORDS = "damaged_records"
@@ -73,3 +74,8 @@ def prune_log_files(store: Store, keep: int) -> DataFrame:
     with store.step():
         store.replace(LOG_FILES, retained_files(files, ranks, keep))
     return ranks
+
+
+def copy_pruned(files: DataFrame, folder: str, keep: int) -> None:
+    """Write CSV logs into a new folder with only the `keep` newest backups of each. The originals are not touched."""
+    write_files(retained_files(files, rank_backups(files), keep), folder)
