@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from pileon.functions.sql import exprs
 from pileon.sources.filesystem import FileSystem
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,7 +49,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new, empty shared folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    if scope := _scope_folder.get():
+        return FileSystem(spark, scope).make_new_folder(scope)
     shared = _shared_folder(spark)
     return FileSystem(spark, shared).make_temporary_folder(shared)
 
@@ -68,16 +72,26 @@ def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame,
 
 
 @contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table is removed after the block, so that a long-running stream leaves no litter."""
-    shared = _shared_folder(spark)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all scratch made in the block when it ends. Yields a `materialize` for results that must last longer."""
+    shared, outside = _shared_folder(spark), copy_context()
     with FileSystem(spark, shared).temporary_folder(shared) as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        entered = _scope_folder.set(folder)
+        try:
+            yield lambda rows: outside.run(materialize, rows)
+        finally:
+            _scope_folder.reset(entered)
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, in a `scratch_scope` of its own, so that a long-running stream leaves no litter."""
+    with scratch_scope(spark):
+        yield materialize(rows)
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(tasks) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

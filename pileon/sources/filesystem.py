@@ -53,10 +53,15 @@ class FileSystem:
         self._hadoop.mkdirs(folder)
         return re.sub("^s3a:", "s3:", folder.toUri().toASCIIString())
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Make a folder with a new random name inside `parent`. Only that folder is removed when the JVM ends."""
+    def make_new_folder(self, parent: str) -> str:
+        """Make a folder with a new random name inside `parent`."""
         folder = f"{parent.rstrip('/')}/pileon-{uuid.uuid4().hex}"
         self._hadoop.mkdirs(self._path(folder))
+        return folder
+
+    def make_temporary_folder(self, parent: str) -> str:
+        """A folder from `make_new_folder`. Only that folder is removed when the JVM ends."""
+        folder = self.make_new_folder(parent)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
