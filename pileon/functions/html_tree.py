@@ -1,0 +1,231 @@
+"""Put the tags and text of a page together as a tree, with the repairs that the HTML standard prescribes.
+
+Covered are implied and ignored tags, misnested formatting, stray content in tables, templates, and SVG and MathML.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+
+from pyspark import cloudpickle
+
+# Ship this module with the tasks, so that executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _names(text: str) -> frozenset[str]:
+    return frozenset(text.split())
+
+
+# The classes of elements in the HTML standard's parsing rules.
+_VOID = _names("area base br col embed hr img input keygen link meta param source track wbr")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_BLOCKS = _HEADINGS | _names(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "header hgroup hr li listing main menu nav ol p plaintext pre search section summary table ul xmp"
+)
+_FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
+_METADATA = _names("base body head html iframe link meta noembed noframes script style template textarea title")
+_SECTIONS, _CELLS = _names("tbody tfoot thead"), _names("td th")
+_TABLE_PARTS = _SECTIONS | _CELLS | _names("caption col colgroup tr")
+_TABLE_FRAME = _SECTIONS | _names("colgroup table tr")
+_SEALED = _CELLS | _names("applet caption marquee object template")
+_FOREIGN_HOSTS = _names("desc foreignobject mi mn mo ms mtext title")
+_LEAVES_FOREIGN = _HEADINGS | _names(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre ruby "
+    "s small span strike strong sub sup table tt u ul var"
+)
+
+
+@dataclass(eq=False)
+class Element:
+    name: str
+    id: str | None = None
+    attributes: str = ""
+    foreign: bool = False
+    parent: Element | None = None
+    children: list[Element | str] = field(default_factory=list)
+    depth: int = -1
+    """Its place among the open elements, or -1 once it is closed."""
+
+    def descendants(self) -> Iterator[Element | str]:
+        """Itself and all that it holds, in order. What a template holds is not part of the page."""
+        waiting: list[Element | str] = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            if isinstance(node, Element) and (node.foreign or node.name != "template"):
+                waiting += reversed(node.children)
+
+    def twin(self) -> Element:
+        return Element(self.name, self.id, self.attributes)
+
+    def labels(self) -> list[str]:
+        """Its name, and the kinds of barrier that it is to end tags from within."""
+        scope = self.name in (_FOREIGN_HOSTS if self.foreign else _SEALED | {"table"})
+        special = scope or not self.foreign and (self.name in _BLOCKS or self.name in _TABLE_PARTS | {"button"})
+        kinds = {"#scope": scope, "#special": special, "#list": special and self.name not in ("address", "div", "p")}
+        named = [f"foreign {self.name}"] if self.foreign else [self.name, "#html"]
+        return named + [kind for kind, applies in kinds.items() if applies]
+
+
+class TreeBuilder:
+    """Call `start`, `end` and `text` in the order of the page.
+
+    The depths of the open elements are kept by label, so finding one takes the same time however deep the page nests.
+    """
+
+    def __init__(self) -> None:
+        self.root = Element("#page", depth=0)
+        self._open = [self.root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._formatting: list[list[Element]] = [[]]
+
+    @property
+    def _in_foreign(self) -> bool:
+        return self._open[-1].foreign and self._open[-1].name not in _FOREIGN_HOSTS
+
+    def text(self, text: str, *, raw: bool = False) -> None:
+        if not raw and not self._in_foreign:
+            self._reopen_formatting()
+        self._place(text)
+
+    def start(self, element: Element, *, self_closing: bool = False) -> None:
+        name = element.name
+        while self._in_foreign and name in _LEAVES_FOREIGN:
+            self._close_from(len(self._open) - 1)
+        element.foreign = self._in_foreign or name in ("svg", "math")
+        if not self._in_foreign:
+            if name not in _TABLE_PARTS:
+                self._end_implied_by(name)
+            elif not self._enter_table(name):
+                return
+        self._place(element)
+        if not (self_closing if element.foreign else name in _VOID):
+            self._push(element)
+        if not element.foreign and name in _FORMATTING:
+            active = self._formatting[-1]
+            alike = [other for other in active if (other.name, other.attributes) == (name, element.attributes)]
+            if len(alike) == 3:
+                active.remove(alike[0])
+            active.append(element)
+
+    def end(self, name: str) -> None:
+        if self._close([f"foreign {name}"], ["#html"]) or name in ("body", "html"):
+            return
+        if name in _FORMATTING and self._active(name):
+            self._end_formatting(name)
+        elif name in _TABLE_PARTS or name in ("table", "template"):
+            self._close([name], [] if name == "template" else ["table", "template"])
+        elif name in _BLOCKS or name in _SEALED or name == "button":
+            narrower = {"p": ["button"], "li": ["ol", "ul"]}.get(name, [])
+            self._close(_HEADINGS if name in _HEADINGS else [name], ["#scope", *narrower])
+        else:
+            self._close([name], ["#special"])
+
+    def _innermost(self, labels: Iterable[str]) -> int:
+        return max((self._depths[label][-1] for label in labels if self._depths[label]), default=0)
+
+    def _push(self, element: Element) -> None:
+        element.depth = len(self._open)
+        self._open.append(element)
+        for label in element.labels():
+            self._depths[label].append(element.depth)
+        if not element.foreign and element.name in _SEALED:
+            self._formatting.append([])
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            element = self._open.pop()
+            element.depth = -1
+            for label in element.labels():
+                self._depths[label].pop()
+            if not element.foreign and element.name in _SEALED:
+                self._formatting.pop()
+
+    def _close(self, labels: Iterable[str], barriers: Iterable[str]) -> bool:
+        """Close the innermost such element, with all inside it, unless a barrier stands in between."""
+        if reached := (depth := self._innermost(labels)) >= max(self._innermost(barriers), 1):
+            self._close_from(depth)
+        return reached
+
+    def _place(self, node: Element | str) -> None:
+        """Add a node to the innermost open element. What does not belong in a table goes before the table."""
+        parent, at = self._open[-1], None
+        belongs = isinstance(node, Element) and node.name in _TABLE_PARTS | {"script", "style", "template"}
+        if parent.name in _TABLE_FRAME and not parent.foreign and not belongs:
+            parent, at = self._open[self._innermost(["table"])].parent, -1
+        parent.children.insert(len(parent.children) if at is None else at, node)
+        if isinstance(node, Element):
+            node.parent = parent
+
+    def _enter(self, element: Element) -> Element:
+        self._place(element)
+        self._push(element)
+        return element
+
+    def _end_implied_by(self, name: str) -> None:
+        if name in ("li", "dd", "dt"):
+            self._close(["li"] if name == "li" else ["dd", "dt"], ["#list"])
+        elif name in ("button", "table"):
+            self._close([name], ["#scope"])
+        elif name in ("a", "nobr") and self._active(name):
+            self._end_formatting(name)
+        if name in _BLOCKS:
+            self._close(["p"], ["#scope", "button"])
+        around = self._open[-1].name
+        if {name, around} <= _HEADINGS or (name in ("option", "optgroup") and around == "option"):
+            self._close_from(len(self._open) - 1)
+        if name not in _BLOCKS and name not in _METADATA:
+            self._reopen_formatting()
+
+    def _enter_table(self, part: str) -> bool:
+        """Close and open whatever makes room for a part of a table. Outside a table there is none."""
+        if (depth := self._innermost(["table"])) <= self._innermost(["template"]):
+            return False
+        for names, implied in [(_SECTIONS, "tbody"), (["tr"], "tr")][: 2 if part in _CELLS else part == "tr"]:
+            if self._innermost(names) <= depth:
+                self._close_from(depth + 1)
+                self._enter(Element(implied))
+            depth = self._innermost(names)
+        self._close_from(depth + 1)
+        return True
+
+    def _active(self, name: str) -> Element | None:
+        return next((element for element in reversed(self._formatting[-1]) if element.name == name), None)
+
+    def _reopen_formatting(self) -> None:
+        """Formatting that was cut off by the end of another element goes on in a twin."""
+        active = self._formatting[-1]
+        first = len(active)
+        while first and active[first - 1].depth < 0:
+            first -= 1
+        active[first:] = [self._enter(element.twin()) for element in active[first:]]
+
+    def _end_formatting(self, name: str) -> None:
+        """Blocks that are still open inside move out, each with a twin around its content; the standard moves eight."""
+        active = self._formatting[-1]
+        for _ in range(8):
+            element = self._active(name)
+            if 0 <= element.depth < self._innermost(["#scope"]):
+                return
+            if not 0 <= element.depth < self._innermost(["#special"]):
+                active.remove(element)
+                self._close_from(element.depth if element.depth > 0 else len(self._open))
+                return
+            inside = self._open[element.depth + 1 :]
+            at = next(at for at, inner in enumerate(inside) if "#special" in inner.labels())
+            block, place = inside[at], active.index(element)
+            self._close_from(element.depth)
+            carried = [self._enter(inner.twin()) for inner in inside[max(at - 3, 0) : at] if inner in active]
+            block.parent.children.remove(block)
+            content, block.children = block.children, []
+            self._enter(block)
+            twin = self._enter(element.twin())
+            for node in content:
+                self._place(node)
+            for inner in inside[at + 1 :]:
+                self._push(inner)
+            active[place:] = [*carried, twin, *(later for later in active[place + 1 :] if later not in inside[:at])]

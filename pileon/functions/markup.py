@@ -2,7 +2,7 @@
 
 Nearly every page is settled in the JVM by `PLAIN_ELEMENT`, which steps over comments, scripts and other tags in
 one linear pass. It accepts only elements that can be read in one way. Pages where it declines (an unclosed or
-misnested element, digits written as entities) go to `element_text`, the only Python that touches a page.
+misnested element, a template, digits written as entities) go to `element_text`, the only Python that touches a page.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from html import unescape
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from pileon.functions.html_tree import Element, TreeBuilder
+
 # Ship this module with the tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,17 +32,23 @@ _COMMENT_REST = r"!--(?>-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|(?:[!?]|/(?![A-Za-
 
 # Elements whose content is text, never markup.
 _RAW_TEXT = "script|style|title|textarea|xmp|iframe|noembed|noframes"
+# Elements inside which the usual rules do not hold, and the parts of a plain SVG icon, which can be stepped over.
+_OWN_RULES = "math|plaintext|svg|template"
+_SHAPES = "circle|defs|ellipse|g|line|path|polygon|polyline|rect|use"
 
 # Everything before the first tag that has the wanted id (group 1), or an id with an entity that might decode to it.
 _ID_IS = rf"(?i:id){_SPACE}={_SPACE}"
 _WANTED = r"""(?:"\1"|'\1'|\1(?![^\t\n\f\r >]))"""
 _ENCODED = r"""(?:"[^"&]*+|'[^'&]*+|[^"'\t\n\f\r >&]*+)&"""
 _OTHER_TAG_REST = rf"(?:>|(?:{_GAP}(?!{_ID_IS}(?:{_WANTED}|{_ENCODED})){_ATTRIBUTE})*+{_GAP}>)"
+_SHAPE = rf"</?(?i:{_SHAPES}){_NAME_ENDS}{_OTHER_TAG_REST}"
 _OTHER_MARKUP = "|".join(
     [
         rf"/{_TAG_NAME}{_TAG_REST}",
         rf"(?<raw>(?i:{_RAW_TEXT})){_NAME_ENDS}{_OTHER_TAG_REST}(?:[^<]++|<(?!/(?i:\k<raw>){_NAME_ENDS}))*+",
-        rf"{_TAG_NAME}{_OTHER_TAG_REST}",
+        rf"(?!(?i:{_OWN_RULES}|table){_NAME_ENDS}){_TAG_NAME}{_OTHER_TAG_REST}",
+        rf"(?i:table){_NAME_ENDS}{_OTHER_TAG_REST}(?<table>)",
+        rf"(?i:svg){_NAME_ENDS}{_OTHER_TAG_REST}(?:[^<]++|{_SHAPE})*+</(?i:svg)>",
         _COMMENT_REST,
         r"(?![A-Za-z/])",
     ]
@@ -57,10 +65,12 @@ _PLAIN = (
     rf"(?:{_GAP}(?!(?i:id)[\t\n\f\r />=]){_ATTRIBUTE})*+{_GAP}{_ID_IS}{_WANTED}{_TAG_REST}"
     rf"(?:{_PLAIN_TEXT}|{_PLAIN_CHILD})*+</(?i:\k<tag>)>"
 )
+# Stray content of a table is moved before it, so after a table a second element with the id might come first.
+_NOT_OVERTAKEN = r"(?!\k<table>(?s:.*?)\1)"
 
-PLAIN_ELEMENT = rf"\A([^ ]++) {_PASSED_OVER}({_PLAIN}|<|)"
+PLAIN_ELEMENT = rf"\A([^ ]++) {_PASSED_OVER}({_PLAIN}{_NOT_OVERTAKEN}|<|)"
 """Matches `<wanted id> <page>`. Group `PLAIN_ELEMENT_GROUP` is the element, `IRREGULAR`, or empty if it is absent."""
-PLAIN_ELEMENT_GROUP = 3
+PLAIN_ELEMENT_GROUP = 4
 IRREGULAR = "<"
 NOT_A_DIGIT = rf"</?{_TAG_NAME}{_TAG_REST}|&[^;]*+;|[^0-9<&]++"
 """Everything in a plain element but the digits of its text."""
@@ -70,36 +80,7 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _NAMED_VALUE = re.compile(rf"({_ATTRIBUTE_NAME})(?:{_SPACE}={_SPACE}({_VALUE}))?+")
-
-# From the HTML standard: elements without content, block elements, and start tags that end an open element.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = set(
-    "address article aside blockquote dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
-    "li main nav ol p pre section table ul".split()
-)
-_CONTAINERS = _BLOCKS | {"button", "tbody", "td", "tfoot", "th", "thead", "tr"}
-_ENDS_SIBLING = {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}} | {
-    name: {name} for name in ("a", "button", "li", "option", "tr")
-}
-# Browsers do not nest elements deeper than this either. It keeps a page of unclosed tags from taking quadratic time.
-_DEEPEST_NESTING = 512
-
-
-def _close(open_tags: list[str], names: set[str], barriers: set[str]) -> None:
-    """Close the innermost open element in `names`, with all inside it, unless a barrier stands in between."""
-    for depth in reversed(range(len(open_tags))[-_DEEPEST_NESTING:]):
-        if open_tags[depth] in names:
-            del open_tags[depth:]
-            return
-        if open_tags[depth] in barriers:
-            return
-
-
-def _close_implied_by(open_tags: list[str], starting: str) -> None:
-    if starting in _BLOCKS:
-        _close(open_tags, {"p"}, {"button", "table"})
-    if starting in _ENDS_SIBLING:
-        _close(open_tags, _ENDS_SIBLING[starting], {"dl", "ol", "table", "ul"})
+_SELF_CLOSING = re.compile(rf"(?:{_GAP}{_ATTRIBUTE})*+[\t\n\f\r /]*/>")
 
 
 def _decode(text: str) -> str:
@@ -112,37 +93,31 @@ def _id_of(attributes: str) -> str | None:
     return value and _decode(value[1:-1] if value[0] in "\"'" else value)
 
 
-def element_text(page: str, wanted_id: str) -> str | None:
-    """The decoded text of the first element with this id, descendants included; None if there is no such element."""
-    open_tags, text, depth, position = [], [], None, 0
+def _parse(page: str) -> Element:
+    tree, position = TreeBuilder(), 0
     while position < len(page):
         token = _TOKEN.match(page, position)
-        position = token.end()
-        if token["text"] and depth is not None:
-            text.append(_decode(token["text"]))
-        if not token["rest"]:
-            continue
-        name = token["name"].lower()
-        if not token["end"]:
-            _close_implied_by(open_tags, name)
-        elif name not in ("body", "html"):
-            _close(open_tags, {name}, {"table"} if name in _CONTAINERS else _CONTAINERS)
-        if depth is not None and len(open_tags) <= depth:
-            break
-        if token["end"]:
-            continue
-        if depth is None and _id_of(token["rest"]) == wanted_id:
-            if name in _VOID:
-                return ""
-            depth = len(open_tags)
-        if name not in _VOID:
-            open_tags.append(name)
-        if re.fullmatch(_RAW_TEXT, name):
-            content = re.compile(rf"(?:[^<]++|<(?!/{name}{_NAME_ENDS}))*+", re.IGNORECASE).match(page, position)
-            position = content.end()
-            if depth is not None:
-                text.append(_decode(content[0]) if name in ("title", "textarea") else content[0])
-    return None if depth is None else "".join(text)
+        position, name, rest = token.end(), (token["name"] or "").lower(), token["rest"]
+        if token["text"]:
+            tree.text(_decode(token["text"]))
+        elif rest and token["end"]:
+            tree.end(name)
+        elif rest:
+            tree.start(element := Element(name, _id_of(rest), rest), self_closing=bool(_SELF_CLOSING.fullmatch(rest)))
+            if not element.foreign and re.fullmatch(f"{_RAW_TEXT}|plaintext", name):
+                until_end = "(?s).*" if name == "plaintext" else rf"(?i)(?:[^<]++|<(?!/{name}{_NAME_ENDS}))*+"
+                content = re.compile(until_end).match(page, position)
+                position = content.end()
+                tree.text(_decode(content[0]) if name in ("title", "textarea") else content[0], raw=True)
+    return tree.root
+
+
+def element_text(page: str, wanted_id: str) -> str | None:
+    """The decoded text of the first element with this id, descendants included; None if there is no such element."""
+    for node in _parse(page).descendants():
+        if isinstance(node, Element) and node.id == wanted_id:
+            return "".join(part for part in node.descendants() if isinstance(part, str))
+    return None
 
 
 def element_digits(pages: pa.Array, wanted_ids: pa.Array) -> pa.Array:

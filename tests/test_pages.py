@@ -38,6 +38,24 @@ READINGS = [
     ('<ul><li id="ID">1<ul><li>2</ul><li>9</ul>', 12),
     ('<table><tr><td id="ID">7<td>9</table>', 7),
     ('<body><span id="ID">7</body>', 7),
+    ('<div id="ID">7' + "<span>" * 30_000 + "</u>" * 30_000 + "</div>9", 7),
+    ("<template><span id=ID>9</span></template><span id=ID>7</span>", 7),
+    ("<div id=ID>7<template></div>9</template></div>", 7),
+    ("<b id=ID>1<div>2</b>3</div>4", 1),
+    ("<b>9<p id=ID>1</b>2</p>9", 12),
+    ("<p><b>9<i id=ID>1</b>2</i>", 1),
+    ("<p><b>9</p><span id=ID>7</b>9</span>", 7),
+    ("<a id=ID>7<a>9</a></a>", 7),
+    ("<h1 id=ID>7</h2>9", 7),
+    ("<table id=ID>5<tr><td>7</td></tr></table>", 7),
+    ("<div id=ID><table><td>2</td>1</table>3</div>", 123),
+    ("<table><td><b id=ID>9</b></td><b id=ID>7</b></table>", 7),
+    ("<td id=ID>9</td>", "no_element"),
+    ('<svg><g id="ID"/><text>9</text></svg>', "no_digits"),
+    ("<svg><a id=ID>7<b>9</b></a></svg>", 7),
+    ("<svg><style/></svg><b id=ID>7</b>", 7),
+    ('<svg><path d="M0 9"/></svg><b id=ID>7</b>', 7),
+    ("<plaintext><b id=ID>9</b>", "no_element"),
     ('<!-- <b id="ID">9</b> --><b id="ID">7</b>', 7),
     ('<!--><b id="ID">7</b><!-- -->', 7),
     ('<!-- <b id="ID">9</b>', "no_element"),
@@ -85,6 +103,8 @@ def test_the_pattern_never_disagrees_with_the_full_reader(spark):
         *("<span>", "</span>", "</span>", "<b>", "</b>", "</B >", "<div>", "</div>", "<p>", "</p>", "<br>") * 2,
         *("1", "2", "3 x", "&#52;", "&#160;", "&amp;", "&nope5;", "&", "<", ">", '"', "'", "/", "=", "<a b="),
         *("<!--", "-->", "--!>", "<!x", "</", "<?", "<script>", "</script>", "<title id=ID>", "</title>"),
+        *("<table>", "<tr>", "<td>", "</td>", "</table>", "<template>", "</template>", "<svg>", "<g/>", "</svg>"),
+        *("<a id=ID>8</a>", "<a>", "</a>", "<i>", "</i>", "<li>", "<h1>", "</h2>", "<button>"),
         *('<span id="ID">4</span>', "<div id=ID><b>5</b>6</div>") * 2,
     ]
     rng = random.Random(0)
