@@ -30,6 +30,15 @@ def rounded_quotient(numerator: str, denominator: str, decimals: int) -> str:
     return f"coalesce({steps} / {scale}D, {divide(numerator, denominator)})"
 
 
+def _large_whole_number(size: str) -> str:
+    """All digits of a finite double that is too large for a bigint: its leading bits, doubled in groups of digits."""
+    doublings, group = f"(int(log2({size})) - 58)", 10**18
+    leading = f"array_append(array_repeat(0L, 17), bigint({size} / pow(2, {doublings})))"
+    doubled = f"transform(groups, (x, at) -> 2 * x % {group} + 2 * coalesce(get(groups, at + 1), 0) DIV {group})"
+    groups = f"aggregate(sequence(1, {doublings}), {leading}, (groups, step) -> {doubled})"
+    return f"ltrim('0', array_join(transform({groups}, x -> lpad(string(x), 18, '0')), ''))"
+
+
 def fixed_decimals(value: str, decimals: int) -> str:
     """Print a double with 1 to 6 decimals, rounding its exact binary value half to even. Infinity prints `Inf`.
 
@@ -50,5 +59,6 @@ def fixed_decimals(value: str, decimals: int) -> str:
         if({value} < 0 OR ({value} = 0 AND string({value}) LIKE '-%'), '-', ''),
         CASE WHEN {size} < 9E18 THEN
                  concat(floor({size}) + {steps} DIV {scale}, '.', lpad(string({steps} % {scale}), {decimals}, '0'))
-             WHEN {size} >= 9E18 THEN replace(format_string('%.{decimals}f', {size}), 'Infinity', 'Inf')
+             WHEN {is_finite(value)} THEN concat({_large_whole_number(size)}, '.{"0" * decimals}')
+             ELSE replace(string({size}), 'Infinity', 'Inf')
         END)"""

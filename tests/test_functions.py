@@ -38,7 +38,8 @@ def test_printed_decimals_equal_pythons(spark, decimals):
     rng = random.Random(0)
     ties = [n / 2000 for n in range(4000)] + [n / 16 + 2**40 for n in range(16)]
     near_ties = [math.nextafter(tie, side) for tie in ties for side in (0, INF)]
-    others = [rng.uniform(0, 10 ** rng.randint(-8, 18)) for _ in range(2000)] + [5e-324, 1e19, INF]
+    others = [rng.uniform(0, 10 ** rng.randint(-8, 18)) for _ in range(2000)] + [5e-324, 9e18, 1e19, INF]
+    others += [math.ldexp(size, power) for power in (63, 64, 70, 71, 500, 1023) for size in (1, 1.1, 2 - 2**-52)]
     values = [sign * value for value in ties + near_ties + others for sign in (1, -1)]
     wanted = [f"{value:.{decimals}f}".replace("inf", "Inf") for value in values]
     assert evaluate(spark, numbers.fixed_decimals("x", decimals), x=values) == wanted
