@@ -27,7 +27,6 @@ _RIDGE = 1.0
 _ACCOUNT_PRIOR_POSTS = 0.5
 _WORD_PRIOR_POSTS = 20
 _MIN_WORD_EVIDENCE = 3.0
-_VOCABULARY_SIZE = 500
 
 _IS_TRAINING = "split_name = 'train'"
 
@@ -88,22 +87,23 @@ def _with_account_effects(posts: DataFrame) -> DataFrame:
     return assign(joined, fit="fit + coalesce(effect, 0)").drop("effect")
 
 
-def _fit_words(training: DataFrame) -> str:
-    """An expression for the summed effect of a post's words, over the words whose effect stands out from noise."""
-    effects = (
+def _word_effects(training: DataFrame) -> DataFrame:
+    """The `effect` of every `word` whose effect stands out from noise."""
+    return (
         training.selectExpr("y - fit AS error", "explode(words) AS word")
         .groupBy("word")
         .agg(*exprs(f"{stable_sum('error')} / (count(*) + {_WORD_PRIOR_POSTS}) AS effect", "count(*) AS n"))
-        .selectExpr("word", "effect", "abs(effect) * sqrt(n) AS evidence")
-        .where(f"evidence >= {_MIN_WORD_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "word")
-        .take(_VOCABULARY_SIZE)
+        .where(f"abs(effect) * sqrt(n) >= {_MIN_WORD_EVIDENCE}")
+        .drop("n")
     )
-    if not effects:
-        return "0D"
-    known = ", ".join(literal(row.word) for row in effects)
-    effect_of = ", ".join(f"{literal(row.word)}, {literal(row.effect)}" for row in effects)
-    return f"aggregate(words, 0D, (total, word) -> if(word IN ({known}), total + map({effect_of})[word], total))"
+
+
+def _with_word_effects(posts: DataFrame, effects: DataFrame) -> DataFrame:
+    """Move `fit` by the effects of the post's words. Words without an effect are not shuffled."""
+    words = posts.selectExpr("status_id", "explode(words) AS word")
+    telling = join_lookup(words, effects, "word", spread_by="status_id", few_match=True)
+    sums = materialize(telling.groupBy("status_id").agg(F.expr(f"{stable_sum('effect')} AS effect")))
+    return assign(posts.join(sums, "status_id", "left"), fit="fit + coalesce(effect, 0)").drop("effect")
 
 
 def estimate_replies(log: DataFrame, profiles: DataFrame) -> Predictions:
@@ -113,8 +113,9 @@ def estimate_replies(log: DataFrame, profiles: DataFrame) -> Predictions:
     """
     posts = materialize(_examples(log, profiles))
     line, mean = _fit_regression(posts.where(_IS_TRAINING))
-    words = _fit_words(_with_account_effects(assign(posts, fit=line)).where(_IS_TRAINING))
-    fitted = _with_account_effects(assign(posts, fit=f"{line} + {words}")).where(f"NOT {_IS_TRAINING}")
+    on_line = assign(posts, fit=line)
+    effects = _word_effects(_with_account_effects(on_line).where(_IS_TRAINING))
+    fitted = _with_account_effects(_with_word_effects(on_line, effects)).where(f"NOT {_IS_TRAINING}")
     within_int = "least(greatest(fit, 0), ln(2147483648)) AS fit"
     fitted = materialize(fitted.selectExpr("status_id", "screen_name", "split_name", "y", within_int))
     errors = (f"sqrt(avg(pow(y - {guess}, 2)))" for guess in ("fit", literal(mean)))

@@ -17,7 +17,7 @@ from pileon.models.reply_counts import estimate_replies
 from pileon.queries import analysis, analysis_sql, replies, replies_sql
 from pileon.sources.tables import Tables
 from tests.comparing import assert_matches_sql, assert_rows, data_dir, rows_of, run_sql
-from tests.rows import INF, NAN, RUN, account, ago, found, frame, read_landed
+from tests.rows import INF, NAN, RUN, account, ago, found, frame, logged, read_landed
 
 
 def test_quantiles_stand_within_one_percent_of_their_place(spark):
@@ -156,6 +156,14 @@ def test_reply_estimates_beat_the_baseline_on_held_out_posts(spark):
     assert error <= 0.35 * baseline
 
 
+def test_reply_estimates_use_every_telling_word(spark):
+    # A thousand made-up words, of which every other one draws replies.
+    words = ["".join(chr(ord("a") + int(digit)) for digit in f"{number:03d}") for number in range(1000)]
+    log = [logged(n, created_at=RUN, text=words[n // 30], reply_count=400 * (n // 30 % 2)) for n in range(30_000)]
+    rows = estimate_replies(frame(spark, "score_log", log), frame(spark, "profiles", [])).rows.collect()
+    assert all(row.predicted_replies > 60 if row.status_id // 30 % 2 else row.predicted_replies < 6 for row in rows)
+
+
 def test_reply_estimates_are_finite_repeatable_and_blind_to_held_out_answers(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     hidden = tables["score_log"].selectExpr(
