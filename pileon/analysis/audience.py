@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pileon.functions.engagement import IS_REPLY
 from pileon.functions.sql import exprs
 from pileon.functions.times import utc_date
+from pileon.operators.joins import sieve
 
 _SKETCH_BITS = 14
 _LANES = 128
@@ -21,14 +22,14 @@ def distinct_repliers(search: DataFrame, accounts: DataFrame) -> DataFrame:
     tasks and then by period, so the results are read once and no task receives all sketches of a hot account.
     """
     listed = accounts.selectExpr("screen_name AS account").distinct()
+    replies = search.where("NOT is_retweet AND reply_to_screen_name IS NOT NULL").selectExpr(
+        "reply_to_screen_name AS account",
+        f"trunc({utc_date('created_at')}, 'month') AS month",
+        f"spark_partition_id() % {_LANES} AS lane",
+        "user_id",
+    )
     return (
-        search.where("NOT is_retweet AND reply_to_screen_name IS NOT NULL")
-        .selectExpr(
-            "reply_to_screen_name AS account",
-            f"trunc({utc_date('created_at')}, 'month') AS month",
-            f"spark_partition_id() % {_LANES} AS lane",
-            "user_id",
-        )
+        sieve(replies, listed, ["account"])
         .groupBy("account", "month", "lane")
         .agg(*exprs("count(*) AS n_rows", f"theta_sketch_agg(user_id, {_SKETCH_BITS}) AS people"))
         .selectExpr("*", "explode(array(left(string(month), 7), 'all')) AS period_label")

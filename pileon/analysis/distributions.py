@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pileon.functions.numbers import is_finite
 from pileon.functions.sql import exprs, literal
 from pileon.functions.times import MICROS_PER_HOUR
-from pileon.operators.ordering import number_rows
+from pileon.operators.ordering import values_at
+from pileon.session import materialize
 
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
@@ -51,11 +52,10 @@ def ratio_quantiles(log: DataFrame, percents: Sequence[int], rank_error: float =
     )
 
 
-def _interquartile_range(ranked: DataFrame, n: int) -> float:
+def _interquartile_range(times: DataFrame, n: int, start: int, end: int) -> float:
     """Exact, with linear interpolation, from the four values around the quartiles."""
     (low, low_part), (high, high_part) = (divmod(quarter * (n - 1) + 4, 4) for quarter in (1, 3))
-    around = ranked.where(f"place IN ({low}, {low + 1}, {high}, {high + 1})")
-    value = dict(around.selectExpr("place", "micros").collect())
+    value = values_at(times, "micros", [low, low + 1, high, high + 1], start, end)
     rises = (value[high + 1] - value[high]) * high_part - (value[low + 1] - value[low]) * low_part
     return value[high] - value[low] + rises / 4
 
@@ -66,18 +66,17 @@ def time_density(posts: DataFrame, points: int = 512) -> DataFrame:
     Posts are pooled in cells far narrower than the kernel, and a cell adds only to the points within the kernel's
     reach. The cost of smoothing thus does not grow with the posts, and the error stays well under 1% of the peak.
     """
-    times = posts.selectExpr("unix_micros(created_at) AS micros", "status_id")
-    ranked = number_rows(times, times.columns, "place")
-    n, start, end, deviation = ranked.selectExpr("count(*)", "min(micros)", "max(micros)", "stddev(micros)").first()
+    times = materialize(posts.selectExpr("unix_micros(created_at) AS micros"))
+    n, start, end, deviation = times.selectExpr("count(*)", "min(micros)", "max(micros)", "stddev(micros)").first()
     if start == end:
-        return ranked.limit(0).selectExpr("0 AS point_no", "0D AS hours_from_start", "0D AS density")
-    spread = min(deviation, _interquartile_range(ranked, n) / 1.34) or deviation
+        return times.limit(0).selectExpr("0 AS point_no", "0D AS hours_from_start", "0D AS density")
+    spread = min(deviation, _interquartile_range(times, n, start, end) / 1.34) or deviation
     bandwidth = 0.9 * spread * n**-0.2
     # Positions are measured in bandwidths from here on.
     step = literal((end - start) / (points - 1) / bandwidth)
     scale = literal(MICROS_PER_HOUR / (n * bandwidth * math.sqrt(2 * math.pi)))
     contributions = (
-        ranked.selectExpr(f"(micros - {start}L) / {literal(bandwidth)} AS position")
+        times.selectExpr(f"(micros - {start}L) / {literal(bandwidth)} AS position")
         .groupBy(F.expr(f"floor(position * {_CELLS_PER_BANDWIDTH})"))
         .agg(*exprs("count(*) AS n", "avg(position) AS centre"))
         .selectExpr(

@@ -17,6 +17,8 @@ from pileon.session import materialize
 
 Order = Sequence[Column | str]
 
+_HISTOGRAM_CELLS = 2048
+
 
 def _in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Tag each row with its `_block` and an `_id` that counts up within the block.
@@ -38,6 +40,28 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return blocks.selectExpr(*rows.columns, f"_id + array({by_block})[_block] AS {name}")
 
 
+def values_at(rows: DataFrame, column: str, places: Sequence[int], least: int, greatest: int) -> dict[int, int]:
+    """The values that would stand at some `places`, from 1, if an integer column were sorted. Nothing is sorted.
+
+    Each pass counts the values in equal cells and goes on in the cells that hold the places.
+    """
+    # For each place: the range that holds it, and how many values lie below that range.
+    known = dict.fromkeys(places, (least, greatest, 0))
+    while unsettled := {(low, high, below) for low, high, below in known.values() if low < high}:
+        cells = [
+            f"WHEN {column} BETWEEN {low}L AND {high}L "
+            f"THEN {column} - ({column} - {low}L) % {(high - low) // _HISTOGRAM_CELLS + 1}"
+            for low, high, _ in unsettled
+        ]
+        in_cells = rows.selectExpr(column, f"CASE {' '.join(cells)} END AS cell").where("cell IS NOT NULL")
+        counts = sorted(in_cells.groupBy("cell").agg(*exprs(f"min({column})", f"max({column})", "count(*)")).collect())
+        for low, high, below in unsettled:
+            for _, first, last, n in (row for row in counts if low <= row.cell <= high):
+                known |= {place: (first, last, below) for place in known if below < place <= below + n}
+                below += n
+    return {place: value for place, (value, _, _) in known.items()}
+
+
 def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Order, *, rank: str, size: str) -> DataFrame:
     """Add each row's `rank` from 1 within its group, and the group's `size`. `order` must leave no ties."""
     blocks = _in_blocks(rows, [*group, *order])

@@ -13,7 +13,7 @@ from pileon.functions.sql import assign, exprs
 from pileon.functions.text import fold_case, name_words
 from pileon.functions.times import MICROS_PER_HOUR, micros_between
 from pileon.operators.accounts import tracked_names
-from pileon.operators.joins import join_lookup, key_sample
+from pileon.operators.joins import join_lookup, key_sample, sieve, small_or_written
 from pileon.operators.pages import latest_counters
 from pileon.operators.picking import latest_version
 from pileon.operators.timeline import newest_posts
@@ -52,17 +52,21 @@ def spot_check(timeline: DataFrame, search: DataFrame, place: int = 2) -> DataFr
 def mentions(accounts: DataFrame, timeline: DataFrame, search: DataFrame) -> DataFrame:
     """The posts that answer or name each tracked account, since its earliest pulled post.
 
-    Posts are cut into words and joined to the names on equality, so no post is compared with every account.
+    Posts are cut into words and joined to the names on equality, so no post is compared with every account. That
+    happens where they are scanned, and hits in outdated fetches are dropped afterwards, so no text is shuffled.
     """
     since = timeline.groupBy("screen_name").agg(F.expr("min(status_id) AS since_id"))
     # Were the name nullable, the join would have it folded for every timeline row just to test it for null.
     wanted = since.join(tracked_names(accounts), "screen_name").selectExpr(
         "screen_name AS account", f"coalesce({fold_case('screen_name')}, '') AS name", "since_id"
     )
-    named, sample = _names_in(latest_version(search)), _names_in(key_sample(search))
+    wanted = small_or_written(wanted)
+    named = sieve(_names_in(search), wanted, ["name"]).distinct()
+    last_fetches = search.groupBy("status_id").agg(F.expr("max(fetched_at) AS fetched_at"))
     return (
-        join_lookup(named, wanted, "name", spread_by="status_id", few_match=True, sample=sample)
+        join_lookup(named, wanted, "name", spread_by="status_id", sample=_names_in(key_sample(search)))
         .where("status_id > since_id")
+        .join(last_fetches, ["status_id", "fetched_at"], "left_semi")
         .selectExpr("account", "status_id", "created_at", "by_reply", "by_text")
     )
 
@@ -74,7 +78,8 @@ def _names_in(posts: DataFrame) -> DataFrame:
         .selectExpr("*", f"{fold_case('reply_to_screen_name')} AS answered", f"{name_words('text')} AS words")
         .selectExpr("*", "size(words) AS n_words")
         .selectExpr("*", "posexplode(array_union(words, array(answered))) AS (position, name)")
-        .selectExpr("status_id", "created_at", "name", "name <=> answered AS by_reply", "position < n_words AS by_text")
+        .selectExpr("*", "name <=> answered AS by_reply", "position < n_words AS by_text")
+        .selectExpr("status_id", "fetched_at", "created_at", "name", "by_reply", "by_text")
     )
 
 
