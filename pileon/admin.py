@@ -16,6 +16,7 @@ from pileon.operators.backups import live_files
 from pileon.operators.timeline import Direction
 from pileon.plans import exchange, lookups, repair, stored_log
 from pileon.plans.catch_up import catch_up
+from pileon.plans.daily import redo_day
 from pileon.plans.posting import plan_retweet_cleanup
 from pileon.plans.profiling import profile_log
 from pileon.plans.scoring import score_accounts, score_timeline
@@ -29,7 +30,7 @@ from pileon.streaming.maturity import follow_maturing_posts, release_due
 from pileon.streaming.outcomes import follow_outcomes
 from pileon.streaming.replies import follow_hourly_replies, follow_reply_counts
 from pileon.streaming.runner import read_stream
-from pileon.streaming.scoring import follow_scores
+from pileon.streaming.scoring import follow_scores, release_matured
 
 
 @dataclass
@@ -53,9 +54,13 @@ class Commands:
         exchange.migrate_logs(live_files(read_files(self.store.spark, folder), file_name), self.store)
 
     def copy_pruned(self, folder: str, target: str, keep: int | None) -> None:
-        """Copy the CSV logs under a folder to a new one, leaving out their older backups."""
+        """Copy all files under a folder to a new one, leaving out the older backups of CSV logs."""
         keep = self.settings.keep_daily_backups if keep is None else keep
-        exchange.copy_pruned(read_files(self.store.spark, folder), target, keep)
+        exchange.copy_pruned(read_files(self.store.spark, folder, ending=""), target, keep)
+
+    def recover_records(self, folder: str) -> None:
+        """Store the records that the CSV logs under a folder have lost and their backups still hold."""
+        exchange.recover_records(read_files(self.store.spark, folder), self.store)
 
     def import_list(self, table: str, path: str) -> None:
         """Use a hand-kept CSV list from now on, in place of the landed table."""
@@ -90,7 +95,8 @@ class Commands:
             case "reply-counts":
                 query = follow_reply_counts(arriving("search_posts"), store, every)
             case "hourly-replies":
-                query = follow_hourly_replies(arriving("search_posts"), store, every)
+                accounts = lookups.current_lookup(self.tables, store, "accounts")
+                query = follow_hourly_replies(arriving("search_posts"), accounts, store, every)
             case "marks":
                 query = follow_account_marks(arriving("score_log"), store, every)
             case _:
@@ -98,6 +104,8 @@ class Commands:
         query.awaitTermination()
         if job == "maturity":
             release_due(store, settings)
+        elif job == "scores":
+            release_matured(store, settings)
 
     def resync(self) -> None:
         """Repair the log's outcomes from the bot's own timeline."""
@@ -107,6 +115,10 @@ class Commands:
         """Merge the landed outcome updates into the log."""
         repair.merge_updates(self.tables["outcome_updates"], self.store, self.settings)
 
+    def merge_renamed(self) -> None:
+        """Move each renamed user's history under their current name."""
+        repair.merge_renamed(self.store, self.settings)
+
     def keep_most_replies(self) -> None:
         """Keep only those scorings of each post that saw the most replies."""
         repair.drop_lower_scorings(self.store, self.settings)
@@ -152,6 +164,14 @@ class Commands:
         """List the log's backups, oldest first."""
         print(*self.store.backups(stored_log.LOG), sep="\n")
 
+    def hold_backup(self, name: str) -> None:
+        """Take a backup of the log that stays until it has been restored, and print its full name."""
+        print(stored_log.save_log(self.store, name, held=True))
+
+    def redo_day(self, backup: str) -> None:
+        """Go back to a backup, then score and post again at the given run time."""
+        redo_day(self.store.spark, self.settings, backup)
+
     def restore(self, backup: str) -> None:
         """Go back to a backup of the log."""
         stored_log.restore_log(self.store, backup)
@@ -174,6 +194,9 @@ _ARGUMENTS = {
     "drop_repeats": {"--unit": {"choices": TIME_UNITS, "default": "hour"}, "--ignore": {"metavar": "PATTERN"}},
     "export": {"--mode": {"choices": ["overwrite", "append"], "default": "overwrite"}},
     "show": {"table": {}},
+    "recover_records": {"folder": {}},
+    "hold_backup": {"name": {}},
+    "redo_day": {"backup": {}},
     "restore": {"backup": {}},
 }
 

@@ -65,6 +65,7 @@ class Settings:
     first_load_posts: int = 100
     stamp_resolution_minutes: int = 1
     skip_logged_posts: bool = False
+    report_names: bool = False
     cache_timelines: bool = False
     cache_buckets: int = 8
 

@@ -13,11 +13,15 @@ _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?"
 
 
+def is_short(n_bytes: str, n_records: int) -> str:
+    """Whether a file of that size is too short to be worth cutting into `pieces`."""
+    return f"({n_bytes} <= {n_records * _SHORT_RECORD_BYTES})"
+
+
 def pieces(text: str, n_records: int) -> str:
-    """A file cut between records into texts of `n_records` each. One that is too short for that stays whole."""
+    """A file cut between records into texts of `n_records` each. An empty one is one empty piece."""
     piece = literal(f"(?:{_RECORD}){{1,{n_records}}}+")
-    is_short = f"octet_length({text}) <= {n_records * _SHORT_RECORD_BYTES}"
-    return f"if({is_short}, array({text}), regexp_extract_all({text}, {piece}, 0))"
+    return f"if({text} = '', array(''), regexp_extract_all({text}, {piece}, 0))"
 
 
 def records(text: str) -> str:

@@ -10,7 +10,6 @@ from pileon.functions.messages import greeting
 from pileon.functions.sql import assign, exprs
 from pileon.functions.text import post_url
 from pileon.operators.log import as_read
-from pileon.operators.picking import best_row
 from pileon.operators.timeline import newest_posts
 
 
@@ -68,8 +67,12 @@ def own_activity(own_posts: DataFrame, own_favorites: DataFrame) -> DataFrame:
 
 def newest_favorites(own_favorites: DataFrame, n: int) -> DataFrame:
     """The `n` newest posts that each bot marked as favorite. Counts only grow, so a repeat's highest ones are kept."""
-    freshest = f"struct(favorite_count, retweet_count, {', '.join(own_favorites.columns)})"
-    return newest_posts(best_row(own_favorites, ["favorited_by", "status_id"], freshest), n, "favorited_by")
+    key, counts = ["favorited_by", "status_id"], ["favorite_count", "retweet_count"]
+    others = [name for name in own_favorites.columns if name not in key + counts]
+    freshest = f"max(struct({', '.join(counts + others)}))"
+    values = [*(f"max({name}) AS {name}" for name in counts), *(f"{freshest}.{name} AS {name}" for name in others)]
+    once = own_favorites.groupBy(key).agg(*exprs(*values))
+    return newest_posts(once.select(own_favorites.columns), n, "favorited_by")
 
 
 def retweets_to_delete(activity: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pileon.functions.messages import OPENING_WORD
-from pileon.functions.sql import assign
+from pileon.functions.sql import assign, exprs
 from pileon.functions.text import fingerprint
-from pileon.operators.joins import join_lookup, sieve
+from pileon.operators.joins import join_lookup, key_sample, sieve
 from pileon.operators.log import value_as_read
 from pileon.operators.picking import best_row
 from pileon.schemas import BASE_COLUMNS
@@ -25,9 +25,14 @@ def announcements(own_posts: DataFrame) -> DataFrame:
     return own_posts.where(IS_ANNOUNCEMENT).distinct()
 
 
-def match_announcements(log: DataFrame, own_posts: DataFrame) -> DataFrame:
+def quoted_ids(own_posts: DataFrame) -> DataFrame:
+    return own_posts.where(IS_ANNOUNCEMENT).selectExpr("quoted_status_id AS status_id")
+
+
+def match_announcements(log: DataFrame, quoted_rows: DataFrame, own_posts: DataFrame) -> DataFrame:
     """One row per announced scoring (a log row's base columns) with the latest message that quotes its post.
 
+    `quoted_rows` is a part of the log that holds all rows of the `quoted_ids`.
     Among log rows with the same text, only the one logged first can be matched.
     """
     quoting = own_posts.where(IS_ANNOUNCEMENT).selectExpr(
@@ -37,29 +42,43 @@ def match_announcements(log: DataFrame, own_posts: DataFrame) -> DataFrame:
         "created_at AS sent_at",
     )
     latest = best_row(quoting, _POST, "message_id")
-    scorings = assign(log, **_COMPARED).selectExpr("log_seq", *_SCORING)
-    quoted = join_lookup(scorings, latest, _POST, spread_by="log_seq", few_match=True)
-    rivals = sieve(scorings, quoted, ["text_as_read"])
+    scorings = assign(quoted_rows, **_COMPARED).selectExpr("log_seq", *_SCORING)
+    quoted = join_lookup(scorings, latest, _POST, spread_by="log_seq")
+    rivals = sieve(assign(log, **_COMPARED), quoted, ["text_as_read"])
     firsts = rivals.groupBy(F.expr(fingerprint("text_as_read"))).agg(F.expr("min(log_seq) AS log_seq"))
     return quoted.join(firsts, "log_seq", "left_semi").drop("log_seq")
 
 
 def record_announcements(log: DataFrame, matches: DataFrame) -> DataFrame:
-    """Mark every log row of a matched scoring as posted, with the id, text and time of its message."""
-    scorings = assign(log, **_COMPARED)
-    joined = join_lookup(scorings, matches, _SCORING, "left", spread_by="log_seq", nulls_match=True, few_match=True)
-    repaired = assign(
-        joined,
-        considered="if(message_id IS NULL, considered, 1)",
-        posted="if(message_id IS NULL, posted, 1)",
-        status_id_post="coalesce(string(message_id), status_id_post, '')",
-        text_post="coalesce(message, text_post, '')",
-        timestamp_post="coalesce(sent_at, timestamp_post)",
-    )
-    return repaired.selectExpr(*log.columns)
+    """Every log row of a matched scoring as posted, with the id, text and time of its message, unless it is already."""
+    outcome = {
+        "considered": "1",
+        "posted": "1",
+        "status_id_post": "string(message_id)",
+        "text_post": "message",
+        "timestamp_post": "sent_at",
+    }
+    joined = join_lookup(assign(log, **_COMPARED), matches, _SCORING, spread_by="log_seq", nulls_match=True)
+    outdated = joined.where(" OR ".join(f"{name} IS DISTINCT FROM {value}" for name, value in outcome.items()))
+    return assign(outdated, **outcome).selectExpr(*log.columns)
 
 
-def unused_announcements(own_posts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Announcements that quote no matchable row, or that a later one about the same post outranks."""
-    used = matches.selectExpr("message_id AS status_id").distinct()
-    return announcements(own_posts).join(used, "status_id", "left_anti")
+def unused_announcements(own_posts: DataFrame, quoted_rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The announcements that are not in `matches`, each with the first `reason` that applies."""
+    quote = [f"quoted_{name}" for name in _POST]
+    targets = quoted_rows.select(_POST).toDF(*quote)
+    # What is known about a quoted post: all its authors in the log, and the message matched to each, if any.
+    facts = targets.unionByName(matches.select(*_POST, "message_id").toDF(*quote, "message_id"), True)
+    by_author = facts.groupBy(quote).agg(*exprs("true AS has_target", "max(message_id) AS message_id"))
+    logged = targets.selectExpr("quoted_status_id", "true AS is_logged").distinct()
+    judged = join_lookup(announcements(own_posts), by_author, quote, "left", spread_by="status_id")
+    unused = judged.where("message_id IS DISTINCT FROM status_id")
+    sample = key_sample(own_posts.where(IS_ANNOUNCEMENT))
+    reason = """CASE WHEN quoted_status_id IS NULL THEN 'no_quote'
+                     WHEN is_logged IS NULL THEN 'not_logged'
+                     WHEN has_target IS NULL THEN 'author_mismatch'
+                     WHEN message_id IS NULL THEN 'repeated_text'
+                     ELSE 'superseded' END"""
+    return join_lookup(unused, logged, "quoted_status_id", "left", spread_by="status_id", sample=sample).selectExpr(
+        "status_id", "created_at", "text", "reply_to_status_id", *quote, f"{reason} AS reason"
+    )

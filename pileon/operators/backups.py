@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from pileon.errors import SettingsError
 from pileon.functions import csv_text
-from pileon.functions.sql import exprs, literal
+from pileon.functions.sql import assign, exprs, literal
+from pileon.operators.joins import join_lookup
 from pileon.operators.ordering import rank_in_groups
 from pileon.operators.picking import best_row
-from pileon.sources.log_csv import missing_headings, named_cells, split_files
+from pileon.schemas import BASE_COLUMNS, OUTCOME_COLUMNS
+from pileon.sources.log_csv import missing_headings, named_cells, split_files, typed_records
 
 _STAMP = "[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _BACKUP_ENDING = literal(rf"-({_STAMP})\.csv\z")
@@ -74,3 +76,32 @@ def changes_since_backup(files: DataFrame) -> DataFrame:
             "*", "CASE WHEN n_before = 0 THEN 'added' WHEN n_after = 0 THEN 'removed' ELSE 'changed' END AS change_kind"
         )
     )
+
+
+def lost_records(split: DataFrame) -> DataFrame:
+    """From files split by the required headings: the records of each post that a log's backups have and it has not.
+
+    They are taken from the newest backup that holds the post. A record without two whole ids does not count.
+    """
+    digits = literal(r"\A[0-9]++\z")
+    ids = {name: f"if({name} RLIKE {digits}, try_cast({name} AS bigint), NULL)" for name in ("user_id", "status_id")}
+    records = assign(typed_records(split), **ids).dropna(subset=list(ids))
+    posts = records.select("file_path", "status_id")
+    in_backups = _backups(posts).select("live_path", "status_id", "file_path")
+    lost = (
+        in_backups.unionByName(posts.withColumnRenamed("file_path", "live_path"), allowMissingColumns=True)
+        .groupBy("live_path", "status_id")
+        .agg(*exprs("max(file_path) AS file_path", "every(file_path IS NOT NULL) AS only_in_backups"))
+        .where("only_in_backups")
+    )
+    return join_lookup(records, lost, ["file_path", "status_id"], spread_by="record_no", few_match=True).selectExpr(
+        "live_path", "file_path AS backup_path", "record_no", *BASE_COLUMNS, *OUTCOME_COLUMNS
+    )
+
+
+def recovery_summary(recovered: DataFrame, split: DataFrame) -> DataFrame:
+    """Per log with `lost_records`: how many, and whether its live file was `read`, `skipped` or `missing`."""
+    live = split.where("piece_no = 0").selectExpr("file_path AS live_path", "size(missing) > 0 AS skipped")
+    state = "CASE skipped WHEN true THEN 'skipped' WHEN false THEN 'read' ELSE 'missing' END AS live_file"
+    counts = recovered.groupBy("live_path").agg(F.expr("count(*) AS n_recovered"))
+    return counts.join(live, "live_path", "left").selectExpr("live_path", "n_recovered", state)

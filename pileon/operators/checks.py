@@ -32,6 +32,7 @@ LOG_RULE_BREACHES = {
     "posted_without_text": "posted = 1 AND text_post = ''",
     "text_without_post": "posted = 0 AND text_post <> ''",
 }
+BREAKS_A_RULE = " OR ".join(LOG_RULE_BREACHES.values())
 
 
 def stop_on_any(breaches: DataFrame, what: str) -> None:
@@ -41,10 +42,9 @@ def stop_on_any(breaches: DataFrame, what: str) -> None:
         raise DataCheckError(f"{what}, for example {example.asDict()}")
 
 
-def check_at_most_one_row(rows: DataFrame, what: str) -> None:
-    """Stop if a result that should be a single record, or none, has several."""
-    if len(rows.take(2)) > 1:
-        raise DataCheckError(f"{what} should have at most one row")
+def check_at_most_one_row(rows: DataFrame, what: str, per: Sequence[str] = ()) -> None:
+    """Stop if a result that should be a single record or none, overall or `per` key, has several."""
+    stop_on_any(rows.groupBy(*per).count().where("count > 1"), f"{what} should have at most one row")
 
 
 def rule_violations(log: DataFrame, *, stop: bool = False) -> DataFrame:
@@ -53,7 +53,7 @@ def rule_violations(log: DataFrame, *, stop: bool = False) -> DataFrame:
     broken = ", ".join(f"if({breach}, '{rule}', NULL)" for rule, breach in LOG_RULE_BREACHES.items())
     violations = (
         as_read(log)
-        .where(" OR ".join(LOG_RULE_BREACHES.values()))
+        .where(BREAKS_A_RULE)
         .selectExpr("log_seq", f"explode(array({broken})) AS rule_name", "screen_name", "status_id")
         .where("rule_name IS NOT NULL")
     )

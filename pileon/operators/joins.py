@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pileon.functions.sql import exprs
 from pileon.session import materialize
 
 _LANES_PER_PARTITION = 4
@@ -15,6 +17,8 @@ _MAX_HOT_KEYS = 1000
 _SAMPLE_BYTES_PER_PARTITION = 2**19
 _SIEVE_WORDS = 2**21
 _SIEVE_USEFUL_KEYS = 64 * _SIEVE_WORDS
+_MAX_ID_RANGES = 32
+_ID_CELL_BITS = 12
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -84,6 +88,26 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, rejects: b
     return rows.join(F.broadcast(bitmap), is_set, "left_anti" if rejects else "left_semi")
 
 
+def id_filter(wanted: DataFrame, column: str = "status_id") -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the rows whose id may be in `wanted`. No wanted row is ever lost.
+
+    The ids are covered by a few ranges, which reach the Parquet reader, so files and row groups that hold only other
+    ids are not read at all. A `sieve` thins out the rest, unless there are too many ids for it to help.
+    """
+    # Ids with the same leading bits form a cell, which bounds their number. The widest gaps between cells stay open.
+    dropped_bits = f"greatest(length(bin({column})) - {_ID_CELL_BITS}, 0)"
+    by_cell = wanted.where(f"{column} IS NOT NULL").groupBy(*exprs(dropped_bits, f"{column} >> {dropped_bits}"))
+    cells = sorted(cell[2:] for cell in by_cell.agg(*exprs(f"min({column})", f"max({column})", "count(*)")).collect())
+    if not cells:
+        return lambda rows: rows.where("false")
+    gaps = sorted(((left[1], right[0]) for left, right in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
+    bounds = sorted([cells[0][0], *(bound for gap in gaps[: _MAX_ID_RANGES - 1] for bound in gap), cells[-1][1]])
+    covered = " OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in zip(bounds[::2], bounds[1::2]))
+    if sum(n for _, _, n in cells) >= _SIEVE_USEFUL_KEYS:
+        return lambda rows: rows.where(covered)
+    return lambda rows: sieve(rows.where(covered), wanted, [column])
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -157,12 +181,3 @@ def not_in_history(batch: DataFrame, history: DataFrame, keys: list[str], *, nul
     """
     seen = sieve(history.selectExpr(*keys), batch, keys).distinct()
     return _join(batch, seen, keys, "left_anti", nulls_match)
-
-
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
-    """The `rows`, unique by `keys`, less the few whose keys are in `unwanted`. The others are not shuffled."""
-    unwanted = unwanted.selectExpr(*keys)
-    if fits_broadcast(unwanted):
-        return rows.join(F.broadcast(unwanted), keys, "left_anti")
-    cleared = sieve(rows, unwanted, keys).join(unwanted, keys, "left_anti")
-    return cleared.unionByName(sieve(rows, unwanted, keys, rejects=True))

@@ -19,23 +19,19 @@ _SEQ_COLUMNS = {name: f"{name}_seq" for name in OUTCOME_COLUMNS}
 
 
 def record_choices(log: DataFrame, sent: DataFrame, settings: Settings) -> DataFrame:
-    """Close the candidates of every account in `sent`, and mark its chosen row as posted.
-
-    Only open rows can change, so the others bypass the join.
-    """
-    rows = as_read(log)
+    """The log rows that change: the candidates of every account in `sent` close, and its chosen row is posted."""
     choices = sent.selectExpr("screen_name", "followers_count", "log_seq AS chosen_seq", "text_post AS message")
-    joined = join_lookup(rows.where(IS_OPEN), choices, "screen_name", "left", spread_by="log_seq")
-    closes, chosen = is_candidate(settings), "log_seq <=> chosen_seq"
+    joined = join_lookup(as_read(log.where(IS_OPEN)), choices, "screen_name", spread_by="log_seq")
+    chosen = "log_seq = chosen_seq"
     recorded = assign(
-        joined,
-        considered=f"int({closes})",
-        timestamp_post=f"if({closes}, {literal(settings.run_time)}, timestamp_post)",
+        joined.where(is_candidate(settings)),
+        considered="1",
+        timestamp_post=literal(settings.run_time),
         posted=f"int({chosen})",
         status_id_post=f"if({chosen}, '', status_id_post)",
         text_post=f"if({chosen}, message, text_post)",
     )
-    return rows.where(f"{IS_OPEN} IS NOT TRUE").unionByName(recorded.selectExpr(*log.columns))
+    return recorded.selectExpr(*log.columns)
 
 
 def failed_accounts(updates: DataFrame) -> DataFrame:
@@ -49,25 +45,25 @@ def without_failed_accounts(updates: DataFrame) -> DataFrame:
     return join_lookup(updates.distinct(), failed, "screen_name", "left_anti", spread_by="update_seq", sample=sample)
 
 
-def _with_latest_values(log: DataFrame, updates: DataFrame, how: str) -> DataFrame:
+def _with_latest_values(log: DataFrame, updates: DataFrame) -> DataFrame:
     """Join log rows to the last value that their updates give each outcome column, as `new_<column>`."""
     latest = (
         f"max(if({name} IS NULL, NULL, struct(update_seq AS seq, {name} AS value))) AS new_{name}"
         for name in OUTCOME_COLUMNS
     )
     folded = updates.groupBy(*_TARGET).agg(*exprs(*latest, "count(*) AS n_updates", "max(update_seq) AS newest_seq"))
-    return join_lookup(log, folded, _TARGET, how, spread_by="log_seq", nulls_match=True, few_match=True)
+    return join_lookup(log, folded, _TARGET, spread_by="log_seq", nulls_match=True)
 
 
-def apply_updates(log: DataFrame, updates: DataFrame, *, matched_only: bool = False) -> DataFrame:
-    """Merge distinct updates into the log column by column, and add `n_updates`.
+def apply_updates(log: DataFrame, updates: DataFrame) -> DataFrame:
+    """The log rows that distinct updates apply to, merged with them column by column, and with `n_updates`.
 
     An update applies to every row with its account, post and scrape time, null times being equal. Null means no
     change, and otherwise the highest `update_seq` wins.
     """
-    joined = _with_latest_values(log, updates, "inner" if matched_only else "left")
+    joined = _with_latest_values(log, updates)
     merged = assign(joined, **{name: f"coalesce(new_{name}.value, {name})" for name in OUTCOME_COLUMNS})
-    return merged.selectExpr(*log.columns, "coalesce(n_updates, 0) AS n_updates")
+    return merged.selectExpr(*log.columns, "n_updates")
 
 
 def with_update_seqs(log: DataFrame) -> DataFrame:
@@ -87,7 +83,7 @@ def rows_changed_by(log: DataFrame, updates: DataFrame) -> DataFrame:
     for name, seq in _SEQ_COLUMNS.items():
         changes[name] = f"if({seq} >= new_{name}.seq, {name}, coalesce(new_{name}.value, {name}))"
         changes[seq] = f"greatest({seq}, new_{name}.seq)"
-    return assign(_with_latest_values(log, updates, "inner"), **changes).selectExpr(*log.columns)
+    return assign(_with_latest_values(log, updates), **changes).selectExpr(*log.columns)
 
 
 def unmatched_updates(updates: DataFrame, log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pileon.functions.sql import assign, exprs
 from pileon.operators.joins import fits_broadcast, join_lookup, key_sample
@@ -53,31 +54,39 @@ def _trace_to_roots(search: DataFrame, roots: DataFrame) -> tuple[DataFrame, boo
         moved = _jump(underway, reduce(DataFrame.unionByName, landings, underway), "arrived")
 
 
-def _share_with_outer_roots(members: DataFrame) -> DataFrame:
-    """Where search shows a root as a reply inside another thread, its members belong to that thread too."""
-    reached = frontier = nested = members.where("is_root").selectExpr("status_id", "ancestor", "depth")
+def _outer_roots(nested: DataFrame) -> DataFrame:
+    """For each root that search shows as a reply, every other root above it, at its least `depth`.
+
+    Each pass leaps over twice as many roots as the one before. It ends when no root is new, so also on a cycle.
+    """
+    reached = leap = nested
     while True:
-        further = _jump(frontier, nested).join(reached, ["status_id", "ancestor"], "left_anti")
-        frontier, n = materialize_counting(further, added="true")
-        if not n["added"]:
-            return members.unionByName(_jump(members, reached.where("status_id <> ancestor")))
-        reached = reached.unionByName(frontier)
+        further = _jump(reached, leap).groupBy("status_id", "ancestor").agg(*exprs("min(depth) AS depth"))
+        added, n = materialize_counting(further.join(reached, ["status_id", "ancestor"], "left_anti"), rows="true")
+        if not n["rows"]:
+            return reached.where("status_id <> ancestor")
+        reached, leap = reached.unionByName(added), materialize(_jump(leap, leap))
 
 
 def thread_sizes(roots: DataFrame, search: DataFrame) -> DataFrame:
     """The size, number of authors and depth of the thread under each root post; all 0 without replies."""
     roots = materialize(roots.selectExpr("status_id", "screen_name"))
     members, some_are_roots = _trace_to_roots(search, roots)
+    # Replies are tallied by author before outer roots get them. Only those that are roots themselves keep their id.
+    tallies = members.groupBy("ancestor", "user_id", F.expr("if(is_root, status_id, NULL) AS root_id")).agg(
+        *exprs("count(*) AS n", "count_if(depth = 1) AS n_direct", "max(depth) AS depth", "min(status_id) AS status_id")
+    )
     if some_are_roots:
-        members = _share_with_outer_roots(members)
+        outer = _outer_roots(members.where("is_root").selectExpr("status_id", "ancestor", "depth"))
+        tallies = tallies.unionByName(assign(_jump(tallies, outer), n_direct="0L"))
     measures = {
-        "n_direct": "count_if(depth = 1)",
-        "n_total": "count(*)",
+        "n_direct": "sum(n_direct)",
+        "n_total": "sum(n)",
         "n_authors": "count(DISTINCT user_id)",
         "max_depth": "max(depth)",
     }
     threads = (
-        members.where("status_id <> ancestor")
+        tallies.where("root_id IS DISTINCT FROM ancestor")
         .groupBy("ancestor")
         .agg(*exprs(*(f"{measure} AS {name}" for name, measure in measures.items())))
         .withColumnRenamed("ancestor", "status_id")

@@ -48,7 +48,7 @@ def _is_beyond(direction: Direction) -> str:
 def ids_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction) -> DataFrame:
     """The ids of all posts that a run from `marks` might take, found from two columns of the timeline.
 
-    A run needs a small part of the stored pulls and pages. Sieving both by these ids keeps the others from being
+    A run needs a small part of the stored pulls and pages. An `id_filter` of these ids keeps the others from being
     shuffled or read.
     """
     pulls = timeline.selectExpr("screen_name", "status_id")

@@ -7,13 +7,15 @@ functions, changes add to what is there instead of replacing it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from pileon.functions.sql import assign, exprs
-from pileon.operators.joins import without_keys
+from pileon.operators.joins import fits_broadcast, sieve
 from pileon.operators.picking import best_row
 
 _MARKERS = StructType([StructField("_removed", BooleanType()), StructField("_turn", LongType())])
+_MAX_BROADCAST_IDS = 2**21
 
 
 def with_markers(schema: StructType) -> StructType:
@@ -37,9 +39,28 @@ def net_changes(changes: DataFrame, key: list[str], combine: dict[str, str] | No
     return mark(best_row(changes, key, "_turn"), 0, "_removed")
 
 
-def apply(rows: DataFrame, changes: DataFrame, key: list[str], combine: dict[str, str] | None) -> DataFrame:
-    """`rows` after `changes`."""
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: list[str], n_unwanted: float) -> DataFrame:
+    """The `rows`, unique by `key`, less the few whose keys are in `unwanted`. The others are not shuffled.
+
+    Up to `_MAX_BROADCAST_IDS` plain ids take no more room than a sieve, and spare its second scan of the rows.
+    """
+    keys = unwanted.selectExpr(*key)
+    are_few_ids = [kind for _, kind in keys.dtypes] == ["bigint"] and n_unwanted <= _MAX_BROADCAST_IDS
+    if are_few_ids or fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    cleared = sieve(rows, keys, key).join(keys, key, "left_anti")
+    return cleared.unionByName(sieve(rows, keys, key, rejects=True))
+
+
+def apply(
+    rows: DataFrame, changes: DataFrame, key: list[str], combine: dict[str, str] | None, *, turns: int, n_changes: float
+) -> DataFrame:
+    """`rows` after `changes`, which were made in so many `turns`. Without `combine`, filters still reach both scans."""
     if combine:
         return _combined(rows.unionByName(changes.drop(*_MARKERS.names)), key, combine)
-    current = net_changes(changes, key, None).where("NOT _removed").drop(*_MARKERS.names)
-    return current.unionByName(without_keys(rows, changes, key))
+    latest = changes
+    if turns > 1:
+        last_turns = changes.groupBy(*key).agg(F.expr("max(_turn) AS _turn"))
+        latest = changes.join(last_turns, [*key, "_turn"], "left_semi")
+    current = latest.where("NOT _removed").select(*rows.columns)
+    return current.unionByName(without_keys(rows, changes, key, n_changes))

@@ -17,11 +17,11 @@ from pileon.config import Settings
 from pileon.functions.engagement import IS_ORIGINAL
 from pileon.functions.sql import exprs, literal
 from pileon.functions.times import file_stamp, hours_after, scrape_stamp
-from pileon.operators.joins import join_lookup, sieve
+from pileon.operators.joins import id_filter, join_lookup, small_or_written
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import read_counters
 from pileon.operators.timeline import Direction, ids_in_reach
-from pileon.plans.stored_log import LOG, forget_views, last_log_seq, read_log
+from pileon.plans.stored_log import LAST_SCRAPE, LOG, last_log_seq, read_log, update_views, view_or_build
 from pileon.schemas import POST_COLUMNS
 from pileon.session import in_parallel, materialize
 from pileon.sources.store import Store
@@ -30,9 +30,6 @@ from pileon.sources.tables import Tables
 CAUGHT_UP = "caught_up"
 """The log rows added by catching up, each with its `run_at`."""
 
-HIGHEST_IDS = "highest_ids"
-"""Each account's `mark` after the last run that was made up for."""
-
 
 def _first_run_from(time: str, runs: Sequence[datetime]) -> str:
     """The number, from 0, of the first run at or after `time`; the number of runs if there is none."""
@@ -71,8 +68,8 @@ def _scoreable_posts(timeline: DataFrame, pages: DataFrame, runs: Sequence[datet
 
 
 def _marks_by_run(highest: DataFrame, scoreable: DataFrame, n_runs: int) -> DataFrame:
-    """Per logged account, the array `marks`: its mark before each run, and last its mark after them all."""
-    marks = ", ".join(f"max(if(run_no < {run_no}, status_id, NULL))" for run_no in range(n_runs + 1))
+    """Per logged account, the array `marks`: its mark before each run."""
+    marks = ", ".join(f"max(if(run_no < {run_no}, status_id, NULL))" for run_no in range(n_runs))
     return (
         highest.selectExpr("screen_name", "mark AS status_id", "-1 AS run_no")
         .unionByName(scoreable.selectExpr("screen_name", "status_id", "run_no"))
@@ -92,14 +89,14 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     if not runs:
         return store.read(CAUGHT_UP)
     highest = materialize(log.groupBy("screen_name").agg(*exprs("max(status_id) AS mark", "max(log_seq) AS log_seq")))
-    in_reach = ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE)
-    timeline, pages = (sieve(tables[name], in_reach, ["status_id"]) for name in ("timeline_posts", "post_pages"))
+    in_reach = id_filter(small_or_written(ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE)))
+    timeline, pages = in_reach(tables["timeline_posts"]), in_reach(tables["post_pages"])
     scoreable, after_seq = in_parallel(
         store.spark,
         lambda: materialize(_scoreable_posts(timeline, pages, runs, settings.maturity_hours)),
         lambda: last_log_seq(highest),
     )
-    marks = materialize(_marks_by_run(highest, scoreable, len(runs)))
+    marks = _marks_by_run(highest, scoreable, len(runs))
 
     def of_run(times: Sequence[datetime]) -> str:
         return f"array({', '.join(map(literal, times))})[run_no]"
@@ -107,16 +104,13 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     stamps = [scrape_stamp(run, settings.stamp_resolution_minutes) for run in runs]
     due = join_lookup(scoreable, marks, "screen_name", spread_by="status_id").where("status_id > marks[run_no]")
     rows = new_log_rows(due, of_run(stamps), after_seq, ["run_no"]).selectExpr("*", f"{of_run(runs)} AS run_at")
-    moved = marks.selectExpr("screen_name", f"posexplode(slice(marks, 2, {len(runs)})) AS (run_no, mark)")
-    row_folder, mark_folder = in_parallel(
-        store.spark, lambda: store.stage(LOG, rows, "run_no"), lambda: store.stage(HIGHEST_IDS, moved, "run_no")
-    )
-    row_schema, mark_schema = rows.drop("run_no").schema, moved.drop("run_no").schema
+    folder, schema = store.stage(LOG, rows, "run_no"), rows.drop("run_no").schema
     for run_no, run in enumerate(runs):
         with store.step("catch-up", file_stamp(run)):
-            added = store.partition(row_folder, "run_no", run_no)
-            store.attach(LOG, added, row_schema, append=True)
-            store.attach(CAUGHT_UP, added, row_schema, append=True)
-            store.attach(HIGHEST_IDS, store.partition(mark_folder, "run_no", run_no), mark_schema)
-            forget_views(store)
+            added = store.partition(folder, "run_no", run_no)
+            store.attach(LOG, added, schema, append=True)
+            store.attach(CAUGHT_UP, added, schema, append=True)
+            if added:
+                update_views(store, store.spark.read.schema(schema).parquet(*added), only_added=True)
+    view_or_build(store, LAST_SCRAPE)
     return store.read(CAUGHT_UP)

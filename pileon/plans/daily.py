@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pileon.config import NOT_SENT, Settings
 from pileon.functions.sql import exprs
+from pileon.functions.times import file_stamp
 from pileon.operators.picking import NEWEST
-from pileon.plans.posting import post_about_accounts
+from pileon.plans.posting import ACTIONS, post_about_accounts, report_unrecorded_actions
 from pileon.plans.scoring import score_accounts
-from pileon.plans.stored_log import read_log
+from pileon.plans.stored_log import read_log, restore_log
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 
@@ -63,3 +64,20 @@ def run_day(spark: SparkSession, settings: Settings) -> DataFrame:
             "mark_status_id",
         )
     )
+
+
+def redo_day(spark: SparkSession, settings: Settings, backup: str) -> DataFrame:
+    """Undo a day that ran with a wrong setting: go back to `backup`, and run it again. No action is planned twice.
+
+    After a stop, simply run it again; the backup is restored only once for each run time.
+    """
+    settings.require_paths()
+    store, job, stamp = Store(spark, settings.store_dir), f"restore-{backup}", file_stamp(settings.run_time)
+    if not store.finished(job, stamp):
+        with store.step(job, stamp):
+            restore_log(store, backup)
+    summary = run_day(spark, settings)
+    store.refresh()
+    if store.has(ACTIONS):
+        report_unrecorded_actions(store)
+    return summary

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pileon.config import Settings
 from pileon.errors import SettingsError
 from pileon.functions.times import file_stamp
-from pileon.operators.backups import rank_backups, retained_files
+from pileon.operators.backups import lost_records, rank_backups, recovery_summary, retained_files
 from pileon.plans.reports import report
 from pileon.plans.stored_log import LOG, create_log, read_log
 from pileon.session import in_parallel, materialize
@@ -18,13 +18,20 @@ from pileon.sources.text_files import write_files
 
 IMPORT_PROBLEMS = "import_problems"
 DAMAGED_RECORDS = "damaged_records"
+RECOVERED_RECORDS = "recovered_records"
+RECOVERY_REPORT = "recovery_report"
 EXPORT = "score_log_csv"
 LOG_FILES = "log_files"
 
 
+def _split(files: DataFrame) -> DataFrame:
+    used = [name for name in files.columns if name in ("file_path", "n_bytes", "csv_text")]
+    return materialize(log_csv.split_files(files.select(used), log_csv.REQUIRED_HEADINGS))
+
+
 def import_logs(files: DataFrame, store: Store) -> DataFrame:
     """The typed records of CSV logs. Skipped files and misshapen records are reported, and stop nothing."""
-    split = materialize(log_csv.split_files(files.selectExpr("file_path", "csv_text"), log_csv.REQUIRED_HEADINGS))
+    split = _split(files)
     with store.step():
         report(store, IMPORT_PROBLEMS, log_csv.import_problems(split), "file(s) skipped or with misshapen records")
     return log_csv.typed_records(split)
@@ -49,6 +56,15 @@ def migrate_logs(files: DataFrame, store: Store) -> DataFrame:
     return read_log(store)
 
 
+def recover_records(files: DataFrame, store: Store) -> DataFrame:
+    """Store the records that live CSV logs have lost and their backups still hold. No file is changed."""
+    split = _split(files)
+    with store.step():
+        recovered = store.replace(RECOVERED_RECORDS, lost_records(split))
+        report(store, RECOVERY_REPORT, recovery_summary(recovered, split), "log(s) had lost records")
+    return recovered
+
+
 def export_log(log: DataFrame, store: Store, settings: Settings, mode: str = "overwrite") -> list[str]:
     """Write the log as CSV, in place of the previous export or in addition to it. Returns the export's folders.
 
@@ -77,5 +93,5 @@ def prune_log_files(store: Store, keep: int) -> DataFrame:
 
 
 def copy_pruned(files: DataFrame, folder: str, keep: int) -> None:
-    """Write CSV logs into a new folder with only the `keep` newest backups of each. The originals are not touched."""
+    """Write files into a new folder with only the `keep` newest backups of each log. The originals are not touched."""
     write_files(retained_files(files, rank_backups(files), keep), folder)

@@ -7,18 +7,21 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from pileon.config import NOT_SENT, Settings
+from pileon.functions.engagement import HAS_MESSAGE, IS_OPEN
 from pileon.functions.sql import literal
 from pileon.functions.times import file_stamp
 from pileon.operators.actions import action_steps, own_activity, prepare_sending, retweets_to_delete
-from pileon.operators.checks import rule_violations
+from pileon.operators.checks import BREAKS_A_RULE, check_at_most_one_row, rule_violations
 from pileon.operators.gates import choose_posts
 from pileon.operators.history import with_messages
+from pileon.operators.joins import id_filter
+from pileon.operators.log import as_read, last_post
 from pileon.operators.outcomes import record_choices
 from pileon.plans.lookups import current_lookup
 from pileon.plans.reports import report
 from pileon.plans.selection import select_accounts
-from pileon.plans.stored_log import FIRST_SCRAPE, LAST_POST, LAST_SCRAPE, back_up_log, check_view, read_log, rewrite_log
-from pileon.session import in_parallel
+from pileon.plans.stored_log import LAST_POST, back_up_log, change_log_rows, check_view, read_log
+from pileon.session import cached, in_parallel, scratch_scope
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 
@@ -31,6 +34,9 @@ DRAFTS = "draft_messages"
 ACTIONS = "actions"
 """Every action planned so far, with the time of its run, for a sender to carry out."""
 
+UNRECORDED_ACTIONS = "unrecorded_actions"
+"""Planned actions about posts that the log no longer shows as posted, as after a restore."""
+
 DELETIONS = "delete_actions"
 VIOLATIONS = "rule_violations"
 
@@ -49,48 +55,66 @@ def post_about_accounts(
     if settings.send and store.finished(job, stamp):
         return store.read(messages_table)
 
+    # Most of a log is closed and was never posted about. It is read once, for the rest.
+    live = as_read(log).where(f"{IS_OPEN} OR posted = 1 OR {HAS_MESSAGE} OR {BREAKS_A_RULE}")
+
     def check_log() -> None:
-        breaches = rule_violations(log)
+        breaches = rule_violations(live)
         report(store, VIOLATIONS, breaches, "breach(es) of the log's rules", stop=settings.stop_on_violations)
         if store.has(LAST_POST):
-            check_view(store.read(LAST_POST), log, LAST_POST)
+            check_view(store.read(LAST_POST), live, LAST_POST)
 
     def draft() -> DataFrame:
-        chosen = choose_posts(log, accounts, profiles, settings)
-        drafted = prepare_sending(with_messages(chosen, log, settings, one_per_account=True), settings)
+        chosen = choose_posts(log if settings.enforce_cooldown else live, accounts, profiles, settings)
+        drafted = prepare_sending(with_messages(chosen, live, settings, one_per_account=True), settings)
         if settings.send:
             return report(store, messages_table, drafted, "message(s) drafted")
         return report(store, DRAFTS, drafted, "message(s) would have been sent")
 
-    with store.step(job if settings.send else None, stamp):
+    with store.step(job if settings.send else None, stamp), scratch_scope(store.spark), cached(live):
         if settings.send:
             back_up_log(store, settings, job, settings.keep_daily_backups)
         _, messages = in_parallel(store.spark, check_log, draft)
         if settings.send:
-            _record(store, log, messages, settings)
+            _record(store, live, messages, settings)
     return messages
 
 
-def _record(store: Store, log: DataFrame, messages: DataFrame, settings: Settings) -> None:
-    """Write the outcomes and queue the actions. The marks stay the same rows, so they just get the same outcomes."""
+def _record(store: Store, live: DataFrame, messages: DataFrame, settings: Settings) -> None:
+    """Write the outcomes and queue the actions."""
     sent = messages.where(f"status_id_post <> '{NOT_SENT}'")
-    marks = {name: store.read(name) for name in (LAST_SCRAPE, FIRST_SCRAPE) if store.has(name)}
-    _, _, folders = in_parallel(
-        store.spark,
-        lambda: rewrite_log(store, record_choices(log, sent, settings), view=LAST_POST),
-        lambda: queue_actions(store, action_steps(messages, settings), settings),
-        lambda: {name: store.stage(name, record_choices(view, sent, settings)) for name, view in marks.items()},
-    )
-    for name, folder in folders.items():
-        store.attach(name, [folder], marks[name].schema)
+    if store.has(LAST_POST):
+        told_before = store.read(LAST_POST).select("screen_name")
+        check_at_most_one_row(sent.join(told_before, "screen_name"), "a post's previous message", per=["log_seq"])
+
+    def write_outcomes() -> None:
+        closed = record_choices(live, sent, settings)
+        change_log_rows(store, closed, live)
+        if not store.has(LAST_POST):
+            told, newly_told = live.where(HAS_MESSAGE), closed.where(HAS_MESSAGE)
+            store.replace(LAST_POST, last_post(told.join(newly_told, "log_seq", "left_anti").unionByName(newly_told)))
+
+    in_parallel(store.spark, write_outcomes, lambda: queue_actions(store, action_steps(messages, settings), settings))
 
 
 def queue_actions(store: Store, steps: DataFrame, settings: Settings) -> None:
-    """Add rows from `action_steps` to the sender's table."""
+    """Add rows from `action_steps` to the sender's table, unless the same action on that post is there already."""
+    if store.has(ACTIONS):
+        planned = id_filter(steps)(store.read(ACTIONS))
+        steps = steps.join(planned, ["status_id", "screen_name", "action"], "left_anti").select(steps.columns)
     with store.step():
         store.append(ACTIONS, steps.selectExpr("*", f"{literal(settings.run_time)} AS planned_at"))
 
 
+def report_unrecorded_actions(store: Store) -> DataFrame:
+    """Store the `UNRECORDED_ACTIONS`. They stay planned, since a sender may have carried them out."""
+    actions = store.read(ACTIONS).where("action <> 'none'")
+    posted = read_log(store).where("posted = 1").select("status_id", "screen_name").distinct()
+    with store.step():
+        unrecorded = actions.join(posted, posted.columns, "left_anti")
+        return report(store, UNRECORDED_ACTIONS, unrecorded, "planned action(s) are not recorded in the log")
+
+
 def plan_retweet_cleanup(tables: Tables, store: Store) -> DataFrame:
     """Write a delete action for every retweet in the bot's own activity."""
     retweets = retweets_to_delete(own_activity(tables["own_posts"], tables["own_favorites"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,29 @@ from pileon.functions.times import file_stamp
 from pileon.operators import announcements, dedup, outcomes
 from pileon.operators.columns import known_first
 from pileon.operators.inspection import number_by_account
-from pileon.operators.log import top_ratio
+from pileon.operators.joins import id_filter, join_lookup
+from pileon.operators.log import as_read, top_ratio
+from pileon.operators.renames import under_current_names
+from pileon.operators.upserts import without_keys
 from pileon.plans.reports import report
-from pileon.plans.stored_log import LAST_POST, LOG, back_up_log, read_log, rewrite_log
+from pileon.plans.stored_log import (
+    LAST_POST,
+    VIEWS,
+    back_up_log,
+    change_log_rows,
+    read_log,
+    rewrite_log,
+    save_log,
+    view_or_build,
+)
 from pileon.schemas import LOG_COLUMNS
-from pileon.session import in_parallel, materialize
+from pileon.session import cached, in_parallel, materialize, materialize_counting, scratch_scope
 from pileon.sources.store import Store
 
 UNUSED_ANNOUNCEMENTS = "unused_announcements"
 REVERTED_ACCOUNTS = "reverted_accounts"
 UNMATCHED_UPDATES = "unmatched_updates"
+NAME_CONFLICTS = "name_conflicts"
 TOP_RATIO = "top_ratio"
 
 
@@ -29,20 +44,24 @@ def _back_up(store: Store, settings: Settings, job: str) -> None:
 
 
 def resync_with_own_posts(own_posts: DataFrame, store: Store, settings: Settings) -> DataFrame:
-    """Mark the posts that the bot's timeline shows it has announced, and return the repaired log."""
+    """Mark the posts that the bot's timeline shows it has announced, and return the repaired log as read."""
     log, stamp = read_log(store), file_stamp(settings.run_time)
     if not store.finished("resync", stamp):
-        with store.step("resync", stamp):
+        quoted_rows = id_filter(announcements.quoted_ids(own_posts))(log)
+        with store.step("resync", stamp), scratch_scope(store.spark), cached(quoted_rows):
             _back_up(store, settings, "resync")
-            matches = materialize(announcements.match_announcements(log, own_posts))
-            unused = announcements.unused_announcements(own_posts, matches)
-            stop = settings.stop_on_unused_announcements
-            in_parallel(
-                store.spark,
-                lambda: report(store, UNUSED_ANNOUNCEMENTS, unused, "announcement(s) match no log row", stop=stop),
-                lambda: rewrite_log(store, announcements.record_announcements(log, matches)),
-            )
-    return read_log(store)
+            matches = materialize(announcements.match_announcements(log, quoted_rows, own_posts))
+
+            def report_unused() -> None:
+                unused = announcements.unused_announcements(own_posts, quoted_rows, matches)
+                stop = settings.stop_on_unused_announcements
+                report(store, UNUSED_ANNOUNCEMENTS, unused, "announcement(s) match no log row", stop=stop)
+
+            def record() -> None:
+                change_log_rows(store, announcements.record_announcements(quoted_rows, matches), quoted_rows)
+
+            in_parallel(store.spark, report_unused, record)
+    return as_read(read_log(store))
 
 
 def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, matched_only: bool = False) -> DataFrame:
@@ -53,26 +72,50 @@ def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, match
     """
     log = read_log(store)
     usable = outcomes.without_failed_accounts(updates)
-    with store.step():
+    with store.step(), cached(id_filter(updates)(log)) as in_reach:
         _back_up(store, settings, "merge")
-        merged, _, _ = in_parallel(
+        changed, found = materialize_counting(outcomes.apply_updates(in_reach, usable), rows="true")
+
+        def record() -> None:
+            if matched_only:
+                rewrite_log(store, changed)
+            else:
+                change_log_rows(store, changed, in_reach)
+            view_or_build(store, LAST_POST)
+
+        def report_left_out() -> None:
+            report(store, REVERTED_ACCOUNTS, outcomes.failed_accounts(updates), "account(s) reverted")
+            report(store, UNMATCHED_UPDATES, outcomes.unmatched_updates(usable, changed), "update(s) match no row")
+
+        in_parallel(store.spark, record, report_left_out)
+    untouched = without_keys(log, changed, ["log_seq"], found["rows"]).selectExpr("*", "0L AS n_updates")
+    return changed if matched_only else changed.unionByName(untouched)
+
+
+def merge_renamed(store: Store, settings: Settings) -> DataFrame:
+    """Move each user's history under their current name, and return the log with `logged_name` and `outcome`."""
+    log = read_log(store)
+    misnamed = materialize(under_current_names(log))
+    conflicts = misnamed.where("outcome = 'conflict'").groupBy("user_id", "logged_name").count()
+    with store.step():
+        _back_up(store, settings, "rename")
+        change_log_rows(store, misnamed.where("outcome = 'renamed'"), id_filter(misnamed, "log_seq")(log))
+        in_parallel(
             store.spark,
-            lambda: rewrite_log(
-                store,
-                outcomes.apply_updates(log, usable, matched_only=matched_only),
-                same_rows=not matched_only,
-                view=LAST_POST,
-            ),
-            lambda: report(store, REVERTED_ACCOUNTS, outcomes.failed_accounts(updates), "account(s) reverted"),
-            lambda: report(store, UNMATCHED_UPDATES, outcomes.unmatched_updates(usable, log), "update(s) match no row"),
+            lambda: report(store, NAME_CONFLICTS, conflicts, "old name(s) kept because the new one is shared"),
+            *(partial(view_or_build, store, name) for name in VIEWS),
         )
-    return merged
+    notes = misnamed.selectExpr("log_seq", "logged_name AS old_name", "outcome AS noted")
+    repaired = join_lookup(read_log(store), notes, "log_seq", "left", spread_by="log_seq", few_match=True)
+    return repaired.selectExpr(
+        *log.columns, "coalesce(old_name, screen_name) AS logged_name", "coalesce(noted, 'unchanged') AS outcome"
+    )
 
 
 def _keep_only(rows: DataFrame, store: Store, settings: Settings) -> DataFrame:
     with store.step():
         _back_up(store, settings, "dedup")
-        return rewrite_log(store, rows, same_rows=False)
+        return rewrite_log(store, rows)
 
 
 def drop_lower_scorings(store: Store, settings: Settings) -> DataFrame:
@@ -95,9 +138,9 @@ def sort_by_account(store: Store, settings: Settings) -> DataFrame:
     """
     log = read_log(store)
     with store.step():
-        store.back_up(LOG, file_stamp(settings.run_time))
+        save_log(store, file_stamp(settings.run_time))
         renumbered = number_by_account(log, "new_seq").withColumnsRenamed({"log_seq": "old_seq", "new_seq": "log_seq"})
-        return rewrite_log(store, known_first(renumbered, LOG_COLUMNS).sortWithinPartitions("log_seq"), same_rows=False)
+        return rewrite_log(store, known_first(renumbered, LOG_COLUMNS).sortWithinPartitions("log_seq"))
 
 
 def refresh_top_ratio(store: Store, settings: Settings, hours: float = 24) -> DataFrame:

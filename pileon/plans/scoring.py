@@ -14,25 +14,27 @@ from pileon.functions.times import file_stamp, scrape_stamp
 from pileon.operators.accounts import tracked_names
 from pileon.operators.checks import RowCountCheck, check_row_counts
 from pileon.operators.columns import require_columns
-from pileon.operators.joins import sieve, small_or_written
+from pileon.operators.inspection import distinct_values
+from pileon.operators.joins import id_filter, small_or_written
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import latest_counters
 from pileon.operators.picking import latest_version
 from pileon.operators.timeline import Direction, ids_in_reach, not_logged, posts_beyond_marks
+from pileon.plans.reports import report
 from pileon.plans.selection import select_accounts
 from pileon.plans.stored_log import (
     FIRST_SCRAPE,
     LAST_SCRAPE,
     LOG,
-    VIEWS,
     back_up_log,
     check_view,
     last_log_seq,
     read_log,
+    update_views,
     view_or_build,
 )
 from pileon.schemas import POST_COLUMNS
-from pileon.session import in_parallel, materialize
+from pileon.session import in_parallel, materialize, scratch_scope
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables, conform
 from pileon.sources.timeline_cache import replace_caches
@@ -45,6 +47,10 @@ NEWLY_SCORED = "newly_scored"
 UNSCORED_REPORT = "unscored_report"
 """Per account of the latest scoring run, how many posts had no reply count."""
 
+NEW_NAMES = "new_names"
+IDLE_NAMES = "idle_names"
+"""With `report_names`: the accounts that bring posts for the first time, and the logged ones that bring none."""
+
 _MARK = ["screen_name", "status_id AS mark"]
 _MARKS = {Direction.SINCE: LAST_SCRAPE, Direction.UNTIL: FIRST_SCRAPE}
 
@@ -65,7 +71,7 @@ def score_accounts(
     log, timeline, pages = read_log(store), tables["timeline_posts"], tables["post_pages"]
     stamp = file_stamp(settings.run_time)
     if not store.finished(job, stamp):
-        with store.step(job, stamp):
+        with store.step(job, stamp), scratch_scope(store.spark):
             back_up_log(store, settings, job, settings.keep_daily_backups)
             view = view_or_build(store, _MARKS[direction])
             marks = tracked_names(accounts).join(view.selectExpr(*_MARK), "screen_name", "left")
@@ -75,21 +81,26 @@ def score_accounts(
                 lambda: last_log_seq(log),
                 lambda: check_view(view, log, _MARKS[direction]),
             )
+            if settings.report_names:
+                _report_names(store, attempts, marks)
             _append(store, settings, job, attempts, after_seq)
     return store.read(f"{NEWLY_SCORED}-{job}")
 
 
 def score_timeline(timeline: DataFrame, pages: DataFrame, store: Store, settings: Settings) -> DataFrame:
-    """Score every mature post of a supplied timeline as it is, with no account list and no marks."""
+    """Score every mature post of a supplied timeline as it is, with no account list and no marks.
+
+    A load is known by the pulls in it. Repeating a finished one changes nothing, and any other timeline is scored.
+    """
     needed = [*POST_COLUMNS, "fetched_at"]
     require_columns(timeline.columns, needed, "the timeline")
-    log, job, stamp = read_log(store), "timeline", file_stamp(settings.run_time)
+    pulls = timeline.selectExpr("sum(cast(xxhash64(status_id, fetched_at) AS decimal(28, 0)))").first()[0]
+    log, job, stamp = read_log(store), f"timeline-{int(pulls or 0) % 2**64:016x}", file_stamp(settings.run_time)
     if not store.finished(job, stamp):
-        with store.step(job, stamp):
+        with store.step(job, stamp), scratch_scope(store.spark):
             attempts = _attempt(latest_version(timeline.selectExpr(*needed)), pages, settings)
             _append(store, settings, job, attempts, last_log_seq(log))
-            if not store.has(LAST_SCRAPE):
-                store.replace(LAST_SCRAPE, VIEWS[LAST_SCRAPE](read_log(store)))
+            view_or_build(store, LAST_SCRAPE)
     return store.read(f"{NEWLY_SCORED}-{job}")
 
 
@@ -97,10 +108,9 @@ def _load(
     timeline: DataFrame, pages: DataFrame, marks: DataFrame, log: DataFrame, settings: Settings, direction: Direction
 ) -> tuple[DataFrame, DataFrame]:
     """The original posts beyond the marks, and the pages that may be theirs."""
-    in_reach = ids_in_reach(timeline, marks, direction)
-    timeline, pages = (sieve(table, in_reach, ["status_id"]) for table in (timeline, pages))
-    posts = posts_beyond_marks(timeline, marks, direction, settings.first_load_posts).where(IS_ORIGINAL)
-    return not_logged(posts, log) if settings.skip_logged_posts else posts, pages
+    in_reach = id_filter(small_or_written(ids_in_reach(timeline, marks, direction)))
+    posts = posts_beyond_marks(in_reach(timeline), marks, direction, settings.first_load_posts).where(IS_ORIGINAL)
+    return not_logged(posts, in_reach(log)) if settings.skip_logged_posts else posts, in_reach(pages)
 
 
 def _attempt(posts: DataFrame, pages: DataFrame, settings: Settings) -> DataFrame:
@@ -110,31 +120,30 @@ def _attempt(posts: DataFrame, pages: DataFrame, settings: Settings) -> DataFram
 
 
 def _append(store: Store, settings: Settings, job: str, attempts: DataFrame, after_seq: int) -> None:
-    log = read_log(store)
     counted = attempts.where("reply_count IS NOT NULL")
     stamp = literal(scrape_stamp(settings.run_time, settings.stamp_resolution_minutes))
     rows = conform(new_log_rows(counted, stamp, after_seq), LOG)
     folder, _ = in_parallel(store.spark, lambda: store.stage(LOG, rows), lambda: _report_unscored(store, attempts))
     store.attach(LOG, [folder], rows.schema, append=True)
     store.attach(f"{NEWLY_SCORED}-{job}", [folder], rows.schema)
-    expected = log.select("status_id").unionByName(counted.select("status_id"))
+    appended = store.read(f"{NEWLY_SCORED}-{job}")
     in_parallel(
         store.spark,
-        lambda: check_row_counts(RowCountCheck("appended rows", read_log(store), "=", expected)),
-        lambda: _move_marks(store, store.read(f"{NEWLY_SCORED}-{job}")),
+        lambda: check_row_counts(RowCountCheck("appended rows", appended, "=", counted)),
+        lambda: update_views(store, appended, only_added=True),
     )
     if settings.cache_timelines:
         replace_caches(store, attempts, settings.run_time, settings.cache_buckets)
 
 
-def _move_marks(store: Store, appended: DataFrame) -> None:
-    """Bring the stored marks up to date. The old view stands for all old rows, so the log is not read again."""
-    for name in filter(store.has, _MARKS.values()):
-        store.replace(name, VIEWS[name](store.read(name).unionByName(appended)))
+def _report_names(store: Store, loaded: DataFrame, marks: DataFrame) -> None:
+    bringing, logged = loaded.select("screen_name").distinct(), marks.where("mark IS NOT NULL").select("screen_name")
+    report(store, NEW_NAMES, distinct_values(bringing.subtract(logged), "screen_name"), "account(s) are new")
+    report(store, IDLE_NAMES, distinct_values(logged.subtract(bringing), "screen_name"), "account(s) have nothing new")
 
 
 def _report_unscored(store: Store, attempts: DataFrame) -> None:
-    report = (
+    unscored = (
         attempts.groupBy("screen_name")
         .agg(
             *exprs(
@@ -145,7 +154,7 @@ def _report_unscored(store: Store, attempts: DataFrame) -> None:
         )
         .where("n_unscored > 0")
     )
-    totals = Observation()
-    store.replace(UNSCORED_REPORT, report.observe(totals, *exprs("sum(n_unscored) AS posts", "count(*) AS accounts")))
+    totals, sums = Observation(), exprs("sum(n_unscored) AS posts", "count(*) AS accounts")
+    store.replace(UNSCORED_REPORT, unscored.observe(totals, *sums))
     if totals.get["accounts"]:
         logger.info("%(posts)d post(s) of %(accounts)d account(s) had no reply count.", totals.get)

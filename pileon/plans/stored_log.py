@@ -1,11 +1,12 @@
 """The log in a store, and the views that are kept beside it.
 
-A job that changes the log either rewrites a view in the same step or forgets it, so a stored view is never stale.
+A job that changes the log either updates a view in the same step or forgets it, so a stored view is never stale.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from pileon.functions.times import file_stamp
 from pileon.operators import log as log_operators
 from pileon.operators.checks import check_same_order
 from pileon.operators.columns import require_columns
+from pileon.plans.views import update_view
 from pileon.schemas import LOG_COLUMNS, SCORE_LOG
 from pileon.session import in_parallel
 from pileon.sources.store import Store
@@ -33,6 +35,10 @@ VIEWS = {
     LAST_POST: log_operators.last_post,
 }
 
+# How the names start of the jobs that write the log, and of the tables that tell what they wrote.
+_WRITERS = ("scrape", "backfill", "timeline-", "catch-up", "post", "resync")
+_THEIR_RESULTS = ("newly_scored", "caught_up", "messages")
+
 
 def create_log(store: Store) -> None:
     """Start an empty log. No job does this by itself, so that a wrong path cannot pass for a first run."""
@@ -67,17 +73,25 @@ def last_log_seq(log: DataFrame) -> int:
     return log.selectExpr("coalesce(max(log_seq), 0)").first()[0]
 
 
+def save_log(store: Store, suffix: str, keep: int | None = None, *, held: bool = False) -> str:
+    """Back the log up with its views and its jobs' progress. A `held` backup stays until it has been restored."""
+    with store.step():
+        return store.back_up(LOG, suffix, keep, held=held, along=[*VIEWS, *_WRITERS, *_THEIR_RESULTS])
+
+
 def back_up_log(store: Store, settings: Settings, job: str, keep: int) -> None:
     """Back the log up under the name of the job and its run time, unless backups are switched off."""
+    suffix = f"{job}-{file_stamp(settings.run_time)}"
+    is_redone = store.has(f"{LOG}-{suffix}")
     if settings.backup:
-        store.back_up(LOG, f"{job}-{file_stamp(settings.run_time)}", keep)
+        save_log(store, f"{suffix}-{store.version}" if is_redone else suffix, keep)
 
 
 def restore_log(store: Store, backup: str) -> None:
-    """Go back to one of `store.backups(LOG)`."""
+    """Go back to one of `store.backups(LOG)`, so that later runs can be done again. Planned actions stay."""
     with store.step():
-        store.restore(LOG, backup)
         forget_views(store)
+        store.restore(LOG, backup)
 
 
 def forget_views(store: Store) -> None:
@@ -86,21 +100,39 @@ def forget_views(store: Store) -> None:
         store.forget(name)
 
 
-def rewrite_log(store: Store, rows: DataFrame, *, same_rows: bool = True, view: str | None = None) -> DataFrame:
-    """Replace the log, and `view` with it. With `same_rows`, check that the rows and their order are kept.
+def update_views(store: Store, changed: DataFrame, *, only_added: bool = False) -> None:
+    """Bring the stored views up to date with log rows that were just written."""
+    change = (read_log(store), "log_seq", changed, None if only_added else changed.select("log_seq"))
+    updates = (partial(update_view, store, name, build, *change) for name, build in VIEWS.items() if store.has(name))
+    in_parallel(store.spark, *updates)
+
+
+def change_log_rows(store: Store, changed: DataFrame, among: DataFrame) -> None:
+    """Write only the `changed` rows, and update the views. Columns that the log does not have are left out.
+
+    `among` holds the log's rows that they replace, and maybe others. Each must replace exactly one, of the same post,
+    so the log keeps its number of rows and their order.
+    """
+    with store.step():
+        written = store.upsert(LOG, changed.select(read_log(store).columns), ["log_seq"])
+        in_parallel(
+            store.spark,
+            lambda: check_same_order(among.join(written, "log_seq", "left_semi"), written),
+            lambda: update_views(store, written),
+        )
+
+
+def rewrite_log(store: Store, rows: DataFrame) -> DataFrame:
+    """Replace the whole log, for jobs that reorder it or take rows out.
 
     Returns the rows as written. Columns that the log did not have before are in the result, but not in the log.
     """
-    before = read_log(store)
+    schema = read_log(store).schema
     with store.step():
         forget_views(store)
         folder = store.stage(LOG, rows)
-        store.attach(LOG, [folder], before.schema)
-        after = store.spark.read.schema(rows.schema).parquet(folder)
-        checking = [lambda: check_same_order(before, after)] if same_rows else []
-        viewing = [lambda: store.replace(view, VIEWS[view](after))] if view else []
-        in_parallel(store.spark, *checking, *viewing)
-    return after
+        store.attach(LOG, [folder], schema)
+    return store.spark.read.schema(rows.schema).parquet(folder)
 
 
 def check_view(view: DataFrame, log: DataFrame, name: str) -> None:

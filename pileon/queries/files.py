@@ -60,3 +60,9 @@ def prune_backups(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in each CSV log since its newest backup, post by post."""
     return changes_since_backup(Tables(spark, data_dir)["log_files"])
+
+
+def recover_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored posts that a live CSV log has lost, each from the newest of its backups that still holds it."""
+    tables, store = trial_store(spark, data_dir)
+    return exchange.recover_records(tables["log_files"], store)

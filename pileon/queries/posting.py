@@ -11,9 +11,9 @@ from pileon.config import Settings, Switches
 from pileon.functions.engagement import HAS_MESSAGE, IS_OPEN
 from pileon.operators import actions, gates, history
 from pileon.operators.log import as_read
-from pileon.plans.daily import run_day
+from pileon.plans.daily import redo_day, run_day
 from pileon.plans.posting import ACTIONS, plan_retweet_cleanup, post_about_accounts, queue_actions
-from pileon.plans.stored_log import LOG, read_log
+from pileon.plans.stored_log import LAST_POST, LAST_SCRAPE, LOG, read_log, save_log, view_or_build
 from pileon.queries.trial import DEFAULTS, trial_store
 from pileon.schemas import OUTCOME_COLUMNS
 from pileon.sources.tables import Tables
@@ -29,7 +29,7 @@ def choose_and_record(spark: SparkSession, data_dir: str, settings: Settings = D
     """The log after the posting job has picked each eligible account's worst post and closed its candidates."""
     tables, store = trial_store(spark, data_dir, LOG)
     post_about_accounts(tables, store, settings)
-    return read_log(store).selectExpr("log_seq", "screen_name", "status_id", "ratio", *OUTCOME_COLUMNS)
+    return as_read(read_log(store)).selectExpr("log_seq", "screen_name", "status_id", "ratio", *OUTCOME_COLUMNS)
 
 
 def post_dry_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,6 +46,22 @@ def daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return run_day(spark, replace(settings, data_dir=str(data_dir), store_dir=store.root))
 
 
+def restore_and_redo_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each account after a day that ran without the wait for maturity has been undone and run again as it should."""
+    _, store = trial_store(spark, data_dir, LOG)
+    settings = replace(settings, data_dir=str(data_dir), store_dir=store.root, report_names=True)
+    for view in (LAST_SCRAPE, LAST_POST):
+        view_or_build(store, view)
+    backup = save_log(store, "before-the-day", held=True)
+    mistaken = run_day(spark, replace(settings, maturity_hours=0))
+    undone = mistaken.selectExpr("screen_name", "n_added AS n_undone", "chosen_status_id AS undone_status_id")
+    redone = redo_day(spark, settings, backup)
+    store.refresh()
+    planned = store.read(ACTIONS).groupBy("screen_name").count().withColumnRenamed("count", "n_actions")
+    summary = undone.join(redone, "screen_name", "full").join(planned, "screen_name", "left")
+    return summary.fillna(0, [name for name in summary.columns if name.startswith("n_")])
+
+
 def eligibility_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every listed account, whether the posting job would post about it, or which gate stops it."""
     tables = Tables(spark, data_dir)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of `posting`."""
 
 from pileon.queries.scoring_sql import POSTS_SCORED_SINCE_MARKS
-from pileon.queries.shared_sql import ENGAGED, LISTED, LOG, RUN_TIME, printed, utc
+from pileon.queries.shared_sql import ENGAGED, LISTED, LOG, MATURE, RUN_TIME, printed, utc
 
 
 def _spoken(time: str) -> str:
@@ -75,6 +75,13 @@ SELECT l.screen_name, count(*) AS n_rows, count(is_new) AS n_added,
        first(l.status_id ORDER BY created_at DESC NULLS LAST, log_seq) AS mark_status_id
 FROM log l LEFT JOIN candidates USING (log_seq) GROUP BY 1"""
 
+RESTORE_AND_REDO_DAY = f"""
+SELECT screen_name, coalesce(u.n_added, 0) AS n_undone, u.chosen_status_id AS undone_status_id,
+       coalesce(r.n_rows, 0) AS n_rows, coalesce(r.n_added, 0) AS n_added, coalesce(r.n_considered, 0) AS n_considered,
+       coalesce(r.n_posted, 0) AS n_posted, r.chosen_status_id, r.mark_status_id,
+       2 * len(list_distinct([u.chosen_status_id, r.chosen_status_id])) AS n_actions
+FROM ({DAILY_RUN.replace(MATURE, f"created_at <= {RUN_TIME}")}) u FULL JOIN ({DAILY_RUN}) r USING (screen_name)"""
+
 ELIGIBILITY_REPORT = f"""
 WITH {LOG}, {LISTED}
 SELECT a.screen_name, count(*) FILTER (considered = 0 AND posted = 0) AS n_open,
@@ -157,9 +164,10 @@ FROM ({OWN_ACTIVITY_UNION}) WHERE is_retweet GROUP BY 1"""
 
 LATEST_FAVORITES = """
 WITH favorites AS (
-    FROM own_favorites QUALIFY row_number() OVER (
+    SELECT * REPLACE (max(retweet_count) OVER (PARTITION BY favorited_by, status_id) AS retweet_count)
+    FROM own_favorites f QUALIFY row_number() OVER (
         PARTITION BY favorited_by, status_id
-        ORDER BY favorite_count DESC, retweet_count DESC, user_id DESC, screen_name DESC, created_at DESC, text DESC,
+        ORDER BY favorite_count DESC, f.retweet_count DESC, user_id DESC, screen_name DESC, created_at DESC, text DESC,
                  is_retweet DESC) = 1)
 SELECT favorited_by, row_number() OVER (PARTITION BY favorited_by ORDER BY status_id DESC)::INTEGER AS place,
        * EXCLUDE (favorited_by)

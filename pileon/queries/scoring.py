@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pileon.config import Settings
 from pileon.functions.sql import literal
 from pileon.operators import pages, timeline
+from pileon.operators.joins import id_filter
 from pileon.plans.catch_up import catch_up
 from pileon.plans.scoring import score_accounts, score_timeline
 from pileon.plans.stored_log import LOG, create_log, read_log
@@ -29,7 +30,7 @@ def backfill_and_score(spark: SparkSession, data_dir: str, settings: Settings =
     """The rows that a backfill appends, up to each account's first logged post, and whether they were logged before."""
     tables, store = trial_store(spark, data_dir, LOG)
     appended = score_accounts(tables, store, settings, timeline.Direction.UNTIL)
-    logged = timeline.logged_ids(tables[LOG]).selectExpr("status_id", "true AS logged")
+    logged = timeline.logged_ids(id_filter(appended)(tables[LOG])).selectExpr("status_id", "true AS logged")
     return appended.join(logged, "status_id", "left").selectExpr(*BASE_COLUMNS, "logged IS NOT NULL AS already_logged")
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pileon.config import Settings
+from pileon.operators import announcements
 from pileon.operators.accounts import with_moods
 from pileon.operators.dedup import keep_first_per_period
+from pileon.operators.joins import id_filter
 from pileon.plans import lookups, repair
 from pileon.plans.stored_log import FIRST_SCRAPE, LAST_POST, LAST_SCRAPE, LOG, checked_view
 from pileon.queries.trial import DEFAULTS, trial_store
@@ -48,6 +50,24 @@ def resync_log_with_own_posts(spark: SparkSession, data_dir: str, settings: Sett
     return repair.resync_with_own_posts(tables["own_posts"], store, settings).selectExpr(*_ROW, *OUTCOME_COLUMNS)
 
 
+def unused_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot's announcements that a resync cannot tie to a log row, with the reason for each."""
+    tables = Tables(spark, data_dir)
+    log, own_posts = tables[LOG], tables["own_posts"]
+    quoted_rows = id_filter(announcements.quoted_ids(own_posts))(log)
+    matches = announcements.match_announcements(log, quoted_rows, own_posts)
+    return announcements.unused_announcements(own_posts, quoted_rows, matches)
+
+
+def merge_renamed_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The log after each renamed user's history is moved under their current name, where no one else has it."""
+    _, store = trial_store(spark, data_dir, LOG)
+    names = ["log_seq", "user_id", "screen_name", "logged_name"]
+    return repair.merge_renamed(store, settings).selectExpr(
+        *names, "status_id", "ratio", "considered", "posted", "text_post", "outcome"
+    )
+
+
 def merge_outcomes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, matched_only: bool = False
 ) -> DataFrame:

@@ -36,6 +36,28 @@ SELECT log_seq, screen_name, status_id, if(own_id IS NULL, considered, 1) AS con
        coalesce(own_text, text_post) AS text_post, coalesce(own_time, timestamp_post) AS timestamp_post
 FROM twins LEFT JOIN matched USING (twin)"""
 
+_QUOTED = "l.user_id = a.quoted_user_id AND l.screen_name = a.quoted_screen_name AND l.status_id = a.quoted_status_id"
+
+UNUSED_ANNOUNCEMENTS = f"""
+WITH firsts AS (FROM score_log QUALIFY row_number() OVER (PARTITION BY text ORDER BY log_seq) = 1)
+SELECT status_id, created_at, text, reply_to_status_id, quoted_status_id, quoted_user_id, quoted_screen_name,
+       CASE WHEN quoted_status_id IS NULL THEN 'no_quote'
+            WHEN quoted_status_id NOT IN (SELECT status_id FROM score_log) THEN 'not_logged'
+            WHEN NOT EXISTS (FROM score_log l WHERE {_QUOTED}) THEN 'author_mismatch'
+            WHEN NOT EXISTS (FROM firsts l WHERE {_QUOTED}) THEN 'repeated_text'
+            WHEN status_id < max(status_id) OVER (PARTITION BY quoted_status_id, quoted_user_id, quoted_screen_name)
+                 THEN 'superseded' END AS reason
+FROM (SELECT DISTINCT * FROM own_posts WHERE starts_with(text, 'Congratulations')) a QUALIFY reason IS NOT NULL"""
+
+MERGE_RENAMED_ACCOUNTS = """
+WITH users AS (
+    SELECT user_id, first(screen_name ORDER BY status_id DESC, log_seq DESC) AS name FROM score_log GROUP BY 1),
+named AS (SELECT *, count(*) OVER (PARTITION BY name) > 1 AS is_shared FROM users)
+SELECT log_seq, user_id, if(is_shared, l.screen_name, name) AS screen_name, l.screen_name AS logged_name, status_id,
+       ratio, considered, posted, text_post,
+       CASE WHEN l.screen_name = name THEN 'unchanged' WHEN is_shared THEN 'conflict' ELSE 'renamed' END AS outcome
+FROM score_log l JOIN named USING (user_id)"""
+
 MERGE_OUTCOMES = merged_log(
     "screen_name NOT IN (SELECT screen_name FROM outcome_updates WHERE status_id_post = '-42')",
     "count(update_seq) AS n_updates",

@@ -64,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+def materialize_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Like `materialize`, and count the rows that meet each condition in the same pass."""
     counts = Observation()
     counters = exprs(*(f"count(if({condition}, 1, NULL)) AS {name}" for name, condition in conditions.items()))
@@ -84,10 +84,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 
 @contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, in a `scratch_scope` of its own, so that a long-running stream leaves no litter."""
-    with scratch_scope(spark):
-        yield materialize(rows)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the block. Parts that are lost with an executor are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:

@@ -47,11 +47,14 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise StoreConflictError(f"{path} was written by another job in the meantime")
 
+    def outside_name(self, path: str) -> str:
+        """The path's URI as libraries outside Hadoop spell it."""
+        return re.sub("^s3a:", "s3:", self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString())
+
     def make_folder(self, path: str) -> str:
-        """Make the folder and return its URI as libraries outside Hadoop spell it."""
-        folder = self._hadoop.makeQualified(self._path(path))
-        self._hadoop.mkdirs(folder)
-        return re.sub("^s3a:", "s3:", folder.toUri().toASCIIString())
+        """Make the folder and return its `outside_name`."""
+        self._hadoop.mkdirs(self._path(path))
+        return self.outside_name(path)
 
     def make_new_folder(self, parent: str) -> str:
         """Make a folder with a new random name inside `parent`."""

@@ -61,18 +61,28 @@ def split_files(files: DataFrame, headings: Sequence[str]) -> DataFrame:
     """Cut each file's `csv_text` into `records` of cells, keeping those that have the header's number of cells.
 
     There is one row per `piece_no` of a file. Only finding the ends of records is sequential; the pieces of a long file
-    are then spread over tasks. `places` says where each of `headings` stands, `missing` lists the absent ones, and
-    `n_misshapen` counts the records left out. A file that lacks a heading has no records.
+    are then spread over tasks, and short files are not shuffled. `places` says where each of `headings` stands,
+    `missing` lists the absent ones, and `n_misshapen` counts the records left out. A file that lacks a heading has no
+    records.
     """
     others = [name for name in files.columns if name != "csv_text"]
-    pieces = csv_text.pieces("if(size(missing) = 0, csv_text, '')", RECORDS_PER_PIECE)
+    body = "if(size(missing) = 0, csv_text, '')"
     lines = f"slice({csv_text.records('piece')}, if(piece_no = 0, 2, 1), octet_length(piece))"
     places = f"transform({_names(headings)}, heading -> int(array_position(header, heading)) - 1) AS places"
+    size = "n_bytes" if "n_bytes" in others else "octet_length(csv_text)"
+    is_short = csv_text.is_short(size, RECORDS_PER_PIECE)
+
+    def cut(some: DataFrame, texts: str) -> DataFrame:
+        return (
+            some.selectExpr("*", f"{csv_text.header('csv_text')} AS header")
+            .selectExpr("*", f"{missing_headings('header', headings)} AS missing", places, "size(header) AS width")
+            .selectExpr(*others, "missing", "places", "width", f"posexplode({texts}) AS (piece_no, piece)")
+        )
+
+    spread = cut(files.where(f"NOT {is_short}"), csv_text.pieces(body, RECORDS_PER_PIECE))
     return (
-        files.selectExpr("*", f"{csv_text.header('csv_text')} AS header")
-        .selectExpr("*", f"{missing_headings('header', headings)} AS missing", places, "size(header) AS width")
-        .selectExpr(*others, "missing", "places", "width", f"posexplode({pieces}) AS (piece_no, piece)")
-        .repartition("file_path", "piece_no")
+        cut(files.where(is_short), f"array({body})")
+        .unionByName(spread.repartition("file_path", "piece_no"))
         .selectExpr("*", f"transform({lines}, line -> {csv_text.cells('line')}) AS body")
         .selectExpr("*", "filter(body, record -> size(record) = width) AS records")
         .selectExpr(

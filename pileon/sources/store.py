@@ -4,7 +4,7 @@ A table is a list of folders that Spark wrote once and that never change. A smal
 folders of every table, and writing the next catalog is the only step that makes anything visible. Therefore:
 
 * a job that stops half-way leaves all tables as they were, and one that ends changes them all together;
-* appending does not rewrite old rows, and a backup is a second name for the same folders, at no cost;
+* appends and upserts write only their own rows, and a backup is a second name for the same folders, at no cost;
 * the catalog also says how far each job has come, so repeating a finished run changes nothing.
 
 Nothing is ever deleted here. `expired_folders` lists what an operator may clear away. A store has one writer at a
@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pileon.errors import MissingTableError, StoreConflictError
@@ -31,10 +33,19 @@ from pileon.sources.filesystem import FileSystem
 
 logger = logging.getLogger(__name__)
 
+MAX_FOLDERS = 32
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_SHARE = 0.1
 
 
+def _folders(table: dict) -> list[str]:
+    return table["folders"] + table.get("upserts", [])
+
+
+def _named(entries: dict, prefixes: Sequence[str]) -> dict:
+    return {name: entry for name, entry in entries.items() if name.startswith(tuple(prefixes))}
+
+
 class Store:
     """Named tables under one root folder. Changes are made inside `with store.step():`."""
 
@@ -108,8 +119,7 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """Every folder that holds rows of the table."""
-        table = self._table(name)
-        return table["folders"] + table.get("upserts", [])
+        return _folders(self._table(name))
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. The result stays valid whatever is written later."""
@@ -120,7 +130,8 @@ class Store:
         rows = reader.load(table["folders"], **table["read_options"])
         if not table.get("upserts"):
             return rows
-        return upserts.apply(rows, self._pending(table), table["key"], table["combine"])
+        sizes = {"turns": len(table["upserts"]), "n_changes": table.get("n_changes", math.inf)}
+        return upserts.apply(rows, self._pending(table), table["key"], table["combine"], **sizes)
 
     def _pending(self, table: dict) -> DataFrame:
         schema = upserts.with_markers(StructType.fromJson(table["schema"]))
@@ -152,10 +163,24 @@ class Store:
         """
         if append and self.has(name):
             self._set(name, self._table(name) | {"folders": [*self._table(name)["folders"], *folders]})
+            self._merge_small_folders(name)
         else:
             layout = {"partitioned": partitioned, "read_options": {"format": "parquet"} | (read_options or {})}
             self._set(name, {"schema": schema.jsonValue(), "folders": list(folders)} | layout)
 
+    def _merge_small_folders(self, name: str) -> None:
+        """Once there are too many folders, write the newest as one. An older one joins if it is no larger than they
+        are together, so a row is rewritten only when its folder at least doubles.
+        """
+        table = self._table(name)
+        if len(table["folders"]) <= MAX_FOLDERS or table["partitioned"] or table["read_options"]["format"] != "parquet":
+            return
+        read = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet
+        older, newest = table["folders"][:-2], table["folders"][-2:]
+        while older and input_bytes(read(older[-1])) <= input_bytes(read(*newest)):
+            newest.insert(0, older.pop())
+        self._set(name, table | {"folders": [*older, self.stage(name, read(*newest))]})
+
     def create_if_missing(self, name: str, schema: StructType) -> None:
         if not self.has(name):
             with self.step():
@@ -190,10 +215,13 @@ class Store:
         aggregated with the stored ones. Only the changes are written, and `read` applies them.
         """
         self.create_if_missing(name, rows.schema)
-        pending = self._table(name).get("upserts", [])
-        folder = self.stage(name, upserts.mark(rows, len(pending), remove_if))
+        table, size = self._table(name), Observation()
+        pending = table.get("upserts", [])
+        folder = self.stage(name, upserts.mark(rows, len(pending), remove_if).observe(size, F.expr("count(*) AS n")))
         changed = {"schema": rows.schema.jsonValue(), "key": list(key), "combine": combine}
-        self._set(name, self._table(name) | changed | {"upserts": [*pending, folder]})
+        if "n_changes" in table or not pending:
+            changed["n_changes"] = table.get("n_changes", 0) + size.get["n"]
+        self._set(name, table | changed | {"upserts": [*pending, folder]})
         if len(pending) + 1 >= MAX_PENDING_UPSERTS:
             self._fold_upserts(name)
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -212,20 +240,26 @@ class Store:
         """Take a table out of the catalog, if it is there."""
         self._set(name, None)
 
-    def back_up(self, name: str, suffix: str, keep: int | None = None) -> str | None:
+    def back_up(
+        self, name: str, suffix: str, keep: int | None = None, *, held: bool = False, along: Sequence[str] = ()
+    ) -> str | None:
         """Keep the table's present state as the table `<name>-<suffix>`, and only the `keep` newest such backups.
 
-        A missing table is no error and gives None. An existing backup of that name is never replaced.
+        A missing table is no error and gives None. An existing backup of that name is never replaced. A `held` one
+        does not expire until it has been restored. The tables and the progress of the jobs whose names start with one
+        of `along` are saved with it, and go back with it.
         """
         if not self.has(name):
             return None
         backup = f"{name}-{suffix}"
         if self.has(backup):
             raise StoreConflictError(f"the backup {backup} exists already")
-        self._set(backup, self._table(name))
-        backups = [*self.backups(name), backup]
-        self._backups[name] = backups[-keep:] if keep else backups
-        for expired in set(backups) - set(self._backups[name]):
+        saved = {"prefixes": along, "tables": _named(self._tables, along), "progress": _named(self._progress, along)}
+        self._set(backup, self._table(name) | {"held": held, "along": saved})
+        self._backups[name] = [*self.backups(name), backup]
+        expiring = [other for other in self.backups(name) if not self._table(other).get("held")]
+        for expired in expiring[:-keep] if keep else ():
+            self._backups[name].remove(expired)
             self.forget(expired)
         return backup
 
@@ -237,10 +271,19 @@ class Store:
         """Make one of its `backups` the table again."""
         if backup not in self.backups(name):
             raise MissingTableError(f"{name} has no backup {backup}")
-        self._set(name, self._table(backup))
+        table = {key: value for key, value in self._table(backup).items() if key not in ("held", "along")}
+        self._set(name, table)
+        self._set(backup, self._table(backup) | {"held": False})
+        if saved := self._table(backup).get("along"):
+            for entries, kind in ((self._tables, "tables"), (self._progress, "progress")):
+                for later in _named(entries, saved["prefixes"]):
+                    del entries[later]
+                entries.update(saved[kind])
 
     def expired_folders(self) -> list[str]:
         """Folders that no table or backup uses any more. They can be cleared away while no job is running."""
-        used = {part for name in self._tables for folder in self.folders(name) for part in folder.split("/")}
+        tables = list(self._tables.values())
+        tables += [saved for table in tables for saved in table.get("along", {}).get("tables", {}).values()]
+        used = {part for table in tables for folder in _folders(table) for part in folder.split("/")}
         written = self.files.glob(f"{self.root}/tables/*/*")
         return sorted(folder for folder in written if folder.rpartition("/")[2] not in used)

@@ -1,65 +1,79 @@
-"""Folders of whole text files, as a table with one row per file, and back."""
+"""Folders of whole text files, as a table with one row per file, and back.
+
+The executors list, read and write the files, through `pyarrow.fs`. Spark's own readers would list every file in one
+process, and pass over empty files and over names that start with `_` or `.`.
+"""
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pileon.errors import MissingTableError
-from pileon.functions.sql import assign, literal
-from pileon.operators.joins import input_bytes
-from pileon.session import scratch_folder
+from pileon.functions.sql import assign
+from pileon.session import materialize_counting, scratch_folder
 from pileon.sources.filesystem import FileSystem
 
 _LONGEST_NAME = 200
-_BYTES_PER_TASK = 2**25
-
-
-def _relative_path(uri: str, folder: str) -> str:
-    """The part of a file's URI below `folder`. In a URI a plus sign stands for itself."""
-    scheme_and_host = literal("^[^/]*(//[^/]*)?")
-    path = f"url_decode(replace(regexp_replace({uri}, {scheme_and_host}, ''), '+', '%2B'))"
-    return f"substr({path}, length(regexp_replace({literal(folder)}, {scheme_and_host}, '')) + 2)"
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """`scan.inputFiles()` as a table of `uri`, fetched from the JVM in one call instead of two for each file."""
-    spark = scan.sparkSession
-    uris = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(scan._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"uri": pa.array(json.loads(uris), pa.string())}))
-
+_PATHS_PER_TASK = 256
 
-def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    """The scan of all `.csv` files under `folder`, and the expression that turns a `uri` into their `file_path`."""
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return scan, f"{_relative_path('uri', FileSystem(spark, folder).full_name(folder))} AS file_path"
 
+def _spread(paths: DataFrame, count: int) -> DataFrame:
+    tasks = max(math.ceil(count / _PATHS_PER_TASK), min(count, paths.sparkSession.sparkContext.defaultParallelism), 1)
+    return paths.repartition(tasks, "file_path")
 
-def _contents(scan: DataFrame, file_path: str) -> DataFrame:
-    """One row per file that is not empty. Left alone, Spark would start a task for every few dozen tiny files."""
-    tasks = max(scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan) // _BYTES_PER_TASK)
-    files = scan.selectExpr("_metadata.file_path AS uri", "content").coalesce(tasks)
-    return files.selectExpr(file_path, "string(content) AS csv_text")
 
+def _listing(spark: SparkSession, uri: str) -> DataFrame:
+    """The `file_path` and `n_bytes` of every file under a folder, found one level of folders at a time."""
 
-def read_files(spark: SparkSession, folder: str, *, strict: bool = True) -> DataFrame | None:
-    """Every `.csv` file under `folder` as `file_path`, relative to it, and `csv_text`.
-
-    A missing folder fails a strict read and gives None otherwise.
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            for found in batched(system.get_file_info(pyarrow.fs.FileSelector(f"{root}/{folder}")), 10_000):
+                paths = [folder + entry.base_name + "/" * (entry.type.name == "Directory") for entry in found]
+                sizes = pa.array([entry.size for entry in found], pa.int64())
+                yield pa.record_batch({"file_path": paths, "n_bytes": sizes})
+
+    is_folder, is_file = "endswith(file_path, '/')", "n_bytes IS NOT NULL"
+    folders, levels, n_files = spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), [], 0
+    while True:
+        level = folders.mapInArrow(entries, "file_path string, n_bytes long")
+        level, found = materialize_counting(level, folders=is_folder, files=is_file)
+        levels, n_files = [*levels, level.where(is_file)], n_files + found["files"]
+        if not found["folders"]:
+            return _spread(reduce(DataFrame.unionByName, levels), n_files)
+        folders = _spread(level.where(is_folder), found["folders"])
+
+
+def read_files(spark: SparkSession, folder: str, ending: str = ".csv", *, strict: bool = True) -> DataFrame | None:
+    """Every file under `folder` whose name has that ending: its relative `file_path`, `n_bytes` and `csv_text`.
+
+    The text has the file's bytes as they are, and is read only for the rows of which it is used. A file must be smaller
+    than 2 GB. A missing folder fails a strict read and gives None otherwise.
     """
-    if not FileSystem(spark, folder).exists(folder):
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
         if strict:
             raise MissingTableError(f"there is no folder {folder}")
         return None
-    scan, file_path = _scan(spark, folder)
-    filled = _contents(scan, file_path)
-    # Spark gives no row for an empty file, so those are taken from the listing that it has made anyway.
-    listed = _listing(scan).selectExpr(file_path, "'' AS csv_text")
-    return filled.unionByName(listed.join(filled.select("file_path"), "file_path", "left_anti"))
+    uri = files.outside_name(folder)
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for path in (path for paths in batches for path in paths.to_pylist()):
+            with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                yield pa.array([stream.readall()], pa.binary())
+
+    wanted = _listing(spark, uri).where(F.col("file_path").endswith(ending))
+    return wanted.withColumn("csv_text", content("file_path").cast("string"))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -96,5 +110,4 @@ def through_folder(files: DataFrame) -> DataFrame:
     safe = f"concat('=', regexp_replace({escaped}, '.{{{_LONGEST_NAME}}}', '$0/='), '.csv')"
     write_files(assign(files, file_path=safe), folder)
     original = "url_decode(regexp_replace(file_path, '/?=|[.]csv$', ''))"
-    filled = assign(_contents(*_scan(spark, folder)), file_path=original)
-    return filled.unionByName(files.where("csv_text = ''").select(*filled.columns))
+    return assign(read_files(spark, folder), file_path=original)

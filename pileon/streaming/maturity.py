@@ -14,7 +14,7 @@ from pileon.config import Settings
 from pileon.functions.engagement import IS_ORIGINAL
 from pileon.functions.sql import exprs, literal
 from pileon.functions.times import hours_after, next_daily_run
-from pileon.operators.joins import not_in_history
+from pileon.operators.joins import id_filter
 from pileon.sources.store import Store
 from pileon.streaming.runner import run_stream
 
@@ -64,7 +64,7 @@ def follow_maturing_posts(
         clock = batch.selectExpr("unix_micros(max(last_seen.fetched_at))").first()[0]
         if clock is not None:
             posts = _with_due_times(store.read(WAITING).drop("due_at").unionByName(batch), settings)
-            unreleased = not_in_history(posts, store.read(RELEASED), ["status_id"])
+            unreleased = posts.join(id_filter(batch)(store.read(RELEASED)), "status_id", "left_anti")
             _hold_or_release(store, unreleased, f"unix_micros(due_at) < {clock}L AND {stop}")
 
     sightings = timeline.where(IS_ORIGINAL).selectExpr(*_SIGHTING)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pileon.operators.joins import id_filter
 from pileon.operators.outcomes import SENDING_FAILED, rows_changed_by, unmatched_updates
-from pileon.plans.stored_log import LOG, forget_views, read_log
+from pileon.plans.stored_log import LOG, read_log, update_views
+from pileon.session import materialize
 from pileon.sources.store import Store
 from pileon.streaming.runner import run_stream
 
@@ -14,17 +16,18 @@ SET_ASIDE = "updates_set_aside"
 
 
 def follow_outcomes(updates: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Apply updates to the log in whatever order and however often they come. Only changed rows are written.
+    """Apply updates to the log in whatever order and however often they come.
 
+    A batch reads only the parts of the log that hold its posts, and writes only the changed rows.
     Updates whose sending failed, and those that match no row, go to `SET_ASIDE` with that `reason`.
     """
     read_log(store)
 
     def apply_batch(batch: DataFrame) -> None:
-        distinct = batch.distinct()
+        distinct = materialize(batch.distinct())
         sent = distinct.where(f"NOT {SENDING_FAILED}")
-        changed = store.upsert(LOG, rows_changed_by(read_log(store), sent), ["log_seq"])
-        forget_views(store)
+        changed = store.upsert(LOG, rows_changed_by(id_filter(sent)(read_log(store)), sent), ["log_seq"])
+        update_views(store, changed)
         failed = distinct.where(SENDING_FAILED).selectExpr("*", "'failed' AS reason")
         unmatched = unmatched_updates(sent, changed).selectExpr("*", "'unmatched' AS reason")
         store.upsert(SET_ASIDE, failed.unionByName(unmatched), ["update_seq"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +11,8 @@ from pileon.functions.engagement import IS_REPLY
 from pileon.functions.sql import assign, exprs
 from pileon.functions.times import start_of
 from pileon.operators.accounts import tracked_names
+from pileon.operators.joins import sieve
+from pileon.session import materialize
 from pileon.sources.store import Store
 from pileon.streaming.runner import run_stream
 
@@ -19,14 +21,20 @@ HOURLY_REPLIES = "hourly_replies"
 
 
 def _count_distinct_replies(
-    replies: DataFrame, store: Store, name: str, key: Sequence[str], times: dict[str, str], every: str | None
+    replies: DataFrame,
+    store: Store,
+    name: str,
+    key: Sequence[str],
+    times: dict[str, str],
+    every: str | None,
+    wanted: Callable[[DataFrame], DataFrame] = lambda increments: increments,
 ) -> StreamingQuery:
     """Keep `n_replies` per key in the table `name`, and the `times`, each the min or max of `created_at`.
 
     The state has one entry per reply, so a pile-on is spread over all tasks. It is an aggregation rather than
     `dropDuplicates`, which would send every copy through the shuffle. The current time is the same throughout a batch,
     also when the batch is repeated, so a reply is new if it has been seen at only one such time. Only the increments
-    are written.
+    that `wanted` passes are written.
     """
     extremes = [f"{function}({column}) AS {column}" for column, function in times.items()]
     sightings = (
@@ -39,7 +47,7 @@ def _count_distinct_replies(
         return batch.groupBy(*key).agg(*exprs("count_if(is_new) AS n_replies", *extremes))
 
     def add(batch: DataFrame) -> None:
-        store.upsert(name, increments(batch), key, combine={"n_replies": "sum"} | times)
+        store.upsert(name, wanted(increments(batch)), key, combine={"n_replies": "sum"} | times)
 
     store.create_if_missing(name, increments(sightings).schema)
     return run_stream(sightings, store, name, add, every)
@@ -51,14 +59,21 @@ def follow_reply_counts(search: DataFrame, store: Store, every: str | None = Non
     return _count_distinct_replies(search.where(IS_REPLY), store, REPLY_COUNTS, ["reply_to_status_id"], times, every)
 
 
-def follow_hourly_replies(search: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each answered account's replies per UTC hour. A late reply corrects the hour in which it was written."""
+def follow_hourly_replies(
+    search: DataFrame, accounts: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Keep each tracked account's replies per UTC hour. A late reply corrects the hour in which it was written.
+
+    A sieve keeps replies to other accounts out of the state, without shuffling by account.
+    """
+    tracked = tracked_names(accounts).toDF("account")
+
+    def of_tracked(increments: DataFrame) -> DataFrame:
+        # Written first: joined to an empty list, the batch would never be computed, and its state not be saved.
+        return materialize(increments).join(tracked, "account", "left_semi")
+
     replies = search.where("NOT is_retweet AND reply_to_screen_name IS NOT NULL").selectExpr(
         "reply_to_screen_name AS account", f"{start_of('created_at', 'hour')} AS hour_start", "status_id"
     )
-    return _count_distinct_replies(replies, store, HOURLY_REPLIES, ["account", "hour_start"], {}, every)
-
-
-def tracked_hours(store: Store, accounts: DataFrame) -> DataFrame:
-    """The hourly counts of the tracked accounts. One that joins the list later has its earlier hours too."""
-    return store.read(HOURLY_REPLIES).join(tracked_names(accounts).toDF("account"), "account")
+    replies = sieve(replies, tracked, ["account"])
+    return _count_distinct_replies(replies, store, HOURLY_REPLIES, ["account", "hour_start"], {}, every, of_tracked)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pileon.schemas import TABLES
+from pileon.session import scratch_scope
 from pileon.sources.store import Store
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,7 +61,7 @@ def run_stream(
             # The store has this batch, but the stream's own state still needs it to be computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.step(name, batch_no):
+        with store.step(name, batch_no), scratch_scope(store.spark):
             apply_batch(batch)
 
     writer = (

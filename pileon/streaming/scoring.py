@@ -11,30 +11,53 @@ from pyspark.sql.streaming import StreamingQuery
 from pileon.config import Settings
 from pileon.functions.engagement import IS_ORIGINAL, RATIO, is_mature
 from pileon.functions.sql import exprs
-from pileon.operators.joins import not_in_history
+from pileon.operators.joins import id_filter
 from pileon.operators.pages import read_counters
 from pileon.operators.picking import best_row
-from pileon.session import temporary_table
+from pileon.plans.views import update_view
+from pileon.session import in_parallel, materialize, scratch_scope
 from pileon.sources.store import Store
 from pileon.streaming.runner import run_stream
 
 SCORED_POSTS = "scored_posts"
+YOUNG_POSTS = "young_scored_posts"
 NEWEST_SCORED = "newest_scored_posts"
 
 
-def mature_scores(store: Store, settings: Settings) -> DataFrame:
-    """The stored scores of the posts that are old enough at the run time."""
-    return store.read(SCORED_POSTS).where(is_mature(settings.run_time, settings.maturity_hours))
+def _newest(scores: DataFrame) -> DataFrame:
+    return best_row(scores, ["screen_name"], "struct(created_at, status_id)")
+
+
+def _file_scores(store: Store, scores: DataFrame, settings: Settings) -> None:
+    """Put each post into the scored table, among the young ones, or, without a reply count, into neither.
+
+    `scores` has a row for each post that changed or was waiting.
+    """
+    mature = is_mature(settings.run_time, settings.maturity_hours)
+    counts = f"reply_count IS NOT NULL AND {mature}"
+    written = store.upsert(SCORED_POSTS, scores, ["status_id"], remove_if=f"NOT ({counts})")
+    change = (store.read(SCORED_POSTS), "status_id", written.where(counts), written.select("status_id"))
+    in_parallel(
+        store.spark,
+        lambda: store.replace(YOUNG_POSTS, written.where(f"reply_count IS NOT NULL AND NOT {mature}")),
+        lambda: update_view(store, NEWEST_SCORED, _newest, *change),
+    )
+
+
+def release_matured(store: Store, settings: Settings) -> None:
+    """Move the young posts that are old enough by the run time into the scored table, without waiting for a batch."""
+    with store.step(), scratch_scope(store.spark):
+        _file_scores(store, store.read(YOUNG_POSTS), settings)
 
 
 def follow_scores(
     timeline: DataFrame, pages: DataFrame, log: DataFrame, store: Store, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a score for every original post that is not in `log`; `mature_scores` gives those that count.
+    """Keep a score for every mature original post that is not in `log`.
 
     The state holds each post's latest pull and latest page reading, so either may come first. A later fetch revises
-    the score, or withdraws it if the post can no longer be scored. Young posts are stored too, since they mature
-    without anything new arriving. Each account's newest mature post is kept as a view.
+    the score, or withdraws it if the post can no longer be scored. Young posts wait in a table of their own
+    until a later batch or `release_matured`. Each account's newest scored post is kept as a view.
     """
     shown = "screen_name, created_at, favorite_count, retweet_count"
     pulls = timeline.selectExpr("status_id", f"struct(fetched_at, {IS_ORIGINAL} AS original, {shown}) AS post")
@@ -51,11 +74,12 @@ def follow_scores(
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        with temporary_table(store.spark, batch) as changed:
-            unlogged = not_in_history(changed, log, ["status_id"])
-            store.upsert(SCORED_POSTS, unlogged, ["status_id"], remove_if="reply_count IS NULL")
-        mature = mature_scores(store, replace(settings, run_time=datetime.now(UTC)) if every else settings)
-        store.replace(NEWEST_SCORED, best_row(mature, ["screen_name"], "struct(created_at, status_id)"))
+        changed = materialize(batch)
+        unlogged = changed.join(id_filter(changed)(log).select("status_id").distinct(), "status_id", "left_anti")
+        waiting = store.read(YOUNG_POSTS).join(changed, "status_id", "left_anti")
+        now = replace(settings, run_time=datetime.now(UTC)) if every else settings
+        _file_scores(store, unlogged.unionByName(waiting), now)
 
-    store.create_if_missing(SCORED_POSTS, scores.schema)
+    for name in (SCORED_POSTS, YOUNG_POSTS, NEWEST_SCORED):
+        store.create_if_missing(name, scores.schema)
     return run_stream(scores, store, SCORED_POSTS, apply_batch, every)

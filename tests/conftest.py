@@ -1,13 +1,16 @@
+import uuid
 from contextlib import contextmanager
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from pileon.session import build_session
 from pileon.sources.filesystem import FileSystem
 from pileon.sources.store import Store
+from pileon.streaming.runner import read_stream
 from tests.awkward import awkward_tables
-from tests.rows import land
+from tests.rows import arrow_table, land
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -50,6 +53,19 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Drop one more file into a table's folder, and return the table's stream."""
+
+    def delivered(table: str, *rows: dict):
+        (tmp_path / table).mkdir(exist_ok=True)
+        if rows:
+            pq.write_table(arrow_table(table, list(rows)), tmp_path / table / f"{uuid.uuid4()}.parquet")
+        return read_stream(spark, str(tmp_path / table), table)
+
+    return delivered
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -107,12 +107,14 @@ def test_from_csv_files_to_a_planned_message_and_back(spark, tmp_path, options,
 
 def test_a_pruned_copy_has_the_newest_backups_and_leaves_the_originals(tmp_path, options):
     def contents(folder: Path) -> dict[str, bytes]:
-        return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.csv")}
+        return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.*")}
 
     old, new = tmp_path / "old", tmp_path / "new é"
     (old / "desk 1").mkdir(parents=True)
     for size, name in enumerate(["log", "log-copy", *(f"log-2024-01-0{day}_00-00-00" for day in (1, 2, 3))]):
         (old / "desk 1" / f"{name}.csv").write_bytes(b"made up\r\n" * size)
+    (old / "notes.txt").write_bytes(b"not a log, and not UTF-8: \xff")
+    (old / "desk 1" / "_x.csv").write_bytes(b"made up")
     before = contents(old)
     admin.main(["copy-pruned", str(old), str(new), "--keep", "2", *options])
     assert contents(old) == before

@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -90,6 +90,39 @@ def test_migrated_log_holds_the_live_records_in_order(spark):
     assert rows_of(files.migrate_csv_logs(spark, folder).toArrow().sort_by("log_seq").drop_columns("log_seq")) == wanted
 
 
+def test_migration_reports_the_records_with_mangled_ids(spark, store):
+    folder = data_dir("sf0.01")
+    exchange.migrate_logs(Tables(spark, folder)["log_files"], store)
+    damaged = [record for record in _imported(folder) if not (record[2].isdigit() and record[5].isdigit())]
+    assert damaged
+    assert_rows(store.read(exchange.DAMAGED_RECORDS), damaged)
+
+
+def test_recovered_records_equal_a_search_in_python(spark, folder):
+    holdings, newest = defaultdict(list), {}
+    for path, number, user_id, name, created_at, status_id, *rest in _imported(folder):
+        if all(re.fullmatch("[0-9]+", cell) and int(cell) < 2**63 for cell in (user_id, status_id)):
+            holdings[path, int(status_id)].append((path, number, int(user_id), name, created_at, int(status_id), *rest))
+    for path, status_id in sorted(holdings):
+        live = re.sub(r"-\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d\.csv$", ".csv", path)
+        if (live, status_id) not in holdings:
+            newest[live, status_id] = holdings[path, status_id]
+    wanted = [(live, *record) for (live, _), records in newest.items() for record in records]
+    assert wanted
+    assert_rows(files.recover_lost_records(spark, folder), wanted)
+
+
+def test_recovery_says_what_became_of_each_live_file(spark, store):
+    def log_of(*status_ids: int) -> str:
+        return "\n".join([",".join(REQUIRED_HEADINGS), *(f"x1,ann,,x{n}{',' * 11}" for n in status_ids)])
+
+    backups = [log_file(f"{name}-2024-01-01_00-00-00.csv", log_of(1, 2, 2)) for name in "abcd"]
+    live = [log_file("a.csv", log_of(2)), log_file("b.csv", "user\nann"), log_file("d.csv", log_of(2, 1))]
+    exchange.recover_records(frame(spark, "log_files", backups + live), store)
+    wanted = [("a.csv", 1, "read"), ("b.csv", 3, "skipped"), ("c.csv", 3, "missing")]
+    assert_rows(store.read(exchange.RECOVERY_REPORT), wanted)
+
+
 def test_backup_diff_equals_a_comparison_in_python(spark, folder):
     parsed, wanted = _parsed(folder, ["status_id", "posted"]), []
     for path, after in parsed.items():
@@ -109,7 +142,7 @@ def test_backup_diff_equals_a_comparison_in_python(spark, folder):
 
 def test_any_path_and_content_survives_a_folder(spark, awkward_dir):
     wanted = [(file["file_path"], file["csv_text"]) for file in read_landed(awkward_dir, "log_files")]
-    assert_rows(through_folder(Tables(spark, awkward_dir)["log_files"]), wanted)
+    assert_rows(through_folder(Tables(spark, awkward_dir)["log_files"]).drop("n_bytes"), wanted)
 
 
 def test_import_reports_skipped_files_and_misshapen_records(spark, tmp_path, store):
@@ -126,6 +159,15 @@ def test_import_reports_skipped_files_and_misshapen_records(spark, tmp_path, sto
     assert_rows(store.read(exchange.IMPORT_PROBLEMS), problems)
 
 
+def test_no_file_is_passed_over_for_its_name_or_size(spark, tmp_path):
+    contents = {"_old/score-log.csv": "a", "a/_x.csv": "b", "a/b/.c/.d.csv": "", "a/[x]{y}*.csv": "e"}
+    for path, text in contents.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(text)
+    (tmp_path / "empty.csv").mkdir()
+    assert_rows(read_files(spark, str(tmp_path)), [(path, len(text), text) for path, text in contents.items()])
+
+
 def test_missing_folder_fails_only_a_strict_read(spark, tmp_path):
     assert read_files(spark, str(tmp_path / "nowhere"), strict=False) is None
     with pytest.raises(MissingTableError):

@@ -3,12 +3,13 @@
 import random
 from bisect import bisect
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pileon.operators import joins
+from pileon.operators import joins, threads
 from pileon.operators.joins import fits_broadcast, hot_keys, join_lookup
 from pileon.operators.ordering import number_rows, rank_in_groups, with_neighbours
 from pileon.operators.picking import latest_version, top_rows
@@ -127,3 +128,12 @@ def test_deep_wide_and_circular_threads(spark):
     roots = frame(spark, "timeline_posts", [pulled(status_id) for status_id in (1000, 2, 3, 4, 5)])
     sizes = thread_sizes(roots, frame(spark, "search_posts", search)).drop("screen_name")
     assert_rows(sizes, [(1000, 1, 40, 2, 40), (2, 500, 500, 500, 1), (3, 1, 3, 3, 3), (4, 1, 3, 3, 3), (5, 0, 0, 0, 0)])
+
+
+def test_a_chain_of_nested_roots_takes_few_passes(spark):
+    roots = frame(spark, "timeline_posts", [pulled(n) for n in range(200)])
+    search = frame(spark, "search_posts", [found(n, n - 1, user_id=n % 7) for n in range(1, 201)])
+    with patch.object(threads, "materialize_counting", wraps=threads.materialize_counting) as passes:
+        sizes = thread_sizes(roots, search).drop("screen_name")
+    assert_rows(sizes, [(n, 1, 200 - n, min(200 - n, 7), 200 - n) for n in range(200)])
+    assert passes.call_count <= 10

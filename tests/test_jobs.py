@@ -11,10 +11,23 @@ from pileon.config import Switches
 from pileon.errors import DataCheckError, MissingColumnsError, MissingTableError, SettingsError, StoreConflictError
 from pileon.operators.log import last_scrape
 from pileon.plans import lookups, posting, repair, scoring
-from pileon.plans.catch_up import HIGHEST_IDS, catch_up
-from pileon.plans.daily import run_day
+from pileon.plans.catch_up import catch_up
+from pileon.plans.daily import redo_day, run_day
 from pileon.plans.profiling import profile_log
-from pileon.plans.stored_log import FIRST_SCRAPE, LAST_POST, LAST_SCRAPE, LOG, create_log, read_log, take_over
+from pileon.plans.stored_log import (
+    FIRST_SCRAPE,
+    LAST_POST,
+    LAST_SCRAPE,
+    LOG,
+    VIEWS,
+    change_log_rows,
+    create_log,
+    read_log,
+    restore_log,
+    save_log,
+    take_over,
+    view_or_build,
+)
 from pileon.queries import analysis_sql
 from pileon.queries.trial import DEFAULTS
 from pileon.sources.store import Store
@@ -72,6 +85,11 @@ def ids(rows, column: str = "status_id") -> list:
     return sorted(row[0] for row in rows.select(column).collect())
 
 
+def assert_views_are_current(store) -> None:
+    for name, build in VIEWS.items():
+        assert_rows(store.read(name), rows_of(build(read_log(store)).toArrow()))
+
+
 def test_scoring_appends_reports_backs_up_and_moves_the_marks(to_score, store):
     [added] = scoring.score_accounts(to_score, store, replace(DEFAULTS, cache_timelines=True)).collect()
     assert (added.status_id, added.ratio, added.text_post) == (40, 2.0, None)
@@ -100,6 +118,41 @@ def test_a_supplied_timeline_may_have_other_columns_and_wider_types(to_score, st
     assert_rows(store.read(LAST_SCRAPE).select("screen_name", "favorite_count"), [("ann", 8), ("cy", 7)])
 
 
+def test_a_second_timeline_is_scored_and_a_repeated_one_is_not(to_score, store):
+    for name, added in (("cy", [60]), ("ann", [5, 10, 40]), ("cy", [60])):
+        timeline = to_score["timeline_posts"].where(f"screen_name = '{name}'")
+        assert ids(scoring.score_timeline(timeline, to_score["post_pages"], store, DEFAULTS)) == added
+    assert read_log(store).count() == 22 + 4
+
+
+def test_a_run_can_be_repeated_after_going_back_to_its_backup(to_score, store):
+    scoring.score_accounts(to_score, store, DEFAULTS)
+    first_log = rows_of(read_log(store).toArrow())
+    restore_log(store, store.backups(LOG)[0])
+    assert read_log(store).count() == 22
+    assert ids(scoring.score_accounts(to_score, store, DEFAULTS)) == [40]
+    assert_rows(read_log(store), first_log)
+
+
+@pytest.mark.parametrize(
+    ("mistake", "unrecorded"), [({"maturity_hours": 0}, []), ({"maturity_hours": 40, "min_dated_posts": 22}, [31, 31])]
+)
+def test_a_day_is_redone_without_planning_an_action_twice(spark, tmp_path, to_score, store, mistake, unrecorded):
+    settings = replace(DEFAULTS, data_dir=str(tmp_path / "landed"), store_dir=store.root, report_names=True)
+    backup = save_log(store, "morning", held=True)
+    run_day(spark, replace(settings, **mistake))
+    with pytest.raises(MissingTableError):
+        redo_day(spark, settings, "no such backup")
+    with stop_at_publish(3):
+        redo_day(spark, settings, backup)
+    assert_rows(redo_day(spark, settings, backup), [("ann", 23, 1, 23, 1, 40, 40)])
+    store.refresh()
+    assert ids(store.read(posting.ACTIONS)) == [*unrecorded, 40, 40]
+    assert ids(store.read(posting.UNRECORDED_ACTIONS)) == unrecorded
+    assert [ids(store.read(name), "screen_name") for name in (scoring.NEW_NAMES, scoring.IDLE_NAMES)] == [["bo"], []]
+    assert len(store.backups(LOG)) == 1
+
+
 def test_jobs_stop_on_a_missing_log_or_column(spark, tmp_path, store):
     folder = land(tmp_path)
     for job in (scoring.score_accounts, posting.post_about_accounts):
@@ -175,16 +228,18 @@ def test_an_account_whose_message_is_too_long_keeps_its_open_rows(to_post, store
 def test_catching_up_goes_on_after_the_last_finished_run(spark, set_up, store):
     tables = set_up(
         score_log=[logged(1)],
-        timeline_posts=[pulled(n, created_at=ago(100), fetched_at=ago(60)) for n in (2, 3, 4, 5)],
+        timeline_posts=[pulled(n, created_at=ago(100 - n), fetched_at=ago(60)) for n in (2, 3, 4, 5)],
         post_pages=[page(3, fetched_at=ago(50)), page(2, fetched_at=ago(30)), page(4, fetched_at=ago(30)), page(5)],
     )
     runs = [ago(48), ago(24), RUN]
+    view_or_build(store, LAST_SCRAPE)
     with stop_at_publish(2):
         catch_up(tables, store, DEFAULTS, runs)
-    assert (ids(read_log(store)), ids(store.read(HIGHEST_IDS), "mark")) == ([1, 3], [3])
+    assert (ids(read_log(store)), ids(store.read(LAST_SCRAPE))) == ([1, 3], [3])
     for _ in range(2):
         assert_rows(catch_up(tables, store, DEFAULTS, runs).select("status_id", "run_at"), list(zip([3, 4, 5], runs)))
     assert [row.status_id for row in read_log(store).orderBy("log_seq").collect()] == [1, 3, 4, 5]
+    assert ids(store.read(LAST_SCRAPE)) == [5]
 
 
 def test_resync_reports_unused_announcements_and_can_be_repeated(set_up, store):
@@ -200,7 +255,8 @@ def test_resync_reports_unused_announcements_and_can_be_repeated(set_up, store):
     for settings in (DEFAULTS, NEXT_DAY):
         repaired = repair.resync_with_own_posts(own, store, settings)
         assert_rows(repaired.select("log_seq", "posted", "status_id_post"), [(1, 1, "71"), (2, 0, "")])
-    assert ids(store.read(repair.UNUSED_ANNOUNCEMENTS)) == [70, 72]
+    unused = store.read(repair.UNUSED_ANNOUNCEMENTS).select("status_id", "reason")
+    assert_rows(unused, [(70, "superseded"), (72, "not_logged")])
     assert len(store.backups(LOG)) == 2
 
 
@@ -221,6 +277,39 @@ def test_merging_reports_what_it_left_out(set_up, store):
     assert_rows(repair.merge_updates(updates, store, DEFAULTS, matched_only=True).select("log_seq", "posted"), [(1, 1)])
 
 
+def test_views_follow_a_message_that_is_taken_back(set_up, store):
+    told = update(3, 4, "cy", text_post="hi")
+    updates = set_up(
+        score_log=[announced(1), announced(2), announced(3, "bo"), logged(4, "cy"), announced(5, "di")],
+        outcome_updates=[update(1, 2, text_post=""), update(2, 3, "bo", text_post=""), told],
+    )["outcome_updates"]
+    for name in VIEWS:
+        view_or_build(store, name)
+    repair.merge_updates(updates, store, DEFAULTS)
+    assert ids(store.read(LAST_POST)) == [1, 4, 5]
+    assert_views_are_current(store)
+
+
+def test_renamed_histories_are_merged_unless_the_new_name_is_shared(set_up, store):
+    names = [(1, "old"), (1, "ann"), (2, "was"), (2, "bo"), (3, "bo")]
+    set_up(score_log=[logged(n, name, user_id=user_id) for n, (user_id, name) in enumerate(names)])
+    view_or_build(store, FIRST_SCRAPE)
+    merged = repair.merge_renamed(store, DEFAULTS).where("outcome <> 'unchanged'")
+    wanted = [("ann", "old", "renamed"), ("was", "was", "conflict")]
+    assert_rows(merged.select("screen_name", "logged_name", "outcome"), wanted)
+    assert_rows(store.read(repair.NAME_CONFLICTS), [(2, "was", 1)])
+    assert_views_are_current(store)
+    assert repair.merge_renamed(store, DEFAULTS).where("outcome = 'renamed'").isEmpty()
+
+
+@pytest.mark.parametrize("rows", [[logged(9)], [logged(1), logged(1)], [logged(1, status_id=2)]])
+def test_a_change_that_would_add_or_move_log_rows_is_refused(spark, set_up, store, rows):
+    set_up(score_log=[logged(1), logged(2)])
+    with pytest.raises(DataCheckError):
+        change_log_rows(store, frame(spark, LOG, rows), read_log(store))
+    assert ids(read_log(store)) == [1, 2]
+
+
 def test_resorting_takes_a_snapshot_and_never_replaces_one(set_up, store):
     set_up(score_log=[logged(5, "bo"), logged(7, created_at=None), logged(9)])
     with stop_at_publish():

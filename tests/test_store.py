@@ -84,6 +84,35 @@ def test_backups_expire_from_the_catalog_but_stay_on_disk(spark, store):
     assert_rows(store.read("a"), [(1, 1)])
 
 
+def test_a_held_backup_outlasts_retention_and_brings_its_companions_back(spark, store):
+    with store.step("job", 1):
+        store.replace("a", pairs(spark, (1, 1)))
+        store.replace("view", pairs(spark, (1, 1)))
+    with store.step("job", 2):
+        held = store.back_up("a", "held", held=True, along=["view", "job"])
+        store.replace("view", pairs(spark, (2, 2)))
+        store.replace("view-too", pairs(spark, (2, 2)))
+        store.back_up("a", "one", keep=1)
+        store.back_up("a", "two", keep=1)
+    assert (store.backups("a"), store.expired_folders()) == ([held, "a-two"], [])
+    with store.step():
+        store.restore("a", held)
+        store.back_up("a", "three", keep=1)
+    assert_rows(store.read("view"), [(1, 1)])
+    assert (store.has("view-too"), store.finished("job", 2), store.backups("a")) == (False, False, ["a-three"])
+
+
+def test_appended_folders_are_merged_without_rewriting_a_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    with store.step():
+        store.replace("a", spark.range(10, 50_000))
+        [large] = store.folders("a")
+        for number in range(10):
+            store.append("a", spark.range(number, number + 1))
+    assert store.folders("a")[0] == large and len(store.folders("a")) <= 3
+    assert sorted(store.read("a").toArrow()["id"].to_pylist()) == list(range(50_000))
+
+
 def test_a_folder_of_which_one_partition_is_in_use_has_not_expired(spark, store):
     rows = pairs(spark, (1, 1), (2, 2))
     with store.step():

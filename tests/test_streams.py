@@ -1,9 +1,7 @@
 """The streaming jobs, fed batch by batch and stopped in between."""
 
-import uuid
 from dataclasses import replace
 
-import pyarrow.parquet as pq
 import pytest
 
 from pileon.plans.stored_log import LOG, read_log
@@ -12,23 +10,9 @@ from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 from pileon.streaming import marks, maturity, outcomes, replies, scoring
 from pileon.streaming.replay import replay
-from pileon.streaming.runner import read_stream
 from tests.comparing import assert_rows, data_dir
 from tests.conftest import stop_at_publish
-from tests.rows import RUN, account, ago, announced, arrow_table, found, frame, logged, page, pulled, update
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Drop one more file into a table's folder, and return the table's stream."""
-
-    def delivered(table: str, *rows: dict):
-        (tmp_path / table).mkdir(exist_ok=True)
-        if rows:
-            pq.write_table(arrow_table(table, list(rows)), tmp_path / table / f"{uuid.uuid4()}.parquet")
-        return read_stream(spark, str(tmp_path / table), table)
-
-    return delivered
+from tests.rows import RUN, account, ago, announced, found, frame, logged, page, pulled, update
 
 
 def test_a_replay_has_several_batches(spark, store):
@@ -59,20 +43,26 @@ def test_a_running_stream_lets_late_replies_correct_their_hour(spark, store, del
         return found(status_id, 9, reply_to_screen_name="ann", created_at=ago(hours))
 
     accounts = frame(spark, "accounts", [account(1, "ann"), account(2, "ann")])
-    replies.follow_hourly_replies(deliver("search_posts", reply(1, 500), reply(2, 0)), store)
+    replies.follow_hourly_replies(deliver("search_posts", reply(1, 500), reply(2, 0)), accounts, store)
     late = deliver("search_posts", reply(1, 500), reply(3, 500))
-    query = replies.follow_hourly_replies(late, store, every="1 second")
+    query = replies.follow_hourly_replies(late, accounts, store, every="1 second")
     query.processAllAvailable()
     query.stop()
-    assert_rows(replies.tracked_hours(store, accounts), [("ann", ago(500, minutes=1), 2), ("ann", ago(minutes=1), 1)])
+    assert_rows(store.read(replies.HOURLY_REPLIES), [("ann", ago(500, minutes=1), 2), ("ann", ago(minutes=1), 1)])
 
 
 def test_hourly_counts_keep_their_state_while_nobody_is_tracked(spark, store, deliver):
-    for status_id in (1, 2):
-        arriving = deliver("search_posts", found(status_id, 9, reply_to_screen_name="ann"))
-        replies.follow_hourly_replies(arriving, store)
-    assert replies.tracked_hours(store, frame(spark, "accounts", [])).isEmpty()
-    assert replies.tracked_hours(store, frame(spark, "accounts", [account(1, "ann")])).first().n_replies == 2
+    def arrive(tracked: list[dict], *status_ids: int):
+        rows = [found(n, 9, reply_to_screen_name="bo" if n > 9 else "ann") for n in status_ids]
+        return replies.follow_hourly_replies(deliver("search_posts", *rows), frame(spark, "accounts", tracked), store)
+
+    arrive([], 7)
+    assert store.read(replies.HOURLY_REPLIES).isEmpty()
+    arrive([account(1, "ann")], 1, 10)
+    arrive([], 8)
+    query = arrive([account(1, "ann")], 1, 2, 11)
+    assert_rows(store.read(replies.HOURLY_REPLIES).drop("hour_start"), [("ann", 2)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 def test_marks_count_a_repeated_batch_once(spark, store, deliver):
@@ -99,9 +89,10 @@ def test_scores_are_revised_and_withdrawn_by_later_fetches(spark, store, deliver
 def test_a_young_score_counts_once_its_post_has_matured(spark, store, deliver):
     posts, pages = deliver("timeline_posts", pulled(1, created_at=ago(11))), deliver("post_pages", page(1))
     scoring.follow_scores(posts, pages, frame(spark, LOG, []), store, DEFAULTS)
-    assert scoring.mature_scores(store, DEFAULTS).isEmpty()
-    assert store.read(scoring.NEWEST_SCORED).isEmpty()
-    assert scoring.mature_scores(store, replace(DEFAULTS, run_time=ago(-1))).count() == 1
+    tables = (scoring.YOUNG_POSTS, scoring.SCORED_POSTS, scoring.NEWEST_SCORED)
+    assert [store.read(name).count() for name in tables] == [1, 0, 0]
+    scoring.release_matured(store, replace(DEFAULTS, run_time=ago(-1)))
+    assert [store.read(name).count() for name in tables] == [0, 1, 1]
 
 
 def test_posts_wait_across_a_stop_and_are_released_once(spark, store, deliver):
