@@ -76,7 +76,7 @@ class Router:
         return np.split(nearest[taken].astype(np.int32), np.cumsum(taken.sum(axis=1))[:-1])
 
     def lists_for(self, query: np.ndarray) -> list[int]:
-        """Walk the graph, best first, to the `probes` nearest lists, and keep those within `probe_ratio` of the best."""
+        """Walk the graph to the `probes` nearest lists, and keep those within `probe_ratio` of the best."""
         beam, seen = max(2 * self.probes, 2 * _GRAPH_DEGREE), np.zeros(len(self.centroids), bool)
         frontier, best = [(0.0, 0)], []
         while frontier and (len(best) < beam or frontier[0][0] <= -best[0][0]):

@@ -22,7 +22,8 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, seed: Column) -
     def draw(urn: Column) -> Column:
         total, marked, drawn, seed = (urn[at] for at in range(4))
         share = marked / F.greatest(total, F.lit(1))
-        spread = _DEVIATIONS * (1 + F.sqrt(drawn * share * (1 - share) * (total - drawn) / F.greatest(total - 1, F.lit(1))))
+        variance = drawn * share * (1 - share) * (total - drawn) / F.greatest(total - 1, F.lit(1))
+        spread = _DEVIATIONS * (1 + F.sqrt(variance))
         low = F.greatest(F.lit(0), drawn + marked - total, F.floor(drawn * share - spread))
         high = F.least(marked, drawn, F.ceil(drawn * share + spread))
 
@@ -69,12 +70,11 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "total", "held").where("total > 0")
     node_seed = F.xxhash64(F.lit(seed), "shard", "shards")
     left = let(F.col("held.blocks"), lambda counts: multivariate_hypergeometric(counts, F.col("drawn"), node_seed))
-    children = """inline(array(
-        struct(shard, half AS shards, drawn AS total,
-            zip_with(held, left, (h, n) -> struct(h.source AS source, h.first AS first, n AS blocks)) AS held),
+    part = "zip_with(held, left, (h, n) -> struct(h.source AS source, {} AS first, {} AS blocks)) AS held".format
+    children = f"""inline(array(
+        struct(shard, half AS shards, drawn AS total, {part("h.first", "n")}),
         struct(shard + half AS shard, shards - half AS shards, total - drawn AS total,
-            zip_with(held, left, (h, n) -> struct(h.source AS source, h.first + n AS first, h.blocks - n AS blocks)) AS held)
-    ))"""
+               {part("h.first + n", "h.blocks - n")})))"""
     for level in range(1, (shards - 1).bit_length() + 1):
         halved = nodes.selectExpr("*", "(shards + 1) div 2 AS half")
         sized = halved.selectExpr("*", "half * (total div shards) + (total % shards + 1) div 2 AS drawn")

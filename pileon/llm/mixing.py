@@ -91,7 +91,8 @@ class Mixer:
             copies = distinct.selectExpr("*", "explode(sequence(1L, count)) AS copy")
             streams = self._in_streams(copies.withColumn("order", F.xxhash64("order", "copy")))
             documents = keep(self._lookup(streams, sources, "order", sample=distinct))
-            return MixPlan(documents, keep(self._draws(documents, sources, max(math.ceil(words / self.shard_words), 1))))
+            shards = max(math.ceil(words / self.shard_words), 1)
+            return MixPlan(documents, keep(self._draws(documents, sources, shards)))
 
     @staticmethod
     def _lookup(rows: DataFrame, lookup: DataFrame, spread_by: str, *more_keys: str, **options: object) -> DataFrame:
@@ -119,7 +120,8 @@ class Mixer:
         lane_bits = (4 * shuffle_partitions(documents)).bit_length()
         laned = documents.withColumn("lane", F.shiftright("order", 64 - lane_bits))
         lanes = laned.groupBy("source", "lane").agg(F.sum("size").alias("words"))
-        starts = lanes.selectExpr("source", "lane", "sum(words) OVER (PARTITION BY source ORDER BY lane) - words AS size")
+        earlier_lanes = "sum(words) OVER (PARTITION BY source ORDER BY lane) - words"
+        starts = lanes.selectExpr("source", "lane", f"{earlier_lanes} AS size")
         # Each lane's start goes in as a row of its own that sorts first, which saves a join.
         in_lane = "PARTITION BY source, lane ORDER BY order NULLS FIRST, key ROWS UNBOUNDED PRECEDING"
         summed = laned.unionByName(starts, allowMissingColumns=True)

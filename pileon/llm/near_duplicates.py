@@ -22,9 +22,10 @@ from pileon.errors import SettingsError
 from pileon.functions.sql import exprs
 from pileon.llm.arrays import binary_array, portions, text_bytes
 from pileon.llm.dart_minhash import signatures, similarity_among, weighted_shingles
-from pileon.llm.frames import or_empty, readable, workspace
+from pileon.llm.frames import all_but, or_empty, readable, workspace
 from pileon.llm.linking import Linker
 from pileon.operators.joins import join_lookup
+from pileon.operators.upserts import without_keys
 from pileon.session import materialize, materialize_counting
 
 _PORTION_BYTES = 2**17
@@ -85,16 +86,16 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """Keep, with all its columns, the document with the least doc_id of each class. A repeated one stays once."""
-        each = self._classified(docs).groupBy("doc_id", "digest")
-        verdicts = each.agg(*exprs("every(class_id <=> doc_id) AS stays", "count(*) AS copies"))
-        verdicts, found = materialize_counting(verdicts.where("NOT stays OR copies > 1"), repeated="stays")
-        rows = docs.select(F.col("doc_id").cast("long"), _digest("text"), F.struct("*").alias("row"))
-        options = {"key": ["doc_id", "digest"], "spread_by": "n", "nulls_match": True, "few_match": True}
-        rows = rows.withColumn("n", F.monotonically_increasing_id())
-        kept = join_lookup(rows, verdicts, how="left_anti", **options).select("row")
-        if found["repeated"]:
-            repeated = join_lookup(rows, verdicts.where("stays"), how="left_semi", **options)
-            once = repeated.groupBy("doc_id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        classified = self._classified(docs).selectExpr("*", "class_id <=> doc_id AS stays")
+        by_id = classified.groupBy("doc_id").agg(*exprs("any(stays) AS stays", "count(doc_id) != 1 AS ambiguous"))
+        noted, found = materialize_counting(by_id.where("ambiguous OR NOT stays"), ids="true", ambiguous="stays")
+        rows = docs.select(F.col("doc_id").cast("long"), _digest("text"), all_but(docs).alias("row"))
+        kept = without_keys(rows.where("doc_id IS NOT NULL"), noted, ["doc_id"], found["ids"]).select("row")
+        if found["ambiguous"]:
+            # Where an id is null or repeated, the text tells which rows stay.
+            among = partial(join_lookup, how="left_semi", spread_by="digest", nulls_match=True, few_match=True)
+            its_rows = among(rows, among(classified.where("stays"), noted, "doc_id").distinct(), ["doc_id", "digest"])
+            once = its_rows.groupBy("doc_id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row"))
             kept = kept.unionByName(once.select("row"))
         return kept.select("row.*")
 
@@ -156,8 +157,8 @@ class NearDuplicates:
     def _verified(self, docs: DataFrame, neighbours: DataFrame) -> DataFrame:
         """Split each neighbourhood into the components that exact similarity gives."""
         groups = neighbours.selectExpr("explode(array(node, parent)) AS node", "parent AS group").distinct()
-        rows = docs.selectExpr("doc_id AS node", "text", "monotonically_increasing_id() AS n")
-        wanted = join_lookup(rows, groups, "node", spread_by="n", few_match=True)
+        rows = docs.selectExpr("doc_id AS node", "text")
+        wanted = join_lookup(rows, groups, "node", spread_by="text", few_match=True)
         wanted = wanted.select("group", "node", readable("text").alias("payload")).distinct()
         wanted = materialize(wanted.withColumn("bytes", F.octet_length("payload")))
         overlap = partial(_texts_match, self.shingle_words, self.threshold)

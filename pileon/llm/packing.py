@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pileon.errors import SettingsError
 from pileon.llm.arrays import binary_array, offsets_of, owners, portions
 from pileon.llm.byte_bpe import ByteLevelEncoder, require_plain_byte_level
-from pileon.llm.frames import all_but, per_worker, readable, tokenizer_file
-from pileon.operators.ordering import number_rows
+from pileon.llm.frames import all_but, per_worker, readable, shuffle_partitions, tokenizer_file, uniform
 from pileon.session import materialize
 
 _PORTION_BYTES = 2**22
@@ -70,13 +69,20 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
     """Make each piece a sequence, and add its `sequence_id`.
 
     Ids count from 0 through the buckets, longest first, in a shuffled order within each. Any run of ids in a bucket is
-    therefore a ready batch. A bucket spans as many tasks as it needs, and rows come out in the order of their ids.
+    therefore a ready batch. Every bucket is spread evenly over all tasks.
     """
+    # Written first, because the pieces are counted and then numbered.
     piece = all_but(pieces, "sequence_id").alias("piece")
-    # Written first because sorting reads its input twice. The serial number only separates rows that are alike.
-    written = materialize(pieces.select(piece, F.monotonically_increasing_id().alias("n")))
-    order = [F.desc("piece.length"), F.xxhash64(F.lit(seed), "piece.doc_id", "piece.start"), F.xxhash64("piece"), "n"]
-    return number_rows(written, order, "place").selectExpr("piece.*", "place - 1 AS sequence_id")
+    written = materialize(pieces.select(piece, "length", uniform(F.lit(seed), "doc_id", "start").alias("draw")))
+    lanes = shuffle_partitions(pieces)
+    laned = written.withColumn("lane", (F.col("draw") * lanes).cast("int"))
+    # One row for each length and lane, which bounds what is collected and broadcast here.
+    sizes = laned.groupBy("length", "lane").count().toArrow().sort_by([("length", "descending"), ("lane", "ascending")])
+    firsts = sizes.append_column("first_id", [offsets_of(sizes["count"].to_numpy())[:-1]])
+    place = "row_number() OVER (PARTITION BY lane, length ORDER BY draw, xxhash64(piece))"
+    dealt = laned.repartitionById(lanes, "lane").selectExpr("*", f"{place} AS place")
+    numbered = dealt.join(F.broadcast(pieces.sparkSession.createDataFrame(firsts)), ["length", "lane"])
+    return numbered.selectExpr("piece.*", "first_id + place - 1 AS sequence_id")
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

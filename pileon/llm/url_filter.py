@@ -60,13 +60,15 @@ class UrlModel:
         urls = labelled.where("accepted IS NOT NULL").select("url", "accepted").distinct()
         apart = uniform("url") < held_out
         grams = urls.where(~apart).select(_grams("url", order), "accepted")
-        grams = grams.groupBy("gram").agg(*exprs("count_if(accepted) AS accepted", "count_if(NOT accepted) AS rejected"))
+        by_class = exprs("count_if(accepted) AS accepted", "count_if(NOT accepted) AS rejected")
+        grams = grams.groupBy("gram").agg(*by_class)
         sums = [F.sum(name).alias(name) for name in _CLASSES]
         counts = _by_context(grams, order).groupBy("context", "character").agg(*sums)
 
         def followers(name: str) -> Column:
             seen = F.map_from_entries(F.collect_list(F.when(F.col(name) > 0, F.struct("character", name))))
-            return F.when(F.sum(name) >= min_count, F.struct(seen.alias("seen"), F.sum(name).alias("total"))).alias(name)
+            total = F.sum(name)
+            return F.when(total >= min_count, F.struct(seen.alias("seen"), total.alias("total"))).alias(name)
 
         contexts = counts.groupBy("context").agg(*map(followers, _CLASSES))
         model = cls(materialize(contexts.where("accepted IS NOT NULL OR rejected IS NOT NULL")), order)
@@ -117,12 +119,12 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], model: UrlModel | None =
     is judged as the empty one, and repeated rows stay.
     """
     added = ["host", "path", "rule", "verdict", "score", "probability"]
-    parts = [host_of("url").alias("host"), path_of("url").alias("path"), F.monotonically_increasing_id().alias("n")]
+    parts = [host_of("url").alias("host"), path_of("url").alias("path")]
     parsed = pages.select(all_but(pages, *added).alias("row"), "url", _url_key("url"), *parts)
     ruled = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     with workspace(pages.sparkSession) as keep:
         model = model or UrlModel.fit(ruled.select("url", (F.col("fit.verdict") == ALLOW).alias("accepted")))
         scores = keep(model.scores(pages.select("url")))
     verdict = F.coalesce("fit.verdict", F.when(F.col("probability") >= least, ALLOW).otherwise(BLOCK)).alias("verdict")
-    scored = join_lookup(ruled, scores, "url_key", spread_by="n")
+    scored = join_lookup(ruled, scores, "url_key", spread_by="string(row)")
     return scored.select("row.*", "host", "path", "fit.rule", verdict, "score", "probability")

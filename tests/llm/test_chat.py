@@ -4,7 +4,16 @@ import random
 
 from pyspark.sql import functions as F
 
-from pileon.llm.chat import END, KINDS, SEPARATOR, START, fold_events, format_conversations, read_turns, texts_under_loss
+from pileon.llm.chat import (
+    END,
+    KINDS,
+    SEPARATOR,
+    START,
+    fold_events,
+    format_conversations,
+    read_turns,
+    texts_under_loss,
+)
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 

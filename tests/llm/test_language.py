@@ -29,7 +29,8 @@ def model(spark):
 
 
 def predictions(spark, model, texts):
-    return [tuple(row[0]) for row in documents(spark, texts).sort("doc_id").select(predict_language(spark, model)).collect()]
+    guesses = documents(spark, texts).sort("doc_id").select(predict_language(spark, model))
+    return [tuple(row[0]) for row in guesses.collect()]
 
 
 def test_forward_and_backward_sums_match_listing_all_segmentations():
@@ -63,7 +64,8 @@ def test_held_out_accuracy_on_the_given_documents(spark):
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == list(ALPHABETS)
     for text, (lang, score) in zip(ODD_TEXTS, predictions(spark, model, ODD_TEXTS)):
-        assert (lang in ALPHABETS and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (lang in ALPHABETS and 0 < score <= 1) if has_letter else (lang, score) == ("und", 0)
 
 
 def test_the_whole_text_decides_and_the_score_is_its_share(spark, model):

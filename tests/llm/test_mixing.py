@@ -66,13 +66,15 @@ def test_the_mix_meets_capped_targets_with_whole_documents(spark, as_if_large):
     rows = skewed_rows()
     docs = with_clashing_columns(spark.createDataFrame(rows, SOURCED), "size", "shard", "weight", "order")
     plan = Mixer(block_words=64, shard_words=3000).plan(docs, cycling_weights(docs))
-    source_of, size_of = {row[0]: row[1] for row in rows}, {row[0]: len((row[2] or "").encode().split()) for row in rows}
+    source_of = {doc_id: source for doc_id, source, _ in rows}
+    size_of = {doc_id: len((text or "").encode().split()) for doc_id, _, text in rows}
     sizes = {source: sum(size_of[row[0]] for row in rows if row[1] == source) for source in source_of.values()}
     targets, summary, taken, by_document = expected_targets(sizes), plan.summary().collect(), Counter(), Counter()
     assert len(summary) == len(rows)
     for row in summary:
         source = source_of[row.doc_id]
-        assert (row.size, row.source_size, row.target) == (size_of[row.doc_id], sizes[source], pytest.approx(targets[source]))
+        assert (row.size, row.source_size) == (size_of[row.doc_id], sizes[source])
+        assert row.target == pytest.approx(targets[source])
         assert row.taken in [times * row.size for times in range(4)]
         taken[source] += row.taken
         by_document[row.doc_id] += row.taken

@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert [row.doc_id for row in seen["near_dedup"]] == [*range(30), 34]
     assert seen["suffix_dedup"] == [*rows[:30], (34, f"|{fresh}", "xx", "a", len(fresh) + 1)]
     assert set(seen["mix_sources"]) <= set(seen["suffix_dedup"])
-    assert [source for source, _ in Counter(row.source for row in seen["mix_sources"]).most_common()] == ["a", "b", None]
+    drawn = Counter(row.source for row in seen["mix_sources"])
+    assert drawn["a"] > drawn["b"] > drawn[None] > 0
     assert [row.doc_id for row in seen["packing"] if row.start == 0] == [row.doc_id for row in seen["mix_sources"]]
 
 

@@ -55,10 +55,8 @@ def test_dense_chance_repeats_match_brute_force(spark, as_if_large, size, letter
 @pytest.mark.parametrize("bucket_suffixes", [40, 2**16])
 def test_frequent_passages_around_the_minimum_length(spark, bucket_suffixes):
     chance, stock = random.Random(0), " ".join(made_up_words(60, 0))
-    texts = [
-        f"{' '.join(made_up_words(20, number + 1))}{stock[start : start + chance.choice([60, 99, 100, 101, 250])]}{number}"
-        for number, start in enumerate(chance.choices(range(40), k=300))
-    ]
+    passages = [stock[chance.randrange(40) :][: chance.choice([60, 99, 100, 101, 250])] for _ in range(300)]
+    texts = [f"{' '.join(made_up_words(20, number))}{passage}{number}" for number, passage in enumerate(passages, 1)]
     texts += [texts[0]] * 100 + ODD_TEXTS + ["abc" * 500, "z" * 100, "z" * 99]
     assert found_spans(documents(spark, texts, 7), bucket_suffixes=bucket_suffixes) == brute_force(texts)
 
