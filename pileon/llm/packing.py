@@ -20,6 +20,7 @@ from pileon.llm.frames import all_but, per_worker, readable, shuffle_partitions,
 from pileon.session import materialize
 
 _PORTION_BYTES = 2**22
+_PRIME = 2**31 - 1
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -82,7 +83,8 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
     place = "row_number() OVER (PARTITION BY lane, length ORDER BY draw, xxhash64(piece))"
     dealt = laned.repartitionById(lanes, "lane").selectExpr("*", f"{place} AS place")
     numbered = dealt.join(F.broadcast(pieces.sparkSession.createDataFrame(firsts)), ["length", "lane"])
-    return numbered.selectExpr("piece.*", "first_id + place - 1 AS sequence_id")
+    # Copies of a piece have neighbouring places. A prime stride sends them to different batches.
+    return numbered.selectExpr("piece.*", f"first_id + place * {_PRIME}L % count AS sequence_id")
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
