@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -90,6 +90,19 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut the rows into slices of about `size` bytes, so that working memory does not follow Spark's batch size."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy() + 64)[:-1]
-    firsts = np.flatnonzero(changes(starts // size)).tolist()
+    bounds = offsets_of(pc.binary_length(texts).to_numpy() + 64)
+    count = max(round(bounds[-1] / size), 1)
+    firsts = np.flatnonzero(changes(bounds[:-1] * count // bounds[-1])).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+
+
+def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Join the arrays into ones of about `size` bytes. None is empty."""
+    waiting, n_bytes = [], 0
+    for array in arrays:
+        waiting.append(array)
+        if (n_bytes := n_bytes + array.nbytes) >= size:
+            joined, waiting, n_bytes = np.concatenate(waiting, dtype=array.dtype), [], 0
+            yield joined
+    if n_bytes:
+        yield np.concatenate(waiting, dtype=waiting[0].dtype)

@@ -10,7 +10,7 @@ Hashes only save work. Every removal rests on compared bytes, and a collision ca
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +19,15 @@ from pyspark.sql import functions as F
 
 from pileon.errors import SettingsError
 from pileon.llm.anchors import Window
-from pileon.llm.arrays import changes
+from pileon.llm.arrays import changes, gathered
 from pileon.llm.frames import all_but, let, or_empty, shuffle_partitions, workspace
 from pileon.llm.suffix_runs import RUNS, SPANS, SuffixSorter
-from pileon.operators.joins import join_lookup
-from pileon.session import materialize_counting
+from pileon.session import materialize, materialize_counting
 
-_RUN_BYTES = 2**24
+_SIGHTING_BYTES = 2**24
 _SIGHTING = np.dtype([("anchor", "i8"), ("key", "i8")])
 
 
-def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join the arrays into ones of about `_RUN_BYTES`."""
-    waiting, size = [], 0
-    for array in arrays:
-        waiting.append(array)
-        if (size := size + array.nbytes) >= _RUN_BYTES:
-            joined, waiting, size = np.concatenate(waiting, dtype=array.dtype), [], 0
-            yield joined
-    if size:
-        yield np.concatenate(waiting, dtype=waiting[0].dtype)
-
-
 def _shared_anchors(texts: DataFrame, window: Window) -> DataFrame:
     """The `anchor` hashes that occur more than once, with their `total`, for the `key` of each text that has them.
 
@@ -54,7 +41,7 @@ def _shared_anchors(texts: DataFrame, window: Window) -> DataFrame:
             yield np.rec.fromarrays([anchors.hash, keys[anchors.row]], dtype=_SIGHTING)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seen in _gathered(some for batch in batches for some in sightings(batch)):
+        for seen in gathered((some for batch in batches for some in sightings(batch)), _SIGHTING_BYTES):
             order = np.argsort(seen["anchor"], kind="stable")
             anchors, keys = seen["anchor"][order], seen["key"][order]
             first, counts = changes(anchors), np.zeros(len(seen), np.int32)
@@ -74,8 +61,7 @@ def _sorted_runs(texts: DataFrame, sorter: SuffixSorter) -> DataFrame:
             yield sorter.records(anchors.where(is_shared), ids, keys)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _gathered(some for batch in batches for some in records(batch)):
-            yield from sorter.runs(some)
+        return sorter.runs(some for batch in batches for some in records(batch))
 
     return texts.select("id", "key", "bytes", "shared").mapInArrow(sort, RUNS)
 
@@ -93,7 +79,7 @@ def _united(spans: Column) -> Column:
 
 
 def with_repeats(
-    docs: DataFrame, min_bytes: int = 100, *, into: str = "repeats", bucket_suffixes: int = 2**16
+    docs: DataFrame, min_bytes: int = 100, *, into: str = "repeats", bucket_suffixes: int = 2**15
 ) -> DataFrame:
     """Add, or replace, the column `into`: the maximal byte ranges (start, end) of `text` that repeat earlier text.
 
@@ -105,22 +91,24 @@ def with_repeats(
     if not 1 <= min_bytes < 2**15:
         raise SettingsError(f"min_bytes must lie between 1 and 32767, not {min_bytes}")
     window, doc_id = Window(min_bytes), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    names = [doc_id.alias("id"), F.xxhash64(doc_id, "text").alias("key"), F.monotonically_increasing_id().alias("n")]
+    names = [doc_id.alias("id"), F.xxhash64(doc_id, "text").alias("key")]
     texts = docs.select(*names, or_empty("text").cast("binary").alias("bytes"))
     with workspace(docs.sparkSession) as keep:
         shared, found = materialize_counting(_shared_anchors(texts, window), suffixes="true")
-        buckets = max(math.ceil(found["suffixes"] / bucket_suffixes), 4 * shuffle_partitions(docs))
+        buckets = max(math.ceil(found["suffixes"] / bucket_suffixes), 1)
         # Only so many anchors can have more than a bucket's share of the suffixes, which bounds this list.
-        heaviest = shared.where(f"total > {min(bucket_suffixes, max(found['suffixes'] // buckets, 256))}")
+        heaviest = shared.where(f"total > {bucket_suffixes}")
         crowded = heaviest.groupBy("anchor").agg(F.max("total").alias("total")).orderBy(F.desc("total")).take(buckets)
         sorter = SuffixSorter(window, buckets, np.array([row.anchor for row in crowded], np.int64))
 
-        by_text = shared.groupBy("key").agg(F.collect_set("anchor").alias("shared"))
-        runs = _sorted_runs(join_lookup(texts, by_text, "key", spread_by="n", few_match=True), sorter)
-        spans = runs.groupBy("bucket").applyInArrow(lambda bucket: sorter.repeats(bucket), SPANS)
+        # Only identical rows share a key. Against a written table, Spark's skew join can split even those.
+        by_text = materialize(shared.groupBy("key").agg(F.collect_set("anchor").alias("shared")))
+        runs = _sorted_runs(texts.join(by_text, "key"), sorter)
+        dealt = runs.repartitionById(min(buckets, shuffle_partitions(docs)), "bucket")
+        spans = dealt.groupBy("bucket").applyInArrow(lambda bucket: sorter.repeats(bucket), SPANS)
         repeats = keep(spans.groupBy("id", "key").agg(_united(F.collect_set(F.struct("start", "end"))).alias("spans")))
     rows = docs.select(*names, all_but(docs, into).alias("row"))
-    marked = join_lookup(rows, repeats, ["id", "key"], "left", spread_by="n", few_match=True)
+    marked = rows.join(repeats, ["id", "key"], "left")
     return marked.select("row.*", F.coalesce("spans", F.array()).alias(into))
 
 

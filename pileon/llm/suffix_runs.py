@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -11,10 +11,10 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from pileon.llm.anchors import Anchors, Window
-from pileon.llm.arrays import binary_array, changes, hash_spans, offsets_of, owners, ranges, text_bytes
+from pileon.llm.arrays import binary_array, changes, gathered, hash_spans, offsets_of, owners, ranges, text_bytes
 from pileon.llm.loser_tree import front_decoded, merge_runs
 
-RUNS = "bucket long, heads binary, tails binary, befores binary, settled binary"
+RUNS = "bucket int, heads binary, tails binary, befores binary, settled binary"
 SPANS = "id long, key long, start int, end int"
 
 # Big-endian, with the sign of the id flipped, so that comparing bytes tells which of two places is the earlier.
@@ -22,7 +22,8 @@ _PLACE = np.dtype([("id", ">i8"), ("key", ">i8"), ("position", ">i4")])
 _SIGN = np.iinfo(np.int64).min
 _HEAD = np.dtype([("common", "u2"), ("behind", "u2"), ("ahead", "u2"), ("place", _PLACE)])
 _SPAN = np.dtype([("id", "i8"), ("key", "i8"), ("start", "i4"), ("end", "i4")])
-_SPLIT_AT_ONCE = 2**12
+_RUN_BYTES = 2**24
+_SPLIT_AT_ONCE = 2**10
 
 
 def _as_strings(rows: np.ndarray) -> np.ndarray:
@@ -45,6 +46,17 @@ def _spans(places: np.ndarray, behind: np.ndarray, ahead: np.ndarray) -> np.ndar
     return np.asarray(np.rec.fromarrays(columns, dtype=_SPAN))
 
 
+def _sorted_and_thinned(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of records that are alike in all but place, only the earliest goes on. The others are repeats already, and their
+    spans are given too. So a passage takes as much room in a run whether it occurs twice or a million times.
+    """
+    _as_strings(records).sort(kind="stable")
+    agreed = _common_prefixes(records.view(np.uint8).reshape(len(records), -1))
+    alike = agreed >= records.itemsize - _PLACE.itemsize
+    later = records[alike & (agreed < records.itemsize)]
+    return records[~alike], _spans(later["place"], later["behind"], later["ahead"])
+
+
 @dataclass(frozen=True)
 class SuffixSorter:
     """Sorts anchored suffixes, to the depth of a window, in `buckets` that each hold all suffixes with the same key.
@@ -70,20 +82,23 @@ class SuffixSorter:
         place["id"], place["key"], place["position"] = ids[anchors.row] ^ _SIGN, keys[anchors.row], anchors.position
         return records
 
-    def runs(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Sort the records into one run for each bucket.
+    def runs(self, records: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Sort a task's records into runs that are as long as its memory allows, each cut into a row per bucket."""
+        settled = []
 
-        Of records that are alike in all but place, only the earliest goes on. The others are repeats already, so a
-        passage takes as much room in a run whether it occurs twice or a million times.
-        """
-        _as_strings(records).sort()
-        agreed = _common_prefixes(records.view(np.uint8).reshape(len(records), -1))
-        alike = agreed >= records.itemsize - _PLACE.itemsize
-        later, records = records[alike & (agreed < records.itemsize)], records[~alike]
-        ordinary, crowded = np.split(records, [np.searchsorted(records["bucket"], self.buckets)])
-        yield self._front_coded(ordinary, _spans(later["place"], later["behind"], later["ahead"]))
-        for first in range(0, len(crowded), _SPLIT_AT_ONCE):
-            yield from self.runs(self._single_windows(crowded[first : first + _SPLIT_AT_ONCE]))
+        def uncrowded() -> Iterator[np.ndarray]:
+            for some in gathered(records, _RUN_BYTES):
+                crowded = some[some["bucket"] == self.buckets]
+                yield some[some["bucket"] < self.buckets]
+                if len(crowded):
+                    crowded, spans = _sorted_and_thinned(crowded)
+                    settled.append(spans)
+                for first in range(0, len(crowded), _SPLIT_AT_ONCE):
+                    yield self._single_windows(crowded[first : first + _SPLIT_AT_ONCE])
+
+        for run, spans in map(_sorted_and_thinned, gathered(uncrowded(), _RUN_BYTES)):
+            yield self._front_coded(run, np.concatenate([*settled, spans]))
+            settled.clear()
 
     def _single_windows(self, records: np.ndarray) -> np.ndarray:
         size = self.window.size
@@ -108,7 +123,7 @@ class SuffixSorter:
         befores = records["before"][_leading(records["behind"], self.window.reach + 1)]
         shares = numbers * len(settled) // self.buckets
         runs = {
-            "bucket": numbers[:-1],
+            "bucket": numbers[:-1].astype(np.int32),
             "heads": binary_array(heads, bounds),
             "tails": binary_array(tails, offsets_of(np.maximum(records["ahead"] - common, 0))[bounds]),
             "befores": binary_array(befores, offsets_of(records["behind"])[bounds]),
