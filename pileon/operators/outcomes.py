@@ -8,7 +8,7 @@ from pileon.config import NOT_SENT, Settings
 from pileon.functions.engagement import IS_OPEN
 from pileon.functions.sql import assign, exprs, literal
 from pileon.operators.gates import is_candidate
-from pileon.operators.joins import join_lookup, key_sample, not_in_history
+from pileon.operators.joins import join_lookup, not_in_history
 from pileon.operators.log import as_read
 from pileon.schemas import OUTCOME_COLUMNS
 
@@ -40,9 +40,8 @@ def failed_accounts(updates: DataFrame) -> DataFrame:
 
 
 def without_failed_accounts(updates: DataFrame) -> DataFrame:
-    """The distinct updates, less all those of an account for which any sending failed."""
-    failed, sample = failed_accounts(updates), key_sample(updates)
-    return join_lookup(updates.distinct(), failed, "screen_name", "left_anti", spread_by="update_seq", sample=sample)
+    """The updates, less all those of an account for which any sending failed."""
+    return join_lookup(updates, failed_accounts(updates), "screen_name", "left_anti", spread_by="update_seq")
 
 
 def _with_latest_values(log: DataFrame, updates: DataFrame) -> DataFrame:

@@ -71,9 +71,9 @@ def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, match
     rows that an update applied to.
     """
     log = read_log(store)
-    usable = outcomes.without_failed_accounts(updates)
-    with store.step(), cached(id_filter(updates)(log)) as in_reach:
+    with store.step(), cached(updates.distinct()) as updates, cached(id_filter(updates)(log)) as in_reach:
         _back_up(store, settings, "merge")
+        usable = outcomes.without_failed_accounts(updates)
         changed, found = materialize_counting(outcomes.apply_updates(in_reach, usable), rows="true")
 
         def record() -> None:

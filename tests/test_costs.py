@@ -1,6 +1,6 @@
 """What a job reads and writes follows the size of its change, not of the history."""
 
-import itertools
+import json
 from collections.abc import Callable
 from pathlib import Path
 
@@ -22,20 +22,27 @@ from tests.rows import account, ago, arrow_table, land, logged, page, profile, p
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def rows_read(spark, job: Callable[[], object]) -> int:
-    """How many rows the job's stages took from their inputs, by Spark's own count."""
-    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """A function that runs a job and tells, from an event log of it, how many rows its tasks read."""
 
-    def newest_first():
-        context.listenerBus().waitUntilEmpty()
-        stages = context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
-        return map(stages.apply, range(stages.size()))
+    def measured(job: Callable[[], object]) -> int:
+        jvm, context, folder = spark._jvm, spark._jsc.sc(), tmp_path_factory.mktemp("events")
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("job", *place, plain)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_bytes().splitlines())
+        return sum(event.get("Task Metrics", {}).get("Input Metrics", {}).get("Records Read", 0) for event in events)
 
-    spark.range(1).collect()
-    last_before = next(newest_first()).stageId()
-    job()
-    its_stages = itertools.takewhile(lambda stage: stage.stageId() > last_before, newest_first())
-    return sum(stage.inputRecords() for stage in its_stages)
+    return measured
 
 
 def with_history(spark, tmp_path, closed_rows: int, **tables: list[dict]) -> tuple[Tables, Store]:
@@ -50,7 +57,7 @@ def with_history(spark, tmp_path, closed_rows: int, **tables: list[dict]) -> tup
     return landed, store
 
 
-def test_outcome_jobs_write_only_the_rows_that_they_change(spark, tmp_path):
+def test_outcome_jobs_write_only_the_rows_that_they_change(spark, tmp_path, rows_read):
     quote = {"quoted_status_id": 3, "quoted_user_id": 1, "quoted_screen_name": "ann"}
     tables, store = with_history(
         spark,
@@ -59,18 +66,18 @@ def test_outcome_jobs_write_only_the_rows_that_they_change(spark, tmp_path):
         outcome_updates=[update(1, 1, posted=1), update(2, 2, posted=1)],
         own_posts=[pulled(99, "bot", text="Congratulations", **quote)],
     )
-    assert rows_read(spark, lambda: posting.post_about_accounts(tables, store, DEFAULTS)) < 1.1 * 5023
+    assert rows_read(lambda: posting.post_about_accounts(tables, store, DEFAULTS)) < 1.1 * 5023
     repair.merge_updates(tables["outcome_updates"], store, DEFAULTS)
     repair.resync_with_own_posts(tables["own_posts"], store, DEFAULTS)
     assert [spark.read.parquet(folder).count() for folder in store.folders(LOG)] == [5023, 23, 2, 1]
     assert read_log(store).selectExpr("count(*)", "sum(posted)").first() == (5023, 4)
 
 
-def test_scoring_does_not_read_the_pages_of_old_posts(spark, tmp_path):
+def test_scoring_does_not_read_the_pages_of_old_posts(spark, tmp_path, rows_read):
     late, new = pulled(30, fetched_at=ago(900)), pulled(10**17)
     pages = [page(n) for n in range(-20_000, 0)] + [page(30, fetched_at=ago(900)), page(10**17)]
     tables, store = with_history(spark, tmp_path, 0, timeline_posts=[pulled(-5), late, new], post_pages=pages)
-    assert rows_read(spark, lambda: scoring.score_accounts(tables, store, DEFAULTS)) < 1000
+    assert rows_read(lambda: scoring.score_accounts(tables, store, DEFAULTS)) < 1000
     assert read_log(store).where("status_id > 22").count() == 2
 
 
@@ -84,15 +91,15 @@ def test_an_id_filter_reaches_the_scan_and_loses_no_id(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", ["outcomes", "scores"])
-def test_a_batch_reads_no_more_against_a_tenfold_log_and_leaves_no_scratch(spark, tmp_path, deliver, job):
+def test_a_batch_reads_no_more_against_a_tenfold_log_and_leaves_no_scratch(spark, tmp_path, deliver, rows_read, job):
     updates = deliver("outcome_updates", update(1, 7, posted=1))
     posts, pages = deliver("timeline_posts", pulled(7), pulled(50)), deliver("post_pages", page(7), page(50))
 
     def cost(closed_rows: int) -> int:
         _, store = with_history(spark, tmp_path, closed_rows)
         if job == "outcomes":
-            return rows_read(spark, lambda: outcomes.follow_outcomes(updates, store))
-        return rows_read(spark, lambda: follow_scores(posts, pages, read_log(store), store, DEFAULTS))
+            return rows_read(lambda: outcomes.follow_outcomes(updates, store))
+        return rows_read(lambda: follow_scores(posts, pages, read_log(store), store, DEFAULTS))
 
     shared = Path(scratch_folder(spark).removeprefix("file:")).parent
     before = set(shared.iterdir())
@@ -101,9 +108,9 @@ def test_a_batch_reads_no_more_against_a_tenfold_log_and_leaves_no_scratch(spark
     assert set(shared.iterdir()) == before
 
 
-def test_a_batch_of_pulls_does_not_read_the_posts_released_long_ago(spark, store, deliver):
+def test_a_batch_of_pulls_does_not_read_the_posts_released_long_ago(spark, store, deliver, rows_read):
     old = [pulled(n, created_at=ago(200), fetched_at=ago(100)) for n in range(5000)]
     maturity.follow_maturing_posts(deliver("timeline_posts", *old, pulled(9000)), store, DEFAULTS)
     arriving = deliver("timeline_posts", pulled(9001))
     assert store.read(maturity.RELEASED).count() == 5000
-    assert rows_read(spark, lambda: maturity.follow_maturing_posts(arriving, store, DEFAULTS)) < 20
+    assert rows_read(lambda: maturity.follow_maturing_posts(arriving, store, DEFAULTS)) < 20
