@@ -22,6 +22,7 @@ from pileon.session import materialize
 
 _BEGIN, _END = "\x02", "\x03"
 _CLASSES = ("accepted", "rejected")
+_COMMON_GRAMS = 2**16
 # Log-ratios are added up as whole millionths, so that a score does not depend on the order of its terms.
 _FIXED_POINT = 10**6
 
@@ -88,13 +89,16 @@ class UrlModel:
     def scores(self, urls: DataFrame) -> DataFrame:
         """For the hash `url_key` of each distinct `url`: its `score` and the `probability` that it is acceptable."""
         grams = urls.select(or_empty("url").alias("url")).distinct().select(_url_key("url"), _grams("url", self.order))
-        weighed = join_lookup(grams, self._log_ratios(grams), "gram", spread_by="url_key")
+        ratios = self._log_ratios(grams)
+        # At most `_COMMON_GRAMS` grams can have that share. They are looked up in place, which leaves no hot key.
+        common = F.broadcast(ratios.where(F.col("n") * _COMMON_GRAMS >= ratios.select(F.sum("n")).scalar()))
+        weighed = grams.join(common, "gram").unionByName(grams.join(common, "gram", "left_anti").join(ratios, "gram"))
         scored = weighed.groupBy("url_key").agg((F.sum("log_ratio") / F.count("*") / _FIXED_POINT).alias("score"))
         return scored.withColumn("probability", 1 / (1 + F.exp(-self.intercept - self.slope * F.col("score"))))
 
     def _log_ratios(self, grams: DataFrame) -> DataFrame:
         """The models are consulted once for each distinct gram. Below all contexts lies a uniform guess."""
-        steps = _by_context(materialize(grams.select("gram").distinct()), self.order)
+        steps = _by_context(materialize(grams.groupBy("gram").agg(F.count("*").alias("n"))), self.order)
         known = join_lookup(steps, self.contexts, "context", "left", spread_by="gram")
 
         def evidence(name: str) -> Column:
@@ -108,7 +112,7 @@ class UrlModel:
         ladder = F.sort_array(F.collect_list(F.struct("length", *map(evidence, _CLASSES))))
         accepted, rejected = (F.aggregate(ladder[name], F.lit(1 / 256), interpolate) for name in _CLASSES)
         log_ratio = F.round(F.log(accepted / rejected) * _FIXED_POINT).cast("long")
-        return materialize(known.groupBy("gram").agg(log_ratio.alias("log_ratio")))
+        return materialize(known.groupBy("gram", "n").agg(log_ratio.alias("log_ratio")))
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], model: UrlModel | None = None, least: float = 0.5) -> DataFrame:
