@@ -82,6 +82,7 @@ class TreeBuilder:
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._formatting: list[list[Element]] = [[]]
+        self._seen: set[tuple[str, str]] = set()
 
     @property
     def _in_foreign(self) -> bool:
@@ -106,11 +107,13 @@ class TreeBuilder:
         if not (self_closing if element.foreign else name in _VOID):
             self._push(element)
         if not element.foreign and name in _FORMATTING:
-            active = self._formatting[-1]
-            alike = [other for other in active if (other.name, other.attributes) == (name, element.attributes)]
+            # The standard reopens no more than three formatting elements that are alike.
+            active, look = self._formatting[-1], (name, element.attributes)
+            alike = [other for other in active if (other.name, other.attributes) == look] if look in self._seen else []
             if len(alike) == 3:
                 active.remove(alike[0])
             active.append(element)
+            self._seen.add(look)
 
     def end(self, name: str) -> None:
         if self._close([f"foreign {name}"], ["#html"]) or name in ("body", "html"):
