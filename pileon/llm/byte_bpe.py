@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import string
-from itertools import batched, chain
+from collections.abc import Iterable
+from itertools import batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from pileon.errors import SettingsError
@@ -16,6 +19,20 @@ from pileon.llm.words import WordCache, cuts_between, split_words, unspanned_pai
 
 # The first UTF-8 bytes of all white space beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Words that the split pattern leaves whole: Latin or Cyrillic letters, maybe after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+
+def _merge_ranks(tokenizer_json: bytes) -> tuple[dict[bytes, int], np.ndarray]:
+    """The bytes of every token, numbered in the order of the merges, and the id that belongs to each number."""
+    model = json.loads(tokenizer_json)["model"]
+    # Byte-level vocabularies write a visible byte as that character, and the others as the characters from 256 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    as_bytes = dict(enumerate(hidden, 256))
+    tokens = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+    tokens += ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ranks = {token.translate(as_bytes).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+    return ranks, np.array([model["vocab"][token] for token in tokens], "<u4")
 
 
 def require_plain_byte_level(tokenizer_json: bytes) -> None:
@@ -34,6 +51,9 @@ class ByteLevelEncoder:
 
     Texts are cut only where the tokenizer's own pattern always cuts: after an ASCII letter that another kind of ASCII
     character follows, and around the last white space before a word, which joins that word if it is a space.
+
+    New plain words are merged by tiktoken, in the order of the tokenizer's merges, which is several times faster. The
+    two agree wherever each token is its own encoding, as it is in a trained vocabulary.
     """
 
     def __init__(self, tokenizer_json: bytes) -> None:
@@ -48,9 +68,25 @@ class ByteLevelEncoder:
         self._last_space = np.outer(space, opening)
         self._apart = np.outer(letter, ~letter & (byte < 128)) | np.outer(space & (byte != ord(" ")), opening)
         self._apart &= unspanned_pairs(added)
+        ranks, self._id_of_rank = _merge_ranks(tokenizer_json)
+        self._merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+|\x00", mergeable_ranks=ranks, special_tokens={})
         self._ids = WordCache(self._ids_of_words)
 
     def _ids_of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        plain = pc.match_substring_regex(pa.array(words, pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lengths = np.empty(len(words), np.int64)
+        plain_ids, lengths[plain] = self._merged(compress(words, plain.tolist()))
+        other_ids, lengths[~plain] = self._encoded(compress(words, (~plain).tolist()))
+        ids, is_plain = np.empty(lengths.sum(), "<u4"), np.repeat(plain, lengths)
+        ids[is_plain], ids[~is_plain] = plain_ids, other_ids
+        return ids, lengths
+
+    def _merged(self, words: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All words go in one call, each followed by the zero byte, whose rank is 0."""
+        ranks = np.array(self._merger.encode_ordinary(b"\0".join([*words, b""]).decode()), np.int64)
+        return self._id_of_rank[ranks[ranks > 0]], np.diff(np.flatnonzero(ranks == 0), prepend=-1) - 1
+
+    def _encoded(self, words: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
         for some in batched(map(bytes.decode, words), 512):
             each = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
