@@ -172,12 +172,3 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_ma
     renamed = {name: f"_right_{name}" for name in keys}
     equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
-
-
-def not_in_history(batch: DataFrame, history: DataFrame, keys: list[str], *, nulls_match: bool = False) -> DataFrame:
-    """The rows of a `batch`, unique by `keys`, whose keys are absent from a much larger `history`.
-
-    The history is scanned, but only the part that passes a sieve of the batch's keys is shuffled.
-    """
-    seen = sieve(history.selectExpr(*keys), batch, keys).distinct()
-    return _join(batch, seen, keys, "left_anti", nulls_match)

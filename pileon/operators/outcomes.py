@@ -8,7 +8,7 @@ from pileon.config import NOT_SENT, Settings
 from pileon.functions.engagement import IS_OPEN
 from pileon.functions.sql import assign, exprs, literal
 from pileon.operators.gates import is_candidate
-from pileon.operators.joins import join_lookup, not_in_history
+from pileon.operators.joins import join_lookup
 from pileon.operators.log import as_read
 from pileon.schemas import OUTCOME_COLUMNS
 
@@ -87,5 +87,5 @@ def rows_changed_by(log: DataFrame, updates: DataFrame) -> DataFrame:
 
 def unmatched_updates(updates: DataFrame, log: DataFrame) -> DataFrame:
     """Those of the distinct `updates` that apply to no row of `log`."""
-    homeless = not_in_history(updates.selectExpr(*_TARGET).distinct(), log, _TARGET, nulls_match=True)
-    return join_lookup(updates, homeless, _TARGET, "left_semi", spread_by="update_seq", nulls_match=True)
+    targets = log.selectExpr(*_TARGET).distinct()
+    return join_lookup(updates, targets, _TARGET, "left_anti", spread_by="update_seq", nulls_match=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from pileon.plans.stored_log import (
     view_or_build,
 )
 from pileon.schemas import LOG_COLUMNS
-from pileon.session import cached, in_parallel, materialize, materialize_counting, scratch_scope
+from pileon.session import cached, in_parallel, materialize, scratch_scope
 from pileon.sources.store import Store
 
 UNUSED_ANNOUNCEMENTS = "unused_announcements"
@@ -74,21 +72,23 @@ def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, match
     with store.step(), cached(updates.distinct()) as updates, cached(id_filter(updates)(log)) as in_reach:
         _back_up(store, settings, "merge")
         usable = outcomes.without_failed_accounts(updates)
-        changed, found = materialize_counting(outcomes.apply_updates(in_reach, usable), rows="true")
 
-        def record() -> None:
-            if matched_only:
-                rewrite_log(store, changed)
-            else:
-                change_log_rows(store, changed, in_reach)
+        def record() -> DataFrame:
+            merged = outcomes.apply_updates(in_reach, usable)
+            if not matched_only:
+                return change_log_rows(store, merged, in_reach, [LAST_POST])
+            written = rewrite_log(store, merged)
             view_or_build(store, LAST_POST)
+            return written
 
-        def report_left_out() -> None:
-            report(store, REVERTED_ACCOUNTS, outcomes.failed_accounts(updates), "account(s) reverted")
-            report(store, UNMATCHED_UPDATES, outcomes.unmatched_updates(usable, changed), "update(s) match no row")
-
-        in_parallel(store.spark, record, report_left_out)
-    untouched = without_keys(log, changed, ["log_seq"], found["rows"]).selectExpr("*", "0L AS n_updates")
+        unmatched = outcomes.unmatched_updates(usable, in_reach)
+        changed, _, _ = in_parallel(
+            store.spark,
+            record,
+            lambda: report(store, REVERTED_ACCOUNTS, outcomes.failed_accounts(updates), "account(s) reverted"),
+            lambda: report(store, UNMATCHED_UPDATES, unmatched, "update(s) match no row"),
+        )
+    untouched = without_keys(log, changed, ["log_seq"], changed.count()).selectExpr("*", "0L AS n_updates")
     return changed if matched_only else changed.unionByName(untouched)
 
 
@@ -99,12 +99,8 @@ def merge_renamed(store: Store, settings: Settings) -> DataFrame:
     conflicts = misnamed.where("outcome = 'conflict'").groupBy("user_id", "logged_name").count()
     with store.step():
         _back_up(store, settings, "rename")
-        change_log_rows(store, misnamed.where("outcome = 'renamed'"), id_filter(misnamed, "log_seq")(log))
-        in_parallel(
-            store.spark,
-            lambda: report(store, NAME_CONFLICTS, conflicts, "old name(s) kept because the new one is shared"),
-            *(partial(view_or_build, store, name) for name in VIEWS),
-        )
+        change_log_rows(store, misnamed.where("outcome = 'renamed'"), id_filter(misnamed, "log_seq")(log), VIEWS)
+        report(store, NAME_CONFLICTS, conflicts, "old name(s) kept because the new one is shared")
     notes = misnamed.selectExpr("log_seq", "logged_name AS old_name", "outcome AS noted")
     repaired = join_lookup(read_log(store), notes, "log_seq", "left", spread_by="log_seq", few_match=True)
     return repaired.selectExpr(

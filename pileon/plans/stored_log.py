@@ -6,6 +6,7 @@ A job that changes the log either updates a view in the same step or forgets it,
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -102,24 +103,32 @@ def forget_views(store: Store) -> None:
 
 def update_views(store: Store, changed: DataFrame, *, only_added: bool = False) -> None:
     """Bring the stored views up to date with log rows that were just written."""
-    change = (read_log(store), "log_seq", changed, None if only_added else changed.select("log_seq"))
-    updates = (partial(update_view, store, name, build, *change) for name, build in VIEWS.items() if store.has(name))
-    in_parallel(store.spark, *updates)
+    keys = None if only_added else changed.select("log_seq")
 
+    def update(name: str) -> None:
+        update_view(store, name, VIEWS[name], read_log(store), "log_seq", changed, keys)
 
-def change_log_rows(store: Store, changed: DataFrame, among: DataFrame) -> None:
-    """Write only the `changed` rows, and update the views. Columns that the log does not have are left out.
+    in_parallel(store.spark, *(partial(update, name) for name in VIEWS if store.has(name)))
+
+
+def change_log_rows(store: Store, changed: DataFrame, among: DataFrame, views: Collection[str] = ()) -> DataFrame:
+    """Write only the `changed` rows, update the stored views, and build those of `views` that are missing.
 
     `among` holds the log's rows that they replace, and maybe others. Each must replace exactly one, of the same post,
-    so the log keeps its number of rows and their order.
+    so the log keeps its number of rows and their order. Returns the rows as written. Columns that the log does not have
+    are in the result, but not in the log.
     """
+    notes = changed.drop(*read_log(store).columns).columns
     with store.step():
-        written = store.upsert(LOG, changed.select(read_log(store).columns), ["log_seq"])
-        in_parallel(
-            store.spark,
-            lambda: check_same_order(among.join(written, "log_seq", "left_semi"), written),
-            lambda: update_views(store, written),
-        )
+        written = store.upsert(LOG, changed, ["log_seq"], notes=notes)
+
+        def write_views() -> None:
+            update_views(store, written)
+            in_parallel(store.spark, *(partial(view_or_build, store, name) for name in views))
+
+        replaced = among.join(written, "log_seq", "left_semi")
+        in_parallel(store.spark, lambda: check_same_order(replaced, written), write_views)
+    return written
 
 
 def rewrite_log(store: Store, rows: DataFrame) -> DataFrame:

@@ -10,11 +10,21 @@ from pileon.operators.joins import sieve
 from pileon.session import materialize_counting
 from pileon.sources.store import Store
 
+Build = Callable[[DataFrame], DataFrame]
+
+
+def _orphaned_accounts(outdated: DataFrame, changed: DataFrame, build: Build, key: str) -> DataFrame | None:
+    """The accounts whose `outdated` view row no changed row equals or beats, or None if there are none."""
+    standing = ["screen_name", key, "created_at"]
+    unbeaten = build(outdated.unionByName(changed)).select(standing).subtract(build(changed).select(standing))
+    accounts, found = materialize_counting(unbeaten.select("screen_name"), accounts="true")
+    return accounts if found["accounts"] else None
+
 
 def update_view(
     store: Store,
     name: str,
-    build: Callable[[DataFrame], DataFrame],
+    build: Build,
     table: DataFrame,
     key: str,
     changed: DataFrame,
@@ -31,15 +41,15 @@ def update_view(
         changed: its new and altered rows.
         changed_keys: the keys of those and of removed rows. None means that rows were only added.
     """
-    view, leaders = store.read(name), build(changed)
-    contenders, touched = view, leaders.select("screen_name")
+    view = store.read(name)
+    changed, contenders, orphans = changed.select(view.columns), view, None
     if changed_keys is not None:
-        standing = ["screen_name", key, "created_at"]
-        unbeaten = build(view.join(changed_keys, key, "left_semi").unionByName(leaders)).select(standing)
-        orphans, found = materialize_counting(unbeaten.subtract(leaders.select(standing)), accounts="true")
+        orphans = _orphaned_accounts(view.join(changed_keys, key, "left_semi"), changed, build, key)
         contenders = view.join(changed_keys, key, "left_anti")
-        if found["accounts"]:
-            contenders = contenders.unionByName(build(sieve(table, orphans, ["screen_name"])))
-            touched = touched.unionByName(orphans.select("screen_name")).distinct()
-    rows = touched.join(build(contenders.unionByName(leaders)), "screen_name", "left")
+    if orphans is not None:
+        contenders = contenders.unionByName(build(sieve(table, orphans, ["screen_name"])))
+    leaders = build(contenders.unionByName(changed))
+    rows = leaders.join(changed, key, "left_semi")
+    if orphans is not None:
+        rows = rows.select("screen_name").union(orphans).distinct().join(leaders, "screen_name", "left")
     store.upsert(name, rows.select(view.columns), ["screen_name"], remove_if=f"{key} IS NULL")

@@ -208,17 +208,20 @@ class Store:
         *,
         remove_if: str = "false",
         combine: dict[str, str] | None = None,
+        notes: Sequence[str] = (),
     ) -> DataFrame:
         """Insert or replace rows by a unique, non-null key, and return them as stored.
 
         Rows that meet `remove_if` take their key out instead. With `combine`, such as `{"n": "sum"}`, new values are
-        aggregated with the stored ones. Only the changes are written, and `read` applies them.
+        aggregated with the stored ones. Only the changes are written, and `read` applies them. The columns in `notes`
+        are in the result, but not in the table.
         """
-        self.create_if_missing(name, rows.schema)
+        schema = StructType([field for field in rows.schema if field.name not in notes])
+        self.create_if_missing(name, schema)
         table, size = self._table(name), Observation()
         pending = table.get("upserts", [])
         folder = self.stage(name, upserts.mark(rows, len(pending), remove_if).observe(size, F.expr("count(*) AS n")))
-        changed = {"schema": rows.schema.jsonValue(), "key": list(key), "combine": combine}
+        changed = {"schema": schema.jsonValue(), "key": list(key), "combine": combine}
         if "n_changes" in table or not pending:
             changed["n_changes"] = table.get("n_changes", 0) + size.get["n"]
         self._set(name, table | changed | {"upserts": [*pending, folder]})
