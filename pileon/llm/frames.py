@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pileon.errors import SettingsError
 from pileon.session import scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,9 +46,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time from now on, unless the session names a size.
+
+    A task holds a batch several times over, outside the heap, and Spark's own default is 64 MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` in which each step also gives back its shuffle files as soon as its table is written."""
+    use_small_batches(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -58,11 +70,14 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable:
     """A getter for `build(*arguments)`, which each Python worker makes once and keeps for its following tasks."""
+    use_small_batches(spark)
     shipped = spark.sparkContext.broadcast({"arguments": arguments})
 
     def get() -> object:
         slot = shipped.value
         if "built" not in slot:
+            # What the worker built for an earlier job is garbage by now, but holds cycles.
+            gc.collect()
             slot["built"] = build(*slot["arguments"])
         return slot["built"]
 

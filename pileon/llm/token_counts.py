@@ -23,7 +23,7 @@ from pileon.llm.arrays import portions, text_bytes
 from pileon.llm.frames import per_worker, readable, tokenizer_file
 from pileon.llm.words import SPACE_MARK, WordCache, cuts_between, ordinary_pieces, split_words, unspanned_pairs
 
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
 
 
 class PrefixCounter:

@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from pileon.llm.arrays import binary_array, offsets_of, ranges, unaligned
 
 SPACE_MARK = "▁"
+_BYTES_PER_ENTRY = 140
 
 
 def ordinary_pieces(model: SentencePieceProcessor) -> dict[str, int]:
@@ -48,7 +49,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tupl
 
 
 class WordCache:
-    """Remembers what `compute` gave for each word. It starts afresh when full, which changes no result.
+    """Remembers what `compute` gave for each word. It starts afresh at `capacity` bytes, which changes no result.
 
     `compute` takes a list of words and returns their values in one flat array, and how many belong to each word.
     """
@@ -63,7 +64,7 @@ class WordCache:
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values of all `words`, one word after the other, and their offsets."""
-        if self._values.nbytes + 64 * len(self._rows) > self._capacity:
+        if self._values.nbytes + _BYTES_PER_ENTRY * len(self._rows) > self._capacity:
             self._clear()
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
