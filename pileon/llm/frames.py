@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +77,9 @@ def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Call
     def get() -> object:
         slot = shipped.value
         if "built" not in slot:
-            # What the worker built for an earlier job is garbage by now, but holds cycles.
+            # Give back what the worker built for an earlier job first.
             gc.collect()
+            pa.default_memory_pool().release_unused()
             slot["built"] = build(*slot["arguments"])
         return slot["built"]
 

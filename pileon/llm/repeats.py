@@ -24,7 +24,7 @@ from pileon.llm.frames import all_but, let, or_empty, shuffle_partitions, worksp
 from pileon.llm.suffix_runs import RUNS, SPANS, SuffixSorter
 from pileon.session import materialize, materialize_counting
 
-_SIGHTING_BYTES = 2**24
+_SIGHTING_BYTES = 2**23
 _SIGHTING = np.dtype([("anchor", "i8"), ("key", "i8")])
 
 

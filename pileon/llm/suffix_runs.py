@@ -22,7 +22,7 @@ _PLACE = np.dtype([("id", ">i8"), ("key", ">i8"), ("position", ">i4")])
 _SIGN = np.iinfo(np.int64).min
 _HEAD = np.dtype([("common", "u2"), ("behind", "u2"), ("ahead", "u2"), ("place", _PLACE)])
 _SPAN = np.dtype([("id", "i8"), ("key", "i8"), ("start", "i4"), ("end", "i4")])
-_RUN_BYTES = 2**24
+_RUN_BYTES = 2**23
 _SPLIT_AT_ONCE = 2**10
 
 

@@ -6,16 +6,17 @@ The fragments, called words here, repeat so often that a cache of them does most
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from pileon.llm.arrays import binary_array, offsets_of, ranges, unaligned
+from pileon.llm.arrays import binary_array, hash_spans, offsets_of, ranges, text_bytes, unaligned
 
 SPACE_MARK = "▁"
-_BYTES_PER_ENTRY = 140
+_CACHE_SLOTS = 2**21
 
 
 def ordinary_pieces(model: SentencePieceProcessor) -> dict[str, int]:
@@ -49,33 +50,37 @@ def split_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tupl
 
 
 class WordCache:
-    """Remembers what `compute` gave for each word. It starts afresh at `capacity` bytes, which changes no result.
+    """Remembers what `compute` gave for each word, in flat arrays of about `capacity` bytes.
 
-    `compute` takes a list of words and returns their values in one flat array, and how many belong to each word.
+    `compute` takes a list of words and returns their values in one flat array, and how many belong to each word. A word
+    is computed again if another has taken its slot, or the cache has started afresh. Neither changes a result.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], capacity: int = 2**26) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], capacity: int = 2**24) -> None:
         self._compute, self._capacity = compute, capacity
         self._clear()
 
     def _clear(self) -> None:
-        self._rows: dict[bytes, int] = {}
-        self._values, self._lengths = self._compute([])
+        """Every slot points to the empty word, which no text has."""
+        self._slots, self._words = np.zeros(_CACHE_SLOTS, np.int32), pa.array([b""])
+        self._values, self._offsets = self._compute([])[0], np.zeros(2, np.int32)
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values of all `words`, one word after the other, and their offsets."""
-        if self._values.nbytes + _BYTES_PER_ENTRY * len(self._rows) > self._capacity:
+        if self._words.nbytes + self._values.nbytes > self._capacity:
             self._clear()
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, distinct, repeat(-1)), np.int64, len(distinct))
-        if new := distinct[rows < 0].tolist():
-            numbers = range(len(self._rows), len(self._rows) + len(new))
-            values, lengths = self._compute(new)
-            rows[rows < 0] = numbers
-            self._rows.update(zip(new, numbers))
-            self._values = np.concatenate([self._values, values])
-            self._lengths = np.concatenate([self._lengths, lengths])
-        codes = encoded.indices.to_numpy()
-        starts, lengths = offsets_of(self._lengths)[rows][codes], self._lengths[rows][codes]
-        return self._values[ranges(starts, lengths)], offsets_of(lengths)
+        data, bounds = text_bytes(encoded.dictionary)
+        slots = hash_spans(data, bounds[:-1], np.diff(bounds)).view(np.int64) & (_CACHE_SLOTS - 1)
+        rows = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(rows), encoded.dictionary).to_numpy(zero_copy_only=False)
+        rows[is_new] = self._slots[slots[is_new]] = self._added(encoded.dictionary.filter(is_new))
+        codes, starts = encoded.indices.to_numpy(), self._offsets[rows]
+        lengths = (self._offsets[rows + 1] - starts)[codes]
+        return self._values[ranges(starts[codes], lengths)], offsets_of(lengths)
+
+    def _added(self, words: pa.Array) -> np.ndarray:
+        values, lengths = self._compute(words.to_numpy(zero_copy_only=False).tolist())
+        self._offsets = np.concatenate([self._offsets, len(self._values) + np.cumsum(lengths)], dtype=np.int32)
+        self._words, self._values = pa.concat_arrays([self._words, words]), np.concatenate([self._values, values])
+        return np.arange(len(self._words) - len(words), len(self._words))
