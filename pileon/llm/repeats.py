@@ -28,6 +28,11 @@ _SIGHTING_BYTES = 2**23
 _SIGHTING = np.dtype([("anchor", "i8"), ("key", "i8")])
 
 
+def _in_fixed_order(texts: DataFrame, *columns: str) -> DataFrame:
+    """What a task sends where depends on the order of its texts, so a repeated task must see them in the same one."""
+    return texts.select(*columns).sortWithinPartitions("key")
+
+
 def _shared_anchors(texts: DataFrame, window: Window) -> DataFrame:
     """The `anchor` hashes that occur more than once, with their `total`, for the `key` of each text that has them.
 
@@ -49,7 +54,7 @@ def _shared_anchors(texts: DataFrame, window: Window) -> DataFrame:
             yield pa.record_batch({"anchor": anchors, "key": keys, "n": counts}).filter(first | changes(keys))
 
     total = "sum(n) OVER (PARTITION BY anchor, if(n = 0, key, NULL)) AS total"
-    counted = texts.select("key", "bytes").mapInArrow(count, "anchor long, key long, n int")
+    counted = _in_fixed_order(texts, "key", "bytes").mapInArrow(count, "anchor long, key long, n int")
     return counted.selectExpr("anchor", "key", total).where("total != 1")
 
 
@@ -63,7 +68,7 @@ def _sorted_runs(texts: DataFrame, sorter: SuffixSorter) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return sorter.runs(some for batch in batches for some in records(batch))
 
-    return texts.select("id", "key", "bytes", "shared").mapInArrow(sort, RUNS)
+    return _in_fixed_order(texts, "id", "key", "bytes", "shared").mapInArrow(sort, RUNS)
 
 
 def _united(spans: Column) -> Column:
