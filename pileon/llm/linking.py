@@ -54,7 +54,7 @@ class Linker:
     payloads: DataFrame
     matcher: Matcher
     block_rows: int
-    block_bytes: int = 2**22
+    block_bytes: int = 2**21
 
     def components(self, members: DataFrame) -> DataFrame:
         """The `connected_components` of all matching pairs that share a group in `members` (group, node, bytes)."""
@@ -62,7 +62,7 @@ class Linker:
         sizes = members.groupBy("group").agg(*exprs(blocks, "count(*) AS n"))
         sizes, found = materialize_counting(sizes.where("n > 1").drop("n"), split="blocks > 1")
         members = join_lookup(members, sizes, "group", spread_by="node")
-        two_blocks = "array_distinct(transform(array(1, 2), deal -> pmod(xxhash64(deal, group, node), blocks)))"
+        two_blocks = "array_distinct(transform(array(1, 2), deal -> pmod(xxhash64(deal, group, node), 2 * blocks - 1)))"
         tiles = members.selectExpr("*", f"explode({two_blocks}) AS block").selectExpr(
             "xxhash64(group, block) AS tile", "node", "bytes", "node AS label", "node AS rank", "true AS seeks"
         )
@@ -79,10 +79,13 @@ class Linker:
     def _tiles_for_outsiders(self, members: DataFrame, joined: DataFrame) -> DataFrame | None:
         """A tile for each block of outsiders and each block of their group, or None if there are no outsiders."""
         labelled = members.join(joined, "node", "left").selectExpr("*", "coalesce(parent, node) AS label")
-        labelled = materialize(labelled.drop("parent"))
-        parts = labelled.groupBy("group", "label").agg(F.expr(f"{self._load} AS load"))
-        rest = f"ceil((sum(load) - max(load)) / {self.block_bytes}) AS outer_blocks"
-        unsettled = parts.groupBy("group").agg(*exprs("max(struct(load, label)).label AS main", rest))
+        labelled = materialize(labelled.drop("parent", "blocks"))
+        parts = labelled.groupBy("group", "label").agg(*exprs(f"{self._load} AS load", "sum(bytes) AS bytes"))
+        # Many outsiders call for large blocks, so that each is sent less often. Their bytes still bound them.
+        outside, by_bytes = "(sum(load) - max(load))", f"sum(load) / greatest(sum(bytes), 1) * {self.block_bytes}"
+        block = f"greatest(least({outside}, {by_bytes}), {self.block_bytes})"
+        cuts = [f"ceil({outside} / {block}) AS outer_blocks", f"ceil(sum(load) / {block}) AS blocks"]
+        unsettled = parts.groupBy("group").agg(*exprs("max(struct(load, label)).label AS main", *cuts))
         unsettled, found = materialize_counting(unsettled.where("outer_blocks > 0"), groups="true")
         if not found["groups"]:
             return None
@@ -110,5 +113,6 @@ class Linker:
         tiles, matcher = materialize(tiles), self.matcher
         total = tiles.agg(F.sum("bytes")).first()[0] or 0
         crates = max(math.ceil(4 * total / self.block_bytes), shuffle_partitions(tiles))
-        loaded = tiles.drop("bytes").join(self.payloads, "node").withColumn("crate", F.pmod("tile", F.lit(crates)))
-        return loaded.groupBy("crate").applyInArrow(lambda rows: _link_tiles(rows, matcher), LINKS)
+        loaded = tiles.join(self.payloads, "node").selectExpr("* EXCEPT (bytes)", f"int(pmod(tile, {crates})) AS crate")
+        dealt = loaded.repartitionById(shuffle_partitions(tiles), "crate")
+        return dealt.groupBy("crate").applyInArrow(lambda rows: _link_tiles(rows, matcher), LINKS)

@@ -73,7 +73,7 @@ class NearDuplicates:
     threshold: float = 0.8
     bands: int = 25
     band_size: int = 5
-    block_rows: int = 512
+    block_rows: int = 128
     crowd: int = 4096
 
     def __post_init__(self) -> None:
