@@ -136,6 +136,8 @@ class Mixer:
         block = f"cast(floor(middle / {self.block_words}) AS decimal(18, 0))"
         slot = f"bigint(pmod({block} * {_PRIME} + xxhash64({self.seed}, source), blocks)) AS slot"
         ranges = split_quotas(sources.select("source", "blocks"), shards, self.seed)
-        slots = ranges.selectExpr("source", "explode(sequence(first, first + blocks - 1)) AS slot", "shard")
+        slots = ranges.selectExpr("source AS owner", "explode(sequence(first, first + blocks - 1)) AS held", "shard")
         drawn = drawn.selectExpr("key", "copy", "source", slot, "xxhash64(order, epoch) AS place")
-        return self._lookup(drawn, materialize(slots), "place", "slot").select("key", "copy", "shard", "place")
+        # A block holds a bounded number of words, so this join has no hot key.
+        dealt = drawn.join(slots.hint("merge"), F.expr("source <=> owner AND slot = held"))
+        return dealt.select("key", "copy", "shard", "place")
