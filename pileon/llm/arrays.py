@@ -59,6 +59,13 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each value occurs in a sorted array, which may be empty."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def unaligned(data: np.ndarray, dtype: str) -> np.ndarray:
     """The number that starts at each byte. Bytes beyond the end read as 0."""
     return np.ndarray(len(data), dtype, np.pad(data, (0, np.dtype(dtype).itemsize)), strides=1)

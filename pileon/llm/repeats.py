@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pileon.errors import SettingsError
+from pileon.functions.sql import exprs
 from pileon.llm.anchors import Window
-from pileon.llm.arrays import changes, gathered
+from pileon.llm.arrays import among, changes, gathered
 from pileon.llm.frames import all_but, let, or_empty, shuffle_partitions, workspace
 from pileon.llm.suffix_runs import RUNS, SPANS, SuffixSorter
+from pileon.operators.joins import join_lookup
 from pileon.session import materialize, materialize_counting
 
 _SIGHTING_BYTES = 2**23
@@ -58,17 +60,25 @@ def _shared_anchors(texts: DataFrame, window: Window) -> DataFrame:
     return counted.selectExpr("anchor", "key", total).where("total != 1")
 
 
+def _anchors_by_text(shared: DataFrame, crowded: DataFrame) -> DataFrame:
+    """For the `key` of each text, its `shared` anchors and those of them that are `crowded`."""
+    flags = crowded.selectExpr("anchor", "anchor AS crowded").distinct()
+    flagged = join_lookup(shared, flags, "anchor", "left", spread_by="key", few_match=True)
+    return flagged.groupBy("key").agg(*exprs("collect_set(anchor) AS shared", "collect_set(crowded) AS crowded"))
+
+
 def _sorted_runs(texts: DataFrame, sorter: SuffixSorter) -> DataFrame:
     def records(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        shared, ids, keys = np.sort(batch["shared"].flatten()), batch["id"].to_numpy(), batch["key"].to_numpy()
+        shared, crowded = (np.sort(batch[name].flatten()) for name in ("shared", "crowded"))
+        ids, keys = batch["id"].to_numpy(), batch["key"].to_numpy()
         for anchors in sorter.window.anchors(batch["bytes"]):
-            is_shared = shared.take(np.searchsorted(shared, anchors.hash), mode="clip") == anchors.hash
-            yield sorter.records(anchors.where(is_shared), ids, keys)
+            wanted = anchors.where(among(anchors.hash, shared))
+            yield sorter.records(wanted, among(wanted.hash, crowded), ids, keys)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return sorter.runs(some for batch in batches for some in records(batch))
 
-    return _in_fixed_order(texts, "id", "key", "bytes", "shared").mapInArrow(sort, RUNS)
+    return _in_fixed_order(texts, "id", "key", "bytes", "shared", "crowded").mapInArrow(sort, RUNS)
 
 
 def _united(spans: Column) -> Column:
@@ -101,13 +111,9 @@ def with_repeats(
     with workspace(docs.sparkSession) as keep:
         shared, found = materialize_counting(_shared_anchors(texts, window), suffixes="true")
         buckets = max(math.ceil(found["suffixes"] / bucket_suffixes), 1)
-        # Only so many anchors can have more than a bucket's share of the suffixes, which bounds this list.
-        heaviest = shared.where(f"total > {bucket_suffixes}")
-        crowded = heaviest.groupBy("anchor").agg(F.max("total").alias("total")).orderBy(F.desc("total")).take(buckets)
-        sorter = SuffixSorter(window, buckets, np.array([row.anchor for row in crowded], np.int64))
-
+        sorter = SuffixSorter(window, buckets)
         # Only identical rows share a key. Against a written table, Spark's skew join can split even those.
-        by_text = materialize(shared.groupBy("key").agg(F.collect_set("anchor").alias("shared")))
+        by_text = materialize(_anchors_by_text(shared, shared.where(f"total > {bucket_suffixes}")))
         runs = _sorted_runs(texts.join(by_text, "key"), sorter)
         dealt = runs.repartitionById(min(buckets, shuffle_partitions(docs)), "bucket")
         spans = dealt.groupBy("bucket").applyInArrow(lambda bucket: sorter.repeats(bucket), SPANS)

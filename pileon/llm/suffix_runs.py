@@ -62,19 +62,18 @@ class SuffixSorter:
     """Sorts anchored suffixes, to the depth of a window, in `buckets` that each hold all suffixes with the same key.
 
     A suffix carries the bytes just before it, in reverse, because its windows start up to `reach` bytes earlier. The
-    windows of a `crowded` anchor, which would overfill a bucket, are dealt out one by one as suffixes of their own.
+    windows of a crowded anchor, which would overfill a bucket, are dealt out one by one as suffixes of their own.
     """
 
     window: Window
     buckets: int
-    crowded: np.ndarray
 
-    def records(self, anchors: Anchors, ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def records(self, anchors: Anchors, is_crowded: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """A record for each anchor, laid out so that sorting its bytes sorts by bucket, suffix, context and place."""
         size, width = self.window.size, self.window.reach + 1
         fields = [("bucket", ">u4"), ("suffix", "u1", (size,)), ("before", "u1", (width,)), *_HEAD.descr[1:]]
         records, padded = np.empty(len(anchors.at), fields), np.pad(anchors.data, (width, size))
-        records["bucket"] = np.where(np.isin(anchors.hash, self.crowded), self.buckets, anchors.hash % self.buckets)
+        records["bucket"] = np.where(is_crowded, self.buckets, anchors.hash % self.buckets)
         records["suffix"] = sliding_window_view(padded, size)[anchors.at + width] * _leading(anchors.ahead, size)
         records["before"] = sliding_window_view(padded, width)[anchors.at, ::-1] * _leading(anchors.behind, width)
         records["behind"], records["ahead"] = anchors.behind, anchors.ahead
@@ -114,22 +113,26 @@ class SuffixSorter:
         return singles
 
     def _front_coded(self, records: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
-        """A row for each bucket: of each suffix only what follows its common prefix, and a share of `settled` spans."""
-        size, numbers = self.window.size, np.arange(self.buckets + 1)
+        """A row for each bucket that gets anything, so the work follows the run and not the number of buckets.
+
+        Of each suffix it holds only what follows its common prefix. The `settled` spans ride along, dealt by text.
+        """
+        settled = settled[np.argsort(settled["key"] % self.buckets, kind="stable")]
+        size, carriers = self.window.size, settled["key"] % self.buckets
+        numbers = np.append(np.union1d(records["bucket"].astype(np.int64), carriers), self.buckets)
         bounds = np.searchsorted(records["bucket"], numbers)
         common = _common_prefixes(records["suffix"]) * ~changes(records["bucket"])
         heads = np.rec.fromarrays([common, records["behind"], records["ahead"], records["place"]], dtype=_HEAD)
         tails = records["suffix"][_leading(records["ahead"], size) & ~_leading(common, size)]
         befores = records["before"][_leading(records["behind"], self.window.reach + 1)]
-        shares = numbers * len(settled) // self.buckets
         runs = {
             "bucket": numbers[:-1].astype(np.int32),
             "heads": binary_array(heads, bounds),
             "tails": binary_array(tails, offsets_of(np.maximum(records["ahead"] - common, 0))[bounds]),
             "befores": binary_array(befores, offsets_of(records["behind"])[bounds]),
-            "settled": binary_array(settled[np.argsort(settled["key"], kind="stable")], shares),
+            "settled": binary_array(settled, np.searchsorted(carriers, numbers)),
         }
-        return pa.record_batch(runs).filter(np.diff(bounds + shares) > 0)
+        return pa.record_batch(runs)
 
     def repeats(self, runs: pa.Table) -> pa.Table:
         """Merge the runs of one bucket, and give the spans that its repeated windows cover."""

@@ -2,13 +2,18 @@ import hashlib
 import random
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pileon.llm import queries
+from pileon.llm.anchors import Window
 from pileon.llm.loser_tree import front_decoded, merge_runs
 from pileon.llm.repeats import cut_repeats, with_repeats
+from pileon.llm.suffix_runs import SuffixSorter
 from tests.comparing import assert_rows, data_dir
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, given_table, made_up_words, with_clashing_columns
 
@@ -61,6 +66,18 @@ def test_frequent_passages_around_the_minimum_length(spark, bucket_suffixes):
     assert found_spans(documents(spark, texts, 7), bucket_suffixes=bucket_suffixes) == brute_force(texts)
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_run_among_a_billion_buckets_has_rows_only_for_its_own(crowded):
+    passage, sorter, ids = " ".join(made_up_words(40, 0)), SuffixSorter(Window(100), 10**9), np.arange(2)
+    [anchors] = sorter.window.anchors(pa.array([passage, f"new {passage}"]))
+    runs = pa.Table.from_batches(sorter.runs([sorter.records(anchors, np.full(len(anchors.at), crowded), ids, ids)]))
+    assert len(runs) < len(passage)
+    buckets = [runs.filter(pc.field("bucket") == number) for number in runs["bucket"].unique()]
+    spans = pa.concat_tables(map(sorter.repeats, buckets)).to_pylist()
+    covered = {(span["id"], at) for span in spans for at in range(span["start"], span["end"])}
+    assert covered == {(1, at) for at in range(4, 4 + len(passage))}
+
+
 def test_very_long_and_periodic_texts(spark):
     long = " ".join(made_up_words(50_000, 1))
     texts = [long + long[1000:200_000], "-" * 300_000, long[-5000:] + "new"]
