@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pileon.llm.frames import let, uniform
+from pileon.llm.frames import let, shuffle_partitions, uniform
 from pileon.session import materialize
 
 _LEVELS_PER_TABLE = 10
@@ -58,17 +60,22 @@ def multivariate_hypergeometric(counts: Column, drawn: Column, seed: Column) ->
     return F.slice(F.aggregate(halves, F.array(drawn), halve), 1, F.size(counts))
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def split_quotas(quotas: DataFrame, shards: int, seed: int = 0, sources_per_tree: int = 1024) -> DataFrame:
     """Turn each source's number of `blocks` into rows of shard, source, `first` block and `blocks`.
 
     A node of the tree stands for a range of shards, and passes to its left half a multivariate hypergeometric draw of
-    its blocks. So the ranges of a source are disjoint and complete, and the shards differ by one block at most. The
-    root is one row with an entry per source; the leaves have entries only for the sources that they draw from.
+    its blocks. So the ranges of a source are disjoint and complete. A node is one row with an entry per source, which
+    is why the sources are hashed into trees of about `sources_per_tree`. Shards differ by at most one block per tree,
+    and each tree starts at another shard, so that these differences even out.
     """
+    quotas = quotas.where("blocks > 0")
+    trees = max(math.ceil(quotas.count() / sources_per_tree), 1)
+    planted = quotas.withColumn("tree", F.pmod(F.xxhash64("source"), F.lit(trees)))
     held = F.sort_array(F.collect_list(F.expr("struct(source, 0L AS first, bigint(blocks) AS blocks)")))
-    nodes = quotas.where("blocks > 0").agg(held.alias("held"), F.sum("blocks").alias("total"))
-    nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "total", "held").where("total > 0")
-    node_seed = F.xxhash64(F.lit(seed), "shard", "shards")
+    by_tree = planted.repartition(min(trees, shuffle_partitions(quotas)), "tree").groupBy("tree")
+    roots = by_tree.agg(held.alias("held"), F.sum("blocks").alias("total"))
+    nodes = roots.selectExpr("tree", "0L AS shard", f"{shards}L AS shards", "total", "held")
+    node_seed = F.xxhash64(F.lit(seed), "tree", "shard", "shards")
     left = let(F.col("held.blocks"), lambda counts: multivariate_hypergeometric(counts, F.col("drawn"), node_seed))
     part = "zip_with(held, left, (h, n) -> struct(h.source AS source, {} AS first, {} AS blocks)) AS held".format
     children = f"""inline(array(
@@ -78,8 +85,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     for level in range(1, (shards - 1).bit_length() + 1):
         halved = nodes.selectExpr("*", "(shards + 1) div 2 AS half")
         sized = halved.selectExpr("*", "half * (total div shards) + (total % shards + 1) div 2 AS drawn")
-        nodes = sized.withColumn("left", left).selectExpr(children).where("total > 0")
+        nodes = sized.withColumn("left", left).selectExpr("tree", children).where("total > 0")
         nodes = nodes.withColumn("held", F.expr("filter(held, h -> h.blocks > 0)"))
         if level % _LEVELS_PER_TABLE == 0:
-            nodes = materialize(nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "shard"))
-    return nodes.selectExpr("shard", "inline(held)")
+            nodes = materialize(nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "tree", "shard"))
+    return nodes.selectExpr(f"pmod(shard + hash(tree), {shards}) AS shard", "inline(held)")

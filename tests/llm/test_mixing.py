@@ -62,6 +62,16 @@ def test_the_tree_deals_every_block_once_into_even_shards(spark, shards):
     assert sorted(loads) == list(range(shards)) and max(loads.values()) - min(loads.values()) <= 1
 
 
+def test_many_sources_are_dealt_by_several_trees(spark):
+    quotas = spark.range(3000).selectExpr("string(id) AS source", "1 + id % 5 AS blocks")
+    dealt, loads = defaultdict(list), Counter()
+    for row in split_quotas(quotas, 12, sources_per_tree=100).collect():
+        dealt[row.source] += range(row.first, row.first + row.blocks)
+        loads[row.shard] += row.blocks
+    assert all(sorted(dealt[str(source)]) == list(range(1 + source % 5)) for source in range(3000))
+    assert sorted(loads) == list(range(12)) and max(loads.values()) - min(loads.values()) <= 15
+
+
 def test_the_mix_meets_capped_targets_with_whole_documents(spark, as_if_large):
     rows = skewed_rows()
     docs = with_clashing_columns(spark.createDataFrame(rows, SOURCED), "size", "shard", "weight", "order")
