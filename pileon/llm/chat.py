@@ -7,7 +7,8 @@ and text. The kinds are:
     delta                       this streamed text is appended
     delete                      the message is gone, unless it starts again later
 
-A conversation is handled in parts of a bounded number of turns, so one of any length spreads over tasks.
+A conversation is handled in parts of a bounded number of turns, so one of any length spreads over tasks. A part with
+very many events, as when messages share a turn or have none, is folded message by message and cut into sections.
 """
 
 from __future__ import annotations
@@ -16,10 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pileon.llm.frames import let, or_empty
+from pileon.operators.joins import sieve
+from pileon.operators.ordering import rank_in_groups
+from pileon.session import materialize, materialize_counting
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
+_PART = ["conv_id", "part"]
+_MESSAGE_ORDER = ["turn", "role", "text"]
 # The first character of a control string of this template or of other common ones, or a backslash.
 _TO_ESCAPE = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
 
@@ -40,12 +46,17 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
     null seq comes first, and among events with the same seq a delta comes last. The role is the last one named, and a
     null text or role is empty. Null is an id and a turn like any other.
     """
+    return _folded(_log(events, turns_per_part))
+
+
+def _log(events: DataFrame, turns_per_part: int) -> DataFrame:
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", or_empty("text").alias("text"), "role")
-    log = events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", event.alias("event"))
-    by_message = log.repartition("conv_id", "part").groupBy("conv_id", "part", "turn", "message_id")
-    histories = by_message.agg(F.sort_array(F.collect_set("event")).alias("history"))
+    return events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", event.alias("event"))
+
 
+def _folded(log: DataFrame) -> DataFrame:
+    histories = log.groupBy(*_PART, "turn", "message_id").agg(F.sort_array(F.collect_set("event")).alias("history"))
     # Whatever came before the last fresh start has no effect, so the fold is that event and the deltas after it.
     history = F.col("history")
     since = F.array_max(F.transform(history, lambda step, at: F.when(step["appends"], 1).otherwise(at + 1)))
@@ -61,27 +72,41 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
 
 
 def render_messages(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """For each conv_id and part, the formatted `text` and its `loss_spans`. A conversation is its parts in order.
+    """For each conv_id, part and `section` of the messages, the formatted `text` and its `loss_spans`.
 
     A span is the (start, end) in code points of one text by `trained_role`. Messages in the same turn are ordered by
-    role and text. After `fold_events` this needs no further shuffle.
+    role and text. Without a `section` column, each part is section 0.
     """
+    if "section" not in messages.columns:
+        messages = messages.selectExpr("*", "0L AS section")
     header = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))
     marked = messages.withColumns({"header": header, "body": escape(F.col("text"))})
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = Window.partitionBy(*_PART, "section").orderBy(*_MESSAGE_ORDER)
     length = F.length("header") + F.length("body") + len(END)
     placed = marked.withColumn("end", F.sum(length).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(END))
     turn = F.struct("end", F.concat("header", "body", F.lit(END)).alias("text"))
     span = F.when(F.col("role") == trained_role, F.struct((F.col("end") - F.length("body")).alias("start"), "end"))
-    return placed.groupBy("conv_id", "part").agg(
+    return placed.groupBy(*_PART, "section").agg(
         F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
 
 
-def format_conversations(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
-    """Fold the events and render the messages, with one shuffle. No events give no rows."""
-    return render_messages(fold_events(events, turns_per_part))
+def format_conversations(events: DataFrame, turns_per_part: int = 64, crowd: int = 2**14) -> DataFrame:
+    """Fold the events and render the messages. A conversation is its texts in the order of part and section.
+
+    A part with up to `crowd` events is shuffled once. The others are spread over tasks, in sections of
+    `turns_per_part` messages; that changes only where the same text is cut into rows. No events give no rows.
+    """
+    log = _log(events, turns_per_part)
+    crowded, found = materialize_counting(log.groupBy(*_PART).count().where(f"count > {crowd}"), parts="true")
+    usual = sieve(log, crowded, _PART, rejects=True) if found["parts"] else log
+    rendered = render_messages(_folded(usual.repartition(*_PART)))
+    if not found["parts"]:
+        return rendered
+    messages = materialize(_folded(sieve(log, crowded, _PART)))
+    ranked = rank_in_groups(messages, _PART, [*_MESSAGE_ORDER, "message_id"], rank="place", size="n_messages")
+    return rendered.unionByName(render_messages(ranked.selectExpr("*", f"(place - 1) div {turns_per_part} AS section")))
 
 
 def read_turns(formatted: Column | str) -> Column:

@@ -21,7 +21,7 @@ EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role
 
 
 def read_back(spark, events, **options):
-    parts = format_conversations(spark.createDataFrame(events, EVENTS), **options).sort("conv_id", "part")
+    parts = format_conversations(spark.createDataFrame(events, EVENTS), **options).sort("conv_id", "part", "section")
     loss = texts_under_loss(F.col("text"), F.col("loss_spans"))
     return parts.select("*", read_turns("text").alias("turns"), loss.alias("loss")).collect()
 
@@ -66,6 +66,16 @@ def test_control_strings_in_texts_and_roles_survive_a_round_trip(spark):
     assert [whole.count(control) for control in fragments[:7]] == [len(turns)] * 3 + [0] * 4
 
 
+def test_a_crowded_turn_is_cut_into_sections_that_read_the_same(spark, as_if_large):
+    events = [(1, turn, at, 0, "message", "assistant", f"{at % 70}") for turn in (None, 30) for at in range(300)]
+    events += [(1, 0, 0, 1, "delta", None, "again")] * 400 + [(1, 99, 0, 0, "message", "user", "last")]
+    events += [(None, turn, 0, 0, "message", "user", "other") for turn in range(40)]
+    whole, cut = (read_back(spark, events, turns_per_part=20, crowd=crowd) for crowd in (10**6, 100))
+    assert max(len(part.turns) for part in whole) == 300 and max(len(part.turns) for part in cut) == 20
+    for column in ("text", "turns", "loss"):
+        assert [item for part in cut for item in part[column]] == [item for part in whole for item in part[column]]
+
+
 def test_nulls_ties_and_an_empty_log(spark):
     events = [
         (None, 0, 2, None, "message", "user", "a"),
