@@ -32,12 +32,13 @@ def balanced_centroids(vectors: np.ndarray, count: int, random: np.random.Genera
 
 def _neighbour_graph(centroids: np.ndarray) -> list[np.ndarray]:
     """Each centroid's nearest ones, linked both ways. A ring through all of them keeps the graph connected."""
-    everyone = np.arange(len(centroids))
-    linked = np.zeros((len(centroids), len(centroids)), bool)
+    linked, degree = [set() for _ in centroids], min(_GRAPH_DEGREE, len(centroids) - 1)
     for number, centroid in enumerate(centroids):
-        linked[number, np.argsort(-(centroids @ centroid))[: _GRAPH_DEGREE + 1]] = True
-    linked[everyone, everyone - 1] = True
-    return [np.flatnonzero(row) for row in linked | linked.T]
+        nearest = np.argpartition(-(centroids @ centroid), degree)[: degree + 1]
+        for other in [*nearest.tolist(), (number - 1) % len(centroids)]:
+            linked[number].add(other)
+            linked[other].add(number)
+    return [np.array(sorted(others)) for others in linked]
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pileon.llm.arrays import changes, ranges
 from pileon.llm.centroids import Router
 from pileon.llm.frames import uniform
-from pileon.session import materialize
+from pileon.session import materialize, materialize_counting
 
 _ROWS_AT_ONCE = 256
 _FOUND = "query_id long, vec_id long, score double"
@@ -115,12 +115,13 @@ class VectorIndex:
         The centroids are fitted, and the breadth of a search is tuned to `recall`, on at most `sample_rows` rows.
         """
         usable = _usable(embeddings)
-        commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-        if commonest is None:
+        draw = uniform("vec_id")
+        by_size = usable.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("count"), F.min(draw))
+        if (commonest := by_size.orderBy(F.desc("count"), "size").first()) is None:
             return cls(usable.withColumn("lists", F.array(F.lit(0))), None, tile_rows)
-        dimensions, total = commonest
+        dimensions, total, least_draw = commonest
         usable = usable.where(F.size("embedding") == dimensions)
-        drawn = usable.where(uniform("vec_id") < sample_rows / total).orderBy(uniform("vec_id")).limit(sample_rows)
+        drawn = usable.where(draw <= max(sample_rows / total, least_draw)).orderBy(draw).limit(sample_rows)
         sample = np.unique(_unit_vectors(drawn.toArrow()["embedding"].combine_chunks()), axis=0)
         lists = max(min(math.isqrt(total), len(sample) // 8), 1)
         router = Router.fit(sample, lists, replicas, boundary_ratio).tuned(sample, 5, recall)
@@ -132,10 +133,19 @@ class VectorIndex:
     def search(self, queries: DataFrame, count: int = 5) -> DataFrame:
         """Each query's nearest rows found, other than its own: query_id, rank from 1, vec_id and the exact cosine as
         score. Ties go to the smaller vec_id.
+
+        A query whose lists hold fewer than `count` other rows is answered by `search_all`, so it gets fewer only if
+        the index has no more.
         """
         router = self.router
         routed = _with_lists(self._askable(queries), lambda vectors: [router.lists_for(query) for query in vectors])
-        return _search(routed, self.postings, count, self.tile_rows)
+        found = materialize(_search(routed, self.postings, count, self.tile_rows))
+        served = found.where(f"rank = {count}").selectExpr("query_id AS vec_id")
+        starved, n = materialize_counting(routed.join(served, "vec_id", "left_anti"), queries="true")
+        if not n["queries"]:
+            return found
+        complete = found.join(starved.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
+        return complete.unionByName(self.search_all(starved, count))
 
     def search_all(self, queries: DataFrame, count: int = 5) -> DataFrame:
         """Like `search`, but exact: the queries are held against all rows, block by block."""

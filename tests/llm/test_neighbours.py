@@ -43,6 +43,20 @@ def test_clustered_vectors_with_a_hot_one_are_searched_in_few_lists(spark, as_if
     assert max(sizes.values()) < 3 * 2000 / len(sizes)
 
 
+def test_a_query_whose_lists_are_too_short_still_gets_all_its_neighbours(spark):
+    chance = np.random.default_rng(1)
+    vectors = np.repeat(chance.normal(size=(20, 16)), 20, axis=0) + chance.normal(size=(400, 16)) / 50
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
+    index = VectorIndex.build(rows, replicas=1)
+    assert index.router.probes <= len(index.router.centroids) / 2
+    assert_rows(index.search(rows.where("vec_id % 50 = 0"), 350), list(brute_force(vectors, range(0, 400, 50), 350)))
+
+
+def test_a_table_of_a_few_repeated_rows_still_gives_a_sample(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])] * 500, EMBEDDINGS)
+    assert_rows(VectorIndex.build(rows, sample_rows=2).search(rows), [(1, 1, 2, 0.0), (2, 1, 1, 0.0)])
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(9, [1.0, 0.0]), (4, [2.0, 0.0]), (4, [2.0, 0.0]), (2, [1e-200, 0.0]), (1, [0.0, 1e200])]
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
