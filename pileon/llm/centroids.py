@@ -11,6 +11,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 _GRAPH_DEGREE = 16
+_LISTS_PER_ENTRY = 16
+_LEAST_BEAM = 2 * _GRAPH_DEGREE
 _LEAST_PROBES = 4
 _LEAST_DISTANCE = 1e-9
 _TRIAL_QUERIES = 400
@@ -31,11 +33,15 @@ def balanced_centroids(vectors: np.ndarray, count: int, random: np.random.Genera
 
 
 def _neighbour_graph(centroids: np.ndarray) -> list[np.ndarray]:
-    """Each centroid's nearest ones, linked both ways. A ring through all of them keeps the graph connected."""
+    """Each centroid's nearest ones and those 1, 2, 4, ... places from it, linked both ways.
+
+    The centroids stand in the order of their split tree, so the strides lead out of a cluster at every level of it.
+    """
     linked, degree = [set() for _ in centroids], min(_GRAPH_DEGREE, len(centroids) - 1)
+    strides = 2 ** np.arange((len(centroids) - 1).bit_length())
     for number, centroid in enumerate(centroids):
         nearest = np.argpartition(-(centroids @ centroid), degree)[: degree + 1]
-        for other in [*nearest.tolist(), (number - 1) % len(centroids)]:
+        for other in [*nearest.tolist(), *((number - strides) % len(centroids)).tolist()]:
             linked[number].add(other)
             linked[other].add(number)
     return [np.array(sorted(others)) for others in linked]
@@ -47,16 +53,19 @@ class Router:
 
     centroids: np.ndarray
     graph: list[np.ndarray]
+    entries: np.ndarray
     replicas: int
     boundary_ratio: float
     probes: int
     probe_ratio: float
+    beam: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, replicas: int, boundary_ratio: float) -> Router:
         """A router that reads every list, until it is `tuned`."""
         centroids = balanced_centroids(sample, lists, np.random.default_rng(0))
-        return cls(centroids, _neighbour_graph(centroids), replicas, boundary_ratio, lists, np.inf)
+        entries = np.arange(0, lists, _LISTS_PER_ENTRY)
+        return cls(centroids, _neighbour_graph(centroids), entries, replicas, boundary_ratio, lists, np.inf, lists)
 
     def _distances(self, vectors: np.ndarray, lists: np.ndarray | slice = slice(None)) -> np.ndarray:
         return np.maximum(1 - vectors @ self.centroids[lists].T, _LEAST_DISTANCE)
@@ -76,28 +85,64 @@ class Router:
             taken[:, place] &= (before.sum(axis=1) < self.replicas) & ~(before & shadowed[:, place, :place]).any(axis=1)
         return np.split(nearest[taken].astype(np.int32), np.cumsum(taken.sum(axis=1))[:-1])
 
-    def lists_for(self, query: np.ndarray) -> list[int]:
-        """Walk the graph to the `probes` nearest lists, and keep those within `probe_ratio` of the best."""
-        beam, seen = max(2 * self.probes, 2 * _GRAPH_DEGREE), np.zeros(len(self.centroids), bool)
-        frontier, best = [(0.0, 0)], []
-        while frontier and (len(best) < beam or frontier[0][0] <= -best[0][0]):
-            around = self.graph[heapq.heappop(frontier)[1]]
+    def _walk(self, query: np.ndarray) -> list[tuple[float, int]]:
+        """The distance and number of the `beam` nearest lists that a walk from all `entries` meets, nearest first."""
+        around, seen = self.entries, np.zeros(len(self.centroids), bool)
+        frontier, best = [], []
+        while True:
             fresh = around[~seen[around]]
             seen[fresh] = True
             for distance, number in zip(self._distances(query, fresh).tolist(), fresh.tolist()):
-                heapq.heappush(frontier, (distance, number))
-                (heapq.heappush if len(best) < beam else heapq.heappushpop)(best, (-distance, number))
-        ranked = sorted((-negated, number) for negated, number in best)[: self.probes]
+                if len(best) < self.beam or distance <= -best[0][0]:
+                    heapq.heappush(frontier, (distance, number))
+                    (heapq.heappush if len(best) < self.beam else heapq.heappushpop)(best, (-distance, number))
+            if not frontier or frontier[0][0] > -best[0][0]:
+                return sorted((-negated, number) for negated, number in best)
+            around = self.graph[heapq.heappop(frontier)[1]]
+
+    def lists_for(self, query: np.ndarray) -> list[int]:
+        """Walk the graph to the `probes` nearest lists, and keep those within `probe_ratio` of the best."""
+        ranked = self._walk(query)[: self.probes]
         limit = self.probe_ratio * ranked[0][0]
         return [number for place, (distance, number) in enumerate(ranked) if place < _LEAST_PROBES or distance <= limit]
 
+    def _reaching_every_list(self) -> Router:
+        """Make an entry of each list that a walk to its own centroid misses, as in a cluster too small to have one."""
+        router, before = self, None
+        while router is not before:
+            before = router
+            for number in np.setdiff1d(np.arange(len(self.centroids)), router.entries).tolist():
+                if all(met != number for _, met in router._walk(self.centroids[number])):
+                    router = replace(router, entries=np.append(router.entries, number))
+        return router
+
+    def _recall(self, trials: list[tuple[np.ndarray, list[np.ndarray]]]) -> float:
+        """Given queries and the homes of their true neighbours, the share of those in a list that is read."""
+        hits = []
+        for query, homes in trials:
+            read = set(self.lists_for(query))
+            hits += [not read.isdisjoint(lists.tolist()) for lists in homes]
+        return sum(hits) / len(hits) if hits else 1.0
+
     def tuned(self, sample: np.ndarray, neighbours: int, recall: float) -> Router:
-        """Narrow the search as far as still finds that share of the true neighbours within the sample."""
-        ranks, ratios = [_LEAST_PROBES], [1.0]
-        for own in np.random.default_rng(0).permutation(len(sample))[:_TRIAL_QUERIES]:
-            distances = self._distances(sample[own])
-            for lists in self.homes(sample[np.argsort(-(sample @ sample[own]))[: neighbours + 1]])[1:]:
+        """Narrow the search as far as still finds that share of the true neighbours within the sample.
+
+        Exact distances set how many lists are read. The beam is then doubled until the walk itself finds that share,
+        at the latest when it holds all lists and so is exact.
+        """
+        ranks, ratios, trials = [_LEAST_PROBES], [1.0], []
+        for query in sample[np.random.default_rng(0).permutation(len(sample))[:_TRIAL_QUERIES]]:
+            distances = self._distances(query)
+            homes = self.homes(sample[np.argsort(-(sample @ query))[: neighbours + 1]])[1:]
+            trials.append((query, homes))
+            for lists in homes:
                 ranks.append((distances <= distances[lists].min()).sum())
                 ratios.append(distances[lists].min() / distances.min())
         probes, ratio = (np.quantile(needed, (1 + recall) / 2, method="higher") for needed in (ranks, ratios))
-        return replace(self, probes=max(int(probes), _LEAST_PROBES), probe_ratio=float(ratio) * (1 + 1e-9))
+        router = replace(self, probes=max(int(probes), _LEAST_PROBES), probe_ratio=float(ratio) * (1 + 1e-9))
+        beam = max(2 * router.probes, _LEAST_BEAM)
+        while True:
+            router = replace(router, beam=beam)._reaching_every_list()
+            if beam >= len(self.centroids) or router._recall(trials) >= recall:
+                return router
+            beam *= 2
