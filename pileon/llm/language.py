@@ -85,11 +85,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang`. Rows with a null in either are left out, and copies count once.
 
-    A language with more than `texts_per_language` rows is learned from about that many, chosen by a hash of the text.
+    A language with more than `texts_per_language` distinct texts is learned from about that many, chosen by a hash of
+    the text, and any other from all of them. A language whose chosen texts hold no letter is not learned.
     `smoothing` is added to every expected count. Without any usable row, the model calls every text undetermined.
     """
     spark, vocabulary_file = labelled.sparkSession, tokenizer_file(vocabulary)
-    sizes = sorted(labelled.where("lang IS NOT NULL").groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = sorted(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(_MAX_LANGUAGES + 1))
     if len(sizes) > _MAX_LANGUAGES:
         raise DataCheckError(f"the labels name more than {_MAX_LANGUAGES} languages")
     shares = [(lang, number, texts_per_language / size) for number, (lang, size) in enumerate(sizes)]

@@ -61,6 +61,15 @@ def test_held_out_accuracy_on_the_given_documents(spark):
     assert sum(row.lang_pred == row.lang for row in held_out) / len(held_out) > 0.97
 
 
+@pytest.mark.parametrize("distinct", [3, 60])
+def test_copies_and_null_texts_do_not_shrink_the_training_sample(spark, distinct):
+    rows = [(prose(lang, 30, seed), lang) for lang in ALPHABETS for seed in range(distinct)]
+    padded = rows + [rows[0], (None, "bb")] * 5000
+    plain, skewed = (fit_languages(spark.createDataFrame(r, LABELLED), texts_per_language=30) for r in (rows, padded))
+    assert skewed.languages == list(ALPHABETS)
+    assert np.allclose(skewed.log_probabilities, plain.log_probabilities)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == list(ALPHABETS)
     for text, (lang, score) in zip(ODD_TEXTS, predictions(spark, model, ODD_TEXTS)):
