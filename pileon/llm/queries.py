@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pileon.llm.collocations import Collocations
+from pileon.llm.importance import ImportanceSampler
 from pileon.llm.language import fit_languages, predict_language
 from pileon.llm.mixing import Mixer, cycling_weights
 from pileon.llm.near_duplicates import NearDuplicates
 from pileon.llm.neighbours import VectorIndex
 from pileon.llm.packing import bucket_pieces, split_into_pieces
+from pileon.llm.quality import QualityRules
 from pileon.llm.repeats import kept_bytes, with_repeats
 from pileon.llm.token_counts import longest_prefix_within, total_tokens, with_prefix_counts
 from pileon.llm.url_filter import judge_urls
@@ -87,3 +90,22 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataF
         (total_tokens("prefix_tokens") > limit).alias("over_limit"),
         longest_prefix_within("prefix_tokens", limit).alias("fitting_chars"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that hold together most strongly."""
+    return Collocations().strongest(read_table(spark, data_dir, "documents"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document looks like the benchmark texts, and its rank if it is among the 5% that are drawn."""
+    return ImportanceSampler().draw(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document repeats itself, and whether it is kept."""
+    judged = QualityRules().with_verdicts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", "quality.*").select(
+        "doc_id", *base, "kept", "failed_rule", "repeat_chars", "longest_repeat"
+    )
