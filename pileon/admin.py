@@ -16,8 +16,10 @@ from pileon.operators.backups import live_files
 from pileon.operators.timeline import Direction
 from pileon.plans import exchange, lookups, repair, stored_log
 from pileon.plans.catch_up import catch_up
+from pileon.plans.consolidation import GROWING_TABLES, consolidate, current_rows
+from pileon.plans.counters import loads, update_counters
 from pileon.plans.daily import redo_day
-from pileon.plans.posting import plan_retweet_cleanup
+from pileon.plans.posting import plan_retweet_cleanup, resend_missing
 from pileon.plans.profiling import profile_log
 from pileon.plans.scoring import score_accounts, score_timeline
 from pileon.session import build_session
@@ -79,6 +81,12 @@ class Commands:
         run_times = [self.settings.run_time - timedelta(days=ago) for ago in range(days)]
         catch_up(self.tables, self.store, self.settings, run_times)
 
+    def update_counters(self) -> None:
+        """Read the reply count of every page that has not been read yet, and list the loads so far."""
+        update_counters(self.tables, self.store, self.settings)
+        for load in loads(self.store):
+            print(f"load {load.number}: {load.n_fetches} fetch(es), {load.n_failed} failed")
+
     def follow(self, job: str, every: str | None) -> None:
         """Run a streaming job on the files that have arrived in its tables' folders, once or at an interval."""
         store, settings = self.store, self.settings
@@ -111,6 +119,10 @@ class Commands:
         """Repair the log's outcomes from the bot's own timeline."""
         repair.resync_with_own_posts(self.tables["own_posts"], self.store, self.settings)
 
+    def resend(self) -> None:
+        """Plan again the favorites and messages that the log records but the bot's own activity does not show."""
+        resend_missing(self.tables, self.store, self.settings)
+
     def merge_outcomes(self) -> None:
         """Merge the landed outcome updates into the log."""
         repair.merge_updates(self.tables["outcome_updates"], self.store, self.settings)
@@ -158,7 +170,11 @@ class Commands:
 
     def show(self, table: str) -> None:
         """Print the first rows of a stored table."""
-        self.store.read(table).show(truncate=False)
+        current_rows(self.store, table).show(truncate=False)
+
+    def consolidate(self, table: str) -> None:
+        """Write a table that many runs have appended to as one folder, so that it is quick to read again."""
+        consolidate(self.store, table)
 
     def backups(self) -> None:
         """List the log's backups, oldest first."""
@@ -194,6 +210,7 @@ _ARGUMENTS = {
     "drop_repeats": {"--unit": {"choices": TIME_UNITS, "default": "hour"}, "--ignore": {"metavar": "PATTERN"}},
     "export": {"--mode": {"choices": ["overwrite", "append"], "default": "overwrite"}},
     "show": {"table": {}},
+    "consolidate": {"table": {"choices": GROWING_TABLES}},
     "recover_records": {"folder": {}},
     "hold_backup": {"name": {}},
     "redo_day": {"backup": {}},

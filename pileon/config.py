@@ -68,6 +68,7 @@ class Settings:
     report_names: bool = False
     cache_timelines: bool = False
     cache_buckets: int = 8
+    id_bucket_bits: int = 56
 
     min_open_posts: int = 10
     min_dated_posts: int = 23
@@ -96,6 +97,8 @@ class Settings:
         for name in ("stamp_resolution_minutes", "cache_buckets", "keep_daily_backups", "keep_repair_backups"):
             if getattr(self, name) < 1:
                 raise SettingsError(f"{name} must be at least 1")
+        if self.id_bucket_bits > 63:
+            raise SettingsError("id_bucket_bits must be at most 63")
 
     def require_paths(self) -> None:
         """Stop unless the inputs and the store are both named, and are different folders."""

@@ -1,25 +1,11 @@
-"""Find the text of an HTML element by its id, as a browser would see it.
+"""Regular expressions for HTML, which Spark applies where the pages are scanned.
 
-Nearly every page is settled in the JVM by `PLAIN_ELEMENT`, which steps over comments, scripts and other tags in
-one linear pass. It accepts only elements that can be read in one way. Pages where it declines (an unclosed or
-misnested element, a template, digits written as entities) go to `element_text`, the only Python that touches a page.
+Nearly every page is settled by `PLAIN_ELEMENT`, which steps over comments, scripts and other tags in one linear pass.
+It accepts only elements that can be read in one way. Pages where it declines (an unclosed or misnested element, a
+template, digits written as entities) are cut up by `TOKEN` and read by `pileon.functions.tags`.
 """
 
-from __future__ import annotations
-
-import re
-import sys
-from html import unescape
-
-import pyarrow as pa
-from pyspark import cloudpickle
-
-from pileon.functions.html_tree import Element, TreeBuilder
-
-# Ship this module with the tasks, so that executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The pieces of HTML syntax, written so that Java and Python read them alike.
+# The pieces of HTML syntax.
 _SPACE = r"[\t\n\f\r ]*+"
 _GAP = r"[\t\n\f\r /]*+"
 _NAME_ENDS = r"(?![^\t\n\f\r />])"
@@ -30,8 +16,10 @@ _ATTRIBUTE = rf"{_ATTRIBUTE_NAME}(?:{_SPACE}={_SPACE}{_VALUE})?+"
 _TAG_REST = rf"(?>>|(?:{_GAP}{_ATTRIBUTE})*+{_GAP}>)"
 _COMMENT_REST = r"!--(?>-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|(?:[!?]|/(?![A-Za-z]))[^>]*+>?"
 
-# Elements whose content is text, never markup.
-_RAW_TEXT = "script|style|title|textarea|xmp|iframe|noembed|noframes"
+# Elements whose content is text, never markup, and those of them in which even entities mean nothing.
+_VERBATIM = "script|style|xmp|iframe|noembed|noframes"
+_RAW_TEXT = f"{_VERBATIM}|title|textarea"
+_RAW_CONTENT = rf"(?:[^<]++|<(?!/(?i:\k<raw>){_NAME_ENDS}))*+"
 # Elements inside which the usual rules do not hold, and the parts of a plain SVG icon, which can be stepped over.
 _OWN_RULES = "math|plaintext|svg|template"
 _SHAPES = "circle|defs|ellipse|g|line|path|polygon|polyline|rect|use"
@@ -45,7 +33,7 @@ _SHAPE = rf"</?(?i:{_SHAPES}){_NAME_ENDS}{_OTHER_TAG_REST}"
 _OTHER_MARKUP = "|".join(
     [
         rf"/{_TAG_NAME}{_TAG_REST}",
-        rf"(?<raw>(?i:{_RAW_TEXT})){_NAME_ENDS}{_OTHER_TAG_REST}(?:[^<]++|<(?!/(?i:\k<raw>){_NAME_ENDS}))*+",
+        rf"(?<raw>(?i:{_RAW_TEXT})){_NAME_ENDS}{_OTHER_TAG_REST}{_RAW_CONTENT}",
         rf"(?!(?i:{_OWN_RULES}|table){_NAME_ENDS}){_TAG_NAME}{_OTHER_TAG_REST}",
         rf"(?i:table){_NAME_ENDS}{_OTHER_TAG_REST}(?<table>)",
         rf"(?i:svg){_NAME_ENDS}{_OTHER_TAG_REST}(?:[^<]++|{_SHAPE})*+</(?i:svg)>",
@@ -60,9 +48,9 @@ _NO_DIGIT_ENTITY = r"&(?:[A-Za-z]++|#(?!0*+(?:4[89]|5[0-7]);)[0-9]++|#[xX](?!0*+
 _PLAIN_TEXT = rf"[^<&]++|{_NO_DIGIT_ENTITY}"
 _INLINE = "span|b|i|em|strong|small"
 _PLAIN_CHILD = rf"<(?<child>(?i:{_INLINE})){_NAME_ENDS}{_TAG_REST}(?:{_PLAIN_TEXT})*+</(?i:\k<child>)>"
+_BEFORE_ID = rf"(?:{_GAP}(?!(?i:id)[\t\n\f\r />=]){_ATTRIBUTE})*+{_GAP}"
 _PLAIN = (
-    rf"<(?<tag>(?i:{_INLINE}|a|div|p|li|button)){_NAME_ENDS}"
-    rf"(?:{_GAP}(?!(?i:id)[\t\n\f\r />=]){_ATTRIBUTE})*+{_GAP}{_ID_IS}{_WANTED}{_TAG_REST}"
+    rf"<(?<tag>(?i:{_INLINE}|a|div|p|li|button)){_NAME_ENDS}{_BEFORE_ID}{_ID_IS}{_WANTED}{_TAG_REST}"
     rf"(?:{_PLAIN_TEXT}|{_PLAIN_CHILD})*+</(?i:\k<tag>)>"
 )
 # Stray content of a table is moved before it, so after a table a second element with the id might come first.
@@ -75,54 +63,20 @@ IRREGULAR = "<"
 NOT_A_DIGIT = rf"</?{_TAG_NAME}{_TAG_REST}|&[^;]*+;|[^0-9<&]++"
 """Everything in a plain element but the digits of its text."""
 
-_TOKEN = re.compile(
-    rf"<(?:{_COMMENT_REST})|<(?P<end>/?)(?P<name>{_TAG_NAME})(?:(?P<rest>{_TAG_REST})|.*)|(?P<text><?[^<]*+)",
-    re.DOTALL,
-)
-_NAMED_VALUE = re.compile(rf"({_ATTRIBUTE_NAME})(?:{_SPACE}={_SPACE}({_VALUE}))?+")
-_SELF_CLOSING = re.compile(rf"(?:{_GAP}{_ATTRIBUTE})*+[\t\n\f\r /]*/>")
-
-
-def _decode(text: str) -> str:
-    """Replace entities. Eight digits are past the last character already, and Python refuses to read thousands."""
-    return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
-
-
-def _id_of(attributes: str) -> str | None:
-    value = next((value for name, value in _NAMED_VALUE.findall(attributes) if name.lower() == "id"), None)
-    return value and _decode(value[1:-1] if value[0] in "\"'" else value)
-
-
-def _parse(page: str) -> Element:
-    tree, position = TreeBuilder(), 0
-    while position < len(page):
-        token = _TOKEN.match(page, position)
-        position, name, rest = token.end(), (token["name"] or "").lower(), token["rest"]
-        if token["text"]:
-            tree.text(_decode(token["text"]))
-        elif rest and token["end"]:
-            tree.end(name)
-        elif rest:
-            tree.start(element := Element(name, _id_of(rest), rest), self_closing=bool(_SELF_CLOSING.fullmatch(rest)))
-            if not element.foreign and re.fullmatch(f"{_RAW_TEXT}|plaintext", name):
-                until_end = "(?s).*" if name == "plaintext" else rf"(?i)(?:[^<]++|<(?!/{name}{_NAME_ENDS}))*+"
-                content = re.compile(until_end).match(page, position)
-                position = content.end()
-                tree.text(_decode(content[0]) if name in ("title", "textarea") else content[0], raw=True)
-    return tree.root
-
-
-def element_text(page: str, wanted_id: str) -> str | None:
-    """The decoded text of the first element with this id, descendants included; None if there is no such element."""
-    for node in _parse(page).descendants():
-        if isinstance(node, Element) and node.id == wanted_id:
-            return "".join(part for part in node.descendants() if isinstance(part, str))
-    return None
+_ANY_MARKUP = rf"<(?:{_COMMENT_REST}|/?{_TAG_NAME}(?:{_TAG_REST}|(?s:.*+)))"
+_CLOSES_ITSELF = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}(?<=/)>"
 
+TOKEN = "|".join(
+    [
+        rf"<(?!(?i:style|title){_CLOSES_ITSELF})(?<raw>(?i:{_RAW_TEXT})){_NAME_ENDS}{_TAG_REST}{_RAW_CONTENT}",
+        rf"<(?i:plaintext){_NAME_ENDS}(?s:.*+)",
+        rf"{_ANY_MARKUP}(?:[^<]++|<(?![A-Za-z/!?]))*+",
+    ]
+)
+"""A tag or comment with the text that follows it. The patterns below look at the start of such a token."""
 
-def element_digits(pages: pa.Array, wanted_ids: pa.Array) -> pa.Array:
-    """The ASCII digits of `element_text` for a batch of pages; null where the page or the element is missing."""
-    if pages.null_count == len(pages):
-        return pa.nulls(len(pages), pa.string())
-    texts = (page and element_text(page, wanted) for page, wanted in zip(pages.to_pylist(), wanted_ids.to_pylist()))
-    return pa.array([text and re.sub("[^0-9]+", "", text) for text in texts], pa.string())
+MARKUP = rf"\A{_ANY_MARKUP}"
+TAG = rf"\A(</?{_TAG_NAME}){_TAG_REST}"
+SELF_CLOSING = rf"\A<{_TAG_NAME}{_CLOSES_ITSELF}"
+NO_ENTITIES = rf"\A<(?i:{_VERBATIM}|plaintext){_NAME_ENDS}"
+ID_VALUE = rf"\A<{_TAG_NAME}{_BEFORE_ID}{_ID_IS}({_VALUE})"

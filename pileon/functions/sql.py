@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,9 @@ def exprs(*expressions: str) -> list[Column]:
 def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the values from before the call."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates of them that are worked out while they are written, with no job of their own."""
+    figures = Observation()
+    return rows.observe(figures, *(F.expr(f"{value} AS {name}") for name, value in aggregates.items())), figures

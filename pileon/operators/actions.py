@@ -59,6 +59,47 @@ def top_ratio_announcement(log: DataFrame) -> DataFrame:
     )
 
 
+def delivery_states(log: DataFrame, own_posts: DataFrame, own_favorites: DataFrame, max_length: int) -> DataFrame:
+    """The `state` of the favorite and the reply of every post that the log records as posted, by the bot's own activity.
+
+    A state is `repeated` or `sent` if the action was found. Otherwise it is `resend`, with the `message` of the post's
+    latest record, unless that has `no_text` or is `too_long`. An own post that answers or quotes the post is its reply.
+    """
+    records = log.where("posted = 1").selectExpr("status_id", "struct(log_seq, screen_name, text_post) AS record")
+    about = "explode(array(reply_to_status_id, quoted_status_id)) AS status_id"
+    answers = own_posts.where("NOT is_retweet").selectExpr("status_id AS answer", about).where("status_id IS NOT NULL")
+    favorites = own_favorites.selectExpr("status_id", "1L AS favorited")
+    state = f"""CASE WHEN n_found > 1 THEN 'repeated'
+                     WHEN n_found = 1 THEN 'sent'
+                     WHEN action = 'reply' AND coalesce(text_post, '') = '' THEN 'no_text'
+                     WHEN action = 'reply' AND char_length(text_post) > {max_length} THEN 'too_long'
+                     ELSE 'resend' END"""
+    return (
+        records.unionByName(answers.distinct(), allowMissingColumns=True)
+        .unionByName(favorites, allowMissingColumns=True)
+        .groupBy("status_id")
+        .agg(
+            *exprs(
+                "max(record) AS record",
+                "struct('favorite' AS action, coalesce(max(favorited), 0) AS n, bigint(NULL) AS sent) AS favorite",
+                "struct('reply' AS action, count(answer) AS n, max(answer) AS sent) AS reply",
+            )
+        )
+        .where("record IS NOT NULL")
+        .selectExpr("status_id", "record.*", "inline(array(favorite, reply)) AS (action, n_found, sent_status_id)")
+        .selectExpr(
+            "status_id",
+            "action",
+            "log_seq",
+            "screen_name",
+            "n_found",
+            "sent_status_id",
+            f"{state} AS state",
+            "if(action = 'reply' AND state = 'resend', text_post, NULL) AS message",
+        )
+    )
+
+
 def own_activity(own_posts: DataFrame, own_favorites: DataFrame) -> DataFrame:
     """The bot's timeline and its favorites as one table, told apart by `origin`."""
     timeline = own_posts.selectExpr("'timeline' AS origin", "*")

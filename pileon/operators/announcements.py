@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pileon.functions.messages import OPENING_WORD
 from pileon.functions.sql import assign, exprs
 from pileon.functions.text import fingerprint
-from pileon.operators.joins import join_lookup, key_sample, sieve
+from pileon.operators.joins import fits_broadcast, join_lookup, sieve
 from pileon.operators.log import value_as_read
 from pileon.operators.picking import best_row
 from pileon.schemas import BASE_COLUMNS
@@ -44,9 +44,13 @@ def match_announcements(log: DataFrame, quoted_rows: DataFrame, own_posts: DataF
     latest = best_row(quoting, _POST, "message_id")
     scorings = assign(quoted_rows, **_COMPARED).selectExpr("log_seq", *_SCORING)
     quoted = join_lookup(scorings, latest, _POST, spread_by="log_seq")
-    rivals = sieve(assign(log, **_COMPARED), quoted, ["text_as_read"])
-    firsts = rivals.groupBy(F.expr(fingerprint("text_as_read"))).agg(F.expr("min(log_seq) AS log_seq"))
-    return quoted.join(firsts, "log_seq", "left_semi").drop("log_seq")
+    text = f"{fingerprint('text_as_read')} AS text"
+    rivals = sieve(log.selectExpr("log_seq", f"{value_as_read('text')} AS text_as_read"), scorings, ["text_as_read"])
+    both = rivals.selectExpr(text, "log_seq").unionByName(
+        quoted.selectExpr(text, "log_seq", "struct(log_seq, * EXCEPT (log_seq)) AS quoted"), allowMissingColumns=True
+    )
+    firsts = both.groupBy("text").agg(*exprs("min(log_seq) AS first_seq", "min(quoted) AS quoted"))
+    return firsts.where("quoted.log_seq = first_seq").selectExpr("quoted.* EXCEPT (log_seq)")
 
 
 def record_announcements(log: DataFrame, matches: DataFrame) -> DataFrame:
@@ -65,20 +69,20 @@ def record_announcements(log: DataFrame, matches: DataFrame) -> DataFrame:
 
 def unused_announcements(own_posts: DataFrame, quoted_rows: DataFrame, matches: DataFrame) -> DataFrame:
     """The announcements that are not in `matches`, each with the first `reason` that applies."""
-    quote = [f"quoted_{name}" for name in _POST]
-    targets = quoted_rows.select(_POST).toDF(*quote)
+    shown = ["status_id", "created_at", "text", "reply_to_status_id", *(f"quoted_{name}" for name in _POST)]
     # What is known about a quoted post: all its authors in the log, and the message matched to each, if any.
-    facts = targets.unionByName(matches.select(*_POST, "message_id").toDF(*quote, "message_id"), True)
-    by_author = facts.groupBy(quote).agg(*exprs("true AS has_target", "max(message_id) AS message_id"))
-    logged = targets.selectExpr("quoted_status_id", "true AS is_logged").distinct()
-    judged = join_lookup(announcements(own_posts), by_author, quote, "left", spread_by="status_id")
-    unused = judged.where("message_id IS DISTINCT FROM status_id")
-    sample = key_sample(own_posts.where(IS_ANNOUNCEMENT))
-    reason = """CASE WHEN quoted_status_id IS NULL THEN 'no_quote'
-                     WHEN is_logged IS NULL THEN 'not_logged'
-                     WHEN has_target IS NULL THEN 'author_mismatch'
-                     WHEN message_id IS NULL THEN 'repeated_text'
-                     ELSE 'superseded' END"""
-    return join_lookup(unused, logged, "quoted_status_id", "left", spread_by="status_id", sample=sample).selectExpr(
-        "status_id", "created_at", "text", "reply_to_status_id", *quote, f"{reason} AS reason"
-    )
+    facts = quoted_rows.selectExpr(*_POST).unionByName(matches.selectExpr(*_POST, "message_id"), True)
+    by_author = facts.groupBy(*exprs("status_id AS quoted_status_id", "user_id", "screen_name"))
+    authors = by_author.agg(*exprs("true AS is_logged", "max(message_id) AS message_id"))
+    sent = own_posts.where(IS_ANNOUNCEMENT).selectExpr(*shown)
+    is_author = "coalesce(user_id = quoted_user_id AND screen_name = quoted_screen_name, false)"
+    reason = f"""CASE WHEN any({is_author} AND message_id = status_id) THEN NULL
+                      WHEN quoted_status_id IS NULL THEN 'no_quote'
+                      WHEN count(is_logged) = 0 THEN 'not_logged'
+                      WHEN NOT any({is_author}) THEN 'author_mismatch'
+                      WHEN NOT any({is_author} AND message_id IS NOT NULL) THEN 'repeated_text'
+                      ELSE 'superseded' END AS reason"""
+    if not fits_broadcast(authors):
+        sent = sent.distinct()
+    judged = join_lookup(sent, authors, "quoted_status_id", "left", spread_by="status_id")
+    return judged.groupBy(*shown).agg(F.expr(reason)).where("reason IS NOT NULL")

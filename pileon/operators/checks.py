@@ -137,12 +137,17 @@ def check_row_counts(*checks: RowCountCheck) -> None:
     enforce(compare_row_counts(checks))
 
 
-def check_same_order(before: DataFrame, after: DataFrame) -> None:
-    """Stop unless both logs have the same number of rows, and the same post at every place."""
-    digest = ["count(*) AS n_rows", "bit_xor(xxhash64(log_seq, status_id)) AS order"]
-    one, other = before.selectExpr(*digest).unionByName(after.selectExpr(*digest)).collect()
-    if one != other:
-        raise DataCheckError(f"the rows of the log or their order changed ({one.n_rows} and {other.n_rows} rows)")
+def with_misfits(changed: DataFrame, log: DataFrame) -> DataFrame:
+    """The `changed` log rows, with `misfit` true unless a row is the only one to replace a row of the same post."""
+    place, columns = ["log_seq", "status_id"], changed.columns
+    new = changed.selectExpr(*place, f"struct({', '.join(columns)}) AS new")
+    return (
+        new.unionByName(log.select(place), allowMissingColumns=True)
+        .groupBy(place)
+        .agg(*exprs("first(new, true) AS row", "count(new) <> 1 OR count(*) <> 2 AS misfit"))
+        .where("row IS NOT NULL")
+        .select("row.*", "misfit")
+    )
 
 
 def stale_ratios(log: DataFrame, tolerance: float = 1e-6) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pileon.functions.sql import exprs
+from pileon.operators.id_ranges import ranges_of
 from pileon.session import materialize
 
 _LANES_PER_PARTITION = 4
@@ -18,7 +17,7 @@ _SAMPLE_BYTES_PER_PARTITION = 2**19
 _SIEVE_WORDS = 2**21
 _SIEVE_USEFUL_KEYS = 64 * _SIEVE_WORDS
 _MAX_ID_RANGES = 32
-_ID_CELL_BITS = 12
+_MAX_BROADCAST_IDS = 2**21
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -88,24 +87,39 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, rejects: b
     return rows.join(F.broadcast(bitmap), is_set, "left_anti" if rejects else "left_semi")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: list[str], n_unwanted: float) -> DataFrame:
+    """The `rows`, unique by `key`, less the few whose keys are in `unwanted`. The others are not shuffled.
+
+    Up to `_MAX_BROADCAST_IDS` plain ids take no more room than a sieve, and spare its second scan of the rows.
+    """
+    keys = unwanted.selectExpr(*key)
+    are_few_ids = [kind for _, kind in keys.dtypes] == ["bigint"] and n_unwanted <= _MAX_BROADCAST_IDS
+    if are_few_ids or fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    cleared = sieve(rows, keys, key).join(keys, key, "left_anti")
+    return cleared.unionByName(sieve(rows, keys, key, rejects=True))
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame, column: str, n_wanted: int) -> DataFrame:
+    """Narrow `rows`, without shuffling them, to those whose id may be one of the `n_wanted`. None of those is lost.
+
+    Few ids are broadcast as they are, and more as a `sieve`. Too many for that narrow nothing.
+    """
+    if n_wanted <= _MAX_BROADCAST_IDS:
+        ids = F.broadcast(wanted.selectExpr(f"{column} AS _wanted"))
+        return rows.join(ids, F.expr(f"{column} = _wanted"), "left_semi")
+    return sieve(rows, wanted, [column]) if n_wanted < _SIEVE_USEFUL_KEYS else rows
+
+
 def id_filter(wanted: DataFrame, column: str = "status_id") -> Callable[[DataFrame], DataFrame]:
     """A function that narrows a table to the rows whose id may be in `wanted`. No wanted row is ever lost.
 
     The ids are covered by a few ranges, which reach the Parquet reader, so files and row groups that hold only other
-    ids are not read at all. A `sieve` thins out the rest, unless there are too many ids for it to help.
+    ids are not read at all. `maybe_among` thins out the rest.
     """
-    # Ids with the same leading bits form a cell, which bounds their number. The widest gaps between cells stay open.
-    dropped_bits = f"greatest(length(bin({column})) - {_ID_CELL_BITS}, 0)"
-    by_cell = wanted.where(f"{column} IS NOT NULL").groupBy(*exprs(dropped_bits, f"{column} >> {dropped_bits}"))
-    cells = sorted(cell[2:] for cell in by_cell.agg(*exprs(f"min({column})", f"max({column})", "count(*)")).collect())
-    if not cells:
-        return lambda rows: rows.where("false")
-    gaps = sorted(((left[1], right[0]) for left, right in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
-    bounds = sorted([cells[0][0], *(bound for gap in gaps[: _MAX_ID_RANGES - 1] for bound in gap), cells[-1][1]])
-    covered = " OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in zip(bounds[::2], bounds[1::2]))
-    if sum(n for _, _, n in cells) >= _SIEVE_USEFUL_KEYS:
-        return lambda rows: rows.where(covered)
-    return lambda rows: sieve(rows.where(covered), wanted, [column])
+    ranges, n_wanted = ranges_of(wanted, column)
+    covered = ranges.widened(_MAX_ID_RANGES).holds(column)
+    return lambda rows: maybe_among(rows.where(covered), wanted, column, n_wanted)
 
 
 def join_lookup(

@@ -1,4 +1,4 @@
-"""The score log: how its rows are made, how they are read, and its one-row-per-account views."""
+"""The score log: how its rows are made, how they are read, and each account's extreme ones."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pileon.functions.engagement import HAS_MESSAGE, RATIO, is_mature
 from pileon.functions.sql import exprs
-from pileon.operators.picking import HIGHEST_RATIO, LOWEST_RATIO, NEWEST, OLDEST, best_row, latest_version
+from pileon.operators.picking import HIGHEST_RATIO, LOWEST_RATIO, best_row, latest_version
 from pileon.schemas import LOG_COLUMNS, POST_COLUMNS
 
 _AS_READ = {
@@ -60,28 +60,10 @@ def last_scorings(log: DataFrame) -> DataFrame:
     return latest_version(log, "status_id", "log_seq")
 
 
-def _per_account(log: DataFrame, ranking: str) -> DataFrame:
-    return best_row(as_read(log.selectExpr(*LOG_COLUMNS)), ["screen_name"], ranking)
-
-
-def last_scrape(log: DataFrame) -> DataFrame:
-    """Each account's newest scored post: the mark from which the next daily load starts."""
-    return _per_account(log, NEWEST)
-
-
-def first_scrape(log: DataFrame) -> DataFrame:
-    """Each account's oldest scored post: the mark from which a backfill starts."""
-    return _per_account(log, OLDEST)
-
-
-def last_post(log: DataFrame) -> DataFrame:
-    """Each account's newest post that the bot wrote a message about."""
-    return _per_account(log.where(HAS_MESSAGE), NEWEST)
-
-
 def top_ratio(log: DataFrame, run_time: datetime, hours: float) -> DataFrame:
     """Each account's highest-ratio post among those at least `hours` old."""
-    return _per_account(log.where(is_mature(run_time, hours)), HIGHEST_RATIO)
+    settled = log.where(is_mature(run_time, hours)).select(LOG_COLUMNS)
+    return best_row(as_read(settled), ["screen_name"], HIGHEST_RATIO)
 
 
 def ratio_extremes(log: DataFrame) -> DataFrame:

@@ -39,9 +39,8 @@ def failed_accounts(updates: DataFrame) -> DataFrame:
     return updates.where(SENDING_FAILED).select("screen_name").distinct()
 
 
-def without_failed_accounts(updates: DataFrame) -> DataFrame:
-    """The updates, less all those of an account for which any sending failed."""
-    return join_lookup(updates, failed_accounts(updates), "screen_name", "left_anti", spread_by="update_seq")
+def without_accounts(updates: DataFrame, accounts: DataFrame) -> DataFrame:
+    return join_lookup(updates, accounts, "screen_name", "left_anti", spread_by="update_seq")
 
 
 def _with_latest_values(log: DataFrame, updates: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pileon.config import FAILED_COUNT
-from pileon.functions import markup
+from pileon.functions import markup, tags
 from pileon.functions.sql import exprs, literal
 from pileon.functions.text import post_url
 from pileon.functions.times import utc_date
@@ -31,16 +30,14 @@ def read_counters(pages: DataFrame) -> DataFrame:
     This works row by row where the pages are scanned, so no page is ever shuffled, and it suits streams too.
     """
     others = [name for name in pages.columns if name != "html"]
-    pattern, irregular = literal(markup.PLAIN_ELEMENT), f"element = '{markup.IRREGULAR}'"
-    element = f"regexp_extract(concat({_COUNTER_ID}, ' ', html), {pattern}, {markup.PLAIN_ELEMENT_GROUP})"
-    plain = f"if(element = '' OR {irregular}, NULL, regexp_replace(element, {literal(markup.NOT_A_DIGIT)}, ''))"
-    read_slowly = F.arrow_udf(markup.element_digits, StringType())
-    # The one-element explodes stop the optimizer from searching a page twice, and from buffering all pages for Python.
+    subject = f"concat({_COUNTER_ID}, ' ', html)"
+    element = f"regexp_extract({subject}, {literal(markup.PLAIN_ELEMENT)}, {markup.PLAIN_ELEMENT_GROUP})"
+    digits = f"""CASE WHEN element = '{markup.IRREGULAR}' THEN {tags.element_digits("html", _COUNTER_ID)}
+                      WHEN element <> '' THEN regexp_replace(element, {literal(markup.NOT_A_DIGIT)}, '') END"""
+    # The one-element explodes stop the optimizer from searching a page twice.
     return (
         pages.selectExpr("*", f"explode(array({element})) AS element")
-        .selectExpr(*others, "element", f"explode(array(if({irregular}, make_valid_utf8(html), NULL))) AS html")
-        .withColumn("digits", read_slowly(*exprs("html", f"if({irregular}, {_COUNTER_ID}, NULL)")))
-        .selectExpr(*others, "element", f"coalesce({plain}, digits) AS digits")
+        .selectExpr(*others, "element", f"explode(array({digits})) AS digits")
         .selectExpr("*", "try_cast(digits AS int) AS reply_count")
         .selectExpr(*others, "reply_count", f"{_OUTCOME} AS outcome")
     )
@@ -51,6 +48,15 @@ def latest_counters(pages: DataFrame) -> DataFrame:
     return latest_version(read_counters(pages.selectExpr("status_id", "fetched_at", "screen_name", "html")))
 
 
+def with_reply_counts(posts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Give distinct posts the `reply_count` of their latest reading; null if it failed, or if they have none."""
+    both = posts.selectExpr("status_id", "struct(*) AS post").unionByName(
+        readings.select("status_id", "fetched_at", "reply_count"), allowMissingColumns=True
+    )
+    merged = both.groupBy("status_id").agg(*exprs("first(post, true) AS post", "max_by(reply_count, fetched_at) AS n"))
+    return merged.where("post IS NOT NULL").selectExpr("post.*", "n AS reply_count")
+
+
 def counters_per_fetch(pages: DataFrame) -> DataFrame:
     """The reading of every fetch, with `FAILED_COUNT` in place of a missing count."""
     readings = read_counters(pages.selectExpr("status_id", "fetched_at", "html"))

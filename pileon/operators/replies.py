@@ -12,8 +12,7 @@ from pileon.functions.numbers import divide
 from pileon.functions.sql import assign, exprs
 from pileon.functions.text import fold_case, name_words
 from pileon.functions.times import MICROS_PER_HOUR, micros_between
-from pileon.operators.accounts import tracked_names
-from pileon.operators.joins import join_lookup, key_sample, sieve, small_or_written
+from pileon.operators.joins import fits_broadcast, join_lookup, key_sample, sieve, small_or_written
 from pileon.operators.pages import latest_counters
 from pileon.operators.picking import latest_version
 from pileon.operators.timeline import newest_posts
@@ -55,17 +54,21 @@ def mentions(accounts: DataFrame, timeline: DataFrame, search: DataFrame) -> Dat
     Posts are cut into words and joined to the names on equality, so no post is compared with every account. That
     happens where they are scanned, and hits in outdated fetches are dropped afterwards, so no text is shuffled.
     """
-    since = timeline.groupBy("screen_name").agg(F.expr("min(status_id) AS since_id"))
+    pulled_or_listed = timeline.select("screen_name", "status_id").unionByName(
+        accounts.where("toscrape = 1").selectExpr("screen_name", "true AS tracked"), allowMissingColumns=True
+    )
+    since = pulled_or_listed.groupBy("screen_name").agg(*exprs("min(status_id) AS since_id", "any(tracked) AS tracked"))
     # Were the name nullable, the join would have it folded for every timeline row just to test it for null.
-    wanted = since.join(tracked_names(accounts), "screen_name").selectExpr(
+    wanted = since.where("tracked").selectExpr(
         "screen_name AS account", f"coalesce({fold_case('screen_name')}, '') AS name", "since_id"
     )
     wanted = small_or_written(wanted)
-    named = sieve(_names_in(search), wanted, ["name"]).distinct()
+    named = _names_in(search) if fits_broadcast(wanted) else sieve(_names_in(search), wanted, ["name"]).distinct()
     last_fetches = search.groupBy("status_id").agg(F.expr("max(fetched_at) AS fetched_at"))
     return (
         join_lookup(named, wanted, "name", spread_by="status_id", sample=_names_in(key_sample(search)))
         .where("status_id > since_id")
+        .distinct()
         .join(last_fetches, ["status_id", "fetched_at"], "left_semi")
         .selectExpr("account", "status_id", "created_at", "by_reply", "by_text")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pileon.functions.engagement import IS_ORIGINAL, is_mature
-from pileon.operators.joins import fits_broadcast, join_lookup, key_sample
+from pileon.operators.joins import fits_broadcast, join_lookup, key_sample, sieve
 from pileon.operators.ordering import with_neighbours
 from pileon.operators.picking import latest_version, top_rows
 
@@ -41,34 +41,41 @@ def earliest_posts(posts: DataFrame, n: int) -> DataFrame:
     return top_rows(posts, ["screen_name"], ["created_at", "status_id"], n, "post_no")
 
 
-def _is_beyond(direction: Direction) -> str:
-    return "status_id > mark" if direction is Direction.SINCE else "status_id <= mark"
+def marks_in(view: DataFrame) -> DataFrame:
+    """Each account's `mark`: the id of its row in a view of the log."""
+    return view.selectExpr("screen_name", "status_id AS mark")
 
 
-def ids_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction) -> DataFrame:
-    """The ids of all posts that a run from `marks` might take, found from two columns of the timeline.
+def _in_reach(posts: DataFrame, marks: DataFrame, direction: Direction, how: str, sample: DataFrame) -> DataFrame:
+    beyond = "status_id > mark" if direction is Direction.SINCE else "status_id <= mark"
+    marked = join_lookup(posts, marks, "screen_name", how, spread_by="status_id", sample=sample)
+    return marked.where(f"mark IS NULL OR {beyond}")
 
-    A run needs a small part of the stored pulls and pages. An `id_filter` of these ids keeps the others from being
-    shuffled or read.
-    """
+
+def ids_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction, *, unmarked: bool) -> DataFrame:
+    """The ids of the pulls beyond `marks`, and if wanted those of `unmarked` accounts, from two columns alone."""
     pulls = timeline.selectExpr("screen_name", "status_id")
     if not fits_broadcast(marks):
         pulls = pulls.distinct()
-    marked = join_lookup(pulls, marks, "screen_name", spread_by="status_id", sample=key_sample(timeline))
-    return marked.where(f"mark IS NULL OR {_is_beyond(direction)}").select("status_id")
+    return _in_reach(pulls, marks, direction, "left" if unmarked else "inner", key_sample(timeline)).select("status_id")
 
 
-def posts_beyond_marks(timeline: DataFrame, marks: DataFrame, direction: Direction, first_load: int) -> DataFrame:
-    """What a run loads for the accounts in `marks`, which has `screen_name` and `mark`.
+def posts_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction) -> DataFrame:
+    """Each post as last fetched, with its account's `mark`, if it lies beyond that mark or there is none.
 
-    That is everything above the mark, or for a backfill everything up to and including it. An account with a null
-    mark starts from its `first_load` newest posts.
+    Beyond is above the mark, or for a backfill up to and including it. Of a large timeline, no other pull is shuffled.
     """
-    # Spark would infer this filter for one branch only, and the two could then not share their scan and shuffle.
-    latest = latest_version(timeline.where("status_id IS NOT NULL"))
-    posts = join_lookup(latest, marks, "screen_name", spread_by="status_id", sample=key_sample(timeline))
+    pulls = timeline
+    if not fits_broadcast(timeline):
+        pulls = sieve(timeline, ids_in_reach(timeline, marks, direction, unmarked=True), ["status_id"])
+    return _in_reach(latest_version(pulls), marks, direction, "left", key_sample(timeline))
+
+
+def posts_to_load(in_reach: DataFrame, names: DataFrame, first_load: int) -> DataFrame:
+    """What a run takes of the `posts_in_reach` of `names`: all beyond a mark, or without one the `first_load` newest."""
+    posts = join_lookup(in_reach, names, "screen_name", "left_semi", spread_by="status_id")
     unmarked = newest_posts(posts.where("mark IS NULL"), first_load).drop("place")
-    return posts.where(_is_beyond(direction)).unionByName(unmarked).drop("mark")
+    return posts.where("mark IS NOT NULL").unionByName(unmarked).drop("mark")
 
 
 def logged_ids(log: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pileon.operators.joins import id_filter, join_lookup, small_or_written
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import read_counters
 from pileon.operators.timeline import Direction, ids_in_reach
-from pileon.plans.stored_log import LAST_SCRAPE, LOG, last_log_seq, read_log, update_views, view_or_build
+from pileon.plans.stored_log import LAST_SCRAPE, LOG, add_to_views, last_log_seq, read_log, view_or_build
 from pileon.schemas import POST_COLUMNS
 from pileon.session import in_parallel, materialize
 from pileon.sources.store import Store
@@ -88,13 +88,14 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     runs = sorted({run for run in run_times if not store.finished("catch-up", file_stamp(run))})
     if not runs:
         return store.read(CAUGHT_UP)
-    highest = materialize(log.groupBy("screen_name").agg(*exprs("max(status_id) AS mark", "max(log_seq) AS log_seq")))
-    in_reach = id_filter(small_or_written(ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE)))
+    highest = materialize(log.groupBy("screen_name").agg(F.max("status_id").alias("mark")))
+    ids = ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE, unmarked=False)
+    in_reach = id_filter(small_or_written(ids))
     timeline, pages = in_reach(tables["timeline_posts"]), in_reach(tables["post_pages"])
     scoreable, after_seq = in_parallel(
         store.spark,
         lambda: materialize(_scoreable_posts(timeline, pages, runs, settings.maturity_hours)),
-        lambda: last_log_seq(highest),
+        lambda: last_log_seq(store),
     )
     marks = _marks_by_run(highest, scoreable, len(runs))
 
@@ -106,11 +107,11 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     rows = new_log_rows(due, of_run(stamps), after_seq, ["run_no"]).selectExpr("*", f"{of_run(runs)} AS run_at")
     folder, schema = store.stage(LOG, rows, "run_no"), rows.drop("run_no").schema
     for run_no, run in enumerate(runs):
-        with store.step("catch-up", file_stamp(run)):
+        with store.run("catch-up", file_stamp(run)):
             added = store.partition(folder, "run_no", run_no)
-            store.attach(LOG, added, schema, append=True)
+            store.attach(LOG, added, store.read(LOG).schema, append=True)
             store.attach(CAUGHT_UP, added, schema, append=True)
             if added:
-                update_views(store, store.spark.read.schema(schema).parquet(*added), only_added=True)
+                add_to_views(store, store.spark.read.schema(schema).parquet(*added))
     view_or_build(store, LAST_SCRAPE)
     return store.read(CAUGHT_UP)

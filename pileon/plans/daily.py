@@ -74,7 +74,7 @@ def redo_day(spark: SparkSession, settings: Settings, backup: str) -> DataFrame:
     settings.require_paths()
     store, job, stamp = Store(spark, settings.store_dir), f"restore-{backup}", file_stamp(settings.run_time)
     if not store.finished(job, stamp):
-        with store.step(job, stamp):
+        with store.run(job, stamp):
             restore_log(store, backup)
     summary = run_day(spark, settings)
     store.refresh()

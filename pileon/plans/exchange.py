@@ -32,7 +32,7 @@ def _split(files: DataFrame) -> DataFrame:
 def import_logs(files: DataFrame, store: Store) -> DataFrame:
     """The typed records of CSV logs. Skipped files and misshapen records are reported, and stop nothing."""
     split = _split(files)
-    with store.step():
+    with store.run():
         report(store, IMPORT_PROBLEMS, log_csv.import_problems(split), "file(s) skipped or with misshapen records")
     return log_csv.typed_records(split)
 
@@ -42,7 +42,7 @@ def migrate_logs(files: DataFrame, store: Store) -> DataFrame:
 
     A record whose ids are no longer whole numbers cannot be tied to a post. It is reported and left out.
     """
-    with store.step():
+    with store.run():
         create_log(store)
         records = import_logs(files, store)
         has_ids = "try_cast(user_id AS bigint) IS NOT NULL AND try_cast(status_id AS bigint) IS NOT NULL"
@@ -59,7 +59,7 @@ def migrate_logs(files: DataFrame, store: Store) -> DataFrame:
 def recover_records(files: DataFrame, store: Store) -> DataFrame:
     """Store the records that live CSV logs have lost and their backups still hold. No file is changed."""
     split = _split(files)
-    with store.step():
+    with store.run():
         recovered = store.replace(RECOVERED_RECORDS, lost_records(split))
         report(store, RECOVERY_REPORT, recovery_summary(recovered, split), "log(s) had lost records")
     return recovered
@@ -72,14 +72,12 @@ def export_log(log: DataFrame, store: Store, settings: Settings, mode: str = "ov
     """
     if mode not in ("overwrite", "append"):
         raise SettingsError(f"the mode must be overwrite or append, not {mode!r}")
-    with store.step():
+    with store.run():
         if settings.backup:
-            store.back_up(EXPORT, f"{store.version}-{file_stamp(settings.run_time)}", settings.keep_daily_backups)
+            store.back_up(EXPORT, f"{store.last_run}-{file_stamp(settings.run_time)}", settings.keep_daily_backups)
         folder = store.new_folder(EXPORT)
         log_csv.write_log_csv(log, folder)
-        store.attach(
-            EXPORT, [folder], log_csv.EXCHANGE_SCHEMA, append=mode == "append", read_options=log_csv.EXPORT_READ_OPTIONS
-        )
+        store.attach(EXPORT, [folder], log_csv.EXCHANGE_SCHEMA, append=mode == "append", **log_csv.EXPORT_READ_OPTIONS)
     return store.folders(EXPORT)
 
 
@@ -87,7 +85,7 @@ def prune_log_files(store: Store, keep: int) -> DataFrame:
     """Leave only the `keep` newest backups of each log among the stored files. Returns all backups, ranked."""
     files = store.read(LOG_FILES)
     ranks = rank_backups(files)
-    with store.step():
+    with store.run():
         store.replace(LOG_FILES, retained_files(files, ranks, keep))
     return ranks
 

@@ -20,12 +20,12 @@ def current_lookup(tables: Tables, store: Store, name: str) -> DataFrame:
 
 def replace_lookup(tables: Tables, store: Store, settings: Settings, name: str, rows: DataFrame) -> DataFrame:
     """Back up the old table if there is one, write the new one, and say so if it is shorter."""
-    with store.step():
-        if not store.has(name) and tables.get(name) is not None:
-            take_over(store, tables, name)
+    if not store.has(name) and tables.get(name) is not None:
+        take_over(store, tables, name)
+    with store.run():
         old = store.read(name) if store.has(name) else None
         if settings.backup:
-            store.back_up(name, f"{store.version}-{file_stamp(settings.run_time)}", settings.keep_repair_backups)
+            store.back_up(name, f"{store.last_run}-{file_stamp(settings.run_time)}", settings.keep_repair_backups)
         new = store.replace(name, rows)
         if old is not None:
             check_row_counts(RowCountCheck(f"{name} did not shrink", old, "<=", new, "message"))

@@ -10,17 +10,17 @@ from pileon.config import NOT_SENT, Settings
 from pileon.functions.engagement import HAS_MESSAGE, IS_OPEN
 from pileon.functions.sql import literal
 from pileon.functions.times import file_stamp
-from pileon.operators.actions import action_steps, own_activity, prepare_sending, retweets_to_delete
+from pileon.operators.actions import action_steps, delivery_states, own_activity, prepare_sending, retweets_to_delete
 from pileon.operators.checks import BREAKS_A_RULE, check_at_most_one_row, rule_violations
 from pileon.operators.gates import choose_posts
 from pileon.operators.history import with_messages
 from pileon.operators.joins import id_filter
-from pileon.operators.log import as_read, last_post
+from pileon.operators.log import as_read
 from pileon.operators.outcomes import record_choices
 from pileon.plans.lookups import current_lookup
 from pileon.plans.reports import report
 from pileon.plans.selection import select_accounts
-from pileon.plans.stored_log import LAST_POST, back_up_log, change_log_rows, check_view, read_log
+from pileon.plans.stored_log import LAST_POST, back_up_log, build_view, change_log_rows, read_log
 from pileon.session import cached, in_parallel, scratch_scope
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
@@ -37,6 +37,11 @@ ACTIONS = "actions"
 UNRECORDED_ACTIONS = "unrecorded_actions"
 """Planned actions about posts that the log no longer shows as posted, as after a restore."""
 
+RESENDS = "resend_actions"
+"""The recorded actions that never went out, each planned again once, for a sender to carry out."""
+
+DELIVERY_STATES = "delivery_states"
+DELIVERY_PROBLEMS = "delivery_problems"
 DELETIONS = "delete_actions"
 VIOLATIONS = "rule_violations"
 
@@ -61,8 +66,8 @@ def post_about_accounts(
     def check_log() -> None:
         breaches = rule_violations(live)
         report(store, VIOLATIONS, breaches, "breach(es) of the log's rules", stop=settings.stop_on_violations)
-        if store.has(LAST_POST):
-            check_view(store.read(LAST_POST), live, LAST_POST)
+        if store.has(LAST_POST) and not settings.send:
+            check_at_most_one_row(store.read(LAST_POST), f"an account in {LAST_POST}", per=["screen_name"])
 
     def draft() -> DataFrame:
         chosen = choose_posts(log if settings.enforce_cooldown else live, accounts, profiles, settings)
@@ -71,7 +76,7 @@ def post_about_accounts(
             return report(store, messages_table, drafted, "message(s) drafted")
         return report(store, DRAFTS, drafted, "message(s) would have been sent")
 
-    with store.step(job if settings.send else None, stamp), scratch_scope(store.spark), cached(live):
+    with store.run(job if settings.send else None, stamp), scratch_scope(store.spark), cached(live):
         if settings.send:
             back_up_log(store, settings, job, settings.keep_daily_backups)
         _, messages = in_parallel(store.spark, check_log, draft)
@@ -81,18 +86,15 @@ def post_about_accounts(
 
 
 def _record(store: Store, live: DataFrame, messages: DataFrame, settings: Settings) -> None:
-    """Write the outcomes and queue the actions."""
+    """Write the outcomes and queue the actions. Rewriting the view checks that it had one message per account."""
     sent = messages.where(f"status_id_post <> '{NOT_SENT}'")
-    if store.has(LAST_POST):
-        told_before = store.read(LAST_POST).select("screen_name")
-        check_at_most_one_row(sent.join(told_before, "screen_name"), "a post's previous message", per=["log_seq"])
 
     def write_outcomes() -> None:
-        closed = record_choices(live, sent, settings)
-        change_log_rows(store, closed, live)
+        closed = change_log_rows(store, record_choices(live, sent, settings), live.where(IS_OPEN))
         if not store.has(LAST_POST):
             told, newly_told = live.where(HAS_MESSAGE), closed.where(HAS_MESSAGE)
-            store.replace(LAST_POST, last_post(told.join(newly_told, "log_seq", "left_anti").unionByName(newly_told)))
+            told = told.join(newly_told, "log_seq", "left_anti").unionByName(newly_told)
+            store.replace(LAST_POST, build_view(LAST_POST, told))
 
     in_parallel(store.spark, write_outcomes, lambda: queue_actions(store, action_steps(messages, settings), settings))
 
@@ -102,7 +104,7 @@ def queue_actions(store: Store, steps: DataFrame, settings: Settings) -> None:
     if store.has(ACTIONS):
         planned = id_filter(steps)(store.read(ACTIONS))
         steps = steps.join(planned, ["status_id", "screen_name", "action"], "left_anti").select(steps.columns)
-    with store.step():
+    with store.run():
         store.append(ACTIONS, steps.selectExpr("*", f"{literal(settings.run_time)} AS planned_at"))
 
 
@@ -110,13 +112,33 @@ def report_unrecorded_actions(store: Store) -> DataFrame:
     """Store the `UNRECORDED_ACTIONS`. They stay planned, since a sender may have carried them out."""
     actions = store.read(ACTIONS).where("action <> 'none'")
     posted = read_log(store).where("posted = 1").select("status_id", "screen_name").distinct()
-    with store.step():
+    with store.run():
         unrecorded = actions.join(posted, posted.columns, "left_anti")
         return report(store, UNRECORDED_ACTIONS, unrecorded, "planned action(s) are not recorded in the log")
 
 
+def resend_missing(tables: Tables, store: Store, settings: Settings) -> DataFrame:
+    """Hold the log against the bot's own activity, plan the `RESENDS`, and return the state of every recorded action.
+
+    Messages that went out more than once, or cannot be sent again, are reported. The log stays as it is.
+    """
+    states = delivery_states(read_log(store), tables["own_posts"], tables["own_favorites"], settings.max_message_length)
+    with store.run():
+        states = store.replace(DELIVERY_STATES, states)
+        missing = states.where("state = 'resend'").select("status_id", "action", "log_seq", "screen_name", "message")
+        if store.has(RESENDS):
+            missing = missing.join(store.read(RESENDS), ["status_id", "action"], "left_anti")
+        problems = states.where("state NOT IN ('sent', 'resend')").drop("message")
+        in_parallel(
+            store.spark,
+            lambda: store.append(RESENDS, missing.selectExpr("*", f"{literal(settings.run_time)} AS planned_at")),
+            lambda: report(store, DELIVERY_PROBLEMS, problems, "message(s) were repeated or cannot be sent again"),
+        )
+    return states
+
+
 def plan_retweet_cleanup(tables: Tables, store: Store) -> DataFrame:
     """Write a delete action for every retweet in the bot's own activity."""
     retweets = retweets_to_delete(own_activity(tables["own_posts"], tables["own_favorites"]))
-    with store.step():
+    with store.run():
         return store.replace(DELETIONS, retweets.selectExpr("'delete' AS action", "*"))

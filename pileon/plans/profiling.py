@@ -36,6 +36,6 @@ def profile_log(log: DataFrame, profiles: DataFrame, store: Store, settings: Set
     def write(name: str) -> None:
         store.replace(name, outputs[name]())
 
-    with store.step():
+    with store.run():
         in_parallel(store.spark, *(partial(write, name) for name in outputs))
     return store.read(RANKING)

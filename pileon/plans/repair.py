@@ -10,23 +10,23 @@ from pileon.functions.times import file_stamp
 from pileon.operators import announcements, dedup, outcomes
 from pileon.operators.columns import known_first
 from pileon.operators.inspection import number_by_account
-from pileon.operators.joins import id_filter, join_lookup
+from pileon.operators.joins import id_filter, join_lookup, without_keys
 from pileon.operators.log import as_read, top_ratio
 from pileon.operators.renames import under_current_names
-from pileon.operators.upserts import without_keys
 from pileon.plans.reports import report
 from pileon.plans.stored_log import (
     LAST_POST,
     VIEWS,
     back_up_log,
     change_log_rows,
+    n_changes,
     read_log,
     rewrite_log,
     save_log,
     view_or_build,
 )
 from pileon.schemas import LOG_COLUMNS
-from pileon.session import cached, in_parallel, materialize, scratch_scope
+from pileon.session import in_parallel, materialize, scratch_scope
 from pileon.sources.store import Store
 
 UNUSED_ANNOUNCEMENTS = "unused_announcements"
@@ -37,17 +37,17 @@ TOP_RATIO = "top_ratio"
 
 
 def _back_up(store: Store, settings: Settings, job: str) -> None:
-    """Repairs may be repeated with other arguments at the same run time, so the backup is also named by the step."""
-    back_up_log(store, settings, f"{job}-{store.version}", settings.keep_repair_backups)
+    """Repairs may be repeated with other arguments at the same run time, so the backup is also named by its run."""
+    back_up_log(store, settings, f"{job}-{store.last_run}", settings.keep_repair_backups)
 
 
 def resync_with_own_posts(own_posts: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Mark the posts that the bot's timeline shows it has announced, and return the repaired log as read."""
     log, stamp = read_log(store), file_stamp(settings.run_time)
     if not store.finished("resync", stamp):
-        quoted_rows = id_filter(announcements.quoted_ids(own_posts))(log)
-        with store.step("resync", stamp), scratch_scope(store.spark), cached(quoted_rows):
+        with store.run("resync", stamp), scratch_scope(store.spark):
             _back_up(store, settings, "resync")
+            quoted_rows = materialize(id_filter(announcements.quoted_ids(own_posts))(log))
             matches = materialize(announcements.match_announcements(log, quoted_rows, own_posts))
 
             def report_unused() -> None:
@@ -69,9 +69,14 @@ def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, match
     rows that an update applied to.
     """
     log = read_log(store)
-    with store.step(), cached(updates.distinct()) as updates, cached(id_filter(updates)(log)) as in_reach:
+
+    def usable_updates() -> DataFrame:
+        reverted = report(store, REVERTED_ACCOUNTS, outcomes.failed_accounts(updates), "account(s) reverted")
+        return materialize(outcomes.without_accounts(updates.distinct(), reverted))
+
+    with store.run(), scratch_scope(store.spark):
         _back_up(store, settings, "merge")
-        usable = outcomes.without_failed_accounts(updates)
+        usable, in_reach = in_parallel(store.spark, usable_updates, lambda: materialize(id_filter(updates)(log)))
 
         def record() -> DataFrame:
             merged = outcomes.apply_updates(in_reach, usable)
@@ -81,14 +86,11 @@ def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, match
             view_or_build(store, LAST_POST)
             return written
 
-        unmatched = outcomes.unmatched_updates(usable, in_reach)
-        changed, _, _ = in_parallel(
-            store.spark,
-            record,
-            lambda: report(store, REVERTED_ACCOUNTS, outcomes.failed_accounts(updates), "account(s) reverted"),
-            lambda: report(store, UNMATCHED_UPDATES, unmatched, "update(s) match no row"),
-        )
-    untouched = without_keys(log, changed, ["log_seq"], changed.count()).selectExpr("*", "0L AS n_updates")
+        def report_unmatched() -> None:
+            report(store, UNMATCHED_UPDATES, outcomes.unmatched_updates(usable, in_reach), "update(s) match no row")
+
+        changed, _ = in_parallel(store.spark, record, report_unmatched)
+    untouched = without_keys(log, changed, ["log_seq"], n_changes(store)).selectExpr("*", "0L AS n_updates")
     return changed if matched_only else changed.unionByName(untouched)
 
 
@@ -97,7 +99,7 @@ def merge_renamed(store: Store, settings: Settings) -> DataFrame:
     log = read_log(store)
     misnamed = materialize(under_current_names(log))
     conflicts = misnamed.where("outcome = 'conflict'").groupBy("user_id", "logged_name").count()
-    with store.step():
+    with store.run():
         _back_up(store, settings, "rename")
         change_log_rows(store, misnamed.where("outcome = 'renamed'"), id_filter(misnamed, "log_seq")(log), VIEWS)
         report(store, NAME_CONFLICTS, conflicts, "old name(s) kept because the new one is shared")
@@ -109,7 +111,7 @@ def merge_renamed(store: Store, settings: Settings) -> DataFrame:
 
 
 def _keep_only(rows: DataFrame, store: Store, settings: Settings) -> DataFrame:
-    with store.step():
+    with store.run():
         _back_up(store, settings, "dedup")
         return rewrite_log(store, rows)
 
@@ -133,7 +135,7 @@ def sort_by_account(store: Store, settings: Settings) -> DataFrame:
     A snapshot named after the run time is taken first. If it exists already, the job stops.
     """
     log = read_log(store)
-    with store.step():
+    with store.run():
         save_log(store, file_stamp(settings.run_time))
         renumbered = number_by_account(log, "new_seq").withColumnsRenamed({"log_seq": "old_seq", "new_seq": "log_seq"})
         return rewrite_log(store, known_first(renumbered, LOG_COLUMNS).sortWithinPartitions("log_seq"))
@@ -141,5 +143,5 @@ def sort_by_account(store: Store, settings: Settings) -> DataFrame:
 
 def refresh_top_ratio(store: Store, settings: Settings, hours: float = 24) -> DataFrame:
     """Replace the view of each account's highest ratio among posts at least `hours` old."""
-    with store.step():
+    with store.run():
         return store.replace(TOP_RATIO, top_ratio(read_log(store), settings.run_time, hours))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pileon.functions.sql import observed
 from pileon.operators.checks import stop_on_any
 from pileon.sources.store import Store
 
@@ -15,8 +15,8 @@ logger = logging.getLogger(__name__)
 
 def report(store: Store, name: str, rows: DataFrame, what: str, *, stop: bool = False) -> DataFrame:
     """Store `rows` under `name` and log how many there are. With `stop`, any row fails the job."""
-    size = Observation()
-    stored = store.replace(name, rows.observe(size, F.expr("count(*) AS n")))
+    rows, size = observed(rows, n="count(*)")
+    stored = store.replace(name, rows)
     finding = f"{size.get['n']} {what}"
     if stop:
         stop_on_any(stored, finding)

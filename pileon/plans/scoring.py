@@ -5,36 +5,39 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from pileon.config import Settings
+from pileon.errors import DataCheckError
 from pileon.functions.engagement import IS_ORIGINAL, is_mature
-from pileon.functions.sql import exprs, literal
+from pileon.functions.sql import exprs, literal, observed
 from pileon.functions.times import file_stamp, scrape_stamp
 from pileon.operators.accounts import tracked_names
-from pileon.operators.checks import RowCountCheck, check_row_counts
 from pileon.operators.columns import require_columns
+from pileon.operators.id_ranges import ranges_of
 from pileon.operators.inspection import distinct_values
-from pileon.operators.joins import id_filter, small_or_written
+from pileon.operators.joins import id_filter, maybe_among
 from pileon.operators.log import new_log_rows
-from pileon.operators.pages import latest_counters
+from pileon.operators.pages import read_counters, with_reply_counts
 from pileon.operators.picking import latest_version
-from pileon.operators.timeline import Direction, ids_in_reach, not_logged, posts_beyond_marks
+from pileon.operators.timeline import Direction, marks_in, not_logged, posts_in_reach, posts_to_load
+from pileon.plans.counters import arriving_pages, load_pages, readings_of
+from pileon.plans.pending import update_pending
 from pileon.plans.reports import report
 from pileon.plans.selection import select_accounts
 from pileon.plans.stored_log import (
     FIRST_SCRAPE,
     LAST_SCRAPE,
     LOG,
+    add_to_views,
     back_up_log,
-    check_view,
     last_log_seq,
     read_log,
-    update_views,
     view_or_build,
 )
-from pileon.schemas import POST_COLUMNS
-from pileon.session import in_parallel, materialize, scratch_scope
+from pileon.schemas import POST_COLUMNS, PULL_COLUMNS
+from pileon.session import in_parallel, materialize, materialize_counting, scratch_scope
+from pileon.sources.arrivals import Arrivals
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables, conform
 from pileon.sources.timeline_cache import replace_caches
@@ -51,7 +54,6 @@ NEW_NAMES = "new_names"
 IDLE_NAMES = "idle_names"
 """With `report_names`: the accounts that bring posts for the first time, and the logged ones that bring none."""
 
-_MARK = ["screen_name", "status_id AS mark"]
 _MARKS = {Direction.SINCE: LAST_SCRAPE, Direction.UNTIL: FIRST_SCRAPE}
 
 
@@ -68,78 +70,93 @@ def score_accounts(
     """
     direction = Direction(direction)
     accounts, job = select_accounts(tables, store, "scrape" if direction is Direction.SINCE else "backfill", names)
-    log, timeline, pages = read_log(store), tables["timeline_posts"], tables["post_pages"]
-    stamp = file_stamp(settings.run_time)
+    log, stamp = read_log(store), file_stamp(settings.run_time)
     if not store.finished(job, stamp):
-        with store.step(job, stamp), scratch_scope(store.spark):
+        with store.run(job, stamp), scratch_scope(store.spark):
             back_up_log(store, settings, job, settings.keep_daily_backups)
-            view = view_or_build(store, _MARKS[direction])
-            marks = tracked_names(accounts).join(view.selectExpr(*_MARK), "screen_name", "left")
-            attempts, after_seq, _ = in_parallel(
+            in_reach, pages, after_seq = in_parallel(
                 store.spark,
-                lambda: _attempt(*_load(timeline, pages, small_or_written(marks), log, settings, direction), settings),
-                lambda: last_log_seq(log),
-                lambda: check_view(view, log, _MARKS[direction]),
+                lambda: _posts_in_reach(tables, store, direction),
+                lambda: arriving_pages(tables, store),
+                lambda: last_log_seq(store),
             )
+            posts = posts_to_load(in_reach, tracked_names(accounts), settings.first_load_posts).where(IS_ORIGINAL)
+            if settings.skip_logged_posts:
+                posts = not_logged(posts, id_filter(in_reach)(log))
+            posts = materialize(_mature(posts, settings))
+            readings = _readings_for(posts, pages, store, settings)
             if settings.report_names:
-                _report_names(store, attempts, marks)
-            _append(store, settings, job, attempts, after_seq)
+                logged = store.read(_MARKS[direction]).join(tracked_names(accounts), "screen_name", "left_semi")
+                _report_names(store, posts, logged)
+            _append(store, settings, job, with_reply_counts(posts, readings), after_seq)
     return store.read(f"{NEWLY_SCORED}-{job}")
 
 
 def score_timeline(timeline: DataFrame, pages: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Score every mature post of a supplied timeline as it is, with no account list and no marks.
 
-    A load is known by the pulls in it. Repeating a finished one changes nothing, and any other timeline is scored.
+    A load is known by the pulls in it alone. Repeating a finished one changes nothing, at whatever run time, and any
+    other timeline is scored.
     """
     needed = [*POST_COLUMNS, "fetched_at"]
     require_columns(timeline.columns, needed, "the timeline")
+    read_log(store)
     pulls = timeline.selectExpr("sum(cast(xxhash64(status_id, fetched_at) AS decimal(28, 0)))").first()[0]
-    log, job, stamp = read_log(store), f"timeline-{int(pulls or 0) % 2**64:016x}", file_stamp(settings.run_time)
-    if not store.finished(job, stamp):
-        with store.step(job, stamp), scratch_scope(store.spark):
-            attempts = _attempt(latest_version(timeline.selectExpr(*needed)), pages, settings)
-            _append(store, settings, job, attempts, last_log_seq(log))
+    job = f"timeline-{int(pulls or 0) % 2**64:016x}"
+    if not store.finished(job, "the end"):
+        with store.run(job, "the end"), scratch_scope(store.spark):
+            posts = _mature(latest_version(timeline.selectExpr(*needed)), settings)
+            readings = read_counters(pages.select("status_id", "fetched_at", "html"))
+            _append(store, settings, job, with_reply_counts(posts, readings), last_log_seq(store))
             view_or_build(store, LAST_SCRAPE)
     return store.read(f"{NEWLY_SCORED}-{job}")
 
 
-def _load(
-    timeline: DataFrame, pages: DataFrame, marks: DataFrame, log: DataFrame, settings: Settings, direction: Direction
-) -> tuple[DataFrame, DataFrame]:
-    """The original posts beyond the marks, and the pages that may be theirs."""
-    in_reach = id_filter(small_or_written(ids_in_reach(timeline, marks, direction)))
-    posts = posts_beyond_marks(in_reach(timeline), marks, direction, settings.first_load_posts).where(IS_ORIGINAL)
-    return not_logged(posts, in_reach(log)) if settings.skip_logged_posts else posts, in_reach(pages)
+def _posts_in_reach(tables: Tables, store: Store, direction: Direction) -> DataFrame:
+    if direction is Direction.SINCE:
+        return update_pending(tables, store)
+    marks = marks_in(view_or_build(store, FIRST_SCRAPE))
+    return materialize(posts_in_reach(tables["timeline_posts"].selectExpr(*PULL_COLUMNS), marks, direction))
+
+
+def _mature(posts: DataFrame, settings: Settings) -> DataFrame:
+    return posts.where(is_mature(settings.run_time, settings.maturity_hours)).selectExpr(*POST_COLUMNS)
 
 
-def _attempt(posts: DataFrame, pages: DataFrame, settings: Settings) -> DataFrame:
-    """The mature posts with their `reply_count`, null where the page gave none."""
-    mature = posts.where(is_mature(settings.run_time, settings.maturity_hours)).selectExpr(*POST_COLUMNS)
-    return materialize(mature.join(latest_counters(pages).selectExpr("status_id", "reply_count"), "status_id", "left"))
+def _readings_for(posts: DataFrame, pages: Arrivals, store: Store, settings: Settings) -> DataFrame:
+    """The readings of the pages of `posts`. Only the ids of what is really to be scored decide which are read."""
+    wanted, n_posts = ranges_of(posts)
+    load_pages(pages, store, settings, wanted)
+    return maybe_among(readings_of(store, wanted), posts, "status_id", n_posts)
 
 
 def _append(store: Store, settings: Settings, job: str, attempts: DataFrame, after_seq: int) -> None:
-    counted = attempts.where("reply_count IS NOT NULL")
+    """Log those of the posts in `attempts` that have a `reply_count`, and report the others."""
+    attempts, expected = materialize_counting(attempts, n="reply_count IS NOT NULL")
     stamp = literal(scrape_stamp(settings.run_time, settings.stamp_resolution_minutes))
-    rows = conform(new_log_rows(counted, stamp, after_seq), LOG)
-    folder, _ = in_parallel(store.spark, lambda: store.stage(LOG, rows), lambda: _report_unscored(store, attempts))
-    store.attach(LOG, [folder], rows.schema, append=True)
-    store.attach(f"{NEWLY_SCORED}-{job}", [folder], rows.schema)
-    appended = store.read(f"{NEWLY_SCORED}-{job}")
-    in_parallel(
-        store.spark,
-        lambda: check_row_counts(RowCountCheck("appended rows", appended, "=", counted)),
-        lambda: update_views(store, appended, only_added=True),
-    )
+
+    def write_log() -> None:
+        rows = conform(new_log_rows(attempts.where("reply_count IS NOT NULL"), stamp, after_seq), LOG)
+        rows, written = observed(rows, n="count(*)")
+        appended = store.append(LOG, rows)
+        if written.get != expected:
+            raise DataCheckError(f"{written.get['n']} rows were appended for {expected['n']} counted posts")
+        store.attach(f"{NEWLY_SCORED}-{job}", store.folders(LOG)[-1:], rows.schema)
+        add_to_views(store, appended)
+
+    in_parallel(store.spark, write_log, lambda: _report_unscored(store, attempts))
     if settings.cache_timelines:
         replace_caches(store, attempts, settings.run_time, settings.cache_buckets)
 
 
-def _report_names(store: Store, loaded: DataFrame, marks: DataFrame) -> None:
-    bringing, logged = loaded.select("screen_name").distinct(), marks.where("mark IS NOT NULL").select("screen_name")
-    report(store, NEW_NAMES, distinct_values(bringing.subtract(logged), "screen_name"), "account(s) are new")
-    report(store, IDLE_NAMES, distinct_values(logged.subtract(bringing), "screen_name"), "account(s) have nothing new")
+def _report_names(store: Store, loaded: DataFrame, logged: DataFrame) -> None:
+    bringing, logged = loaded.select("screen_name").distinct(), logged.select("screen_name")
+    new, idle = (distinct_values(names, "screen_name") for names in (bringing.subtract(logged), logged.subtract(bringing)))
+    in_parallel(
+        store.spark,
+        lambda: report(store, NEW_NAMES, new, "account(s) are new"),
+        lambda: report(store, IDLE_NAMES, idle, "account(s) have nothing new"),
+    )
 
 
 def _report_unscored(store: Store, attempts: DataFrame) -> None:
@@ -154,7 +171,7 @@ def _report_unscored(store: Store, attempts: DataFrame) -> None:
         )
         .where("n_unscored > 0")
     )
-    totals, sums = Observation(), exprs("sum(n_unscored) AS posts", "count(*) AS accounts")
-    store.replace(UNSCORED_REPORT, unscored.observe(totals, *sums))
+    unscored, totals = observed(unscored, posts="sum(n_unscored)", accounts="count(*)")
+    store.replace(UNSCORED_REPORT, unscored)
     if totals.get["accounts"]:
         logger.info("%(posts)d post(s) of %(accounts)d account(s) had no reply count.", totals.get)

@@ -1,6 +1,7 @@
 """The log in a store, and the views that are kept beside it.
 
-A job that changes the log either updates a view in the same step or forgets it, so a stored view is never stale.
+Scored rows are appended to one table, and later versions of them to another. A job that changes the log either updates
+a view in the same run or forgets it, so a stored view is never stale.
 """
 
 from __future__ import annotations
@@ -10,43 +11,49 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pileon.config import Settings
 from pileon.errors import DataCheckError, MissingTableError, StoreConflictError
+from pileon.functions.engagement import HAS_MESSAGE
+from pileon.functions.sql import observed
 from pileon.functions.times import file_stamp
-from pileon.operators import log as log_operators
-from pileon.operators.checks import check_same_order
+from pileon.operators.checks import with_misfits
 from pileon.operators.columns import require_columns
-from pileon.plans.views import update_view
+from pileon.operators.joins import without_keys
+from pileon.operators.log import value_as_read
+from pileon.operators.picking import NEWEST, OLDEST
+from pileon.plans.views import View
 from pileon.schemas import LOG_COLUMNS, SCORE_LOG
 from pileon.session import in_parallel
-from pileon.sources.store import Store
+from pileon.sources.store import RUN, Store
 from pileon.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 LOG = "score_log"
+LOG_CHANGES = "score_log_changes"
 LAST_SCRAPE = "last_scrape"
 FIRST_SCRAPE = "first_scrape"
 LAST_POST = "last_post"
 
 VIEWS = {
-    LAST_SCRAPE: log_operators.last_scrape,
-    FIRST_SCRAPE: log_operators.first_scrape,
-    LAST_POST: log_operators.last_post,
+    LAST_SCRAPE: View(LAST_SCRAPE, "log_seq", NEWEST),
+    FIRST_SCRAPE: View(FIRST_SCRAPE, "log_seq", OLDEST),
+    LAST_POST: View(LAST_POST, "log_seq", NEWEST, HAS_MESSAGE),
 }
+"""Per account: the marks from which a daily load and a backfill start, and the newest post that got a message."""
 
-# How the names start of the jobs that write the log, and of the tables that tell what they wrote.
-_WRITERS = ("scrape", "backfill", "timeline-", "catch-up", "post", "resync")
-_THEIR_RESULTS = ("newly_scored", "caught_up", "messages")
+# The jobs that write the log, and the tables that follow from what they wrote.
+_WRITERS = ("scrape*", "backfill*", "timeline-*", "catch-up", "post", "post-*", "resync")
+_THEIR_RESULTS = ("newly_scored-*", "pending_*", "caught_up", "messages*")
 
 
 def create_log(store: Store) -> None:
     """Start an empty log. No job does this by itself, so that a wrong path cannot pass for a first run."""
     if store.has(LOG):
         raise StoreConflictError(f"the store at {store.root} has a log already")
-    with store.step():
-        store.attach(LOG, [], SCORE_LOG)
+    store.create_if_missing(LOG, SCORE_LOG)
 
 
 def take_over(store: Store, tables: Tables, name: str = LOG) -> None:
@@ -54,80 +61,100 @@ def take_over(store: Store, tables: Tables, name: str = LOG) -> None:
     if store.has(name):
         raise StoreConflictError(f"the store at {store.root} has a table {name} already")
     rows = tables[name]
-    with store.step():
+    with store.run():
         if tables.is_as_declared(name):
             store.attach(name, [tables.full_path(name)], rows.schema)
         else:
             store.replace(name, rows)
 
 
+def n_changes(store: Store) -> int:
+    """How many rows `LOG_CHANGES` has, as counted while they were written."""
+    return next(store.notes(LOG_CHANGES)) if store.has(LOG_CHANGES) else 0
+
+
 def read_log(store: Store) -> DataFrame:
-    """The stored log. A missing log or column stops the job."""
+    """The latest version of every log row. A missing log or column stops the job."""
     if not store.has(LOG):
         raise MissingTableError(f"the store at {store.root} has no log; for a first run, create one explicitly")
     log = store.read(LOG)
     require_columns(log.columns, LOG_COLUMNS, "the log")
-    return log
+    if not store.has(LOG_CHANGES):
+        return log
+    latest = changes = store.read_versions(LOG_CHANGES)
+    if len(store.folders(LOG_CHANGES)) > 1:
+        # Only keys are aggregated, so that a filter on the log still reaches the scan of the changed rows.
+        last_runs = changes.groupBy("log_seq", "status_id").agg(F.max(RUN).alias(RUN))
+        latest = changes.join(last_runs, last_runs.columns, "left_semi")
+    unchanged = without_keys(log, changes, ["log_seq"], n_changes(store))
+    return unchanged.unionByName(latest.drop(RUN), allowMissingColumns=True)
 
 
-def last_log_seq(log: DataFrame) -> int:
-    return log.selectExpr("coalesce(max(log_seq), 0)").first()[0]
+def last_log_seq(store: Store) -> int:
+    """The log's highest number. Each run numbers its rows above all earlier ones, so the newest rows tell."""
+    for folder in reversed(store.folders(LOG)):
+        if last := store.spark.read.schema("log_seq long").parquet(folder).orderBy(F.desc("log_seq")).first():
+            return last.log_seq
+    return 0
 
 
 def save_log(store: Store, suffix: str, keep: int | None = None, *, held: bool = False) -> str:
     """Back the log up with its views and its jobs' progress. A `held` backup stays until it has been restored."""
-    with store.step():
-        return store.back_up(LOG, suffix, keep, held=held, along=[*VIEWS, *_WRITERS, *_THEIR_RESULTS])
+    with store.run():
+        return store.back_up(LOG, suffix, keep, held=held, along=[LOG_CHANGES, *VIEWS, *_WRITERS, *_THEIR_RESULTS])
 
 
 def back_up_log(store: Store, settings: Settings, job: str, keep: int) -> None:
     """Back the log up under the name of the job and its run time, unless backups are switched off."""
     suffix = f"{job}-{file_stamp(settings.run_time)}"
-    is_redone = store.has(f"{LOG}-{suffix}")
+    is_redone = f"{LOG}-{suffix}" in store.backups(LOG)
     if settings.backup:
-        save_log(store, f"{suffix}-{store.version}" if is_redone else suffix, keep)
+        save_log(store, f"{suffix}-{store.last_run}" if is_redone else suffix, keep)
 
 
 def restore_log(store: Store, backup: str) -> None:
     """Go back to one of `store.backups(LOG)`, so that later runs can be done again. Planned actions stay."""
-    with store.step():
-        forget_views(store)
+    with store.run():
         store.restore(LOG, backup)
 
 
-def forget_views(store: Store) -> None:
-    """Drop the views after a change to the log. Each is built again when it is next needed."""
-    for name in VIEWS:
-        store.forget(name)
+def _as_in_views(log: DataFrame) -> DataFrame:
+    return log.selectExpr(*(f"{value_as_read(name)} AS {name}" for name in LOG_COLUMNS))
 
 
-def update_views(store: Store, changed: DataFrame, *, only_added: bool = False) -> None:
-    """Bring the stored views up to date with log rows that were just written."""
-    keys = None if only_added else changed.select("log_seq")
+def build_view(name: str, log: DataFrame) -> DataFrame:
+    """The rows of one of `VIEWS`, from any rows of the log."""
+    return VIEWS[name].of(_as_in_views(log))
 
-    def update(name: str) -> None:
-        update_view(store, name, VIEWS[name], read_log(store), "log_seq", changed, keys)
 
-    in_parallel(store.spark, *(partial(update, name) for name in VIEWS if store.has(name)))
+def add_to_views(store: Store, added: DataFrame) -> None:
+    """Bring the stored views up to date with rows that were just appended to the log."""
+    stored = [view for view in VIEWS.values() if store.has(view.name)]
+    in_parallel(store.spark, *(partial(view.add, store, _as_in_views(added)) for view in stored))
 
 
 def change_log_rows(store: Store, changed: DataFrame, among: DataFrame, views: Collection[str] = ()) -> DataFrame:
     """Write only the `changed` rows, update the stored views, and build those of `views` that are missing.
 
-    `among` holds the log's rows that they replace, and maybe others. Each must replace exactly one, of the same post,
-    so the log keeps its number of rows and their order. Returns the rows as written. Columns that the log does not have
-    are in the result, but not in the log.
+    `among` holds the log's rows that they replace, and maybe others. The write checks that each replaces exactly one, of
+    the same post, so the log keeps its number of rows and their order. Returns the rows as written. Columns that `among`
+    does not have are in the result, but not in the log.
     """
-    notes = changed.drop(*read_log(store).columns).columns
-    with store.step():
-        written = store.upsert(LOG, changed, ["log_seq"], notes=notes)
 
-        def write_views() -> None:
-            update_views(store, written)
-            in_parallel(store.spark, *(partial(view_or_build, store, name) for name in views))
-
-        replaced = among.join(written, "log_seq", "left_semi")
-        in_parallel(store.spark, lambda: check_same_order(replaced, written), write_views)
+    def write_view(name: str) -> None:
+        if store.has(name):
+            VIEWS[name].change(store, _as_in_views(written), lambda: _as_in_views(read_log(store)))
+        else:
+            view_or_build(store, name)
+
+    rows, figures = observed(with_misfits(changed, among), n="count(*)", misfits="count(nullif(misfit, false))")
+    with store.run():
+        n_before = n_changes(store)
+        written = store.append(LOG_CHANGES, rows.drop("misfit"), extra=set(changed.columns) - set(among.columns))
+        if figures.get["misfits"]:
+            raise DataCheckError(f"{figures.get['misfits']} changed row(s) would add to the log or alter its order")
+        store.note(LOG_CHANGES, n_before + figures.get["n"])
+        in_parallel(store.spark, *(partial(write_view, name) for name in VIEWS if store.has(name) or name in views))
     return written
 
 
@@ -136,34 +163,29 @@ def rewrite_log(store: Store, rows: DataFrame) -> DataFrame:
 
     Returns the rows as written. Columns that the log did not have before are in the result, but not in the log.
     """
-    schema = read_log(store).schema
-    with store.step():
-        forget_views(store)
-        folder = store.stage(LOG, rows)
-        store.attach(LOG, [folder], schema)
-    return store.spark.read.schema(rows.schema).parquet(folder)
-
-
-def check_view(view: DataFrame, log: DataFrame, name: str) -> None:
-    """Stop unless the view has the log's columns, one row per account, and no more rows than the log."""
-    require_columns(view.columns, LOG_COLUMNS, name)
-    sizes = view.selectExpr("count(*)", "count(DISTINCT screen_name)")
-    n_rows, n_accounts, n_logged = sizes.withColumn("n_logged", log.selectExpr("count(*)").scalar()).first()
-    if n_rows != n_accounts or n_rows > n_logged:
-        raise DataCheckError(f"{name} has {n_rows} rows for {n_accounts} accounts, and the log has {n_logged}")
+    extra = set(rows.columns) - set(read_log(store).columns)
+    with store.run():
+        for name in (LOG_CHANGES, *VIEWS):
+            store.forget(name)
+        return store.replace(LOG, rows, extra=extra)
 
 
 def view_or_build(store: Store, name: str) -> DataFrame:
     """One of `VIEWS`. It is built from the log and stored first if it is missing."""
     if not store.has(name):
         logger.info("Building the missing view %s from the log.", name)
-        with store.step():
-            store.replace(name, VIEWS[name](read_log(store)))
-    return store.read(name)
+        with store.run():
+            return store.replace(name, build_view(name, read_log(store)))
+    view = store.read(name)
+    require_columns(view.columns, LOG_COLUMNS, name)
+    return view
 
 
 def checked_view(store: Store, name: str) -> DataFrame:
-    """`view_or_build`, after `check_view` has passed it."""
+    """`view_or_build`, but stop unless the view has one row per account and no more rows than the log."""
     view = view_or_build(store, name)
-    check_view(view, read_log(store), name)
+    sizes, logged = view.selectExpr("count(*)", "count(DISTINCT screen_name)"), read_log(store).selectExpr("count(*)")
+    n_rows, n_accounts, n_logged = sizes.withColumn("n_logged", logged.scalar()).first()
+    if n_rows != n_accounts or n_rows > n_logged:
+        raise DataCheckError(f"{name} has {n_rows} rows for {n_accounts} accounts, and the log has {n_logged}")
     return view

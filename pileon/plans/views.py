@@ -1,55 +1,71 @@
-"""Keep a view of one row per account current, at a cost that follows the change and not the table."""
+"""Views of one row per account, kept current from the changed rows without reading their table again."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pileon.errors import DataCheckError
+from pileon.functions.sql import exprs, observed
 from pileon.operators.joins import sieve
-from pileon.session import materialize_counting
+from pileon.operators.picking import best_row
 from pileon.sources.store import Store
 
-Build = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class View:
+    """The stored table `name` has each account's row with the greatest `ranking`, of those that meet `among`.
 
-def _orphaned_accounts(outdated: DataFrame, changed: DataFrame, build: Build, key: str) -> DataFrame | None:
-    """The accounts whose `outdated` view row no changed row equals or beats, or None if there are none."""
-    standing = ["screen_name", key, "created_at"]
-    unbeaten = build(outdated.unionByName(changed)).select(standing).subtract(build(changed).select(standing))
-    accounts, found = materialize_counting(unbeaten.select("screen_name"), accounts="true")
-    return accounts if found["accounts"] else None
+    `key` is the column that tells the rows of the underlying table apart.
+    """
 
+    name: str
+    key: str
+    ranking: str
+    among: str = "true"
 
-def update_view(
-    store: Store,
-    name: str,
-    build: Build,
-    table: DataFrame,
-    key: str,
-    changed: DataFrame,
-    changed_keys: DataFrame | None = None,
-) -> None:
-    """Write the view's rows of the accounts that a change touches.
+    def of(self, rows: DataFrame) -> DataFrame:
+        return best_row(rows.where(self.among), ["screen_name"], self.ranking)
 
-    The old view stands for all unchanged rows. The table is read again only for accounts whose row has left it or
-    fallen behind, with no changed row to take its place.
+    def add(self, store: Store, added: DataFrame) -> None:
+        """Rewrite the view after rows were added to its table."""
+        self._rewrite(store, store.read(self.name).selectExpr("*", "false AS outdated"), added)
 
-    Args:
-        build: picks each account's row, by `created_at` and `key`, from any rows of the table.
-        table: the table after the change.
-        changed: its new and altered rows.
-        changed_keys: the keys of those and of removed rows. None means that rows were only added.
-    """
-    view = store.read(name)
-    changed, contenders, orphans = changed.select(view.columns), view, None
-    if changed_keys is not None:
-        orphans = _orphaned_accounts(view.join(changed_keys, key, "left_semi"), changed, build, key)
-        contenders = view.join(changed_keys, key, "left_anti")
-    if orphans is not None:
-        contenders = contenders.unionByName(build(sieve(table, orphans, ["screen_name"])))
-    leaders = build(contenders.unionByName(changed))
-    rows = leaders.join(changed, key, "left_semi")
-    if orphans is not None:
-        rows = rows.select("screen_name").union(orphans).distinct().join(leaders, "screen_name", "left")
-    store.upsert(name, rows.select(view.columns), ["screen_name"], remove_if=f"{key} IS NULL")
+    def change(self, store: Store, changed: DataFrame, table: Callable[[], DataFrame]) -> None:
+        """Rewrite the view after rows were added to its table or replaced in it.
+
+        The `table` is read only for accounts whose row has fallen behind or left, with no changed row to make up for it.
+        """
+        old = store.read(self.name)
+        flagged = old.join(changed.selectExpr(self.key, "true AS outdated"), self.key, "left")
+        written, n_unsure = self._rewrite(store, flagged.selectExpr(*old.columns, "outdated"), changed)
+        if n_unsure:
+            unsure = written.where("unsure").select("screen_name")
+            found = self.of(sieve(table(), unsure, ["screen_name"])).join(unsure, "screen_name", "left_semi")
+            store.replace(self.name, written.where("NOT unsure").select(old.columns).union(found.select(old.columns)))
+
+    def _rewrite(self, store: Store, old: DataFrame, changed: DataFrame) -> tuple[DataFrame, int]:
+        """Let the `old` view stand for all unchanged rows. The write also checks that it had one row per account."""
+        columns = old.drop("outdated").columns
+        new = changed.where(self.among).selectExpr(*columns, "false AS outdated", "false AS in_view")
+        standing = f"if(outdated, NULL, {self.ranking})"
+        leaders = (
+            old.selectExpr("*", "true AS in_view")
+            .unionByName(new)
+            .groupBy("screen_name")
+            .agg(
+                *exprs(
+                    f"max_by(struct({', '.join(columns)}), {standing}) AS leader",
+                    f"max({standing}) IS DISTINCT FROM max({self.ranking}) AS unsure",
+                    "count_if(in_view) AS n_before",
+                )
+            )
+        )
+        leaders, figures = observed(leaders, unsure="count(nullif(unsure, false))", most="coalesce(max(n_before), 0)")
+        rows = leaders.selectExpr(*(name if name == "screen_name" else f"leader.{name}" for name in columns), "unsure")
+        written = store.replace(self.name, rows, extra=["unsure"])
+        if figures.get["most"] > 1:
+            raise DataCheckError(f"{self.name} should have at most one row per account, not {figures.get['most']}")
+        return written, figures.get["unsure"]

@@ -12,7 +12,7 @@ from pileon.functions.engagement import HAS_MESSAGE, IS_OPEN
 from pileon.operators import actions, gates, history
 from pileon.operators.log import as_read
 from pileon.plans.daily import redo_day, run_day
-from pileon.plans.posting import ACTIONS, plan_retweet_cleanup, post_about_accounts, queue_actions
+from pileon.plans.posting import ACTIONS, plan_retweet_cleanup, post_about_accounts, queue_actions, resend_missing
 from pileon.plans.stored_log import LAST_POST, LAST_SCRAPE, LOG, read_log, save_log, view_or_build
 from pileon.queries.trial import DEFAULTS, trial_store
 from pileon.schemas import OUTCOME_COLUMNS
@@ -106,6 +106,11 @@ def plan_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return store.read(ACTIONS).drop("planned_at")
 
 
+def resend_missing_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each favorite and message that the log records really went out. The missing ones are planned again."""
+    return resend_missing(*trial_store(spark, data_dir, LOG), settings)
+
+
 def announce_top_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three actions that would announce the highest ratio ever logged."""
     return actions.top_ratio_announcement(Tables(spark, data_dir)[LOG])

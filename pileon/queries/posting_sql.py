@@ -146,6 +146,25 @@ SELECT log_seq, setting, step_no::INTEGER AS step_no, action, screen_name, statu
        if(length(full_text) > 280, 'too_long', NULL) AS error
 FROM (SELECT *, unnest(steps) AS action, generate_subscripts(steps, 1) AS step_no FROM plans)"""
 
+RESEND_MISSING_ACTIONS = """
+WITH recorded AS (
+    SELECT * FROM score_log WHERE posted = 1
+    QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY log_seq DESC) = 1),
+sought AS (
+    SELECT status_id, 'favorite' AS action, log_seq, screen_name, NULL AS text_post,
+           (status_id IN (SELECT status_id FROM own_favorites))::BIGINT AS n_found, NULL::BIGINT AS sent_status_id
+    FROM recorded
+    UNION ALL
+    SELECT r.status_id, 'reply', log_seq, r.screen_name, text_post, count(DISTINCT o.status_id), max(o.status_id)
+    FROM recorded r
+    LEFT JOIN own_posts o ON NOT o.is_retweet AND r.status_id IN (o.reply_to_status_id, o.quoted_status_id)
+    GROUP BY ALL)
+SELECT * EXCLUDE (text_post),
+       CASE WHEN n_found > 1 THEN 'repeated' WHEN n_found = 1 THEN 'sent' WHEN action = 'favorite' THEN 'resend'
+            WHEN length(text_post) > 280 THEN 'too_long' WHEN text_post <> '' THEN 'resend' ELSE 'no_text' END AS state,
+       CASE WHEN state = 'resend' THEN text_post END AS message
+FROM sought"""
+
 ANNOUNCE_TOP_RATIO = f"""
 WITH {LOG},
 top AS (

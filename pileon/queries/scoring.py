@@ -11,10 +11,12 @@ from pileon.functions.sql import literal
 from pileon.operators import pages, timeline
 from pileon.operators.joins import id_filter
 from pileon.plans.catch_up import catch_up
+from pileon.plans.counters import reply_counters, update_counters
 from pileon.plans.scoring import score_accounts, score_timeline
 from pileon.plans.stored_log import LOG, create_log, read_log
 from pileon.queries.trial import DEFAULTS, trial_store
 from pileon.schemas import BASE_COLUMNS
+from pileon.session import scratch_folder
 from pileon.sources.tables import Tables
 from pileon.sources.timeline_cache import read_caches, replace_caches
 
@@ -66,6 +68,16 @@ def page_reply_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.counters_per_fetch(Tables(spark, data_dir)["post_pages"])
 
 
+def update_reply_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each post's current reply count after three loads of pages: the history, the last day, and late the day before."""
+    pages, (inbox, store) = Tables(spark, data_dir)["post_pages"], trial_store(spark, scratch_folder(spark))
+    first, second = (literal(settings.run_time - timedelta(days=ago)) for ago in (2, 1))
+    for arrives in (f"<= {first}", f"> {second}", f"> {first} AND fetched_at <= {second}"):
+        pages.where(f"fetched_at {arrives}").write.parquet(inbox.path("post_pages"), mode="append")
+        update_counters(inbox, store, settings)
+    return reply_counters(store)
+
+
 def page_fetch_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pages to fetch, or fetch again, before the mature posts that are not in the log can be scored."""
     tables = Tables(spark, data_dir)

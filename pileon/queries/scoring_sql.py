@@ -78,6 +78,15 @@ SELECT status_id, fetched_at, coalesce(f.reply_count, -42) AS reply_count,
             WHEN f.reply_count IS NULL THEN 'overflow' ELSE 'ok' END AS outcome
 FROM fetches f"""
 
+UPDATE_REPLY_COUNTERS = f"""
+WITH {FETCHES}
+SELECT status_id, screen_name, fetched_at, coalesce(reply_count, -42) AS reply_count,
+       CASE WHEN fetched_at <= {RUN_TIME} - INTERVAL 48 HOUR THEN 1
+            WHEN fetched_at > {RUN_TIME} - INTERVAL 24 HOUR THEN 2 ELSE 3 END AS load_no,
+       count(*) OVER post AS n_fetches, count(*) FILTER (fetches.reply_count IS NULL) OVER post AS n_failed
+FROM fetches WINDOW post AS (PARTITION BY status_id)
+QUALIFY fetched_at = max(fetched_at) OVER post"""
+
 PAGE_FETCH_WORKLIST = f"""
 WITH {POSTS},
 tries AS (

@@ -26,14 +26,14 @@ def stream_score_posts(spark: SparkSession, data_dir: str, settings: Settings =
         lambda: tables[LOG],
     )
     scoring.follow_scores(timeline, pages, log, store, settings)
-    return store.read(scoring.SCORED_POSTS)
+    return scoring.scored_posts(store).drop("counts")
 
 
 def stream_account_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's first, latest and last-announced post, kept current as the log grows."""
     tables, store = trial_store(spark, data_dir)
     marks.follow_account_marks(replay(tables, LOG, "log_seq", without=["text"]), store)
-    return store.read(marks.ACCOUNT_MARKS)
+    return marks.account_marks(store)
 
 
 def stream_maturity_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,14 +49,14 @@ def stream_reply_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live number of replies to each post, with copies and refetches counted once."""
     tables, store = trial_store(spark, data_dir)
     replies.follow_reply_counts(replay(tables, "search_posts", _FETCH, without=["text"]), store)
-    return store.read(replies.REPLY_COUNTS)
+    return replies.reply_counts(store)
 
 
 def stream_hourly_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked account's replies per hour, to see pile-ons build up."""
     tables, store = trial_store(spark, data_dir)
     replies.follow_hourly_replies(replay(tables, "search_posts", _FETCH, without=["text"]), tables["accounts"], store)
-    return store.read(replies.HOURLY_REPLIES)
+    return replies.hourly_replies(store)
 
 
 def stream_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ _OUTCOME = {"considered": _INT, "posted": _INT, "status_id_post": _TEXT, "text_p
 POST_COLUMNS = list(_LOGGED)
 """What the log keeps of a post itself."""
 
+PULL_COLUMNS = [*POST_COLUMNS, "fetched_at", "is_retweet", "reply_to_status_id"]
+"""What the scoring job needs of a pull."""
+
 BASE_COLUMNS = [*_LOGGED, *_SCORE]
 """The part of a log row that is fixed once the post is scored."""
 

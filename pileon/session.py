@@ -9,10 +9,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pileon.errors import SettingsError
-from pileon.functions.sql import exprs
+from pileon.functions.sql import observed
 from pileon.sources.filesystem import FileSystem
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,6 +24,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -66,9 +67,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Like `materialize`, and count the rows that meet each condition in the same pass."""
-    counts = Observation()
-    counters = exprs(*(f"count(if({condition}, 1, NULL)) AS {name}" for name, condition in conditions.items()))
-    return materialize(rows.observe(counts, *counters)), counts.get
+    rows, counts = observed(rows, **{name: f"count(if({test}, 1, NULL))" for name, test in conditions.items()})
+    return materialize(rows), counts.get
 
 
 @contextmanager
@@ -95,5 +95,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(tasks) or 1) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
-        return [task.result() for task in running]
+        others = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks[1:]]
+        return [task() for task in tasks[:1]] + [task.result() for task in others]

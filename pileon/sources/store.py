@@ -1,292 +1,267 @@
-"""The tables that the bot keeps between runs.
+"""The tables that the bot keeps between runs: plain Parquet, appended under a run number.
 
-A table is a list of folders that Spark wrote once and that never change. A small numbered catalog file names the
-folders of every table, and writing the next catalog is the only step that makes anything visible. Therefore:
+    <root>/<table>/_run=<number>-.../   rows that one run wrote; they never change
+    <root>/_runs/<number>.json          the marker of a finished run, written last
 
-* a job that stops half-way leaves all tables as they were, and one that ends changes them all together;
-* appends and upserts write only their own rows, and a backup is a second name for the same folders, at no cost;
-* the catalog also says how far each job has come, so repeating a finished run changes nothing.
+A table is the rows of the finished runs since it was last written whole. Therefore:
 
-Nothing is ever deleted here. `expired_folders` lists what an operator may clear away. A store has one writer at a
-time.
+* a run that stops half-way leaves all tables as they were, and one that ends changes them all together;
+* a backup is a run number, and restoring it leaves out the runs that came after;
+* a marker also says how far its job has come, so repeating a finished run changes nothing.
+
+Rows are never changed in place. A job appends their new versions, and takes `max_by` or `sum` when it reads them.
+Nothing is ever deleted: `expired_folders` lists what an operator may clear away. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
-import math
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pileon.errors import MissingTableError, StoreConflictError
-from pileon.operators import upserts
-from pileon.operators.joins import input_bytes
 from pileon.sources.filesystem import FileSystem
 
 logger = logging.getLogger(__name__)
 
-MAX_FOLDERS = 32
-MAX_PENDING_UPSERTS = 16
-MAX_PENDING_SHARE = 0.1
+RUN = "_run"
+"""The column by which `Store.read_versions` tells later rows from earlier ones."""
+
+_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
+@dataclass
+class _Marker:
+    """What a run wrote and noted, and the backup that it went back to, if any."""
 
-def _folders(table: dict) -> list[str]:
-    return table["folders"] + table.get("upserts", [])
+    outputs: list[dict] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+    restored: dict | None = None
 
 
-def _named(entries: dict, prefixes: Sequence[str]) -> dict:
-    return {name: entry for name, entry in entries.items() if name.startswith(tuple(prefixes))}
+def _covers(backup: dict | None, name: str) -> bool:
+    return backup is not None and any(fnmatchcase(name, pattern) for pattern in backup["covers"])
 
 
 class Store:
-    """Named tables under one root folder. Changes are made inside `with store.step():`."""
+    """Named tables under one root folder. Changes are made inside `with store.run():`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.files = FileSystem(spark, str(root))
-        self.root = self.files.full_name(str(root))
-        self._in_step = False
+        self._files = FileSystem(spark, str(root))
+        self.root = self._files.full_name(str(root))
+        self._finished: list[_Marker] = []
+        self._running: _Marker | None = None
         self.refresh()
 
-    def _catalog_path(self, version: int) -> str:
-        return f"{self.root}/catalog/{version:012d}.json"
+    @property
+    def last_run(self) -> int:
+        """The number of the latest finished run. They count from 1, without gaps."""
+        return len(self._finished)
 
-    def refresh(self) -> None:
-        """Load the latest catalog. They are numbered from 1 without gaps, so it is found without listing them all."""
+    @property
+    def _next_marker(self) -> str:
+        return f"{self.root}/_runs/{self.last_run + 1:012d}.json"
 
-        def is_unwritten(version: int) -> bool:
-            return not self.files.exists(self._catalog_path(version))
+    @property
+    def _this_run(self) -> _Marker:
+        if self._running is None:
+            raise RuntimeError("a store can be changed only inside `with store.run():`")
+        return self._running
 
-        beyond = 1
-        while not is_unwritten(beyond):
-            beyond *= 2
-        self.version = bisect_left(range(1, beyond), True, key=is_unwritten)
-        saved = json.loads(self.files.read_text(self._catalog_path(self.version))) if self.version else {}
-        self._tables, self._backups, self._progress = (saved.get(k, {}) for k in ("tables", "backups", "progress"))
+    def refresh(self) -> None:
+        """Take in the runs that have finished since the store was opened."""
+        while self._files.exists(self._next_marker):
+            self._finished.append(_Marker(**json.loads(self._files.read_text(self._next_marker))))
 
     @contextmanager
-    def step(self, job: str | None = None, position: str | int | None = None) -> Iterator[None]:
-        """Publish all changes made in the block together, and note that `job` has come as far as `position`.
+    def run(self, job: str | None = None, position: str | int | None = None) -> Iterator[None]:
+        """Make all that the block writes count together, and note that `job` has come as far as `position`.
 
-        A step inside another one becomes part of it.
+        A run inside another one becomes part of it.
         """
-        outermost, self._in_step = not self._in_step, True
+        outer = self._running
+        self._running = marker = outer or _Marker()
         try:
             yield
             if job:
-                self._progress[job] = position
-            if outermost:
-                catalog = {"tables": self._tables, "backups": self._backups, "progress": self._progress}
-                self.files.publish_text(self._catalog_path(self.version + 1), json.dumps(catalog))
-                self.version += 1
-        except BaseException:
-            if outermost:
-                self.refresh()
-            raise
+                self.note(job, position)
+            if outer is None:
+                self._files.publish_text(self._next_marker, json.dumps(vars(marker)))
+                self._finished.append(marker)
         finally:
-            self._in_step = not outermost
+            self._running = outer
+            if outer is None:
+                self.refresh()
+
+    def _runs_that_count(self, name: str) -> Iterator[_Marker]:
+        """For a table or a note, newest first: all runs but those that a restore has undone."""
+        markers = [*self._finished, self._running or _Marker()]
+        number = len(markers)
+        while number:
+            yield (marker := markers[number - 1])
+            number = marker.restored["run"] if _covers(marker.restored, name) else number - 1
+
+    def note(self, name: str, value: Any) -> None:
+        """Leave a small JSON value for later runs."""
+        self._this_run.notes[name] = value
+
+    def notes(self, name: str) -> Iterator[Any]:
+        """All values noted under `name`, newest first."""
+        return (marker.notes[name] for marker in self._runs_that_count(name) if name in marker.notes)
 
     def finished(self, job: str, position: str | int) -> bool:
-        """Whether `job` has published this position (a run's stamp, a batch number) or a later one."""
-        is_done = job in self._progress and position <= self._progress[job]
-        if is_done:
-            logger.info("Skipping %s for %s: it has finished up to %s.", job, position, self._progress[job])
+        """Whether `job` has come as far as this position (a run's stamp, a batch number), or further."""
+        reached = next(self.notes(job), None)
+        if is_done := reached is not None and position <= reached:
+            logger.info("Skipping %s for %s: it has finished up to %s.", job, position, reached)
         return is_done
 
+    def _outputs(self, name: str) -> list[dict]:
+        """What was written to a table since it was last replaced or forgotten, newest first."""
+        found = []
+        for marker in self._runs_that_count(name):
+            for output in (output for output in marker.outputs[::-1] if output["table"] == name):
+                found += [output] if output["schema"] else []
+                if not output["appends"]:
+                    return found
+        return found
+
     def has(self, name: str) -> bool:
-        return name in self._tables
+        return bool(self._outputs(name))
+
+    def folders(self, name: str) -> list[str]:
+        """Every folder that holds rows of the table, oldest first."""
+        return [folder for output in reversed(self._outputs(name)) for folder in output["folders"]]
 
-    def _table(self, name: str) -> dict:
-        if name not in self._tables:
+    def _newest_output(self, name: str) -> dict:
+        if not self.has(name):
             raise MissingTableError(f"the store at {self.root} has no table {name}")
-        return self._tables[name]
+        return self._outputs(name)[0]
 
-    def _set(self, name: str, table: dict | None) -> None:
-        if not self._in_step:
-            raise RuntimeError("a store can be changed only inside `with store.step():`")
-        if table is None:
-            self._tables.pop(name, None)
-        else:
-            self._tables[name] = table
+    def read(self, name: str) -> DataFrame:
+        """All rows of the table. The result stays valid whatever is written later."""
+        newest = self._newest_output(name)
+        schema = StructType.fromJson(newest["schema"])
+        rows = self.spark.read.load(self.folders(name), schema=schema, **{"format": "parquet"} | newest["options"])
+        return rows.drop(RUN) if "basePath" in newest["options"] else rows
 
-    def folders(self, name: str) -> list[str]:
-        """Every folder that holds rows of the table."""
-        return _folders(self._table(name))
+    def read_versions(self, name: str) -> DataFrame:
+        """Like `read`, with the `RUN` of each row, for a table whose rows all came from `append` and `replace`."""
+        schema, folders = StructType.fromJson(self._newest_output(name)["schema"]), self.folders(name)
+        options = {"basePath": self._home(name)} if folders else {}
+        return self.spark.read.load(folders, "parquet", schema.add(RUN, "string"), **options)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. The result stays valid whatever is written later."""
-        table = self._table(name)
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        if table["partitioned"]:
-            return reduce(DataFrame.unionByName, map(reader.parquet, table["folders"]))
-        rows = reader.load(table["folders"], **table["read_options"])
-        if not table.get("upserts"):
-            return rows
-        sizes = {"turns": len(table["upserts"]), "n_changes": table.get("n_changes", math.inf)}
-        return upserts.apply(rows, self._pending(table), table["key"], table["combine"], **sizes)
-
-    def _pending(self, table: dict) -> DataFrame:
-        schema = upserts.with_markers(StructType.fromJson(table["schema"]))
-        return self.spark.read.schema(schema).parquet(*table["upserts"])
+    def _home(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
     def new_folder(self, name: str) -> str:
-        """A place with a unique name to write rows of a table. They stay invisible until they are attached."""
-        return f"{self.root}/tables/{name}/{self.version + 1:012d}-{uuid.uuid4().hex[:8]}"
+        """A place for rows of the next run. Its random ending keeps them apart from those of a stopped attempt."""
+        turn = len(self._running.outputs) if self._running else 0
+        return f"{self._home(name)}/{RUN}={self.last_run + 1:012d}-{turn:04d}-{uuid.uuid4().hex[:8]}"
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Write rows to a `new_folder` and return it."""
+        """Write rows to a `new_folder` and return it. They do not count until they are attached."""
         folder = self.new_folder(name)
-        rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.option(_SUCCESS_FILE, False).parquet(folder, partitionBy=partition_by)
         return folder
 
+    def partition(self, folder: str, column: str, value: object) -> list[str]:
+        """The part of a staged folder that holds one value of its partition column; nothing if no row had it."""
+        path = f"{folder}/{column}={value}"
+        return [path] if self._files.exists(path) else []
+
     def attach(
-        self,
-        name: str,
-        folders: Sequence[str],
-        schema: StructType,
-        *,
-        append: bool = False,
-        partitioned: bool = False,
-        read_options: dict | None = None,
+        self, name: str, folders: Sequence[str], schema: StructType | None, *, append: bool = False, **options: Any
     ) -> None:
-        """Make existing folders the table, or add them to it. They may lie outside the store; they are only read.
+        """Count existing folders as this run's rows of the table. `options` go to Spark's reader."""
+        described = {"schema": schema and schema.jsonValue(), "appends": append, "options": options}
+        self._this_run.outputs.append({"table": name, "folders": list(folders)} | described)
+
+    def _write(self, name: str, rows: DataFrame, append: bool, by: str | None, extra: Collection[str]) -> DataFrame:
+        folder, schema = self.stage(name, rows, by), rows.schema
+        kept = StructType([column for column in schema if column.name not in extra])
+        self.attach(name, [folder], kept, append=append, **({"basePath": self._home(name)} if by else {}))
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, *, extra: Collection[str] = ()
+    ) -> DataFrame:
+        """Write `rows` in place of the table and return them as written. The table leaves out the `extra` columns."""
+        return self._write(name, rows, False, partition_by, extra)
 
-        They hold Parquet, unless `read_options` names another `format`.
-        """
-        if append and self.has(name):
-            self._set(name, self._table(name) | {"folders": [*self._table(name)["folders"], *folders]})
-            self._merge_small_folders(name)
-        else:
-            layout = {"partitioned": partitioned, "read_options": {"format": "parquet"} | (read_options or {})}
-            self._set(name, {"schema": schema.jsonValue(), "folders": list(folders)} | layout)
-
-    def _merge_small_folders(self, name: str) -> None:
-        """Once there are too many folders, write the newest as one. An older one joins if it is no larger than they
-        are together, so a row is rewritten only when its folder at least doubles.
-        """
-        table = self._table(name)
-        if len(table["folders"]) <= MAX_FOLDERS or table["partitioned"] or table["read_options"]["format"] != "parquet":
-            return
-        read = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet
-        older, newest = table["folders"][:-2], table["folders"][-2:]
-        while older and input_bytes(read(older[-1])) <= input_bytes(read(*newest)):
-            newest.insert(0, older.pop())
-        self._set(name, table | {"folders": [*older, self.stage(name, read(*newest))]})
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, *, extra: Collection[str] = ()
+    ) -> DataFrame:
+        """Like `replace`, but the table keeps the rows that it had."""
+        return self._write(name, rows, True, partition_by, extra)
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
         if not self.has(name):
-            with self.step():
+            with self.run():
                 self.attach(name, [], schema)
 
-    def partition(self, folder: str, column: str, value: object) -> list[str]:
-        """The part of a staged folder that holds one value of its partition column; nothing if no row had it."""
-        path = f"{folder}/{column}={value}"
-        return [path] if self.files.exists(path) else []
-
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write `rows` in place of the table, and return them as stored."""
-        self.attach(name, [self.stage(name, rows, partition_by)], rows.schema, partitioned=bool(partition_by))
-        return self.read(name)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows that have the table's columns, creating the table if need be."""
-        self.attach(name, [self.stage(name, rows)], rows.schema, append=True)
-
-    def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        *,
-        remove_if: str = "false",
-        combine: dict[str, str] | None = None,
-        notes: Sequence[str] = (),
-    ) -> DataFrame:
-        """Insert or replace rows by a unique, non-null key, and return them as stored.
+    def forget(self, name: str) -> None:
+        """From this run on there is no such table."""
+        self.attach(name, [], None)
 
-        Rows that meet `remove_if` take their key out instead. With `combine`, such as `{"n": "sum"}`, new values are
-        aggregated with the stored ones. Only the changes are written, and `read` applies them. The columns in `notes`
-        are in the result, but not in the table.
-        """
-        schema = StructType([field for field in rows.schema if field.name not in notes])
-        self.create_if_missing(name, schema)
-        table, size = self._table(name), Observation()
-        pending = table.get("upserts", [])
-        folder = self.stage(name, upserts.mark(rows, len(pending), remove_if).observe(size, F.expr("count(*) AS n")))
-        changed = {"schema": schema.jsonValue(), "key": list(key), "combine": combine}
-        if "n_changes" in table or not pending:
-            changed["n_changes"] = table.get("n_changes", 0) + size.get["n"]
-        self._set(name, table | changed | {"upserts": [*pending, folder]})
-        if len(pending) + 1 >= MAX_PENDING_UPSERTS:
-            self._fold_upserts(name)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _fold_upserts(self, name: str) -> None:
-        """Merge the pending changes into one folder, or into the table once they are a fair part of it."""
-        table, rows = self._table(name), self.read(name)
-        pending = self._pending(table)
-        if input_bytes(pending) > MAX_PENDING_SHARE * input_bytes(rows):
-            self.replace(name, rows)
-        else:
-            merged = upserts.net_changes(pending, table["key"], table["combine"])
-            self._set(name, table | {"upserts": [self.stage(name, merged)]})
+    def _backups(self, name: str) -> dict[str, dict]:
+        return next(self.notes(f"backups of {name}"), {})
 
-    def forget(self, name: str) -> None:
-        """Take a table out of the catalog, if it is there."""
-        self._set(name, None)
+    def _backup(self, name: str, backup: str) -> dict:
+        if backup not in self._backups(name):
+            raise MissingTableError(f"{name} has no backup {backup}")
+        return self._backups(name)[backup]
+
+    def backups(self, name: str) -> list[str]:
+        """The names of the table's backups, oldest first."""
+        return list(self._backups(name))
 
     def back_up(
         self, name: str, suffix: str, keep: int | None = None, *, held: bool = False, along: Sequence[str] = ()
     ) -> str | None:
-        """Keep the table's present state as the table `<name>-<suffix>`, and only the `keep` newest such backups.
+        """Give the `last_run` the name `<name>-<suffix>`, and keep only the table's `keep` newest such names.
 
-        A missing table is no error and gives None. An existing backup of that name is never replaced. A `held` one
-        does not expire until it has been restored. The tables and the progress of the jobs whose names start with one
-        of `along` are saved with it, and go back with it.
+        A missing table is no error and gives None. An existing backup is never replaced, and a `held` one does not
+        expire until it has been restored. The tables and jobs that match a pattern in `along` go back with it.
         """
         if not self.has(name):
             return None
-        backup = f"{name}-{suffix}"
-        if self.has(backup):
+        if (backup := f"{name}-{suffix}") in self._backups(name):
             raise StoreConflictError(f"the backup {backup} exists already")
-        saved = {"prefixes": along, "tables": _named(self._tables, along), "progress": _named(self._progress, along)}
-        self._set(backup, self._table(name) | {"held": held, "along": saved})
-        self._backups[name] = [*self.backups(name), backup]
-        expiring = [other for other in self.backups(name) if not self._table(other).get("held")]
-        for expired in expiring[:-keep] if keep else ():
-            self._backups[name].remove(expired)
-            self.forget(expired)
+        backups = self._backups(name) | {backup: {"run": self.last_run, "covers": [name, *along], "held": held}}
+        expired = [other for other, entry in backups.items() if not entry["held"]][:-keep] if keep else []
+        self.note(f"backups of {name}", {other: entry for other, entry in backups.items() if other not in expired})
         return backup
 
-    def backups(self, name: str) -> list[str]:
-        """The names of the table's backups, oldest first."""
-        return list(self._backups.get(name, []))
+    def at_backup(self, name: str, backup: str) -> Store:
+        """The store as it was when one of the table's `backups` was taken, for reading."""
+        earlier = copy.copy(self)
+        earlier._finished, earlier._running = self._finished[: self._backup(name, backup)["run"]], None
+        return earlier
 
     def restore(self, name: str, backup: str) -> None:
-        """Make one of its `backups` the table again."""
-        if backup not in self.backups(name):
-            raise MissingTableError(f"{name} has no backup {backup}")
-        table = {key: value for key, value in self._table(backup).items() if key not in ("held", "along")}
-        self._set(name, table)
-        self._set(backup, self._table(backup) | {"held": False})
-        if saved := self._table(backup).get("along"):
-            for entries, kind in ((self._tables, "tables"), (self._progress, "progress")):
-                for later in _named(entries, saved["prefixes"]):
-                    del entries[later]
-                entries.update(saved[kind])
+        """Leave out, for the table and all that goes along with it, the runs since one of its `backups`."""
+        self._this_run.restored = restored = self._backup(name, backup)
+        self.note(f"backups of {name}", self._backups(name) | {backup: restored | {"held": False}})
 
     def expired_folders(self) -> list[str]:
         """Folders that no table or backup uses any more. They can be cleared away while no job is running."""
-        tables = list(self._tables.values())
-        tables += [saved for table in tables for saved in table.get("along", {}).get("tables", {}).values()]
-        used = {part for table in tables for folder in _folders(table) for part in folder.split("/")}
-        written = self.files.glob(f"{self.root}/tables/*/*")
-        return sorted(folder for folder in written if folder.rpartition("/")[2] not in used)
+        names = {output["table"] for marker in self._finished for output in marker.outputs}
+        used = [folder for name in names for folder in self.folders(name)]
+        for name in names:
+            for backup, entry in self._backups(name).items():
+                then = self.at_backup(name, backup)
+                used += [folder for other in names if _covers(entry, other) for folder in then.folders(other)]
+        parts = {part for folder in used for part in folder.split("/")}
+        written = self._files.glob(f"{self.root}/*/{RUN}=*")
+        return sorted(folder for folder in written if folder.rpartition("/")[2] not in parts)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
@@ -49,15 +52,20 @@ class Tables:
         path = self.path(name)
         return os.path.isfile(path) and pq.read_schema(path).equals(to_arrow_schema(TABLES[name]))
 
+    @contextmanager
+    def _expecting(self, name: str) -> Iterator[None]:
+        try:
+            yield
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise MissingTableError(f"there is no table at {self.path(name)}") from error
+            raise
+
     def _as_landed(self, name: str) -> DataFrame:
         if name not in self._opened:
             reader = self.spark.read.schema(TABLES[name]) if self._is_local_and_as_declared(name) else self.spark.read
-            try:
+            with self._expecting(name):
                 self._opened[name] = reader.parquet(self.path(name))
-            except AnalysisException as error:
-                if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                    raise MissingTableError(f"there is no table at {self.path(name)}") from error
-                raise
         return self._opened[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -73,3 +81,19 @@ class Tables:
     def is_as_declared(self, name: str) -> bool:
         """Whether the files hold exactly the declared columns, and so can be read together with files written here."""
         return self[name] is self._as_landed(name)
+
+    def listed_anew(self) -> Tables:
+        """The same tables, with the files that have arrived since they were first read."""
+        return Tables(self.spark, self._folder)
+
+    def files(self, name: str) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of the files that the table has now. None of them is opened."""
+        with self._expecting(name):
+            listed = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        return listed.select("path", "length", "modificationTime")
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's `files`."""
+        options = {} if list(paths) == [self.full_path(name)] else {"basePath": self.path(name)}
+        literal_paths = [re.sub(r"[][\\{}*?]", r"\\\g<0>", path) for path in paths]
+        return conform(self.spark.read.load(literal_paths, "parquet", **options), name)

@@ -29,16 +29,14 @@ def _clustered(posts: DataFrame) -> DataFrame:
 
 def replace_caches(store: Store, posts: DataFrame, cached_at: datetime, buckets: int) -> None:
     """Make `posts` the whole cache of each account among them. Its cache so far becomes its backup."""
-    with store.step():
+    with store.run():
         load = posts.selectExpr(
             *_COLUMNS,
             f"{literal(cached_at)} AS cached_at",
-            f"{store.version + 1}L AS load_no",
+            f"{store.last_run + 1}L AS load_no",
             f"int(pmod(xxhash64(screen_name), {buckets})) AS bucket",
         )
-        folder = store.stage(POSTS, _clustered(load), "bucket")
-        store.attach(POSTS, [folder], load.schema, append=True, partitioned=True)
-        written = store.spark.read.schema(load.schema).parquet(folder)
+        written = store.append(POSTS, _clustered(load), "bucket")
         loaded = written.selectExpr("screen_name", "struct(load_no, bucket) AS fresh").distinct()
         if store.has(INDEX):
             index = store.read(INDEX).join(loaded, "screen_name", "full")

@@ -9,7 +9,7 @@ from pileon.functions.engagement import HAS_MESSAGE, IS_OPEN
 from pileon.functions.sql import exprs
 from pileon.operators.picking import NEWEST, OLDEST
 from pileon.sources.store import Store
-from pileon.streaming.runner import run_stream
+from pileon.streaming.runner import latest_rows, run_stream
 
 ACCOUNT_MARKS = "account_marks"
 
@@ -25,9 +25,10 @@ def follow_account_marks(log_rows: DataFrame, store: Store, every: str | None =
             f"max_by(status_id, if({HAS_MESSAGE}, {NEWEST}, NULL)) AS last_post_status_id",
         )
     )
+    store.create_if_missing(ACCOUNT_MARKS, marks.schema)
+    return run_stream(marks, store, ACCOUNT_MARKS, lambda changed: store.append(ACCOUNT_MARKS, changed), every)
 
-    def apply_batch(changed: DataFrame) -> None:
-        store.upsert(ACCOUNT_MARKS, changed, ["screen_name"])
 
-    store.create_if_missing(ACCOUNT_MARKS, marks.schema)
-    return run_stream(marks, store, ACCOUNT_MARKS, apply_batch, every)
+def account_marks(store: Store) -> DataFrame:
+    """Each account's row after the latest batch."""
+    return latest_rows(store, ACCOUNT_MARKS, "screen_name")

@@ -76,7 +76,7 @@ def follow_maturing_posts(
 
 def release_due(store: Store, settings: Settings) -> None:
     """Close all runs up to the run time, without waiting for a later pull."""
-    with store.step():
+    with store.run():
         _hold_or_release(store, store.read(WAITING), f"due_at <= {literal(settings.run_time)}")
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pileon.operators.joins import id_filter
-from pileon.operators.outcomes import SENDING_FAILED, rows_changed_by, unmatched_updates
-from pileon.plans.stored_log import LOG, read_log, update_views
+from pileon.operators.outcomes import SENDING_FAILED, rows_changed_by, unmatched_updates, with_update_seqs
+from pileon.plans.stored_log import change_log_rows, read_log
 from pileon.session import materialize
 from pileon.sources.store import Store
-from pileon.streaming.runner import run_stream
+from pileon.streaming.runner import latest_rows, run_stream
 
 SET_ASIDE = "updates_set_aside"
 
@@ -26,10 +26,15 @@ def follow_outcomes(updates: DataFrame, store: Store, every: str | None = None)
     def apply_batch(batch: DataFrame) -> None:
         distinct = materialize(batch.distinct())
         sent = distinct.where(f"NOT {SENDING_FAILED}")
-        changed = store.upsert(LOG, rows_changed_by(id_filter(sent)(read_log(store)), sent), ["log_seq"])
-        update_views(store, changed)
+        in_reach = with_update_seqs(id_filter(sent)(read_log(store)))
+        changed = change_log_rows(store, rows_changed_by(in_reach, sent), in_reach)
         failed = distinct.where(SENDING_FAILED).selectExpr("*", "'failed' AS reason")
         unmatched = unmatched_updates(sent, changed).selectExpr("*", "'unmatched' AS reason")
-        store.upsert(SET_ASIDE, failed.unionByName(unmatched), ["update_seq"])
+        store.append(SET_ASIDE, failed.unionByName(unmatched))
 
     return run_stream(updates, store, "outcomes", apply_batch, every)
+
+
+def updates_set_aside(store: Store) -> DataFrame:
+    """Each update that was not applied, once however often it came."""
+    return latest_rows(store, SET_ASIDE, "update_seq")

@@ -19,6 +19,14 @@ from pileon.streaming.runner import run_stream
 REPLY_COUNTS = "reply_counts"
 HOURLY_REPLIES = "hourly_replies"
 
+_POST = ["reply_to_status_id"]
+_POST_TIMES = {"first_reply_at": "min", "last_reply_at": "max"}
+_HOUR = ["account", "hour_start"]
+
+
+def _extremes(times: dict[str, str]) -> list[str]:
+    return [f"{function}({column}) AS {column}" for column, function in times.items()]
+
 
 def _count_distinct_replies(
     replies: DataFrame,
@@ -29,14 +37,14 @@ def _count_distinct_replies(
     every: str | None,
     wanted: Callable[[DataFrame], DataFrame] = lambda increments: increments,
 ) -> StreamingQuery:
-    """Keep `n_replies` per key in the table `name`, and the `times`, each the min or max of `created_at`.
+    """Append each batch's new `n_replies` per key to `name`, and the `times`, each the min or max of `created_at`.
 
     The state has one entry per reply, so a pile-on is spread over all tasks. It is an aggregation rather than
     `dropDuplicates`, which would send every copy through the shuffle. The current time is the same throughout a batch,
     also when the batch is repeated, so a reply is new if it has been seen at only one such time. Only the increments
     that `wanted` passes are written.
     """
-    extremes = [f"{function}({column}) AS {column}" for column, function in times.items()]
+    extremes = _extremes(times)
     sightings = (
         assign(replies, batch_time="current_timestamp()", **dict.fromkeys(times, "created_at"))
         .groupBy(*key, "status_id")
@@ -47,7 +55,7 @@ def _count_distinct_replies(
         return batch.groupBy(*key).agg(*exprs("count_if(is_new) AS n_replies", *extremes))
 
     def add(batch: DataFrame) -> None:
-        store.upsert(name, wanted(increments(batch)), key, combine={"n_replies": "sum"} | times)
+        store.append(name, wanted(increments(batch)))
 
     store.create_if_missing(name, increments(sightings).schema)
     return run_stream(sightings, store, name, add, every)
@@ -55,8 +63,12 @@ def _count_distinct_replies(
 
 def follow_reply_counts(search: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each post's number of replies, and the times of its first and last one."""
-    times = {"first_reply_at": "min", "last_reply_at": "max"}
-    return _count_distinct_replies(search.where(IS_REPLY), store, REPLY_COUNTS, ["reply_to_status_id"], times, every)
+    return _count_distinct_replies(search.where(IS_REPLY), store, REPLY_COUNTS, _POST, _POST_TIMES, every)
+
+
+def reply_counts(store: Store) -> DataFrame:
+    """What all batches of `follow_reply_counts` add up to."""
+    return store.read(REPLY_COUNTS).groupBy(_POST).agg(*exprs("sum(n_replies) AS n_replies", *_extremes(_POST_TIMES)))
 
 
 def follow_hourly_replies(
@@ -76,4 +88,9 @@ def follow_hourly_replies(
         "reply_to_screen_name AS account", f"{start_of('created_at', 'hour')} AS hour_start", "status_id"
     )
     replies = sieve(replies, tracked, ["account"])
-    return _count_distinct_replies(replies, store, HOURLY_REPLIES, ["account", "hour_start"], {}, every, of_tracked)
+    return _count_distinct_replies(replies, store, HOURLY_REPLIES, _HOUR, {}, every, of_tracked)
+
+
+def hourly_replies(store: Store) -> DataFrame:
+    """What all batches of `follow_hourly_replies` add up to."""
+    return store.read(HOURLY_REPLIES).groupBy(_HOUR).agg(*exprs("sum(n_replies) AS n_replies"))

@@ -9,9 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pileon.operators.picking import latest_version
 from pileon.schemas import TABLES
 from pileon.session import scratch_scope
-from pileon.sources.store import Store
+from pileon.sources.store import RUN, Store
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -24,6 +25,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
 
+def latest_rows(store: Store, name: str, key: str) -> DataFrame:
+    """For each `key` of a table to which batches append their changed rows, the row of the latest batch."""
+    return latest_version(store.read_versions(name), key, RUN).drop(RUN)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession, root: str) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A stream keeps the settings that it starts with."""
@@ -49,7 +55,7 @@ def _state_defaults(spark: SparkSession, root: str) -> Iterator[None]:
 def run_stream(
     rows: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
-    """Pass each batch of new or changed `rows` to `apply_batch` exactly once, inside a step of the store.
+    """Pass each batch of new or changed `rows` to `apply_batch` exactly once, as one run of the store.
 
     With `every`, such as "5 minutes", the query keeps running and is returned at once. Without it, the query works
     through what has arrived and has ended when it is returned. Either way it resumes where `name` last stopped.
@@ -61,7 +67,7 @@ def run_stream(
             # The store has this batch, but the stream's own state still needs it to be computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.step(name, batch_no), scratch_scope(store.spark):
+        with store.run(name, batch_no), scratch_scope(store.spark):
             apply_batch(batch)
 
     writer = (

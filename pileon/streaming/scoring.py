@@ -13,41 +13,44 @@ from pileon.functions.engagement import IS_ORIGINAL, RATIO, is_mature
 from pileon.functions.sql import exprs
 from pileon.operators.joins import id_filter
 from pileon.operators.pages import read_counters
-from pileon.operators.picking import best_row
-from pileon.plans.views import update_view
-from pileon.session import in_parallel, materialize, scratch_scope
+from pileon.plans.views import View
+from pileon.session import materialize, scratch_scope
 from pileon.sources.store import Store
-from pileon.streaming.runner import run_stream
+from pileon.streaming.runner import latest_rows, run_stream
 
 SCORED_POSTS = "scored_posts"
-YOUNG_POSTS = "young_scored_posts"
 NEWEST_SCORED = "newest_scored_posts"
 
+_LAST_FILED = "last_filed_scores"
+_NEWEST = View(NEWEST_SCORED, "status_id", "struct(created_at, status_id)", among="counts")
 
-def _newest(scores: DataFrame) -> DataFrame:
-    return best_row(scores, ["screen_name"], "struct(created_at, status_id)")
+
+def _judged(scores: DataFrame, settings: Settings) -> DataFrame:
+    mature = is_mature(settings.run_time, settings.maturity_hours)
+    return scores.selectExpr("*", f"reply_count IS NOT NULL AND {mature} AS counts")
 
 
 def _file_scores(store: Store, scores: DataFrame, settings: Settings) -> None:
-    """Put each post into the scored table, among the young ones, or, without a reply count, into neither.
+    """Append a version of each post that changed or was waiting, which says whether its score `counts`."""
+    written = store.append(SCORED_POSTS, _judged(scores, settings))
+    store.attach(_LAST_FILED, store.folders(SCORED_POSTS)[-1:], written.schema)
+    _NEWEST.change(store, written, lambda: scored_posts(store))
 
-    `scores` has a row for each post that changed or was waiting.
-    """
-    mature = is_mature(settings.run_time, settings.maturity_hours)
-    counts = f"reply_count IS NOT NULL AND {mature}"
-    written = store.upsert(SCORED_POSTS, scores, ["status_id"], remove_if=f"NOT ({counts})")
-    change = (store.read(SCORED_POSTS), "status_id", written.where(counts), written.select("status_id"))
-    in_parallel(
-        store.spark,
-        lambda: store.replace(YOUNG_POSTS, written.where(f"reply_count IS NOT NULL AND NOT {mature}")),
-        lambda: update_view(store, NEWEST_SCORED, _newest, *change),
-    )
+
+def scored_posts(store: Store) -> DataFrame:
+    """The posts whose latest score counts."""
+    return latest_rows(store, SCORED_POSTS, "status_id").where("counts")
+
+
+def young_posts(store: Store) -> DataFrame:
+    """The posts that have a reply count but are not mature yet. Every batch files them anew."""
+    return store.read(_LAST_FILED).where("reply_count IS NOT NULL AND NOT counts").drop("counts")
 
 
 def release_matured(store: Store, settings: Settings) -> None:
-    """Move the young posts that are old enough by the run time into the scored table, without waiting for a batch."""
-    with store.step(), scratch_scope(store.spark):
-        _file_scores(store, store.read(YOUNG_POSTS), settings)
+    """Let the young posts count that are old enough by the run time, without waiting for a batch."""
+    with store.run(), scratch_scope(store.spark):
+        _file_scores(store, young_posts(store), settings)
 
 
 def follow_scores(
@@ -56,8 +59,8 @@ def follow_scores(
     """Keep a score for every mature original post that is not in `log`.
 
     The state holds each post's latest pull and latest page reading, so either may come first. A later fetch revises
-    the score, or withdraws it if the post can no longer be scored. Young posts wait in a table of their own
-    until a later batch or `release_matured`. Each account's newest scored post is kept as a view.
+    the score, or withdraws it if the post can no longer be scored. Young posts wait until a later batch or
+    `release_matured`. Each account's newest scored post is kept as a view.
     """
     shown = "screen_name, created_at, favorite_count, retweet_count"
     pulls = timeline.selectExpr("status_id", f"struct(fetched_at, {IS_ORIGINAL} AS original, {shown}) AS post")
@@ -76,10 +79,10 @@ def follow_scores(
     def apply_batch(batch: DataFrame) -> None:
         changed = materialize(batch)
         unlogged = changed.join(id_filter(changed)(log).select("status_id").distinct(), "status_id", "left_anti")
-        waiting = store.read(YOUNG_POSTS).join(changed, "status_id", "left_anti")
+        waiting = young_posts(store).join(changed, "status_id", "left_anti")
         now = replace(settings, run_time=datetime.now(UTC)) if every else settings
         _file_scores(store, unlogged.unionByName(waiting), now)
 
-    for name in (SCORED_POSTS, YOUNG_POSTS, NEWEST_SCORED):
-        store.create_if_missing(name, scores.schema)
+    for name in (SCORED_POSTS, _LAST_FILED, NEWEST_SCORED):
+        store.create_if_missing(name, _judged(scores, settings).schema)
     return run_stream(scores, store, SCORED_POSTS, apply_batch, every)

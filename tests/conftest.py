@@ -58,10 +58,10 @@ def deliver(spark, tmp_path):
     """Drop one more file into a table's folder, and return the table's stream."""
 
     def delivered(table: str, *rows: dict):
-        (tmp_path / table).mkdir(exist_ok=True)
+        (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
         if rows:
-            pq.write_table(arrow_table(table, list(rows)), tmp_path / table / f"{uuid.uuid4()}.parquet")
-        return read_stream(spark, str(tmp_path / table), table)
+            pq.write_table(arrow_table(table, list(rows)), folder / f"{uuid.uuid4()}.parquet")
+        return read_stream(spark, str(folder), table)
 
     return delivered
 
@@ -77,7 +77,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_publish(number: int = 1, *, published: bool = False):
-    """Make the job in the block crash at the `number`-th catalog that it publishes: just before, or just after."""
+    """Make the job in the block crash at the `number`-th marker that it publishes: just before, or just after."""
     publish, calls = FileSystem.publish_text, count(1)
 
     def crashing(self, path, text):

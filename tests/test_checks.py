@@ -48,9 +48,9 @@ def test_a_row_count_check_has_exactly_one_severity(spark):
 
 def test_swapped_rows_and_extra_rows_are_noticed(spark):
     log = frame(spark, "score_log", [logged(1), logged(2)])
-    checks.check_same_order(log, log.repartition(2))
-    with pytest.raises(DataCheckError):
-        checks.check_same_order(log, frame(spark, "score_log", [logged(1, status_id=2), logged(2, status_id=1)]))
+    swapped = frame(spark, "score_log", [logged(1, status_id=2), logged(2, status_id=1)])
+    for changed, misfit in ((log.repartition(2), False), (swapped, True)):
+        assert [row.misfit for row in checks.with_misfits(changed, log).collect()] == [misfit] * 2
     checks.check_at_most_one_row(log.where("log_seq = 1"), "the last message")
     with pytest.raises(DataCheckError):
         checks.check_at_most_one_row(log, "the last message")

@@ -2,20 +2,24 @@
 
 import json
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from pileon.operators import joins
-from pileon.plans import posting, repair, scoring
-from pileon.plans.stored_log import LOG, read_log, take_over
+from pileon.operators.id_ranges import IdRanges
+from pileon.plans import counters, posting, repair, scoring
+from pileon.plans.stored_log import LOG, LOG_CHANGES, read_log, take_over
+from pileon.queries.posting import daily_run
 from pileon.queries.trial import DEFAULTS
 from pileon.session import scratch_folder
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 from pileon.streaming import maturity, outcomes
 from pileon.streaming.scoring import follow_scores
+from tests.comparing import data_dir
 from tests.conftest import session_options
 from tests.rows import account, ago, arrow_table, land, logged, page, profile, pulled, update
 
@@ -69,7 +73,8 @@ def test_outcome_jobs_write_only_the_rows_that_they_change(spark, tmp_path, rows
     assert rows_read(lambda: posting.post_about_accounts(tables, store, DEFAULTS)) < 1.1 * 5023
     repair.merge_updates(tables["outcome_updates"], store, DEFAULTS)
     repair.resync_with_own_posts(tables["own_posts"], store, DEFAULTS)
-    assert [spark.read.parquet(folder).count() for folder in store.folders(LOG)] == [5023, 23, 2, 1]
+    folders = store.folders(LOG) + store.folders(LOG_CHANGES)
+    assert [spark.read.parquet(folder).count() for folder in folders] == [5023, 23, 2, 1]
     assert read_log(store).selectExpr("count(*)", "sum(posted)").first() == (5023, 4)
 
 
@@ -81,6 +86,72 @@ def test_scoring_does_not_read_the_pages_of_old_posts(spark, tmp_path, rows_read
     assert read_log(store).where("status_id > 22").count() == 2
 
 
+def with_all_kinds_of_accounts(spark, root: Path, n_old: int) -> tuple[Tables, Store]:
+    """`ann` has so many old posts, all logged, one from before them and ten new ones.
+
+    Ten accounts fell silent at times all over that history, each with a post still to score. `bo` has no mark, and has
+    posts throughout it too.
+    """
+    old = [10**17 + n * (8 * 10**17 // n_old) for n in range(n_old)]
+    silent = {f"silent{n}": status_id + 1 for n, status_id in enumerate(old[:: n_old // 10])}
+    posts = [pulled(status_id) for status_id in (10**16, *old, *range(10**18, 10**18 + 10))]
+    posts += [pulled(mark + 1, name) for name, mark in silent.items()]
+    posts += [pulled(status_id + 50, "bo") for status_id in (*old[::10], *range(10**18, 10**18 + 100))]
+    marks = [("ann", old[0]), ("ann", old[-1]), *silent.items()]
+    tables, store = Tables(spark, root), Store(spark, root / "store")
+    add_file(tables, "accounts", [account(n, name) for n, name in enumerate(["ann", "bo", *silent])])
+    add_file(tables, LOG, [logged(n, name, status_id=mark) for n, (name, mark) in enumerate(marks)])
+    add_posts(tables, sorted(posts, key=lambda post: post["status_id"]))
+    take_over(store, tables)
+    return tables, store
+
+
+def add_file(tables: Tables, name: str, rows: list[dict]) -> None:
+    pq.write_to_dataset(arrow_table(name, rows), tables.path(name), row_group_size=50, use_threads=False)
+
+
+def add_posts(tables: Tables, posts: list[dict]) -> None:
+    add_file(tables, "timeline_posts", posts)
+    add_file(tables, "post_pages", [page(post["status_id"]) for post in posts])
+
+
+def test_a_day_reads_no_more_against_a_tenfold_history(spark, tmp_path, rows_read):
+    def cost(n_old: int) -> tuple[int, int]:
+        tables, store = with_all_kinds_of_accounts(spark, tmp_path / str(n_old), n_old)
+        assert scoring.score_accounts(tables, store, DEFAULTS).count() == 10 + 10 + 100
+        scoring.score_accounts(tables, store, replace(DEFAULTS, run_time=ago(-1)))
+        add_posts(tables, [pulled(2 * 10**18), pulled(2 * 10**18 + 1, "silent0")])
+        next_day = rows_read(lambda: scoring.score_accounts(tables, store, replace(DEFAULTS, run_time=ago(-24))))
+        first_load, second_load = counters.loads(store)
+        assert second_load.n_fetches == read_log(store).where(f"status_id >= {2 * 10**18}").count() == 2
+        return first_load.n_fetches, next_day
+
+    assert cost(20_000) == cost(2000)
+
+
+def test_a_backfill_reads_the_pages_of_the_posts_that_it_takes(spark, tmp_path):
+    tables, store = with_all_kinds_of_accounts(spark, tmp_path, 20_000)
+    assert scoring.score_accounts(tables, store, DEFAULTS, "until").count() == 2 + 100
+    assert counters.loads(store)[0].n_fetches == 2 + 100
+
+
+def test_only_the_buckets_of_wanted_ids_are_opened(spark, tmp_path, store, deliver):
+    deliver("post_pages", *(page(n * 2**55) for n in range(8)))
+    counters.update_counters(Tables(spark, tmp_path), store, DEFAULTS)
+    [folder] = store.folders(counters.READINGS)
+    # These files are spoilt on purpose, so that opening one would fail.
+    spoilt = [file.write_text("spoilt") for file in Path(folder.removeprefix("file:")).glob("id_bucket=[02]/part*")]
+    readings = counters.readings_of(store, IdRanges([(2**56, 2**56), (7 * 2**55, 2**60)]))
+    assert (len(spoilt), sorted(row.status_id for row in readings.collect())) == (2, [2**56, 7 * 2**55])
+
+
+def test_the_checks_of_a_day_take_no_jobs_of_their_own(spark):
+    as_usual, jobs_so_far = spark.newSession(), spark._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    daily_run(as_usual, data_dir("sf0.001"))
+    assert jobs_so_far() - before <= 50
+
+
 def test_an_id_filter_reaches_the_scan_and_loses_no_id(spark, tmp_path):
     ids = [-(2**63), 2**63 - 1, *range(-3, 3), *(sign * 3**power for power in range(2, 39) for sign in (1, -1))]
     spark.createDataFrame(zip([*ids, 4, 10**18]), "status_id long").write.parquet(f"{tmp_path}/ids")

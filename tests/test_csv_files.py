@@ -214,7 +214,7 @@ def test_export_appends_or_overwrites_after_a_backup(spark, store):
     assert first_cells(appended) == [["log_seq", "1"], ["log_seq", "2"]]
     assert store.backups(exchange.EXPORT) == []
     assert first_cells(export(3, "overwrite", True)) == [["log_seq", "3"]]
-    assert store.folders(store.backups(exchange.EXPORT)[0]) == appended
+    assert store.at_backup(exchange.EXPORT, *store.backups(exchange.EXPORT)).folders(exchange.EXPORT) == appended
     with pytest.raises(SettingsError):
         export(4, "merge", True)
 

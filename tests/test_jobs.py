@@ -9,9 +9,9 @@ import pytest
 
 from pileon.config import Switches
 from pileon.errors import DataCheckError, MissingColumnsError, MissingTableError, SettingsError, StoreConflictError
-from pileon.operators.log import last_scrape
 from pileon.plans import lookups, posting, repair, scoring
 from pileon.plans.catch_up import catch_up
+from pileon.plans.consolidation import consolidate
 from pileon.plans.daily import redo_day, run_day
 from pileon.plans.profiling import profile_log
 from pileon.plans.stored_log import (
@@ -19,7 +19,9 @@ from pileon.plans.stored_log import (
     LAST_POST,
     LAST_SCRAPE,
     LOG,
+    LOG_CHANGES,
     VIEWS,
+    build_view,
     change_log_rows,
     create_log,
     read_log,
@@ -29,6 +31,7 @@ from pileon.plans.stored_log import (
     view_or_build,
 )
 from pileon.queries import analysis_sql
+from pileon.queries.posting import restore_and_redo_day
 from pileon.queries.trial import DEFAULTS
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
@@ -85,9 +88,13 @@ def ids(rows, column: str = "status_id") -> list:
     return sorted(row[0] for row in rows.select(column).collect())
 
 
-def assert_views_are_current(store) -> None:
-    for name, build in VIEWS.items():
-        assert_rows(store.read(name), rows_of(build(read_log(store)).toArrow()))
+def assert_views_are_current(store, names=VIEWS) -> None:
+    for name in names:
+        assert_rows(store.read(name), rows_of(build_view(name, read_log(store)).toArrow()))
+
+
+def sizes_of_backups(store) -> list[int]:
+    return [read_log(store.at_backup(LOG, backup)).count() for backup in store.backups(LOG)]
 
 
 def test_scoring_appends_reports_backs_up_and_moves_the_marks(to_score, store):
@@ -99,8 +106,8 @@ def test_scoring_appends_reports_backs_up_and_moves_the_marks(to_score, store):
 
     assert ids(scoring.score_accounts(to_score, store, NEXT_DAY)) == [42]
     assert store.backups(LOG) == ["score_log-scrape-2024-03-02_05-01-00"]
-    assert (store.read(store.backups(LOG)[0]).count(), read_log(store).count()) == (23, 24)
-    assert_rows(store.read(LAST_SCRAPE), rows_of(last_scrape(read_log(store)).toArrow()))
+    assert (sizes_of_backups(store), read_log(store).count()) == ([23], 24)
+    assert_views_are_current(store, [LAST_SCRAPE])
 
 
 def test_backfill_for_given_names_can_skip_logged_posts(to_score, store):
@@ -119,9 +126,10 @@ def test_a_supplied_timeline_may_have_other_columns_and_wider_types(to_score, st
 
 
 def test_a_second_timeline_is_scored_and_a_repeated_one_is_not(to_score, store):
-    for name, added in (("cy", [60]), ("ann", [5, 10, 40]), ("cy", [60])):
+    loads = [("cy", DEFAULTS, [60]), ("ann", DEFAULTS, [5, 10, 40]), ("cy", DEFAULTS, [60]), ("cy", NEXT_DAY, [60])]
+    for name, settings, added in loads:
         timeline = to_score["timeline_posts"].where(f"screen_name = '{name}'")
-        assert ids(scoring.score_timeline(timeline, to_score["post_pages"], store, DEFAULTS)) == added
+        assert ids(scoring.score_timeline(timeline, to_score["post_pages"], store, settings)) == added
     assert read_log(store).count() == 22 + 4
 
 
@@ -153,9 +161,29 @@ def test_a_day_is_redone_without_planning_an_action_twice(spark, tmp_path, to_sc
     assert len(store.backups(LOG)) == 1
 
 
+def test_a_redone_day_as_worked_out_by_hand(spark, tmp_path):
+    young = {"created_at": ago(1)}
+    folder = land(
+        tmp_path,
+        accounts=[account(n, name) for n, name in enumerate(["ann", "bo", "cy", "di"])],
+        profiles=[profile("ann"), profile("bo"), profile("cy")],
+        score_log=[logged(n, ["ann", "bo", "cy"][n // 23], ratio=2.0 if n % 23 == 3 else 0.5) for n in range(68)],
+        timeline_posts=[pulled(90, **young), pulled(91, "bo"), pulled(92, "cy", **young), pulled(93, "di", **young)],
+        post_pages=[page(90, 40), page(91, 4), page(92, 40), page(93, 4)],
+    )
+    # A young post first beats ann's row 3, and first takes cy from 22 open posts to 23. bo's row 26 wins both times.
+    wanted = [
+        ("ann", 1, 90, 23, 0, 23, 1, 3, 22, 4),
+        ("bo", 1, 26, 24, 1, 24, 1, 26, 91, 2),
+        ("cy", 1, 92, 22, 0, 0, 0, None, 67, 2),
+        ("di", 1, None, 0, 0, 0, 0, None, None, 0),
+    ]
+    assert_rows(restore_and_redo_day(spark, folder), wanted)
+
+
 def test_jobs_stop_on_a_missing_log_or_column(spark, tmp_path, store):
     folder = land(tmp_path)
-    for job in (scoring.score_accounts, posting.post_about_accounts):
+    for job in (scoring.score_accounts, posting.post_about_accounts, posting.resend_missing):
         with pytest.raises(MissingTableError, match="create one explicitly"):
             job(Tables(spark, folder), store, DEFAULTS)
     create_log(store)
@@ -175,12 +203,12 @@ def test_jobs_stop_on_a_missing_log_or_column(spark, tmp_path, store):
     ("view", "job"), [(LAST_SCRAPE, scoring.score_accounts), (LAST_POST, posting.post_about_accounts)]
 )
 def test_a_view_with_two_rows_for_an_account_stops_the_job(spark, to_score, store, view, job):
-    with store.step():
+    with store.run():
         store.replace(view, frame(spark, "score_log", [logged(10), logged(11)]))
-    version = store.version
+    version = store.last_run
     with pytest.raises(DataCheckError, match=view):
         job(to_score, store, DEFAULTS)
-    assert Store(spark, store.root).version == version
+    assert Store(spark, store.root).last_run == version
 
 
 def test_a_day_stopped_at_each_step_ends_the_same(spark, tmp_path, to_score, store):
@@ -194,7 +222,7 @@ def test_a_day_stopped_at_each_step_ends_the_same(spark, tmp_path, to_score, sto
     finished = Store(spark, store.root)
     assert_rows(finished.read(posting.ACTIONS).select("action", "status_id"), [("favorite", 40), ("reply", 40)])
     assert_rows(finished.read(LAST_POST).select("status_id", "posted"), [(40, 1)])
-    assert_rows(finished.read(LAST_SCRAPE), rows_of(last_scrape(read_log(finished)).toArrow()))
+    assert_views_are_current(finished, [LAST_SCRAPE])
     assert finished.backups(LOG) == ["score_log-post-2024-03-01_05-01-00"]
 
 
@@ -310,6 +338,45 @@ def test_a_change_that_would_add_or_move_log_rows_is_refused(spark, set_up, stor
     assert ids(read_log(store)) == [1, 2]
 
 
+def test_changes_of_several_runs_read_the_same_once_the_log_is_consolidated(spark, set_up, store):
+    set_up(score_log=[logged(1), logged(2), logged(3)])
+    for changes in ([logged(1, text_post="a"), logged(2, text_post="b")], [logged(1, text_post="c")]):
+        change_log_rows(store, frame(spark, LOG, changes), read_log(store))
+    wanted = [(1, "c"), (2, "b"), (3, None)]
+    assert_rows(read_log(store).select("log_seq", "text_post"), wanted)
+    consolidate(store, LOG)
+    assert (len(store.folders(LOG)), store.has(LOG_CHANGES), len(store.expired_folders())) == (1, False, 2)
+    assert_rows(read_log(store).select("log_seq", "text_post"), wanted)
+
+
+def test_missing_actions_are_planned_again_once(set_up, store):
+    def answer(status_id: int, **values) -> dict:
+        return pulled(status_id, "bot", **values)
+
+    texts = {4: " ", 5: "", 6: "😀" * 281, 7: "😀" * 280}
+    log = [announced(1), announced(2), announced(3, status_id=4), logged(8)]
+    both = answer(70, reply_to_status_id=1, quoted_status_id=1)
+    tables = set_up(
+        score_log=log + [announced(n, text_post=text) for n, text in texts.items()],
+        own_posts=[
+            *(both, both),
+            *(answer(71, reply_to_status_id=2), answer(72, quoted_status_id=2)),
+            answer(73, quoted_status_id=4, is_retweet=True),
+        ],
+        own_favorites=[pulled(n, favorited_by="bot") for n in (1, 1, 4, 5, 6, 7, 8)],
+    )
+    with stop_at_publish():
+        posting.resend_missing(tables, store, DEFAULTS)
+    for settings in (DEFAULTS, NEXT_DAY):
+        states = posting.resend_missing(tables, store, settings)
+    assert_rows(states.where("sent_status_id IS NOT NULL").select("n_found", "sent_status_id"), [(1, 70), (2, 72)])
+    planned = store.read(posting.RESENDS).select("status_id", "action", "message", "planned_at")
+    assert_rows(planned, [(2, "favorite", None, RUN), (4, "reply", " ", RUN), (7, "reply", texts[7], RUN)])
+    problems = store.read(posting.DELIVERY_PROBLEMS).select("status_id", "state")
+    assert_rows(problems, [(2, "repeated"), (5, "no_text"), (6, "too_long")])
+    assert_rows(read_log(store), rows_of(tables[LOG].toArrow()))
+
+
 def test_resorting_takes_a_snapshot_and_never_replaces_one(set_up, store):
     set_up(score_log=[logged(5, "bo"), logged(7, created_at=None), logged(9)])
     with stop_at_publish():
@@ -317,7 +384,7 @@ def test_resorting_takes_a_snapshot_and_never_replaces_one(set_up, store):
     assert ids(read_log(store), "log_seq") == [5, 7, 9]
     repair.sort_by_account(store, DEFAULTS)
     assert_rows(read_log(store).select("log_seq", "text"), [(1, "post 9"), (2, "post 7"), (3, "post 5")])
-    assert ids(store.read("score_log-2024-03-01_05-01-00"), "log_seq") == [5, 7, 9]
+    assert ids(read_log(store.at_backup(LOG, "score_log-2024-03-01_05-01-00")), "log_seq") == [5, 7, 9]
     with pytest.raises(StoreConflictError):
         repair.sort_by_account(store, DEFAULTS)
 
@@ -328,7 +395,7 @@ def test_repeats_are_dropped_by_the_unit_and_columns_given(set_up, store):
     assert ids(repair.drop_repeated_scorings(store, DEFAULTS), "log_seq") == [1, 2, 3]
     assert ids(repair.drop_repeated_scorings(store, DEFAULTS, "day"), "log_seq") == [1, 3]
     assert ids(repair.drop_repeated_scorings(store, DEFAULTS, "day", ignore="count$"), "log_seq") == [1]
-    assert [store.read(backup).count() for backup in store.backups(LOG)] == [3, 3, 2]
+    assert sizes_of_backups(store) == [3, 3, 2]
 
 
 def test_a_shorter_lookup_is_reported_and_the_old_one_kept(spark, tmp_path, store, caplog):
@@ -337,7 +404,7 @@ def test_a_shorter_lookup_is_reported_and_the_old_one_kept(spark, tmp_path, stor
     with caplog.at_level(logging.WARNING):
         assert_rows(lookups.rebuild_tone_table(tables, store, DEFAULTS), [("fun", "positive"), (None, None)])
     assert "3 rows against 2" in caplog.text
-    assert store.read(store.backups("tones")[0]).count() == 3
+    assert store.at_backup("tones", *store.backups("tones")).read("tones").count() == 3
 
 
 def test_a_lookup_can_be_built_for_the_first_time(spark, tmp_path, store):

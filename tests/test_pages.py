@@ -2,9 +2,10 @@
 
 import random
 import re
+import time
 from html.parser import HTMLParser
 
-from pileon.functions import markup
+from pileon.functions import markup, tags
 from pileon.functions.sql import literal
 from pileon.operators.pages import COUNTER_ID_PREFIX, counters_per_fetch
 from pileon.queries.scoring import page_reply_counts
@@ -37,6 +38,9 @@ READINGS = [
     ('<p id="ID">7<p>9', 7),
     ('<ul><li id="ID">1<ul><li>2</ul><li>9</ul>', 12),
     ('<table><tr><td id="ID">7<td>9</table>', 7),
+    ("<table><tr><td><span id=ID>7<td>9</table>", 7),
+    ("<p><span id=ID>7<p>9", 7),
+    ("<p>9<div><span id=ID>1<div>2</div></span>9</div>", 12),
     ('<body><span id="ID">7</body>', 7),
     ('<div id="ID">7' + "<span>" * 30_000 + "</u>" * 30_000 + "</div>9", 7),
     ("<template><span id=ID>9</span></template><span id=ID>7</span>", 7),
@@ -97,7 +101,7 @@ def test_counters_are_read_as_a_browser_shows_them(spark):
     assert [(html, reading) for (html, wanted), reading in zip(READINGS, got) if reading != wanted] == []
 
 
-def test_the_pattern_never_disagrees_with_the_full_reader(spark):
+def test_the_pattern_never_disagrees_with_the_tag_reader(spark):
     pieces = [
         *('<span id="ID">', "<b ID=ID>", "<div id='ID' a>", '<p x="1"id=ID >', '<a data-id="ID">', '<i id="ID2">') * 2,
         *("<span>", "</span>", "</span>", "<b>", "</b>", "</B >", "<div>", "</div>", "<p>", "</p>", "<br>") * 2,
@@ -109,10 +113,25 @@ def test_the_pattern_never_disagrees_with_the_full_reader(spark):
     ]
     rng = random.Random(0)
     pages = ["".join(rng.choices(pieces, k=rng.randint(1, 10))) for _ in range(20_000)]
-    wanted = [markup.element_text(_with_id(html, n), f"{COUNTER_ID_PREFIX}{n}") for n, html in enumerate(pages)]
+    rows = frame(spark, "post_pages", [page(n, html=_with_id(html, n)) for n, html in enumerate(pages)])
+    by_tags = rows.selectExpr("status_id", tags.element_digits("html", f"concat('{COUNTER_ID_PREFIX}', status_id)"))
+    wanted = [digits for _, digits in sorted(by_tags.collect())]
     assert [html for html, got, text in zip(pages, _read(spark, pages), wanted) if got != _reading_of(text)] == []
 
 
+def test_pages_built_to_be_slow_are_read_in_seconds(spark):
+    formatting, names = ("".join(map(tag.format, range(30_000))) for tag in ("<b class={}>", "<x-{}>"))
+    pages = [
+        f"<div>{formatting}</div>{'<p>x' * 30_000}<span id=ID>7",
+        f"{names}<span id=ID>7{names}{names.replace('<', '</') * 2}9",
+        f"{'<template>' * 30_000}<b id=ID>9{'</template>' * 30_000}<b id=ID>7",
+        f"{'<table><td><svg><style/>' * 30_000}<b id=ID>7{'<a b=' * 30_000}",
+    ]
+    started = time.monotonic()
+    assert _read(spark, pages) == [7] * 4
+    assert time.monotonic() - started < 30
+
+
 class _CounterText(HTMLParser):
     def __init__(self, html: str, wanted_id: str):
         super().__init__()
@@ -133,6 +152,21 @@ class _CounterText(HTMLParser):
             self.text += data
 
 
+def test_well_formed_pages_of_any_shape_read_the_same_with_the_standard_parser(spark):
+    rng = random.Random(1)
+
+    def content(depth: int) -> str:
+        if depth == 0 or rng.random() < 0.3:
+            return rng.choice(["", "", "x", "1", "&#50;", "&#x33;", "&frac12;", "&#8239;", "<!-- 9 -->"])
+        name = rng.choice(["div", "span", "b", "section", "x-count", "em", "ul"])
+        inside = "".join(content(depth - 1) for _ in range(rng.randint(0, 3)))
+        return f"<{name}{rng.choice(['', '', ' class=a9', ' id=ID'])}>{inside}</{name}>"
+
+    pages = [content(6) for _ in range(3000)]
+    wanted = [_CounterText(_with_id(html, n), f"{COUNTER_ID_PREFIX}{n}").text for n, html in enumerate(pages)]
+    assert [html for html, got, text in zip(pages, _read(spark, pages), wanted) if got != _reading_of(text)] == []
+
+
 def test_stored_pages_read_the_same_with_the_standard_parser(spark):
     wanted = set()
     for row in read_landed(data_dir("sf0.01"), "post_pages"):
@@ -143,7 +177,7 @@ def test_stored_pages_read_the_same_with_the_standard_parser(spark):
     assert_rows(page_reply_counts(spark, data_dir("sf0.01")), list(wanted))
 
 
-def test_ordinary_pages_never_reach_python(spark):
+def test_ordinary_pages_are_never_cut_into_tags(spark):
     subject = f"concat('{COUNTER_ID_PREFIX}', status_id, ' ', html)"
     element = f"regexp_extract({subject}, {literal(markup.PLAIN_ELEMENT)}, {markup.PLAIN_ELEMENT_GROUP})"
     assert Tables(spark, data_dir("sf0.01"))["post_pages"].where(f"{element} = '{markup.IRREGULAR}'").isEmpty()

@@ -1,4 +1,4 @@
-"""Stored tables: all-or-nothing steps, backups and upserts."""
+"""Stored tables: all-or-nothing runs, versions of rows, and backups."""
 
 from pathlib import Path
 
@@ -8,10 +8,10 @@ import pytest
 
 from pileon.errors import MissingTableError, StoreConflictError
 from pileon.schemas import TIMELINE_POSTS
-from pileon.sources import store as store_module
 from pileon.sources import timeline_cache
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
+from pileon.streaming.runner import latest_rows
 from tests.comparing import assert_rows
 from tests.conftest import stop_at_publish
 from tests.rows import RUN, frame, pulled
@@ -29,12 +29,12 @@ def test_landed_tables_get_their_declared_types_and_optional_columns(spark, tmp_
     assert_rows(timeline.select("fetched_at", "quoted_status_id"), [(RUN, None)])
 
 
-def test_a_stopped_step_changes_nothing(spark, store):
-    with store.step():
+def test_a_stopped_run_changes_nothing(spark, store):
+    with store.run():
         store.replace("a", pairs(spark, (1, 1)))
-    with stop_at_publish(), store.step("job", 1):
+    with stop_at_publish(), store.run("job", 1):
         store.append("a", pairs(spark, (2, 2)))
-        with store.step():
+        with store.run():
             store.replace("b", pairs(spark, (3, 3)))
     for seen in (store, Store(spark, store.root)):
         assert_rows(seen.read("a"), [(1, 1)])
@@ -42,9 +42,9 @@ def test_a_stopped_step_changes_nothing(spark, store):
         assert not seen.finished("job", 1)
 
 
-def test_a_reopened_store_finds_the_latest_step(spark, store):
+def test_a_reopened_store_finds_the_latest_run(spark, store):
     for position in range(1, 11):
-        with store.step("job", position):
+        with store.run("job", position):
             pass
         reopened = Store(spark, store.root)
         assert reopened.finished("job", position)
@@ -53,97 +53,97 @@ def test_a_reopened_store_finds_the_latest_step(spark, store):
 
 def test_a_second_writer_is_refused(spark, store):
     other = Store(spark, store.root)
-    with store.step("first", 1):
+    with store.run("first", 1):
         pass
-    with pytest.raises(StoreConflictError), other.step("second", 1):
+    with pytest.raises(StoreConflictError), other.run("second", 1):
         pass
     assert other.finished("first", 1)
 
 
-def test_changes_need_a_step_and_reads_need_a_table(store):
+def test_changes_need_a_run_and_reads_need_a_table(store):
     with pytest.raises(RuntimeError):
         store.forget("a")
     with pytest.raises(MissingTableError):
         store.read("a")
 
 
-def test_backups_expire_from_the_catalog_but_stay_on_disk(spark, store):
+def test_backups_expire_but_stay_on_disk(spark, store):
     folders = []
     for day in range(4):
-        with store.step():
+        with store.run():
             store.back_up("a", f"day{day}", keep=2)
             store.replace("a", pairs(spark, (day, day)))
         folders += store.folders("a")
     assert store.backups("a") == ["a-day2", "a-day3"]
     assert store.expired_folders() == folders[:1]
     assert all(Path(folder.removeprefix("file:")).is_dir() for folder in folders)
-    with pytest.raises(StoreConflictError), store.step():
+    with pytest.raises(StoreConflictError), store.run():
         store.back_up("a", "day3")
-    with store.step():
+    with store.run():
         store.restore("a", "a-day2")
     assert_rows(store.read("a"), [(1, 1)])
 
 
 def test_a_held_backup_outlasts_retention_and_brings_its_companions_back(spark, store):
-    with store.step("job", 1):
+    with store.run("job", 1):
         store.replace("a", pairs(spark, (1, 1)))
         store.replace("view", pairs(spark, (1, 1)))
-    with store.step("job", 2):
-        held = store.back_up("a", "held", held=True, along=["view", "job"])
+    with store.run("job", 2):
+        held = store.back_up("a", "held", held=True, along=["view*", "job"])
         store.replace("view", pairs(spark, (2, 2)))
         store.replace("view-too", pairs(spark, (2, 2)))
         store.back_up("a", "one", keep=1)
         store.back_up("a", "two", keep=1)
     assert (store.backups("a"), store.expired_folders()) == ([held, "a-two"], [])
-    with store.step():
+    with store.run():
         store.restore("a", held)
         store.back_up("a", "three", keep=1)
     assert_rows(store.read("view"), [(1, 1)])
     assert (store.has("view-too"), store.finished("job", 2), store.backups("a")) == (False, False, ["a-three"])
 
 
-def test_appended_folders_are_merged_without_rewriting_a_large_one(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    with store.step():
-        store.replace("a", spark.range(10, 50_000))
-        [large] = store.folders("a")
-        for number in range(10):
-            store.append("a", spark.range(number, number + 1))
-    assert store.folders("a")[0] == large and len(store.folders("a")) <= 3
-    assert sorted(store.read("a").toArrow()["id"].to_pylist()) == list(range(50_000))
+def test_a_restore_leaves_out_later_runs_and_can_itself_be_undone(spark, store):
+    def append(value: int, backup: str) -> None:
+        with store.run():
+            store.back_up("a", backup)
+            for name in ("a", "a_neighbour"):
+                store.append(name, pairs(spark, (value, value)))
+
+    def keys_after_restoring(backup: str) -> list[int]:
+        with store.run():
+            store.restore("a", backup)
+        return sorted(row.k for row in Store(spark, store.root).read("a").collect())
+
+    append(1, "before-1")
+    append(2, "before-2")
+    append(3, "before-3")
+    assert keys_after_restoring("a-before-2") == [1]
+    append(4, "before-4")
+    append(5, "before-5")
+    assert keys_after_restoring("a-before-3") == [1, 2]
+    assert keys_after_restoring("a-before-5") == [1, 4]
+    assert store.read("a_neighbour").count() == 5
+    assert len(store.expired_folders()) == 2
 
 
 def test_a_folder_of_which_one_partition_is_in_use_has_not_expired(spark, store):
     rows = pairs(spark, (1, 1), (2, 2))
-    with store.step():
+    with store.run():
         store.attach("b", store.partition(store.stage("a", rows, "k"), "k", 2), rows.drop("k").schema)
     assert_rows(store.read("b"), [(2,)])
     assert Store(spark, store.root.replace("file:/", "file:///") + "/").expired_folders() == []
 
 
-@pytest.fixture(params=[0, 1], ids=["folded into the table", "merged with each other"])
-def few_pending_upserts(request, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
-    monkeypatch.setattr(store_module, "MAX_PENDING_SHARE", request.param)
-
-
-def test_upserts_replace_and_remove(spark, store, few_pending_upserts):
+def test_the_latest_version_of_a_row_wins_also_within_a_run(spark, store):
     wanted = {3: 9, 4: 9, 5: 9}
-    with store.step():
+    with store.run():
         store.replace("a", pairs(spark, *wanted.items()))
-    for changes in ([(1, 1), (2, 1), (3, 1)], [(1, 2), (2, 0)], [(2, 3), (4, 0)], [(3, 0), (1, 4)], [(1, 5)]):
-        with store.step():
-            store.upsert("a", pairs(spark, *changes), ["k"], remove_if="v = 0")
-        wanted.update(changes)
-        assert_rows(store.read("a"), [(k, v) for k, v in wanted.items() if v])
-        assert len(store.folders("a")) <= 3
-
-
-def test_upserts_can_add_up(spark, store, few_pending_upserts):
-    for changes in ([(1, 1), (2, 1)], [(1, 2)], [(1, 4), (3, 1)], [(1, 8)]):
-        with store.step():
-            store.upsert("a", pairs(spark, *changes).selectExpr("k", "bigint(v) AS v"), ["k"], combine={"v": "sum"})
-    assert_rows(store.read("a"), [(1, 15), (2, 1), (3, 1)])
+    for writes in ([[(1, 1), (2, 1), (3, 1)]], [[(1, 2), (2, 0)], [(2, 3), (4, 0)], [(2, 1)]], [[(3, 0), (1, 4)]]):
+        with store.run():
+            for changes in writes:
+                store.append("a", pairs(spark, *changes))
+                wanted.update(changes)
+        assert_rows(latest_rows(store, "a", "k"), list(wanted.items()))
 
 
 def test_one_accounts_cache_is_replaced_alone_and_backed_up(spark, store, monkeypatch):

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from pileon.plans.consolidation import consolidate
 from pileon.plans.stored_log import LOG, read_log
 from pileon.queries.trial import DEFAULTS
 from pileon.sources.store import Store
@@ -24,7 +25,7 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, store, tmp_path)
     frame(spark, LOG, [logged(n) for n in range(30)]).repartition(6).write.parquet(str(tmp_path / f"{LOG}.parquet"))
     query = marks.follow_account_marks(replay(Tables(spark, tmp_path), LOG, "log_seq"), store)
     assert [str(tmp_path) in batch.sources[0].description for batch in query.recentProgress] == [True] * 3
-    assert_rows(store.read(marks.ACCOUNT_MARKS), [("ann", 30, 30, 0, 29, None)])
+    assert_rows(marks.account_marks(store), [("ann", 30, 30, 0, 29, None)])
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before the write", "after the write"])
@@ -34,8 +35,9 @@ def test_reply_counts_survive_a_stop(spark, store, deliver, published):
         refetched = found(2, 9, fetched_at=RUN, created_at=ago(900))
         replies.follow_reply_counts(deliver("search_posts", refetched, found(3, 9)), store)
     resumed = Store(spark, store.root)
+    consolidate(resumed, replies.REPLY_COUNTS)
     replies.follow_reply_counts(deliver("search_posts", found(3, 9), found(4, 8)), resumed)
-    assert_rows(resumed.read(replies.REPLY_COUNTS), [(9, 3, ago(900), ago(30)), (8, 1, ago(30), ago(30))])
+    assert_rows(replies.reply_counts(resumed), [(9, 3, ago(900), ago(30)), (8, 1, ago(30), ago(30))])
 
 
 def test_a_running_stream_lets_late_replies_correct_their_hour(spark, store, deliver):
@@ -48,7 +50,7 @@ def test_a_running_stream_lets_late_replies_correct_their_hour(spark, store, del
     query = replies.follow_hourly_replies(late, accounts, store, every="1 second")
     query.processAllAvailable()
     query.stop()
-    assert_rows(store.read(replies.HOURLY_REPLIES), [("ann", ago(500, minutes=1), 2), ("ann", ago(minutes=1), 1)])
+    assert_rows(replies.hourly_replies(store), [("ann", ago(500, minutes=1), 2), ("ann", ago(minutes=1), 1)])
 
 
 def test_hourly_counts_keep_their_state_while_nobody_is_tracked(spark, store, deliver):
@@ -57,11 +59,11 @@ def test_hourly_counts_keep_their_state_while_nobody_is_tracked(spark, store, de
         return replies.follow_hourly_replies(deliver("search_posts", *rows), frame(spark, "accounts", tracked), store)
 
     arrive([], 7)
-    assert store.read(replies.HOURLY_REPLIES).isEmpty()
+    assert replies.hourly_replies(store).isEmpty()
     arrive([account(1, "ann")], 1, 10)
     arrive([], 8)
     query = arrive([account(1, "ann")], 1, 2, 11)
-    assert_rows(store.read(replies.HOURLY_REPLIES).drop("hour_start"), [("ann", 2)])
+    assert_rows(replies.hourly_replies(store).drop("hour_start"), [("ann", 2)])
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
@@ -70,7 +72,7 @@ def test_marks_count_a_repeated_batch_once(spark, store, deliver):
     with stop_at_publish(published=True):
         marks.follow_account_marks(deliver(LOG, announced(1)), store)
     marks.follow_account_marks(deliver(LOG, logged(3)), store)
-    assert_rows(store.read(marks.ACCOUNT_MARKS), [("ann", 4, 3, 1, 3, 1)])
+    assert_rows(marks.account_marks(store), [("ann", 4, 3, 1, 3, 1)])
 
 
 def test_scores_are_revised_and_withdrawn_by_later_fetches(spark, store, deliver):
@@ -78,7 +80,7 @@ def test_scores_are_revised_and_withdrawn_by_later_fetches(spark, store, deliver
 
     def arrive(posts: list[dict], pages: list[dict], scores: list[tuple], newest: int) -> None:
         scoring.follow_scores(deliver("timeline_posts", *posts), deliver("post_pages", *pages), log, store, DEFAULTS)
-        assert_rows(store.read(scoring.SCORED_POSTS).select("status_id", "ratio"), scores)
+        assert_rows(scoring.scored_posts(store).select("status_id", "ratio"), scores)
         assert_rows(store.read(scoring.NEWEST_SCORED).select("status_id"), [(newest,)])
 
     arrive([pulled(1), pulled(3)], [page(1, 4), page(2, 8), page(3)], [(1, 1.0)], newest=1)
@@ -89,10 +91,10 @@ def test_scores_are_revised_and_withdrawn_by_later_fetches(spark, store, deliver
 def test_a_young_score_counts_once_its_post_has_matured(spark, store, deliver):
     posts, pages = deliver("timeline_posts", pulled(1, created_at=ago(11))), deliver("post_pages", page(1))
     scoring.follow_scores(posts, pages, frame(spark, LOG, []), store, DEFAULTS)
-    tables = (scoring.YOUNG_POSTS, scoring.SCORED_POSTS, scoring.NEWEST_SCORED)
-    assert [store.read(name).count() for name in tables] == [1, 0, 0]
+    readers = (scoring.young_posts, scoring.scored_posts, lambda store: store.read(scoring.NEWEST_SCORED))
+    assert [read(store).count() for read in readers] == [1, 0, 0]
     scoring.release_matured(store, replace(DEFAULTS, run_time=ago(-1)))
-    assert [store.read(name).count() for name in tables] == [0, 1, 1]
+    assert [read(store).count() for read in readers] == [0, 1, 1]
 
 
 def test_posts_wait_across_a_stop_and_are_released_once(spark, store, deliver):
@@ -116,7 +118,7 @@ def test_posts_wait_across_a_stop_and_are_released_once(spark, store, deliver):
 
 
 def test_an_older_update_never_overwrites_a_newer_one(spark, store, deliver):
-    with store.step():
+    with store.run():
         store.replace(LOG, frame(spark, LOG, [logged(1), logged(2)]))
     newer, failed = update(5, 1, text_post="new"), update(6, 1, posted=0, status_id_post="-42")
     with stop_at_publish(published=True):
@@ -125,4 +127,4 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, store, deliver):
     outcomes.follow_outcomes(deliver("outcome_updates", older, failed, update(7, 9)), store)
     merged = read_log(store).select("log_seq", "posted", "text_post", "last_update_seq")
     assert_rows(merged, [(1, 1, "new", 5), (2, 0, None, None)])
-    assert_rows(store.read(outcomes.SET_ASIDE).select("update_seq", "reason"), [(6, "failed"), (7, "unmatched")])
+    assert_rows(outcomes.updates_set_aside(store).select("update_seq", "reason"), [(6, "failed"), (7, "unmatched")])
