@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -49,12 +49,16 @@ class Linker:
     """`payloads` has the `payload` of each `node`. `matcher` takes an array of payloads and returns a function that
     tells which of several match one, by their places in that array. A block holds about `block_rows` members or
     `block_bytes` of payload, whichever is reached first.
+
+    Where more than a block of a group are outsiders, `regroup` gets its members first. It may split the group or leave
+    members out, as long as all that match stay together.
     """
 
     payloads: DataFrame
     matcher: Matcher
     block_rows: int
     block_bytes: int = 2**21
+    regroup: Callable[[DataFrame], DataFrame] | None = None
 
     def components(self, members: DataFrame) -> DataFrame:
         """The `connected_components` of all matching pairs that share a group in `members` (group, node, bytes)."""
@@ -85,11 +89,15 @@ class Linker:
         outside, by_bytes = "(sum(load) - max(load))", f"sum(load) / greatest(sum(bytes), 1) * {self.block_bytes}"
         block = f"greatest(least({outside}, {by_bytes}), {self.block_bytes})"
         cuts = [f"ceil({outside} / {block}) AS outer_blocks", f"ceil(sum(load) / {block}) AS blocks"]
-        unsettled = parts.groupBy("group").agg(*exprs("max(struct(load, label)).label AS main", *cuts))
-        unsettled, found = materialize_counting(unsettled.where("outer_blocks > 0"), groups="true")
-        if not found["groups"]:
+        scattered = f"{outside} > {self.block_bytes} AS scattered"
+        unsettled = parts.groupBy("group").agg(*exprs("max(struct(load, label)).label AS main", *cuts, scattered))
+        unsettled, found = materialize_counting(unsettled.where("outer_blocks > 0"), all="true", scattered="scattered")
+        if not found["all"]:
             return None
         rows = join_lookup(labelled, unsettled, "group", spread_by="node")
+        if found["scattered"] and self.regroup:
+            loose, close = (rows.where(f"scattered = {flag}").select("group", "node", "bytes") for flag in (True, False))
+            return replace(self, regroup=None)._tiles_for_outsiders(close.unionByName(self.regroup(loose)), joined)
         seekers = rows.where("label != main").selectExpr(
             "*",
             "pmod(xxhash64(node), outer_blocks) AS outer_block",

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pileon.errors import SettingsError
 from pileon.functions.sql import exprs
 from pileon.llm.arrays import binary_array, portions, text_bytes
+from pileon.llm.components import connected_components
 from pileon.llm.dart_minhash import signatures, similarity_among, weighted_shingles
 from pileon.llm.frames import all_but, or_empty, readable, workspace
 from pileon.llm.linking import Linker
-from pileon.operators.joins import join_lookup
-from pileon.operators.upserts import without_keys
+from pileon.llm.prefix_filter import possible_links
+from pileon.operators.joins import join_lookup, without_keys
 from pileon.session import materialize, materialize_counting
 
 _PORTION_BYTES = 2**17
@@ -57,6 +58,10 @@ def _texts_match(shingle_words: int, threshold: float, payloads: pa.Array) -> Ca
     return lambda one, others: similarity(one, others) >= threshold - 1e-12
 
 
+def _as_groups(components: DataFrame) -> DataFrame:
+    return components.selectExpr("explode(array(node, parent)) AS node", "parent AS group").distinct()
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """Two texts are linked if the weighted Jaccard similarity of their word shingles is `threshold` or more.
@@ -66,7 +71,7 @@ class NearDuplicates:
     large buckets are spread over tasks.
 
     Null, empty and blank texts are copies of each other. A row without a doc_id joins only its exact copies.
-    Different texts under one doc_id can tie their classes together.
+    Different texts under one doc_id can tie their classes together. An empty table gives no rows.
     """
 
     shingle_words: int = 5
@@ -156,11 +161,15 @@ class NearDuplicates:
 
     def _verified(self, docs: DataFrame, neighbours: DataFrame) -> DataFrame:
         """Split each neighbourhood into the components that exact similarity gives."""
-        groups = neighbours.selectExpr("explode(array(node, parent)) AS node", "parent AS group").distinct()
         rows = docs.selectExpr("doc_id AS node", "text")
-        wanted = join_lookup(rows, groups, "node", spread_by="text", few_match=True)
+        wanted = join_lookup(rows, _as_groups(neighbours), "node", spread_by="text", few_match=True)
         wanted = wanted.select("group", "node", readable("text").alias("payload")).distinct()
         wanted = materialize(wanted.withColumn("bytes", F.octet_length("payload")))
         overlap = partial(_texts_match, self.shingle_words, self.threshold)
-        by_text = Linker(wanted.select("node", "payload"), overlap, self.block_rows)
+
+        def by_rare_shingles(members: DataFrame) -> DataFrame:
+            links = possible_links(wanted.join(members, "node", "left_semi"), self.shingle_words, self.threshold)
+            return members.drop("group").join(_as_groups(connected_components(links)), "node")
+
+        by_text = Linker(wanted.select("node", "payload"), overlap, self.block_rows, regroup=by_rare_shingles)
         return by_text.components(wanted.drop("payload"))

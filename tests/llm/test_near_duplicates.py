@@ -9,7 +9,9 @@ import pytest
 
 from pileon.llm.components import LINKS, connected_components
 from pileon.llm.dart_minhash import WeightedSets, signatures, similarity_among, weighted_shingles
+from pileon.llm.linking import Linker
 from pileon.llm.near_duplicates import NearDuplicates
+from pileon.llm.prefix_filter import possible_links
 from tests.comparing import assert_rows
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -98,6 +100,37 @@ def test_split_and_crowded_buckets_lose_no_link(spark, as_if_large):
     assert_rows(found, brute_force(enumerate(texts)))
 
 
+def test_the_prefix_filter_keeps_every_class_together(spark):
+    rows = [(node, text or "") for node, text in enumerate(families())]
+    texts = spark.createDataFrame(rows, "node long, payload string").selectExpr("*", "7L AS group")
+    together = least_reachable(range(len(rows)), possible_links(texts, 5, 0.8).collect())
+    assert all(together[node] == together[least] for node, least in brute_force(rows))
+    assert len(set(together.values())) > 40
+
+
+def test_a_family_just_under_the_threshold_is_not_compared_all_against_all(spark, monkeypatch):
+    template, pairs, links = made_up_words(104, 0), [], Linker._links
+
+    def counting(linker, tiles):
+        pairs[-1] += tiles.groupBy("tile").count().selectExpr("coalesce(sum(count * count), 0)").first()[0]
+        return links(linker, tiles)
+
+    monkeypatch.setattr(Linker, "_links", counting)
+    for size in (400, 800):
+        texts = [" ".join(template + made_up_words(15, number + 1)) for number in range(size)]
+        pairs.append(0)
+        found = NearDuplicates(block_rows=4).classes(documents(spark, [*texts, f"{texts[9]} more"]))
+        assert_rows(found, [*zip(range(size), range(size)), (size, 9)])
+    assert pairs[1] < 2.3 * pairs[0]
+
+
+def test_looser_settings_catch_copies_with_a_tenth_of_their_words_changed(spark):
+    chance, originals = random.Random(0), [made_up_words(200, seed) for seed in range(100)]
+    edited = [[word if chance.random() > 0.1 else "edit" for word in words] for words in originals]
+    loose = NearDuplicates(shingle_words=2, threshold=0.5, bands=40, band_size=3)
+    assert_rows(loose.classes(documents(spark, map(" ".join, originals + edited))), [(n, n % 100) for n in range(200)])
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long = " ".join(made_up_words(100_000, 1))
     rows = [(5, long), (3, f"{long} more"), (3, f"{long} more"), (None, long), (7, None), (8, ""), (None, "alone")]
