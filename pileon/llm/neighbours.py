@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, from balanced posting lists with replicated boundary vectors.
 
 Both tables have the columns vec_id and embedding. A row takes no part if its id is null, or its vector is null, zero,
-holds a null or non-finite component, or has another length than most. Rows that share an id count as one.
+or holds a null or non-finite component. Rows that share an id count as one. Vectors of different lengths have no
+cosine, so each length has lists of its own, and a query's candidates are the vectors as long as it is.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from pileon.llm.frames import uniform
 from pileon.session import materialize, materialize_counting
 
 _ROWS_AT_ONCE = 256
+_SAMPLED_PER_LIST = 8
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -36,6 +39,14 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length among the vectors, the places of those that have it, and their unit vectors."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths).tolist():
+        places = np.flatnonzero(lengths == length)
+        yield length, places, _unit_vectors(embeddings.take(places))
+
+
 def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
     """Which of the sorted `groups` are among the first `count` of their value."""
     return ranges(0, np.diff(np.flatnonzero(changes(groups)), append=len(groups))) < count
@@ -69,11 +80,11 @@ def _search(queries: DataFrame, postings: DataFrame, count: int, tile_rows: int)
         return F.coalesce(F.get(F.expr(f"array({', '.join(map(str, each))})"), "list"), F.lit(1))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        listed = rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
+        listed = rows.selectExpr("vec_id", "embedding", "size(embedding) AS length", "explode(lists) AS list")
         placed = listed.withColumn(own, F.pmod(F.hash("vec_id"), counts[own]))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), counts[other] - 1)))
 
-    counts, tile = {"block": parts(queries), "shard": parts(postings)}, ["list", "block", "shard"]
+    counts, tile = {"block": parts(queries), "shard": parts(postings)}, ["length", "list", "block", "shard"]
     tiles = dealt(queries, "block", "shard").groupBy(tile).cogroup(dealt(postings, "shard", "block").groupBy(tile))
     found = tiles.applyInArrow(lambda asking, stored: _nearest_in_tile(asking, stored, count), _FOUND)
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
@@ -81,22 +92,32 @@ def _search(queries: DataFrame, postings: DataFrame, count: int, tile_rows: int)
     return once.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {count}")
 
 
-def _with_lists(rows: DataFrame, choose: Callable[[np.ndarray], list]) -> DataFrame:
+def _with_lists(rows: DataFrame, routers: dict[int, Router], choose: Callable[[Router, np.ndarray], list]) -> DataFrame:
+    def lists_of(embeddings: pa.Array) -> pa.Array:
+        chosen = {}
+        for length, places, vectors in _by_length(embeddings):
+            if length in routers:
+                chosen.update(zip(places.tolist(), choose(routers[length], vectors)))
+        return pa.array([chosen.get(place, [0]) for place in range(len(embeddings))], pa.list_(pa.int32()))
+
     @F.arrow_udf("array<int>")
     def lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for embeddings in batches:
             for first in range(0, len(embeddings), _ROWS_AT_ONCE):
-                yield pa.array(choose(_unit_vectors(embeddings.slice(first, _ROWS_AT_ONCE))), pa.list_(pa.int32()))
+                yield lists_of(embeddings.slice(first, _ROWS_AT_ONCE))
 
     return materialize(rows.withColumn("lists", lists("embedding")))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`postings` holds every usable row with its `lists`. `router` is None if there was no such row."""
+    """`postings` holds every usable row with its `lists`, and `routers` a router for each length in the sample.
+
+    The vectors of a length too rare for that are one list, which is searched exactly.
+    """
 
     postings: DataFrame
-    router: Router | None
+    routers: dict[int, Router]
     tile_rows: int
 
     @classmethod
@@ -114,21 +135,15 @@ class VectorIndex:
 
         The centroids are fitted, and the breadth of a search is tuned to `recall`, on at most `sample_rows` rows.
         """
-        usable = _usable(embeddings)
-        draw = uniform("vec_id")
-        by_size = usable.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("count"), F.min(draw))
-        if (commonest := by_size.orderBy(F.desc("count"), "size").first()) is None:
-            return cls(usable.withColumn("lists", F.array(F.lit(0))), None, tile_rows)
-        dimensions, total, least_draw = commonest
-        usable = usable.where(F.size("embedding") == dimensions)
-        drawn = usable.where(draw <= max(sample_rows / total, least_draw)).orderBy(draw).limit(sample_rows)
-        sample = np.unique(_unit_vectors(drawn.toArrow()["embedding"].combine_chunks()), axis=0)
-        lists = max(min(math.isqrt(total), len(sample) // 8), 1)
-        router = Router.fit(sample, lists, replicas, boundary_ratio).tuned(sample, 5, recall)
-        return cls(_with_lists(usable, router.homes), router, tile_rows)
-
-    def _askable(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("embedding") == (self.router.centroids.shape[1] if self.router else 0))
+        usable, draw, routers = _usable(embeddings), uniform("vec_id"), {}
+        total, least_draw = usable.agg(F.count("*"), F.min(draw)).first()
+        share = max(sample_rows / total, least_draw) if total else 1
+        drawn = usable.where(draw <= share).orderBy(draw).limit(sample_rows).toArrow()["embedding"].combine_chunks()
+        for length, places, vectors in _by_length(drawn):
+            sample, n_rows = np.unique(vectors, axis=0), total * len(places) // len(drawn)
+            lists = max(min(math.isqrt(n_rows), len(sample) // _SAMPLED_PER_LIST), 1)
+            routers[length] = Router.fit(sample, lists, replicas, boundary_ratio).tuned(sample, 5, recall)
+        return cls(_with_lists(usable, routers, Router.homes), routers, tile_rows)
 
     def search(self, queries: DataFrame, count: int = 5) -> DataFrame:
         """Each query's nearest rows found, other than its own: query_id, rank from 1, vec_id and the exact cosine as
@@ -137,8 +152,7 @@ class VectorIndex:
         A query whose lists hold fewer than `count` other rows is answered by `search_all`, so it gets fewer only if
         the index has no more.
         """
-        router = self.router
-        routed = _with_lists(self._askable(queries), lambda vectors: [router.lists_for(query) for query in vectors])
+        routed = _with_lists(_usable(queries), self.routers, lambda router, asked: list(map(router.lists_for, asked)))
         found = materialize(_search(routed, self.postings, count, self.tile_rows))
         served = found.where(f"rank = {count}").selectExpr("query_id AS vec_id")
         starved, n = materialize_counting(routed.join(served, "vec_id", "left_anti"), queries="true")
@@ -150,7 +164,7 @@ class VectorIndex:
     def search_all(self, queries: DataFrame, count: int = 5) -> DataFrame:
         """Like `search`, but exact: the queries are held against all rows, block by block."""
         one_list = F.array(F.lit(0))
-        asking = self._askable(queries).withColumn("lists", one_list)
+        asking = _usable(queries).withColumn("lists", one_list)
         return _search(asking, self.postings.withColumn("lists", one_list), count, self.tile_rows)
 
     def recall(self, queries: DataFrame, count: int = 5) -> float:

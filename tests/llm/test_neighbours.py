@@ -36,7 +36,7 @@ def test_clustered_vectors_with_a_hot_one_are_searched_in_few_lists(spark, as_if
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
     index, asking = VectorIndex.build(rows, sample_rows=1500, tile_rows=100), rows.where("vec_id % 5 = 0")
     assert index.postings.count() == 3000 and index.postings.where("size(lists) > 1").count() > 0
-    assert index.router.probes < len(index.router.centroids) / 4
+    assert index.routers[16].probes < len(index.routers[16].centroids) / 4
     assert_rows(index.search_all(asking), list(brute_force(vectors, range(0, 3000, 5))))
     assert index.recall(asking) >= 0.95
     sizes = Counter(row.lists[0] for row in index.postings.where("vec_id % 3 != 0").collect())
@@ -48,7 +48,7 @@ def test_a_query_whose_lists_are_too_short_still_gets_all_its_neighbours(spark):
     vectors = np.repeat(chance.normal(size=(20, 16)), 20, axis=0) + chance.normal(size=(400, 16)) / 50
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
     index = VectorIndex.build(rows, replicas=1)
-    assert index.router.probes <= len(index.router.centroids) / 2
+    assert index.routers[16].probes <= len(index.routers[16].centroids) / 2
     assert_rows(index.search(rows.where("vec_id % 50 = 0"), 350), list(brute_force(vectors, range(0, 400, 50), 350)))
 
 
@@ -57,9 +57,20 @@ def test_a_table_of_a_few_repeated_rows_still_gives_a_sample(spark):
     assert_rows(VectorIndex.build(rows, sample_rows=2).search(rows), [(1, 1, 2, 0.0), (2, 1, 1, 0.0)])
 
 
+@pytest.mark.parametrize("sample_rows", [1, 1000])
+def test_vectors_of_every_length_find_their_neighbours(spark, sample_rows):
+    chance, rows, wanted = np.random.default_rng(2), [], []
+    for length, count in {3: 19, 2: 8, 5: 3, 4: 1}.items():
+        vectors, first = chance.normal(size=(count, length)), len(rows)
+        rows += enumerate(vectors.tolist(), first)
+        wanted += [(first + a, rank, first + b, score) for a, rank, b, score in brute_force(vectors, range(count))]
+    rows = spark.createDataFrame(rows, EMBEDDINGS).repartition(2)
+    assert_rows(VectorIndex.build(rows, sample_rows=sample_rows).search(rows), wanted)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(9, [1.0, 0.0]), (4, [2.0, 0.0]), (4, [2.0, 0.0]), (2, [1e-200, 0.0]), (1, [0.0, 1e200])]
-    unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = spark.createDataFrame([*usable, *enumerate(unusable, 20), (None, [1.0, 0.0])], EMBEDDINGS)
     rows = with_clashing_columns(rows, "lists", "score")
     found = VectorIndex.build(rows).search(rows.where("vec_id >= 9"))
