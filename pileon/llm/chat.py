@@ -25,7 +25,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 _PART = ["conv_id", "part"]
-_MESSAGE_ORDER = ["turn", "role", "text"]
+_MESSAGE_ORDER = ["turn", "seq", "role", "text"]
 # The first character of a control string of this template or of other common ones, or a backslash.
 _TO_ESCAPE = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
 
@@ -40,7 +40,7 @@ def unescape(text: Column) -> Column:
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
-    """The final messages: conv_id, part, turn, message_id, role and text.
+    """The final messages: conv_id, part, turn, message_id, the `seq` of their first event, role and text.
 
     An event that was delivered twice counts once. Events of an unknown or null kind, and other columns, are ignored. A
     null seq comes first, and among events with the same seq a delta comes last. The role is the last one named, and a
@@ -66,6 +66,7 @@ def _folded(log: DataFrame) -> DataFrame:
         "part",
         "turn",
         "message_id",
+        history[0]["seq"].alias("seq"),
         or_empty(F.try_element_at(F.array_compact(history["role"]), F.lit(-1))).alias("role"),
         F.array_join("live.text", "").alias("text"),
     )
@@ -75,10 +76,9 @@ def render_messages(messages: DataFrame, trained_role: str = "assistant") -> Dat
     """For each conv_id, part and `section` of the messages, the formatted `text` and its `loss_spans`.
 
     A span is the (start, end) in code points of one text by `trained_role`. Messages in the same turn are ordered by
-    role and text. Without a `section` column, each part is section 0.
+    `seq`, so a later edit moves none, and then by role and text. A missing `section` or `seq` column counts as 0.
     """
-    if "section" not in messages.columns:
-        messages = messages.selectExpr("*", "0L AS section")
+    messages = messages.selectExpr("*", *(f"0L AS {name}" for name in ("section", "seq") if name not in messages.columns))
     header = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))
     marked = messages.withColumns({"header": header, "body": escape(F.col("text"))})
     so_far = Window.partitionBy(*_PART, "section").orderBy(*_MESSAGE_ORDER)

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pileon.llm.chat import (
@@ -76,6 +77,21 @@ def test_a_crowded_turn_is_cut_into_sections_that_read_the_same(spark, as_if_lar
         assert [item for part in cut for item in part[column]] == [item for part in whole for item in part[column]]
 
 
+@pytest.mark.parametrize("crowd", [10**6, 1], ids=["usual", "crowded"])
+@pytest.mark.parametrize("turns", [(0, 0, 1, 1), (None,) * 4], ids=["a turn per exchange", "no turns"])
+def test_messages_of_a_turn_keep_the_order_in_which_they_began(spark, turns, crowd):
+    said = [("user", "Q1"), ("assistant", "A1"), ("user", "Q2"), ("assistant", "A2")]
+    events = [(1, turn, -seq, seq, "message", *message) for seq, (turn, message) in enumerate(zip(turns, said))]
+    parts = read_back(spark, [*events, (1, turns[0], 0, 9, "edit", None, "Q1")], turns_per_part=3, crowd=crowd)
+    assert [tuple(turn) for part in parts for turn in part.turns] == said
+
+
+def test_messages_that_begin_together_go_by_role_and_text(spark):
+    said = [("assistant", "z"), ("user", "a"), ("user", "b"), ("user", "b")]
+    [part] = read_back(spark, [(1, 0, -number, 5, "message", *message) for number, message in enumerate(said)])
+    assert [tuple(turn) for turn in part.turns] == said
+
+
 def test_nulls_ties_and_an_empty_log(spark):
     events = [
         (None, 0, 2, None, "message", "user", "a"),
