@@ -7,8 +7,10 @@ learned by expectation-maximisation.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pileon.errors import DataCheckError
-from pileon.llm.arrays import offsets_of, owners, portions, ranges, row_sums
+from pileon.llm.arrays import changes, offsets_of, owners, portions, ranges, row_sums
 from pileon.llm.frames import per_worker, readable, tokenizer_file, uniform, workspace
-from pileon.llm.lattice import Lattice, Vocabulary
+from pileon.llm.lattice import Lattice, Vocabulary, long_word_likelihoods
 from pileon.llm.words import WordCache
+from pileon.operators.joins import join_lookup
 from pileon.session import materialize
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-_MAX_LANGUAGES = 512
+_LANGUAGES_AT_ONCE = 64
+_CELLS_AT_ONCE = 2**21
+_LONG_WORD_BYTES = 1024
 _PORTION_BYTES = 2**20
 _LATTICE_BYTES = 2**20
 _PASSAGE_WORDS = 16
@@ -32,7 +38,7 @@ _PASSAGE_WORDS = 16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_probabilities` has a row for each piece of the vocabulary and a column for each language."""
+    """`log_probabilities` has a row for each piece and a column, of 4 bytes a row, for each language."""
 
     vocabulary_file: bytes
     languages: list[str]
@@ -44,17 +50,19 @@ def _has_letter(words: pa.Array) -> np.ndarray:
 
 
 def _word_counts(sample: DataFrame, vocabulary: Callable[[], Vocabulary]) -> DataFrame:
-    """How often each word with a letter occurs in each language."""
+    """How often each word with a letter occurs in each language. A very long one is learned from in parts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], _PORTION_BYTES)):
             words, offsets = vocabulary().words(rows["text"])
-            pairs = pa.table({"language": rows["language"].take(owners(np.diff(offsets))), "word": words})
+            pairs = pa.table({"lang": rows["lang"].take(owners(np.diff(offsets))), "word": words})
             for counted in pairs.group_by(pairs.column_names, False).aggregate([([], "count_all")]).to_batches():
                 yield counted.filter(_has_letter(counted["word"]))
 
-    counts = sample.mapInArrow(count, "language int, word binary, count_all long")
-    return counts.groupBy("language", "word").agg(F.sum("count_all").alias("n"))
+    counts = sample.mapInArrow(count, "lang string, word binary, count_all long")
+    cut = counts.selectExpr("*", f"explode(sequence(1, length(word), {_LONG_WORD_BYTES})) AS start")
+    part = F.expr(f"substring(word, start, {_LONG_WORD_BYTES}) AS word")
+    return cut.groupBy("lang", part).agg(F.sum("count_all").alias("n"))
 
 
 def _expected_uses(words: DataFrame, vocabulary: Callable[[], Vocabulary], log_probabilities: np.ndarray) -> np.ndarray:
@@ -88,62 +96,81 @@ def fit_languages(
     A language with more than `texts_per_language` distinct texts is learned from about that many, chosen by a hash of
     the text, and any other from all of them. A language whose chosen texts hold no letter is not learned.
     `smoothing` is added to every expected count. Without any usable row, the model calls every text undetermined.
+    There may be any number of languages; they are learned in blocks.
     """
     spark, vocabulary_file = labelled.sparkSession, tokenizer_file(vocabulary)
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = sorted(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(_MAX_LANGUAGES + 1))
-    if len(sizes) > _MAX_LANGUAGES:
-        raise DataCheckError(f"the labels name more than {_MAX_LANGUAGES} languages")
-    shares = [(lang, number, texts_per_language / size) for number, (lang, size) in enumerate(sizes)]
-    by_label = F.create_map(*(part for lang, *rest in shares for part in (F.lit(lang), F.struct(*map(F.lit, rest)))))
-    label = by_label.cast("map<string, struct<number: int, share: double>>")[F.col("lang")]
-    sample = labelled.where(uniform("text") < label["share"])
-    sample = sample.select(label["number"].alias("language"), readable("text").alias("text")).distinct()
-
-    on_workers = per_worker(spark, Vocabulary, vocabulary_file)
-    uses = np.zeros((len(Vocabulary(vocabulary_file).lengths), len(sizes)))
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(readable("lang").alias("lang"), "text")
+    on_workers, n_pieces = per_worker(spark, Vocabulary, vocabulary_file), len(Vocabulary(vocabulary_file).lengths)
+    languages, columns = [], [np.empty((n_pieces, 0), np.float32)]
 
     def smoothed(counts: np.ndarray) -> np.ndarray:
         return np.log((counts + smoothing) / (counts + smoothing).sum(axis=0))
 
     with workspace(spark):
-        words = materialize(_word_counts(sample, on_workers))
-        for _ in range(iterations):
-            uses = _expected_uses(words, on_workers, smoothed(uses))
-    learned = np.flatnonzero(uses.any(axis=0))
-    # Rounded, so that the order in which tasks added their sums leaves no trace in the model.
-    return LanguageModel(vocabulary_file, [sizes[at].lang for at in learned], smoothed(uses[:, learned]).round(6))
+        sizes = materialize(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n_texts")))
+        sized = join_lookup(labelled, sizes, "lang", spread_by="text")
+        sample = sized.where(uniform("text") * F.col("n_texts") < texts_per_language)
+        words = materialize(_word_counts(sample.select("lang", readable("text").alias("text")).distinct(), on_workers))
+        for block in batched(sorted(size.lang for size in sizes.collect()), _LANGUAGES_AT_ONCE):
+            numbered = words.withColumn("language", F.array_position(F.lit(list(block)), F.col("lang")) - 1)
+            uses = np.zeros((n_pieces, len(block)))
+            for _ in range(iterations):
+                uses = _expected_uses(numbered.where("language >= 0"), on_workers, smoothed(uses))
+            learned = np.flatnonzero(uses.any(axis=0))
+            languages += [block[at] for at in learned]
+            # Rounded, so that the order in which tasks added their sums leaves no trace in the model.
+            columns.append(smoothed(uses[:, learned]).round(6).astype(np.float32))
+    return LanguageModel(vocabulary_file, languages, np.ascontiguousarray(np.hstack(columns)))
+
+
+def _cut_rows(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each row into parts of at most `size` values: the offsets of the parts' values, and of the rows' parts."""
+    parts = -(-np.diff(offsets) // size)
+    return np.append(np.repeat(offsets[:-1], parts) + size * ranges(0, parts), offsets[-1]), offsets_of(parts)
 
 
 class _Scorer:
+    """The more languages there are, the fewer words and bytes are worked on at once."""
+
     def __init__(self, vocabulary_file: bytes, languages: list[str], log_probabilities: np.ndarray) -> None:
         self._vocabulary, self._log_probabilities = Vocabulary(vocabulary_file), log_probabilities
         self._names = pa.array([*languages, UNDETERMINED])
+        self._at_once = max(_CELLS_AT_ONCE // max(len(languages), 2), _PASSAGE_WORDS)
         self._evidence = WordCache(self._evidence_of_words)
 
     def _evidence_of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A row of log-likelihoods for each word with a letter. Other words say nothing about the language."""
-        words = pa.array(words, pa.binary())
+        words, model = pa.array(words, pa.binary()), self._log_probabilities
         lettered = _has_letter(words)
-        telling, rows = words.filter(lettered), [self._log_probabilities[:0]]
-        for portion in portions(telling, _LATTICE_BYTES):
-            lattice = Lattice(self._vocabulary, telling[portion].to_pylist())
-            rows.append(lattice.log_likelihoods(self._log_probabilities[lattice.piece]))
-        return np.concatenate(rows, dtype=np.float32), lettered.astype(np.int64)
+        telling = words.filter(lettered)
+        rows = np.empty((len(telling), model.shape[1]), np.float32)
+        is_long = pc.binary_length(telling).to_numpy() > _LONG_WORD_BYTES
+        usual, places = telling.filter(~is_long), np.flatnonzero(~is_long)
+        for portion in portions(usual, self._at_once):
+            lattice = Lattice(self._vocabulary, usual[portion].to_pylist())
+            rows[places[portion]] = lattice.log_likelihoods(model[lattice.piece])
+        for at in np.flatnonzero(is_long):
+            rows[at] = long_word_likelihoods(self._vocabulary, telling[at].as_py(), model, _CELLS_AT_ONCE)
+        return rows, lettered.astype(np.int64)
+
+    def _sums(self, words: pa.Array, firsts: np.ndarray) -> np.ndarray:
+        """For each run of words and each language: its log-likelihood, and the words that its passages give to it."""
+        evidence, first_rows = self._evidence(words[firsts[0] : firsts[-1]])
+        bounds, first_passages = _cut_rows(first_rows[firsts - firsts[0]], _PASSAGE_WORDS)
+        by_passage = row_sums(evidence, bounds).astype(np.float64)
+        posterior = np.exp(by_passage - np.logaddexp.reduce(by_passage, axis=1, keepdims=True))
+        return row_sums(np.stack([by_passage, posterior * np.diff(bounds)[:, None]], axis=1), first_passages)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words, first_words = self._vocabulary.words(texts)
-        evidence, first_rows = self._evidence(words)
-        offsets = first_rows[first_words]
-        sizes = np.diff(offsets)
-        passages = -(-sizes // _PASSAGE_WORDS)
-        bounds = np.append(np.repeat(offsets[:-1], passages) + _PASSAGE_WORDS * ranges(0, passages), offsets[-1])
-        by_passage = row_sums(evidence, bounds).astype(np.float64)
-        posterior = np.exp(by_passage - np.logaddexp.reduce(by_passage, axis=1, keepdims=True))
-        best = row_sums(by_passage, offsets_of(passages)).argmax(axis=1)
-        agreeing = row_sums(posterior * np.diff(bounds)[:, None], offsets_of(passages))[np.arange(len(best)), best]
-        names = self._names.take(np.where(sizes > 0, best, len(self._names) - 1))
-        return pa.StructArray.from_arrays([names, np.minimum(agreeing / np.maximum(sizes, 1), 1)], ["lang", "score"])
+        firsts, first_runs = _cut_rows(first_words, self._at_once)
+        helpings = pairwise([*np.flatnonzero(changes(firsts[:-1] // self._at_once)), len(firsts) - 1])
+        sums = [np.empty((0, 2, len(self._names) - 1)), *(self._sums(words, firsts[a : b + 1]) for a, b in helpings)]
+        likelihoods, votes = row_sums(np.concatenate(sums), first_runs).transpose(1, 0, 2)
+        best, n_words = likelihoods.argmax(axis=1), votes.sum(axis=1).round()
+        names = self._names.take(np.where(n_words > 0, best, len(self._names) - 1))
+        scores = np.minimum(votes[np.arange(len(best)), best] / np.maximum(n_words, 1), 1)
+        return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
@@ -168,5 +195,11 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose `text` is in a learned language with a score above `min_score`."""
+    """The rows, unchanged, whose `text` is in a learned language with a score above `min_score`.
+
+    A model that has learned no language can reject nothing: all rows stay, and a warning is logged.
+    """
+    if not model.languages:
+        logger.warning("No language was learned, for want of labelled texts. No document is filtered by language.")
+        return docs
     return docs.where(predict_language(docs.sparkSession, model)["score"] > min_score)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -13,6 +13,9 @@ from sentencepiece import SentencePieceProcessor
 from pileon.llm.arrays import changes, offsets_of, owners, text_bytes
 from pileon.llm.words import cuts_between, ordinary_pieces, split_words, unspanned_pairs
 
+_STRETCH_BYTES = 256
+_SEARCHED_AT_ONCE = 2**18
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model as bytes. Pieces 0 to 255 are the single bytes, so any text can be cut."""
@@ -53,17 +56,30 @@ class Lattice:
         inside = tails >= self._first[word]
         self.word, self.piece, self._tail, self._head = word[inside], pieces[inside], tails[inside], heads[inside]
 
-    def _sweep(self, source: np.ndarray, target: np.ndarray, origin: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The log of the summed weight of all paths from each word's `origin` to each node, all words in step."""
-        depth = np.abs(target - origin[self.word])
+    def _add_paths(
+        self, sums: np.ndarray, source: np.ndarray, target: np.ndarray, depth: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """Carry the logarithms in `sums` along the edges, by rising `depth` of their targets, all words in step."""
         order = np.argsort(depth * self._nodes + target)
-        sums = np.zeros((self._nodes, *weights.shape[1:]))
         for first, end in pairwise([*np.flatnonzero(changes(depth[order])), len(order)]):
             edges = order[first:end]
             groups = np.flatnonzero(changes(target[edges]))
             sums[target[edges[groups]]] = np.logaddexp.reduceat(sums[source[edges]] + weights[edges], groups)
         return sums
 
+    def _sweep(self, source: np.ndarray, target: np.ndarray, origin: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The log of the summed weight of all paths from each word's `origin` to each node."""
+        sums = np.zeros((self._nodes, *weights.shape[1:]))
+        return self._add_paths(sums, source, target, np.abs(target - origin[self.word]), weights)
+
+    def transfers(self, weights: np.ndarray, reach: int) -> np.ndarray:
+        """For each word, the same sums to each of its last `reach` nodes, by where a path leaves its first `reach`."""
+        sums, places = np.full((self._nodes, reach, weights.shape[1]), -np.inf), np.arange(reach)
+        sums[self._first[:, None] + places, places] = 0
+        depth = self._head - self._first[self.word]
+        edges = (values[depth >= reach] for values in (self._tail, self._head, depth, weights[:, None]))
+        return self._add_paths(sums, *edges)[self._last[:, None] - places[::-1]]
+
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """The forward algorithm: each word's log-probability, given a row of log-probabilities for each edge."""
         return self._sweep(self._tail, self._head, self._first, weights)[self._last]
@@ -73,3 +89,23 @@ class Lattice:
         forward = self._sweep(self._tail, self._head, self._first, weights)
         backward = self._sweep(self._head, self._tail, self._last, weights)
         return np.exp(forward[self._tail] + weights + backward[self._head] - forward[self._last][self.word])
+
+
+def long_word_likelihoods(vocabulary: Vocabulary, word: bytes, log_probabilities: np.ndarray, cells: int) -> np.ndarray:
+    """`Lattice.log_likelihoods` of one word of any length, holding only about `cells` sums at a time.
+
+    The word is cut into stretches that overlap by as much as a piece can reach. Many are swept in step, and the sums at
+    one overlap are then carried through each stretch's `transfers` to the next, so no segmentation is left out.
+    """
+    longest, starts = int(vocabulary.lengths.max()), range(0, len(word), _SEARCHED_AT_ONCE)
+    found = (vocabulary.occurrences(word[start : start + _SEARCHED_AT_ONCE + longest])[1] for start in starts)
+    reach = max(int(vocabulary.lengths[pieces].max()) for pieces in found)
+    openings = Lattice(vocabulary, [word[:end] for end in range(reach)])
+    sums = openings.log_likelihoods(log_probabilities[openings.piece])
+    size = _STRETCH_BYTES + reach - 1
+    stretches = (word[start : start + size] for start in range(0, len(word) - reach + 1, _STRETCH_BYTES))
+    for some in batched(stretches, max(cells // (size * sums.size), 1)):
+        lattice = Lattice(vocabulary, list(some))
+        for transfer in lattice.transfers(log_probabilities[lattice.piece], reach):
+            sums = np.logaddexp.reduce(transfer + sums, axis=1)
+    return sums[-1]

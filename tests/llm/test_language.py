@@ -1,4 +1,7 @@
 import math
+import random
+import tracemalloc
+from functools import cache
 
 import numpy as np
 import pytest
@@ -7,14 +10,15 @@ from sentencepiece import SentencePieceProcessor
 from pileon.llm import queries
 from pileon.llm.frames import tokenizer_file
 from pileon.llm.language import fit_languages, keep_identified, predict_language
-from pileon.llm.lattice import Lattice, Vocabulary
+from pileon.llm.lattice import Lattice, Vocabulary, long_word_likelihoods
 from pileon.llm.words import ordinary_pieces
-from tests.comparing import data_dir
+from tests.comparing import assert_rows, data_dir
 from tests.llm.corpora import ODD_TEXTS, documents, given_table, made_up_words, with_clashing_columns
 
 # Three languages made up for the test, each with letters of its own.
 ALPHABETS = {"aa": "abcdeö", "bb": "klmnoé", "cc": "tuvwxя"}
 LABELLED = "text string, lang string"
+VOCABULARY = "piece_bpe_32k.model"
 
 
 def prose(lang, words, seed=999):
@@ -33,10 +37,24 @@ def predictions(spark, model, texts):
     return [tuple(row[0]) for row in guesses.collect()]
 
 
+@cache
+def piece_numbers():
+    pieces = ordinary_pieces(SentencePieceProcessor(model_proto=tokenizer_file(VOCABULARY)))
+    longer = [piece.encode() for piece in pieces if piece.encode()[1:]]
+    return {piece: at for at, piece in enumerate([bytes([value]) for value in range(256)] + longer)}
+
+
+def plain_forward_sums(data: bytes, log_probabilities):
+    """Byte by byte over the whole text, trying every piece that ends there."""
+    numbers, sums = piece_numbers(), [np.zeros(log_probabilities.shape[1])]
+    for end in range(1, len(data) + 1):
+        starts = [start for start in range(max(end - 64, 0), end) if data[start:end] in numbers]
+        sums.append(np.logaddexp.reduce([sums[at] + log_probabilities[numbers[data[at:end]]] for at in starts]))
+    return sums[-1]
+
+
 def test_forward_and_backward_sums_match_listing_all_segmentations():
-    model_file = tokenizer_file("piece_bpe_32k.model")
-    pieces = [piece.encode() for piece in ordinary_pieces(SentencePieceProcessor(model_proto=model_file))]
-    numbers = {piece: at for at, piece in enumerate([bytes([b]) for b in range(256)] + [p for p in pieces if p[1:]])}
+    model_file, numbers = tokenizer_file(VOCABULARY), piece_numbers()
     weights = np.random.default_rng(0).uniform(-6, -1, len(numbers))
 
     def segmentations(word):
@@ -54,6 +72,47 @@ def test_forward_and_backward_sums_match_listing_all_segmentations():
     assert np.allclose(np.bincount(lattice.piece, lattice.edge_shares(weights[lattice.piece]), len(uses)), uses)
 
 
+@pytest.mark.parametrize("length", [1, 3, 256, 257, 270, 3000])
+def test_a_long_word_gets_the_sum_over_all_its_segmentations(length):
+    weights = np.random.default_rng(length).uniform(-9, -1, (len(piece_numbers()), 3))
+    word = "".join(random.Random(length).choices(["a", "nother", "the", "größe", "====", "漢"], k=length)).encode()
+    found = long_word_likelihoods(Vocabulary(tokenizer_file(VOCABULARY)), word[:length], weights, 30_000)
+    assert found == pytest.approx(plain_forward_sums(word[:length], weights), rel=1e-12)
+
+
+def test_a_word_of_five_megabytes_is_scored_in_bounded_memory(model):
+    vocabulary, word = Vocabulary(model.vocabulary_file), b"kl" * 2_500_000
+    tracemalloc.start()
+    likelihoods = long_word_likelihoods(vocabulary, word, model.log_probabilities, 2**21)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.languages[likelihoods.argmax()] == "bb" and peak < 2**27
+
+
+def test_whole_texts_are_predicted_as_a_plain_forward_pass_would(spark, model):
+    texts = [" ".join(made_up_words(3, seed, "abklTUé")) for seed in range(60)]
+    sums = np.array([plain_forward_sums(text.lower().encode(), model.log_probabilities) for text in texts])
+    shares = np.exp(sums.max(axis=1) - np.logaddexp.reduce(sums, axis=1))
+    wanted = [(model.languages[best], pytest.approx(share, abs=1e-3)) for best, share in zip(sums.argmax(axis=1), shares)]
+    assert predictions(spark, model, texts) == wanted
+
+
+def test_six_hundred_languages_are_learned_and_ties_go_to_the_first(spark):
+    rows = [(" ".join(made_up_words(40, seed)), f"l{seed:03d}") for seed in range(600)]
+    many = fit_languages(spark.createDataFrame([*rows, (rows[599][0], "twin")], LABELLED), iterations=1)
+    texts = [text for text, _ in rows[19::20]] + [f" {rows[7][0]}" * 500]
+    assert len(many.languages) == 601
+    assert [lang for lang, _ in predictions(spark, many, texts)] == [lang for _, lang in [*rows[19::20], rows[7]]]
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    spoilt = "if(crc32(string(doc_id)) % 4 = 2, 'wrong', lang) AS lang"
+    docs = given_table(spark, "documents", "sf0.001").selectExpr("doc_id", "text", spoilt)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = queries.document_languages(spark, data_dir("sf0.001")).collect()
+    assert_rows(queries.document_languages(spark, str(tmp_path)), wanted)
+
+
 def test_held_out_accuracy_on_the_given_documents(spark):
     judged = queries.document_languages(spark, data_dir("sf0.01")).join(given_table(spark, "documents"), "doc_id")
     held_out = judged.where("held_out").collect()
