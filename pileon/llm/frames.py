@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import os
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -18,6 +19,10 @@ from pileon.session import scratch_scope
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Each session once for every open block of `_cleaning_shuffles` that relies on the setting.
+_cleaning: list[SparkSession] = []
+_cleaning_lock = threading.Lock()
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`. Spark would repeat it for each element inside a lambda."""
@@ -48,25 +53,39 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 4 MB at a time from now on, unless the session names a size.
+    """Send texts to Python 4 MB at a time from now on, unless the session names a size, as `build_session` does.
 
-    A task holds a batch several times over, outside the heap, and Spark's own default is 64 MB.
+    A task holds a batch several times over, outside the heap, and Spark's own default is 64 MB. The setting has to
+    stay, because Spark reads it only when a result is computed.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
+@contextmanager
+def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the clean-up of shuffle files on, unless the session names a value, until the last such block has ended."""
+    with _cleaning_lock:
+        is_ours = spark in _cleaning or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _cleaning.append(spark)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            if is_ours:
+                _cleaning.remove(spark)
+            if is_ours and spark not in _cleaning:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` in which each step also gives back its shuffle files as soon as its table is written."""
     use_small_batches(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope(spark) as keep:
-            yield keep
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with _cleaning_shuffles(spark), scratch_scope(spark) as keep:
+        yield keep
 
 
 def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable:

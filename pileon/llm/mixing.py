@@ -67,6 +67,7 @@ class Mixer:
 
     Documents stay whole, so a source's words miss its target by at most half a document. A document without words is
     never drawn. Null is a source like any other, one without a weight is left out, and a repeated row counts each time.
+    Other columns are carried along whatever their names, and an empty table gives an empty mix.
     """
 
     share: float = 1.0

@@ -39,7 +39,7 @@ def split_into_pieces(
 
     Returns doc_id, start, length, doc_tokens and `ids` (little-endian 32-bit integers), without a shuffle. A null or
     empty text is one piece that holds `end_id`. Every row is cut, also one that is repeated or has no doc_id. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no pieces.
     """
     if longest < 1 or longest.bit_count() != 1:
         raise SettingsError(f"the longest sequence must be a power of two, not {longest}")
@@ -67,7 +67,7 @@ def split_into_pieces(
 
 
 def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
-    """Make each piece a sequence, and add its `sequence_id`.
+    """Make each piece a sequence, and add or replace its `sequence_id`. All other columns stay.
 
     Ids count from 0 through the buckets, longest first, in a shuffled order within each. Any run of ids in a bucket is
     therefore a ready batch. Every bucket is spread evenly over all tasks.

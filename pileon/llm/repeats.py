@@ -101,7 +101,8 @@ def with_repeats(
     A byte repeats if a string of `min_bytes` around it also starts earlier, in a document with a smaller doc_id or in
     the same one. Strings may overlap but never cross documents. A null text is empty. Rows without a doc_id come last.
     Rows with the same doc_id and text are one document and get the same ranges; different texts under one doc_id are
-    ordered by a hash. `bucket_suffixes` is about how many suffixes are merged at once, and changes no result.
+    ordered by a hash. `bucket_suffixes` is about how many suffixes are merged at once, and changes no result. An empty
+    table gives no rows.
     """
     if not 1 <= min_bytes < 2**15:
         raise SettingsError(f"min_bytes must lie between 1 and 32767, not {min_bytes}")

@@ -1,8 +1,10 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.comparing import data_dir
-from tests.llm.corpora import given_table, made_up_words
+from tests.llm.corpora import given_table, made_up_words, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -27,6 +29,36 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert [row.doc_id for row in seen["packing"] if row.start == 0] == [row.doc_id for row in seen["mix_sources"]]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", {1: 1, 2: 1, 3: 2, None: 1}),
+        ("near_dedup", {1: 1, 2: 1, 3: 1, 4: 1, None: 1}),
+        ("suffix_dedup", {1: 1, 2: 1, 3: 2, 4: 1, 5: 1, None: 1}),
+        ("mix_sources", {1: 1, 2: 3, 3: 6, None: 3}),
+        ("packing", {1: 1, 2: 1, 3: 2, 4: 1, 5: 1, None: 1}),
+    ],
+)
+def test_each_stage_takes_nulls_repeats_a_very_long_text_and_clashing_columns(spark, name, kept):
+    long, unlabelled, repeated, nameless = (" ".join(made_up_words(size, size)) for size in (200_000, 50, 51, 52))
+    texts = [(1, long), (2, unlabelled), (3, repeated), (3, repeated), (4, None), (5, ""), (None, nameless)]
+    rows = [(at, text, None if at == 2 else "xx", "a" if at == 1 else None, None) for at, text in texts]
+    docs = spark.createDataFrame(rows, COLUMNS).selectExpr("* EXCEPT (n_chars)", "bigint(length(text)) AS n_chars")
+    docs = with_clashing_columns(docs, "n_texts", "digest", "repeats", "size", "shard", "length", "sequence_id")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()
+    if name == "packing":
+        result = [row for row in result if row.start == 0]
+    else:
+        assert set(result) <= set(docs.collect())
+    assert Counter(row.doc_id for row in result) == kept
+
+
+def test_an_unlabelled_corpus_is_not_filtered_by_language_and_says_so(spark, caplog):
+    docs = given_table(spark, "documents", "sf0.001").selectExpr("* EXCEPT (lang)", "string(NULL) AS lang")
+    assert corpus_pipeline.identify_languages(spark, docs, "").count() == docs.count()
+    assert "No language was learned" in caplog.text
+
+
 def test_the_whole_run_packs_the_given_documents(spark):
     sequences = corpus_pipeline.run(spark, data_dir("sf0.001")).collect()
     assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences))) and len(sequences) > 500
