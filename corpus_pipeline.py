@@ -1,7 +1,8 @@
 """From raw documents to training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns that they were given. An empty table passes through every stage.
+columns that they were given, whatever their names. Texts of any length are worked on whole, and an empty table passes
+through every stage.
 """
 
 from __future__ import annotations
@@ -19,27 +20,45 @@ from pileon.llm.repeats import cut_repeats
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or of which no learned language makes up more than half."""
+    """Drop the documents that have no letter, or of which no learned language makes up more than half.
+
+    Null and empty texts go. A row with a null `lang` is judged like any other, and repeated rows share one fate. If no
+    row has both a label and a letter, nothing can be learned: all rows stay, and a warning is logged.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each class of exact and near copies."""
+    """Keep the document with the least doc_id of each class of exact and near copies.
+
+    Null and blank texts are one class, a null doc_id loses to any other, and of repeated rows one stays.
+    """
     return NearDuplicates().drop(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of every passage of 100 bytes or more, and count the characters anew."""
+    """Keep only the first occurrence of every passage of 100 bytes or more, and count the characters anew.
+
+    The smaller doc_id comes first, and a null one last. A document of which nothing is left goes, a null or empty text
+    stays, and repeated rows are one document that is cut alike in each.
+    """
     return cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 5, 2 and 1 in turn. A document comes out up to three times, under its own doc_id."""
+    """Weigh the sources 5, 2 and 1 in turn. A document comes out up to three times, under its own doc_id.
+
+    Null is the last source, a text without words is never drawn, and a repeated row counts each time. The order of the
+    draw is a hash of the rows, so reruns agree.
+    """
     return Mixer().plan(docs, cycling_weights(docs)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each sequence, with its token ids. Its length is a power of two up to 2048."""
+    """A row for each sequence, with its token ids. Its length is a power of two up to 2048.
+
+    A null or empty text is one end token, a repeated row is packed each time, and only `doc_id` and `text` are read.
+    """
     return bucket_pieces(split_into_pieces(docs))
 
 
