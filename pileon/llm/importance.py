@@ -62,17 +62,18 @@ class ImportanceSampler:
 
     def histogram(self, docs: DataFrame) -> list[int]:
         """How many features of all texts fall in each bucket. A task sends on only its own histogram."""
+        buckets, longest = self.buckets, self.longest
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(self.buckets, np.int64)
+            counts = np.zeros(buckets, np.int64)
             for words in (words for batch in batches for words in _words(batch["text"])):
-                for _, crcs in ngram_crcs(words, self.longest):
-                    counts += np.bincount(crcs % self.buckets, minlength=self.buckets)
+                for _, crcs in ngram_crcs(words, longest):
+                    counts += np.bincount(crcs % buckets, minlength=buckets)
             yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
         counted = docs.select(readable("text").alias("text")).mapInArrow(count, "bucket long, n long")
         by_bucket = dict(counted.groupBy("bucket").sum("n").collect())
-        return [by_bucket.get(bucket, 0) for bucket in range(self.buckets)]
+        return [by_bucket.get(bucket, 0) for bucket in range(buckets)]
 
     def gains(self, docs: DataFrame, target: DataFrame) -> np.ndarray:
         """What one feature in each bucket adds to a weight: the log ratio of its two shares, with add-one smoothing."""
@@ -84,16 +85,16 @@ class ImportanceSampler:
 
     def weigh(self, gains: np.ndarray, text: Column | str = "text") -> Column:
         """A struct of the text's `n_words`, `n_features` and `weight`, the sum of its features' gains."""
-        planes = SignedPlanes(gains)
+        planes, buckets, longest = SignedPlanes(gains), self.buckets, self.longest
 
         @F.arrow_udf("n_words long, n_features long, weight long")
         def importance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for words in (words for texts in batches for words in _words(texts)):
                 n_words = np.diff(words.firsts)
                 n_features, weights = np.zeros_like(n_words), np.zeros_like(n_words)
-                for texts, crcs in ngram_crcs(words, self.longest):
+                for texts, crcs in ngram_crcs(words, longest):
                     n_features += np.bincount(texts, minlength=len(n_words))
-                    weights += planes.sums(texts, crcs % self.buckets, len(n_words))
+                    weights += planes.sums(texts, crcs % buckets, len(n_words))
                 yield pa.StructArray.from_arrays([n_words, n_features, weights], ["n_words", "n_features", "weight"])
 
         return importance(readable(text))

@@ -107,12 +107,13 @@ class QualityRules:
         repeat_chars, repeats    the word characters in repeats of `repeat_words` or more, and their (start, end) spans
         longest_repeat           the words of its longest repeat
         """
+        window_words, repeat_words = self.window_words, self.repeat_words
 
         @F.arrow_udf(_MEASURES)
         def repetition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 for portion in portions(texts, _PORTION_BYTES):
-                    yield _measure(texts[portion], self.window_words, self.repeat_words)
+                    yield _measure(texts[portion], window_words, repeat_words)
 
         return repetition(readable(text))
 
