@@ -17,7 +17,7 @@ from pileon.operators.timeline import Direction
 from pileon.plans import exchange, lookups, repair, stored_log
 from pileon.plans.catch_up import catch_up
 from pileon.plans.consolidation import GROWING_TABLES, consolidate, current_rows
-from pileon.plans.counters import loads, update_counters
+from pileon.plans.counters import READINGS, loads, update_counters
 from pileon.plans.daily import redo_day
 from pileon.plans.posting import plan_retweet_cleanup, resend_missing
 from pileon.plans.profiling import profile_log
@@ -70,7 +70,9 @@ class Commands:
 
     def score_timeline(self) -> None:
         """Score all mature posts of the timeline table, with no account list and no marks."""
-        score_timeline(self.tables["timeline_posts"], self.tables["post_pages"], self.store, self.settings)
+        stored_log.read_log(self.store)
+        update_counters(self.tables, self.store, self.settings)
+        score_timeline(self.tables["timeline_posts"], self.store.read(READINGS), self.store, self.settings)
 
     def backfill(self, accounts: list[str] | None) -> None:
         """Score posts from before each account's first logged one."""

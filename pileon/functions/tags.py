@@ -130,7 +130,7 @@ def _end_place() -> str:
 
     Such a tag does not reach out of a container. One that is still open when formatting ends is moved out of it.
     """
-    is_implied = " OR ".join(_is(f"concat({ended}, ' ', tag.name)", _IMPLIED_ENDS) for ended in ("counter.name", "block"))
+    is_implied = " OR ".join(_is(f"concat({name}, ' ', tag.name)", _IMPLIED_ENDS) for name in ("counter.name", "block"))
     inside = f"""aggregate(
         slice(tags, counter.place + 2, closing - counter.place - 1), struct(0 AS depth, 0 AS opened, closing AS place),
         (so_far, tag) -> struct(

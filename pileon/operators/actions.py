@@ -60,7 +60,7 @@ def top_ratio_announcement(log: DataFrame) -> DataFrame:
 
 
 def delivery_states(log: DataFrame, own_posts: DataFrame, own_favorites: DataFrame, max_length: int) -> DataFrame:
-    """The `state` of the favorite and the reply of every post that the log records as posted, by the bot's own activity.
+    """The `state` of the favorite and the reply of each post that the log has as posted, by the bot's own activity.
 
     A state is `repeated` or `sent` if the action was found. Otherwise it is `resend`, with the `message` of the post's
     latest record, unless that has `no_text` or is `too_long`. An own post that answers or quotes the post is its reply.

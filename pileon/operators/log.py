@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pileon.functions.engagement import HAS_MESSAGE, RATIO, is_mature
+from pileon.functions.engagement import RATIO, is_mature
 from pileon.functions.sql import exprs
 from pileon.operators.picking import HIGHEST_RATIO, LOWEST_RATIO, best_row, latest_version
 from pileon.schemas import LOG_COLUMNS, POST_COLUMNS

@@ -72,7 +72,7 @@ def posts_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction)
 
 
 def posts_to_load(in_reach: DataFrame, names: DataFrame, first_load: int) -> DataFrame:
-    """What a run takes of the `posts_in_reach` of `names`: all beyond a mark, or without one the `first_load` newest."""
+    """What a run takes of the `posts_in_reach` of `names`: all beyond a mark, or else the `first_load` newest."""
     posts = join_lookup(in_reach, names, "screen_name", "left_semi", spread_by="status_id")
     unmarked = newest_posts(posts.where("mark IS NULL"), first_load).drop("place")
     return posts.where("mark IS NOT NULL").unionByName(unmarked).drop("mark")

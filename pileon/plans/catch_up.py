@@ -19,10 +19,10 @@ from pileon.functions.sql import exprs, literal
 from pileon.functions.times import file_stamp, hours_after, scrape_stamp
 from pileon.operators.joins import id_filter, join_lookup, small_or_written
 from pileon.operators.log import new_log_rows
-from pileon.operators.pages import read_counters
 from pileon.operators.timeline import Direction, ids_in_reach
+from pileon.plans.counters import arriving_pages, readings_for
 from pileon.plans.stored_log import LAST_SCRAPE, LOG, add_to_views, last_log_seq, read_log, view_or_build
-from pileon.schemas import POST_COLUMNS
+from pileon.schemas import POST_COLUMNS, SCORE_LOG
 from pileon.session import in_parallel, materialize
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
@@ -36,7 +36,7 @@ def _first_run_from(time: str, runs: Sequence[datetime]) -> str:
     return f"({' + '.join(f'int({time} > {literal(run)})' for run in runs)})"
 
 
-def _scoreable_posts(timeline: DataFrame, pages: DataFrame, runs: Sequence[datetime], hours: float) -> DataFrame:
+def _scoreable_posts(timeline: DataFrame, readings: DataFrame, runs: Sequence[datetime], hours: float) -> DataFrame:
     """Each state of a post and its page that some run could score, with the `run_no` of the first such run."""
     seen = f"{_first_run_from('fetched_at', runs)} AS seen_from"
     in_time = f"fetched_at <= {literal(runs[-1])}"
@@ -44,14 +44,12 @@ def _scoreable_posts(timeline: DataFrame, pages: DataFrame, runs: Sequence[datet
     pulls = timeline.where(in_time).selectExpr(
         "status_id", seen, f"struct(fetched_at, {IS_ORIGINAL} AS original, {shown}) AS post"
     )
-    readings = read_counters(pages.where(in_time).selectExpr("status_id", "fetched_at", "html")).selectExpr(
-        "status_id", seen, "struct(fetched_at, reply_count) AS page"
-    )
+    pages = readings.where(in_time).selectExpr("status_id", seen, "struct(fetched_at, reply_count) AS page")
     # After the aggregation a post has at most one row per run, which bounds these windows.
     so_far = "OVER (PARTITION BY status_id ORDER BY seen_from)"
     mature_from = _first_run_from(hours_after("post.created_at", hours), runs)
     return (
-        pulls.unionByName(readings, allowMissingColumns=True)
+        pulls.unionByName(pages, allowMissingColumns=True)
         .groupBy("status_id", "seen_from")
         .agg(*exprs("max(post) AS post", "max(page) AS page"))
         .selectExpr(
@@ -89,12 +87,13 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     if not runs:
         return store.read(CAUGHT_UP)
     highest = materialize(log.groupBy("screen_name").agg(F.max("status_id").alias("mark")))
-    ids = ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE, unmarked=False)
-    in_reach = id_filter(small_or_written(ids))
-    timeline, pages = in_reach(tables["timeline_posts"]), in_reach(tables["post_pages"])
+    ids = small_or_written(ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE, unmarked=False))
+    timeline = id_filter(ids)(tables["timeline_posts"])
+    with store.run():
+        readings = readings_for(ids, arriving_pages(tables, store), store, settings)
     scoreable, after_seq = in_parallel(
         store.spark,
-        lambda: materialize(_scoreable_posts(timeline, pages, runs, settings.maturity_hours)),
+        lambda: materialize(_scoreable_posts(timeline, readings, runs, settings.maturity_hours)),
         lambda: last_log_seq(store),
     )
     marks = _marks_by_run(highest, scoreable, len(runs))
@@ -109,7 +108,7 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     for run_no, run in enumerate(runs):
         with store.run("catch-up", file_stamp(run)):
             added = store.partition(folder, "run_no", run_no)
-            store.attach(LOG, added, store.read(LOG).schema, append=True)
+            store.attach(LOG, added, SCORE_LOG, append=True)
             store.attach(CAUGHT_UP, added, schema, append=True)
             if added:
                 add_to_views(store, store.spark.read.schema(schema).parquet(*added))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pileon.config import FAILED_COUNT, Settings
 from pileon.functions.sql import exprs, observed
-from pileon.operators.id_ranges import ALL_IDS, IdRanges
+from pileon.operators.id_ranges import ALL_IDS, IdRanges, ranges_of
+from pileon.operators.joins import maybe_among
 from pileon.operators.pages import read_counters
 from pileon.sources.arrivals import Arrivals, take_arrivals
 from pileon.sources.store import Store
@@ -41,7 +42,7 @@ class Load:
     number: int
     n_fetches: int
     n_failed: int
-    covered: list
+    covered: list[tuple[int, int]]
     bucket_bits: int
 
 
@@ -95,6 +96,13 @@ def readings_of(store: Store, wanted: IdRanges) -> DataFrame:
     return in_buckets.where(wanted.widened(_MAX_RANGES).holds("status_id"))
 
 
+def readings_for(posts: DataFrame, arrivals: Arrivals, store: Store, settings: Settings) -> DataFrame:
+    """Load the pages that the ids of `posts` call for, and give all readings of those posts, maybe among others."""
+    wanted, n_posts = ranges_of(posts)
+    load_pages(arrivals, store, settings, wanted)
+    return maybe_among(readings_of(store, wanted), posts, "status_id", n_posts)
+
+
 def reply_counters(store: Store) -> DataFrame:
     """Each post's latest fetch, even a failed one, with the load that first brought it and a count of all fetches."""
     fetches = store.read(READINGS).groupBy(*_FETCH, "reply_count").agg(F.min("load_no").alias("load_no"))

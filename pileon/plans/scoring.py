@@ -14,14 +14,13 @@ from pileon.functions.sql import exprs, literal, observed
 from pileon.functions.times import file_stamp, scrape_stamp
 from pileon.operators.accounts import tracked_names
 from pileon.operators.columns import require_columns
-from pileon.operators.id_ranges import ranges_of
 from pileon.operators.inspection import distinct_values
-from pileon.operators.joins import id_filter, maybe_among
+from pileon.operators.joins import id_filter
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import read_counters, with_reply_counts
 from pileon.operators.picking import latest_version
 from pileon.operators.timeline import Direction, marks_in, not_logged, posts_in_reach, posts_to_load
-from pileon.plans.counters import arriving_pages, load_pages, readings_of
+from pileon.plans.counters import arriving_pages, readings_for
 from pileon.plans.pending import update_pending
 from pileon.plans.reports import report
 from pileon.plans.selection import select_accounts
@@ -37,7 +36,6 @@ from pileon.plans.stored_log import (
 )
 from pileon.schemas import POST_COLUMNS, PULL_COLUMNS
 from pileon.session import in_parallel, materialize, materialize_counting, scratch_scope
-from pileon.sources.arrivals import Arrivals
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables, conform
 from pileon.sources.timeline_cache import replace_caches
@@ -84,7 +82,7 @@ def score_accounts(
             if settings.skip_logged_posts:
                 posts = not_logged(posts, id_filter(in_reach)(log))
             posts = materialize(_mature(posts, settings))
-            readings = _readings_for(posts, pages, store, settings)
+            readings = readings_for(posts, pages, store, settings)
             if settings.report_names:
                 logged = store.read(_MARKS[direction]).join(tracked_names(accounts), "screen_name", "left_semi")
                 _report_names(store, posts, logged)
@@ -96,7 +94,7 @@ def score_timeline(timeline: DataFrame, pages: DataFrame, store: Store, settings
     """Score every mature post of a supplied timeline as it is, with no account list and no marks.
 
     A load is known by the pulls in it alone. Repeating a finished one changes nothing, at whatever run time, and any
-    other timeline is scored.
+    other timeline is scored. `pages` are the stored pages, or the table of their readings.
     """
     needed = [*POST_COLUMNS, "fetched_at"]
     require_columns(timeline.columns, needed, "the timeline")
@@ -106,7 +104,8 @@ def score_timeline(timeline: DataFrame, pages: DataFrame, store: Store, settings
     if not store.finished(job, "the end"):
         with store.run(job, "the end"), scratch_scope(store.spark):
             posts = _mature(latest_version(timeline.selectExpr(*needed)), settings)
-            readings = read_counters(pages.select("status_id", "fetched_at", "html"))
+            is_read = "html" not in pages.columns
+            readings = pages if is_read else read_counters(pages.select("status_id", "fetched_at", "html"))
             _append(store, settings, job, with_reply_counts(posts, readings), last_log_seq(store))
             view_or_build(store, LAST_SCRAPE)
     return store.read(f"{NEWLY_SCORED}-{job}")
@@ -123,13 +122,6 @@ def _mature(posts: DataFrame, settings: Settings) -> DataFrame:
     return posts.where(is_mature(settings.run_time, settings.maturity_hours)).selectExpr(*POST_COLUMNS)
 
 
-def _readings_for(posts: DataFrame, pages: Arrivals, store: Store, settings: Settings) -> DataFrame:
-    """The readings of the pages of `posts`. Only the ids of what is really to be scored decide which are read."""
-    wanted, n_posts = ranges_of(posts)
-    load_pages(pages, store, settings, wanted)
-    return maybe_among(readings_of(store, wanted), posts, "status_id", n_posts)
-
-
 def _append(store: Store, settings: Settings, job: str, attempts: DataFrame, after_seq: int) -> None:
     """Log those of the posts in `attempts` that have a `reply_count`, and report the others."""
     attempts, expected = materialize_counting(attempts, n="reply_count IS NOT NULL")
@@ -151,7 +143,8 @@ def _append(store: Store, settings: Settings, job: str, attempts: DataFrame, aft
 
 def _report_names(store: Store, loaded: DataFrame, logged: DataFrame) -> None:
     bringing, logged = loaded.select("screen_name").distinct(), logged.select("screen_name")
-    new, idle = (distinct_values(names, "screen_name") for names in (bringing.subtract(logged), logged.subtract(bringing)))
+    new = distinct_values(bringing.subtract(logged), "screen_name")
+    idle = distinct_values(logged.subtract(bringing), "screen_name")
     in_parallel(
         store.spark,
         lambda: report(store, NEW_NAMES, new, "account(s) are new"),

@@ -136,9 +136,9 @@ def add_to_views(store: Store, added: DataFrame) -> None:
 def change_log_rows(store: Store, changed: DataFrame, among: DataFrame, views: Collection[str] = ()) -> DataFrame:
     """Write only the `changed` rows, update the stored views, and build those of `views` that are missing.
 
-    `among` holds the log's rows that they replace, and maybe others. The write checks that each replaces exactly one, of
-    the same post, so the log keeps its number of rows and their order. Returns the rows as written. Columns that `among`
-    does not have are in the result, but not in the log.
+    `among` holds the log's rows that they replace, and maybe others. The write checks that each replaces exactly one,
+    of the same post, so the log keeps its number of rows and their order. Returns the rows as written. Columns that
+    `among` does not have are in the result, but not in the log.
     """
 
     def write_view(name: str) -> None:

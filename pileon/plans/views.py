@@ -36,7 +36,7 @@ class View:
     def change(self, store: Store, changed: DataFrame, table: Callable[[], DataFrame]) -> None:
         """Rewrite the view after rows were added to its table or replaced in it.
 
-        The `table` is read only for accounts whose row has fallen behind or left, with no changed row to make up for it.
+        The `table` is read only for accounts whose row has fallen behind or left, with no changed row as good.
         """
         old = store.read(self.name)
         flagged = old.join(changed.selectExpr(self.key, "true AS outdated"), self.key, "left")

@@ -69,7 +69,7 @@ def page_reply_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_reply_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each post's current reply count after three loads of pages: the history, the last day, and late the day before."""
+    """Each post's current reply count after three loads: the history, the last day, and late the day before."""
     pages, (inbox, store) = Tables(spark, data_dir)["post_pages"], trial_store(spark, scratch_folder(spark))
     first, second = (literal(settings.run_time - timedelta(days=ago)) for ago in (2, 1))
     for arrives in (f"<= {first}", f"> {second}", f"> {first} AND fetched_at <= {second}"):

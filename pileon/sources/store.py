@@ -143,23 +143,23 @@ class Store:
         """Every folder that holds rows of the table, oldest first."""
         return [folder for output in reversed(self._outputs(name)) for folder in output["folders"]]
 
-    def _newest_output(self, name: str) -> dict:
-        if not self.has(name):
+    def _schema(self, name: str) -> StructType:
+        """All columns that any run wrote. They are null in the rows of the runs that did not."""
+        if not (outputs := self._outputs(name)):
             raise MissingTableError(f"the store at {self.root} has no table {name}")
-        return self._outputs(name)[0]
+        columns = {column["name"]: column for output in reversed(outputs) for column in output["schema"]["fields"]}
+        return StructType.fromJson({"fields": list(columns.values())})
 
     def read(self, name: str) -> DataFrame:
         """All rows of the table. The result stays valid whatever is written later."""
-        newest = self._newest_output(name)
-        schema = StructType.fromJson(newest["schema"])
-        rows = self.spark.read.load(self.folders(name), schema=schema, **{"format": "parquet"} | newest["options"])
-        return rows.drop(RUN) if "basePath" in newest["options"] else rows
+        schema, options = self._schema(name), {"format": "parquet"} | self._outputs(name)[0]["options"]
+        rows = self.spark.read.load(self.folders(name), schema=schema, **options)
+        return rows.drop(RUN) if "basePath" in options else rows
 
     def read_versions(self, name: str) -> DataFrame:
         """Like `read`, with the `RUN` of each row, for a table whose rows all came from `append` and `replace`."""
-        schema, folders = StructType.fromJson(self._newest_output(name)["schema"]), self.folders(name)
-        options = {"basePath": self._home(name)} if folders else {}
-        return self.spark.read.load(folders, "parquet", schema.add(RUN, "string"), **options)
+        schema, folders = self._schema(name).add(RUN, "string"), self.folders(name)
+        return self.spark.read.load(folders, "parquet", schema, **({"basePath": self._home(name)} if folders else {}))
 
     def _home(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -102,12 +102,14 @@ def write_files(files: DataFrame, folder: str) -> None:
 def through_folder(files: DataFrame) -> DataFrame:
     """Unpack a table of files into a scratch folder and read them from there, under their own paths.
 
-    Paths in a table need not be legal on a file system, so they are escaped on the way and cut into short names.
+    Paths in a table need not be legal on a file system, so they are escaped on the way and cut into short names. The
+    files are dealt into subfolders, so that no task has to list them all.
     """
     spark = files.sparkSession
     folder = f"{scratch_folder(spark)}/files"
     escaped = "replace(url_encode(file_path), '*', '%2A')"
-    safe = f"concat('=', regexp_replace({escaped}, '.{{{_LONGEST_NAME}}}', '$0/='), '.csv')"
+    subfolder = f"pmod(xxhash64(file_path), {spark.conf.get('spark.sql.shuffle.partitions')})"
+    safe = f"concat(string({subfolder}), '/=', regexp_replace({escaped}, '.{{{_LONGEST_NAME}}}', '$0/='), '.csv')"
     write_files(assign(files, file_path=safe), folder)
-    original = "url_decode(regexp_replace(file_path, '/?=|[.]csv$', ''))"
+    original = "url_decode(regexp_replace(file_path, '^[0-9]+|/=|[.]csv$', ''))"
     return assign(read_files(spark, folder), file_path=original)

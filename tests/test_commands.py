@@ -28,6 +28,7 @@ from tests.rows import RUN, land, page, profile, pulled
         {"first_load_posts": 1.5},
         {"send": "no"},
         {"keep_daily_backups": 0},
+        {"id_bucket_bits": 64},
         {"run_time": datetime(2024, 3, 1)},
     ],
     ids=lambda wrong: next(iter(wrong)),
@@ -105,6 +106,16 @@ def test_from_csv_files_to_a_planned_message_and_back(spark, tmp_path, options,
     assert_rows(read_log(Store(spark, tmp_path / "store")).select("status_id", "posted"), [(7, 0), (8, 0)])
 
 
+def test_a_retried_first_load_reads_no_page_again_and_adds_no_row(spark, tmp_path, options, capsys):
+    admin.main(["create-log", *options])
+    for run_time in ("2024-03-01T05:01Z", "2024-03-01T05:02Z"):
+        admin.main(["score-timeline", *options, "--run-time", run_time])
+    for command in (["resend"], ["consolidate", "score_log"], ["update-counters"]):
+        admin.main([*command, *options])
+    assert capsys.readouterr().out == "load 1: 1 fetch(es), 0 failed\n"
+    assert_rows(read_log(Store(spark, tmp_path / "store")).select("status_id", "reply_count"), [(8, 12)])
+
+
 def test_a_pruned_copy_has_the_newest_backups_and_leaves_the_originals(tmp_path, options):
     def contents(folder: Path) -> dict[str, bytes]:
         return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.*")}

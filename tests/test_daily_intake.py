@@ -102,7 +102,8 @@ def test_late_pages_and_refetches_win_and_no_page_is_parsed_twice(store, deliver
     deliver("timeline_posts", pulled(20), pulled(30), pulled(40), pulled(50, created_at=ago(1)))
     deliver("post_pages", page(5), page(20, 1), page(25, 7), page(30, "no"), page(50, 2))
     assert score_day(0) == {20: 1}
-    deliver("post_pages", page(30, 3, fetched_at=ago(0)), page(40, 4, fetched_at=ago(99)), page(50, 9, fetched_at=ago(2)))
+    deliver("post_pages", page(30, 3, fetched_at=ago(0)), page(40, 4, fetched_at=ago(99)))
+    deliver("post_pages", page(50, 9, fetched_at=ago(2)))
     deliver("timeline_posts", pulled(25, fetched_at=ago(99)))
     assert score_day(1) == {25: 7, 30: 3, 40: 4, 50: 2}
     assert score_day(2) == {}

@@ -261,7 +261,8 @@ def test_catching_up_goes_on_after_the_last_finished_run(spark, set_up, store):
     )
     runs = [ago(48), ago(24), RUN]
     view_or_build(store, LAST_SCRAPE)
-    with stop_at_publish(2):
+    # The load of pages and the first missed run finish.
+    with stop_at_publish(3):
         catch_up(tables, store, DEFAULTS, runs)
     assert (ids(read_log(store)), ids(store.read(LAST_SCRAPE))) == ([1, 3], [3])
     for _ in range(2):

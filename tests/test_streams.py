@@ -123,6 +123,9 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, store, deliver):
     newer, failed = update(5, 1, text_post="new"), update(6, 1, posted=0, status_id_post="-42")
     with stop_at_publish(published=True):
         outcomes.follow_outcomes(deliver("outcome_updates", newer, failed), store)
+    consolidate(store, LOG)
+    with store.run():
+        store.append(LOG, frame(spark, LOG, []))
     older = update(4, 1, posted=1, text_post="old")
     outcomes.follow_outcomes(deliver("outcome_updates", older, failed, update(7, 9)), store)
     merged = read_log(store).select("log_seq", "posted", "text_post", "last_update_seq")
