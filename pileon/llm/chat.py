@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pileon.llm.frames import let, or_empty
-from pileon.operators.joins import sieve
+from pileon.operators.joins import join_lookup, sieve
 from pileon.operators.ordering import rank_in_groups
 from pileon.session import materialize, materialize_counting
 
@@ -25,6 +25,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 _PART = ["conv_id", "part"]
+_MESSAGE = [*_PART, "turn", "message_id"]
 _MESSAGE_ORDER = ["turn", "seq", "role", "text"]
 # The first character of a control string of this template or of other common ones, or a backslash.
 _TO_ESCAPE = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
@@ -55,8 +56,19 @@ def _log(events: DataFrame, turns_per_part: int) -> DataFrame:
     return events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", event.alias("event"))
 
 
+def _still_telling(log: DataFrame) -> DataFrame:
+    """Of each message, its first event, the last that names a role, and all from its last fresh start on."""
+    landmarks = log.groupBy(*_MESSAGE).agg(
+        F.expr("min(event) AS began"),
+        F.expr("max(if(event.role IS NULL, NULL, event)) AS named"),
+        F.expr("max(if(event.appends, NULL, event)) AS restarted"),
+    )
+    marked = join_lookup(log, landmarks, _MESSAGE, spread_by="event", nulls_match=True)
+    return marked.where("event = began OR event = named OR restarted IS NULL OR event >= restarted").select(log.columns)
+
+
 def _folded(log: DataFrame) -> DataFrame:
-    histories = log.groupBy(*_PART, "turn", "message_id").agg(F.sort_array(F.collect_set("event")).alias("history"))
+    histories = log.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_set("event")).alias("history"))
     # Whatever came before the last fresh start has no effect, so the fold is that event and the deltas after it.
     history = F.col("history")
     since = F.array_max(F.transform(history, lambda step, at: F.when(step["appends"], 1).otherwise(at + 1)))
@@ -78,7 +90,7 @@ def render_messages(messages: DataFrame, trained_role: str = "assistant") -> Dat
     A span is the (start, end) in code points of one text by `trained_role`. Messages in the same turn are ordered by
     `seq`, so a later edit moves none, and then by role and text. A missing `section` or `seq` column counts as 0.
     """
-    messages = messages.selectExpr("*", *(f"0L AS {name}" for name in ("section", "seq") if name not in messages.columns))
+    messages = messages.withColumns({name: F.expr("0L") for name in ("section", "seq") if name not in messages.columns})
     header = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))
     marked = messages.withColumns({"header": header, "body": escape(F.col("text"))})
     so_far = Window.partitionBy(*_PART, "section").orderBy(*_MESSAGE_ORDER)
@@ -104,7 +116,7 @@ def format_conversations(events: DataFrame, turns_per_part: int = 64, crowd: int
     rendered = render_messages(_folded(usual.repartition(*_PART)))
     if not found["parts"]:
         return rendered
-    messages = materialize(_folded(sieve(log, crowded, _PART)))
+    messages = materialize(_folded(_still_telling(sieve(log, crowded, _PART).distinct())))
     ranked = rank_in_groups(messages, _PART, [*_MESSAGE_ORDER, "message_id"], rank="place", size="n_messages")
     return rendered.unionByName(render_messages(ranked.selectExpr("*", f"(place - 1) div {turns_per_part} AS section")))
 

@@ -86,6 +86,16 @@ def test_messages_of_a_turn_keep_the_order_in_which_they_began(spark, turns, cro
     assert [tuple(turn) for part in parts for turn in part.turns] == said
 
 
+def test_a_message_with_very_many_superseded_events_reads_the_same_when_crowded(spark, as_if_large):
+    chance = random.Random(2)
+    events = [(1, None, None, n, chance.choice(KINDS), chance.choice(["user", None]), str(n)) for n in range(3000)]
+    events += [(1, None, None, 3000, "edit", None, "a"), (1, None, None, 3001, "delta", None, "b")]
+    events += [(1, None, 7, 5, "delta", "assistant", "begun later")]
+    for crowd in (10**6, 100):
+        [part] = read_back(spark, events, crowd=crowd)
+        assert [tuple(turn) for turn in part.turns] == [("user", "ab"), ("assistant", "begun later")]
+
+
 def test_messages_that_begin_together_go_by_role_and_text(spark):
     said = [("assistant", "z"), ("user", "a"), ("user", "b"), ("user", "b")]
     [part] = read_back(spark, [(1, 0, -number, 5, "message", *message) for number, message in enumerate(said)])
