@@ -1,7 +1,7 @@
 """Exact dot products of integer vectors by bit-sliced arithmetic (O'Neil and Quass, 1997).
 
-Plane i of a vector holds bit i of each of its entries. The dot product of two vectors is then the sum, over all pairs of
-their planes, of the bits that both have set, times a power of two.
+Plane i of a vector holds bit i of each of its entries. The dot product of two vectors is then the sum, over all pairs
+of their planes, of the bits that both have set, times a power of two.
 """
 
 from __future__ import annotations

@@ -64,7 +64,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 @contextmanager
 def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Switch the clean-up of shuffle files on, unless the session names a value, until the last such block has ended."""
+    """Switch the clean-up of shuffle files on, unless the session names a value, until the last such block ends."""
     with _cleaning_lock:
         is_ours = spark in _cleaning or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
         if is_ours:

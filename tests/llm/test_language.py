@@ -93,7 +93,7 @@ def test_whole_texts_are_predicted_as_a_plain_forward_pass_would(spark, model):
     texts = [" ".join(made_up_words(3, seed, "abklTUé")) for seed in range(60)]
     sums = np.array([plain_forward_sums(text.lower().encode(), model.log_probabilities) for text in texts])
     shares = np.exp(sums.max(axis=1) - np.logaddexp.reduce(sums, axis=1))
-    wanted = [(model.languages[best], pytest.approx(share, abs=1e-3)) for best, share in zip(sums.argmax(axis=1), shares)]
+    wanted = [(model.languages[at], pytest.approx(share, abs=1e-3)) for at, share in zip(sums.argmax(axis=1), shares)]
     assert predictions(spark, model, texts) == wanted
 
 

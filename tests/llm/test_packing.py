@@ -12,7 +12,15 @@ from pileon.llm.frames import tokenizer_file
 from pileon.llm.packing import bucket_pieces, split_into_pieces, write_buckets
 from pileon.llm.words import WordCache
 from tests.comparing import assert_rows, data_dir
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, given_table, jumbled_texts, made_up_words
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    given_table,
+    jumbled_texts,
+    made_up_words,
+    with_clashing_columns,
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +70,13 @@ def test_repeated_rows_and_null_ids_get_sequences_of_their_own(spark):
     assert bucket_pieces(split_into_pieces(documents(spark, []))).collect() == []
 
 
+def test_bucketing_carries_columns_of_any_name(spark):
+    pieces = split_into_pieces(documents(spark, ["a", None]))
+    pieces = with_clashing_columns(pieces, "piece", "draw", "lane", "place", "first_id", "sequence_id")
+    wanted = [(*row[:-1], row.doc_id) for row in pieces.collect()]
+    assert_rows(bucket_pieces(pieces), wanted)
+
+
 def test_a_tokenizer_that_splits_in_another_way_is_refused(spark):
     with pytest.raises(SettingsError):
         split_into_pieces(documents(spark, []), "word_bpe_49k.json")

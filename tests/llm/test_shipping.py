@@ -11,6 +11,8 @@ from tests.comparing import data_dir
 
 LOAD_WITHOUT_THE_LIBRARY = """
 import pickle, sys
+import pyspark.core.broadcast
+pyspark.core.broadcast._from_id = lambda number: None
 sys.modules["pileon"] = None
 while sys.stdin.buffer.peek(1):
     pickle.load(sys.stdin.buffer)
@@ -18,7 +20,8 @@ while sys.stdin.buffer.peek(1):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.phrase_collocations, queries.importance_draw, queries.quality_verdicts, queries.nearest_neighbours]
+    "query",
+    [queries.phrase_collocations, queries.importance_draw, queries.quality_verdicts, queries.nearest_neighbours],
 )
 def test_what_is_sent_to_tasks_loads_without_the_library(spark, monkeypatch, query):
     sent, dumps = [], CloudPickleSerializer.dumps
