@@ -15,13 +15,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pileon.functions.sql import exprs
+from pileon.functions.sql import exprs, observed
 from pileon.llm.arrays import changes
 from pileon.llm.components import LINKS, connected_components
 from pileon.llm.frames import shuffle_partitions
-from pileon.operators.joins import join_lookup
+from pileon.operators.joins import join_lookup, sieve
 from pileon.session import materialize, materialize_counting
 
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
@@ -96,7 +95,7 @@ class Linker:
             return None
         rows = join_lookup(labelled, unsettled, "group", spread_by="node")
         if found["scattered"] and self.regroup:
-            loose, close = (rows.where(f"scattered = {flag}").select("group", "node", "bytes") for flag in (True, False))
+            loose, close = (rows.where(f"{no} scattered").select("group", "node", "bytes") for no in ("", "NOT"))
             return replace(self, regroup=None)._tiles_for_outsiders(close.unionByName(self.regroup(loose)), joined)
         seekers = rows.where("label != main").selectExpr(
             "*",
@@ -117,10 +116,14 @@ class Linker:
         )
 
     def _links(self, tiles: DataFrame) -> DataFrame:
-        """Most tiles are tiny, so they reach Python in crates that hold a quarter of a block on average."""
+        """Most tiles are tiny, so they reach Python in crates that hold a quarter of a block on average.
+
+        Most nodes are in no tile, and their payloads are not shuffled.
+        """
+        tiles, total = observed(tiles, bytes="coalesce(sum(bytes), 0)")
         tiles, matcher = materialize(tiles), self.matcher
-        total = tiles.agg(F.sum("bytes")).first()[0] or 0
-        crates = max(math.ceil(4 * total / self.block_bytes), shuffle_partitions(tiles))
-        loaded = tiles.join(self.payloads, "node").selectExpr("* EXCEPT (bytes)", f"int(pmod(tile, {crates})) AS crate")
+        crates = max(math.ceil(4 * total.get["bytes"] / self.block_bytes), shuffle_partitions(tiles))
+        loaded = tiles.join(sieve(self.payloads, tiles, ["node"]), "node")
+        loaded = loaded.selectExpr("* EXCEPT (bytes)", f"int(pmod(tile, {crates})) AS crate")
         dealt = loaded.repartitionById(shuffle_partitions(tiles), "crate")
         return dealt.groupBy("crate").applyInArrow(lambda rows: _link_tiles(rows, matcher), LINKS)
