@@ -68,16 +68,18 @@ def _suffixes(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[_Su
 def _estimate_loads(docs: DataFrame, max_words: int, bucket_suffixes: int) -> tuple[float, np.ndarray]:
     """The number of suffixes, and the hash cells of the crowded prefixes, of which there are 2**24 at most.
 
-    Both come from a sample in which long texts are surer to be. They steer where suffixes go, never what is counted.
+    Both come from an even sample of the suffixes: a long text is surer to be read, and then gives a smaller share of
+    them. They steer where suffixes go, never what is counted.
     """
+    rate = min(_SAMPLED_PER_BUCKET / bucket_suffixes, 1)
 
     def prefix_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dice = np.random.default_rng(0)
         for some in _suffixes(batches, max_words):
-            stands_for, filled = 1 / some.rows["chance"].to_numpy()[some.row], some.codes != END
-            prefixes, which = np.unique(some.hashes[filled].view(np.int64), return_inverse=True)
-            counts = np.bincount(which, np.repeat(stands_for, filled.sum(axis=1)))
-            yield pa.record_batch({"prefix": prefixes, "n": counts})
-            yield pa.record_batch({"prefix": pa.nulls(1, pa.int64()), "n": [stands_for.sum()]})
+            drawn = dice.random(len(some.row)) * some.rows["chance"].to_numpy()[some.row] < rate
+            prefixes, counts = np.unique(some.hashes[drawn][some.codes[drawn] != END], return_counts=True)
+            yield pa.record_batch({"prefix": prefixes.view(np.int64), "n": counts / rate})
+            yield pa.record_batch({"prefix": pa.nulls(1, pa.int64()), "n": [drawn.sum() / rate]})
 
     chance = f"least(greatest(octet_length(text), {_SAMPLED_PER_BUCKET}) / {bucket_suffixes}, 1D) AS chance"
     sample = docs.selectExpr("*", chance).where("rand(0) < chance")
