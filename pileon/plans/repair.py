@@ -47,7 +47,7 @@ def resync_with_own_posts(own_posts: DataFrame, store: Store, settings: Settings
     if not store.finished("resync", stamp):
         with store.run("resync", stamp), scratch_scope(store.spark):
             _back_up(store, settings, "resync")
-            quoted_rows = materialize(id_filter(announcements.quoted_ids(own_posts))(log))
+            quoted_rows = materialize(read_log(store, id_filter(announcements.quoted_ids(own_posts))))
             matches = materialize(announcements.match_announcements(log, quoted_rows, own_posts))
 
             def report_unused() -> None:
@@ -76,7 +76,9 @@ def merge_updates(updates: DataFrame, store: Store, settings: Settings, *, match
 
     with store.run(), scratch_scope(store.spark):
         _back_up(store, settings, "merge")
-        usable, in_reach = in_parallel(store.spark, usable_updates, lambda: materialize(id_filter(updates)(log)))
+        usable, in_reach = in_parallel(
+            store.spark, usable_updates, lambda: materialize(read_log(store, id_filter(updates)))
+        )
 
         def record() -> DataFrame:
             merged = outcomes.apply_updates(in_reach, usable)
@@ -101,7 +103,8 @@ def merge_renamed(store: Store, settings: Settings) -> DataFrame:
     conflicts = misnamed.where("outcome = 'conflict'").groupBy("user_id", "logged_name").count()
     with store.run():
         _back_up(store, settings, "rename")
-        change_log_rows(store, misnamed.where("outcome = 'renamed'"), id_filter(misnamed, "log_seq")(log), VIEWS)
+        in_reach = read_log(store, id_filter(misnamed, "log_seq"))
+        change_log_rows(store, misnamed.where("outcome = 'renamed'"), in_reach, VIEWS)
         report(store, NAME_CONFLICTS, conflicts, "old name(s) kept because the new one is shared")
     notes = misnamed.selectExpr("log_seq", "logged_name AS old_name", "outcome AS noted")
     repaired = join_lookup(read_log(store), notes, "log_seq", "left", spread_by="log_seq", few_match=True)

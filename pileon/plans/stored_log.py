@@ -7,7 +7,7 @@ a view in the same run or forgets it, so a stored view is never stale.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -73,18 +73,21 @@ def n_changes(store: Store) -> int:
     return next(store.notes(LOG_CHANGES)) if store.has(LOG_CHANGES) else 0
 
 
-def read_log(store: Store) -> DataFrame:
-    """The latest version of every log row. A missing log or column stops the job."""
+def read_log(store: Store, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The latest version of every log row. A missing log or column stops the job.
+
+    `only` is an `id_filter`. It narrows all versions of the rows, so that the changes of other posts are not read.
+    """
     if not store.has(LOG):
         raise MissingTableError(f"the store at {store.root} has no log; for a first run, create one explicitly")
-    log = store.read(LOG)
+    log = only(store.read(LOG))
     require_columns(log.columns, LOG_COLUMNS, "the log")
     if not store.has(LOG_CHANGES):
         return log
-    latest = changes = store.read_versions(LOG_CHANGES)
+    latest = changes = only(store.read_versions(LOG_CHANGES))
     if len(store.folders(LOG_CHANGES)) > 1:
         # Only keys are aggregated, so that a filter on the log still reaches the scan of the changed rows.
-        last_runs = changes.groupBy("log_seq", "status_id").agg(F.max(RUN).alias(RUN))
+        last_runs = changes.groupBy("log_seq").agg(F.max(RUN).alias(RUN))
         latest = changes.join(last_runs, last_runs.columns, "left_semi")
     unchanged = without_keys(log, changes, ["log_seq"], n_changes(store))
     return unchanged.unionByName(latest.drop(RUN), allowMissingColumns=True)

@@ -26,7 +26,7 @@ def follow_outcomes(updates: DataFrame, store: Store, every: str | None = None)
     def apply_batch(batch: DataFrame) -> None:
         distinct = materialize(batch.distinct())
         sent = distinct.where(f"NOT {SENDING_FAILED}")
-        in_reach = with_update_seqs(id_filter(sent)(read_log(store)))
+        in_reach = with_update_seqs(read_log(store, id_filter(sent)))
         changed = change_log_rows(store, rows_changed_by(in_reach, sent), in_reach)
         failed = distinct.where(SENDING_FAILED).selectExpr("*", "'failed' AS reason")
         unmatched = unmatched_updates(sent, changed).selectExpr("*", "'unmatched' AS reason")

@@ -11,7 +11,7 @@ import pytest
 from pileon.operators import joins
 from pileon.operators.id_ranges import IdRanges
 from pileon.plans import counters, posting, repair, scoring
-from pileon.plans.stored_log import LOG, LOG_CHANGES, read_log, take_over
+from pileon.plans.stored_log import LOG, LOG_CHANGES, change_log_rows, read_log, take_over
 from pileon.queries.posting import daily_run
 from pileon.queries.trial import DEFAULTS
 from pileon.session import scratch_folder
@@ -179,6 +179,14 @@ def test_a_batch_reads_no_more_against_a_tenfold_log_and_leaves_no_scratch(spark
     assert set(shared.iterdir()) == before
 
 
+def test_a_batch_of_updates_does_not_read_the_earlier_changes_of_other_posts(spark, tmp_path, deliver, rows_read):
+    _, store = with_history(spark, tmp_path, 5000)
+    change_log_rows(store, read_log(store).where("log_seq < 0"), read_log(store))
+    updates = deliver("outcome_updates", update(1, 7, posted=1))
+    assert rows_read(lambda: outcomes.follow_outcomes(updates, store)) < 200
+    assert read_log(store).selectExpr("count(*)", "sum(posted)").first() == (5023, 1)
+
+
 def test_a_batch_of_pulls_does_not_read_the_posts_released_long_ago(spark, store, deliver, rows_read):
     old = [pulled(n, created_at=ago(200), fetched_at=ago(100)) for n in range(5000)]
     maturity.follow_maturing_posts(deliver("timeline_posts", *old, pulled(9000)), store, DEFAULTS)
