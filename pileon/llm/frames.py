@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -88,6 +89,13 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield keep
 
 
+def give_back_memory() -> None:
+    """Return what a worker has freed to the system. Arrow's allocator and that of the GNU C library would keep it."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable:
     """A getter for `build(*arguments)`, which each Python worker makes once and keeps for its following tasks."""
     use_small_batches(spark)

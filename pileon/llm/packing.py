@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 from pileon.errors import SettingsError
 from pileon.llm.arrays import binary_array, offsets_of, owners, portions
 from pileon.llm.byte_bpe import ByteLevelEncoder, require_plain_byte_level
-from pileon.llm.frames import all_but, per_worker, readable, shuffle_partitions, tokenizer_file, uniform
+from pileon.llm.frames import (
+    all_but,
+    give_back_memory,
+    per_worker,
+    readable,
+    shuffle_partitions,
+    tokenizer_file,
+    uniform,
+)
 from pileon.session import materialize
 
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**19
 _PRIME = 2**31 - 1
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -50,6 +58,7 @@ def split_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], _PORTION_BYTES)):
             ids, offsets = encoder()(rows["text"])
+            give_back_memory()
             sizes = np.diff(offsets) + 1
             lengths, document = binary_lengths(sizes, longest)
             bounds = offsets_of(lengths)
