@@ -1,5 +1,5 @@
 """The continuous forms of the jobs, on Structured Streaming.
 
 No row is ever dropped for being late, so there are no watermarks and state is kept on disk. Each batch changes the
-store in one step that also notes the batch's number, which makes a batch repeated after a stop harmless.
+store in one run that also notes the batch's number, which makes a batch repeated after a stop harmless.
 """
