@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pileon.functions.engagement import IS_ORIGINAL, is_mature
-from pileon.operators.joins import fits_broadcast, join_lookup, key_sample, sieve
+from pileon.operators.joins import fits_broadcast, join_lookup, key_sample
 from pileon.operators.ordering import with_neighbours
 from pileon.operators.picking import latest_version, top_rows
 
@@ -60,22 +60,32 @@ def ids_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction, *,
     return _in_reach(pulls, marks, direction, "left" if unmarked else "inner", key_sample(timeline)).select("status_id")
 
 
-def posts_in_reach(timeline: DataFrame, marks: DataFrame, direction: Direction) -> DataFrame:
-    """Each post as last fetched, with its account's `mark`, if it lies beyond that mark or there is none.
+def due_posts(timeline: DataFrame, marks: DataFrame, direction: Direction, first_load: int) -> DataFrame:
+    """The posts, as last fetched, that a run would take: all beyond their account's mark, or its `first_load` newest.
 
-    Beyond is above the mark, or for a backfill up to and including it. Of a large timeline, no other pull is shuffled.
+    Beyond is above the mark, or for a backfill up to and including it. If a first load leaves posts out, the newest of
+    those comes along, flagged `is_edge`, to show where the cut was made.
     """
-    pulls = timeline
-    if not fits_broadcast(timeline):
-        pulls = sieve(timeline, ids_in_reach(timeline, marks, direction, unmarked=True), ["status_id"])
-    return _in_reach(latest_version(pulls), marks, direction, "left", key_sample(timeline))
+    posts = _in_reach(latest_version(timeline), marks, direction, "left", key_sample(timeline))
+    marked = posts.where("mark IS NOT NULL").selectExpr("* EXCEPT (mark)", "false AS is_edge")
+    unmarked = newest_posts(posts.where("mark IS NULL"), first_load + 1)
+    return marked.unionByName(unmarked.selectExpr("* EXCEPT (mark, place)", f"place > {first_load} AS is_edge"))
 
 
-def posts_to_load(in_reach: DataFrame, names: DataFrame, first_load: int) -> DataFrame:
-    """What a run takes of the `posts_in_reach` of `names`: all beyond a mark, or else the `first_load` newest."""
-    posts = join_lookup(in_reach, names, "screen_name", "left_semi", spread_by="status_id")
-    unmarked = newest_posts(posts.where("mark IS NULL"), first_load).drop("place")
-    return posts.where("mark IS NOT NULL").unionByName(unmarked).drop("mark")
+def due_spans(due: DataFrame, marks: DataFrame, direction: Direction) -> DataFrame:
+    """Per account, the ids among which `due_posts` left out no post: those `above` one id and `up_to` another.
+
+    Null is no limit, and an account without any limit has no row.
+    """
+    above, up_to = ("mark", "bigint(NULL)") if direction is Direction.SINCE else ("bigint(NULL)", "mark")
+    edges = due.where("is_edge").selectExpr("screen_name", "status_id AS above", "bigint(NULL) AS up_to")
+    return marks.selectExpr("screen_name", f"{above} AS above", f"{up_to} AS up_to").unionByName(edges)
+
+
+def posts_to_load(due: DataFrame, names: DataFrame) -> DataFrame:
+    """The `due_posts` that a run for the accounts in `names` takes."""
+    posts = due.where("NOT is_edge").drop("is_edge")
+    return join_lookup(posts, names, "screen_name", "left_semi", spread_by="status_id")
 
 
 def logged_ids(log: DataFrame) -> DataFrame:

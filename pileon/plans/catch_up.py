@@ -90,7 +90,7 @@ def catch_up(tables: Tables, store: Store, settings: Settings, run_times: Sequen
     ids = small_or_written(ids_in_reach(tables["timeline_posts"], highest, Direction.SINCE, unmarked=False))
     timeline = id_filter(ids)(tables["timeline_posts"])
     with store.run():
-        readings = readings_for(ids, arriving_pages(tables, store), store, settings)
+        readings = readings_for(ids, arriving_pages(tables, store), store, settings, onward=True)
     scoreable, after_seq = in_parallel(
         store.spark,
         lambda: materialize(_scoreable_posts(timeline, readings, runs, settings.maturity_hours)),

@@ -22,7 +22,8 @@ _READERS = {
 
 GROWING_TABLES = [
     *_READERS,
-    *(ACTIONS, RESENDS, maturity.RELEASED, counters.READINGS, counters.PAGE_FILES, pending.TIMELINE_FILES),
+    *(ACTIONS, RESENDS, maturity.RELEASED, counters.READINGS, counters.PAGE_FILES),
+    *pending.TIMELINE_FILES.values(),
 ]
 
 

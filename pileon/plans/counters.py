@@ -2,7 +2,8 @@
 
 The table holds the reading of every fetch whose file has been seen and whose id is *covered*. A load parses the new
 files for the ids that are covered already, and all files for the ids that it adds. A scoring run covers only the ids of
-its posts and all later ones, so the history that nobody asks for is never read, and a day costs what has arrived.
+its posts, so the history that nobody asks for is never read. The daily run of all accounts adds every later id, so that
+the next day costs only what has arrived.
 """
 
 from __future__ import annotations
@@ -65,13 +66,17 @@ def arriving_pages(tables: Tables, store: Store) -> Arrivals:
     return Arrivals(None if new is None else readings(new), readings(whole))
 
 
-def load_pages(arrivals: Arrivals, store: Store, settings: Settings, wanted: IdRanges) -> None:
-    """Bring the table up to date, and make it cover the `wanted` ids. With nothing to read there is no load."""
+def load_pages(arrivals: Arrivals, store: Store, settings: Settings, wanted: IdRanges, *, onward: bool = False) -> None:
+    """Bring the table up to date, and make it cover the `wanted` ids. With nothing to read there is no load.
+
+    With `onward`, a load that adds ids also adds all that are higher than any covered one.
+    """
     last = _last_load(store) or Load(0, 0, 0, [], settings.id_bucket_bits)
     known = covered = IdRanges(last.covered)
     unread = [arrivals.new.where(known.holds("status_id"))] if known and arrivals.new is not None else []
     if wanted - known or not store.has(READINGS):
-        covered = (known | wanted).and_above().widened(_MAX_RANGES)
+        covered = known | wanted
+        covered = (covered.and_above() if onward else covered).widened(_MAX_RANGES)
         unread.append(arrivals.whole.where((covered - known).holds("status_id")))
     if not unread:
         return
@@ -96,10 +101,10 @@ def readings_of(store: Store, wanted: IdRanges) -> DataFrame:
     return in_buckets.where(wanted.widened(_MAX_RANGES).holds("status_id"))
 
 
-def readings_for(posts: DataFrame, arrivals: Arrivals, store: Store, settings: Settings) -> DataFrame:
+def readings_for(posts: DataFrame, arrivals: Arrivals, store: Store, settings: Settings, *, onward: bool) -> DataFrame:
     """Load the pages that the ids of `posts` call for, and give all readings of those posts, maybe among others."""
     wanted, n_posts = ranges_of(posts)
-    load_pages(arrivals, store, settings, wanted)
+    load_pages(arrivals, store, settings, wanted, onward=onward)
     return maybe_among(readings_of(store, wanted), posts, "status_id", n_posts)
 
 

@@ -1,49 +1,71 @@
-"""The pulled posts that lie above their accounts' marks, carried from one daily run to the next.
+"""The pulled posts that are due for scoring, carried from one daily run to the next, and from backfill to backfill.
 
-Most pulls of the history are at or below a mark, and stay there. Only the first run looks through them all. A later one
-starts from the posts that the last one kept, and reads the timeline only around the ids in newly arrived files. An
-account that has long been silent, or that has just been switched on, therefore calls for no old pulls.
+Most pulls of the history lie behind a mark, or behind the first load of an account that has none, and stay there. The
+first run looks through them all, by three narrow columns. A later one starts from the posts that the last one kept, and
+reads the timeline only around the ids in newly arrived files. An account that has long been silent, that is not
+tracked, or that has just been switched on, therefore calls for no old pulls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pileon.operators.joins import id_filter
-from pileon.operators.timeline import Direction, marks_in, posts_in_reach
-from pileon.plans.stored_log import LAST_SCRAPE, view_or_build
+from pileon.operators.joins import fits_broadcast, id_filter, sieve
+from pileon.operators.timeline import Direction, due_posts, due_spans, ids_in_reach, marks_in
+from pileon.plans.stored_log import FIRST_SCRAPE, LAST_SCRAPE, view_or_build
 from pileon.schemas import PULL_COLUMNS
-from pileon.session import in_parallel
+from pileon.session import in_parallel, materialize
 from pileon.sources.arrivals import take_arrivals
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables
 
-PENDING_POSTS = "pending_posts"
+MARKS = {Direction.SINCE: LAST_SCRAPE, Direction.UNTIL: FIRST_SCRAPE}
+"""The view that a run takes its marks from."""
 
-TIMELINE_FILES = "pending_files"
+TIMELINE_FILES = {direction: f"pending_files-{direction.value}" for direction in Direction}
 """The files of the timeline that the pending posts account for."""
 
-_VIEW_USED = "pending_view"
 
+def _a_span_has_widened(before: DataFrame, now: DataFrame) -> bool:
+    """Whether posts may have become due that were not kept.
 
-def _a_mark_has_fallen(store: Store, marks: DataFrame) -> bool:
-    """A repair can lower a mark or take it away, and so bring posts back into reach that were not kept."""
-    before = marks_in(store.read(_VIEW_USED)).withColumnRenamed("mark", "before")
-    return not before.join(marks, "screen_name", "left").where("mark IS NULL OR mark < before").isEmpty()
+    A repair can move a mark back or take it away, a post of a first load can pass to another name, and a backfill goes
+    on below an account's first load.
+    """
+    both = before.toDF("screen_name", "was_above", "was_up_to").join(now, "screen_name", "left")
+    is_within = "(was_above IS NULL OR above >= was_above) AND (was_up_to IS NULL OR up_to <= was_up_to)"
+    return not both.where(f"({is_within}) IS NOT TRUE").isEmpty()
 
 
-def update_pending(tables: Tables, store: Store) -> DataFrame:
-    """Store and return the `posts_in_reach` of a daily run, for all accounts, tracked or not."""
+def _look_through(pulls: DataFrame, marks: DataFrame, direction: Direction, first_load: int) -> DataFrame:
+    """The `due_posts` of a whole timeline. Of a large one, texts are read only around the ids of those posts."""
+    if not fits_broadcast(pulls):
+        fetches = pulls.select("status_id", "fetched_at", "screen_name")
+        fetches = sieve(fetches, ids_in_reach(fetches, marks, direction, unmarked=True), ["status_id"])
+        pulls = id_filter(materialize(due_posts(fetches, marks, direction, first_load).select("status_id")))(pulls)
+    return due_posts(pulls, marks, direction, first_load)
+
+
+def update_pending(tables: Tables, store: Store, direction: Direction, first_load: int) -> DataFrame:
+    """Store and return the `due_posts` of all accounts, tracked or not."""
+    pending, view_used = f"pending_posts-{direction.value}", f"pending_view-{direction.value}"
+
+    def carried_on() -> DataFrame | None:
+        kept = store.read(pending)
+        before, known = due_spans(kept, marks_in(store.read(view_used)), direction), kept.drop("is_edge")
+        if arrivals.new is not None:
+            # A new file may hold an outdated fetch, so the other fetches of its posts are read as well.
+            known = known.unionByName(id_filter(arrivals.new)(pulls))
+        due = store.replace(pending, due_posts(known, marks, direction, first_load))
+        return None if _a_span_has_widened(before, due_spans(due, marks, direction)) else due
+
     with store.run():
         view, arrivals = in_parallel(
             store.spark,
-            lambda: view_or_build(store, LAST_SCRAPE),
-            lambda: take_arrivals(tables, "timeline_posts", store, TIMELINE_FILES),
+            lambda: view_or_build(store, MARKS[direction]),
+            lambda: take_arrivals(tables, "timeline_posts", store, TIMELINE_FILES[direction]),
         )
         marks, pulls = marks_in(view), arrivals.whole.selectExpr(*PULL_COLUMNS)
-        if store.has(PENDING_POSTS) and not _a_mark_has_fallen(store, marks):
-            kept = store.read(PENDING_POSTS).drop("mark")
-            # A new file may hold an outdated fetch, so the other fetches of its posts are read as well.
-            pulls = kept if arrivals.new is None else kept.unionByName(id_filter(arrivals.new)(pulls))
-        store.attach(_VIEW_USED, store.folders(LAST_SCRAPE), view.schema)
-        return store.replace(PENDING_POSTS, posts_in_reach(pulls, marks, Direction.SINCE))
+        due = carried_on() if store.has(pending) else None
+        store.attach(view_used, store.folders(MARKS[direction]), view.schema)
+        return store.replace(pending, _look_through(pulls, marks, direction, first_load)) if due is None else due

@@ -19,22 +19,13 @@ from pileon.operators.joins import id_filter
 from pileon.operators.log import new_log_rows
 from pileon.operators.pages import read_counters, with_reply_counts
 from pileon.operators.picking import latest_version
-from pileon.operators.timeline import Direction, marks_in, not_logged, posts_in_reach, posts_to_load
+from pileon.operators.timeline import Direction, not_logged, posts_to_load
 from pileon.plans.counters import arriving_pages, readings_for
-from pileon.plans.pending import update_pending
+from pileon.plans.pending import MARKS, update_pending
 from pileon.plans.reports import report
 from pileon.plans.selection import select_accounts
-from pileon.plans.stored_log import (
-    FIRST_SCRAPE,
-    LAST_SCRAPE,
-    LOG,
-    add_to_views,
-    back_up_log,
-    last_log_seq,
-    read_log,
-    view_or_build,
-)
-from pileon.schemas import POST_COLUMNS, PULL_COLUMNS
+from pileon.plans.stored_log import LAST_SCRAPE, LOG, add_to_views, back_up_log, last_log_seq, read_log, view_or_build
+from pileon.schemas import POST_COLUMNS
 from pileon.session import in_parallel, materialize, materialize_counting, scratch_scope
 from pileon.sources.store import Store
 from pileon.sources.tables import Tables, conform
@@ -52,8 +43,6 @@ NEW_NAMES = "new_names"
 IDLE_NAMES = "idle_names"
 """With `report_names`: the accounts that bring posts for the first time, and the logged ones that bring none."""
 
-_MARKS = {Direction.SINCE: LAST_SCRAPE, Direction.UNTIL: FIRST_SCRAPE}
-
 
 def score_accounts(
     tables: Tables,
@@ -72,19 +61,20 @@ def score_accounts(
     if not store.finished(job, stamp):
         with store.run(job, stamp), scratch_scope(store.spark):
             back_up_log(store, settings, job, settings.keep_daily_backups)
-            in_reach, pages, after_seq = in_parallel(
+            due, pages, after_seq = in_parallel(
                 store.spark,
-                lambda: _posts_in_reach(tables, store, direction),
+                lambda: update_pending(tables, store, direction, settings.first_load_posts),
                 lambda: arriving_pages(tables, store),
                 lambda: last_log_seq(store),
             )
-            posts = posts_to_load(in_reach, tracked_names(accounts), settings.first_load_posts).where(IS_ORIGINAL)
+            posts = posts_to_load(due, tracked_names(accounts)).where(IS_ORIGINAL)
             if settings.skip_logged_posts:
-                posts = not_logged(posts, id_filter(in_reach)(log))
+                posts = not_logged(posts, id_filter(due)(log))
             posts = materialize(_mature(posts, settings))
-            readings = readings_for(posts, pages, store, settings)
+            is_daily = direction is Direction.SINCE and names is None
+            readings = readings_for(posts, pages, store, settings, onward=is_daily)
             if settings.report_names:
-                logged = store.read(_MARKS[direction]).join(tracked_names(accounts), "screen_name", "left_semi")
+                logged = store.read(MARKS[direction]).join(tracked_names(accounts), "screen_name", "left_semi")
                 _report_names(store, posts, logged)
             _append(store, settings, job, with_reply_counts(posts, readings), after_seq)
     return store.read(f"{NEWLY_SCORED}-{job}")
@@ -93,31 +83,27 @@ def score_accounts(
 def score_timeline(timeline: DataFrame, pages: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Score every mature post of a supplied timeline as it is, with no account list and no marks.
 
-    A load is known by the pulls in it alone. Repeating a finished one changes nothing, at whatever run time, and any
-    other timeline is scored. `pages` are the stored pages, or the table of their readings.
+    A load is known by the distinct pulls in it alone. Repeating a finished one changes nothing, at whatever run time
+    and however often its rows were delivered. Any other timeline is scored, with `skip_logged_posts` only as far as the
+    log lacks its posts. `pages` are the stored pages, or the table of their readings; those of other posts are skipped.
     """
     needed = [*POST_COLUMNS, "fetched_at"]
     require_columns(timeline.columns, needed, "the timeline")
-    read_log(store)
-    pulls = timeline.selectExpr("sum(cast(xxhash64(status_id, fetched_at) AS decimal(28, 0)))").first()[0]
+    log = read_log(store)
+    pulls = timeline.selectExpr("sum(DISTINCT cast(xxhash64(status_id, fetched_at) AS decimal(28, 0)))").first()[0]
     job = f"timeline-{int(pulls or 0) % 2**64:016x}"
     if not store.finished(job, "the end"):
         with store.run(job, "the end"), scratch_scope(store.spark):
-            posts = _mature(latest_version(timeline.selectExpr(*needed)), settings)
-            is_read = "html" not in pages.columns
+            posts, of_these_posts = _mature(latest_version(timeline.selectExpr(*needed)), settings), id_filter(timeline)
+            if settings.skip_logged_posts:
+                posts = not_logged(posts, of_these_posts(log))
+            pages, is_read = of_these_posts(pages), "html" not in pages.columns
             readings = pages if is_read else read_counters(pages.select("status_id", "fetched_at", "html"))
             _append(store, settings, job, with_reply_counts(posts, readings), last_log_seq(store))
             view_or_build(store, LAST_SCRAPE)
     return store.read(f"{NEWLY_SCORED}-{job}")
 
 
-def _posts_in_reach(tables: Tables, store: Store, direction: Direction) -> DataFrame:
-    if direction is Direction.SINCE:
-        return update_pending(tables, store)
-    marks = marks_in(view_or_build(store, FIRST_SCRAPE))
-    return materialize(posts_in_reach(tables["timeline_posts"].selectExpr(*PULL_COLUMNS), marks, direction))
-
-
 def _mature(posts: DataFrame, settings: Settings) -> DataFrame:
     return posts.where(is_mature(settings.run_time, settings.maturity_hours)).selectExpr(*POST_COLUMNS)
 

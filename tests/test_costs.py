@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from pileon.streaming import maturity, outcomes
 from pileon.streaming.scoring import follow_scores
 from tests.comparing import data_dir
 from tests.conftest import session_options
-from tests.rows import account, ago, arrow_table, land, logged, page, profile, pulled, update
+from tests.rows import account, ago, arrow_table, frame, land, logged, page, profile, pulled, update
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -135,6 +136,46 @@ def test_a_backfill_reads_the_pages_of_the_posts_that_it_takes(spark, tmp_path):
     assert counters.loads(store)[0].n_fetches == 2 + 100
 
 
+def with_a_long_logged_history(spark, root: Path, n_old: int) -> tuple[Tables, Store]:
+    """`ann` has so many old posts, all logged, and one from before them. `cy` has as many, but is not tracked."""
+    old = [10**17 + n * (8 * 10**17 // n_old) for n in range(n_old)]
+    tables, store = Tables(spark, root), Store(spark, root / "store")
+    add_file(tables, "accounts", [account(1, "ann"), account(2, "cy", toscrape=0)])
+    add_file(tables, LOG, [logged(1, status_id=old[0]), logged(2, status_id=old[-1])])
+    history = [post for n in old for post in (pulled(n), pulled(n + 1, "cy"))]
+    add_posts(tables, [pulled(10**16, created_at=ago(9000)), *history])
+    take_over(store, tables)
+    return tables, store
+
+
+@pytest.mark.parametrize(("direction", "arriving", "n_scored"), [("since", 2 * 10**18, 1), ("until", 10**15, 2)])
+def test_a_second_run_reads_neither_logged_nor_untracked_history(
+    spark, tmp_path, rows_read, direction, arriving, n_scored
+):
+    def cost(n_old: int) -> int:
+        tables, store = with_a_long_logged_history(spark, tmp_path / str(n_old), n_old)
+        scoring.score_accounts(tables, store, DEFAULTS, direction)
+        add_posts(tables, [pulled(arriving)])
+        next_day = partial(scoring.score_accounts, tables, store, replace(DEFAULTS, run_time=ago(-24)), direction)
+        n_read = rows_read(next_day)
+        assert next_day().count() == n_scored
+        return n_read
+
+    assert cost(10_000) == cost(1000)
+
+
+def test_a_backfill_of_old_posts_alone_parses_no_later_page(spark, tmp_path):
+    tables, store = with_a_long_logged_history(spark, tmp_path, 1000)
+    assert scoring.score_accounts(tables, store, DEFAULTS, "until").count() == counters.loads(store)[0].n_fetches == 2
+
+
+def test_a_supplied_timeline_reads_only_the_pages_around_its_posts(spark, tmp_path, rows_read):
+    tables, store = with_a_long_logged_history(spark, tmp_path, 1000)
+    timeline = frame(spark, "timeline_posts", [pulled(10**16)])
+    assert rows_read(lambda: scoring.score_timeline(timeline, tables["post_pages"], store, DEFAULTS)) < 100
+    assert read_log(store).count() == 3
+
+
 def test_only_the_buckets_of_wanted_ids_are_opened(spark, tmp_path, store, deliver):
     deliver("post_pages", *(page(n * 2**55) for n in range(8)))
     counters.update_counters(Tables(spark, tmp_path), store, DEFAULTS)

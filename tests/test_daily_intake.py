@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pileon.operators.id_ranges import ALL_IDS, IdRanges
 from pileon.plans import counters, repair
 from pileon.plans.consolidation import consolidate
-from pileon.plans.scoring import score_accounts
-from pileon.plans.stored_log import LOG, read_log, rewrite_log, take_over
+from pileon.plans.scoring import score_accounts, score_timeline
+from pileon.plans.stored_log import LOG, create_log, read_log, rewrite_log, take_over
 from pileon.queries import scoring_sql
 from pileon.queries.trial import DEFAULTS
 from pileon.sources.store import Store
@@ -30,8 +30,9 @@ def score_day(spark, tmp_path, store, deliver):
     with store.run():
         store.replace(LOG, frame(spark, LOG, [logged(10)]))
 
-    def scored(day: int) -> dict[int, int]:
-        added = score_accounts(Tables(spark, tmp_path), store, replace(DEFAULTS, run_time=ago(-24 * day)))
+    def scored(day: int, direction: str = "since", **changed) -> dict[int, int]:
+        settings = replace(DEFAULTS, run_time=ago(-24 * day), **changed)
+        added = score_accounts(Tables(spark, tmp_path), store, settings, direction)
         return dict(added.select("status_id", "reply_count").collect())
 
     return scored
@@ -139,7 +140,34 @@ def test_posts_come_back_into_reach_when_a_repair_lowers_a_mark(store, deliver,
     assert score_day(3) == {9: 8, 20: 1}
 
 
-def test_days_that_build_on_each_other_score_what_a_fresh_start_would(spark, tmp_path, store, deliver, as_if_large):
+def test_a_first_load_is_filled_up_when_its_posts_pass_to_another_name(deliver, score_day):
+    deliver("timeline_posts", *(pulled(n, "bo") for n in range(1, 7)))
+    deliver("post_pages", *(page(n, n) for n in range(1, 7)))
+    assert score_day(0, first_load_posts=2) == {}
+    deliver("timeline_posts", *(pulled(n, "now_bo", fetched_at=ago(0)) for n in (5, 6)))
+    deliver("accounts", account(2, "bo"))
+    assert score_day(1, first_load_posts=2) == {3: 3, 4: 4}
+
+
+def test_a_backfill_goes_on_below_a_first_load(deliver, score_day):
+    deliver("accounts", account(2, "bo"))
+    deliver("timeline_posts", *(pulled(n, "bo", created_at=ago(99 - n)) for n in range(1, 7)))
+    deliver("post_pages", *(page(n, n) for n in range(1, 7)))
+    assert score_day(0, "until", first_load_posts=2) == {5: 5, 6: 6}
+    assert score_day(1, "until", first_load_posts=2, skip_logged_posts=True) == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_a_timeline_delivered_twice_is_one_load_and_a_grown_one_can_add_only_its_new_posts(spark, store):
+    create_log(store)
+    pages, only_new = frame(spark, "post_pages", [page(1), page(2)]), replace(DEFAULTS, skip_logged_posts=True)
+    for ids, settings in (([1], DEFAULTS), ([1, 1], DEFAULTS), ([1, 2], only_new)):
+        score_timeline(frame(spark, "timeline_posts", list(map(pulled, ids))), pages, store, settings)
+    assert_rows(read_log(store).select("status_id"), [(1,), (2,)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("direction", ["since", "until"])
+def test_days_that_build_on_each_other_score_what_a_fresh_start_would(spark, tmp_path, store, deliver, direction):
     landed, tables = awkward_tables(seed=2), Tables(spark, tmp_path)
     deliver("accounts", *landed["accounts"])
     with store.run():
@@ -151,6 +179,6 @@ def test_days_that_build_on_each_other_score_what_a_fresh_start_would(spark, tmp
         settings = replace(DEFAULTS, run_time=ago(48 - 24 * day), first_load_posts=3)
         with (fresh := Store(spark, tmp_path / f"fresh-{day}")).run():
             fresh.replace(LOG, read_log(store))
-        wanted = rows_of(score_accounts(tables, fresh, settings).drop("log_seq").toArrow())
-        assert_rows(score_accounts(tables, store, settings).drop("log_seq"), wanted)
+        wanted = rows_of(score_accounts(tables, fresh, settings, direction).drop("log_seq").toArrow())
+        assert_rows(score_accounts(tables, store, settings, direction).drop("log_seq"), wanted)
         assert wanted
