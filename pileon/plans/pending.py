@@ -2,8 +2,8 @@
 
 Most pulls of the history lie behind a mark, or behind the first load of an account that has none, and stay there. The
 first run looks through them all, by three narrow columns. A later one starts from the posts that the last one kept, and
-reads the timeline only around the ids in newly arrived files. An account that has long been silent, that is not
-tracked, or that has just been switched on, therefore calls for no old pulls.
+reads older files only around the ids that have newly arrived beyond a mark. So a refetch of a logged post calls for no
+old pulls, and nor does an account that has long been silent, is not tracked, or has just been switched on.
 """
 
 from __future__ import annotations
@@ -54,8 +54,9 @@ def update_pending(tables: Tables, store: Store, direction: Direction, first_loa
         kept = store.read(pending)
         before, known = due_spans(kept, marks_in(store.read(view_used)), direction), kept.drop("is_edge")
         if arrivals.new is not None:
-            # A new file may hold an outdated fetch, so the other fetches of its posts are read as well.
-            known = known.unionByName(id_filter(arrivals.new)(pulls))
+            # An outdated fetch in a new file could make its post look due, so such posts' other fetches are read too.
+            seem_due = id_filter(ids_in_reach(arrivals.new, marks, direction, unmarked=True))
+            known = known.unionByName(arrivals.new.selectExpr(*PULL_COLUMNS)).unionByName(seem_due(pulls))
         due = store.replace(pending, due_posts(known, marks, direction, first_load))
         return None if _a_span_has_widened(before, due_spans(due, marks, direction)) else due
 

@@ -156,6 +156,8 @@ def test_a_second_run_reads_neither_logged_nor_untracked_history(
         tables, store = with_a_long_logged_history(spark, tmp_path / str(n_old), n_old)
         scoring.score_accounts(tables, store, DEFAULTS, direction)
         add_posts(tables, [pulled(arriving)])
+        refetched = [pulled(10**17 + n * 8 * 10**15, fetched_at=ago(0)) for n in range(1, 100)]
+        add_file(tables, "timeline_posts", refetched)
         next_day = partial(scoring.score_accounts, tables, store, replace(DEFAULTS, run_time=ago(-24)), direction)
         n_read = rows_read(next_day)
         assert next_day().count() == n_scored
