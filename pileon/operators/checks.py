@@ -34,6 +34,8 @@ LOG_RULE_BREACHES = {
 }
 BREAKS_A_RULE = " OR ".join(LOG_RULE_BREACHES.values())
 
+_IS_MISFIT = "(count(new) <> 1 OR count(*) <> 2)"
+
 
 def stop_on_any(breaches: DataFrame, what: str) -> None:
     """Raise `DataCheckError`, with one row as an example, unless `breaches` is empty."""
@@ -144,12 +146,25 @@ def with_misfits(changed: DataFrame, log: DataFrame) -> DataFrame:
     return (
         new.unionByName(log.select(place), allowMissingColumns=True)
         .groupBy(place)
-        .agg(*exprs("first(new, true) AS row", "count(new) <> 1 OR count(*) <> 2 AS misfit"))
+        .agg(*exprs("first(new, true) AS row", f"{_IS_MISFIT} AS misfit"))
         .where("row IS NOT NULL")
         .select("row.*", "misfit")
     )
 
 
+def count_misfits(changed: DataFrame, log: DataFrame) -> int:
+    """How many rows `with_misfits` would flag. Only two ids of each row are read and shuffled."""
+    place = ["log_seq", "status_id"]
+    return (
+        changed.selectExpr(*place, "true AS new")
+        .unionByName(log.select(place), allowMissingColumns=True)
+        .groupBy(place)
+        .agg(F.expr(f"count(new) > 0 AND {_IS_MISFIT} AS misfit"))
+        .where("misfit")
+        .count()
+    )
+
+
 def stale_ratios(log: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Log rows whose stored ratio is not what their own counts give."""
     return (

@@ -47,13 +47,34 @@ class IdRanges:
         """These ids, and all that are higher than the highest of them."""
         return IdRanges(self.bounds + [(low, _GREATEST) for low, _ in self.bounds[-1:]])
 
+    def highest(self) -> IdRanges:
+        """The highest of these ids alone."""
+        return IdRanges((high, high) for _, high in self.bounds[-1:])
+
     def buckets(self, bits: int) -> IdRanges:
         """The values that `id >> bits` takes."""
         return IdRanges((low >> bits, high >> bits) for low, high in self.bounds)
 
     def holds(self, column: str) -> str:
-        """The SQL condition that `column` lies in one of the ranges."""
-        return " OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in self.bounds) or "false"
+        """The SQL condition that `column` lies in one of the ranges, nested as a binary search.
+
+        Ruling out null once spares every comparison its own test. Otherwise the code that Spark generates for some
+        fifty ranges is too long for the JVM to compile, and the whole scan is interpreted.
+        """
+
+        def search(bounds: list[tuple[int, int]], from_low: list[str], to_high: list[str]) -> list[str]:
+            if len(bounds) == 1:
+                return from_low + to_high
+            lower, upper = bounds[: len(bounds) // 2], bounds[len(bounds) // 2 :]
+            in_lower = [f"{column} <= {lower[-1][1]}L", *search(lower, from_low, [])]
+            in_upper = [f"{column} >= {upper[0][0]}L", *search(upper, [], to_high)]
+            return [f"({' AND '.join(in_lower)} OR {' AND '.join(in_upper)})"]
+
+        if not self.bounds:
+            return "false"
+        (least, _), (_, greatest) = self.bounds[0], self.bounds[-1]
+        tests = search(self.bounds, [f"{column} >= {least}L"], [f"{column} <= {greatest}L"])
+        return " AND ".join([*tests, f"{column} IS NOT NULL"])
 
 
 ALL_IDS = ~IdRanges()

@@ -88,7 +88,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, rejects: b
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: list[str], n_unwanted: float) -> DataFrame:
-    """The `rows`, unique by `key`, less the few whose keys are in `unwanted`. The others are not shuffled.
+    """The `rows`, less the few whose keys are in `unwanted`. The others are not shuffled.
 
     Up to `_MAX_BROADCAST_IDS` plain ids take no more room than a sieve, and spare its second scan of the rows.
     """

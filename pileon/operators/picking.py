@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pileon.functions.sql import exprs
+from pileon.operators.joins import sieve
 from pileon.operators.ordering import Order, rank_in_groups
 
 # Rankings of log rows for `best_row` and `max_by`. The greatest value wins and null ranks lowest; `~` turns an
@@ -26,6 +27,16 @@ def best_row(rows: DataFrame, group: Sequence[str], ranking: str) -> DataFrame:
     return best.selectExpr(*(name if name in group else f"_best.{name}" for name in columns))
 
 
+def contenders(rows: DataFrame, group: Sequence[str], ranking: str) -> DataFrame:
+    """Narrow `rows` to those that may have their group's greatest `ranking`, a struct. None of those is lost.
+
+    Spark sorts all rows to aggregate a struct, but needs no sort for the struct's first field, which rules out most.
+    """
+    first_field = rows.selectExpr(ranking).schema[0].dataType.names[0]
+    led = rows.selectExpr("*", f"{ranking}.{first_field} AS _lead")
+    return sieve(led, led.groupBy(*group).agg(F.max("_lead").alias("_lead")), [*group, "_lead"]).drop("_lead")
+
+
 def latest_version(rows: DataFrame, key: str = "status_id", version: str = "fetched_at") -> DataFrame:
     """The row with the greatest `version` for each key, where rows equal in both are copies.
 

@@ -22,7 +22,7 @@ _READERS = {
 
 GROWING_TABLES = [
     *_READERS,
-    *(ACTIONS, RESENDS, maturity.RELEASED, counters.READINGS, counters.PAGE_FILES),
+    *(ACTIONS, RESENDS, maturity.RELEASED, counters.READINGS, counters.SINGLE_IDS, counters.PAGE_FILES),
     *pending.TIMELINE_FILES.values(),
 ]
 

@@ -4,6 +4,10 @@ The table holds the reading of every fetch whose file has been seen and whose id
 files for the ids that are covered already, and all files for the ids that it adds. A scoring run covers only the ids of
 its posts, so the history that nobody asks for is never read. The daily run of all accounts adds every later id, so that
 the next day costs only what has arrived.
+
+Ids are covered by a few ranges. Those would take in nearly all pages once posts lie all over the history, so unless the
+pages are few, a run's posts are listed one by one. Millions of them are found by a sieve, and the few other pages that
+it lets through are parsed again if they are ever called for.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from pileon.config import FAILED_COUNT, Settings
 from pileon.functions.sql import exprs, observed
 from pileon.operators.id_ranges import ALL_IDS, IdRanges, ranges_of
-from pileon.operators.joins import maybe_among
+from pileon.operators.joins import fits_broadcast, id_filter, maybe_among, without_keys
 from pileon.operators.pages import read_counters
 from pileon.sources.arrivals import Arrivals, take_arrivals
 from pileon.sources.store import Store
@@ -29,6 +33,9 @@ logger = logging.getLogger(__name__)
 READINGS = "page_readings"
 """A row per fetch and load that brought it, with a null `reply_count` for a failure, partitioned by `id_bucket`."""
 
+SINGLE_IDS = "page_single_ids"
+"""The ids that are covered one by one, besides the ranges."""
+
 PAGE_FILES = "page_files"
 
 _LOAD = "page-load"
@@ -45,6 +52,7 @@ class Load:
     n_failed: int
     covered: list[tuple[int, int]]
     bucket_bits: int
+    n_singles: int = 0
 
 
 def loads(store: Store) -> list[Load]:
@@ -57,35 +65,58 @@ def _last_load(store: Store) -> Load | None:
 
 
 def arriving_pages(tables: Tables, store: Store) -> Arrivals:
-    """Take the new files of `post_pages`, as readings still to be made. The same run must give them to `load_pages`."""
-
-    def readings(pages: DataFrame) -> DataFrame:
-        return read_counters(pages.selectExpr(*_FETCH, "html")).drop("outcome")
-
-    new, whole = take_arrivals(tables, "post_pages", store, PAGE_FILES)
-    return Arrivals(None if new is None else readings(new), readings(whole))
-
-
-def load_pages(arrivals: Arrivals, store: Store, settings: Settings, wanted: IdRanges, *, onward: bool = False) -> None:
+    """Take the new files of `post_pages`. The same run must give them to `load_pages`."""
+    return take_arrivals(tables, "post_pages", store, PAGE_FILES)
+
+
+def _add_single_ids(store: Store, posts: DataFrame) -> tuple[DataFrame, int]:
+    """Append the ids of `posts` that `SINGLE_IDS` lacks, and give them with their number."""
+    ids = posts.select("status_id").distinct()
+    if store.has(SINGLE_IDS):
+        ids = ids.join(store.read(SINGLE_IDS), "status_id", "left_anti")
+    ids, figures = observed(ids, n="count(*)")
+    return store.append(SINGLE_IDS, ids), figures.get["n"]
+
+
+def load_pages(
+    arrivals: Arrivals,
+    store: Store,
+    settings: Settings,
+    wanted: IdRanges,
+    *,
+    onward: bool = False,
+    only: DataFrame | None = None,
+) -> None:
     """Bring the table up to date, and make it cover the `wanted` ids. With nothing to read there is no load.
 
-    With `onward`, a load that adds ids also adds all that are higher than any covered one.
+    With `onward`, a load that adds ids also adds all that are higher than any covered one. If `only` some posts are
+    wanted within those ranges, they are covered one by one, and the pages between them are not parsed.
     """
     last = _last_load(store) or Load(0, 0, 0, [], settings.id_bucket_bits)
     known = covered = IdRanges(last.covered)
+    singles, n_singles = store.read(SINGLE_IDS) if last.n_singles else None, last.n_singles
     unread = [arrivals.new.where(known.holds("status_id"))] if known and arrivals.new is not None else []
-    if wanted - known or not store.has(READINGS):
-        covered = known | wanted
+    if n_singles and arrivals.new is not None:
+        unread.append(maybe_among(arrivals.new.where((~known).holds("status_id")), singles, "status_id", n_singles))
+    in_full = wanted if only is None else (known | wanted).highest() if onward else IdRanges()
+    if in_full - known or not store.has(READINGS):
+        covered = known | in_full
         covered = (covered.and_above() if onward else covered).widened(_MAX_RANGES)
-        unread.append(arrivals.whole.where((covered - known).holds("status_id")))
+        pages = arrivals.whole.where((covered - known).holds("status_id"))
+        unread.append(without_keys(pages, singles, ["status_id"], n_singles) if n_singles else pages)
+    if wanted - covered:
+        added, n_added = _add_single_ids(store, only.where((~covered).holds("status_id")))
+        unread += [id_filter(added)(arrivals.whole)] if n_added else []
+        n_singles += n_added
     if not unread:
         return
-    distinct = reduce(DataFrame.unionByName, unread).distinct()
+    pages = reduce(DataFrame.unionByName, unread).selectExpr(*_FETCH, "html")
+    distinct = read_counters(pages).drop("outcome").distinct()
     placed = distinct.selectExpr("*", f"{last.number + 1} AS load_no", f"status_id >> {last.bucket_bits} AS id_bucket")
     rows, figures = observed(placed.hint("rebalance", "id_bucket"), n="count(*)", n_read="count(reply_count)")
     store.append(READINGS, rows.sortWithinPartitions("id_bucket", "status_id"), "id_bucket")
     n_fetches, n_failed = figures.get["n"], figures.get["n"] - figures.get["n_read"]
-    store.note(_LOAD, asdict(Load(last.number + 1, n_fetches, n_failed, covered.bounds, last.bucket_bits)))
+    store.note(_LOAD, asdict(Load(last.number + 1, n_fetches, n_failed, covered.bounds, last.bucket_bits, n_singles)))
     logger.info("Load %d of pages read %d fetch(es), of which %d failed.", last.number + 1, n_fetches, n_failed)
 
 
@@ -104,7 +135,7 @@ def readings_of(store: Store, wanted: IdRanges) -> DataFrame:
 def readings_for(posts: DataFrame, arrivals: Arrivals, store: Store, settings: Settings, *, onward: bool) -> DataFrame:
     """Load the pages that the ids of `posts` call for, and give all readings of those posts, maybe among others."""
     wanted, n_posts = ranges_of(posts)
-    load_pages(arrivals, store, settings, wanted, onward=onward)
+    load_pages(arrivals, store, settings, wanted, onward=onward, only=None if fits_broadcast(arrivals.whole) else posts)
     return maybe_among(readings_of(store, wanted), posts, "status_id", n_posts)
 
 

@@ -4,6 +4,9 @@ Most pulls of the history lie behind a mark, or behind the first load of an acco
 first run looks through them all, by three narrow columns. A later one starts from the posts that the last one kept, and
 reads older files only around the ids that have newly arrived beyond a mark. So a refetch of a logged post calls for no
 old pulls, and nor does an account that has long been silent, is not tracked, or has just been switched on.
+
+Which posts are due depends only on the marks, the files and the size of a first load. A run that finds all three as the
+latest one did, as when a day is redone after a restore, takes over its posts.
 """
 
 from __future__ import annotations
@@ -49,6 +52,14 @@ def _look_through(pulls: DataFrame, marks: DataFrame, direction: Direction, firs
 def update_pending(tables: Tables, store: Store, direction: Direction, first_load: int) -> DataFrame:
     """Store and return the `due_posts` of all accounts, tracked or not."""
     pending, view_used = f"pending_posts-{direction.value}", f"pending_view-{direction.value}"
+    # Unlike the pending tables, these two do not go back when the log is restored.
+    latest, latest_files = f"latest_due-{direction.value}", f"latest_due_files-{direction.value}"
+
+    def is_as_in_latest_run() -> bool:
+        if next(store.notes(latest), None) != basis:
+            return False
+        files_then = store.read(latest_files)
+        return files.subtract(files_then).union(files_then.subtract(files)).isEmpty()
 
     def carried_on() -> DataFrame | None:
         kept = store.read(pending)
@@ -67,6 +78,15 @@ def update_pending(tables: Tables, store: Store, direction: Direction, first_loa
             lambda: take_arrivals(tables, "timeline_posts", store, TIMELINE_FILES[direction]),
         )
         marks, pulls = marks_in(view), arrivals.whole.selectExpr(*PULL_COLUMNS)
-        due = carried_on() if store.has(pending) else None
-        store.attach(view_used, store.folders(MARKS[direction]), view.schema)
-        return store.replace(pending, _look_through(pulls, marks, direction, first_load)) if due is None else due
+        files = store.read(TIMELINE_FILES[direction])
+        basis = {"marks": store.folders(MARKS[direction]), "first_load": first_load}
+        if is_as_in_latest_run():
+            due = store.read(latest)
+            store.attach(pending, store.folders(latest), due.schema)
+        elif not store.has(pending) or (due := carried_on()) is None:
+            due = store.replace(pending, _look_through(pulls, marks, direction, first_load))
+        store.attach(view_used, basis["marks"], view.schema)
+        store.attach(latest, store.folders(pending), due.schema)
+        store.attach(latest_files, store.folders(TIMELINE_FILES[direction]), files.schema)
+        store.note(latest, basis)
+        return due

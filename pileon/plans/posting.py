@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pileon.config import NOT_SENT, Settings
 from pileon.functions.engagement import HAS_MESSAGE, IS_OPEN
-from pileon.functions.sql import literal
+from pileon.functions.sql import assign, literal
 from pileon.functions.times import file_stamp
 from pileon.operators.actions import action_steps, delivery_states, own_activity, prepare_sending, retweets_to_delete
 from pileon.operators.checks import BREAKS_A_RULE, check_at_most_one_row, rule_violations
@@ -60,39 +60,42 @@ def post_about_accounts(
     if settings.send and store.finished(job, stamp):
         return store.read(messages_table)
 
-    # Most of a log is closed and was never posted about. It is read once, for the rest.
-    live = as_read(log).where(f"{IS_OPEN} OR posted = 1 OR {HAS_MESSAGE} OR {BREAKS_A_RULE}")
+    # Few rows were posted about or break a rule. They are cached, with their texts only if a view must be built. Open
+    # rows can be most of a log, so each step reads just the columns that it needs of them, and skips closed row groups.
+    notable = as_read(log).where(f"posted = 1 OR {HAS_MESSAGE} OR {BREAKS_A_RULE}")
+    if store.has(LAST_POST) or not settings.send:
+        notable = assign(notable, text="string(NULL)")
 
     def check_log() -> None:
-        breaches = rule_violations(live)
+        breaches = rule_violations(notable)
         report(store, VIOLATIONS, breaches, "breach(es) of the log's rules", stop=settings.stop_on_violations)
         if store.has(LAST_POST) and not settings.send:
             check_at_most_one_row(store.read(LAST_POST), f"an account in {LAST_POST}", per=["screen_name"])
 
     def draft() -> DataFrame:
-        chosen = choose_posts(log if settings.enforce_cooldown else live, accounts, profiles, settings)
-        drafted = prepare_sending(with_messages(chosen, live, settings, one_per_account=True), settings)
+        chosen = choose_posts(log, accounts, profiles, settings)
+        drafted = prepare_sending(with_messages(chosen, notable, settings, one_per_account=True), settings)
         if settings.send:
             return report(store, messages_table, drafted, "message(s) drafted")
         return report(store, DRAFTS, drafted, "message(s) would have been sent")
 
-    with store.run(job if settings.send else None, stamp), scratch_scope(store.spark), cached(live):
+    with store.run(job if settings.send else None, stamp), scratch_scope(store.spark), cached(notable):
         if settings.send:
             back_up_log(store, settings, job, settings.keep_daily_backups)
         _, messages = in_parallel(store.spark, check_log, draft)
         if settings.send:
-            _record(store, live, messages, settings)
+            _record(store, log, notable, messages, settings)
     return messages
 
 
-def _record(store: Store, live: DataFrame, messages: DataFrame, settings: Settings) -> None:
+def _record(store: Store, log: DataFrame, notable: DataFrame, messages: DataFrame, settings: Settings) -> None:
     """Write the outcomes and queue the actions. Rewriting the view checks that it had one message per account."""
     sent = messages.where(f"status_id_post <> '{NOT_SENT}'")
 
     def write_outcomes() -> None:
-        closed = change_log_rows(store, record_choices(live, sent, settings), live.where(IS_OPEN))
+        closed = change_log_rows(store, record_choices(log, sent, settings), log.where(IS_OPEN))
         if not store.has(LAST_POST):
-            told, newly_told = live.where(HAS_MESSAGE), closed.where(HAS_MESSAGE)
+            told, newly_told = notable.where(HAS_MESSAGE), closed.where(HAS_MESSAGE)
             told = told.join(newly_told, "log_seq", "left_anti").unionByName(newly_told)
             store.replace(LAST_POST, build_view(LAST_POST, told))
 

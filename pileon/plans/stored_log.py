@@ -18,9 +18,9 @@ from pileon.errors import DataCheckError, MissingTableError, StoreConflictError
 from pileon.functions.engagement import HAS_MESSAGE
 from pileon.functions.sql import observed
 from pileon.functions.times import file_stamp
-from pileon.operators.checks import with_misfits
+from pileon.operators.checks import count_misfits, with_misfits
 from pileon.operators.columns import require_columns
-from pileon.operators.joins import without_keys
+from pileon.operators.joins import fits_broadcast, without_keys
 from pileon.operators.log import value_as_read
 from pileon.operators.picking import NEWEST, OLDEST
 from pileon.plans.views import View
@@ -136,10 +136,24 @@ def add_to_views(store: Store, added: DataFrame) -> None:
     in_parallel(store.spark, *(partial(view.add, store, _as_in_views(added)) for view in stored))
 
 
+def _append_changes(store: Store, changed: DataFrame, among: DataFrame) -> tuple[DataFrame, int, int]:
+    """The `changed` rows as written, their number, and that of the misfits among them.
+
+    A few rows are checked by the write itself. Many are written where they lie, and only their ids are shuffled.
+    """
+    extra = set(changed.columns) - set(among.columns)
+    if fits_broadcast(changed):
+        rows, figures = observed(with_misfits(changed, among), n="count(*)", misfits="count(nullif(misfit, false))")
+        return store.append(LOG_CHANGES, rows.drop("misfit"), extra=extra), figures.get["n"], figures.get["misfits"]
+    rows, figures = observed(changed, n="count(*)")
+    written = store.append(LOG_CHANGES, rows, extra=extra)
+    return written, figures.get["n"], count_misfits(written, among)
+
+
 def change_log_rows(store: Store, changed: DataFrame, among: DataFrame, views: Collection[str] = ()) -> DataFrame:
     """Write only the `changed` rows, update the stored views, and build those of `views` that are missing.
 
-    `among` holds the log's rows that they replace, and maybe others. The write checks that each replaces exactly one,
+    `among` holds the log's rows that they replace, and maybe others. The run stops unless each replaces exactly one,
     of the same post, so the log keeps its number of rows and their order. Returns the rows as written. Columns that
     `among` does not have are in the result, but not in the log.
     """
@@ -150,13 +164,12 @@ def change_log_rows(store: Store, changed: DataFrame, among: DataFrame, views: C
         else:
             view_or_build(store, name)
 
-    rows, figures = observed(with_misfits(changed, among), n="count(*)", misfits="count(nullif(misfit, false))")
     with store.run():
         n_before = n_changes(store)
-        written = store.append(LOG_CHANGES, rows.drop("misfit"), extra=set(changed.columns) - set(among.columns))
-        if figures.get["misfits"]:
-            raise DataCheckError(f"{figures.get['misfits']} changed row(s) would add to the log or alter its order")
-        store.note(LOG_CHANGES, n_before + figures.get["n"])
+        written, n_written, n_misfits = _append_changes(store, changed, among)
+        if n_misfits:
+            raise DataCheckError(f"{n_misfits} changed row(s) would add to the log or alter its order")
+        store.note(LOG_CHANGES, n_before + n_written)
         in_parallel(store.spark, *(partial(write_view, name) for name in VIEWS if store.has(name) or name in views))
     return written
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from pileon.errors import DataCheckError
 from pileon.functions.sql import exprs, observed
-from pileon.operators.joins import sieve
-from pileon.operators.picking import best_row
+from pileon.operators.joins import fits_broadcast, sieve
+from pileon.operators.picking import best_row, contenders
 from pileon.sources.store import Store
 
 
@@ -27,7 +27,13 @@ class View:
     among: str = "true"
 
     def of(self, rows: DataFrame) -> DataFrame:
-        return best_row(rows.where(self.among), ["screen_name"], self.ranking)
+        return best_row(self._candidates(rows), ["screen_name"], self.ranking)
+
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        """Where no condition thins out many rows, their ranking does, before whole rows are sorted."""
+        if self.among == "true" and not fits_broadcast(rows):
+            return contenders(rows, ["screen_name"], self.ranking)
+        return rows.where(self.among)
 
     def add(self, store: Store, added: DataFrame) -> None:
         """Rewrite the view after rows were added to its table."""
@@ -39,7 +45,8 @@ class View:
         The `table` is read only for accounts whose row has fallen behind or left, with no changed row as good.
         """
         old = store.read(self.name)
-        flagged = old.join(changed.selectExpr(self.key, "true AS outdated"), self.key, "left")
+        replacing = changed if fits_broadcast(changed) else sieve(changed, old, [self.key])
+        flagged = old.join(replacing.selectExpr(self.key, "true AS outdated"), self.key, "left")
         written, n_unsure = self._rewrite(store, flagged.selectExpr(*old.columns, "outdated"), changed)
         if n_unsure:
             unsure = written.where("unsure").select("screen_name")
@@ -49,7 +56,7 @@ class View:
     def _rewrite(self, store: Store, old: DataFrame, changed: DataFrame) -> tuple[DataFrame, int]:
         """Let the `old` view stand for all unchanged rows. The write also checks that it had one row per account."""
         columns = old.drop("outdated").columns
-        new = changed.where(self.among).selectExpr(*columns, "false AS outdated", "false AS in_view")
+        new = self._candidates(changed).selectExpr(*columns, "false AS outdated", "false AS in_view")
         standing = f"if(outdated, NULL, {self.ranking})"
         leaders = (
             old.selectExpr("*", "true AS in_view")

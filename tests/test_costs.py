@@ -1,6 +1,8 @@
 """What a job reads and writes follows the size of its change, not of the history."""
 
 import json
+import random
+import re
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -12,7 +14,16 @@ import pytest
 from pileon.operators import joins
 from pileon.operators.id_ranges import IdRanges
 from pileon.plans import counters, posting, repair, scoring
-from pileon.plans.stored_log import LOG, LOG_CHANGES, change_log_rows, read_log, take_over
+from pileon.plans.stored_log import (
+    LAST_SCRAPE,
+    LOG,
+    LOG_CHANGES,
+    change_log_rows,
+    read_log,
+    restore_log,
+    take_over,
+    view_or_build,
+)
 from pileon.queries.posting import daily_run
 from pileon.queries.trial import DEFAULTS
 from pileon.session import scratch_folder
@@ -28,10 +39,10 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
-def rows_read(spark, tmp_path_factory):
-    """A function that runs a job and tells, from an event log of it, how many rows its tasks read."""
+def task_total(spark, tmp_path_factory):
+    """A function that runs a job and sums up, from an event log of it, one metric of its tasks."""
 
-    def measured(job: Callable[[], object]) -> int:
+    def measured(kind: str, metric: str, job: Callable[[], object]) -> int:
         jvm, context, folder = spark._jvm, spark._jsc.sc(), tmp_path_factory.mktemp("events")
         plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
         place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
@@ -45,11 +56,17 @@ def rows_read(spark, tmp_path_factory):
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, (folder / "job").read_bytes().splitlines())
-        return sum(event.get("Task Metrics", {}).get("Input Metrics", {}).get("Records Read", 0) for event in events)
+        return sum(event.get("Task Metrics", {}).get(kind, {}).get(metric, 0) for event in events)
 
     return measured
 
 
+@pytest.fixture
+def rows_read(task_total):
+    """A function that runs a job and tells how many rows its tasks read."""
+    return partial(task_total, "Input Metrics", "Records Read")
+
+
 def with_history(spark, tmp_path, closed_rows: int, **tables: list[dict]) -> tuple[Tables, Store]:
     """A log of so many closed rows and then 23 open ones, in small row groups, as are all other tables."""
     log = [logged(-n, considered=1, timestamp_post=ago(99)) for n in range(closed_rows, 0, -1)]
@@ -236,3 +253,39 @@ def test_a_batch_of_pulls_does_not_read_the_posts_released_long_ago(spark, store
     arriving = deliver("timeline_posts", pulled(9001))
     assert store.read(maturity.RELEASED).count() == 5000
     assert rows_read(lambda: maturity.follow_maturing_posts(arriving, store, DEFAULTS)) < 20
+
+
+def test_a_redone_day_reads_no_more_against_a_tenfold_history(spark, tmp_path, rows_read):
+    def cost(n_old: int) -> int:
+        tables, store = with_all_kinds_of_accounts(spark, tmp_path / str(n_old), n_old)
+        view_or_build(store, LAST_SCRAPE)
+        scoring.score_accounts(tables, store, replace(DEFAULTS, maturity_hours=0))
+        restore_log(store, store.backups(LOG)[0])
+        n_read = rows_read(lambda: scoring.score_accounts(tables, store, DEFAULTS))
+        assert read_log(store).count() == 12 + 10 + 10 + 100
+        return n_read
+
+    assert cost(5000) == cost(500)
+
+
+def test_posting_does_not_shuffle_the_texts_of_the_rows_that_it_closes(spark, tmp_path, store, task_total):
+    # Made-up texts that do not compress: 4 MB in all.
+    log = [logged(n, text=random.Random(n).randbytes(1000).hex()) for n in range(2000)]
+    tables = Tables(spark, land(tmp_path, score_log=log, accounts=[account(1, "ann")], profiles=[profile("ann")]))
+    take_over(store, tables)
+    post = partial(posting.post_about_accounts, tables, store, DEFAULTS)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        assert task_total("Shuffle Write Metrics", "Shuffle Bytes Written", post) < 400_000
+    assert read_log(store).selectExpr("count(*)", "sum(considered)", "sum(posted)").first() == (2000, 2000, 1)
+
+
+@pytest.mark.parametrize("n_ranges", [1, 3, 64])
+def test_a_filter_of_id_ranges_is_exact_and_short_enough_to_be_compiled(spark, tmp_path, n_ranges):
+    spark.range(-400, 400).selectExpr("nullif(id, -399) AS status_id").write.parquet(f"{tmp_path}/ids")
+    ranges = IdRanges((10 * n - 300, 10 * n - 300 + n % 4) for n in range(n_ranges))
+    within = spark.read.parquet(f"{tmp_path}/ids").where(ranges.holds("status_id"))
+    wanted = [n for low, high in ranges.bounds for n in range(low, high + 1)]
+    assert sorted(row.status_id for row in within.collect()) == wanted
+    code = spark._jvm.PythonSQLUtils.explainString(within._jdf.queryExecution(), "codegen")
+    # The JVM only interprets methods of over 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -12,7 +12,16 @@ from pileon.operators.id_ranges import ALL_IDS, IdRanges
 from pileon.plans import counters, repair
 from pileon.plans.consolidation import consolidate
 from pileon.plans.scoring import score_accounts, score_timeline
-from pileon.plans.stored_log import LOG, create_log, read_log, rewrite_log, take_over
+from pileon.plans.stored_log import (
+    LAST_SCRAPE,
+    LOG,
+    create_log,
+    read_log,
+    restore_log,
+    rewrite_log,
+    take_over,
+    view_or_build,
+)
 from pileon.queries import scoring_sql
 from pileon.queries.trial import DEFAULTS
 from pileon.sources.store import Store
@@ -182,3 +191,32 @@ def test_days_that_build_on_each_other_score_what_a_fresh_start_would(spark, tmp
         wanted = rows_of(score_accounts(tables, fresh, settings, direction).drop("log_seq").toArrow())
         assert_rows(score_accounts(tables, store, settings, direction).drop("log_seq"), wanted)
         assert wanted
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_between_scattered_posts_are_parsed_only_when_called_for(spark, tmp_path, store, deliver, score_day):
+    ids = range(20, 2020, 10)
+    deliver("timeline_posts", *map(pulled, ids), pulled(15, "bo"), pulled(25, "cy"))
+    deliver("post_pages", page(15, "no"), *(page(n, n) for n in range(16, 2011)))
+    deliver("accounts", account(2, "bo"))
+    assert score_day(0) == {n: n for n in ids}
+    deliver("post_pages", page(15, 1, fetched_at=ago(0)), page(25, 2, fetched_at=ago(0)))
+    deliver("accounts", account(3, "cy"))
+    assert score_day(1) == {15: 1, 25: 2}
+    counters.update_counters(Tables(spark, tmp_path), store, DEFAULTS)
+    assert fetches_read(store) == [(201, 1), (3, 0), (1998 - 204, 0)]
+
+
+def test_a_redone_day_takes_late_files_and_a_changed_first_load_into_account(store, deliver, score_day):
+    def redone(first_load_posts: int) -> list[int]:
+        restore_log(store, store.backups(LOG)[0])
+        return sorted(score_day(0, first_load_posts=first_load_posts))
+
+    deliver("accounts", account(2, "bo"))
+    deliver("timeline_posts", pulled(1, "bo"), pulled(2, "bo"), pulled(20))
+    deliver("post_pages", *map(page, (1, 2, 20, 30)))
+    view_or_build(store, LAST_SCRAPE)
+    assert sorted(score_day(0, first_load_posts=1)) == redone(1) == [2, 20]
+    assert redone(2) == [1, 2, 20]
+    deliver("timeline_posts", pulled(30))
+    assert redone(2) == [1, 2, 20, 30]

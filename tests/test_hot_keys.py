@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pileon.operators import joins, threads
 from pileon.operators.joins import fits_broadcast, hot_keys, join_lookup
 from pileon.operators.ordering import number_rows, rank_in_groups, with_neighbours
-from pileon.operators.picking import latest_version, top_rows
+from pileon.operators.picking import best_row, contenders, latest_version, top_rows
 from pileon.operators.threads import thread_sizes
 from pileon.sources.tables import Tables
 from tests.comparing import assert_rows, data_dir, rows_of
@@ -113,6 +113,14 @@ def test_top_rows_never_sort_a_whole_group_in_one_task(skewed, n):
     assert_rows(top, wanted)
 
 
+@pytest.mark.parametrize("ranking", ["struct(value, ~id)", "struct(~value, ~id)"])
+def test_contenders_keep_the_best_row_through_ties_and_nulls(skewed, ranking):
+    rows = skewed.selectExpr("id", "nullif(key, 1) AS key", "if(key = 2, NULL, nullif(id % 7, 3)) AS value")
+    few = contenders(rows, ["key"], ranking)
+    assert few.count() < N / 3
+    assert_rows(best_row(few, ["key"], ranking), rows_of(best_row(rows, ["key"], ranking).toArrow()))
+
+
 def test_the_latest_version_reads_only_the_columns_that_are_used(spark):
     posts = latest_version(Tables(spark, data_dir("sf0.01"))["timeline_posts"]).select("favorite_count")
     assert "ReadSchema: struct<status_id:bigint,fetched_at:timestamp,favorite_count:int>" in plan_of(posts)

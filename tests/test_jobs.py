@@ -339,6 +339,15 @@ def test_a_change_that_would_add_or_move_log_rows_is_refused(spark, set_up, stor
     assert ids(read_log(store)) == [1, 2]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("rows", [[logged(9)], [logged(1), logged(1)], [logged(1, status_id=2)]])
+def test_a_large_change_that_would_add_or_move_log_rows_is_refused(spark, set_up, store, rows):
+    set_up(score_log=[logged(1), logged(2)])
+    with pytest.raises(DataCheckError, match="^1 changed row"):
+        change_log_rows(store, frame(spark, LOG, [*rows, logged(2)]), read_log(store))
+    assert not store.has(LOG_CHANGES)
+
+
 def test_changes_of_several_runs_read_the_same_once_the_log_is_consolidated(spark, set_up, store):
     set_up(score_log=[logged(1), logged(2), logged(3)])
     for changes in ([logged(1, text_post="a"), logged(2, text_post="b")], [logged(1, text_post="c")]):
